@@ -23,6 +23,9 @@ SPLITS_PER_AXIS = 4
 # Places that still share a cell this deep are a hair apart, and are simply compared one by one.
 _MAX_DEPTH = 12
 
+# The aggregate that combines each figure of several places.
+Merges = Mapping[str, Callable[[str], Column]]
+
 # Given the probes joined to the entries of their cells, returns the rows that are settled and the
 # rows whose ball must be opened.
 Decision = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -54,24 +57,22 @@ class Grid:
         return replace(self, size=self.size / SPLITS_PER_AXIS)
 
 
+def merged(rows: DataFrame, key: Sequence[str], merges: Merges, *more: Column) -> DataFrame:
+    """One row per key with its figures combined."""
+    return rows.groupBy(*key).agg(*more, *[merge(name).alias(name) for name, merge in merges.items()])
+
+
 class CellTree:
     """The levels of the grid for one table of places.
 
-    ``places`` has one row per position and value of ``by``, and the figures named in ``merges``,
-    which gives the aggregate that combines each. Entries show their centre as ``at_<axis>`` and
-    their ``radius``, which is zero for a single place.
+    ``places`` has one row per position and value of ``by``, and the figures named in ``merges``.
+    Entries show their centre as ``at_<axis>`` and their ``radius``, which is zero for a single place.
     """
 
     def __init__(
-        self,
-        places: DataFrame,
-        grid: Grid,
-        merges: Mapping[str, Callable[[str], Column]],
-        by: Sequence[str] = (),
-        leaf_size: int = LEAF_SIZE,
+        self, places: DataFrame, grid: Grid, merges: Merges, by: Sequence[str] = (), leaf_size: int = LEAF_SIZE
     ):
-        self._key = [*by, *grid.key]
-        self._merged = [merge(name).alias(name) for name, merge in merges.items()]
+        self._key, self._merges = [*by, *grid.key], merges
         self._levels: list[tuple[Grid, Measured]] = []
 
         centre = [f"{axis} AS at_{axis}" for axis in grid.axes]
@@ -109,15 +110,11 @@ class CellTree:
             met = with_depth(met)
             return met.where("depth >= radius"), met.where("depth < radius AND depth >= -radius")
 
-        return self.search(probes, decide).groupBy(*key).agg(*self._merged)
+        return merged(self.search(probes, decide), key, self._merges)
 
     def _balls(self, places: DataFrame, finer: Grid) -> DataFrame:
         inner = {f"inner_{name}": cell for name, cell in finer.cell_of("at_").items()}
         centre = [f"min(at_{axis}) / 2 + max(at_{axis}) / 2 AS at_{axis}" for axis in finer.axes]
         diagonal = " + ".join(f"pow(max(at_{axis}) - min(at_{axis}), 2)" for axis in finer.axes)
-        return (
-            places.withColumns(inner)
-            .groupBy(*self._key, *inner)
-            .agg(*exprs(*centre, f"sqrt({diagonal}) / 2 AS radius"), *self._merged)
-            .drop(*inner)
-        )
+        extent = exprs(*centre, f"sqrt({diagonal}) / 2 AS radius")
+        return merged(places.withColumns(inner), [*self._key, *inner], self._merges, *extent).drop(*inner)

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,11 +46,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def measure(frame: DataFrame) -> Measured:
     """Materialise a table, counting its rows and bytes in the same pass."""
-    observation = Observation()
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
     counters = F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS n_bytes")
-    stored = materialize(frame.observe(observation, *counters))
-    return Measured(stored, **observation.get)
+    # The counters are read off the plan. An Observation object would wait for a listener event that a
+    # busy application may drop, and leaves the session unserialisable, which breaks MLlib's models.
+    observed = frame.observe("size", *counters)
+    stored = materialize(observed)
+    size = observed._jdf.queryExecution().observedMetrics().apply("size")
+    return Measured(stored, size.getLong(0), size.getLong(1))
 
 
 def _bytes_sql(value: str, data_type: T.DataType) -> str:

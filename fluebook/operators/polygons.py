@@ -1,104 +1,23 @@
 """Points in polygons, in planar degrees, by the even-odd rule. A boundary is outside.
 
-A ring is an array of ``struct<lon, lat>`` and closes itself. Outlines are cut into the cells of a
-grid, so that points find them by an equi-join and look only at the few edges that pass nearby.
+Outlines are cut into the cells of a grid, so that points find them by an equi-join and look only at
+the few edges that pass nearby.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import evaluated_once, exprs
-from fluebook.operators.cell_tree import LEAF_SIZE, CellTree, Grid
+from fluebook.functions.rings import TOLERANCE, depth_sql, is_usable_ring, ring_bounds, ring_edges
+from fluebook.operators.cell_tree import LEAF_SIZE, CellTree, Grid, Merges, merged
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import Measured, measure
-
-# Closer than this many degrees, a point is on an edge and two distances are a tie.
-TOLERANCE = 1e-9
+from fluebook.operators.lineage import measure
 
 PLANE = Grid(("lon", "lat"), size=1.0, extent=181.0)
 
 
-def is_usable_ring(ring: str) -> Column:
-    """Whether a ring can contain anything: it needs three vertices, all of them finite."""
-    finite = "coalesce(abs(v.lon) < double('inf') AND abs(v.lat) < double('inf'), false)"
-    return F.expr(f"coalesce(size({ring}) >= 3 AND forall({ring}, v -> {finite}), false)")
-
-
-def ring_bounds(ring: str) -> dict[str, Column]:
-    """The columns ``lon_min``, ``lon_max``, ``lat_min`` and ``lat_max`` of a ring."""
-    return {f"{axis}_{end}": F.expr(f"array_{end}({ring}.{axis})") for axis in ("lon", "lat") for end in ("min", "max")}
-
-
-def ring_edges(ring: str) -> Column:
-    """The edges of a ring, as an array of ``struct<x1, y1, x2, y2>``."""
-    return F.expr(_edges_sql(ring))
-
-
-def ring_area_sql(ring: str) -> str:
-    """SQL for the area of a ring in square degrees, whichever way it winds."""
-    return f"abs(aggregate({_edges_sql(ring)}, 0D, (twice, e) -> twice + (e.x1 - e.x2) * (e.y1 + e.y2))) / 2"
-
-
-def encloses(edges: str, lon: str = "lon", lat: str = "lat") -> Column:
-    """Whether a point lies strictly inside a whole outline given by :func:`ring_edges`."""
-    level = f"filter({edges}, e -> {lat} BETWEEN least(e.y1, e.y2) - {TOLERANCE} AND greatest(e.y1, e.y2) + {TOLERANCE})"
-    step = f"if({_distance_sql(lon, lat)} <= {TOLERANCE}, null, odd != {_crosses_sql(lon, lat)})"
-    return F.expr(f"coalesce(aggregate({level}, false, (odd, e) -> {step}), false)")
-
-
-def cover(rings: DataFrame, key: Sequence[str], reach: float = 0.0, grid: Grid = PLANE) -> DataFrame:
-    """One row per outline and cell that it covers or comes within ``reach`` of.
-
-    ``rings`` has the outline's ``key`` and a ``ring``; holes are further rows. The result holds the
-    struct ``piece``: the ``edges`` that pass by the cell, the latitude of the cell's ``floor``, and
-    whether the edges further east cross that latitude an ``odd`` number of times. A cell deep inside
-    is odd and has no edges.
-    """
-    margin = f"{reach + 2 * TOLERANCE}D"
-    lon_at = "coalesce(x1 + try_divide({} - y1, y2 - y1) * (x2 - x1), {})".format
-    edges = rings.where("size(ring) > 0").select(*key, F.inline(ring_edges("ring")))
-    in_rows = (
-        edges.selectExpr("*", "least(y1, y2) AS south", "greatest(y1, y2) AS north")
-        .selectExpr(
-            "*",
-            f"{grid.index_sql(f'south - {margin}')} AS first_row",
-            f"{grid.index_sql(f'north + {margin}')} AS last_row",
-        )
-        .selectExpr("*", "explode(sequence(first_row, last_row)) AS cell_lat")
-        .repartition(*key, "cell_lat")
-        .selectExpr("*", f"cell_lat * {grid.size}D AS floor")
-        .selectExpr(
-            "*",
-            lon_at(f"if(cell_lat = first_row, south, greatest(south, floor - {margin}))", "x1") + " AS enters",
-            lon_at(f"if(cell_lat = last_row, north, least(north, floor + {grid.size}D + {margin}))", "x2") + " AS leaves",
-        )
-    )
-    first_column = grid.index_sql(f"least(enters, leaves) - {margin}")
-    last_column = grid.index_sql(f"greatest(enters, leaves) + {margin}")
-    touched = (
-        in_rows.selectExpr("*", f"posexplode(sequence({first_column}, {last_column})) AS (step, cell_lon)")
-        .groupBy(*key, "cell_lat", "floor", "cell_lon")
-        .agg(
-            *exprs(
-                "collect_list(struct(x1, y1, x2, y2)) AS edges",
-                "count_if(step = 0 AND (y1 > floor) != (y2 > floor)) AS crossings",
-            )
-        )
-    )
-    # A closed outline crosses a latitude an even number of times, so the crossings up to a cell
-    # have the same parity as those beyond it.
-    eastward = Window.partitionBy(*key, "cell_lat").orderBy("cell_lon")
-    swept = touched.withColumns(
-        {"odd": F.sum("crossings").over(eastward) % 2 == 1, "next_touched": F.lead("cell_lon").over(eastward)}
-    )
-    run_end = "if(odd, coalesce(next_touched - 1, cell_lon), cell_lon)"
-    return swept.selectExpr("*", f"explode(sequence(cell_lon, {run_end})) AS filled").selectExpr(
-        *key, "filled AS cell_lon", "cell_lat", "struct(odd, floor, if(filled = cell_lon, edges, array()) AS edges) AS piece"
-    )
-
-
 class PolygonIndex:
     """Named polygons, prepared once for locating any number of points.
 
@@ -109,83 +28,102 @@ class PolygonIndex:
     def __init__(self, rings: DataFrame, reach: float, grid: Grid = PLANE):
         self._reach, self._grid = reach, grid
         pieces = cover(rings, ["code", "part"], reach, grid)
-        self._cells: Measured = measure(pieces.groupBy(grid.key).agg(F.expr("collect_list(struct(code, piece)) AS _pieces")))
+        self._cells = measure(pieces.groupBy(grid.key).agg(F.expr("collect_list(struct(code, piece.*)) AS _pieces")))
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add ``containing`` and ``nearest`` to rows with ``lon`` and ``lat``, without regrouping them.
 
-        ``containing`` lists the polygons that the point is strictly inside. ``nearest`` is the one
-        with the closest boundary, if that is under ``reach`` away; ties go to the least code.
+        ``containing`` lists the polygons that the point is strictly inside. If there is none, ``nearest``
+        is the one with the closest boundary under ``reach`` away; ties go to the least code.
         """
+        pieces = "coalesce(_pieces, array())"
+        containing = f"filter({pieces}, p -> {_depth_in('p', 'lon', 'lat', '0')} > {TOLERANCE}).code"
+        gap = f"abs({_depth_in('p', 'lon', 'lat', f'{self._reach}D')})"
+        closest = f"array_min(filter(near, n -> n.gap <= array_min(near.gap) + {TOLERANCE}).code)"
+        nearest = f"""transform(
+            array(transform({pieces}, p -> struct(p.code, {gap} AS gap))),
+            near -> if(array_min(near.gap) < {self._reach}D, {closest}, null))[0]"""
+        both = f"""inline(transform(array({containing}), codes -> struct(
+            if(size(codes) > 1, array_distinct(codes), codes) AS containing,
+            if(size(codes) = 0, {nearest}, null) AS nearest)))"""
         joined = lookup_join(points.withColumns(self._grid.cell_of()), self._cells, self._grid.key, "left")
-        depths = f"transform(coalesce(_pieces, array()), p -> struct(p.code, {_depth_sql('p.piece', 'lon', 'lat')} AS depth))"
-        containing = f"array_distinct(filter(_depths, p -> p.depth > {TOLERANCE}).code)"
-        closest = f"array_min(filter(_depths, p -> abs(p.depth) <= _gap + {TOLERANCE}).code)"
-        return (
-            joined.withColumn("_depths", evaluated_once(F.expr(depths)))
-            .withColumn("_gap", F.expr("array_min(transform(_depths, p -> abs(p.depth)))"))
-            .selectExpr("*", f"{containing} AS containing", f"if(_gap < {self._reach}D, {closest}, null) AS nearest")
-            .drop("_pieces", "_depths", "_gap", *self._grid.key)
-        )
+        return joined.selectExpr("*", both).drop("_pieces", *self._grid.key)
 
 
 def totals_in_rings(
-    areas: DataFrame,
-    key: str,
-    points: DataFrame,
-    merges: Mapping[str, Callable[[str], Column]],
-    leaf_size: int = LEAF_SIZE,
+    areas: DataFrame, key: str, points: DataFrame, merges: Merges, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """Merge the figures of the ``points`` inside each area's ``ring``. Empty areas give no row.
 
     Both tables may be large. Dense spots are added up once and taken whole by every area around them.
     """
-    places = points.groupBy("lon", "lat").agg(*[merge(name).alias(name) for name, merge in merges.items()])
-    tree = CellTree(places, PLANE, merges, leaf_size=leaf_size)
+    tree = CellTree(merged(points, PLANE.axes, merges), PLANE, merges, leaf_size=leaf_size)
     bounds = ring_bounds("ring")
     probes = cover(areas.where(is_usable_ring("ring")).withColumns(bounds), [key, *bounds])
-
-    def with_depth(met: DataFrame) -> DataFrame:
-        nearby = met.where(
-            "at_lon + radius >= lon_min AND at_lon - radius <= lon_max AND "
-            "at_lat + radius >= lat_min AND at_lat - radius <= lat_max"
-        )
-        return nearby.withColumn("depth", evaluated_once(F.expr(f"{_depth_sql('piece', 'at_lon', 'at_lat')} - {TOLERANCE}")))
-
-    return tree.totals(probes, [key], with_depth)
+    in_bounds = " AND ".join(f"at_{axis} BETWEEN {axis}_min - radius AND {axis}_max + radius" for axis in PLANE.axes)
+    depth = F.expr(f"{_depth_in('piece', 'at_lon', 'at_lat', 'radius')} - {TOLERANCE}")
+    return tree.totals(probes, [key], lambda met: met.where(in_bounds).withColumn("depth", evaluated_once(depth)))
 
 
-def _edges_sql(ring: str) -> str:
-    following = f"concat(slice({ring}, 2, array_size({ring})), slice({ring}, 1, 1))"
-    return f"zip_with({ring}, {following}, (a, b) -> struct(a.lon AS x1, a.lat AS y1, b.lon AS x2, b.lat AS y2))"
-
-
-def _crosses_sql(lon: str, lat: str) -> str:
-    """Whether edge ``e`` crosses the ray that runs east from the point."""
-    left_of_edge = f"({lon} - e.x1) * (e.y2 - e.y1) < ({lat} - e.y1) * (e.x2 - e.x1)"
-    return f"((e.y1 > {lat}) != (e.y2 > {lat}) AND ({left_of_edge}) = (e.y2 > e.y1))"
-
+def cover(rings: DataFrame, key: Sequence[str], reach: float = 0.0, grid: Grid = PLANE) -> DataFrame:
+    """One row per outline and cell that it covers or comes within ``reach`` of.
 
-def _distance_sql(lon: str, lat: str) -> str:
-    """The distance from the point to edge ``e``, which may have no length."""
-    dx, dy, px, py = "(e.x2 - e.x1)", "(e.y2 - e.y1)", f"({lon} - e.x1)", f"({lat} - e.y1)"
-    qx, qy = f"({lon} - e.x2)", f"({lat} - e.y2)"
-    return f"""CASE
-        WHEN {px} * {dx} + {py} * {dy} <= 0 THEN hypot({px}, {py})
-        WHEN {qx} * {dx} + {qy} * {dy} >= 0 THEN hypot({qx}, {qy})
-        ELSE abs({px} * {dy} - {py} * {dx}) / hypot({dx}, {dy})
-    END"""
+    ``rings`` has the outline's ``key`` and a ``ring``; holes are further rows. The struct ``piece`` is
+    all that a point in the cell needs in order to count the crossings of its ray to the east:
 
+    - ``edges`` are those that pass by the cell. A cell deep inside has none.
+    - The edges further east form chains, which end only where one of the cell's own edges takes over.
+      So their count changes parity only at those latitudes, the ``exits``.
+    - ``odd`` is that parity north of all exits.
+    """
+    cell_east = f"(cell_lon + 1) * {grid.size}D"
+    exits = ", ".join(f"collect_list(y{end}) FILTER (WHERE x{end} > {cell_east})" for end in (1, 2))
+    exits_above_floor = " + ".join(f"count_if(x{end} > {cell_east} AND y{end} > floor)" for end in (1, 2))
+    touched = (
+        _edges_by_cell(rings, key, reach + 2 * TOLERANCE, grid)
+        .groupBy(*key, "cell_lat", "cell_lon")
+        .agg(
+            *exprs(
+                "collect_list(struct(x1, y1, x2, y2)) AS edges",
+                f"concat({exits}) AS exits",
+                f"{exits_above_floor} AS exits_above_floor",
+                "count_if(is_first_cell AND y1 <= floor AND floor < y2) AS floor_crossings",
+            )
+        )
+    )
+    # A closed outline crosses a row's floor an even number of times, so the crossings up to a cell
+    # have the same parity as those beyond it.
+    eastward = Window.partitionBy(*key, "cell_lat").orderBy("cell_lon")
+    swept = touched.withColumns(
+        {"so_far": F.sum("floor_crossings").over(eastward), "next_touched": F.lead("cell_lon").over(eastward)}
+    )
+    run = "explode(sequence(cell_lon, if(so_far % 2 = 1, next_touched - 1, cell_lon))) AS filled"
+    piece = """if(filled = cell_lon,
+        struct((so_far + exits_above_floor) % 2 = 1 AS odd, exits, edges),
+        struct(true AS odd, array() AS exits, array() AS edges)) AS piece"""
+    return swept.selectExpr("*", run).selectExpr(*key, "filled AS cell_lon", "cell_lat", piece)
+
+
+def _edges_by_cell(rings: DataFrame, key: Sequence[str], margin: float, grid: Grid) -> DataFrame:
+    """One row per edge and cell that it passes within ``margin``, with the latitude of the row's ``floor``."""
+    first_row, last_row = grid.index_sql(f"y1 - {margin}D"), grid.index_sql(f"y2 + {margin}D")
+    south = f"if(cell_lat = {first_row}, y1, greatest(y1, floor - {margin}D))"
+    north = f"if(cell_lat = {last_row}, y2, least(y2, floor + {grid.size + margin}D))"
+    enters = f"coalesce(x1 + try_divide({south} - y1, y2 - y1) * (x2 - x1), x1)"
+    leaves = f"coalesce(x1 + try_divide({north} - y1, y2 - y1) * (x2 - x1), x2)"
+    first_column = grid.index_sql(f"least(enters, leaves) - {margin}D")
+    last_column = grid.index_sql(f"greatest(enters, leaves) + {margin}D")
+    return (
+        rings.select(*key, F.inline(ring_edges("ring")))
+        .selectExpr("*", f"explode(sequence({first_row}, {last_row})) AS cell_lat")
+        .repartition(*key, "cell_lat")
+        .selectExpr("*", f"cell_lat * {grid.size}D AS floor")
+        .selectExpr("*", f"{enters} AS enters", f"{leaves} AS leaves")
+        .selectExpr("*", f"explode(sequence({first_column}, {last_column})) AS cell_lon")
+        .selectExpr("*", f"cell_lon = {first_column} AS is_first_cell")
+    )
 
-def _depth_sql(piece: str, lon: str, lat: str) -> str:
-    """The distance from a point to the edges of its cell's piece: positive inside, negative outside.
 
-    The point's ray and the cell's floor bound a strip. The edges east of the cell cross both lines
-    equally often, except where a chain of them ends inside the strip. It ends there only on a vertex
-    of one of the piece's own edges, so those edges are enough to correct the floor's parity.
-    """
-    in_strip = f"(e.x{{0}} > {lon} AND (e.y{{0}} > {lat}) != (e.y{{0}} > {piece}.floor))".format
-    flips = f"({_crosses_sql(lon, lat)} != ({in_strip(1)} != {in_strip(2)}))"
-    inside = f"aggregate({piece}.edges, {piece}.odd, (so_far, e) -> so_far != {flips})"
-    gap = f"aggregate({piece}.edges, double('inf'), (so_far, e) -> least(so_far, {_distance_sql(lon, lat)}))"
-    return f"(if({inside}, 1, -1) * {gap})"
+def _depth_in(piece: str, lon: str, lat: str, reach: str) -> str:
+    odd_beyond = f"aggregate({piece}.exits, {piece}.odd, (parity, exit_lat) -> parity != (exit_lat > {lat}))"
+    return depth_sql(f"{piece}.edges", lon, lat, reach, odd_beyond)

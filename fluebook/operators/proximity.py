@@ -5,13 +5,13 @@ proportional to the number of pairs, because they are its result.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.globe import EARTH_RADIUS_KM, arc_km, chord_km
-from fluebook.operators.cell_tree import LEAF_SIZE, CellTree, Grid
+from fluebook.operators.cell_tree import LEAF_SIZE, CellTree, Grid, Merges, merged
 from fluebook.operators.graphs import with_component
 from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import materialize, measure
@@ -27,15 +27,13 @@ _SLACK_KM = 1e-9
 _DISTANCE = "sqrt((x - at_x) * (x - at_x) + (y - at_y) * (y - at_y) + (z - at_z) * (z - at_z))"
 
 
-def totals_within(
-    points: DataFrame, km: float, merges: Mapping[str, Callable[[str], Column]], leaf_size: int = LEAF_SIZE
-) -> DataFrame:
+def totals_within(points: DataFrame, km: float, merges: Merges, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """For each position, merge the figures of the points at *other* positions at most ``km`` away.
 
     Positions without any give no row.
     """
     reach, grid = _search_grid(km)
-    places = materialize(points.groupBy(*AXES).agg(*[merge(name).alias(name) for name, merge in merges.items()]))
+    places = materialize(merged(points, AXES, merges))
     tree = CellTree(places, grid, merges, leaf_size=leaf_size)
 
     def with_depth(met: DataFrame) -> DataFrame:

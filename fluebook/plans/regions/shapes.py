@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluebook.functions.rings import ring_area_sql
 from fluebook.operators.lineage import output_folder
-from fluebook.operators.polygons import ring_area_sql
 from fluebook.sources.commits import CommitFolder
 from fluebook.sources.geojson import with_polygons
 from fluebook.sources.inputs import read_input

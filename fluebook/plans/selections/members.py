@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import evaluated_once
+from fluebook.functions.rings import encloses, is_usable_ring, ring_bounds, ring_edges
 from fluebook.operators.cell_tree import Grid
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.polygons import PLANE, encloses, is_usable_ring, ring_bounds, ring_edges
+from fluebook.operators.polygons import PLANE
 from fluebook.plans.regions.assignment import with_region
 from fluebook.plans.sites.profile import TONNES, load_sites
 from fluebook.sources.inputs import read_inputs

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The yearly table packs a million rows into four megabytes, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Jobs share most of their generated code, which stays compiled only while it is cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
