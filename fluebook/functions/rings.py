@@ -53,12 +53,17 @@ def depth_sql(edges: str, lon: str, lat: str, reach: str = "0", odd_beyond: str
         WHEN {qx} * {dx} + {qy} * {dy} >= 0 THEN hypot({qx}, {qy})
         ELSE try_divide(abs({px} * {dy} - {py} * {dx}), hypot({dx}, {dy}))
     END"""
-    margin = f"({reach} + {2 * TOLERANCE})"
-    is_level = f"e.y1 <= {lat} + {margin} AND e.y2 >= {lat} - {margin}"
-    step = f"if({is_level}, if({crosses}, -1, 1) * sign(so_far) * least(abs(so_far), {distance}), so_far)"
+    updated = f"if({crosses}, -1, 1) * sign(so_far) * least(abs(so_far), {distance})"
+    step = f"if({is_level_sql(lat, reach)}, {updated}, so_far)"
     return f"aggregate({edges}, if({odd_beyond}, double('inf'), double('-inf')), (so_far, e) -> {step})"
 
 
+def is_level_sql(lat: str, reach: str) -> str:
+    """SQL for whether the edge ``e`` comes within ``reach`` of a latitude."""
+    margin = f"({reach} + {2 * TOLERANCE})"
+    return f"e.y1 <= {lat} + {margin} AND e.y2 >= {lat} - {margin}"
+
+
 def _along(ring: str, value: str) -> str:
     """SQL for an array with one ``value`` for each vertex ``a`` and the vertex ``b`` after it."""
     following = f"concat(slice({ring}, 2, array_size({ring})), slice({ring}, 1, 1))"

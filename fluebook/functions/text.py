@@ -28,8 +28,3 @@ def non_blank(text: ColumnOrName) -> Column:
 def single_spaced(text: ColumnOrName) -> Column:
     """The text without outer spaces and with inner runs of spaces collapsed."""
     return F.trim(F.regexp_replace(text, " {2,}", " "))
-
-
-def substrings(text: ColumnOrName, length: int) -> Column:
-    """Every run of ``length`` characters in the text, found in one pass; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?s)(?=(.{{{length}}}))."), 1)

@@ -19,6 +19,7 @@ from fluebook.operators.lineage import Measured, materialize, measure
 
 LEAF_SIZE = 256
 SPLITS_PER_AXIS = 4
+PROBES_PER_TASK = 50_000
 
 # Places that still share a cell this deep are a hair apart, and are simply compared one by one.
 _MAX_DEPTH = 12

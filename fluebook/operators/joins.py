@@ -1,6 +1,7 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     return _salted_join(rows, lookup.frame, list(keys), how, rows_per_lane)
 
 
+def stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    """Put tables below one another, matching columns by name and leaving those that one lacks null.
+
+    Grouping the result does the work of several full joins in one shuffle.
+    """
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+
+
+def spread(rows: Measured, rows_per_task: int, *keys: str) -> DataFrame:
+    """Deal rows out by key before a join that multiplies them.
+
+    Spark sizes tasks by their input, so it would give a small table with a huge result to one task.
+    """
+    n_cores = rows.frame.sparkSession.sparkContext.defaultParallelism
+    return rows.frame.repartition(max(n_cores, rows.n_rows // rows_per_task), *keys)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_lane: int) -> DataFrame:
     hot = measure(
         rows.groupBy(keys)
@@ -54,6 +72,6 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         return side.join(lanes, key_hash == F.col("_key"), "left").withColumn("_lane", lane).drop("_key", "_lanes")
 
     # The partition number parts exact copies, and is the same when a task is run again.
-    spread = in_lanes(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_lanes))
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_lanes))
     copied = in_lanes(lookup, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return spread.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")

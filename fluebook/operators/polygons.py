@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import evaluated_once, exprs
-from fluebook.functions.rings import TOLERANCE, depth_sql, is_usable_ring, ring_bounds, ring_edges
-from fluebook.operators.cell_tree import LEAF_SIZE, CellTree, Grid, Merges, merged
-from fluebook.operators.joins import lookup_join
+from fluebook.functions.rings import TOLERANCE, depth_sql, is_level_sql, is_usable_ring, ring_bounds, ring_edges
+from fluebook.operators.cell_tree import LEAF_SIZE, PROBES_PER_TASK, CellTree, Grid, Merges, merged
+from fluebook.operators.joins import lookup_join, spread
 from fluebook.operators.lineage import measure
 
 PLANE = Grid(("lon", "lat"), size=1.0, extent=181.0)
@@ -59,10 +59,20 @@ def totals_in_rings(
     """
     tree = CellTree(merged(points, PLANE.axes, merges), PLANE, merges, leaf_size=leaf_size)
     bounds = ring_bounds("ring")
-    probes = cover(areas.where(is_usable_ring("ring")).withColumns(bounds), [key, *bounds])
-    in_bounds = " AND ".join(f"at_{axis} BETWEEN {axis}_min - radius AND {axis}_max + radius" for axis in PLANE.axes)
-    depth = F.expr(f"{_depth_in('piece', 'at_lon', 'at_lat', 'radius')} - {TOLERANCE}")
-    return tree.totals(probes, [key], lambda met: met.where(in_bounds).withColumn("depth", evaluated_once(depth)))
+    pieces = measure(cover(areas.where(is_usable_ring("ring")).withColumns(bounds), [key, *bounds]))
+
+    def with_depth(met: DataFrame) -> DataFrame:
+        in_bounds = [f"at_{axis} BETWEEN {axis}_min - radius AND {axis}_max + radius" for axis in PLANE.axes]
+        depth = F.expr(f"{_depth_in('piece', 'at_lon', 'at_lat', 'radius')} - {TOLERANCE}")
+        # Inside a ball, only the edges that are level with it can matter.
+        level_edges = F.expr(f"filter(piece.edges, e -> {is_level_sql('at_lat', 'radius')})")
+        return (
+            met.where(" AND ".join(in_bounds))
+            .withColumn("depth", evaluated_once(depth))
+            .withColumn("piece", F.col("piece").withField("edges", level_edges))
+        )
+
+    return tree.totals(spread(pieces, PROBES_PER_TASK, key, *PLANE.key), [key], with_depth)
 
 
 def cover(rings: DataFrame, key: Sequence[str], reach: float = 0.0, grid: Grid = PLANE) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.globe import EARTH_RADIUS_KM, arc_km, chord_km
-from fluebook.operators.cell_tree import LEAF_SIZE, CellTree, Grid, Merges, merged
+from fluebook.operators.cell_tree import LEAF_SIZE, PROBES_PER_TASK, CellTree, Grid, Merges, merged
 from fluebook.operators.graphs import with_component
-from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import materialize, measure
+from fluebook.operators.joins import lookup_join, spread
+from fluebook.operators.lineage import Measured, measure
 
 AXES = ("x", "y", "z")
 
@@ -33,8 +33,8 @@ def totals_within(points: DataFrame, km: float, merges: Merges, leaf_size: int =
     Positions without any give no row.
     """
     reach, grid = _search_grid(km)
-    places = materialize(merged(points, AXES, merges))
-    tree = CellTree(places, grid, merges, leaf_size=leaf_size)
+    places = measure(merged(points, AXES, merges))
+    tree = CellTree(places.frame, grid, merges, leaf_size=leaf_size)
 
     def with_depth(met: DataFrame) -> DataFrame:
         # The shape is a disc without its centre, so a ball around the probe itself is opened too.
@@ -42,7 +42,7 @@ def totals_within(points: DataFrame, km: float, merges: Merges, leaf_size: int =
         clear_of_centre = f"distance > if(radius > 0, radius + {_SLACK_KM}, 0)"
         return met.withColumn("depth", F.expr(f"if({clear_of_centre}, {reach}D - distance, if(radius > 0, 0, -1))"))
 
-    return tree.totals(_probes(places.select(*AXES), reach, grid), AXES, with_depth)
+    return tree.totals(_probes(places, reach, grid).drop(*merges), AXES, with_depth)
 
 
 def nearest_within(
@@ -64,7 +64,7 @@ def nearest_within(
         close = contenders(met.withColumn("distance", F.expr(_DISTANCE)).where(f"distance - radius <= {reach}D"))
         return close.where("radius = 0"), close
 
-    found = tree.search(_probes(origins.select(place).distinct(), reach, grid), decide)
+    found = tree.search(_probes(measure(origins.select(place).distinct()), reach, grid), decide)
     return lookup_join(origins, contenders(found).groupBy(place).agg(F.min("id").alias("nearest")), place, "left")
 
 
@@ -75,8 +75,8 @@ def with_cluster(points: DataFrame, km: float, leaf_size: int = LEAF_SIZE) -> Da
     links cells, not points. Once two cells are known to be linked, their balls stay shut.
     """
     reach, grid = _search_grid(km)
-    places = materialize(points.select(*AXES).distinct())
-    tree = CellTree(places, grid, {}, leaf_size=leaf_size)
+    places = measure(points.select(*AXES).distinct())
+    tree = CellTree(places.frame, grid, {}, leaf_size=leaf_size)
 
     def cell(prefix: str) -> Column:
         return F.concat_ws(" ", *grid.finer().cell_of(prefix).values())
@@ -95,16 +95,17 @@ def pairs_within(points: DataFrame, km: float, chunk_size: int = 1000) -> DataFr
     """Every pair of points at most ``km`` apart, once, with the distance ``km``.
 
     The columns of the point with the greater ``id`` start with ``at_``. A crowded cell is cut into
-    chunks, so its pairs are produced by many tasks. ``points`` is read several times.
+    chunks, so its pairs are produced by many tasks.
     """
     reach, grid = _search_grid(km)
-    targets = points.toDF(*[f"at_{name}" for name in points.columns]).withColumns(grid.cell_of("at_"))
+    stored = measure(points)
+    targets = stored.frame.toDF(*[f"at_{name}" for name in points.columns]).withColumns(grid.cell_of("at_"))
     crowded = measure(targets.groupBy(grid.key).agg(F.ceil(F.count("*") / chunk_size).alias("chunks")).where("chunks > 1"))
 
     def in_chunks(side: DataFrame, chunk: str) -> DataFrame:
         return lookup_join(side, crowded, grid.key, "left").withColumn("chunk", F.expr(chunk)).drop("chunks")
 
-    probes = in_chunks(_probes(points, reach, grid), "explode(sequence(0, coalesce(chunks, 1) - 1))")
+    probes = in_chunks(_probes(stored, reach, grid, ["id"]), "explode(sequence(0, coalesce(chunks, 1) - 1))")
     targets = in_chunks(targets, "pmod(xxhash64(at_id), coalesce(chunks, 1))")
     met = lookup_join(probes, targets, [*grid.key, "chunk"]).where(f"{_DISTANCE} <= {reach}D AND id < at_id")
     return met.withColumn("km", arc_km(F.expr(_DISTANCE))).drop("chunk", *grid.key)
@@ -122,9 +123,10 @@ def _search_grid(km: float) -> tuple[float, Grid]:
     return reach, Grid(AXES, size=2 * reach, extent=2 * EARTH_RADIUS_KM)
 
 
-def _probes(points: DataFrame, reach: float, grid: Grid) -> DataFrame:
+def _probes(points: Measured, reach: float, grid: Grid, key: Sequence[str] = AXES) -> DataFrame:
     """One row per point and cell within its reach."""
+    probes = spread(points, PROBES_PER_TASK, *key)
     for axis in AXES:
         first, last = grid.index_sql(f"{axis} - {reach}D"), grid.index_sql(f"{axis} + {reach}D")
-        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-    return points
+        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+    return probes

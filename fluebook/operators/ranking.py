@@ -14,6 +14,14 @@ from fluebook.operators.lineage import materialize
 
 BLOCK_ROWS = 100_000
 
+# Spark's increasing ids count the rows of a partition in this many bits, and the partitions above them.
+_ROW_BITS = 33
+
+
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Sort and materialise the rows, adding a number that rises along ``order`` but may jump."""
+    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
 
 def number_rows(
     rows: DataFrame,
@@ -28,11 +36,7 @@ def number_rows(
     Without ``by``, the result is itself laid out in ``order`` and can be written without a sort.
     """
     totals = totals or {}
-    placed = materialize(
-        rows.orderBy(*by, *order).select(
-            "*", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_position")
-        )
-    )
+    placed = with_position(rows, [*by, *order], "_position").withColumn("_slice", F.shiftright("_position", _ROW_BITS))
     slices = placed.groupBy(*by, "_slice").agg(
         F.count("*").alias("_size"),
         F.min("_position").alias("_start"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
 from fluebook.functions.globe import cartesian, on_globe
-from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import materialize
+from fluebook.operators.joins import lookup_join, stacked
 from fluebook.operators.proximity import AXES, pairs_within, totals_within
-from fluebook.plans.sites.figures import EMITS, standing
+from fluebook.operators.ranking import with_position
+from fluebook.plans.sites.figures import EMITS, largest_first
 from fluebook.plans.sites.profile import TONNES, geocoded_sites, load_sites
 from fluebook.scheme import YEAR
 from fluebook.sources.inputs import read_input
@@ -32,27 +32,31 @@ def neighbourhoods(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     Sites at one position share their surroundings. Each then adds the others at that position, for
     which the position's sums and its two largest emitters are enough.
     """
-    own = exprs(*[f"{sql} AS {name}" for name, sql in _SUMS.items()])
-    points = positioned(sites, ["installation_id", TONNES])
-    points = materialize(points.select("installation_id", *AXES, *own, standing().alias("leader")))
+    # Emitters are compared by a number, so that the many pairs can be aggregated without sorting them.
+    ordered = with_position(positioned(sites, ["installation_id", TONNES]), largest_first(), "position")
+    own = [f"{sql} AS {name}" for name, sql in _SUMS.items()]
+    points = ordered.selectExpr("installation_id", "position", *AXES, *own, f"if({EMITS}, position, null) AS leader")
+    emitting = points.where("leader IS NOT NULL")
 
-    around = totals_within(points, km, {**dict.fromkeys(_SUMS, F.sum), "leader": F.min})
     by_size = F.row_number().over(Window.partitionBy(*AXES).orderBy("leader"))
-    two_largest = points.where("leader IS NOT NULL").select(*AXES, "leader", by_size.alias("place")).where("place <= 2")
-    parts = around.unionByName(points.drop("installation_id", "leader"), True).unionByName(two_largest.drop("place"), True)
-    places = parts.groupBy(*AXES).agg(
-        *exprs(*[f"sum({name}) AS all_{name}" for name in _SUMS], "sort_array(collect_list(leader)).installation_id AS leaders")
-    )
-    return lookup_join(points, places, AXES).selectExpr(
+    parts = [
+        totals_within(points, km, {**dict.fromkeys(_SUMS, F.sum), "leader": F.min}),
+        points.select(*AXES, *_SUMS),
+        emitting.select(*AXES, "leader", by_size.alias("place")).where("place <= 2"),
+    ]
+    figures = exprs(*[f"sum({name}) AS all_{name}" for name in _SUMS], "collect_list(leader) AS leaders")
+    others = lookup_join(points, stacked(parts).groupBy(*AXES).agg(*figures), AXES).selectExpr(
         "installation_id",
         *[f"all_{name} - {name} AS {name}" for name in _SUMS],
-        "get(array_remove(leaders, installation_id), 0) AS largest_neighbour",
+        "array_min(array_remove(leaders, position)) AS leader",
     )
+    names = emitting.selectExpr("leader", "installation_id AS largest_neighbour")
+    return lookup_join(others, names, ["leader"], "left").drop("leader")
 
 
 def close_pairs(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each pair of sites at most ``km`` apart, once, with its distance and whether it spans a border."""
-    points = materialize(positioned(sites.withColumnRenamed("installation_id", "id"), ["id", "country"]))
+    points = positioned(sites.withColumnRenamed("installation_id", "id"), ["id", "country"])
     return pairs_within(points, km).selectExpr("id AS id_a", "at_id AS id_b", "km", "country != at_country AS cross_border")
 
 

@@ -6,13 +6,14 @@ Readers go through ``<out_dir>/releases``, which names a snapshot only once all
 """
 
 import logging
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluebook.errors import CheckFailed, InputError
+from fluebook.operators.joins import stacked
 from fluebook.operators.lineage import materialize, output_folder
 from fluebook.plans.publication.summary import write_summary
 from fluebook.plans.quality.checks import enforce, reporting_failure, run_checks
@@ -127,8 +128,7 @@ def reconciliation(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
         ),
         features.selectExpr("c AS country", "1 AS features"),
     ]
-    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tallies)
-    return stacked.groupBy("country").agg(*[total(count).alias(count) for count in (*_COUNTS, "extract_tonnes")])
+    return stacked(tallies).groupBy("country").agg(*[total(count).alias(count) for count in (*_COUNTS, "extract_tonnes")])
 
 
 def rebuild_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,7 +147,7 @@ def rebuild_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.range(0).selectExpr("string(null) AS country", *[f"id AS {count}" for count in _COUNTS])
 
 
-def _stage_folders(stages: CommitFolder, snapshot: str, names: list[str] | tuple[str, ...]) -> dict[str, str]:
+def _stage_folders(stages: CommitFolder, snapshot: str, names: Sequence[str]) -> dict[str, str]:
     finished = {commit.label: commit.path for commit in stages.commits()}
     unfinished = [name for name in names if f"{snapshot}-{name}" not in finished]
     if unfinished:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.text import folded, substrings
+from fluebook.functions.columns import evaluated_once
+from fluebook.functions.text import folded
 from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import measure
 from fluebook.plans.regions.assignment import with_region
@@ -15,6 +16,9 @@ from fluebook.sources.inputs import read_inputs
 
 _GRAM_LENGTH = 3
 
+# Stands between a region's name and its code. Folding removes this accent, so no term can span it.
+_SEPARATOR = "\u0301"
+
 
 def catalog(located: DataFrame, shapes: DataFrame) -> DataFrame:
     """Everything that can be found and has a site: ``kind``, ``entry_key``, ``label``, sites and tonnes."""
@@ -37,17 +41,23 @@ def catalog(located: DataFrame, shapes: DataFrame) -> DataFrame:
 def search(entries: DataFrame, searches: DataFrame) -> DataFrame:
     """The entries whose label, or region code, contains each typed text, ignoring case and accents.
 
-    Only a label that holds one three-letter piece of a term can hold all of it. An equi-join on such
-    pieces finds the candidates, and the whole term is then tested against the whole label.
+    Terms are filed under their first three letters, and every position of a label looks up the letters
+    that start there. A match is kept only at the term's first position, so that none is listed twice.
     """
     typed = searches.select("search_id", folded(F.trim("typed_text")).alias("term")).where("term != ''")
     terms = measure(typed.withColumn("gram", F.substring("term", 1, _GRAM_LENGTH)))
     lengths = terms.frame.select(F.collect_set(F.length("gram"))).first()[0] or [_GRAM_LENGTH]
+    grams = ", ".join(" || ".join(f"get(letters, start + {step})" for step in range(length)) for length in lengths)
 
-    texts = {"in_label": folded("label"), "in_code": folded(F.expr("if(kind = 'region', entry_key, null)"))}
-    grams = F.array_distinct(F.concat(*[substrings(text, length) for text in texts for length in lengths]))
-    candidates = lookup_join(entries.withColumns(texts).withColumn("gram", F.explode(grams)), terms, ["gram"])
-    return candidates.where("contains(in_label, term) OR contains(in_code, term)").select("search_id", *entries.columns)
+    text = F.concat_ws(_SEPARATOR, folded("label"), folded(F.expr("if(kind = 'region', entry_key, null)")))
+    positions = (
+        entries.withColumn("text", text)
+        .withColumn("letters", evaluated_once(F.split("text", "")))
+        .selectExpr("*", "posexplode(letters) AS (start, letter)")
+        .selectExpr(*entries.columns, "text", "start", f"explode(array({grams})) AS gram")
+    )
+    found = lookup_join(positions, terms, ["gram"]).where("instr(text, term) = start + 1")
+    return found.select("search_id", *entries.columns)
 
 
 def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Nested JSON documents, assembled from tables by Spark."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluebook.functions.columns import ColumnOrName
+from fluebook.operators.joins import stacked
 from fluebook.operators.lineage import measure
 
 LINES_PER_FILE = 2_000_000
@@ -33,9 +33,8 @@ def as_mapping(rows: DataFrame, key: str, value: Column) -> DataFrame:
 
 def assemble(sections: Mapping[str, DataFrame]) -> DataFrame:
     """One row with a column for each section."""
-    parts = [section.toDF(name) for name, section in sections.items()]
-    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
-    return stacked.selectExpr(*[f"any_value(`{name}`, true) AS `{name}`" for name in sections])
+    parts = stacked([section.toDF(name) for name, section in sections.items()])
+    return parts.selectExpr(*[f"any_value(`{name}`, true) AS `{name}`" for name in sections])
 
 
 def write_document(document: DataFrame, path: str) -> None:

@@ -12,7 +12,7 @@ from fluebook.functions.times import micros, whole_spans
 from fluebook.operators.joins import lookup_join
 from fluebook.operators.ranking import with_previous
 from fluebook.plans.updates.feeds import FILING_ORDER, NOT_REMOVED, NOT_WITHDRAWN, valid_filings
-from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY
+from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY, as_schema
 from fluebook.sources.tables import BatchTable, KeyedTable
 from fluebook.streaming.jobs import FILINGS, UPDATES, StreamJob, each_batch
 
@@ -24,6 +24,7 @@ LANES = 16
 
 _STATES_EMISSIONS = f"verified_emissions > 0 AND {NOT_WITHDRAWN}"
 _FILING = "filing_id bigint, registry_code string, installation_identifier bigint, period_year int"
+_PAIR = "update_id bigint, filing_id bigint, installation_id string, period_year int, verified_emissions bigint"
 
 
 class RevisionAlerts(StreamJob):
@@ -68,12 +69,6 @@ class FilingsAfterRevocation(StreamJob):
 
     feeds = (UPDATES, FILINGS)
 
-    @cached_property
-    def pairs(self) -> BatchTable:
-        """The pairs found so far."""
-        schema = "update_id bigint, filing_id bigint, installation_id string, period_year int, verified_emissions bigint"
-        return BatchTable(self.spark, f"{self.folder}/pairs", schema)
-
     def writer(self) -> DataStreamWriter:
         # Time is cut into periods as long as the watch, so a revocation can match in only two of them.
         period = whole_spans(F.col("moment"), WATCH_AFTER_REVOCATION)
@@ -93,11 +88,15 @@ class FilingsAfterRevocation(StreamJob):
             .selectExpr(*REPORT_KEY, "filing_id", "verified_emissions", "unix_micros(filed_at) AS moment")
             .withColumns({"period": period, "lane": F.expr(f"pmod(xxhash64(filing_id), {LANES})")})
         )
-        matched = revocations.join(filings, [*INSTALLATION_KEY, "period", "lane"])
-        return each_batch(matched.where(f"moment - announced BETWEEN 0 AND {micros(WATCH_AFTER_REVOCATION)}"), "append", self.pairs.append)
+        pairs = (
+            revocations.join(filings, [*INSTALLATION_KEY, "period", "lane"])
+            .where(f"moment - announced BETWEEN 0 AND {micros(WATCH_AFTER_REVOCATION)}")
+            .select(as_schema(_PAIR).names)
+        )
+        return pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.spark.read.schema(_PAIR).parquet(f"{self.folder}/pairs")
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
