@@ -2,17 +2,17 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
 from fluebook.models.features import (
     LAGS,
-    SCORE_PLACES,
     SECTOR_FLAGS,
     bounded_sql,
     feature_vector,
     seen_from,
+    stepped_sql,
     training_set,
     years_needed,
 )
@@ -26,21 +26,33 @@ HORIZON = 3
 # The latest year whose outcome is known by now.
 ORIGIN = YEAR - HORIZON
 
+RISK_PLACES = 5
+
 _EARLIER = [f"log_{lag}" for lag in LAGS]
+
+# Size, change over two and three years, fall from the recent peak, and recent years without emissions.
 _FEATURES = (
-    "log_0",
-    *[bounded_sql(f"log_0 - {earlier}", 1.0) for earlier in _EARLIER],
-    bounded_sql(f"log_0 - greatest(log_0, {', '.join(_EARLIER)})", 1.5),
-    " + ".join(f"int({earlier} IS NULL)" for earlier in _EARLIER),
+    stepped_sql("least(log_0, 16)", 2.0),
+    stepped_sql(bounded_sql("log_0 - log_2", 0.6), 0.3),
+    stepped_sql(bounded_sql("log_0 - log_3", 0.8), 0.2),
+    stepped_sql(bounded_sql(f"log_0 - greatest(log_0, {', '.join(_EARLIER)})", 1.2), 0.2),
+    f"least({' + '.join(f'int({earlier} IS NULL)' for earlier in _EARLIER)}, 2)",
     *SECTOR_FLAGS,
 )
 
 
 def train_closure_model(sites: DataFrame, origin: int = ORIGIN) -> LogisticRegressionModel:
-    """Learn from the earlier years whose whole horizon had passed by the end of ``origin``."""
-    at_risk = seen_from(sites, range(TRAJECTORY_YEARS[0], origin - HORIZON + 1)).where("(revoked_year <= origin) IS NOT TRUE")
-    examples = training_set(at_risk, _FEATURES, f"(revoked_year <= origin + {HORIZON}) IS TRUE", neutral_labels=[0.0, 1.0])
-    return LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(examples)
+    """Learn from the earlier years whose whole horizon had passed by the end of ``origin``.
+
+    The features are coarse, so one pass reduces any number of site-years to counts of under 140,000
+    kinds. The solver then iterates over those in a fixed order, which also makes the model repeatable.
+    """
+    years = seen_from(sites, range(TRAJECTORY_YEARS[0], origin - HORIZON + 1))
+    columns = {f"feature_{index}": F.expr(sql) for index, sql in enumerate(_FEATURES)}
+    at_risk = years.where("(revoked_year <= origin) IS NOT TRUE").withColumns({**columns, "revoked": _is_revoked()})
+    kinds = at_risk.groupBy(*columns, "revoked").count().repartition(1).sortWithinPartitions(*columns, "revoked")
+    examples = training_set(materialize(kinds), list(columns), "revoked", neutral_labels=[0.0, 1.0], weight="count")
+    return LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50).fit(examples.coalesce(1))
 
 
 def closure_scores(sites: DataFrame, model: LogisticRegressionModel, origin: int = ORIGIN) -> DataFrame:
@@ -48,8 +60,8 @@ def closure_scores(sites: DataFrame, model: LogisticRegressionModel, origin: int
     at_risk = seen_from(sites, [origin]).where("NOT closed OR revoked_year > origin")
     return model.transform(at_risk.select("*", feature_vector(_FEATURES))).select(
         "installation_id",
-        F.expr(f"(revoked_year <= origin + {HORIZON}) IS TRUE AS revoked"),
-        F.round(vector_to_array("probability")[1], SCORE_PLACES).alias("risk"),
+        _is_revoked().alias("revoked"),
+        F.round(vector_to_array("probability")[1], RISK_PLACES).alias("risk"),
     )
 
 
@@ -73,3 +85,7 @@ def closure_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     scores = closure_scores(sites, model)
     publish_model(model, area_under_curve(scores), out_dir)
     return scores
+
+
+def _is_revoked() -> Column:
+    return F.expr(f"(revoked_year <= origin + {HORIZON}) IS TRUE")

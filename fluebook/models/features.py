@@ -6,13 +6,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fluebook.functions.columns import exprs
 from fluebook.scheme import SECTOR_CODES
 
 LAGS = range(1, 5)
 
-# Distributed sums differ in their last bits from run to run; scores rounded to this many places do not.
-SCORE_PLACES = 6
-
 SECTOR_FLAGS = tuple(f"sector = '{sector}'" for sector in SECTOR_CODES)
 
 
@@ -42,15 +40,24 @@ def bounded_sql(value: str, limit: float) -> str:
     return f"greatest(least(coalesce({value}, 0), {limit}D), -{limit}D)"
 
 
+def stepped_sql(value: str, step: float) -> str:
+    """SQL for the nearest multiple of ``step``."""
+    return f"(rint(({value}) / {step}D) * {step}D)"
+
+
 def feature_vector(features: Sequence[str]) -> Column:
     """SQL expressions as MLlib's ``features`` column."""
     return array_to_vector(F.expr(f"array({', '.join(f'double({sql})' for sql in features)})")).alias("features")
 
 
-def training_set(rows: DataFrame, features: Sequence[str], label: str, neutral_labels: Sequence[float]) -> DataFrame:
-    """``features`` and ``label``, with a blank example for each neutral label.
+def training_set(
+    rows: DataFrame, features: Sequence[str], label: str, neutral_labels: Sequence[float], weight: str = "1"
+) -> DataFrame:
+    """``features``, ``label`` and ``weight``, with a blank example for each neutral label.
 
     These act as a faint prior, and let a register without any history still give a model.
     """
-    blanks = rows.sparkSession.range(0, 1, 1, 1).select(feature_vector(["0"] * len(features)), F.explode(F.lit(list(neutral_labels))))
-    return rows.select(feature_vector(features), F.expr(f"double({label}) AS label")).union(blanks)
+    examples = rows.select(feature_vector(features), *exprs(f"double({label}) AS label", f"double({weight}) AS weight"))
+    blank = feature_vector(["0"] * len(features))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return examples.union(one_row.select(blank, F.explode(F.lit(list(neutral_labels))), F.lit(1.0)))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from fluebook.functions.numbers import sorted_median
 from fluebook.models.features import (
     LAGS,
-    SCORE_PLACES,
     SECTOR_FLAGS,
     bounded_sql,
     feature_vector,
     seen_from,
+    stepped_sql,
     training_set,
     years_needed,
 )
@@ -30,13 +30,21 @@ STEP_LIMIT = 0.3
 # A report this far from the recent median, in logarithms, is taken for a slip of the unit.
 SLIP_LIMIT = 3.0
 
-_FEATURES = (*[bounded_sql(f"log_{lag} - level", STEP_LIMIT) for lag in LAGS], *SECTOR_FLAGS)
+# Sums of multiples of a power of two are exact, so the model does not depend on how rows are partitioned.
+_GRAIN = 2.0**-9
+
+
+def _step_to(logarithm: str) -> str:
+    return stepped_sql(bounded_sql(f"{logarithm} - level", STEP_LIMIT), _GRAIN)
+
+
+_FEATURES = (*[_step_to(f"log_{lag}") for lag in LAGS], *SECTOR_FLAGS)
 
 
 def train_forecast(sites: DataFrame, origin: int = PREVIOUS_YEAR) -> LinearRegressionModel:
     """Learn from every step between two emitting years up to ``origin``."""
     steps = _with_level(seen_from(sites, range(TRAJECTORY_YEARS[0], origin)).where("log_next IS NOT NULL"))
-    examples = training_set(steps, _FEATURES, bounded_sql("log_next - level", STEP_LIMIT), neutral_labels=[0.0])
+    examples = training_set(steps, _FEATURES, _step_to("log_next"), neutral_labels=[0.0])
     return LinearRegression(solver="normal", regParam=1e-4).fit(examples)
 
 
@@ -47,7 +55,7 @@ def forecasts(sites: DataFrame, model: LinearRegressionModel, origin: int = PREV
         "installation_id",
         f"tonnes_{origin}",
         f"tonnes_{origin + 1} AS actual_t",
-        f"exp(level + round(prediction, {SCORE_PLACES})) AS predicted_t",
+        "exp(level + prediction) AS predicted_t",
     )
 
 

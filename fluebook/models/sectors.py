@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +46,13 @@ def train_sector_model(descriptions: DataFrame) -> PipelineModel:
     examples = labelled.select("words", (F.array_position(sectors, F.col("known_sector")) - 1).alias("label"))
     # One blank example per sector keeps the classes in place even if a sector has no site.
     blanks = descriptions.sparkSession.range(0, len(SECTORS), 1, 1).selectExpr("array('size') AS words", "id AS label")
-    stages = [CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE), NaiveBayes(smoothing=0.3)]
-    return Pipeline(stages=stages).fit(examples.union(blanks))
+    examples = examples.union(blanks)
+
+    # CountVectorizer's own vocabulary breaks ties by chance.
+    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
+    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    return Pipeline(stages=[counter, NaiveBayes(smoothing=0.3)]).fit(examples)
 
 
 def sector_guesses(descriptions: DataFrame, model: PipelineModel) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
 from fluebook.models.features import bounded_sql
-from fluebook.operators.lineage import measure, output_folder
+from fluebook.operators.lineage import materialize, measure, output_folder
 from fluebook.plans.sites.profile import load_sites, trajectory
 from fluebook.scheme import TRAJECTORY_YEARS
 from fluebook.sources.commits import CommitFolder
@@ -31,8 +31,9 @@ def shapes(sites: DataFrame) -> DataFrame:
 def clustered(site_shapes: DataFrame, k: int = N_TYPES) -> DataFrame:
     """Add the k-means ``cluster`` of each shape."""
     stored = measure(site_shapes)
-    if not stored.n_rows:
-        return stored.frame.withColumn("cluster", F.lit(0))
+    has_variety = stored.frame.selectExpr("min(xxhash64(shape)) != max(xxhash64(shape))").first()[0]
+    if not has_variety:
+        return materialize(stored.frame.withColumn("cluster", F.lit(0)))
     points = stored.frame.withColumn("features", array_to_vector("shape"))
     # The first centres are drawn by row position, so the layout must depend on the data alone.
     n_partitions = _MIN_PARTITIONS + stored.n_rows // _ROWS_PER_PARTITION

@@ -139,7 +139,7 @@ def rebuild_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     and there are no rows.
     """
     out_dir = output_folder(spark, out_dir)
-    with reporting_failure():
+    with reporting_failure(spark):
         Rebuild(spark, data_dir, out_dir).run(until=STAGES[0])
         resumed = Rebuild(spark, data_dir, out_dir)
         resumed.run()

@@ -4,13 +4,15 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.errors import CheckFailed
 
 log = logging.getLogger(__name__)
 
+STRICT_SETTING = "spark.fluebook.raiseOnFailedCheck"
+
 
 def surplus_rows(key: str) -> Column:
     """Counts rows beyond the distinct values of a key, so a null key is a violation too."""
@@ -42,11 +44,16 @@ def enforce(results: DataFrame) -> None:
 
 
 @contextmanager
-def reporting_failure() -> Iterator[None]:
-    """Log a failed check and leave the block, for jobs that return their rows even then."""
+def reporting_failure(spark: SparkSession) -> Iterator[None]:
+    """Log a failed check and leave the block, so that a job can still return its rows for inspection.
+
+    Unattended runs set :data:`STRICT_SETTING` to have the error raised instead.
+    """
     try:
         yield
     except CheckFailed as failure:
+        if spark.conf.get(STRICT_SETTING, "false").lower() == "true":
+            raise
         log.error("Nothing was published: %s", failure)
 
 

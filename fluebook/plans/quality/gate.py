@@ -49,5 +49,5 @@ def publication_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publication_gate(spark: SparkSession, data_dir: str) -> None:
-    """Stop a run with :class:`~fluebook.errors.CheckFailed` if any blocking check has a violation."""
+    """Stop the run with an error if any blocking check has a violation."""
     enforce(publication_checks(spark, data_dir))

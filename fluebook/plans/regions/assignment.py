@@ -70,6 +70,6 @@ def build_region_assignment(spark: SparkSession, data_dir: str, out_dir: str | N
     """Publish the region of every site. If regions overlap, that is logged and the rows are only returned."""
     register, shapes = read_inputs(spark, data_dir, "installations", "region_shapes")
     assignment = materialize(region_assignment(geocoded_sites(register), shapes))
-    with reporting_failure(), CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with reporting_failure(spark), CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
         write_assignment(assignment, f"{folder}/region_assignment")
     return assignment.drop("n_containing")

@@ -94,7 +94,7 @@ def build_context_document(spark: SparkSession, data_dir: str, out_dir: str | No
     register, shapes, stat_files = read_inputs(spark, data_dir, *_INPUTS)
     usage = materialize(region_usage(region_assignment(geocoded_sites(register), shapes), shapes, stat_files))
     inventory = materialize(national_inventory(stat_files))
-    with reporting_failure(), CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with reporting_failure(spark), CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
         write_context(usage, inventory, stat_files, f"{folder}/context")
     return context_entries(usage, inventory)
 

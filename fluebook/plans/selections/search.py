@@ -17,7 +17,7 @@ from fluebook.sources.inputs import read_inputs
 _GRAM_LENGTH = 3
 
 # Stands between a region's name and its code. Folding removes this accent, so no term can span it.
-_SEPARATOR = "\u0301"
+_SEPARATOR = "\N{COMBINING ACUTE ACCENT}"
 
 
 def catalog(located: DataFrame, shapes: DataFrame) -> DataFrame:

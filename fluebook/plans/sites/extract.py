@@ -109,7 +109,7 @@ def build_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None
     returned either way, so that the offending rows can be looked at.
     """
     register, yearly = read_inputs(spark, data_dir, *INPUTS)
-    with reporting_failure(), CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with reporting_failure(spark), CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
         sites, extract = write_extract(site_profiles(register, yearly), folder)
         check_and_describe(register, sites, extract, data_dir, folder)
     return extract

@@ -120,7 +120,7 @@ def site_profiles(register: DataFrame, yearly: DataFrame, years: Collection[int]
 
 
 def load_sites(spark: SparkSession, data_dir: str, years: Collection[int] | None = None) -> DataFrame:
-    """:func:`site_profiles` of an input folder."""
+    """Profile every site of an input folder."""
     return site_profiles(*read_inputs(spark, data_dir, "installations", "installation_years"), years)
 
 

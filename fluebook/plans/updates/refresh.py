@@ -98,7 +98,7 @@ def refresh_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     changes = materialize(affected.ids.join(extract_table(affected.after), "installation_id", "left"))
     no_site = F.isnull("lat")
     refreshed = lookup_join(stored.read(), affected.ids, ["installation_id"], "left_anti").unionByName(changes.where(~no_site))
-    with reporting_failure():
+    with reporting_failure(spark):
         enforce(extract_checks(refreshed))
         stored.upsert(changes, delivery, deleted=no_site)
     return refreshed

@@ -78,9 +78,9 @@ class ReportStore:
         lines = materialize(parse_lines(unseen.frame))
         good = lines.where("problem IS NULL").drop("problem", "raw_text").hint("rebalance", "period_year")
         with self._loads.writing() as folder:
-            good.write.partitionBy("period_year").parquet(f"{folder}/reports")
-            lines.where("problem IS NOT NULL").select(*_LINE, "raw_text", "problem").write.parquet(f"{folder}/quarantine")
-            unseen.frame.drop("lines", "header").write.parquet(f"{folder}/files")
+            good.write.partitionBy("period_year").parquet(f"{folder}/table=reports")
+            lines.where("problem IS NOT NULL").select(*_LINE, "raw_text", "problem").write.parquet(f"{folder}/table=quarantine")
+            unseen.frame.drop("lines", "header").write.parquet(f"{folder}/table=files")
 
     def reports(self) -> DataFrame:
         """The good rows, each with the file and line that it came from."""
@@ -95,7 +95,7 @@ class ReportStore:
         return self._read("files", "file_name string, accepted boolean, missing_columns array<string>, data_lines bigint")
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return read_parts(self._loads, [f"{load.path}/{table}" for load in self._loads.commits()], schema)
+        return read_parts(self._loads, [f"{load.path}/table={table}" for load in self._loads.commits()], schema)
 
 
 def check_report_files(spark: SparkSession, data_dir: str) -> DataFrame:

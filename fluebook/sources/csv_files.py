@@ -50,7 +50,7 @@ def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
 
 def text_lines(text: ColumnOrName) -> Column:
     """The lines of a whole file, without a byte-order mark. A null file is one empty line."""
-    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), "\\A\ufeff", ""), "\r?\n")
+    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), "\\A\N{BYTE ORDER MARK}", ""), "\r?\n")
 
 
 def csv_fields(line: ColumnOrName) -> Column:

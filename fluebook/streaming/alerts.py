@@ -100,10 +100,10 @@ class FilingsAfterRevocation(StreamJob):
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the filings through :class:`RevisionAlerts`, and return the alerts that stand."""
+    """Stream the stored filings, raising an alert for each large revision."""
     return RevisionAlerts(spark, data_dir, out_dir).replay()
 
 
 def stream_filings_after_revocation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay both feeds through :class:`FilingsAfterRevocation`, and return the pairs."""
+    """Stream both stored feeds, flagging emissions filed soon after a permit was revoked."""
     return FilingsAfterRevocation(spark, data_dir, out_dir).replay()

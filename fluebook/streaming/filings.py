@@ -110,15 +110,15 @@ class DailyFilings(StreamJob):
 
 
 def stream_screen_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the filings through :class:`FilingScreen`, and list each once with its verdict."""
+    """Stream the stored filings through the screen, and list each once with its verdict."""
     return FilingScreen(spark, data_dir, out_dir).replay()
 
 
 def stream_current_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the filings through :class:`CurrentReports`, and return the live reports."""
+    """Stream the stored filings into a live table of the latest report per installation and year."""
     return CurrentReports(spark, data_dir, out_dir).replay()
 
 
 def stream_daily_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the filings through :class:`DailyFilings`, and return the daily figures."""
+    """Stream the stored filings into figures per registry and day, with withdrawals and late arrivals."""
     return DailyFilings(spark, data_dir, out_dir).replay()

@@ -121,10 +121,10 @@ class LiveAssignment(StreamJob):
 
 
 def stream_sector_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the filings through :class:`SectorTotals`, and return the last totals."""
+    """Stream the stored filings into the yearly sector totals."""
     return SectorTotals(spark, data_dir, out_dir).replay()
 
 
 def stream_region_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the register updates through :class:`LiveAssignment`, and list what they did to each installation."""
+    """Stream the stored updates into the region assignment, and list what they did to each installation."""
     return LiveAssignment(spark, data_dir, out_dir).replay()

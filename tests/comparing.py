@@ -1,5 +1,7 @@
-"""Comparing a job's result with that of its plain SQL."""
+"""Looking at results: as tables to compare, as dictionaries, as files and as plans."""
 
+import csv
+import io
 import math
 from pathlib import Path
 
@@ -38,6 +40,22 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def text_of(folder: Path | str) -> str:
+    """The text of a folder's part files, in the order of their names."""
+    return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*")))
+
+
+def csv_rows(folder: Path | str) -> list[dict]:
+    """The records of a folder's part files, as Python's own CSV reader sees them."""
+    parts = [part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*"))]
+    return [row for text in parts for row in csv.DictReader(io.StringIO(text, newline=""), strict=True)]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
