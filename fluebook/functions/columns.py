@@ -1,5 +1,7 @@
 """Shorthands for building columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def named(definitions: Mapping[str, Column | str]) -> list[Column]:
+    """Columns from a mapping of their names to columns or SQL expressions."""
+    return [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in definitions.items()]
+
+
 def evaluated_once(value: Column) -> Column:
     """Keep a costly expression from being copied into every later filter that reads it."""
     return F.explode(F.array(value))

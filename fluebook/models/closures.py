@@ -68,11 +68,11 @@ def closure_scores(sites: DataFrame, model: LogisticRegressionModel, origin: int
 def area_under_curve(scores: DataFrame) -> DataFrame:
     """The chance that a revoked site scored above a surviving one. Rounded scores take few enough values to sort."""
     levels = scores.groupBy("risk").agg(*exprs("count_if(revoked) AS revoked", "count_if(NOT revoked) AS survived"))
-    ranked = levels.withColumn("survived_up_to", F.sum("survived").over(Window.orderBy("risk")))
-    return ranked.selectExpr(
+    outscored = F.sum("survived").over(Window.orderBy("risk")) - F.col("survived") / 2
+    return levels.withColumn("outscored", outscored).selectExpr(
         "sum(revoked) AS n_revoked",
         "sum(survived) AS n_survived",
-        "try_divide(sum(revoked * (survived_up_to - survived / 2)), double(sum(revoked)) * sum(survived)) AS area_under_roc",
+        "try_divide(sum(revoked * outscored), double(sum(revoked)) * sum(survived)) AS area_under_roc",
     )
 
 

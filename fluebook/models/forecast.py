@@ -71,7 +71,8 @@ def forecast_errors(predicted: DataFrame, origin: int = PREVIOUS_YEAR) -> DataFr
 def forecast_emissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn to predict a site's emissions from its past, and test that on the current year."""
     years = years_needed(range(TRAJECTORY_YEARS[0], PREVIOUS_YEAR + 1))
-    sites = materialize(load_sites(spark, data_dir, years).select("installation_id", "sector", *[f"tonnes_{y}" for y in years]))
+    columns = ["installation_id", "sector", *[f"tonnes_{year}" for year in years]]
+    sites = materialize(load_sites(spark, data_dir, years).select(columns))
     model = train_forecast(sites)
     predicted = forecasts(sites, model)
     publish_model(model, forecast_errors(predicted), out_dir)

@@ -5,8 +5,7 @@ import logging
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 
-from fluebook.operators.lineage import output_folder
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.documents import write_document
 
 log = logging.getLogger(__name__)
@@ -15,7 +14,7 @@ log = logging.getLogger(__name__)
 def publish_model(model: MLWritable, evaluation: DataFrame, out_dir: str | None) -> None:
     """Commit ``model`` and the one-row ``evaluation`` as JSON, and log the latter."""
     spark = evaluation.sparkSession
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         model.write().save(f"{folder}/model")
         write_document(evaluation, f"{folder}/evaluation")
     log.info("Saved %s/model: %s", folder, spark.read.text(f"{folder}/evaluation").first().value)

@@ -58,7 +58,8 @@ def train_sector_model(descriptions: DataFrame) -> PipelineModel:
 def sector_guesses(descriptions: DataFrame, model: PipelineModel) -> DataFrame:
     """Every site with its ``predicted_sector``."""
     predicted = F.get(F.lit(list(SECTORS)), F.col("prediction").cast("int"))
-    return model.transform(descriptions).select("installation_id", "known_sector", "held_out", predicted.alias("predicted_sector"))
+    scored = model.transform(descriptions)
+    return scored.select("installation_id", "known_sector", "held_out", predicted.alias("predicted_sector"))
 
 
 def held_out_quality(guesses: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
 from fluebook.models.features import bounded_sql
-from fluebook.operators.lineage import materialize, measure, output_folder
+from fluebook.operators.lineage import materialize, measure
 from fluebook.plans.sites.profile import load_sites, trajectory
 from fluebook.scheme import TRAJECTORY_YEARS
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.tables import write_parquet
 
 N_TYPES = 6
@@ -53,8 +53,9 @@ def mean_shapes(assigned: DataFrame) -> DataFrame:
 def trajectory_types(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_TYPES) -> DataFrame:
     """Group sites by the shape of their emissions, and publish each group's mean shape and size."""
     assigned = clustered(shapes(load_sites(spark, data_dir, TRAJECTORY_YEARS)), k)
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         types = write_parquet(mean_shapes(assigned), f"{folder}/trajectory_types")
     squares = " + ".join(f"pow(shape[{position}] - mean_shape[{position}], 2)" for position in _POSITIONS)
     # There are at most k types.
-    return assigned.join(F.broadcast(types), "cluster").selectExpr("installation_id", "median_t", "type_id", f"sqrt({squares}) AS distance")
+    typed = assigned.join(F.broadcast(types), "cluster")
+    return typed.selectExpr("installation_id", "median_t", "type_id", f"sqrt({squares}) AS distance")

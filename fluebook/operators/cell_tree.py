@@ -6,6 +6,7 @@ A search takes a ball that lies wholly inside its shape as one row, and opens on
 boundary cuts. So a probe meets a bounded number of rows in each cell, however dense a town is.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -53,6 +54,11 @@ class Grid:
         """The key columns for the position held in the axis columns that start with ``prefix``."""
         return {f"cell_{axis}": F.expr(self.index_sql(prefix + axis)) for axis in self.axes}
 
+    def cell_number(self, prefix: str = "") -> Column:
+        """The same cell as one number, for grids of fewer than 2^63 cells."""
+        cells_per_axis = 2 * math.ceil(self.extent / self.size) + 1
+        return reduce(lambda number, index: number * cells_per_axis + index, self.cell_of(prefix).values())
+
     def finer(self) -> "Grid":
         """The next level, whose cells nest in these."""
         return replace(self, size=self.size / SPLITS_PER_AXIS)

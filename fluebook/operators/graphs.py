@@ -1,5 +1,7 @@
 """Connected components and chain following, in a number of passes logarithmic in the graph's size."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +44,9 @@ def chain_ends(links: DataFrame) -> DataFrame:
     while not reached.frame.where(F.col("hops") == longest).isEmpty():
         if longest > reached.n_rows:
             raise ValueError("The links form a cycle.")
-        onward = reached.frame.toDF("end", "_end", "_hops")
-        reached = measure(
-            lookup_join(reached.frame, Measured(onward, reached.n_rows, reached.n_bytes), ["end"], "left").selectExpr(
-                "node", "coalesce(_end, `end`) AS `end`", "hops + coalesce(_hops, 0) AS hops"
-            )
-        )
+        onward = replace(reached, frame=reached.frame.toDF("end", "_end", "_hops"))
+        joined = lookup_join(reached.frame, onward, ["end"], "left")
+        reached = measure(joined.selectExpr("node", "nvl(_end, `end`) AS `end`", "hops + nvl(_hops, 0) AS hops"))
         longest *= 2
     return reached.frame
 

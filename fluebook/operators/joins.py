@@ -13,6 +13,7 @@ ROWS_PER_LANE_SETTING = "spark.fluebook.rowsPerLane"
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
 _ROWS_PER_LANE = 200_000
+_COUNTED_PER_LANE = 200
 
 # Bounds the broadcast list of hot keys. A key that misses the list is joined like any other, and
 # holds less than one part in this many of all rows.
@@ -53,25 +54,26 @@ def spread(rows: Measured, rows_per_task: int, *keys: str) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_lane: int) -> DataFrame:
-    hot = measure(
-        rows.groupBy(keys)
-        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
-        .where("_lanes > 1")
-        .orderBy(F.desc("_lanes"))
-        .limit(_MAX_HOT_KEYS)
-    )
+    # Hot keys are listed by hash, so that the list is small however long they are.
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    hot = _hot_keys(rows.select(key_hash.alias("_key")), rows_per_lane)
     if not hot.n_rows:
         return rows.join(lookup.hint("merge"), keys, how)
 
-    # Keys travel as hashes, so the list is small however long they are.
-    lanes = F.broadcast(hot.frame.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.max("_lanes").alias("_lanes")))
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    n_lanes = F.coalesce("_lanes", F.lit(1))
-
-    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        return side.join(lanes, key_hash == F.col("_key"), "left").withColumn("_lane", lane).drop("_key", "_lanes")
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        listed = side.join(F.broadcast(hot.frame), key_hash == F.col("_key"), "left")
+        return listed.withColumn("_lane", lane).drop("_key", "_lanes")
 
+    n_lanes = F.coalesce("_lanes", F.lit(1))
     # The partition number parts exact copies, and is the same when a task is run again.
-    dealt = in_lanes(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_lanes))
-    copied = in_lanes(lookup, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    dealt = with_lane(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_lanes))
+    copied = with_lane(lookup, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
+
+def _hot_keys(keys: DataFrame, rows_per_lane: int) -> Measured:
+    """The keys that need several ``_lanes``. An estimate will do, as lanes affect only the balance of the join."""
+    fraction = min(1.0, _COUNTED_PER_LANE / rows_per_lane)
+    n_lanes = F.ceil(F.count("*") / (fraction * rows_per_lane))
+    lanes = keys.sample(fraction, seed=0).groupBy("_key").agg(n_lanes.alias("_lanes"))
+    return measure(lanes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(_MAX_HOT_KEYS))

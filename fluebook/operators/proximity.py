@@ -7,7 +7,7 @@ proportional to the number of pairs, because they are its result.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.globe import EARTH_RADIUS_KM, arc_km, chord_km
@@ -69,7 +69,7 @@ def nearest_within(
 
 
 def with_cluster(points: DataFrame, km: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """Add ``component``, which is equal for points joined by a chain of steps of at most ``km``.
+    """Add ``component``, which is equal for points joined by a chain of steps of at most ``km`` (0.02 or more).
 
     All points in one cell of the second grid level are within reach of one another, so the graph
     links cells, not points. Once two cells are known to be linked, their balls stay shut.
@@ -77,18 +77,16 @@ def with_cluster(points: DataFrame, km: float, leaf_size: int = LEAF_SIZE) -> Da
     reach, grid = _search_grid(km)
     places = measure(points.select(*AXES).distinct())
     tree = CellTree(places.frame, grid, {}, leaf_size=leaf_size)
-
-    def cell(prefix: str) -> Column:
-        return F.concat_ws(" ", *grid.finer().cell_of(prefix).values())
+    own_cell, entry_cell = grid.finer().cell_number(), grid.finer().cell_number("at_")
 
     def decide(met: DataFrame) -> tuple[DataFrame, DataFrame]:
-        close = met.withColumn("distance", F.expr(_DISTANCE)).where(f"distance - radius <= {reach}D")
-        close = close.withColumns({"a": cell(""), "b": cell("at_")}).where("a < b")
+        pairs = met.withColumns({"distance": F.expr(_DISTANCE), "a": own_cell, "b": entry_cell})
+        close = pairs.where(f"distance - radius <= {reach}D AND a < b")
         linked = measure(close.where(f"distance + radius <= {reach}D").select("a", "b").distinct())
         return linked.frame, lookup_join(close.where("radius > 0"), linked, ["a", "b"], "left_anti")
 
     links = tree.search(_probes(places, reach, grid), decide)
-    return with_component(points.withColumn("_cell", cell("")), "_cell", links).drop("_cell")
+    return with_component(points.withColumn("_cell", own_cell), "_cell", links).drop("_cell")
 
 
 def pairs_within(points: DataFrame, km: float, chunk_size: int = 1000) -> DataFrame:
@@ -100,7 +98,8 @@ def pairs_within(points: DataFrame, km: float, chunk_size: int = 1000) -> DataFr
     reach, grid = _search_grid(km)
     stored = measure(points)
     targets = stored.frame.toDF(*[f"at_{name}" for name in points.columns]).withColumns(grid.cell_of("at_"))
-    crowded = measure(targets.groupBy(grid.key).agg(F.ceil(F.count("*") / chunk_size).alias("chunks")).where("chunks > 1"))
+    cells = targets.groupBy(grid.key).agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
+    crowded = measure(cells.where("chunks > 1"))
 
     def in_chunks(side: DataFrame, chunk: str) -> DataFrame:
         return lookup_join(side, crowded, grid.key, "left").withColumn("chunk", F.expr(chunk)).drop("chunks")

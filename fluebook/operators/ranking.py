@@ -86,7 +86,7 @@ def running_total(
     return joined.withColumn(name, F.col("_offset") + F.sum(value).over(so_far)).drop("_block", "_offset")
 
 
-def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], columns: Sequence[str]) -> DataFrame:
+def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the row before in the group, null for its first."""
     numbered = number_rows(rows, [*by, *order], "_number")
     shifted = numbered.select(*by, (F.col("_number") + 1).alias("_number"), F.struct(*columns).alias("previous"))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
-from fluebook.operators.lineage import output_folder
+from fluebook.functions.columns import exprs, named
 from fluebook.plans.history.sector_years import ALL_LABELS, ALL_YEARS
 from fluebook.plans.sites.profile import load_sites, per_year
 from fluebook.scheme import TRAJECTORY_YEARS
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.tables import write_parquet
 
 # A sketch of 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
@@ -17,12 +16,16 @@ SKETCH_BITS = 14
 
 def operator_sketches(sites: DataFrame) -> DataFrame:
     """Per country and year: the emitting sites that have an operator, and a sketch of those operators."""
+    figures = {"n_site_years": "count(*)", "sketch": f"hll_sketch_agg(holder, {SKETCH_BITS})"}
+    wide = {
+        f"{name}_{year}": f"{sql} FILTER (WHERE tonnes_{year} > 0)"
+        for name, sql in figures.items()
+        for year in TRAJECTORY_YEARS
+    }
     # Names are hashed first, because a sketch ignores the empty text.
     held = sites.where("account_holder IS NOT NULL").withColumn("holder", F.xxhash64("account_holder"))
-    figures = {"n_site_years": "count(*)", "sketch": f"hll_sketch_agg(holder, {SKETCH_BITS})"}
-    wide = [f"{sql} FILTER (WHERE tonnes_{y} > 0) AS {name}_{y}" for name, sql in figures.items() for y in TRAJECTORY_YEARS]
-    years = per_year(TRAJECTORY_YEARS, **{name: name + "_{year}" for name in figures})
-    return held.groupBy("country").agg(*exprs(*wide)).select("country", years).where("n_site_years > 0")
+    countries = held.groupBy("country").agg(*named(wide))
+    return countries.select("country", per_year(TRAJECTORY_YEARS, *figures)).where("n_site_years > 0")
 
 
 def rolled_up(sketches: DataFrame) -> DataFrame:
@@ -34,5 +37,5 @@ def rolled_up(sketches: DataFrame) -> DataFrame:
 def approx_operator_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch of the emitting operators per country and year, and estimate all rollups from those."""
     sketches = operator_sketches(load_sites(spark, data_dir, TRAJECTORY_YEARS))
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         return rolled_up(write_parquet(sketches, f"{folder}/operator_sketches"))

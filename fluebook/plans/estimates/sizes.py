@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
+from fluebook.functions.columns import named
 from fluebook.plans.history.sector_years import ALL_LABELS
 from fluebook.plans.sites.profile import load_sites, per_year
 from fluebook.scheme import SCHEME_YEARS, TRAJECTORY_YEARS
@@ -14,7 +14,9 @@ from fluebook.scheme import SCHEME_YEARS, TRAJECTORY_YEARS
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def size_quantiles(sites: DataFrame, quantiles: Mapping[str, float] = QUANTILES, rank_error: float = 0.001) -> DataFrame:
+def size_quantiles(
+    sites: DataFrame, quantiles: Mapping[str, float] = QUANTILES, rank_error: float = 0.001
+) -> DataFrame:
     """Quantiles of the emitters' tonnes per sector and year, and per year over all sectors.
 
     Each is a real value whose rank is off by at most ``rank_error`` of the group.
@@ -36,20 +38,28 @@ def concentration_estimates(sites: DataFrame, class_width: float = 0.005) -> Dat
     there are under ten thousand, and are taken to be equal within a class. That moves a share, as a
     fraction, and the coefficient by less than ``class_width``, whatever the data.
     """
-    size_class = F.floor(F.ln("tonnes") / math.log1p(class_width)).alias("size_class")
-    classes = _emitting_years(sites, SCHEME_YEARS).groupBy("year", size_class).agg(*exprs("count(*) AS n", "sum(tonnes) AS tonnes"))
-    year = Window.partitionBy("year")
-    placed = classes.withColumns(
-        {"n_all": F.sum("n").over(year), "n_above": F.sum("n").over(year.orderBy(F.desc("size_class"))) - F.col("n")}
-    )
 
     def top_share(one_in: int) -> str:
         taken = f"least(n, greatest((n_all + {one_in - 1}) div {one_in} - n_above, 0))"
         return f"least(100 * (sum({taken} / n * tonnes) / sum(tonnes)), 100)"
 
-    gini = "sum(double(tonnes) * (n_all - n - 2 * n_above)) / sum(n) / sum(tonnes) AS gini"
-    return placed.groupBy("year").agg(
-        *exprs("sum(n) AS n", "sum(tonnes) AS tonnes", f"{top_share(100)} AS top1_pct", f"{top_share(10)} AS top10_pct", gini)
+    figures = {
+        "n": "sum(n)",
+        "tonnes": "sum(tonnes)",
+        "top1_pct": top_share(100),
+        "top10_pct": top_share(10),
+        # An emitter's tonnes count for each smaller emitter, and against each larger one.
+        "gini": "sum(double(tonnes) * (n_all - n - 2 * n_above)) / sum(n) / sum(tonnes)",
+    }
+    year = Window.partitionBy("year")
+    return (
+        _emitting_years(sites, SCHEME_YEARS)
+        .groupBy("year", F.floor(F.ln("tonnes") / math.log1p(class_width)).alias("size_class"))
+        .agg(F.count("*").alias("n"), F.sum("tonnes").alias("tonnes"))
+        .withColumn("n_all", F.sum("n").over(year))
+        .withColumn("n_above", F.sum("n").over(year.orderBy(F.desc("size_class"))) - F.col("n"))
+        .groupBy("year")
+        .agg(*named(figures))
     )
 
 
@@ -64,4 +74,4 @@ def approx_concentration_by_year(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _emitting_years(sites: DataFrame, years: Iterable[int]) -> DataFrame:
-    return sites.select("sector", per_year(years, tonnes="tonnes_{year}")).where("tonnes > 0")
+    return sites.select("sector", per_year(years, "tonnes")).where("tonnes > 0")

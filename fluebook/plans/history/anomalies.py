@@ -5,26 +5,11 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import evaluated_once
 from fluebook.functions.numbers import sorted_median
-from fluebook.plans.sites.profile import clean_reports, geocoded_sites
-from fluebook.scheme import FIRST_YEAR, SCHEME_YEARS
-from fluebook.sources.inputs import read_inputs
+from fluebook.plans.sites.profile import geocoded_sites, histories
+from fluebook.sources.inputs import read_snapshot
 from fluebook.sources.schemas import INSTALLATION_KEY
 
 
-def histories(yearly: DataFrame, **measures: str) -> DataFrame:
-    """Per installation, the array ``history`` of ``struct<year, measures>`` in year order.
-
-    Reports are folded by *era*, a run of years as long as the scheme's. Nearly all of them fall into
-    the scheme's own, so one row per installation is shuffled, yet no stray year is left out.
-    """
-    span = len(SCHEME_YEARS)
-    slotted = clean_reports(yearly).selectExpr("*", f"pmod(bigint(year) - {FIRST_YEAR}, {span}) AS slot")
-    fields = ", ".join(f"{sql} FILTER (WHERE slot = {{0}}) AS {name}" for name, sql in measures.items())
-    years = ", ".join(f"struct(era + {slot} AS year, {fields.format(slot)})" for slot in range(span))
-    eras = slotted.withColumn("era", F.expr("year - slot")).groupBy(*INSTALLATION_KEY, "era").agg(F.expr(f"array({years}) AS years"))
-    return eras.groupBy(INSTALLATION_KEY).agg(F.expr("flatten(sort_array(collect_list(struct(era, years))).years) AS history"))
-
-
 def pauses(sites: DataFrame, yearly: DataFrame) -> DataFrame:
     """One row per run of years without emissions that lies between two emitting years of a site."""
     paths = histories(yearly, tonnes="max(tonnes)", excluded="bool_or(excluded)")
@@ -65,13 +50,13 @@ def outliers(sites: DataFrame, yearly: DataFrame, factor: int = 20, min_years: i
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pauses in reporting after which a site came back, so that they are not taken for closures."""
-    register, yearly = read_inputs(spark, data_dir, "installations", "installation_years")
+    register, yearly = read_snapshot(spark, data_dir)
     return pauses(geocoded_sites(register), yearly)
 
 
 def emission_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag yearly values far from a site's usual level, such as reports in the wrong unit."""
-    register, yearly = read_inputs(spark, data_dir, "installations", "installation_years")
+    register, yearly = read_snapshot(spark, data_dir)
     return outliers(geocoded_sites(register), yearly)
 
 

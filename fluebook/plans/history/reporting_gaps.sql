@@ -9,6 +9,7 @@ WITH steps AS (
 )
 SELECT steps.installation_id, gap_start, gap_end, count(*) FILTER (tonnes = 0)::INTEGER AS zero_years,
     count(*) FILTER (excluded) > 0 AS any_excluded, tonnes_before, tonnes_after
-FROM steps LEFT JOIN site_years ON site_years.installation_id = steps.installation_id AND year BETWEEN gap_start AND gap_end
+FROM steps
+LEFT JOIN site_years ON site_years.installation_id = steps.installation_id AND year BETWEEN gap_start AND gap_end
 WHERE gap_start <= gap_end
 GROUP BY ALL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
+from fluebook.functions.columns import exprs, named
 from fluebook.functions.numbers import percent
 from fluebook.plans.sites.profile import load_sites, per_year
 from fluebook.scheme import TRAJECTORY_YEARS
@@ -26,29 +26,22 @@ def cube(sites: DataFrame) -> DataFrame:
     Years stay side by side until the end. So sites are expanded four times, for the subtotals of
     country and sector, and not once per year, subtotal and distinct count.
     """
-    cells = {
-        year: {
-            "tonnes": f"greatest(tonnes_{year}, 0)",
-            "allocated_t": f"if(tonnes_{year} > 0, coalesce(allocation_{year}, 0), 0)",
-            "n_sites": f"if(tonnes_{year} > 0, 1, 0)",
-        }
-        for year in TRAJECTORY_YEARS
-    }
-    cells[ALL_YEARS] = {
-        "tonnes": " + ".join(cell["tonnes"] for cell in cells.values()),
-        "allocated_t": " + ".join(cell["allocated_t"] for cell in cells.values()),
-        "n_sites": f"greatest({', '.join(cell['n_sites'] for cell in cells.values())})",
-    }
+    cells = _cells_of_a_site()
     wide = {f"{name}_{year}": sql for year, cell in cells.items() for name, sql in cell.items()}
-    sums = exprs(*[f"sum({name}) AS {name}" for name in wide])
-    operators = exprs(*[f"count(account_holder) FILTER (WHERE n_sites_{year} > 0) AS n_operators_{year}" for year in cells])
-
+    sums = named({name: f"sum({name})" for name in wide})
+    operators = named({f"n_operators_{y}": f"count(account_holder) FILTER (WHERE n_sites_{y} > 0)" for y in cells})
     keys = ["country", "sector", "account_holder"]
     subtotals = [[*kept, "account_holder"] for kept in (["country", "sector"], ["country"], ["sector"], [])]
-    per_site = sites.selectExpr(*keys, *[f"{sql} AS {name}" for name, sql in wide.items()])
-    groups = per_site.groupingSets(subtotals, *keys).agg(*sums).groupBy("country", "sector").agg(*sums, *operators)
-    figures = {name: name + "_{year}" for name in ("tonnes", "allocated_t", "n_sites", "n_operators")}
-    return groups.fillna(ALL_LABELS).select("country", "sector", per_year(cells, **figures)).where("n_sites > 0")
+    return (
+        sites.select(*keys, *named(wide))
+        .groupingSets(subtotals, *keys)
+        .agg(*sums)
+        .groupBy("country", "sector")
+        .agg(*sums, *operators)
+        .fillna(ALL_LABELS)
+        .select("country", "sector", per_year(cells, "tonnes", "allocated_t", "n_sites", "n_operators"))
+        .where("n_sites > 0")
+    )
 
 
 def panel_trend(sites: DataFrame) -> DataFrame:
@@ -70,10 +63,11 @@ def panel_trend(sites: DataFrame) -> DataFrame:
 
 def decomposed_changes(sites: DataFrame) -> DataFrame:
     """Each sector's change from year to year, as five moves that add up to it."""
-    steps = per_year(TRAJECTORY_YEARS[1:], previous="greatest(tonnes_{previous}, 0)", current="greatest(tonnes_{year}, 0)")
-    moves = [f"sum(if({condition}, current - previous, 0)) AS {name}" for name, condition in _MOVES.items()]
-    sums = exprs("sum(previous) AS previous_t", "sum(current) AS current_t", *moves)
-    return sites.select("sector", "closed", steps).groupBy("sector", "year").agg(*sums)
+    amounts = {"previous": "greatest(tonnes_{previous}, 0)", "current": "greatest(tonnes_{year}, 0)"}
+    steps = sites.select("sector", "closed", per_year(TRAJECTORY_YEARS[1:], **amounts))
+    moves = {name: f"sum(if({condition}, current - previous, 0))" for name, condition in _MOVES.items()}
+    sums = {"previous_t": "sum(previous)", "current_t": "sum(current)", **moves}
+    return steps.groupBy("sector", "year").agg(*named(sums))
 
 
 def emissions_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +83,21 @@ def balanced_panel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each year's change into entries, closures, other exits, and rises and falls at continuing sites."""
     return decomposed_changes(load_sites(spark, data_dir, TRAJECTORY_YEARS))
+
+
+def _cells_of_a_site() -> dict[int, dict[str, str]]:
+    """SQL for what one site adds to the cube in each year, and in all years together."""
+    cells = {
+        year: {
+            "tonnes": f"greatest(tonnes_{year}, 0)",
+            "allocated_t": f"if(tonnes_{year} > 0, coalesce(allocation_{year}, 0), 0)",
+            "n_sites": f"if(tonnes_{year} > 0, 1, 0)",
+        }
+        for year in TRAJECTORY_YEARS
+    }
+    together = {
+        "tonnes": " + ".join(cell["tonnes"] for cell in cells.values()),
+        "allocated_t": " + ".join(cell["allocated_t"] for cell in cells.values()),
+        "n_sites": f"greatest({', '.join(cell['n_sites'] for cell in cells.values())})",
+    }
+    return {**cells, ALL_YEARS: together}

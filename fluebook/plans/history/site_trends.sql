@@ -9,6 +9,7 @@ WITH emitting AS (
     GROUP BY ALL
 )
 SELECT *, 1e2 * slope_t_per_year / median_t AS slope_pct
-FROM (SELECT installation_id, count(*)::INTEGER AS n_years, quantile_cont(tonnes, 0.5) AS median_t FROM emitting GROUP BY ALL)
+FROM (SELECT installation_id, count(*)::INTEGER AS n_years, quantile_cont(tonnes, 0.5) AS median_t
+    FROM emitting GROUP BY ALL)
 JOIN slopes USING (installation_id)
 WHERE n_years >= 5

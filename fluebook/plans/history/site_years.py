@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import evaluated_once
 from fluebook.functions.labels import status
 from fluebook.functions.numbers import percent, sorted_median
-from fluebook.operators.lineage import output_folder
 from fluebook.operators.ranking import number_rows
 from fluebook.plans.sites.figures import largest_first
 from fluebook.plans.sites.profile import load_sites, per_year
 from fluebook.scheme import TRAJECTORY_YEARS, YEAR
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.tables import write_parquet
 
 
@@ -22,13 +21,18 @@ def yearly_standings(sites: DataFrame) -> DataFrame:
 
     A revocation without a readable year, or dated after the current year, counts from the current year.
     """
-    closed = F.expr(f"closed AND least(revoked_year, {YEAR}) <= year")
-    years = sites.select("*", per_year(TRAJECTORY_YEARS, tonnes="tonnes_{year}")).select(
-        "installation_id", "year", "tonnes", status(closed, "tonnes", F.expr("first_year <= year")).alias("status")
+    closed_by_then = F.expr(f"closed AND least(revoked_year, {YEAR}) <= year")
+    years = (
+        sites.select("*", per_year(TRAJECTORY_YEARS, "tonnes"))
+        .withColumn("status", status(closed_by_then, "tonnes", F.col("first_year") <= F.col("year")))
+        .select("installation_id", "year", "tonnes", "status")
+    )
+    rank_before = F.lag("rank").over(Window.partitionBy("installation_id").orderBy("year"))
+    return (
+        number_rows(years, largest_first("tonnes"), "rank", by=["year"])
+        .withColumn("rank", F.expr("if(tonnes > 0, rank, null)"))
+        .withColumn("places_gained", rank_before - F.col("rank"))
     )
-    ranked = number_rows(years, largest_first("tonnes"), "rank", by=["year"]).withColumn("rank", F.expr("if(tonnes > 0, rank, null)"))
-    year_before = F.lag("rank").over(Window.partitionBy("installation_id").orderBy("year"))
-    return ranked.withColumn("places_gained", year_before - F.col("rank"))
 
 
 def running_balances(sites: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ def robust_trends(sites: DataFrame, min_years: int = 5) -> DataFrame:
 def site_year_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every site's status, emissions and rank for each year, partitioned for a year selector."""
     standings = yearly_standings(load_sites(spark, data_dir))
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         return write_parquet(standings, f"{folder}/site_years", partition_by=["year"])
 
 

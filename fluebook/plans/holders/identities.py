@@ -28,9 +28,9 @@ def identities(sites: DataFrame) -> DataFrame:
         )
     )
     first_names = measure(keyed.where("code IS NOT NULL").groupBy("code").agg(F.min("name").alias("first_name")))
-    named = lookup_join(keyed, first_names, ["code"], "left")
-    nodes = named.withColumn("node", F.expr("coalesce(name, first_name, code, 'site ' || installation_id)"))
-    grouped = with_component(nodes, "node", named.selectExpr("name AS a", "first_name AS b"))
+    linked = lookup_join(keyed, first_names, ["code"], "left")
+    nodes = linked.withColumn("node", F.expr("coalesce(name, first_name, code, 'site ' || installation_id)"))
+    grouped = with_component(nodes, "node", linked.selectExpr("name AS a", "first_name AS b"))
     grouped = materialize(grouped.select("installation_id", "account_holder", TONNES, "component"))
 
     figures = grouped.groupBy("component").agg(

@@ -3,7 +3,8 @@
 WITH RECURSIVE marks AS MATERIALIZED (
     SELECT installation_id, unnest([
         'site ' || installation_id,
-        'name ' || nullif(trim(regexp_replace(replace(lower(strip_accents(holder)), 'ς', 'σ'), ' +', ' ', 'g'), ' '), ''),
+        'name ' || nullif(trim(regexp_replace(replace(lower(strip_accents(holder)), 'ς', 'σ'), ' +', ' ', 'g'), ' '),
+            ''),
         'code ' || nullif(trim(holder_lei, ' '), '')
     ]) AS mark
     FROM sites

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluebook.functions.columns import named
 from fluebook.operators.ranking import number_rows
 from fluebook.plans.sites.figures import largest_site, same_site_change, total
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, load_sites
@@ -13,15 +14,16 @@ from fluebook.scheme import CHANGE_YEARS, PHASEOUT_FACTORS, PHASEOUT_SECTORS, YE
 
 def portfolios(sites: DataFrame) -> DataFrame:
     """Each operator's sites, countries, closures, tonnes, allocation and change, and its place by tonnes."""
-    holders = _held(sites).groupBy("holder").agg(
-        F.count("*").alias("n_sites"),
-        F.count_distinct("country").alias("n_countries"),
-        F.count_if("closed").alias("n_closed"),
-        total(TONNES).alias(TONNES),
-        total(ALLOCATION).alias("allocated_t"),
-        same_site_change().alias("chg_pct"),
-        largest_site().alias("largest_site"),
-    )
+    figures = {
+        "n_sites": F.count("*"),
+        "n_countries": F.count_distinct("country"),
+        "n_closed": F.count_if("closed"),
+        TONNES: total(TONNES),
+        "allocated_t": total(ALLOCATION),
+        "chg_pct": same_site_change(),
+        "largest_site": largest_site(),
+    }
+    holders = _held(sites).groupBy("holder").agg(*named(figures))
     return number_rows(holders, [F.desc(TONNES), "holder"], "place")
 
 
@@ -33,16 +35,16 @@ def exposures(
     The year is found in decimal arithmetic, so that an exact match is not taken for a shortfall.
     """
     is_covered, allocation = F.col("sector").isin(*covered), F.col(ALLOCATION)
-    holders = _held(sites).groupBy("holder").agg(
-        total(F.when(is_covered, allocation)).alias("covered_t"),
-        total(F.when(~is_covered, allocation)).alias("other_t"),
-        total(TONNES).alias(TONNES),
-    )
+    sums = {
+        "covered_t": total(F.when(is_covered, allocation)),
+        "other_t": total(F.when(~is_covered, allocation)),
+        TONNES: total(TONNES),
+    }
     lost = " + ".join(f"covered_t * (1 - {factor}D)" for factor in factors.values())
-    shortfalls = " ".join(
-        f"WHEN other_t + covered_t * {factor}BD < {TONNES} THEN {year}" for year, factor in sorted({YEAR: 1, **factors}.items())
-    )
-    return holders.where("covered_t > 0").selectExpr("*", f"{lost} AS lost_t", f"CASE {shortfalls} END AS first_short_year")
+    schedule = sorted({YEAR: 1, **factors}.items())
+    shortfalls = " ".join(f"WHEN other_t + covered_t * {factor}BD < {TONNES} THEN {year}" for year, factor in schedule)
+    holders = _held(sites).groupBy("holder").agg(*named(sums)).where("covered_t > 0")
+    return holders.selectExpr("*", f"{lost} AS lost_t", f"CASE {shortfalls} END AS first_short_year")
 
 
 def operator_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,9 @@ def operator_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios(load_sites(spark, data_dir, CHANGE_YEARS))
 
 
-def operator_phaseout_exposure(spark: SparkSession, data_dir: str, covered: Sequence[str] = PHASEOUT_SECTORS) -> DataFrame:
+def operator_phaseout_exposure(
+    spark: SparkSession, data_dir: str, covered: Sequence[str] = PHASEOUT_SECTORS
+) -> DataFrame:
     """Show how much free allocation each operator loses in the phase-out, and when it first falls short."""
     return exposures(load_sites(spark, data_dir, [YEAR]), covered)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
+from fluebook.functions.columns import named
 from fluebook.functions.globe import mercator
 from fluebook.operators.hexagons import ADJACENT, with_hexagon
 from fluebook.operators.joins import lookup_join
@@ -40,18 +40,19 @@ def clusters(sites: DataFrame, km: float = LINK_KM) -> DataFrame:
 def hotspots(sites: DataFrame, width: float = HEXAGON_WIDTH) -> DataFrame:
     """The emitters and tonnes of each occupied hexagon, and the tonnes of the six around it."""
     on_map = emitters(sites).where(f"abs(lat) <= {MAP_LATITUDE_LIMIT} AND abs(lon) <= 180")
-    hexagons = (
-        with_hexagon(on_map.withColumns(mercator()).select("installation_id", TONNES, "x", "y"), width)
-        .groupBy("q", "r")
-        .agg(F.count("*").alias("n_sites"), F.sum(TONNES).alias(TONNES), largest_site().alias("largest_site"))
-    )
+    points = on_map.select("installation_id", TONNES, *named(mercator()))
+    figures = {"n_sites": F.count("*"), TONNES: F.sum(TONNES), "largest_site": largest_site()}
+    hexagons = with_hexagon(points, width).groupBy("q", "r").agg(*named(figures))
+
     # Every hexagon tells itself and its six neighbours what it holds, which saves a self-join.
-    steps = ", ".join(f"{dq}, {dr}" for dq, dr in ((0, 0), *ADJACENT))
-    told = hexagons.selectExpr("*", f"stack({len(ADJACENT) + 1}, {steps}) AS (dq, dr)").withColumns(
-        {"q": F.expr("q + dq"), "r": F.expr("r + dr"), "own": F.expr("dq = 0 AND dr = 0")}
+    addressees = ", ".join(f"q + {dq}, r + {dr}, {(dq, dr) == (0, 0)}" for dq, dr in ((0, 0), *ADJACENT))
+    own_figures = named({name: f"max({name}) FILTER (WHERE is_own)" for name in figures})
+    return (
+        hexagons.selectExpr(*figures, f"stack({len(ADJACENT) + 1}, {addressees}) AS (q, r, is_own)")
+        .groupBy("q", "r")
+        .agg(*own_figures, F.expr(f"sum(if(is_own, 0, {TONNES})) AS surrounding_tonnes"))
+        .where("n_sites > 0")
     )
-    own = [f"max({name}) FILTER (WHERE own) AS {name}" for name in ("n_sites", TONNES, "largest_site")]
-    return told.groupBy("q", "r").agg(*exprs(*own, f"sum(if(own, 0, {TONNES})) AS surrounding_tonnes")).where("n_sites > 0")
 
 
 def industrial_clusters(spark: SparkSession, data_dir: str, km: float = LINK_KM) -> DataFrame:

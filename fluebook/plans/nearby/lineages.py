@@ -19,12 +19,13 @@ def lineages(sites: DataFrame, km: float = SAME_WORKS_KM) -> DataFrame:
     this one's last. Years rise along a chain, so it cannot loop.
     """
     # A site travels with its status, so that the end of a chain needs no further join.
-    named = sites.where("last_year IS NOT NULL").withColumn("id", F.struct("installation_id", "status"))
-    points = materialize(positioned(named, ["id", "sector", "closed", "first_year", "last_year"]))
+    tagged = sites.where("last_year IS NOT NULL").withColumn("id", F.struct("installation_id", "status"))
+    points = materialize(positioned(tagged, ["id", "sector", "closed", "first_year", "last_year"]))
     closures = points.where("closed").selectExpr("id AS node", "sector", "bigint(last_year) + 1 AS handover", *AXES)
     openings = points.selectExpr("id", "sector", "bigint(first_year) AS handover", *AXES)
 
-    links = materialize(nearest_within(closures, openings, km, by=["sector", "handover"]).selectExpr("node", "nearest AS next"))
+    handovers = nearest_within(closures, openings, km, by=["sector", "handover"])
+    links = materialize(handovers.selectExpr("node", "nearest AS next"))
     return links.join(chain_ends(links.where("next IS NOT NULL")), "node", "left").selectExpr(
         "node.installation_id",
         "next.installation_id AS successor_id",

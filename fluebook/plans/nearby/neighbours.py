@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
+from fluebook.functions.columns import exprs, named
 from fluebook.functions.globe import cartesian, on_globe
 from fluebook.operators.joins import lookup_join, stacked
 from fluebook.operators.proximity import AXES, pairs_within, totals_within
@@ -34,8 +34,8 @@ def neighbourhoods(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """
     # Emitters are compared by a number, so that the many pairs can be aggregated without sorting them.
     ordered = with_position(positioned(sites, ["installation_id", TONNES]), largest_first(), "position")
-    own = [f"{sql} AS {name}" for name, sql in _SUMS.items()]
-    points = ordered.selectExpr("installation_id", "position", *AXES, *own, f"if({EMITS}, position, null) AS leader")
+    own = named({**_SUMS, "leader": f"if({EMITS}, position, null)"})
+    points = ordered.select("installation_id", "position", *AXES, *own)
     emitting = points.where("leader IS NOT NULL")
 
     by_size = F.row_number().over(Window.partitionBy(*AXES).orderBy("leader"))
@@ -57,7 +57,8 @@ def neighbourhoods(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
 def close_pairs(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each pair of sites at most ``km`` apart, once, with its distance and whether it spans a border."""
     points = positioned(sites.withColumnRenamed("installation_id", "id"), ["id", "country"])
-    return pairs_within(points, km).selectExpr("id AS id_a", "at_id AS id_b", "km", "country != at_country AS cross_border")
+    pairs = pairs_within(points, km)
+    return pairs.selectExpr("id AS id_a", "at_id AS id_b", "km", "country != at_country AS cross_border")
 
 
 def neighbour_totals(spark: SparkSession, data_dir: str, km: float = NEIGHBOUR_KM) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluebook.errors import CheckFailed, InputError
+from fluebook.functions.columns import named
 from fluebook.operators.joins import stacked
 from fluebook.operators.lineage import materialize, output_folder
 from fluebook.plans.publication.summary import write_summary
@@ -119,16 +120,16 @@ def reconciliation(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     table = read_csv(spark, f"{folders['site_data']}/site_table")
     features = read_points(spark, f"{folders['site_data']}/point_features", T.StructType().add("c", "string"))
     countries = extract.selectExpr("installation_id AS id", "country")
+    whole_tonnes = f"bigint(round(double({MT}) * 1e6)) AS {TONNES}"
     tallies = [
         extract.selectExpr("country", "1 AS extract_rows", f"bigint(em_{YEAR}_t) AS extract_tonnes"),
         layer.selectExpr(f"`{DISPLAY_LABELS['country']}` AS country", "1 AS map_rows"),
         assignment.join(countries, "id", "left").selectExpr("country", "1 AS assignment_rows"),
-        table.selectExpr(
-            "country", "1 AS site_rows", "int(nuts2 IS NOT NULL) AS assigned", f"bigint(round(double({MT}) * 1e6)) AS {TONNES}"
-        ),
+        table.selectExpr("country", "1 AS site_rows", "int(nuts2 IS NOT NULL) AS assigned", whole_tonnes),
         features.selectExpr("c AS country", "1 AS features"),
     ]
-    return stacked(tallies).groupBy("country").agg(*[total(count).alias(count) for count in (*_COUNTS, "extract_tonnes")])
+    sums = {count: total(count) for count in (*_COUNTS, "extract_tonnes")}
+    return stacked(tallies).groupBy("country").agg(*named(sums))
 
 
 def rebuild_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fluebook.operators.lineage import materialize, output_folder
+from fluebook.operators.lineage import materialize
 from fluebook.plans.reports.allocation import allocation_totals, sector_allocations
 from fluebook.plans.reports.change import overall_change, sector_changes, sector_group
 from fluebook.plans.reports.closures import exit_reasons, last_years, revocations
@@ -15,9 +15,9 @@ from fluebook.plans.reports.totals import leading_countries, sector_shares, site
 from fluebook.plans.reports.trend import series, trend
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, site_profiles
 from fluebook.scheme import PREVIOUS_YEAR, YEAR
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.documents import as_list, as_object, assemble, read_long_document, write_long_document
-from fluebook.sources.inputs import read_inputs
+from fluebook.sources.inputs import read_snapshot
 from fluebook.sources.schemas import INSTALLATION_KEY
 
 # Small emitters could opt out after this year, which looks like a wave of closures but is not one.
@@ -56,16 +56,16 @@ def write_summary(sites: DataFrame, yearly: DataFrame, path: str) -> DataFrame:
     write_long_document(document, _CURVE, curve, "rank", path)
 
     opening, points = read_long_document(sites.sparkSession, path, document.schema, curve.schema)
-    cells = ", ".join(_cells_sql(name, section, name if section.key else f"array({name})") for name, section in sections.items())
+    cells = [_cells_sql(name, part, name if part.key else f"array({name})") for name, part in sections.items()]
     curve_cells = _cells_sql(_CURVE, _Section(curve, "rank"), "array(struct(*))")
-    return opening.selectExpr(f"inline(concat({cells}))").union(points.selectExpr(f"inline({curve_cells})"))
+    return opening.selectExpr(f"inline(concat({', '.join(cells)}))").union(points.selectExpr(f"inline({curve_cells})"))
 
 
 def build_summary_document(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the summary document. All its sections are computed from one reading of the inputs."""
-    register, yearly = read_inputs(spark, data_dir, "installations", "installation_years")
+    register, yearly = read_snapshot(spark, data_dir)
     sites = materialize(site_profiles(register, yearly).select(*_PROFILE_COLUMNS))
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         return write_summary(sites, yearly, f"{folder}/summary")
 
 

@@ -1,18 +1,18 @@
-"""Audits that list what is wrong in the raw inputs. They change nothing."""
+"""Audits that list what is wrong in the register and its reports. They change nothing."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
-from fluebook.functions.globe import on_globe
-from fluebook.functions.labels import conventional_id, first_match, leading_year, registry_country
-from fluebook.operators.joins import lookup_join
-from fluebook.plans.regions.assignment import with_region
-from fluebook.plans.regions.shapes import region_names
-from fluebook.plans.sites.profile import clean_reports, stationary_installations
-from fluebook.scheme import NOT_REPORTED
-from fluebook.sources.inputs import read_inputs
-from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY
+from fluebook.functions.columns import exprs, named
+from fluebook.functions.labels import conventional_id, leading_year
+from fluebook.functions.numbers import megatonnes
+from fluebook.plans.sites.figures import emitters
+from fluebook.plans.sites.profile import TONNES, clean_reports, histories, load_sites
+from fluebook.scheme import NOT_REPORTED, YEAR
+from fluebook.sources.inputs import read_snapshot
+from fluebook.sources.schemas import INSTALLATION_KEY
 
 _VALUE_KINDS = {
     "n_positive": "verified_emissions > 0",
@@ -25,17 +25,19 @@ _VALUE_KINDS = {
 
 def yearly_findings(register: DataFrame, yearly: DataFrame) -> DataFrame:
     """Per registry and year: the rows by kind of value, and the repeated, conflicting and orphaned ones."""
-    stated = f"nullif(verified_emissions, {NOT_REPORTED})"
-    reports = yearly.groupBy(REPORT_KEY).agg(*exprs("count(*) AS n", f"min({stated}) < max({stated}) AS conflicting"))
+    kinds = {name: f"count_if({condition})" for name, condition in _VALUE_KINDS.items()}
+    by_value = yearly.groupBy("registry_code", "period_year").agg(*named({"n_rows": "count(*)", **kinds}))
+
     known = register.select(INSTALLATION_KEY).distinct().withColumn("known", F.lit(True))
+    faults = {"n_surplus": "sum(n - 1)", "n_conflicting": "count_if(low < high)", "n_orphans": "sum(if(known, 0, n))"}
     by_report = (
-        reports.join(known, INSTALLATION_KEY, "left")
-        .groupBy("registry_code", "period_year")
-        .agg(*exprs("sum(n - 1) AS n_surplus", "count_if(conflicting) AS n_conflicting", "sum(if(known, 0, n)) AS n_orphans"))
+        histories(yearly, n="count(*)", low="min(tonnes)", high="max(tonnes)")
+        .join(known, INSTALLATION_KEY, "left")
+        .select("registry_code", "known", F.inline("history"))
+        .where("n > 0")
+        .groupBy("registry_code", F.col("year").cast("int").alias("period_year"))
+        .agg(*named(faults))
     )
-    # These counts need no report-level shuffle, so they stay out of it.
-    kinds = [f"count_if({condition}) AS {name}" for name, condition in _VALUE_KINDS.items()]
-    by_value = yearly.groupBy("registry_code", "period_year").agg(*exprs("count(*) AS n_rows", *kinds))
     return by_value.join(by_report, ["registry_code", "period_year"])
 
 
@@ -70,35 +72,31 @@ def register_findings(register: DataFrame, yearly: DataFrame) -> DataFrame:
     return entries.selectExpr("installation_id", issues).where("applies").drop("applies")
 
 
-def geocode_findings(register: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The first thing that is wrong with each stationary installation's coordinates, if any."""
-    regions = region_names(shapes).select("nuts2", registry_country("country").alias("region_country"))
-    mapped = regions.selectExpr("region_country AS country", "true AS country_is_mapped").distinct()
-    located = with_region(stationary_installations(register).select("installation_id", "country", "lat", "lon"), shapes)
-    described = lookup_join(lookup_join(located, regions, ["nuts2"], "left"), mapped, ["country"], "left")
-    issues = {
-        "unreadable": F.expr("lat IS NULL OR lon IS NULL"),
-        "off_globe": ~on_globe(),
-        "zero": F.expr("lat = 0 OR lon = 0"),
-        "wrong_country": F.expr("region_country != country"),
-        "no_region": F.expr("nuts2 IS NULL AND country_is_mapped"),
+def rounding_losses(sites: DataFrame, places: Sequence[int] = range(7)) -> DataFrame:
+    """For each number of decimal ``places`` in megatonnes: the emitters that would be shown as zero.
+
+    Whoever classifies sites from rounded figures takes these for sites without emissions.
+    """
+    shown = named({str(n): megatonnes(TONNES, n) for n in places})
+    figures = {
+        "n_emitting": "count(*)",
+        "n_erased": "count_if(shown = 0)",
+        "erased_t": f"sum(if(shown = 0, {TONNES}, 0))",
     }
-    found = described.withColumn("issue", first_match(issues)).where("issue IS NOT NULL")
-    return found.selectExpr(
-        "installation_id", "country", "issue", "lat", "lon", "if(issue = 'wrong_country', nuts2, null) AS found_region"
-    )
+    roundings = emitters(sites).unpivot(["sector", TONNES], shown, "places", "shown")
+    return roundings.groupBy("sector", F.col("places").cast("int").alias("places")).agg(*named(figures))
 
 
 def yearly_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the raw yearly reports for unreported values, negatives, repeats, conflicts and orphans."""
-    return yearly_findings(*read_inputs(spark, data_dir, "installations", "installation_years"))
+    return yearly_findings(*read_snapshot(spark, data_dir))
 
 
 def register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List register entries that contradict themselves or their yearly reports."""
-    return register_findings(*read_inputs(spark, data_dir, "installations", "installation_years"))
+    return register_findings(*read_snapshot(spark, data_dir))
 
 
-def geocode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the geocoding errors that otherwise only a look at the map reveals."""
-    return geocode_findings(*read_inputs(spark, data_dir, "installations", "region_shapes"))
+def rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the small emitters of each sector that rounding to fewer places would erase."""
+    return rounding_losses(load_sites(spark, data_dir, [YEAR]))

@@ -30,6 +30,11 @@ def run_checks(rows: DataFrame, blocking: bool = True, **violations: Column) ->
     return _as_results(counts, blocking)
 
 
+def site_checks(sites: DataFrame, *recent_tonnes: str) -> DataFrame:
+    """Ids must be unique, and recent tonnes must not be negative."""
+    return run_checks(sites, unique_id=surplus_rows("installation_id"), non_negative=negative_rows(*recent_tonnes))
+
+
 def row_parity(name: str, source: DataFrame, derived: DataFrame) -> DataFrame:
     """A derived table must have as many rows as its source."""
     both = source.selectExpr("1 AS side").union(derived.selectExpr("-1 AS side"))
@@ -58,5 +63,8 @@ def reporting_failure(spark: SparkSession) -> Iterator[None]:
 
 
 def _as_results(counts: DataFrame, blocking: bool) -> DataFrame:
-    results = counts.unpivot("checked", None, "check_name", "violations").fillna(0)
-    return results.selectExpr("check_name", f"{blocking} AS blocking", "checked", "violations", "violations = 0 AS passed")
+    return (
+        counts.unpivot("checked", None, "check_name", "violations")
+        .fillna(0)
+        .selectExpr("check_name", f"{blocking} AS blocking", "checked", "violations", "violations = 0 AS passed")
+    )

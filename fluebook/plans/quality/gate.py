@@ -1,46 +1,34 @@
 """All checks that guard publication, in one report."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.operators.joins import lookup_join
+from fluebook.operators.joins import stacked
 from fluebook.operators.lineage import materialize
-from fluebook.plans.quality.checks import enforce, row_parity, run_checks
-from fluebook.plans.regions.assignment import overlap_check, region_assignment
-from fluebook.plans.sites.extract import extract_checks, extract_table
-from fluebook.plans.sites.map_layer import map_layer
-from fluebook.plans.sites.profile import clean_reports, geocoded_sites, site_profiles, stationary_installations
-from fluebook.scheme import NOT_REPORTED
+from fluebook.plans.quality.checks import enforce, row_parity, run_checks, site_checks
+from fluebook.plans.regions.assignment import overlap_check, with_region
+from fluebook.plans.sites.map_layer import LAYER_INPUTS, map_layer
+from fluebook.plans.sites.profile import TONNES, histories, site_profiles, stationary_installations
+from fluebook.scheme import PREVIOUS_YEAR
 from fluebook.sources.inputs import read_inputs
-from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY
-
-
-def negative_years(yearly: DataFrame) -> DataFrame:
-    """The installations and years whose tonnes are negative. Only years with such a row are aggregated."""
-    suspects = yearly.where(F.col("verified_emissions") < NOT_REPORTED).select(REPORT_KEY).distinct()
-    reports = clean_reports(lookup_join(yearly, suspects, REPORT_KEY, "left_semi"))
-    return reports.groupBy(*INSTALLATION_KEY, "year").agg(F.max("tonnes").alias("tonnes")).where("tonnes < 0")
+from fluebook.sources.schemas import INSTALLATION_KEY
 
 
 def all_checks(register: DataFrame, yearly: DataFrame, shapes: DataFrame) -> DataFrame:
     """Four checks that block publication, and three that only inform."""
-    sites, profiles = geocoded_sites(register), site_profiles(register, yearly)
-    located = materialize(region_assignment(sites, shapes).select("nuts2", "n_containing"))
-    negatives = negative_years(yearly).groupBy(INSTALLATION_KEY).agg(F.count("*").alias("n_negative"))
-    marked = lookup_join(sites, negatives, INSTALLATION_KEY, "left")
-    results = [
-        extract_checks(extract_table(profiles)),
-        row_parity("map_row_parity", located, map_layer(profiles)),
-        overlap_check(located),
-        run_checks(
-            stationary_installations(register), blocking=False, has_coordinates=F.expr("count_if(lat IS NULL OR lon IS NULL)")
-        ),
-        run_checks(marked, blocking=False, history_non_negative=F.count("n_negative")),
-        run_checks(located, blocking=False, has_region=F.expr("count_if(nuts2 IS NULL)")),
-    ]
-    return reduce(DataFrame.union, results)
+    located = with_region(site_profiles(register, yearly), shapes)
+    sites = materialize(located.select(*LAYER_INPUTS, *INSTALLATION_KEY, "nuts2", "n_containing"))
+    lowest = histories(yearly, tonnes="max(tonnes)").withColumn("lowest", F.array_min("history.tonnes"))
+    return stacked(
+        [
+            site_checks(sites, TONNES, f"tonnes_{PREVIOUS_YEAR}", "last_tonnes"),
+            row_parity("map_row_parity", sites, map_layer(sites)),
+            overlap_check(sites),
+            _notice("has_coordinates", stationary_installations(register), "lat IS NULL OR lon IS NULL"),
+            _notice("history_non_negative", sites.join(lowest, INSTALLATION_KEY, "left"), "lowest < 0"),
+            _notice("has_region", sites, "nuts2 IS NULL"),
+        ]
+    )
 
 
 def publication_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +39,7 @@ def publication_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def publication_gate(spark: SparkSession, data_dir: str) -> None:
     """Stop the run with an error if any blocking check has a violation."""
     enforce(publication_checks(spark, data_dir))
+
+
+def _notice(name: str, rows: DataFrame, is_violation: str) -> DataFrame:
+    return run_checks(rows, blocking=False, **{name: F.expr(f"count_if({is_violation})")})

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.operators.lineage import materialize, output_folder
+from fluebook.operators.lineage import materialize
 from fluebook.operators.polygons import PolygonIndex
 from fluebook.plans.quality.checks import enforce, reporting_failure, run_checks
 from fluebook.plans.regions.shapes import region_rings, typed_regions
 from fluebook.plans.sites.profile import geocoded_sites
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.csv_files import read_optional_csv, write_csv
 from fluebook.sources.inputs import read_inputs
 
@@ -70,6 +70,6 @@ def build_region_assignment(spark: SparkSession, data_dir: str, out_dir: str | N
     """Publish the region of every site. If regions overlap, that is logged and the rows are only returned."""
     register, shapes = read_inputs(spark, data_dir, "installations", "region_shapes")
     assignment = materialize(region_assignment(geocoded_sites(register), shapes))
-    with reporting_failure(spark), CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with reporting_failure(spark), publishing(spark, out_dir) as folder:
         write_assignment(assignment, f"{folder}/region_assignment")
     return assignment.drop("n_containing")

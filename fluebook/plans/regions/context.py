@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
-from fluebook.operators.lineage import materialize, output_folder
+from fluebook.operators.lineage import materialize
 from fluebook.plans.quality.checks import reporting_failure
 from fluebook.plans.regions.assignment import BY_FALLBACK, region_assignment
 from fluebook.plans.regions.shapes import region_names
@@ -18,7 +18,7 @@ from fluebook.plans.regions.statistics import (
 )
 from fluebook.plans.sites.profile import geocoded_sites
 from fluebook.scheme import GDP_YEAR, INVENTORY_YEAR, PHASEOUT_FACTORS, PHASEOUT_SECTORS, POPULATION_YEAR
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.documents import as_mapping, as_object, assemble, write_document
 from fluebook.sources.inputs import read_inputs
 
@@ -94,7 +94,7 @@ def build_context_document(spark: SparkSession, data_dir: str, out_dir: str | No
     register, shapes, stat_files = read_inputs(spark, data_dir, *_INPUTS)
     usage = materialize(region_usage(region_assignment(geocoded_sites(register), shapes), shapes, stat_files))
     inventory = materialize(national_inventory(stat_files))
-    with reporting_failure(spark), CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with reporting_failure(spark), publishing(spark, out_dir) as folder:
         write_context(usage, inventory, stat_files, f"{folder}/context")
     return context_entries(usage, inventory)
 

@@ -14,8 +14,10 @@ WITH parsed AS (
     FROM parsed
 )
 SELECT file_name, geo, period, try_cast(cell AS DOUBLE) AS value, problem
-FROM (SELECT file_name, period, problem, unnest(map_keys(positions)) AS geo, unnest(map_values(positions)) AS slot FROM judged)
-JOIN (SELECT file_name, unnest(map_keys(cells)) AS slot, unnest(map_values(cells)) AS cell FROM judged) USING (file_name, slot)
+FROM (SELECT file_name, period, problem, unnest(map_keys(positions)) AS geo,
+    unnest(map_values(positions)) AS slot FROM judged)
+JOIN (SELECT file_name, unnest(map_keys(cells)) AS slot, unnest(map_values(cells)) AS cell FROM judged)
+    USING (file_name, slot)
 WHERE problem IS NULL
 UNION ALL
 SELECT file_name, '', NULL, NULL, problem FROM judged WHERE problem IS NOT NULL

@@ -29,8 +29,12 @@ def intensities(located: DataFrame, shapes: DataFrame, stat_files: DataFrame) ->
 
 def inventory_shares(sites: DataFrame, stat_files: DataFrame) -> DataFrame:
     """The sites' share of their country's inventory, both taken in the inventory's year."""
-    countries = sites.groupBy("country").agg(total(INVENTORY_TONNES).alias(INVENTORY_TONNES))
-    return countries.join(national_inventory(stat_files), "country", "left").selectExpr("*", f"{INVENTORY_SHARE} AS share_pct")
+    return (
+        sites.groupBy("country")
+        .agg(total(INVENTORY_TONNES).alias(INVENTORY_TONNES))
+        .join(national_inventory(stat_files), "country", "left")
+        .withColumn("share_pct", F.expr(INVENTORY_SHARE))
+    )
 
 
 def decoupling(located: DataFrame, stat_files: DataFrame, start: int, end: int) -> DataFrame:

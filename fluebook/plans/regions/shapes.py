@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.functions.rings import ring_area_sql
-from fluebook.operators.lineage import output_folder
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.geojson import with_polygons
 from fluebook.sources.inputs import read_input
 from fluebook.sources.tables import write_parquet
@@ -18,9 +17,10 @@ def region_names(shapes: DataFrame) -> DataFrame:
 
 def typed_regions(shapes: DataFrame) -> DataFrame:
     """``(code, name, country, polygons)``, with one geometry form for Polygons and MultiPolygons."""
-    named = shapes.selectExpr("nuts_id AS code", "name_latn AS name", "cntr_code AS country", "geometry_json")
     # Outlines come in few files but are costly to parse, so they are dealt out to all cores first.
-    return with_polygons(named.repartition(shapes.sparkSession.sparkContext.defaultParallelism, "code"), "geometry_json")
+    dealt = shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism, "nuts_id")
+    regions = dealt.selectExpr("nuts_id AS code", "name_latn AS name", "cntr_code AS country", "geometry_json")
+    return with_polygons(regions, "geometry_json")
 
 
 def region_rings(regions: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def region_rings(regions: DataFrame) -> DataFrame:
 
 def region_measures(regions: DataFrame) -> DataFrame:
     """The counts, bounding box and planar area of typed regions; all null for an unreadable geometry."""
-    signed_areas = f"transform(part, (ring, i) -> if(i = 0, 1, -1) * {ring_area_sql('ring')})"
+    signed_area = f"if(i = 0, 1, -1) * {ring_area_sql('ring')}"
+    areas = f"flatten(transform(polygons, part -> transform(part, (ring, i) -> {signed_area})))"
     return regions.selectExpr("*", "flatten(flatten(polygons)) AS positions").selectExpr(
         "code",
         "name",
@@ -43,12 +44,12 @@ def region_measures(regions: DataFrame) -> DataFrame:
         "array_max(positions.lon) AS lon_max",
         "array_min(positions.lat) AS lat_min",
         "array_max(positions.lat) AS lat_max",
-        f"aggregate(flatten(transform(polygons, part -> {signed_areas})), 0D, (total, area) -> total + area) AS area_deg2",
+        f"aggregate({areas}, 0D, (total, area) -> total + area) AS area_deg2",
     )
 
 
 def load_region_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store GeoJSON regions as typed polygons, and give the extent and size of each."""
     regions = typed_regions(read_input(spark, data_dir, "region_shapes"))
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         return region_measures(write_parquet(regions, f"{folder}/regions"))

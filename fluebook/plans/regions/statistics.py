@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.errors import CheckFailed
+from fluebook.functions.columns import named
 from fluebook.functions.labels import registry_country
-from fluebook.operators.lineage import materialize, output_folder
+from fluebook.operators.lineage import materialize
 from fluebook.scheme import GDP_YEAR, INVENTORY_YEAR, POPULATION_YEAR, REGISTRY_CODE_OF
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.inputs import read_input
 from fluebook.sources.jsonstat import document_values, parse_documents
 from fluebook.sources.tables import write_parquet
@@ -24,9 +25,10 @@ INVENTORY_FILE = f"ghg_{INVENTORY_YEAR}.json"
 
 def indicators(stat_files: DataFrame, **file_names: str) -> DataFrame:
     """One row per ``geo`` code with a column for each named file. What a file lacks stays null."""
-    values = document_values(parse_documents(stat_files.where(F.col("file_name").isin(*file_names.values()))))
-    columns = [F.max(F.when(F.col("file_name") == file, F.col("value"))).alias(name) for name, file in file_names.items()]
-    return values.groupBy("geo").agg(*columns)
+    source = F.col("file_name")
+    values = document_values(parse_documents(stat_files.where(source.isin(*file_names.values()))))
+    columns = {name: F.max(F.when(source == file_name, F.col("value"))) for name, file_name in file_names.items()}
+    return values.groupBy("geo").agg(*named(columns))
 
 
 def regional_statistics(stat_files: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def require_usable(stat_files: DataFrame, file_names: Sequence[str]) -> None:
 def load_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store JSON-stat files as one table of places and values. A rejected file gives one row with its problem."""
     documents = materialize(parse_documents(read_input(spark, data_dir, "stat_files")))
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         values = write_parquet(document_values(documents), f"{folder}/indicators")
         rejected = write_parquet(documents.select("file_name", "problem").dropna(), f"{folder}/rejected_files")
     if not rejected.isEmpty():

@@ -44,7 +44,8 @@ def projected_allocation(
     return (
         groups.selectExpr("*", f"explode(map({schedule})) AS (year, factor)")
         .withColumns({"covered": is_covered, "factor": F.when(is_covered, F.col("factor")).otherwise(1.0)})
-        .selectExpr(*by, "sector", "year", "covered", "factor", allocated, TONNES, f"{allocated} * factor AS projected_t")
+        .select(*by, "sector", "year", "covered", "factor", allocated, TONNES)
+        .withColumn("projected_t", F.col(allocated) * F.col("factor"))
         .withColumn("coverage_pct", percent("projected_t", TONNES))
     )
 

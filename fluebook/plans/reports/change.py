@@ -56,7 +56,8 @@ def sector_group(sites: DataFrame, sectors: Sequence[str] = HARD_TO_ABATE_SECTOR
         megatonnes(baseline, 1).alias("base_mt_same_sites"),
         megatonnes(current, 1).alias(f"mt_{YEAR}_same_sites"),
     )
-    return shown.withColumn("chg_pct_same_sites", rounded(percent_change(f"mt_{YEAR}_same_sites", "base_mt_same_sites"), 1))
+    change = percent_change(f"mt_{YEAR}_same_sites", "base_mt_same_sites")
+    return shown.withColumn("chg_pct_same_sites", rounded(change, 1))
 
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,11 @@ def last_years(sites: DataFrame, years: range = EXIT_YEARS) -> DataFrame:
 
 def exit_reasons(sites: DataFrame, years: range = EXIT_YEARS) -> DataFrame:
     """Every year's exits, split into revoked permits, later opt-outs and the unexplained rest."""
-    reasons = {"revoked": F.col("closed"), "excluded_later": F.expr("last_excluded_year > year"), "unexplained": F.lit(True)}
+    reasons = {
+        "revoked": F.col("closed"),
+        "excluded_later": F.col("last_excluded_year") > F.col("year"),
+        "unexplained": F.lit(True),
+    }
     counts = exprs("count(*) AS total", *[f"count_if(reason = '{reason}') AS {reason}" for reason in reasons])
     cohorts = _exits(sites, years).withColumn("reason", first_match(reasons)).groupBy("year").agg(*counts)
     calendar = sites.sparkSession.range(years.start, years.stop, numPartitions=1).selectExpr("int(id) AS year")

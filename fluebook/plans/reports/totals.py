@@ -39,12 +39,14 @@ def sector_shares(sites: DataFrame) -> DataFrame:
 
 def sector_extents(sites: DataFrame) -> DataFrame:
     """Each sector's sites, last reported megatonnes and bounding box, most sites first."""
-    bounds = [rounded(F.expr(f"{end}({axis})"), 2).alias(f"{axis}_{end}") for axis in ("lat", "lon") for end in ("min", "max")]
     sectors = sites.groupBy(long_sector("sector").alias("sector")).agg(
         F.count("*").alias("n_installations"),
         F.count("last_year").alias("n_with_emissions"),
         megatonnes(F.sum("last_tonnes"), 1).alias("mt_co2_last_year"),
-        *bounds,
+        rounded(F.min("lat"), 2).alias("lat_min"),
+        rounded(F.max("lat"), 2).alias("lat_max"),
+        rounded(F.min("lon"), 2).alias("lon_min"),
+        rounded(F.max("lon"), 2).alias("lon_max"),
         F.expr("count_if(lat IS NULL OR lon IS NULL) AS n_null_coord"),
     )
     return sectors.orderBy(F.desc("n_installations"), "sector")

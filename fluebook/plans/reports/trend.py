@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
+from fluebook.functions.columns import named
 from fluebook.functions.numbers import megatonnes, percent_change, rounded
 from fluebook.plans.sites.profile import clean_reports, geocoded_sites, per_year
 from fluebook.scheme import TRAJECTORY_YEARS, YEAR
-from fluebook.sources.inputs import read_inputs
+from fluebook.sources.inputs import read_snapshot
 from fluebook.sources.schemas import INSTALLATION_KEY
 
 _ROW_FIGURES = {"tonnes": "tonnes", "n_emitting": "if(tonnes > 0, 1, 0)", "n_excluded": "if(excluded, 1, 0)"}
@@ -21,11 +21,19 @@ _ROW_FIGURES = {"tonnes": "tonnes", "n_emitting": "if(tonnes > 0, 1, 0)", "n_exc
 def series(sites: DataFrame, yearly: DataFrame, years: Sequence[int] = TRAJECTORY_YEARS) -> DataFrame:
     """Megatonnes, emitting reports and exclusions of the sites, for each year that has reports."""
     # One wide row per installation meets the sites, instead of one row per report.
-    sums = [f"sum({sql}) FILTER (WHERE year = {y}) AS {name}_{y}" for name, sql in _ROW_FIGURES.items() for y in years]
-    wide = _of_sites(clean_reports(yearly, years).groupBy(INSTALLATION_KEY).agg(*exprs(*sums)), sites)
-    long = wide.select(per_year(years, **{name: name + "_{year}" for name in _ROW_FIGURES})).where("n_emitting IS NOT NULL")
-    counts = exprs("sum(n_emitting) AS n_emitting", "sum(n_excluded) AS n_excluded")
-    return long.groupBy("year").agg(megatonnes(F.sum("tonnes"), 0).alias("mt"), *counts).orderBy("year")
+    sums = {f"{name}_{y}": f"sum({sql}) FILTER (WHERE year = {y})" for name, sql in _ROW_FIGURES.items() for y in years}
+    figures = {"mt": megatonnes(F.sum("tonnes"), 0), "n_emitting": "sum(n_emitting)", "n_excluded": "sum(n_excluded)"}
+    return (
+        clean_reports(yearly, years)
+        .groupBy(INSTALLATION_KEY)
+        .agg(*named(sums))
+        .join(sites, INSTALLATION_KEY, "left_semi")
+        .select(per_year(years, *_ROW_FIGURES))
+        .where("n_emitting IS NOT NULL")
+        .groupBy("year")
+        .agg(*named(figures))
+        .orderBy("year")
+    )
 
 
 def trend(sites: DataFrame, yearly: DataFrame, start: int = TRAJECTORY_YEARS[0]) -> DataFrame:
@@ -33,23 +41,25 @@ def trend(sites: DataFrame, yearly: DataFrame, start: int = TRAJECTORY_YEARS[0])
 
     The current year takes one value per site, so that it agrees with the headline total.
     """
-    ends = exprs(f"sum(tonnes) FILTER (WHERE year = {start}) AS at_start", f"max(tonnes) FILTER (WHERE year = {YEAR}) AS now")
-    wide = _of_sites(clean_reports(yearly, [start, YEAR]).groupBy(INSTALLATION_KEY).agg(*ends), sites)
-    shown = wide.agg(megatonnes(F.sum("at_start"), 0).alias(f"mt_{start}"), megatonnes(F.sum("now"), 0).alias(f"mt_{YEAR}"))
-    return shown.withColumn(f"pct_{start}_{YEAR}", rounded(percent_change(f"mt_{YEAR}", f"mt_{start}"), 1))
+    then, now = f"mt_{start}", f"mt_{YEAR}"
+    ends = {then: f"sum(tonnes) FILTER (WHERE year = {start})", now: f"max(tonnes) FILTER (WHERE year = {YEAR})"}
+    return (
+        clean_reports(yearly, [start, YEAR])
+        .groupBy(INSTALLATION_KEY)
+        .agg(*named(ends))
+        .join(sites.select(INSTALLATION_KEY), INSTALLATION_KEY)
+        .agg(*named({end: megatonnes(F.sum(end), 0) for end in ends}))
+        .withColumn(f"pct_{start}_{YEAR}", rounded(percent_change(now, then), 1))
+    )
 
 
 def yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total emissions, emitters and exclusions for each year."""
-    register, yearly = read_inputs(spark, data_dir, "installations", "installation_years")
+    register, yearly = read_snapshot(spark, data_dir)
     return series(geocoded_sites(register), yearly)
 
 
 def long_run_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """State how the sites' emissions changed over the whole period."""
-    register, yearly = read_inputs(spark, data_dir, "installations", "installation_years")
+    register, yearly = read_snapshot(spark, data_dir)
     return trend(geocoded_sites(register), yearly)
-
-
-def _of_sites(per_installation: DataFrame, sites: DataFrame) -> DataFrame:
-    return per_installation.join(sites.select(INSTALLATION_KEY), INSTALLATION_KEY)

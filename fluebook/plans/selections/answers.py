@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
+from fluebook.functions.columns import exprs, named
 from fluebook.functions.numbers import percent
 from fluebook.operators.lineage import materialize
 from fluebook.operators.ranking import number_rows
@@ -25,7 +25,7 @@ DRAWN_FROM_TONNES = 100_000
 DIMENSIONS = {"sector": "sector", "country": "country", "operator": "account_holder", "region": "nuts2"}
 
 KEY_FIGURE_COLUMNS = (ALLOCATION, INVENTORY_TONNES, "baseline", "change")
-TIMELINE_COLUMNS = (*[f"tonnes_{year}" for year in TRAJECTORY_YEARS], *[f"allocation_{year}" for year in ALLOCATION_YEARS])
+TIMELINE_COLUMNS = (*[f"tonnes_{y}" for y in TRAJECTORY_YEARS], *[f"allocation_{y}" for y in ALLOCATION_YEARS])
 
 
 def extents(selections: DataFrame, member_sites: DataFrame, drawn_from: int = DRAWN_FROM_TONNES) -> DataFrame:
@@ -49,11 +49,12 @@ def key_figures(selections: DataFrame, member_sites: DataFrame, sites: DataFrame
         INVENTORY_TONNES: F.sum(INVENTORY_TONNES),
     }
     places = selections.selectExpr(
-        "selection_id", "if(size(regions) = 1, regions[0], null) AS nuts2", "if(size(countries) = 1, countries[0], null) AS country"
+        "selection_id",
+        "if(size(regions) = 1, regions[0], null) AS nuts2",
+        "if(size(countries) = 1, countries[0], null) AS country",
     )
-    figures = [*(value.alias(name) for name, value in sums.items()), same_site_change().alias("chg_pct")]
     return (
-        _per_selection(places, member_sites, figures)
+        _per_selection(places, member_sites, named({**sums, "chg_pct": same_site_change()}))
         .fillna(0, list(sums))
         .join(regional_statistics(stat_files), "nuts2", "left")
         .join(national_inventory(stat_files), "country", "left")
@@ -68,15 +69,18 @@ def key_figures(selections: DataFrame, member_sites: DataFrame, sites: DataFrame
 
 def bars(member_sites: DataFrame) -> DataFrame:
     """Sites and tonnes per selection, dimension and label. A missing label is the empty text."""
-    labels = ", ".join(f"'{dimension}', coalesce({column}, '')" for dimension, column in DIMENSIONS.items())
-    labelled = member_sites.selectExpr("selection_id", TONNES, f"stack({len(DIMENSIONS)}, {labels}) AS (dimension, label)")
-    return labelled.groupBy("selection_id", "dimension", "label").agg(F.count("*").alias("n_sites"), total(TONNES).alias(TONNES))
+    labels = {dimension: f"coalesce({column}, '')" for dimension, column in DIMENSIONS.items()}
+    return (
+        member_sites.unpivot(["selection_id", TONNES], named(labels), "dimension", "label")
+        .groupBy("selection_id", "dimension", "label")
+        .agg(F.count("*").alias("n_sites"), total(TONNES).alias(TONNES))
+    )
 
 
 def breakdowns(member_sites: DataFrame) -> DataFrame:
     """The :func:`bars` with their share of the selection and their place in the chart."""
-    chart = ["selection_id", "dimension"]
-    placed = number_rows(bars(member_sites), [F.desc(TONNES), "label"], "place", by=chart, totals={"whole": F.col(TONNES)})
+    chart, longest_first = ["selection_id", "dimension"], [F.desc(TONNES), "label"]
+    placed = number_rows(bars(member_sites), longest_first, "place", by=chart, totals={"whole": F.col(TONNES)})
     return placed.select(*chart, "label", "n_sites", TONNES, percent(TONNES, "whole").alias("share_pct"), "place")
 
 
@@ -102,13 +106,20 @@ def largest_members(member_sites: DataFrame, k: int = 20) -> DataFrame:
 
 def timelines(selections: DataFrame, member_sites: DataFrame) -> DataFrame:
     """Each selection's emissions in every year, set against its allocation where that is published."""
-    sums = [f"sum({column}) AS {column}" for column in TIMELINE_COLUMNS]
-    counts = [f"count_if(tonnes_{year} > 0) AS n_{year}" for year in TRAJECTORY_YEARS]
-    wide = _per_selection(selections.select("selection_id"), member_sites, exprs(*sums, *counts)).fillna(0)
-    unpublished = [f"bigint(null) AS allocation_{year}" for year in TRAJECTORY_YEARS if year not in ALLOCATION_YEARS]
-    years = per_year(TRAJECTORY_YEARS, emitted_t="tonnes_{year}", n_emitting="n_{year}", allocated_t="allocation_{year}")
-    balance = {"balance_t": F.expr("allocated_t - emitted_t"), "coverage_pct": percent("allocated_t", "emitted_t")}
-    return wide.selectExpr("*", *unpublished).select("selection_id", years).withColumns(balance)
+    figures = {
+        **{f"emitted_t_{year}": f"sum(tonnes_{year})" for year in TRAJECTORY_YEARS},
+        **{f"n_emitting_{year}": f"count_if(tonnes_{year} > 0)" for year in TRAJECTORY_YEARS},
+        **{f"allocated_t_{year}": f"sum(allocation_{year})" for year in ALLOCATION_YEARS},
+    }
+    unpublished = [f"bigint(null) AS allocated_t_{year}" for year in TRAJECTORY_YEARS if year not in ALLOCATION_YEARS]
+    return (
+        _per_selection(selections.select("selection_id"), member_sites, named(figures))
+        .fillna(0)
+        .selectExpr("*", *unpublished)
+        .select("selection_id", per_year(TRAJECTORY_YEARS, "emitted_t", "n_emitting", "allocated_t"))
+        .withColumn("balance_t", F.col("allocated_t") - F.col("emitted_t"))
+        .withColumn("coverage_pct", percent("allocated_t", "emitted_t"))
+    )
 
 
 def phaseout_paths(member_sites: DataFrame, covered: Sequence[str] = PHASEOUT_SECTORS) -> DataFrame:

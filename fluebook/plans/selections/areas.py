@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
+from fluebook.functions.columns import named
 from fluebook.operators.polygons import totals_in_rings
 from fluebook.plans.sites.figures import EMITS, standing
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, load_sites
@@ -21,7 +21,7 @@ _SUMS = {
 
 def area_figures(areas: DataFrame, sites: DataFrame) -> DataFrame:
     """Sites, emitters, closures, tonnes, allocation and the largest site inside each area. Areas may overlap."""
-    points = sites.select("lon", "lat", *exprs(*[f"{sql} AS {name}" for name, sql in _SUMS.items()]), standing().alias("leader"))
+    points = sites.select("lon", "lat", *named(_SUMS), standing().alias("leader"))
     inside = totals_in_rings(areas, "area_id", points, {**dict.fromkeys(_SUMS, F.sum), "leader": F.min})
     every_area = areas.select("area_id").join(inside, "area_id", "left").fillna(0, list(_SUMS))
     return every_area.selectExpr("area_id", *_SUMS, "leader.installation_id AS largest_site")

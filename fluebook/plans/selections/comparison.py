@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
+from fluebook.functions.columns import exprs, named
 from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import materialize
 from fluebook.plans.selections.answers import KEY_FIGURE_COLUMNS, TIMELINE_COLUMNS, bars, key_figures, timelines
@@ -30,7 +30,8 @@ _PAIR = ["b_selection_id", "a_selection_id"]
 def comparisons(selections: DataFrame) -> DataFrame:
     """``(b_selection_id, a_selection_id)`` for each selection that names an existing one."""
     pairs = selections.selectExpr("selection_id AS b_selection_id", "compare_to AS a_selection_id")
-    return pairs.join(selections.selectExpr("selection_id AS a_selection_id"), "a_selection_id", "left_semi").select(_PAIR)
+    existing = selections.selectExpr("selection_id AS a_selection_id")
+    return pairs.join(existing, "a_selection_id", "left_semi").select(_PAIR)
 
 
 def shared_sites(pairs: DataFrame, member_sites: DataFrame) -> DataFrame:
@@ -54,16 +55,20 @@ def paired_figures(pairs: DataFrame, figures: DataFrame, member_sites: DataFrame
 
 def paired_bars(selections: DataFrame, member_sites: DataFrame) -> DataFrame:
     """The bars of both sides by label, and their yearly trajectories as the dimension ``year``."""
-    years = timelines(selections, member_sites).selectExpr(
-        "selection_id", "'year' AS dimension", "string(year) AS label", "n_emitting AS n_sites", f"emitted_t AS {TONNES}"
+    as_bars = {"dimension": "'year'", "label": "string(year)", "n_sites": "n_emitting", TONNES: "emitted_t"}
+    years = timelines(selections, member_sites).select("selection_id", *named(as_bars))
+    sums = {
+        "a_sites": "sum(if(side = 'a', n_sites, 0))",
+        "b_sites": "sum(if(side = 'b', n_sites, 0))",
+        "a_tonnes": f"sum(if(side = 'a', {TONNES}, 0))",
+        "b_tonnes": f"sum(if(side = 'b', {TONNES}, 0))",
+    }
+    return (
+        _by_side(bars(member_sites).unionByName(years), comparisons(selections))
+        .groupBy(*_PAIR, "dimension", "label")
+        .agg(*named(sums))
+        .withColumn("difference_t", F.col("b_tonnes") - F.col("a_tonnes"))
     )
-    sums = [
-        f"sum(if(side = '{side}', {column}, 0)) AS {side}_{name}"
-        for name, column in (("sites", "n_sites"), ("tonnes", TONNES))
-        for side in "ab"
-    ]
-    sided = _by_side(bars(member_sites).unionByName(years), comparisons(selections))
-    return sided.groupBy(*_PAIR, "dimension", "label").agg(*exprs(*sums)).withColumn("difference_t", F.expr("b_tonnes - a_tonnes"))
 
 
 def compare_selections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluebook.operators.lineage import output_folder
 from fluebook.plans.selections.members import load_selections, members
 from fluebook.plans.sites.classes import with_rank
 from fluebook.plans.sites.site_table import site_columns
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.csv_files import write_csv
 
 
@@ -18,7 +17,7 @@ def export_rows(selections: DataFrame, sites: DataFrame) -> DataFrame:
 def export_selections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one CSV folder for each selection that has members, at tonne precision."""
     rows = export_rows(*load_selections(spark, data_dir))
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         # Rebalancing gives a small selection one file and splits a large one over many tasks.
         write_csv(rows.hint("rebalance", "selection_id"), f"{folder}/selections", partition_by=["selection_id"])
     return rows

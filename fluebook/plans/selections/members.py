@@ -9,10 +9,10 @@ narrowest filter, each site looks up its own values, and only the matches meet t
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import evaluated_once
+from fluebook.functions.columns import evaluated_once, exprs
 from fluebook.functions.rings import encloses, is_usable_ring, ring_bounds, ring_edges
 from fluebook.operators.cell_tree import Grid
 from fluebook.operators.joins import lookup_join
@@ -35,6 +35,10 @@ _LISTS = {
 # A drawn outline is filed under the map tiles of its bounding box.
 _TILES = Grid(PLANE.axes, size=10.0, extent=PLANE.extent)
 
+# The position of a list above, and one of its values. A selection without lists is filed under _ANY_SITE.
+_INDEX_KEY = ("filed_by", "filed_under")
+_ANY_SITE = "any"
+
 FILTER_COLUMNS = ("installation_id", "account_holder", "nuts2", "country", "sector", "status", "lon", "lat", TONNES)
 
 
@@ -43,16 +47,21 @@ def members(selections: DataFrame, sites: DataFrame) -> DataFrame:
 
     ``sites`` needs the :data:`FILTER_COLUMNS`.
     """
-    tile = f"{_TILES.index_sql('lon')} || ' ' || {_TILES.index_sql('lat')} AS tile"
-    own_values = f"posexplode(array({', '.join(_LISTS.values())}, '')) AS (filed_by, filed_under)"
-    candidates = lookup_join(sites.selectExpr("*", tile).selectExpr("*", own_values), _filed(selections), ["filed_by", "filed_under"])
-
-    in_lists = [f"({name} IS NULL OR array_contains({name}, {column}))" for name, column in _LISTS.items()]
-    large_enough = f"(min_mt IS NULL OR {TONNES} / 1e6 >= min_mt)"
-    in_box = "(edges IS NULL OR lon BETWEEN lon_min AND lon_max AND lat BETWEEN lat_min AND lat_max)"
-    passing = candidates.where(" AND ".join([*in_lists, large_enough, in_box]))
-    in_outline = evaluated_once(F.isnull("edges") | encloses("edges"))
-    return passing.withColumn("in_outline", in_outline).where("in_outline").select("selection_id", *sites.columns)
+    own_values = F.posexplode(F.array(*_LISTS.values(), F.lit(_ANY_SITE))).alias(*_INDEX_KEY)
+    lookups = sites.withColumn("tile", _tile(*_TILES.cell_of().values())).select("*", own_values)
+    candidates = lookup_join(lookups, _filed(_as_filters(selections)), _INDEX_KEY)
+
+    quick_tests = [
+        *[f"{name} IS NULL OR array_contains({name}, {column})" for name, column in _LISTS.items()],
+        f"min_mt IS NULL OR {TONNES} / 1e6 >= min_mt",
+        "edges IS NULL OR lon BETWEEN lon_min AND lon_max AND lat BETWEEN lat_min AND lat_max",
+    ]
+    return (
+        candidates.where(" AND ".join(f"({test})" for test in quick_tests))
+        .withColumn("in_outline", evaluated_once(F.isnull("edges") | encloses("edges")))
+        .where("in_outline")
+        .select("selection_id", *sites.columns)
+    )
 
 
 def load_selections(
@@ -69,18 +78,33 @@ def select_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return members(*load_selections(spark, data_dir, [])).select("selection_id", "installation_id")
 
 
-def _filed(selections: DataFrame) -> DataFrame:
-    """One row per selection and value of its narrowest list, with unset filters and that list as null."""
-    drawable = selections.where(F.expr("coalesce(array_size(ring), 0) = 0") | is_usable_ring("ring"))
-    columns, rows = (f"sequence({_TILES.index_sql(f'{axis}_min')}, {_TILES.index_sql(f'{axis}_max')})" for axis in _TILES.axes)
-    tiles = f"if(size(ring) > 0, flatten(transform({columns}, x -> transform({rows}, y -> x || ' ' || y))), null)"
-    outlined = drawable.withColumns({**ring_bounds("ring"), "edges": ring_edges("ring")}).withColumn("tiles", F.expr(tiles))
-    set_only = outlined.withColumns({name: F.expr(f"if(size({name}) > 0, {name}, null)") for name in (*_LISTS, "edges")})
+def _as_filters(selections: DataFrame) -> DataFrame:
+    """The selections that can have members, with the ring as ``edges`` and ``tiles``, and unset filters null."""
 
+    def tile_indices(axis: str) -> Column:
+        return F.sequence(*exprs(_TILES.index_sql(f"{axis}_min"), _TILES.index_sql(f"{axis}_max")))
+
+    tiles = F.transform(tile_indices("lon"), lambda x: F.transform(tile_indices("lat"), lambda y: _tile(x, y)))
+    has_ring = F.expr("(size(ring) > 0) IS TRUE")
+    return (
+        selections.where(~has_ring | is_usable_ring("ring"))
+        .withColumns({**ring_bounds("ring"), "edges": ring_edges("ring")})
+        .withColumn("tiles", F.when(has_ring, F.flatten(tiles)))
+        .withColumns({name: F.expr(f"if(size({name}) > 0, {name}, null)") for name in (*_LISTS, "edges")})
+        .drop("ring", "compare_to")
+    )
+
+
+def _filed(filters: DataFrame) -> DataFrame:
+    """One row per selection and value of its narrowest list. That list is then null, as the join applies it."""
     narrowest = " ".join(f"WHEN {name} IS NOT NULL THEN {position}" for position, name in enumerate(_LISTS))
-    values = f"explode(array_distinct(coalesce({', '.join(_LISTS)}, array('')))) AS filed_under"
-    filed = set_only.selectExpr("*", f"CASE {narrowest} ELSE {len(_LISTS)} END AS filed_by", values)
-    remaining = {name: F.expr(f"if(filed_by = {position}, null, {name})") for position, name in enumerate(_LISTS)}
-    return filed.withColumns(remaining).select(
-        "selection_id", "filed_by", "filed_under", *_LISTS, "min_mt", "edges", *ring_bounds("ring")
+    filed = filters.selectExpr(
+        "*",
+        f"CASE {narrowest} ELSE {len(_LISTS)} END AS filed_by",
+        f"explode(array_distinct(coalesce({', '.join(_LISTS)}, array('{_ANY_SITE}')))) AS filed_under",
     )
+    return filed.withColumns({name: F.expr(f"if(filed_by = {at}, null, {name})") for at, name in enumerate(_LISTS)})
+
+
+def _tile(column: Column, row: Column) -> Column:
+    return (column * 1000 + row).cast("string")

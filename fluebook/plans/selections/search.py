@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import evaluated_once
 from fluebook.functions.text import folded
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import measure
 from fluebook.plans.regions.assignment import with_region
 from fluebook.plans.regions.shapes import region_names
 from fluebook.plans.sites.figures import total
@@ -28,14 +27,16 @@ def catalog(located: DataFrame, shapes: DataFrame) -> DataFrame:
         'operator', account_holder, account_holder,
         'plant', installation_id, installation_name
     ) AS (kind, entry_key, label)"""
-    entries = (
+    regions = region_names(shapes).selectExpr("'region' AS kind", "nuts2 AS entry_key", "name")
+    return (
         located.selectExpr(TONNES, mentions)
         .where("entry_key IS NOT NULL")
         .groupBy("kind", "entry_key", "label")
         .agg(F.count("*").alias("n_sites"), total(TONNES).alias(TONNES))
+        .join(regions, ["kind", "entry_key"], "left")
+        .withColumn("label", F.coalesce("name", "label"))
+        .drop("name")
     )
-    regions = region_names(shapes).selectExpr("'region' AS kind", "nuts2 AS entry_key", "name")
-    return entries.join(regions, ["kind", "entry_key"], "left").withColumn("label", F.coalesce("name", "label")).drop("name")
 
 
 def search(entries: DataFrame, searches: DataFrame) -> DataFrame:
@@ -44,17 +45,18 @@ def search(entries: DataFrame, searches: DataFrame) -> DataFrame:
     Terms are filed under their first three letters, and every position of a label looks up the letters
     that start there. A match is kept only at the term's first position, so that none is listed twice.
     """
-    typed = searches.select("search_id", folded(F.trim("typed_text")).alias("term")).where("term != ''")
-    terms = measure(typed.withColumn("gram", F.substring("term", 1, _GRAM_LENGTH)))
-    lengths = terms.frame.select(F.collect_set(F.length("gram"))).first()[0] or [_GRAM_LENGTH]
-    grams = ", ".join(" || ".join(f"get(letters, start + {step})" for step in range(length)) for length in lengths)
-
-    text = F.concat_ws(_SEPARATOR, folded("label"), folded(F.expr("if(kind = 'region', entry_key, null)")))
+    terms = (
+        searches.select("search_id", folded(F.trim("typed_text")).alias("term"))
+        .where("term != ''")
+        .withColumns({"letters": F.split("term", ""), "start": F.lit(0)})
+        .selectExpr("search_id", "term", f"{_grams_sql()}[least(length(term), {_GRAM_LENGTH}) - 1] AS gram")
+    )
+    region_code = F.when(F.col("kind") == "region", F.col("entry_key"))
     positions = (
-        entries.withColumn("text", text)
+        entries.withColumn("text", F.concat_ws(_SEPARATOR, folded("label"), folded(region_code)))
         .withColumn("letters", evaluated_once(F.split("text", "")))
         .selectExpr("*", "posexplode(letters) AS (start, letter)")
-        .selectExpr(*entries.columns, "text", "start", f"explode(array({grams})) AS gram")
+        .selectExpr(*entries.columns, "text", "start", f"explode({_grams_sql()}) AS gram")
     )
     found = lookup_join(positions, terms, ["gram"]).where("instr(text, term) = start + 1")
     return found.select("search_id", *entries.columns)
@@ -64,3 +66,10 @@ def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every entry of the search box."""
     searches, shapes = read_inputs(spark, data_dir, "search_terms", "region_shapes")
     return search(catalog(with_region(load_sites(spark, data_dir, [YEAR]), shapes), shapes), searches)
+
+
+def _grams_sql() -> str:
+    """SQL for the hashes of the one, two and three ``letters`` from ``start`` on. Numbers join faster than text."""
+    letters = [f"get(letters, start + {step})" for step in range(_GRAM_LENGTH)]
+    grams = [f"xxhash64({length}, {', '.join(letters[:length])})" for length in range(1, _GRAM_LENGTH + 1)]
+    return f"array({', '.join(grams)})"

@@ -10,4 +10,5 @@ FROM saved_selections JOIN located_sites
     AND (coalesce(len(statuses), 0) = 0 OR list_contains(statuses, status))
     AND (min_mt IS NULL OR tonnes / 1e6 >= min_mt)
 WHERE coalesce(len(ring), 0) = 0
-    OR (selection_id, installation_id) IN (SELECT (outline_id, installation_id) FROM outlined_sites WHERE kind = 'selection')
+    OR (selection_id, installation_id)
+        IN (SELECT (outline_id, installation_id) FROM outlined_sites WHERE kind = 'selection')

@@ -18,10 +18,14 @@ def with_rank(sites: DataFrame) -> DataFrame:
 
 
 def ranks_among_peers(sites: DataFrame) -> DataFrame:
-    """Each emitter's rank, and the number of emitters, overall, in its country and in its sector."""
+    """Each emitter's rank, and the number of emitters, overall, in its country and in its sector.
+
+    One sort serves all three: a rank within a group is a running count of the group along the overall rank.
+    """
     one = F.lit(1)
-    identity = ["installation_id", "country", "sector", TONNES]
-    ranked = number_rows(emitters(sites).select(identity), largest_first(), "overall_rank", totals={"overall_peers": one})
+    ranked = emitters(sites).select("installation_id", "country", "sector", TONNES)
+    identity = ranked.columns
+    ranked = number_rows(ranked, largest_first(), "overall_rank", totals={"overall_peers": one})
     for group in ("country", "sector"):
         ranked = running_total(ranked, one, f"{group}_rank", "overall_rank", by=[group], total=f"{group}_peers")
     return ranked.select(

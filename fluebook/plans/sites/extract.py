@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.operators.lineage import output_folder
-from fluebook.plans.quality.checks import enforce, negative_rows, reporting_failure, run_checks, surplus_rows
+from fluebook.plans.quality.checks import enforce, reporting_failure, site_checks
 from fluebook.plans.reports.totals import sector_extents
 from fluebook.plans.sites.map_layer import map_layer, write_map_layer
 from fluebook.plans.sites.profile import TONNES, site_profiles
 from fluebook.scheme import BASELINE_YEARS, NOT_REPORTED, PREVIOUS_YEAR, YEAR
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.documents import write_document
-from fluebook.sources.inputs import read_inputs
+from fluebook.sources.inputs import SNAPSHOT_TABLES, read_snapshot
 from fluebook.sources.schemas import INSTALLATION_KEY
 from fluebook.sources.tables import write_parquet
 
-INPUTS = ("installations", "installation_years")
-
 _PERIOD = f"{BASELINE_YEARS[0]}_{BASELINE_YEARS[-1] % 100}"
 
 _COLUMNS = (
@@ -55,9 +52,8 @@ def extract_table(sites: DataFrame) -> DataFrame:
 
 
 def extract_checks(extract: DataFrame) -> DataFrame:
-    """Ids must be unique, and recent tonnes must not be negative."""
-    recent = [f"em_{PREVIOUS_YEAR}_t", f"em_{YEAR}_t", "em_last_value_t"]
-    return run_checks(extract, unique_id=surplus_rows("installation_id"), non_negative=negative_rows(*recent))
+    """The checks that an extract must pass before anything is published from it."""
+    return site_checks(extract, f"em_{YEAR}_t", f"em_{PREVIOUS_YEAR}_t", "em_last_value_t")
 
 
 def provenance(register: DataFrame, extract: DataFrame) -> DataFrame:
@@ -79,7 +75,7 @@ def write_provenance(register: DataFrame, extract: DataFrame, data_dir: str, pat
     figures = provenance(register, extract)
     notes = {
         "input_folder": F.lit(data_dir),
-        "inputs": F.lit(list(INPUTS)),
+        "inputs": F.lit(list(SNAPSHOT_TABLES)),
         "columns": F.lit(extract.columns),
         "join_key": F.lit(INSTALLATION_KEY),
         "not_reported_rule": F.lit(f"An amount of {NOT_REPORTED} was not reported. It is read as null, not as zero."),
@@ -108,8 +104,8 @@ def build_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None
     If a check fails, that is logged and the earlier output stays current. The written extract is
     returned either way, so that the offending rows can be looked at.
     """
-    register, yearly = read_inputs(spark, data_dir, *INPUTS)
-    with reporting_failure(spark), CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    register, yearly = read_snapshot(spark, data_dir)
+    with reporting_failure(spark), publishing(spark, out_dir) as folder:
         sites, extract = write_extract(site_profiles(register, yearly), folder)
         check_and_describe(register, sites, extract, data_dir, folder)
     return extract
@@ -117,6 +113,7 @@ def build_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def extract_provenance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish what went into the extract and what was lost, so that a snapshot can be traced."""
-    register, yearly = read_inputs(spark, data_dir, *INPUTS)
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
-        return write_provenance(register, extract_table(site_profiles(register, yearly)), data_dir, f"{folder}/provenance")
+    register, yearly = read_snapshot(spark, data_dir)
+    extract = extract_table(site_profiles(register, yearly))
+    with publishing(spark, out_dir) as folder:
+        return write_provenance(register, extract, data_dir, f"{folder}/provenance")

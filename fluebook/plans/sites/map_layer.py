@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.labels import long_sector, long_status, rank_tier
 from fluebook.functions.numbers import megatonnes, rounded
-from fluebook.operators.lineage import materialize, output_folder
+from fluebook.operators.lineage import materialize
 from fluebook.operators.ranking import first_rows
 from fluebook.plans.quality.checks import enforce, row_parity
 from fluebook.plans.sites.figures import emitters, largest_first
-from fluebook.plans.sites.profile import TONNES, geocoded_sites, load_sites, site_profiles
+from fluebook.plans.sites.profile import TONNES, load_sites
 from fluebook.scheme import BASELINE_YEARS, PREVIOUS_YEAR, YEAR
-from fluebook.sources.commits import CommitFolder
-from fluebook.sources.inputs import read_inputs
+from fluebook.sources.commits import publishing
 from fluebook.sources.tables import write_parquet
 
 TIER_CUTS = (20, 100, 500)
 
+# The columns of the site profile that the layer is made from.
+LAYER_INPUTS = (
+    *("installation_id", "installation_name", "account_holder", "country", "city", "activity", "coord_source"),
+    *("lat", "lon", "sector", "status", "revoked_year", "last_year", "last_tonnes", "n_positive_reports"),
+    *(TONNES, f"tonnes_{PREVIOUS_YEAR}", "baseline", "change"),
+)
+
 _PERIOD = f"{BASELINE_YEARS[0]}-{BASELINE_YEARS[-1] % 100}"
 
 # The heading under which the map shows each column.
@@ -59,35 +65,24 @@ DEFAULT_RANGES = {f"mt_{YEAR}": (0.05, 5.0)}
 def map_layer(sites: DataFrame, cuts: Sequence[int] = TIER_CUTS) -> DataFrame:
     """One row per site. Labels are decided before rounding, so a 400-tonne site shows 0.0 yet reports.
 
-    A tier needs only the first few hundred ranks, so the sites are not sorted as a whole.
+    A tier needs only the first few hundred ranks, so ``sites`` is read twice instead of being sorted.
     """
-    shown = materialize(
-        sites.select(
-            "installation_id",
-            "installation_name",
-            "account_holder",
-            "country",
-            "city",
-            F.when(F.isnull("last_year"), "No reported emissions").otherwise(long_sector("sector")).alias("sector"),
-            "activity",
-            long_status("status").alias("status"),
-            "last_year",
-            "revoked_year",
-            megatonnes(F.coalesce("last_tonnes", F.lit(0)), 3).alias("mt_last"),
-            megatonnes(TONNES, 3).alias(f"mt_{YEAR}"),
-            megatonnes(f"tonnes_{PREVIOUS_YEAR}", 3).alias(f"mt_{PREVIOUS_YEAR}"),
-            megatonnes("baseline", 3).alias("mt_base"),
-            rounded("change", 1).alias("change_pct"),
-            F.expr("int(n_positive_reports) AS years_reporting"),
-            "coord_source",
-            F.col("lat").alias("latitude"),
-            F.col("lon").alias("longitude"),
-            TONNES,
-        )
-    )
-    leaders = first_rows(emitters(shown).select("installation_id", TONNES), largest_first(), max(cuts), "rank")
-    ranked = shown.join(F.broadcast(leaders), ["installation_id", TONNES], "left")
-    return ranked.withColumn("emitter_rank", rank_tier("rank", TONNES, cuts)).select(*DISPLAY_LABELS)
+    amounts = emitters(sites).select("installation_id", TONNES)
+    leaders = first_rows(amounts, largest_first(), max(cuts), "rank")
+    shown = {
+        "sector": F.when(F.isnull("last_year"), "No reported emissions").otherwise(long_sector("sector")),
+        "emitter_rank": rank_tier("rank", TONNES, cuts),
+        "status": long_status("status"),
+        "mt_last": megatonnes(F.coalesce("last_tonnes", F.lit(0)), 3),
+        f"mt_{YEAR}": megatonnes(TONNES, 3),
+        f"mt_{PREVIOUS_YEAR}": megatonnes(f"tonnes_{PREVIOUS_YEAR}", 3),
+        "mt_base": megatonnes("baseline", 3),
+        "change_pct": rounded("change", 1),
+        "years_reporting": F.col("n_positive_reports").cast("int"),
+        "latitude": F.col("lat"),
+        "longitude": F.col("lon"),
+    }
+    return sites.join(F.broadcast(leaders), amounts.columns, "left").withColumns(shown).select(*DISPLAY_LABELS)
 
 
 def write_map_layer(layer: DataFrame, extract: DataFrame, path: str) -> DataFrame:
@@ -115,9 +110,9 @@ def facet_filter(
 
 def build_map_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the map layer, with display labels for sector, emitter tier and status."""
-    register, yearly = read_inputs(spark, data_dir, "installations", "installation_years")
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
-        return write_map_layer(map_layer(site_profiles(register, yearly)), geocoded_sites(register), f"{folder}/map_layer")
+    sites = materialize(load_sites(spark, data_dir).select(*LAYER_INPUTS))
+    with publishing(spark, out_dir) as folder:
+        return write_map_layer(map_layer(sites), sites, f"{folder}/map_layer")
 
 
 def filter_map_layer(
@@ -127,5 +122,6 @@ def filter_map_layer(
     ranges: Mapping[str, tuple[float, float]] = DEFAULT_RANGES,
 ) -> DataFrame:
     """List the sites that stay on the map under a set of facets and ranges."""
-    kept = facet_filter(map_layer(load_sites(spark, data_dir)), facets, ranges)
+    sites = materialize(load_sites(spark, data_dir).select(*LAYER_INPUTS))
+    kept = facet_filter(map_layer(sites), facets, ranges)
     return kept.select("installation_id", "account_holder", "country", "sector", "emitter_rank", "status", f"mt_{YEAR}")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import exprs
 from fluebook.functions.labels import leading_year, sector, status
 from fluebook.functions.numbers import decimal_number, positive, positive_change, reported
-from fluebook.scheme import BASELINE_YEARS, CHANGE_YEARS, TRAJECTORY_YEARS, YEAR
-from fluebook.sources.inputs import read_inputs
+from fluebook.scheme import BASELINE_YEARS, CHANGE_YEARS, FIRST_YEAR, SCHEME_YEARS, TRAJECTORY_YEARS, YEAR
+from fluebook.sources.inputs import read_snapshot
 from fluebook.sources.schemas import INSTALLATION_KEY
 
 TONNES = f"tonnes_{YEAR}"
@@ -119,14 +119,39 @@ def site_profiles(register: DataFrame, yearly: DataFrame, years: Collection[int]
     return geocoded_sites(register).join(per_installation, INSTALLATION_KEY, "left").withColumns(derived)
 
 
+def histories(yearly: DataFrame, **measures: str) -> DataFrame:
+    """Per installation, the array ``history`` with the aggregates ``measures`` of every ``year``, in order.
+
+    Reports are folded by *era*, a run of years as long as the scheme's. Nearly all of them fall into
+    the scheme's own, so one row per installation is shuffled, yet no stray year is left out.
+    """
+    span = len(SCHEME_YEARS)
+    fields = ", ".join(f"{sql} FILTER (WHERE slot = {{0}}) AS {name}" for name, sql in measures.items())
+    years = ", ".join(f"struct(era + {slot} AS year, {fields.format(slot)})" for slot in range(span))
+    return (
+        clean_reports(yearly)
+        .withColumn("slot", F.expr(f"pmod(bigint(year) - {FIRST_YEAR}, {span})"))
+        .withColumn("era", F.expr("year - slot"))
+        .groupBy(*INSTALLATION_KEY, "era")
+        .agg(F.expr(f"array({years}) AS years"))
+        .groupBy(INSTALLATION_KEY)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(era, years))).years) AS history"))
+    )
+
+
 def load_sites(spark: SparkSession, data_dir: str, years: Collection[int] | None = None) -> DataFrame:
     """Profile every site of an input folder."""
-    return site_profiles(*read_inputs(spark, data_dir, "installations", "installation_years"), years)
+    return site_profiles(*read_snapshot(spark, data_dir), years)
+
 
+def per_year(years: Iterable[int], *names: str, **formulas: str) -> Column:
+    """Turn a wide row into one row per ``year``.
 
-def per_year(years: Iterable[int], **columns: str) -> Column:
-    """Turn a wide row into one row per ``year``. Each column is SQL with ``{year}`` or ``{previous}`` in it."""
-    fields = ", ".join(["{year} AS year", *(f"{sql} AS {name}" for name, sql in columns.items())])
+    Each of ``names`` is taken from the column ``<name>_<year>``. Each of ``formulas`` is SQL in which
+    ``{year}`` and ``{previous}`` stand for the year and the one before it.
+    """
+    columns = {"year": "{year}", **{name: name + "_{year}" for name in names}, **formulas}
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
     rows = ", ".join(f"struct({fields.format(year=year, previous=year - 1)})" for year in years)
     return F.expr(f"inline(array({rows}))")
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
 from fluebook.functions.numbers import clamped, decimal_number, megatonnes, percent, positive, positive_change, rounded
-from fluebook.operators.lineage import materialize, output_folder
+from fluebook.operators.lineage import materialize
 from fluebook.plans.regions.assignment import with_region
 from fluebook.plans.sites.classes import with_rank
 from fluebook.plans.sites.figures import emitters
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, load_sites, trajectory
 from fluebook.scheme import ALLOCATION_YEARS, PREVIOUS_YEAR, TRAJECTORY_YEARS, YEAR
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import publishing
 from fluebook.sources.csv_files import write_csv
 from fluebook.sources.geojson import read_points, write_points
 from fluebook.sources.inputs import has_input, read_input
@@ -69,11 +69,10 @@ def site_table(sites: DataFrame, assignment: DataFrame | None = None) -> DataFra
     The region comes from ``assignment``, else from the sites' own ``nuts2``, else it is null.
     """
     if assignment is not None:
-        sites = sites.drop("nuts2").join(assignment.selectExpr("id AS installation_id", "nuts2"), "installation_id", "left")
-    unranked = site_columns(_with_blanks(sites))
-    # Megatonnes of whole tonnes sort exactly as the tonnes do.
-    keys = {"installation_id": F.col("id"), TONNES: F.col(MT)}
-    return with_rank(unranked.drop("rank").withColumns(keys)).select(unranked.columns)
+        regions = assignment.selectExpr("id AS installation_id", "nuts2")
+        sites = sites.drop("nuts2").join(regions, "installation_id", "left")
+    unranked = site_columns(_with_blanks(sites), "installation_id", TONNES)
+    return with_rank(unranked.drop("rank")).select(unranked.columns).drop("installation_id", TONNES)
 
 
 def point_features(table: DataFrame) -> DataFrame:
@@ -91,14 +90,18 @@ def point_features(table: DataFrame) -> DataFrame:
 
 def cards(sites: DataFrame) -> DataFrame:
     """The detail card of each site: identity, recent change, allocation balance and trajectory."""
-    allocated, emitted = F.coalesce(ALLOCATION, F.lit(0)), positive(TONNES)
+    allocated, emitted, year_before = F.coalesce(ALLOCATION, F.lit(0)), positive(TONNES), f"tonnes_{PREVIOUS_YEAR}"
     return sites.select(
-        *exprs("installation_id", "installation_name AS name", "account_holder AS holder", "city", "postal_code"),
-        *exprs("activity", "activity_code", "nace", "permit_id"),
+        "installation_id",
+        F.col("installation_name").alias("name"),
+        F.col("account_holder").alias("holder"),
+        *("city", "postal_code", "activity", "activity_code", "nace", "permit_id"),
         _declared_first_year(),
-        *exprs("int(n_positive_reports) AS n_years", "revoked_year", f"excluded_{YEAR}", TONNES, f"tonnes_{PREVIOUS_YEAR}"),
-        positive_change(TONNES, f"tonnes_{PREVIOUS_YEAR}").alias(f"vs_{PREVIOUS_YEAR}_pct"),
-        *exprs("change AS vs_baseline_pct", f"{ALLOCATION} AS allocated_t"),
+        F.col("n_positive_reports").cast("int").alias("n_years"),
+        *("revoked_year", f"excluded_{YEAR}", TONNES, year_before),
+        positive_change(TONNES, year_before).alias(f"vs_{PREVIOUS_YEAR}_pct"),
+        F.col("change").alias("vs_baseline_pct"),
+        F.col(ALLOCATION).alias("allocated_t"),
         percent(allocated, emitted).alias("coverage_pct"),
         (allocated - emitted).alias("balance_t"),
         trajectory().alias("trajectory"),
@@ -111,7 +114,7 @@ def build_site_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if has_input(spark, data_dir, "region_shapes"):
         sites = with_region(sites, read_input(spark, data_dir, "region_shapes"))
     table = site_table(sites)
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         write_csv(table, f"{folder}/site_table")
     return table
 
@@ -120,7 +123,7 @@ def build_point_features(spark: SparkSession, data_dir: str, out_dir: str | None
     """Publish one GeoJSON point per emitter, with a relative size and a clamped change for drawing."""
     table = site_columns(_with_blanks(emitters(load_sites(spark, data_dir))))
     features = point_features(materialize(table.select("id", "lon", "lat", "name", "holder", "country", MT, "chg")))
-    with CommitFolder(spark, output_folder(spark, out_dir)).writing() as folder:
+    with publishing(spark, out_dir) as folder:
         write_points(features, f"{folder}/point_features", POINT_PROPERTIES)
     return read_points(spark, f"{folder}/point_features", features.select(*POINT_PROPERTIES).schema)
 
@@ -131,8 +134,9 @@ def site_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_blanks(sites: DataFrame) -> DataFrame:
-    blanks = {"nuts2": "string", "rank": "bigint"}
-    return sites.withColumns({name: F.lit(None).cast(kind) for name, kind in blanks.items() if name not in sites.columns})
+    """Stand in nulls for a region and a rank that have not been worked out."""
+    blanks = {"nuts2": F.expr("string(null)"), "rank": F.expr("bigint(null)")}
+    return sites.withColumns({name: blank for name, blank in blanks.items() if name not in sites.columns})
 
 
 def _declared_first_year() -> Column:

@@ -25,7 +25,8 @@ WITH wide AS (
 SELECT id, installation_name AS name, holder, holder_lei AS lei, country, nuts2, city, postal_code,
     activity_type AS activity, activity_type_code AS activity_code, nace_actividad AS nace,
     permit_identifier AS permit_id, sector, status, rank,
-    try_cast(round(CASE WHEN regexp_full_match(year_of_first_emissions, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+    try_cast(round(CASE
+        WHEN regexp_full_match(year_of_first_emissions, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
         AND isfinite(try_cast(year_of_first_emissions AS DOUBLE)) THEN try_cast(year_of_first_emissions AS DOUBLE) END)
         AS INTEGER) AS first_year,
     last_year, revoked_year, n_positive AS n_years,

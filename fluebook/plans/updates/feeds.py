@@ -1,5 +1,7 @@
 """The rules of the two change feeds. Both may repeat rows and deliver them in any order."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,10 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def in_batches(feed: DataFrame, time: str, n_batches: int) -> list[DataFrame]:
     """Cut a stored feed into consecutive periods of equal length. Together they hold every row."""
-    moment = F.unix_micros(time)
-    first, last = (value or 0 for value in feed.select(F.min(moment), F.max(moment)).first())
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * index // n_batches)) for index in range(n_batches + 1)]
-    return [feed.where((F.col(time) >= start) & (F.col(time) < stop)) for start, stop in zip(cuts, cuts[1:], strict=False)]
+    moment = F.col(time)
+    first, last = feed.select(F.unix_micros(F.min(moment)), F.unix_micros(F.max(moment))).first()
+    if first is None:
+        return [feed] * n_batches
+    cuts = [first + (last + 1 - first) * index // n_batches for index in range(n_batches + 1)]
+    periods = pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)
+    return [feed.where((moment >= start) & (moment < stop)) for start, stop in periods]

@@ -38,12 +38,13 @@ class StoredReports:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = SCHEMAS["report_filings"]
-        self.table = KeyedTable(spark, f"{path}/reports", schema, REPORT_KEY, FILING_ORDER, partition_by=["period_year"])
+        self.table = KeyedTable(spark, f"{path}/reports", schema, REPORT_KEY, FILING_ORDER, ["period_year"])
         self.quarantine = BatchTable(spark, f"{path}/quarantine", extended(schema, "verdict string"))
 
     def apply(self, filings: DataFrame, batch: str) -> None:
         """Apply a batch of filings. Each replaces all rows of its report, or deletes them if withdrawn."""
-        self.quarantine.append(filings.withColumn("verdict", filing_verdict()).where(F.col("verdict") != ACCEPTED), batch)
+        invalid = filings.withColumn("verdict", filing_verdict()).where(F.col("verdict") != ACCEPTED)
+        self.quarantine.append(invalid.distinct(), batch)
         self.table.upsert(current_filings(filings).hint("rebalance", "period_year"), batch, deleted=F.col("withdrawn"))
 
     def read(self) -> DataFrame:
@@ -51,22 +52,26 @@ class StoredReports:
         return self.table.read().select(*YEARLY_COLUMNS, "filing_id")
 
 
-def merge_register_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def merge_register_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Store the register snapshot, bring it up to date from the update feed, and return it."""
     register, updates = read_inputs(spark, data_dir, "installations", "register_updates")
     stored = StoredRegister(spark, f"{output_folder(spark, out_dir)}/register")
-    stored.table.start_from(lambda: register)
+    stored.table.start_from(register)
     delivery = input_fingerprint(spark, data_dir, "register_updates")
     for index, batch in enumerate(in_batches(updates, "changed_at", n_batches), start=1):
         stored.apply(batch, f"{delivery}-{index}-of-{n_batches}")
     return stored.read()
 
 
-def merge_report_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def merge_report_filings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Store the yearly reports, merge late and corrected filings into them, and return them."""
     yearly, filings = read_inputs(spark, data_dir, "installation_years", "report_filings")
     stored = StoredReports(spark, output_folder(spark, out_dir))
-    stored.table.start_from(lambda: yearly)
+    stored.table.start_from(yearly)
     delivery = input_fingerprint(spark, data_dir, "report_filings")
     for index, batch in enumerate(in_batches(filings, "received_at", n_batches), start=1):
         stored.apply(batch, f"{delivery}-{index}-of-{n_batches}")

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import materialize, measure, output_folder
+from fluebook.operators.lineage import Measured, materialize, measure, output_folder
 from fluebook.plans.quality.checks import enforce, reporting_failure
 from fluebook.plans.sites.extract import extract_checks, extract_table
 from fluebook.plans.sites.profile import TONNES, site_profiles
 from fluebook.plans.updates.feeds import NOT_REMOVED, NOT_WITHDRAWN, current_filings, latest_updates
 from fluebook.scheme import PREVIOUS_YEAR, YEAR
-from fluebook.sources.inputs import input_fingerprint, read_inputs
+from fluebook.sources.inputs import SNAPSHOT_TABLES, input_fingerprint, read_inputs
 from fluebook.sources.schemas import INSTALLATION_KEY, REGISTER_COLUMNS, REPORT_KEY, YEARLY_COLUMNS
 from fluebook.sources.tables import KeyedTable
 
-_SNAPSHOT = ("installations", "installation_years")
 _FEEDS = ("register_updates", "report_filings")
 
 # The extract columns that are compared between snapshots, and the profile column behind each.
@@ -37,7 +36,7 @@ _COMPARED = {
 class Affected:
     """The ids that the feeds touch, and the profiles of those that are sites before and after."""
 
-    ids: DataFrame
+    ids: Measured
     before: DataFrame
     after: DataFrame
 
@@ -57,7 +56,7 @@ def affected_sites(register: DataFrame, yearly: DataFrame, updates: DataFrame, f
     old_rows = lookup_join(yearly, keys, INSTALLATION_KEY, "left_semi")
     not_refiled = lookup_join(old_rows, refiled.select(REPORT_KEY), REPORT_KEY, "left_anti")
     new_rows = not_refiled.unionByName(refiled.where(NOT_WITHDRAWN).select(YEARLY_COLUMNS))
-    return Affected(ids.frame, site_profiles(old_entries, old_rows), site_profiles(new_entries, new_rows))
+    return Affected(ids, site_profiles(old_entries, old_rows), site_profiles(new_entries, new_rows))
 
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -86,18 +85,19 @@ def refresh_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The refreshed rows are checked first. If a check fails, that is logged, the stored extract stays
     as it was, and the rows are only returned.
     """
-    register, yearly, updates, filings = read_inputs(spark, data_dir, *_SNAPSHOT, *_FEEDS)
+    register, yearly, updates, filings = read_inputs(spark, data_dir, *SNAPSHOT_TABLES, *_FEEDS)
     first = extract_table(site_profiles(register, yearly))
     stored = KeyedTable(spark, f"{output_folder(spark, out_dir)}/extract", first.schema, ["installation_id"])
-    stored.start_from(lambda: first)
+    stored.start_from(first)
     delivery = input_fingerprint(spark, data_dir, *_FEEDS)
     if stored.has(delivery):
         return stored.read()
 
     affected = affected_sites(register, yearly, updates, filings)
-    changes = materialize(affected.ids.join(extract_table(affected.after), "installation_id", "left"))
+    changes = materialize(affected.ids.frame.join(extract_table(affected.after), "installation_id", "left"))
     no_site = F.isnull("lat")
-    refreshed = lookup_join(stored.read(), affected.ids, ["installation_id"], "left_anti").unionByName(changes.where(~no_site))
+    untouched = lookup_join(stored.read(), affected.ids, ["installation_id"], "left_anti")
+    refreshed = untouched.unionByName(changes.where(~no_site))
     with reporting_failure(spark):
         enforce(extract_checks(refreshed))
         stored.upsert(changes, delivery, deleted=no_site)
@@ -106,5 +106,5 @@ def refresh_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what changed for each site between the published snapshot and the refreshed one."""
-    affected = affected_sites(*read_inputs(spark, data_dir, *_SNAPSHOT, *_FEEDS))
+    affected = affected_sites(*read_inputs(spark, data_dir, *SNAPSHOT_TABLES, *_FEEDS))
     return differences(affected.before, affected.after)

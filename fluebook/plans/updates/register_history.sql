@@ -6,7 +6,8 @@ WITH states AS (
 ), opening AS (
     SELECT *, [account_holder_name, activity_type_code, permit_revocation_date, removed::VARCHAR] AS tracked
     FROM states
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY installation_id ORDER BY changed_at NULLS FIRST, update_id)
+    QUALIFY tracked IS DISTINCT FROM lag(tracked)
+        OVER (PARTITION BY installation_id ORDER BY changed_at NULLS FIRST, update_id)
 )
 SELECT installation_id, (row_number() OVER entry)::INTEGER AS version, update_id,
     changed_at AS valid_from, lead(changed_at) OVER entry AS valid_to,

@@ -17,7 +17,8 @@ WITH numbered AS (
         WHEN array_to_string(fields, ',') <> line OR len(fields) <> len(header) THEN 'field_count'
         WHEN lower(cells[6]) NOT IN ('true', 'false') OR cells[3] IS NOT NULL AND try_cast(cells[3] AS INTEGER) IS NULL
             OR len(list_filter(cells[2:5], lambda cell: cell IS NOT NULL
-                AND (NOT regexp_full_match(cell, '[+-]?[0-9]+') OR try_cast(cell AS BIGINT) IS NULL))) > 0 THEN 'bad_value'
+                AND (NOT regexp_full_match(cell, '[+-]?[0-9]+') OR try_cast(cell AS BIGINT) IS NULL))) > 0
+            THEN 'bad_value'
         WHEN cells[1] || cells[2] || cells[3] IS NULL THEN 'missing_key'
     END AS problem, cells
     FROM picked

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import evaluated_once
+from fluebook.functions.columns import evaluated_once, named
 from fluebook.functions.labels import first_match
 from fluebook.functions.numbers import reported, whole_number
 from fluebook.functions.text import non_blank
@@ -11,12 +11,14 @@ from fluebook.operators.lineage import materialize, measure, output_folder
 from fluebook.sources.commits import CommitFolder
 from fluebook.sources.csv_files import csv_fields, text_lines, unquoted
 from fluebook.sources.inputs import read_input
-from fluebook.sources.schemas import REPORT_KEY, SCHEMAS, YEARLY_COLUMNS
+from fluebook.sources.schemas import AMOUNT_COLUMNS, REPORT_KEY, SCHEMAS, YEARLY_COLUMNS, as_schema
 from fluebook.sources.tables import read_parts
 
 REQUIRED_HEADERS = [column.upper() for column in YEARLY_COLUMNS]
 
+_FILE = "file_name string, accepted boolean, missing_columns array<string>, data_lines bigint"
 _LINE = ["file_name", "line_no"]
+_NUMBERS = ["installation_identifier", "period_year", *AMOUNT_COLUMNS]
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -35,23 +37,11 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 
 def parse_lines(inspected: DataFrame) -> DataFrame:
-    """One row per data line of the accepted files: its raw text, and either its values or its ``problem``.
-
-    Lines are dealt out to all tasks before they are parsed, so one huge file holds up nothing.
-    """
-    positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in REQUIRED_HEADERS)
-    lines = (
-        inspected.where("accepted")
-        .select("file_name", "lines", evaluated_once(F.expr(f"struct(size(header) AS width, array({positions}) AS at)")).alias("layout"))
-        .selectExpr("file_name", "layout", "posexplode(lines) AS (index, raw_text)")
-        .where("index > 0 AND raw_text != ''")
-        .repartition("file_name", "index")
-        .select("*", F.expr("index + 1 AS line_no"), evaluated_once(csv_fields("raw_text")).alias("fields"))
-    )
-    cells = [non_blank(unquoted(F.expr(f"get(fields, layout.at[{i}])"))).alias(name) for i, name in enumerate(YEARLY_COLUMNS)]
+    """One row per data line of the accepted files: its raw text, and either its values or its ``problem``."""
+    types = {field.name: field.dataType for field in SCHEMAS["installation_years"]}
     values = {
         "registry_code": F.col("text.registry_code"),
-        **{name: whole_number(f"text.{name}", SCHEMAS["installation_years"][name].dataType) for name in YEARLY_COLUMNS[1:-1]},
+        **{name: whole_number(f"text.{name}", types[name]) for name in _NUMBERS},
         "excluded": F.expr("CASE lower(text.excluded) WHEN 'true' THEN true WHEN 'false' THEN false END"),
     }
     problems = {
@@ -59,9 +49,14 @@ def parse_lines(inspected: DataFrame) -> DataFrame:
         "bad_value": F.expr(" OR ".join(f"text.{name} IS NOT NULL AND {name} IS NULL" for name in values)),
         "missing_key": F.expr(" OR ".join(f"{name} IS NULL" for name in REPORT_KEY)),
     }
-    judged = lines.withColumn("text", evaluated_once(F.struct(*cells))).withColumns(values).withColumn("problem", first_match(problems))
-    cleaned = judged.withColumns({amount: reported(amount) for amount in ("verified_emissions", "allocation")})
-    return cleaned.selectExpr(*_LINE, *[f"if(problem IS NULL, {name}, null) AS {name}" for name in values], "problem", "raw_text")
+    sound_values = named({name: f"if(problem IS NULL, {name}, null)" for name in values})
+    return (
+        _split_lines(inspected.where("accepted"))
+        .withColumns(values)
+        .withColumn("problem", first_match(problems))
+        .withColumns({amount: reported(amount) for amount in AMOUNT_COLUMNS})
+        .select(*_LINE, *sound_values, "problem", "raw_text")
+    )
 
 
 class ReportStore:
@@ -76,11 +71,12 @@ class ReportStore:
         if not unseen.n_rows:
             return
         lines = materialize(parse_lines(unseen.frame))
-        good = lines.where("problem IS NULL").drop("problem", "raw_text").hint("rebalance", "period_year")
+        good = lines.where("problem IS NULL").select(*_LINE, *YEARLY_COLUMNS)
+        bad = lines.where("problem IS NOT NULL").select(*_LINE, "raw_text", "problem")
         with self._loads.writing() as folder:
             good.write.partitionBy("period_year").parquet(f"{folder}/table=reports")
-            lines.where("problem IS NOT NULL").select(*_LINE, "raw_text", "problem").write.parquet(f"{folder}/table=quarantine")
-            unseen.frame.drop("lines", "header").write.parquet(f"{folder}/table=files")
+            bad.write.parquet(f"{folder}/table=quarantine")
+            unseen.frame.select(as_schema(_FILE).names).write.parquet(f"{folder}/table=files")
 
     def reports(self) -> DataFrame:
         """The good rows, each with the file and line that it came from."""
@@ -92,7 +88,7 @@ class ReportStore:
 
     def files(self) -> DataFrame:
         """Every file seen. The rejected ones have ``accepted`` false and name their missing columns."""
-        return self._read("files", "file_name string, accepted boolean, missing_columns array<string>, data_lines bigint")
+        return self._read("files", _FILE)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return read_parts(self._loads, [f"{load.path}/table={table}" for load in self._loads.commits()], schema)
@@ -100,7 +96,7 @@ class ReportStore:
 
 def check_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file for the required columns, and name all that are missing."""
-    return inspect_files(read_input(spark, data_dir, "report_files")).select("file_name", "accepted", "missing_columns", "data_lines")
+    return inspect_files(read_input(spark, data_dir, "report_files")).select(as_schema(_FILE).names)
 
 
 def ingest_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,3 +104,21 @@ def ingest_report_files(spark: SparkSession, data_dir: str, out_dir: str | None
     store = ReportStore(spark, output_folder(spark, out_dir))
     store.load(read_input(spark, data_dir, "report_files"))
     return store.reports().unionByName(store.quarantine().drop("raw_text"), allowMissingColumns=True)
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Each non-empty data line with its ``fields``, and the ``text`` under each required header.
+
+    Lines are dealt out to all tasks before they are split, so one huge file holds up nothing.
+    """
+    places = ", ".join(f"int(array_position(header, '{name.upper()}')) - 1 AS {name}" for name in YEARLY_COLUMNS)
+    cells = {name: non_blank(unquoted(F.get("fields", F.col(f"layout.{name}")))) for name in YEARLY_COLUMNS}
+    return (
+        files.withColumn("layout", evaluated_once(F.expr(f"struct(size(header) AS width, {places})")))
+        .selectExpr("file_name", "layout", "posexplode(lines) AS (index, raw_text)")
+        .where("index > 0 AND raw_text != ''")
+        .withColumn("line_no", F.col("index") + 1)
+        .repartition(*_LINE)
+        .withColumn("fields", evaluated_once(csv_fields("raw_text")))
+        .withColumn("text", evaluated_once(F.struct(*named(cells))))
+    )

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import differs, exprs
+from fluebook.functions.columns import differs, named
 from fluebook.functions.numbers import reported
 from fluebook.functions.times import utc_date
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import measure, output_folder
+from fluebook.operators.lineage import output_folder
 from fluebook.operators.ranking import number_rows, with_previous
+from fluebook.plans.sites.figures import total
 from fluebook.plans.sites.profile import TONNES, load_sites
 from fluebook.plans.updates.feeds import FILING_ORDER, NOT_WITHDRAWN, UPDATE_ORDER, valid_filings
 from fluebook.scheme import YEAR
@@ -23,9 +24,9 @@ TRACKED = ["account_holder_name", "activity_type_code", "permit_revocation_date"
 # From the month of the snapshot to the end of the correction season.
 RESTATEMENT_MONTHS = tuple(f"{YEAR + 1}-{month:02d}" for month in range(5, 12))
 
-_TRACKED_TYPES = "account_holder_name string, activity_type_code string, permit_revocation_date string, removed boolean"
-_STATE = f"installation_id string, update_id bigint, changed_at timestamp, {_TRACKED_TYPES}"
-_VERSION = f"installation_id string, version int, update_id bigint, valid_from timestamp, valid_to timestamp, {_TRACKED_TYPES}"
+_ENTRY = """installation_id string, update_id bigint, account_holder_name string, activity_type_code string,
+    permit_revocation_date string, removed boolean"""
+_VERSION_COLUMNS = ["installation_id", "version", "update_id", "valid_from", "valid_to", *TRACKED]
 
 
 def dated_versions(states: DataFrame) -> DataFrame:
@@ -50,12 +51,13 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._updates = BatchTable(spark, f"{path}/updates", _STATE)
-        self._versions = KeyedTable(spark, f"{path}/versions", _VERSION, ["installation_id", "version"])
+        version = f"{_ENTRY}, version int, valid_from timestamp, valid_to timestamp"
+        self._versions = KeyedTable(spark, f"{path}/versions", version, ["installation_id", "version"])
+        self._updates = BatchTable(spark, f"{path}/updates", f"{_ENTRY}, changed_at timestamp")
 
     def start_from(self, register: DataFrame) -> None:
         """Give every entry of the snapshot its first version, if the history is new."""
-        self._versions.start_from(lambda: register.selectExpr("installation_id", "1 AS version", *TRACKED[:-1], "false AS removed"))
+        self._versions.start_from(register.withColumns({"version": F.lit(1), "removed": F.lit(False)}))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         """Redo the versions of the installations in a batch. A further state never makes them fewer."""
@@ -64,35 +66,38 @@ class StoredHistory:
         self._updates.append(updates.withColumn("removed", F.expr("removed IS TRUE")), batch)
         logged = self._updates.read()
         first_states = self._versions.snapshot().withColumnRenamed("valid_from", "changed_at").select(logged.columns)
-        touched = measure(updates.select("installation_id").distinct())
+        touched = updates.select("installation_id").distinct()
         states = lookup_join(first_states.union(logged), touched, ["installation_id"], "left_semi").distinct()
         self._versions.upsert(dated_versions(states), batch)
 
     def read(self) -> DataFrame:
         """All versions of all installations."""
-        return self._versions.read()
+        return self._versions.read().select(_VERSION_COLUMNS)
 
 
 def monthly_restatements(sites: DataFrame, filings: DataFrame, months: Sequence[str] = RESTATEMENT_MONTHS) -> DataFrame:
     """Each country's total for the current year, counting the filings received by the end of each UTC month."""
-    received = valid_filings(filings.where(F.col("period_year") == YEAR)).select(
-        *INSTALLATION_KEY,
-        F.trunc(utc_date("received_at"), "month").alias("month"),
-        F.struct(*FILING_ORDER, F.when(F.expr(NOT_WITHDRAWN), reported("verified_emissions")).alias("tonnes")).alias("filing"),
-    )
-    known = [f"max(filing) FILTER (WHERE month <= DATE '{month}-01') AS known_{index}" for index, month in enumerate(months)]
-    values = ", ".join(f"'{month}', if(known_{index} IS NULL, {TONNES}, known_{index}.tonnes)" for index, month in enumerate(months))
-    figures = exprs(
-        f"coalesce(sum(value), 0) AS {TONNES}",
-        "count_if(value > 0) AS n_emitting",
-        "count_if(NOT value <=> published) AS n_restated",
-        "coalesce(sum(value), 0) - coalesce(sum(published), 0) AS delta_t",
+    filed_tonnes = F.when(F.expr(NOT_WITHDRAWN), reported("verified_emissions"))
+    known_by_month = (
+        valid_filings(filings.where(F.col("period_year") == YEAR))
+        .withColumn("received", F.trunc(utc_date("received_at"), "month"))
+        .withColumn("filing", F.struct(*FILING_ORDER, filed_tonnes.alias("tonnes")))
+        .groupBy(INSTALLATION_KEY)
+        .agg(*named({month: f"max(filing) FILTER (WHERE received <= DATE '{month}-01')" for month in months}))
     )
+    values = named({month: f"if(`{month}` IS NULL, published, `{month}`.tonnes)" for month in months})
+    figures = {
+        TONNES: total("value"),
+        "n_emitting": "count_if(value > 0)",
+        "n_restated": F.count_if(differs("value", "published")),
+        "delta_t": total("value") - total("published"),
+    }
     return (
-        sites.join(received.groupBy(INSTALLATION_KEY).agg(*exprs(*known)), INSTALLATION_KEY, "left")
-        .selectExpr("country", f"{TONNES} AS published", f"stack({len(months)}, {values}) AS (month, value)")
+        sites.withColumnRenamed(TONNES, "published")
+        .join(known_by_month, INSTALLATION_KEY, "left")
+        .unpivot(["country", "published"], values, "month", "value")
         .groupBy("country", "month")
-        .agg(*figures)
+        .agg(*named(figures))
     )
 
 
@@ -110,4 +115,5 @@ def register_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def restated_totals(spark: SparkSession, data_dir: str, months: Sequence[str] = RESTATEMENT_MONTHS) -> DataFrame:
     """Show each country's total as it was known at each month's end, while corrections came in."""
-    return monthly_restatements(load_sites(spark, data_dir, [YEAR]), read_input(spark, data_dir, "report_filings"), months)
+    filings = read_input(spark, data_dir, "report_filings")
+    return monthly_restatements(load_sites(spark, data_dir, [YEAR]), filings, months)

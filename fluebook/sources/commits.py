@@ -7,13 +7,14 @@ output readable, and a reader is never cut off. Each folder has one writer at a
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from fluebook.errors import InputError
-from fluebook.sources import files
+from fluebook.operators.lineage import output_folder
+from fluebook.sources.files import children, exists, touch
 
 # Folders are named like partitions, so that Spark shows a row's commit as a column that sorts by age.
 COMMIT_COLUMN = "commit"
@@ -34,11 +35,12 @@ class CommitFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._known_finished: set[Commit] = set()
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
         begun = [Commit(name.split(".", 2)[2], f"{self.path}/{name}") for name in self._names()]
-        return [commit for commit in begun if files.exists(self.spark, f"{commit.path}/{_MARKER}")]
+        return [commit for commit in begun if self._is_finished(commit)]
 
     def find(self, label: str) -> Commit | None:
         """The newest finished commit with this label."""
@@ -52,7 +54,7 @@ class CommitFolder:
 
     def finish(self, commit: Commit) -> None:
         """Make a commit visible."""
-        files.touch(self.spark, f"{commit.path}/{_MARKER}")
+        touch(self.spark, f"{commit.path}/{_MARKER}")
 
     @contextmanager
     def writing(self, label: str = "run") -> Iterator[str]:
@@ -61,8 +63,18 @@ class CommitFolder:
         yield commit.path
         self.finish(commit)
 
+    def _is_finished(self, commit: Commit) -> bool:
+        if commit not in self._known_finished and exists(self.spark, f"{commit.path}/{_MARKER}"):
+            self._known_finished.add(commit)
+        return commit in self._known_finished
+
     def _names(self) -> list[str]:
-        return [name for name in files.children(self.spark, self.path) if name.startswith(f"{COMMIT_COLUMN}=")]
+        return [name for name in children(self.spark, self.path) if name.startswith(f"{COMMIT_COLUMN}=")]
+
+
+def publishing(spark: SparkSession, out_dir: str | None) -> AbstractContextManager[str]:
+    """Give the folder for a job's new output, and make it current unless the block raises."""
+    return CommitFolder(spark, output_folder(spark, out_dir)).writing()
 
 
 def published(spark: SparkSession, out_dir: str) -> str:

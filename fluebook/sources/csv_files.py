@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluebook.functions.columns import ColumnOrName, as_column
-from fluebook.sources import files
+from fluebook.sources.files import exists
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 def read_optional_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Like :func:`read_csv`, but a missing file is an empty table."""
-    return read_csv(spark, path, schema) if files.exists(spark, path) else spark.createDataFrame([], schema)
+    return read_csv(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Nested JSON documents, assembled from tables by Spark."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,17 +51,16 @@ def write_long_document(
     The list is never gathered into one row: each item is a line. Beyond ``lines_per_file`` the text
     continues in further files, which make up the document when read in the order of their names.
     """
-    text = F.to_json(F.struct("*"), _KEEP_NULLS)
-    opening = F.concat(F.regexp_replace(text, r"\}\z", ""), F.lit(f',"{name}":['))
-    listed = measure(items.select(F.col(order).cast("double").alias("place"), text.alias("text")))
-    first_place = listed.frame.select(F.min("place")).scalar()
-    lines = (
-        document.select(F.lit(float("-inf")).alias("place"), opening.alias("text"))
-        .union(listed.frame.select("place", F.concat(F.when(F.col("place") > first_place, ",").otherwise(" "), "text")))
-        .union(document.sparkSession.range(1).select(F.lit(float("inf")), F.lit("]}")))
-    )
+    row_text = F.to_json(F.struct("*"), _KEEP_NULLS)
+    listed = measure(items.select(F.col(order).cast("double").alias("place"), row_text.alias("text")))
+    is_first = F.col("place") == listed.frame.select(F.min("place")).scalar()
+
+    body = listed.frame.withColumn("text", F.concat(F.when(is_first, " ").otherwise(","), "text"))
+    opening = document.select(F.lit(-math.inf), F.regexp_replace(row_text, r"\}\z", f',"{name}":['))
+    closing = document.sparkSession.range(1, numPartitions=1).select(F.lit(math.inf), F.lit("]}"))
     n_files = listed.n_rows // lines_per_file + 1
-    lines.repartitionByRange(n_files, "place").sortWithinPartitions("place").select("text").write.text(path)
+    lines = body.union(opening).union(closing).repartitionByRange(n_files, "place").sortWithinPartitions("place")
+    lines.select("text").write.text(path)
 
 
 def read_long_document(
@@ -68,6 +68,10 @@ def read_long_document(
 ) -> tuple[DataFrame, DataFrame]:
     """Read back the one-row document and the list that :func:`write_long_document` wrote."""
     lines = spark.read.text(path)
-    opening = lines.where("startswith(value, '{')").select(F.from_json(F.expr("value || ']}'"), document).alias("row"))
-    items = lines.where("left(value, 1) IN (' ', ',')").select(F.from_json(F.expr("substr(value, 2)"), item).alias("row"))
-    return opening.select(F.inline(F.array("row"))), items.select(F.inline(F.array("row")))
+
+    def parsed(is_wanted: str, json_text: str, schema: T.StructType) -> DataFrame:
+        return lines.where(is_wanted).select(F.inline(F.array(F.from_json(F.expr(json_text), schema))))
+
+    opening = parsed("startswith(value, '{')", "value || ']}'", document)
+    items = parsed("left(value, 1) IN (' ', ',')", "substr(value, 2)", item)
+    return opening, items

@@ -33,7 +33,8 @@ def touch(spark: SparkSession, path: str) -> None:
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short text that changes whenever a file under the paths is added, removed or rewritten."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listing.select(F.expr("lower(hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)))")).first()[0]
+    combined = listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return combined.to_bytes(8, signed=True).hex()
 
 
 def _resolve(spark: SparkSession, path: str):

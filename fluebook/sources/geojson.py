@@ -11,7 +11,7 @@ from fluebook.functions.columns import evaluated_once
 _FEATURE_COLLECTION = """features array<struct<
     properties: struct<NUTS_ID: string, NAME_LATN: string, CNTR_CODE: string>, geometry: string>>"""
 
-_POLYGON = "array<array<array<double>>>"
+_MULTI_POLYGON = "array<array<array<array<double>>>>"
 
 
 def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
@@ -30,21 +30,22 @@ def with_polygons(shapes: DataFrame, geometry: str) -> DataFrame:
 
     A Polygon becomes one part. Any other type, and unreadable text, gives null.
     """
-
-    def parsed(coordinates: str) -> str:
-        return f"from_json({geometry}, 'coordinates {coordinates}, _corrupt_record string')"
-
-    as_parts = f"transform(array({parsed(_POLYGON)}), g -> struct(array(g.coordinates) AS coordinates, g._corrupt_record))[0]"
-    either = f"""transform(array(get_json_object({geometry}, '$.type')), kind -> CASE kind
-        WHEN 'Polygon' THEN {as_parts} WHEN 'MultiPolygon' THEN {parsed(f"array<{_POLYGON}>")} END)[0]"""
+    # How deeply the coordinates nest depends on the type, so they are first read as text.
+    outer = F.from_json(geometry, "type string, coordinates string, _corrupt_record string")
+    parts_text = F.expr("""CASE
+        WHEN _outer._corrupt_record IS NOT NULL THEN null
+        WHEN _outer.type = 'Polygon' THEN '[' || _outer.coordinates || ']'
+        WHEN _outer.type = 'MultiPolygon' THEN _outer.coordinates
+    END""")
     is_position = "abs(get(p, 0)) < double('inf') AND abs(get(p, 1)) < double('inf')"
-    sound = f"_parsed._corrupt_record IS NULL AND forall(flatten(flatten(_parsed.coordinates)), p -> {is_position})"
-    typed = """transform(_parsed.coordinates, part -> transform(part, ring ->
-        transform(ring, p -> struct(get(p, 0) AS lon, get(p, 1) AS lat))))"""
+    polygons = F.expr(f"""CASE WHEN forall(flatten(flatten(_parts)), p -> {is_position}) THEN
+        transform(_parts, part -> transform(part, ring -> transform(ring, p -> struct(p[0] AS lon, p[1] AS lat))))
+    END""")
     return (
-        shapes.withColumn("_parsed", evaluated_once(F.expr(either)))
-        .withColumn("polygons", evaluated_once(F.expr(f"if({sound}, {typed}, null)")))
-        .drop(geometry, "_parsed")
+        shapes.withColumn("_outer", evaluated_once(outer))
+        .withColumn("_parts", evaluated_once(F.from_json(parts_text, _MULTI_POLYGON)))
+        .withColumn("polygons", evaluated_once(polygons))
+        .drop(geometry, "_outer", "_parts")
     )
 
 

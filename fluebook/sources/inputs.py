@@ -9,12 +9,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from fluebook.errors import InputError
-from fluebook.sources import files
 from fluebook.sources.csv_files import read_csv_by_header
+from fluebook.sources.files import exists, fingerprint
 from fluebook.sources.geojson import read_feature_collection
 from fluebook.sources.jsonstat import read_json_folder
 from fluebook.sources.schemas import SCHEMAS
 
+SNAPSHOT_TABLES = ("installations", "installation_years")
+
 Reader = Callable[[SparkSession, str], DataFrame]
 
 _DOWNLOADED_FORMS: dict[str, dict[str, Reader]] = {
@@ -39,6 +41,11 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [_conformed(table, name) for name, table in tables.items()]
 
 
+def read_snapshot(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Open the register and its yearly reports."""
+    return read_inputs(spark, data_dir, *SNAPSHOT_TABLES)
+
+
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds this table, for inputs that a job can do without."""
     return _find(spark, data_dir, name) is not None
@@ -46,7 +53,7 @@ def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def input_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A short text that tells one delivery of these tables from another."""
-    return files.fingerprint(spark, [path for path, _ in _locate(spark, data_dir, names).values()])
+    return fingerprint(spark, [path for path, _ in _locate(spark, data_dir, names).values()])
 
 
 def missing_columns(table: DataFrame, required: Iterable[str]) -> list[str]:
@@ -58,7 +65,7 @@ def missing_columns(table: DataFrame, required: Iterable[str]) -> list[str]:
 def _find(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Reader] | None:
     forms = {f"{name}.parquet": _read_parquet, **_DOWNLOADED_FORMS.get(name, {})}
     paths = ((f"{data_dir}/{file_name}", read) for file_name, read in forms.items())
-    return next(((path, read) for path, read in paths if files.exists(spark, path)), None)
+    return next(((path, read) for path, read in paths if exists(spark, path)), None)
 
 
 def _locate(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, tuple[str, Reader]]:
@@ -77,4 +84,4 @@ def _conformed(table: DataFrame, name: str) -> DataFrame:
     if table.schema == SCHEMAS[name]:
         return table
     spelling = {column.lower(): column for column in table.columns}
-    return table.selectExpr(*[f"CAST({spelling[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in SCHEMAS[name]])
+    return table.select([table[spelling[field.name]].cast(field.dataType).alias(field.name) for field in SCHEMAS[name]])

@@ -16,7 +16,9 @@ _ONE_VALUE_PER_PLACE = """try_element_at(id, -1) = 'time' AND size(id) = size(si
 def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.json`` file of a folder: ``file_name`` and its whole ``json_text``."""
     documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    return documents.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS json_text")
+    # Spark gives the name as part of a URI, in which a plus sign is not a space.
+    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return documents.selectExpr(file_name, "value AS json_text")
 
 
 def parse_documents(files: DataFrame) -> DataFrame:

@@ -71,6 +71,7 @@ SCHEMAS = {
 
 REGISTER_COLUMNS = list(_REGISTER_ENTRY)
 YEARLY_COLUMNS = list(_YEARLY_REPORT)
+AMOUNT_COLUMNS = ["verified_emissions", "allocation"]
 
 # The bare identifier repeats across registries, so an installation is named by the pair.
 INSTALLATION_KEY = ["registry_code", "installation_identifier"]

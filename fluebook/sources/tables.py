@@ -1,6 +1,6 @@
 """Parquet tables that take their rows in named batches, each at most once and all or nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,7 +66,8 @@ class BatchTable:
 
     def read_batches(self, batches: Sequence[Commit]) -> DataFrame:
         """The rows of some batches, each with the commit that it came in."""
-        return read_parts(self._folder, [batch.path for batch in batches], extended(self._schema, f"{COMMIT_COLUMN} string"))
+        schema = extended(self._schema, f"{COMMIT_COLUMN} string")
+        return read_parts(self._folder, [batch.path for batch in batches], schema)
 
 
 class KeyedTable:
@@ -95,10 +96,10 @@ class KeyedTable:
         """Whether a batch of this name was applied."""
         return self._log.has(batch)
 
-    def start_from(self, snapshot: Callable[[], DataFrame]) -> None:
+    def start_from(self, snapshot: DataFrame) -> None:
         """Store the first rows, if the table is new. They may repeat a key and lack columns."""
         if not self._log.batches():
-            self._log.append(self._log.read().unionByName(snapshot(), allowMissingColumns=True), _SNAPSHOT)
+            self._log.append(self._log.read().unionByName(snapshot, allowMissingColumns=True), _SNAPSHOT)
 
     def upsert(self, changes: DataFrame, batch: str, deleted: Column | bool = False) -> None:
         """Replace all rows of each key by its change, or remove them where ``deleted`` is true.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fluebook.functions.columns import named
 from fluebook.functions.numbers import percent_change
 from fluebook.functions.times import micros, whole_spans
 from fluebook.operators.joins import lookup_join
@@ -45,21 +46,25 @@ class RevisionAlerts(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         filings = valid_filings(self.read(FILINGS)).where(_STATES_EMISSIONS).dropDuplicates(["filing_id"])
-        return each_batch(filings.selectExpr(*REPORT_KEY, *FILING_ORDER, "verified_emissions AS filed_t"), "append", self._store)
+        amounts = filings.selectExpr(*REPORT_KEY, *FILING_ORDER, "verified_emissions AS filed_t")
+        return each_batch(amounts, "append", self._store)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _store(self, arrived: DataFrame, batch: str) -> None:
-        earlier = lookup_join(self._seen.read(before=batch), arrived.select(REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
+        touched = arrived.select(REPORT_KEY).distinct()
+        earlier = lookup_join(self._seen.read(before=batch), touched, REPORT_KEY, "left_semi")
         filings = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        steps = with_previous(filings, REPORT_KEY, FILING_ORDER, ["filing_id", "filed_t", "is_new"]).selectExpr(
-            "*",
-            "previous.filing_id AS previous_filing_id",
-            "previous.filed_t AS previous_t",
-            f"100BD * abs(filed_t - previous.filed_t) >= {ALERT_PERCENT}BD * previous.filed_t AS is_large",
-        )
-        changes = steps.where("if(is_new, is_large, previous.is_new)").withColumn("change_pct", percent_change("filed_t", "previous_t"))
+        step = {
+            "previous_filing_id": "previous.filing_id",
+            "previous_t": "previous.filed_t",
+            "change_pct": percent_change("filed_t", "previous.filed_t"),
+            "is_large": f"100BD * abs(filed_t - previous.filed_t) >= {ALERT_PERCENT}BD * previous.filed_t",
+        }
+        steps = with_previous(filings, REPORT_KEY, FILING_ORDER, ["filing_id", "filed_t", "is_new"])
+        # A new filing matters if it raises an alert, and an old one if it now follows a new one.
+        changes = steps.select("*", *named(step)).where("if(is_new, is_large, previous.is_new)")
         self.alerts.upsert(changes, batch, deleted=~F.col("is_large"))
         self._seen.append(arrived, batch)
 

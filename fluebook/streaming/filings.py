@@ -1,20 +1,20 @@
 """The intake of filings: screening them, keeping the current one of each report, and monitoring the flow."""
 
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fluebook.functions.columns import exprs
+from fluebook.functions.columns import named
 from fluebook.functions.numbers import reported
 from fluebook.functions.times import micros, utc_date, whole_spans
 from fluebook.operators.joins import lookup_join
 from fluebook.operators.ranking import latest_per_key
 from fluebook.plans.updates.feeds import ACCEPTED, FILING_ORDER, filing_verdict, valid_filings
 from fluebook.sources.inputs import read_input
-from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY, SCHEMAS, extended
+from fluebook.sources.schemas import AMOUNT_COLUMNS, INSTALLATION_KEY, REPORT_KEY, SCHEMAS, extended
 from fluebook.sources.tables import BatchTable, KeyedTable
 from fluebook.streaming.jobs import FILINGS, StreamJob, each_batch
 
@@ -38,20 +38,22 @@ class FilingScreen(StreamJob):
         register = read_input(self.spark, self.data_dir, "installations").select(INSTALLATION_KEY)
 
         def store(filings: DataFrame, batch: str) -> None:
-            # The register is scanned for the batch's senders, so that it is never shuffled whole.
+            # A batch is far smaller than the register, so the register is first narrowed to its senders.
             senders = lookup_join(register, filings.select(INSTALLATION_KEY).distinct(), INSTALLATION_KEY, "left_semi")
             known = senders.distinct().withColumn("known", F.lit(True))
             screened = lookup_join(filings, known, INSTALLATION_KEY, "left").fillna({"known": False})
             self.accepted.append(screened.where(F.col("verdict") == ACCEPTED), batch)
             self.quarantine.append(screened.where(F.col("verdict") != ACCEPTED), batch)
 
-        return each_batch(self.read(FILINGS).dropDuplicates(["filing_id"]).withColumn("verdict", filing_verdict()), "append", store)
+        judged = self.read(FILINGS).dropDuplicates(["filing_id"]).withColumn("verdict", filing_verdict())
+        return each_batch(judged, "append", store)
 
     def result(self) -> DataFrame:
         return self.accepted.read().union(self.quarantine.read()).select("filing_id", *REPORT_KEY, "verdict", "known")
 
     def _table(self, name: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", extended(SCHEMAS[FILINGS], "verdict string, known boolean"))
+        schema = extended(SCHEMAS[FILINGS], "verdict string, known boolean")
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
 
 
 class CurrentReports(StreamJob):
@@ -67,8 +69,8 @@ class CurrentReports(StreamJob):
     def writer(self) -> DataStreamWriter:
         filings = valid_filings(self.read(FILINGS)).dropDuplicates(["filing_id"]).drop("received_at")
         current = latest_per_key(filings, REPORT_KEY, FILING_ORDER, F.count("*").alias("n_filings"))
-        cleaned = current.withColumns({amount: reported(amount) for amount in ("verified_emissions", "allocation")})
-        return each_batch(cleaned, "update", lambda rows, batch: self.table.upsert(rows, batch, deleted=F.col("withdrawn")))
+        cleaned = current.withColumns({amount: reported(amount) for amount in AMOUNT_COLUMNS})
+        return each_batch(cleaned, "update", partial(self.table.upsert, deleted=F.col("withdrawn")))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -89,19 +91,19 @@ class DailyFilings(StreamJob):
         dated = self.read(FILINGS).withColumns({"filed_on": utc_date("filed_at"), "delay": delay})
         # A stream cannot count distinct values. So each row stands once for its filing and once for
         # its sender, and only the first of either kind gets through to be counted.
-        sightings = dated.selectExpr("*", "stack(2, true, filing_id, false, installation_identifier) AS (is_filing, id)")
+        roles = "stack(2, true, filing_id, false, installation_identifier) AS (is_filing, id)"
+        figures = {
+            "n_filings": "count_if(is_filing)",
+            "n_installations": "count_if(NOT is_filing)",
+            "n_withdrawn": "count_if(is_filing AND withdrawn)",
+            "n_late": f"count_if(is_filing AND delay > {micros(LATE_AFTER)})",
+            "max_delay_s": F.max(whole_spans(F.col("delay"), timedelta(seconds=1))),
+        }
         days = (
-            sightings.dropDuplicates(["registry_code", "filed_on", "is_filing", "id"])
+            dated.selectExpr("*", roles)
+            .dropDuplicates(["registry_code", "filed_on", "is_filing", "id"])
             .groupBy("registry_code", "filed_on")
-            .agg(
-                *exprs(
-                    "count_if(is_filing) AS n_filings",
-                    "count_if(NOT is_filing) AS n_installations",
-                    "count_if(is_filing AND withdrawn) AS n_withdrawn",
-                    f"count_if(is_filing AND delay > {micros(LATE_AFTER)}) AS n_late",
-                ),
-                F.max(whole_spans(F.col("delay"), timedelta(seconds=1))).alias("max_delay_s"),
-            )
+            .agg(*named(figures))
         )
         return each_batch(days, "update", self.table.upsert)
 

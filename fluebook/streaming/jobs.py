@@ -1,14 +1,16 @@
 """What the streaming jobs share: inboxes, a checkpoint, and replaying a stored feed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fluebook.operators.lineage import materialize, output_folder
 from fluebook.plans.updates.feeds import in_batches
-from fluebook.sources import files
+from fluebook.sources.files import make_folder
 from fluebook.sources.inputs import read_inputs
 from fluebook.sources.schemas import SCHEMAS
 
@@ -17,6 +19,10 @@ FILINGS, UPDATES = "report_filings", "register_updates"
 # The column that best tells when a row of each feed arrived.
 _ARRIVAL = {FILINGS: "received_at", UPDATES: "changed_at"}
 
+_ROWS_PER_STATE_PARTITION = 20_000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = Lock()
+
 
 class StreamJob(ABC):
     """A job that reads Parquet files from ``<out_dir>/inbox/<feed>`` and keeps its tables in ``out_dir``.
@@ -45,27 +51,33 @@ class StreamJob(ABC):
 
     def read(self, feed: str) -> DataFrame:
         """A feed as a stream, with its declared schema."""
-        files.make_folder(self.spark, self.inbox(feed))
+        make_folder(self.spark, self.inbox(feed))
         reader = self.spark.readStream.schema(SCHEMAS[feed]).option("maxFilesPerTrigger", self._files_per_batch)
         return reader.parquet(self.inbox(feed))
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start, or resume from the checkpoint. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start, or resume from the checkpoint. ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        The first start fixes the number of ``state_partitions``; by default it is the session's number
+        of shuffle partitions.
+        """
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _shuffle_partitions(self.spark, state_partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process all files that have arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def replay(self, n_deliveries: int = 2) -> DataFrame:
         """Backfill from the feeds stored in ``data_dir``: deliver them period by period, resuming for each."""
-        stored = zip(self.feeds, read_inputs(self.spark, self.data_dir, *self.feeds), strict=True)
-        periods = {feed: in_batches(rows, _ARRIVAL[feed], n_deliveries) for feed, rows in stored}
+        stored = dict(zip(self.feeds, read_inputs(self.spark, self.data_dir, *self.feeds), strict=True))
+        periods = {feed: in_batches(rows, _ARRIVAL[feed], n_deliveries) for feed, rows in stored.items()}
+        state_partitions = _partitions_for(self.spark, sum(rows.count() for rows in stored.values()))
         for delivery in range(n_deliveries):
             for feed in self.feeds:
                 periods[feed][delivery].write.mode("append").parquet(self.inbox(feed))
-            self.catch_up()
+            self.catch_up(state_partitions)
         return self.result()
 
 
@@ -75,4 +87,25 @@ def each_batch(stream: DataFrame, mode: str, store: Callable[[DataFrame, str], N
     The batch is materialised first. So its state is updated exactly once, whether ``store`` reads it
     several times or skips it as done.
     """
-    return stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: store(materialize(rows), f"batch-{number}"))
+
+    def hand_over(rows: DataFrame, number: int) -> None:
+        store(materialize(rows), f"batch-{number}")
+
+    return stream.writeStream.outputMode(mode).foreachBatch(hand_over)
+
+
+def _partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's number of partitions, or fewer for a small feed: each writes files in every batch."""
+    return min(int(spark.conf.get(_PARTITIONS_SETTING)), n_rows // _ROWS_PER_STATE_PARTITION + 2)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
+    """Change the session's setting for as long as a query needs to copy it."""
+    with _SETTING_LOCK:
+        before = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, n_partitions or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, before)

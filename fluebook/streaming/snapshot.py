@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fluebook.functions.columns import differs, exprs
-from fluebook.operators.joins import lookup_join
+from fluebook.functions.columns import differs, named
+from fluebook.operators.joins import lookup_join, stacked
 from fluebook.operators.lineage import measure
 from fluebook.operators.ranking import latest_per_key
 from fluebook.plans.regions.assignment import RegionLocator
-from fluebook.plans.sites.profile import geocoded_sites, load_sites, per_year
-from fluebook.plans.updates.feeds import FILING_ORDER, NOT_REMOVED, NOT_WITHDRAWN, UPDATE_ORDER, latest_updates, valid_filings
+from fluebook.plans.sites.profile import geocoded_sites, load_sites, per_year, trajectory
+from fluebook.plans.updates.feeds import (
+    FILING_ORDER,
+    NOT_REMOVED,
+    NOT_WITHDRAWN,
+    UPDATE_ORDER,
+    latest_updates,
+    valid_filings,
+)
 from fluebook.scheme import TRAJECTORY_YEARS
 from fluebook.sources.inputs import read_input
 from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY
@@ -32,7 +39,8 @@ class SectorTotals(StreamJob):
     @cached_property
     def totals(self) -> BatchTable:
         """Every edition of the totals, starting with the snapshot's."""
-        return BatchTable(self.spark, f"{self.folder}/totals", "sector string, year int, " + ", ".join(f"{n} bigint" for n in _TOTALS))
+        schema = "sector string, year int, tonnes bigint, n_emitting bigint, n_refiled bigint"
+        return BatchTable(self.spark, f"{self.folder}/totals", schema)
 
     @cached_property
     def _sites(self) -> BatchTable:
@@ -60,28 +68,26 @@ class SectorTotals(StreamJob):
         if self.totals.has(batch):
             return
         self._refiled.upsert(latest_per_key(arrived, REPORT_KEY, FILING_ORDER), batch)
+        in_snapshot = F.get(trajectory(), F.col("period_year") - TRAJECTORY_YEARS[0])
+        effects = {
+            "year": "period_year",
+            "tonnes": "after - before",
+            "n_emitting": "bigint(after > 0) - bigint(before > 0)",
+            "n_refiled": "bigint(refiled IS NULL)",
+        }
+        changes = (
+            lookup_join(self._sites.read(), self._moves(arrived, batch), INSTALLATION_KEY)
+            .withColumn("before", F.coalesce("refiled", F.greatest(in_snapshot, F.lit(0))))
+            .select("sector", *named(effects))
+        )
+        self._publish(self.totals.read_last().unionByName(changes), batch)
 
+    def _moves(self, arrived: DataFrame, batch: str) -> DataFrame:
+        """Each report of a batch with the tonnes ``refiled`` before it, if any, and those ``after`` it."""
         stored = self._refiled.read(measure(arrived.select(REPORT_KEY).distinct()), before=batch)
         filing = f"struct({', '.join(FILING_ORDER)}, tonnes)"
-        moves = (
-            stored.withColumn("is_stored", F.lit(True))
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy(REPORT_KEY)
-            .agg(*exprs(f"max(if(is_stored, {filing}, null)).tonnes AS refiled", f"max({filing}).tonnes AS after"))
-        )
-        published = f"array({', '.join(f'tonnes_{year}' for year in TRAJECTORY_YEARS)})[period_year - {TRAJECTORY_YEARS[0]}]"
-        differences = (
-            lookup_join(self._sites.read(), moves, INSTALLATION_KEY)
-            .selectExpr("*", f"coalesce(refiled, greatest({published}, 0)) AS before")
-            .selectExpr(
-                "sector",
-                "period_year AS year",
-                "after - before AS tonnes",
-                "bigint(after > 0) - bigint(before > 0) AS n_emitting",
-                "bigint(refiled IS NULL) AS n_refiled",
-            )
-        )
-        self._publish(self.totals.read_last().unionByName(differences), batch)
+        amounts = {"refiled": f"max(if(is_stored, {filing}, null)).tonnes", "after": f"max({filing}).tonnes"}
+        return stacked([stored.withColumn("is_stored", F.lit(True)), arrived]).groupBy(REPORT_KEY).agg(*named(amounts))
 
     def _publish(self, parts: DataFrame, batch: str) -> None:
         self.totals.append(parts.groupBy("sector", "year").agg(*[F.sum(name).alias(name) for name in _TOTALS]), batch)
@@ -110,14 +116,15 @@ class LiveAssignment(StreamJob):
             changes = latest.join(regions_of(latest.where(NOT_REMOVED)), "installation_id", "left")
             self.assignment.upsert(changes, batch, deleted=F.isnull("nuts2_method"))
 
-        self.assignment.start_from(lambda: regions_of(read_input(self.spark, self.data_dir, "installations")))
+        self.assignment.start_from(regions_of(read_input(self.spark, self.data_dir, "installations")))
         return each_batch(self.read(UPDATES), "append", store)
 
     def result(self) -> DataFrame:
         """Each updated installation with its region now and in the snapshot."""
         before = self.assignment.snapshot().selectExpr("installation_id", "nuts2 AS previous_nuts2")
         now = self.assignment.changes().selectExpr("installation_id", "update_id", f"NOT {DELETED} AS is_site", "nuts2")
-        return now.join(before, "installation_id", "left").withColumn("region_changed", differs("nuts2", "previous_nuts2"))
+        both = now.join(before, "installation_id", "left")
+        return both.withColumn("region_changed", differs("nuts2", "previous_nuts2"))
 
 
 def stream_sector_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ Place = tuple[float, float]
 def haversine(a: Place, b: Place) -> float:
     """The great-circle distance in kilometres between two ``(lon, lat)``."""
     lon_a, lat_a, lon_b, lat_b = map(radians, (*a, *b))
-    return 2 * 6371 * asin(sqrt(sin((lat_b - lat_a) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lon_b - lon_a) / 2) ** 2))
+    half_chord = sqrt(sin((lat_b - lat_a) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lon_b - lon_a) / 2) ** 2)
+    return 2 * 6371 * asin(half_chord)
 
 
 def scattered_towns(random: Random, per_town: int, spread: float = 0.03) -> list[Place]:

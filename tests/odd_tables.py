@@ -9,8 +9,9 @@ from random import Random
 
 from tests.building import filing, installation, region, report, report_file, reports, ring, square, statistics, update
 
-_NAMES = (None, "", "Kiln", ' "Old" Yard, unit\\2\r\nsouth ', "Rafinérie", "Rafine\N{COMBINING ACUTE ACCENT}rie 50%", "ΟΔΟΣ", "x" * 3000)
-_HOLDERS = (None, "", " ", "Acme Énergie", "ACME  ENERGIE ", "Acme E\N{COMBINING ACUTE ACCENT}nergie", "Borg AB", "Cairn Oy", "Δέλτα")
+_ACUTE = "\N{COMBINING ACUTE ACCENT}"
+_NAMES = (None, "", "Kiln", ' "Old" Yard, unit\\2\r\nsouth ', "Rafinérie", f"Rafine{_ACUTE}rie 50%", "ΟΔΟΣ", "x" * 3000)
+_HOLDERS = (None, "", " ", "Acme Énergie", "ACME  ENERGIE ", f"Acme E{_ACUTE}nergie", "Borg AB", "Cairn Oy", "Δέλτα")
 _ENTITY_CODES = (None,) * 12 + ("", "CODE1", " CODE1 ", "CODE2")
 _ACTIVITIES = (None, "20", "20", "1", " 20", "020", "21", "24", "29", "31", "35", "40", "99")
 _REVOCATIONS = (None,) * 8 + ("2016-03-01", "2020-12-31", "2024", "2031-01-01", "", "n/a", "30/06/2019")

@@ -53,7 +53,8 @@ def test_forecasts_beat_repeating_last_year_without_seeing_this_one(spark, mediu
 
 def test_closure_risk_ranks_revoked_sites_higher_without_seeing_the_future(spark, medium_data, sites, tmp_path):
     found = closure_risk(spark, medium_data, str(tmp_path))
-    revoked, survived = (np.array([row.risk for row in found.collect() if row.revoked == side]) for side in (True, False))
+    rows = found.collect()
+    revoked, survived = (np.array([row.risk for row in rows if row.revoked == side]) for side in (True, False))
     area = np.mean((revoked[:, None] > survived) + (revoked[:, None] == survived) / 2)
     assert min(len(revoked), len(survived)) > 100
     assert area > 0.72
@@ -68,7 +69,7 @@ def test_closure_risk_ranks_revoked_sites_higher_without_seeing_the_future(spark
 
 def test_sectors_are_recognised_without_seeing_the_held_out_labels(spark, medium_data, sites, tmp_path):
     found = infer_sector(spark, medium_data, str(tmp_path))
-    held_out = [(row.known_sector, row.predicted_sector == row.known_sector) for row in found.where("held_out").collect()]
+    held_out = found.where("held_out").selectExpr("known_sector", "predicted_sector = known_sector").collect()
     accuracy = np.mean([is_right for _, is_right in held_out])
     assert len(held_out) > 500
     assert accuracy > 0.85

@@ -37,7 +37,11 @@ SOUND = {
         statistics("pop_2024.json", {"AA": 10}),
         statistics("ghg_2023.json", {"EL": None}),
     ],
-    "saved_selections": [{"selection_id": 1}, {"selection_id": 2, "regions": ["AA11"]}, {"selection_id": 3, "min_mt": 9.0}],
+    "saved_selections": [
+        {"selection_id": 1},
+        {"selection_id": 2, "regions": ["AA11"]},
+        {"selection_id": 3, "min_mt": 9.0},
+    ],
 }
 NEGATIVE = {**SOUND, "installation_years": [report("AA_1", 2025, -2)]}
 OVERLAPPING = {**SOUND, "region_shapes": [*SOUND["region_shapes"], region("AA10", [square(1.5, 1.5, 3, 3)])]}
@@ -151,7 +155,8 @@ def test_overlapping_regions_block_the_assignment(spark, inputs, out_dir, caplog
 
 
 def test_unusable_statistics_block_the_context_document(spark, inputs, out_dir, caplog):
-    assert by_key(build_context_document(spark, inputs(NO_POPULATION), out_dir), "code", "gdp_meur_2023") == {"AA11": 5.5}
+    entries = build_context_document(spark, inputs(NO_POPULATION), out_dir)
+    assert by_key(entries, "code", "gdp_meur_2023") == {"AA11": 5.5}
     assert "pop_2024.json is missing, ghg_2023.json is unreadable" in caplog.text
     assert not Path(out_dir).exists()
 

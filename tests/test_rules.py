@@ -8,6 +8,8 @@ from fluebook.plans.holders.identities import identities
 from fluebook.plans.holders.portfolios import exposures
 from fluebook.plans.nearby.lineages import lineages
 from fluebook.plans.nearby.neighbours import neighbourhoods
+from fluebook.plans.quality.audits import rounding_losses
+from fluebook.plans.quality.geocodes import repair_suggestions
 from fluebook.plans.regions.assignment import region_assignment
 from fluebook.plans.regions.statistics import national_inventory
 from fluebook.plans.reports.allocation import allocation_totals, projected_allocation
@@ -121,15 +123,18 @@ def test_a_surplus_needs_emissions_and_a_strictly_larger_allocation(profiles):
 
 def test_the_phaseout_touches_only_covered_sectors(profiles):
     yearly = [report("AA_1", 2025, 715, allocation=1000), report("AA_2", 2025, 0, allocation=200)]
-    entries = [installation(f"AA_{n}", activity_type_code=code, account_holder_name="H") for n, code in ((1, "29"), (2, "20"))]
-    sites = profiles(yearly, *entries)
+    cement_works = installation("AA_1", account_holder_name="H", activity_type_code="29")
+    sites = profiles(yearly, cement_works, installation("AA_2", account_holder_name="H"))
     path = by_key(projected_allocation(sites, []).groupBy("year").sum("projected_t"), "year", "sum(projected_t)")
     assert (path[2026], path[2030], path[2034]) == pytest.approx((1175, 715, 200))
     assert by_key(exposures(sites), "holder", "first_short_year") == {"H": 2031}
 
 
 def test_regions_exclude_holes_and_borders_and_reach_just_offshore(spark, profiles):
-    shapes = [region("AA11", [square(0, 0, 4, 4), square(1, 1, 2, 2)]), region("AA12", [square(4, 0, 8, 4)], [square(9, 9, 10, 10)])]
+    shapes = [
+        region("AA11", [square(0, 0, 4, 4), square(1, 1, 2, 2)]),
+        region("AA12", [square(4, 0, 8, 4)], [square(9, 9, 10, 10)]),
+    ]
     places = {
         (3, 3): ("AA11", "inside"),
         (9.5, 9.5): ("AA12", "inside"),
@@ -143,6 +148,18 @@ def test_regions_exclude_holes_and_borders_and_reach_just_offshore(spark, profil
     assert found == {f"AA_{number}": wanted for number, wanted in enumerate(places.values())}
 
 
+def test_a_repair_is_suggested_only_for_a_site_outside_its_country(spark, profiles):
+    places = [(1, 3), (6, 1), (1, -3), (50, 50)]
+    sites = profiles([], *[installation(f"GR_{number}", *place) for number, place in enumerate(places)])
+    found = repair_suggestions(sites, table(spark, "region_shapes", [region("EL11", [square(0, 0, 4, 8)])]))
+    assert by_key(found, ID, "repair", "lon", "lat") == {"GR_1": ("swap", 1, 6), "GR_2": ("negate_lat", 1, 3)}
+
+
+def test_kilotonnes_erase_emitters_below_half_a_kilotonne(profiles):
+    losses = by_key(rounding_losses(profiles(now(1, 499, 500, 0))), "places", "n_emitting", "n_erased", "erased_t")
+    assert (losses[3], losses[6]) == ((3, 2, 500), (3, 0, 0))
+
+
 def test_the_inventory_takes_the_registers_country_codes(spark):
     inventory = statistics("ghg_2023.json", {"EL": 1.0, "GR": 9.0, "UK": 2.0, "DE": None, "ALL_2020": 3.0})
     found = by_key(national_inventory(table(spark, "stat_files", [inventory])), "country", "inventory_mt")
@@ -163,7 +180,10 @@ def test_a_site_is_not_its_own_largest_neighbour(profiles):
 
 def test_names_and_entity_codes_chain_into_one_identity(profiles):
     holders = [("Acme  É", None), (" ACME E", "L1"), ("Borg", " L1"), (None, "L1"), (" ", ""), ("", None)]
-    entries = [installation(f"AA_{n}", account_holder_name=name, holder_lei=lei) for n, (name, lei) in enumerate(holders)]
+    entries = [
+        installation(f"AA_{number}", account_holder_name=name, holder_lei=code)
+        for number, (name, code) in enumerate(holders)
+    ]
     found = by_key(identities(profiles([], *entries)), ID, "identity_id", "n_sites", "n_spellings")
     assert found == {**{f"AA_{n}": ("AA_0", 4, 3) for n in range(4)}, "AA_4": ("AA_4", 1, 1), "AA_5": ("AA_5", 1, 1)}
 

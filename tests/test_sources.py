@@ -79,7 +79,8 @@ def test_the_fingerprint_changes_only_with_the_files(spark, tmp_path):
 
 
 def test_awkward_text_and_single_tonnes_survive_csv(spark, tmp_path):
-    notes = ['say "hi"', "a,b", "two\nlines", "two\r\nlines", "lone\rreturn", " padded ", "back\\", "#1", "007", "É", ""]
+    notes = ['say "hi"', "a,b", "two\nlines", "two\r\nlines", "lone\rreturn"]
+    notes += [" padded ", "back\\", "#1", "007", "É", ""]
     rows = frame(spark, [(note, 1e-6) for note in notes] + [(None, -2.5e7)], "note string, mt double").coalesce(1)
     write_csv(rows, str(tmp_path / "out"))
     assert read_csv(spark, str(tmp_path / "out"), rows.schema).collect() == rows.collect()
@@ -127,7 +128,7 @@ def test_a_batch_is_added_once(spark, tmp_path):
 @pytest.mark.parametrize("compact_after", [1, 16])
 def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path, compact_after):
     stored = KeyedTable(spark, str(tmp_path), ROW, ["key"], ["time"], compact_after=compact_after)
-    stored.start_from(lambda: frame(spark, [(key, "first") for key in "aabcc"], "key string, note string"))
+    stored.start_from(frame(spark, [(key, "first") for key in "aabcc"], "key string, note string"))
     batches = [[("a", 5, "new"), ("b", 5, None)], [("a", 4, "late"), ("b", 4, "late")], [("d", 1, "added")]]
     for number, changes in enumerate(batches):
         stored.upsert(frame(spark, changes, ROW), f"batch-{number}", deleted=F.isnull("note"))
@@ -139,7 +140,8 @@ def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path, compact_afte
 def test_a_batch_that_fails_midway_leaves_the_table_as_it_was(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ROW, ["key"])
     stored.upsert(frame(spark, [("a", 1, "kept")], ROW), "first")
-    failing = spark.range(0, 2, 1, 2).selectExpr("'a' AS key", "2 AS time", "if(id = 1, raise_error('stop'), '') AS note")
+    two_tasks = spark.range(2, numPartitions=2)
+    failing = two_tasks.selectExpr("'a' AS key", "2 AS time", "if(id = 1, raise_error('stop'), '') AS note")
     with pytest.raises(Exception, match="stop"):
         stored.upsert(failing, "second")
     assert by_key(stored.read(), "key", "note") == {"a": "kept"}

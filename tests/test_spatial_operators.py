@@ -67,8 +67,9 @@ def scribbles(random: Random, n_outlines: int, n_points: int):
 @pytest.mark.parametrize("grid", [Grid(("lon", "lat"), 1.0, 181.0), Grid(("lon", "lat"), 0.5, 2.0)])
 def test_points_are_located_as_by_brute_force(spark, grid):
     outlines, places = scribbles(Random(7), n_outlines=4, n_points=1500)
-    rings = frame(spark, [(code, 0, ring(outline)) for code, outline in enumerate(outlines)], f"code int, part int, {RING}")
-    located = PolygonIndex(rings, reach=0.07, grid=grid).locate(frame(spark, places, "lon double, lat double")).collect()
+    rings = frame(spark, enumerate(map(ring, outlines)), f"code int, {RING}").withColumn("part", F.lit(0))
+    index = PolygonIndex(rings, reach=0.07, grid=grid)
+    located = index.locate(frame(spark, places, "lon double, lat double")).collect()
     assert len(located) == len(places)
     for row in located:
         containing = [code for code, outline in enumerate(outlines) if is_inside(row[:2], outline)]
@@ -81,7 +82,7 @@ def test_points_are_located_as_by_brute_force(spark, grid):
 def test_totals_in_rings_equal_brute_force(spark, either_join):
     outlines, places = scribbles(Random(8), n_outlines=12, n_points=900)
     areas = frame(spark, [(number, ring(outline)) for number, outline in enumerate(outlines)], f"area int, {RING}")
-    weighted = frame(spark, [(*place, number) for number, place in enumerate(places)], "lon double, lat double, w bigint")
+    weighted = frame(spark, [(*place, n) for n, place in enumerate(places)], "lon double, lat double, w bigint")
     found = by_key(totals_in_rings(areas, "area", weighted, {"w": F.sum}, leaf_size=4), "area", "w")
     inside = [[number for number, place in enumerate(places) if is_inside(place, outline)] for outline in outlines]
     assert found == {area: sum(weights) for area, weights in enumerate(inside) if weights}
@@ -91,7 +92,8 @@ def test_totals_within_a_distance_equal_brute_force(points, either_join):
     around = totals_within(points.withColumn("weight", F.col("id") + 1), 6.0, {"weight": F.sum}, leaf_size=4)
     found = by_key(points.join(around, list(AXES), "left").fillna(0), "id", "weight")
     for number, place in enumerate(TOWNS):
-        assert found[number] == sum(n + 1 for n, other in enumerate(TOWNS) if other != place and haversine(place, other) <= 6)
+        weights = [n + 1 for n, other in enumerate(TOWNS) if other != place and haversine(place, other) <= 6]
+        assert found[number] == sum(weights)
 
 
 def test_pairs_equal_brute_force_to_the_millimetre(points, either_join):

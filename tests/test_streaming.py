@@ -99,7 +99,8 @@ def test_totals_start_from_the_snapshot_and_are_published_after_each_batch(spark
 def test_the_stored_assignment_gains_moves_and_loses_sites(spark, tmp_path, deliver):
     shapes = [region("AA11", [square(0, 0, 4, 4)]), region("AA12", [square(4, 0, 8, 4)])]
     register = [installation(f"AA_{number}") for number in (1, 2, 3)]
-    job = LiveAssignment(spark, write_inputs(tmp_path / "in", installations=register, region_shapes=shapes), str(tmp_path))
+    data_dir = write_inputs(tmp_path / "in", installations=register, region_shapes=shapes)
+    job = LiveAssignment(spark, data_dir, str(tmp_path))
     moved, added = installation("AA_1", lon=5), installation("AA_4", lon=50)
     deliver(UPDATES, [update(1, moved, day=0), update(2, register[1], day=0, removed=True), update(3, added, day=0)])
     job.catch_up()

@@ -43,14 +43,14 @@ def test_batches_hold_every_row_once(spark, data_dir):
 
 def test_the_register_does_not_depend_on_arrival_order(spark, data_dir, tmp_path):
     stored = StoredRegister(spark, str(tmp_path))
-    stored.table.start_from(lambda: read_input(spark, data_dir, "installations"))
+    stored.table.start_from(read_input(spark, data_dir, "installations"))
     apply_out_of_order(spark, stored, "register_updates")
     assert_same_table(stored.read(), expected_result("merge_register_updates", data_dir))
 
 
 def test_the_reports_do_not_depend_on_arrival_order(spark, data_dir, tmp_path):
     stored = StoredReports(spark, str(tmp_path))
-    stored.table.start_from(lambda: read_input(spark, data_dir, "installation_years"))
+    stored.table.start_from(read_input(spark, data_dir, "installation_years"))
     apply_out_of_order(spark, stored, "report_filings")
     assert_same_table(stored.read(), expected_result("merge_report_filings", data_dir))
 
