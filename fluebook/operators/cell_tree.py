@@ -46,9 +46,13 @@ class Grid:
         """The columns that name a cell."""
         return [f"cell_{axis}" for axis in self.axes]
 
+    def within_sql(self, position: str) -> str:
+        """SQL for a position along one axis, moved to the grid's edge if it lies beyond."""
+        return f"least(greatest({position}, {-self.extent}D), {self.extent}D)"
+
     def index_sql(self, position: str) -> str:
         """SQL for the cell number of a position along one axis."""
-        return f"floor(least(greatest({position}, {-self.extent}D), {self.extent}D) / {self.size}D)"
+        return f"floor({self.within_sql(position)} / {self.size}D)"
 
     def cell_of(self, prefix: str = "") -> dict[str, Column]:
         """The key columns for the position held in the axis columns that start with ``prefix``."""
@@ -86,8 +90,7 @@ class CellTree:
         rest = places.selectExpr(*by, *centre, "0D AS radius", *merges)
         while True:
             here = measure(rest.withColumns(grid.cell_of("at_")))
-            counts = here.frame.groupBy(self._key).count()
-            crowded = measure(counts.where(F.col("count") > leaf_size).drop("count"))
+            crowded = measure(self._crowded_cells(here.frame, grid, leaf_size))
             if not crowded.n_rows or len(self._levels) == _MAX_DEPTH:
                 self._levels.append((grid, here))
                 return
@@ -119,6 +122,12 @@ class CellTree:
 
         return merged(self.search(probes, decide), key, self._merges)
 
+    def _crowded_cells(self, places: DataFrame, grid: Grid, leaf_size: int) -> DataFrame:
+        """The cells with too many places, unless those all lie beyond one corner, where no finer grid parts them."""
+        spot = f"xxhash64({', '.join(grid.within_sql(f'at_{axis}') for axis in grid.axes)})"
+        is_crowded = F.expr(f"count(*) > {leaf_size} AND min({spot}) != max({spot}) AS is_crowded")
+        return places.groupBy(self._key).agg(is_crowded).where("is_crowded").select(self._key)
+
     def _balls(self, places: DataFrame, finer: Grid) -> DataFrame:
         inner = {f"inner_{name}": cell for name, cell in finer.cell_of("at_").items()}
         centre = [f"min(at_{axis}) / 2 + max(at_{axis}) / 2 AS at_{axis}" for axis in finer.axes]

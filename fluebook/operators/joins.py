@@ -44,15 +44,6 @@ def stacked(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
-def spread(rows: Measured, rows_per_task: int, *keys: str) -> DataFrame:
-    """Deal rows out by key before a join that multiplies them.
-
-    Spark sizes tasks by their input, so it would give a small table with a huge result to one task.
-    """
-    n_cores = rows.frame.sparkSession.sparkContext.defaultParallelism
-    return rows.frame.repartition(max(n_cores, rows.n_rows // rows_per_task), *keys)
-
-
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_lane: int) -> DataFrame:
     # Hot keys are listed by hash, so that the list is small however long they are.
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])

@@ -1,0 +1,20 @@
+"""More tasks for small tables that cause much work. Spark sizes its tasks by their input alone."""
+
+from pyspark.sql import DataFrame
+
+from fluebook.operators.lineage import Measured
+
+
+def spread(rows: Measured, rows_per_task: int, *keys: str) -> DataFrame:
+    """Deal rows out by key before a join that multiplies them."""
+    return rows.frame.repartition(max(_n_cores(rows.frame), rows.n_rows // rows_per_task), *keys)
+
+
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by key if they come from fewer files than there are cores. Large tables stay where they are."""
+    n_cores = _n_cores(rows)
+    return rows.repartition(n_cores, *keys) if 0 < len(rows.inputFiles()) < n_cores else rows
+
+
+def _n_cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -67,6 +67,8 @@ def _bytes_sql(value: str, data_type: T.DataType) -> str:
         return "(16 + " + " + ".join(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type) + ")"
     if isinstance(data_type, T.ArrayType):
         item = _bytes_sql("item", data_type.elementType)
+        if "item" not in item:
+            return f"(24 + coalesce(bigint(array_size({value})) * {item}, 0))"
         return f"(24 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0))"
     if isinstance(data_type, T.MapType):
         keys = _bytes_sql(f"map_keys({value})", T.ArrayType(data_type.keyType))

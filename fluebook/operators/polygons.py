@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import evaluated_once, exprs
 from fluebook.functions.rings import TOLERANCE, depth_sql, is_level_sql, is_usable_ring, ring_bounds, ring_edges
 from fluebook.operators.cell_tree import LEAF_SIZE, PROBES_PER_TASK, CellTree, Grid, Merges, merged
-from fluebook.operators.joins import lookup_join, spread
+from fluebook.operators.joins import lookup_join
+from fluebook.operators.layout import spread
 from fluebook.operators.lineage import measure
 
 PLANE = Grid(("lon", "lat"), size=1.0, extent=181.0)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fluebook.functions.globe import EARTH_RADIUS_KM, arc_km, chord_km
 from fluebook.operators.cell_tree import LEAF_SIZE, PROBES_PER_TASK, CellTree, Grid, Merges, merged
 from fluebook.operators.graphs import with_component
-from fluebook.operators.joins import lookup_join, spread
+from fluebook.operators.joins import lookup_join
+from fluebook.operators.layout import spread
 from fluebook.operators.lineage import Measured, measure
 
 AXES = ("x", "y", "z")

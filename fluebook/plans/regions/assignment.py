@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluebook.operators.layout import on_all_cores
 from fluebook.operators.lineage import materialize
 from fluebook.operators.polygons import PolygonIndex
 from fluebook.plans.quality.checks import enforce, reporting_failure, run_checks
@@ -40,14 +41,14 @@ class RegionLocator:
         return located.drop("containing", "nearest")
 
 
-def with_region(points: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Locate one table of points; see :class:`RegionLocator`."""
-    return RegionLocator(shapes)(points)
+def with_region(sites: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Locate one table of sites; see :class:`RegionLocator`."""
+    return RegionLocator(shapes)(on_all_cores(sites, "installation_id"))
 
 
 def region_assignment(sites: DataFrame, shapes: DataFrame) -> DataFrame:
     """``(id, nuts2, nuts2_method, n_containing)`` for every site."""
-    return with_region(sites.selectExpr("installation_id AS id", "lon", "lat"), shapes).drop("lon", "lat")
+    return with_region(sites, shapes).selectExpr("installation_id AS id", "nuts2", "nuts2_method", "n_containing")
 
 
 def overlap_check(located: DataFrame) -> DataFrame:

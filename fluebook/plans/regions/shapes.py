@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.functions.rings import ring_area_sql
+from fluebook.operators.layout import on_all_cores
 from fluebook.sources.commits import publishing
 from fluebook.sources.geojson import with_polygons
 from fluebook.sources.inputs import read_input
@@ -17,10 +18,8 @@ def region_names(shapes: DataFrame) -> DataFrame:
 
 def typed_regions(shapes: DataFrame) -> DataFrame:
     """``(code, name, country, polygons)``, with one geometry form for Polygons and MultiPolygons."""
-    # Outlines come in few files but are costly to parse, so they are dealt out to all cores first.
-    dealt = shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism, "nuts_id")
-    regions = dealt.selectExpr("nuts_id AS code", "name_latn AS name", "cntr_code AS country", "geometry_json")
-    return with_polygons(regions, "geometry_json")
+    regions = shapes.selectExpr("nuts_id AS code", "name_latn AS name", "cntr_code AS country", "geometry_json")
+    return with_polygons(on_all_cores(regions, "code"), "geometry_json")
 
 
 def region_rings(regions: DataFrame) -> DataFrame:

@@ -10,13 +10,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The yearly table packs a million rows into four megabytes, so small files are worth splitting.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # These tables pack a million rows into a few megabytes, so small files and shuffles are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Jobs share most of their generated code, which stays compiled only while it is cached.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column costs more than planning most queries.
+    # Recording the call site of every column, and formatting wide plans after every stage, slows planning.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

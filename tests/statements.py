@@ -40,6 +40,11 @@ _STATEMENTS = {
 }
 
 
+def statement_of(job_name: str) -> str:
+    """The SQL that states a job's result."""
+    return plain_sql(_STATEMENTS.get(job_name, job_name))
+
+
 def expected_result(job_name: str, data_dir: str) -> pa.Table:
     """What a job must return for an input folder."""
-    return run_sql(plain_sql(_STATEMENTS.get(job_name, job_name)), data_dir)
+    return run_sql(statement_of(job_name), data_dir)

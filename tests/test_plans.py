@@ -13,6 +13,7 @@ from fluebook.plans.reports.totals import top_countries
 from fluebook.plans.selections.answers import selection_largest_sites
 from fluebook.plans.sites.profile import geocoded_sites, load_sites
 from fluebook.sources.inputs import read_inputs
+from fluebook.sources.tables import write_parquet
 from tests.building import write_inputs
 from tests.comparing import assert_same_table, plan_of
 from tests.odd_tables import odd_tables
@@ -37,8 +38,9 @@ def test_the_profile_shuffles_each_input_once_and_never_sorts_the_reports(spark,
     assert "SortAggregate" not in plan
 
 
-def test_sites_find_their_regions_without_being_shuffled(spark, small_data):
+def test_sites_from_many_files_find_their_regions_without_being_shuffled(spark, small_data, tmp_path):
     register, shapes = read_inputs(spark, small_data, "installations", "region_shapes")
+    register = write_parquet(register.repartition(spark.sparkContext.defaultParallelism), str(tmp_path / "register"))
     assert "Exchange hashpartitioning" not in plan_of(region_assignment(geocoded_sites(register), shapes))
 
 
