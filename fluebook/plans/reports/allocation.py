@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.numbers import megatonnes, percent
-from fluebook.plans.sites.figures import EMITS, total
+from fluebook.functions.numbers import percent
+from fluebook.plans.sites.figures import EMITS, total, total_mt
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, load_sites
 from fluebook.scheme import PHASEOUT_FACTORS, PHASEOUT_SECTORS, YEAR
 
@@ -14,7 +14,7 @@ from fluebook.scheme import PHASEOUT_FACTORS, PHASEOUT_SECTORS, YEAR
 def allocation_totals(sites: DataFrame) -> DataFrame:
     """One row: megatonnes allocated, the sites with an allocation, and those that got more than they emitted."""
     return sites.agg(
-        megatonnes(F.sum(ALLOCATION), 1).alias("alloc_mt"),
+        total_mt(ALLOCATION).alias("alloc_mt"),
         F.count(ALLOCATION).alias("installations_with_allocation"),
         F.expr(f"count_if({EMITS} AND {ALLOCATION} > {TONNES}) AS installations_surplus"),
     )
@@ -22,7 +22,7 @@ def allocation_totals(sites: DataFrame) -> DataFrame:
 
 def sector_allocations(sites: DataFrame) -> DataFrame:
     """Each sector's allocated and emitted megatonnes, largest emitter first."""
-    figures = megatonnes(F.sum(ALLOCATION), 1).alias("alloc_mt"), megatonnes(F.sum(TONNES), 1).alias("em_mt")
+    figures = total_mt(ALLOCATION).alias("alloc_mt"), total_mt(TONNES).alias("em_mt")
     return sites.groupBy("sector").agg(*figures).orderBy(F.desc("em_mt"), "sector")
 
 

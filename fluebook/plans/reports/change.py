@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.numbers import megatonnes, percent, percent_change, rounded
 from fluebook.operators.ranking import number_rows
-from fluebook.plans.sites.figures import same_site_change, same_site_sums
+from fluebook.plans.sites.figures import same_site_change, same_site_sums, total_mt
 from fluebook.plans.sites.profile import TONNES, load_sites
 from fluebook.scheme import CHANGE_YEARS, HARD_TO_ABATE_SECTORS, YEAR
 
@@ -52,7 +52,7 @@ def sector_group(sites: DataFrame, sectors: Sequence[str] = HARD_TO_ABATE_SECTOR
     current, baseline = same_site_sums()
     shown = sites.where(F.col("sector").isin(*sectors)).agg(
         F.count("*").alias("installations"),
-        megatonnes(F.sum(TONNES), 1).alias(f"mt_{YEAR}"),
+        total_mt(TONNES).alias(f"mt_{YEAR}"),
         megatonnes(baseline, 1).alias("base_mt_same_sites"),
         megatonnes(current, 1).alias(f"mt_{YEAR}_same_sites"),
     )

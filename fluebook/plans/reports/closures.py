@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
 from fluebook.functions.labels import first_match
-from fluebook.functions.numbers import megatonnes
+from fluebook.plans.sites.figures import total_mt
 from fluebook.plans.sites.profile import load_sites
 from fluebook.scheme import FIRST_YEAR, TRAJECTORY_YEARS, YEAR
 
@@ -17,7 +17,7 @@ EXIT_YEARS = TRAJECTORY_YEARS[:-1]
 def revocations(sites: DataFrame, years: range = REVOCATION_YEARS) -> DataFrame:
     """Per year with revocations: their number, and the megatonnes that those sites last reported."""
     revoked = sites.where(F.col("revoked_year").between(years[0], years[-1]))
-    figures = F.count("*").alias("n"), megatonnes(F.sum("last_tonnes"), 1).alias("mt_last")
+    figures = F.count("*").alias("n"), total_mt("last_tonnes").alias("mt_last")
     return revoked.groupBy(F.col("revoked_year").alias("year")).agg(*figures).orderBy("year")
 
 

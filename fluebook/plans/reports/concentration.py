@@ -18,7 +18,7 @@ CUTS = (20, 100, 500, 1000, 2000, 4000)
 
 def shares_of_largest(sites: DataFrame, cuts: Sequence[int] = CUTS) -> DataFrame:
     """The share of all positive tonnes that the ``top_n`` largest sites hold. ``sites`` is read twice."""
-    amounts = emitters(sites).select(TONNES)
+    amounts = emitters(sites).select(F.col(TONNES).cast("double"))
     leaders = first_rows(amounts, [F.desc(TONNES)], max(cuts), "rank")
     in_cuts = leaders.withColumn("top_n", F.explode(F.lit(list(cuts)))).where("rank <= top_n")
     held = in_cuts.groupBy("top_n").agg(F.sum(TONNES).alias("held"))
@@ -31,7 +31,7 @@ def cumulative_curve(sites: DataFrame, head: int = 20, step: int = 50) -> DataFr
 
     The curve is drawn through the first ``head`` ranks, where it is steepest, every ``step``-th and the last.
     """
-    tonnes = F.col(TONNES)
+    tonnes = F.col(TONNES).cast("double")
     amounts = emitters(sites).select("installation_id", TONNES)
     ranked = number_rows(amounts, largest_first(), "rank", totals={"n": F.lit(1), "all_tonnes": tonnes})
     points = running_total(ranked, tonnes, "so_far", "rank").where(f"rank <= {head} OR rank % {step} = 0 OR rank = n")

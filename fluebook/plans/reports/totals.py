@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.labels import long_sector
 from fluebook.functions.numbers import megatonnes, percent, rounded
-from fluebook.plans.sites.figures import n_emitting
+from fluebook.plans.sites.figures import n_emitting, total_mt
 from fluebook.plans.sites.profile import TONNES, load_sites
 from fluebook.scheme import PREVIOUS_YEAR, YEAR
 
@@ -18,19 +18,19 @@ def totals(sites: DataFrame) -> DataFrame:
         F.count("*").alias("installations"),
         F.count("last_year").alias("with_any_reported_emission"),
         n_emitting().alias(f"emitting_{YEAR}"),
-        megatonnes(F.sum(TONNES), 1).alias(_MT),
+        total_mt(TONNES).alias(_MT),
     )
 
 
 def sector_shares(sites: DataFrame) -> DataFrame:
     """Each sector's sites and megatonnes with their shares of the whole, largest first."""
-    n_sites, tonnes = F.count("*"), F.sum(TONNES)
+    n_sites, tonnes = F.count("*"), F.sum(F.col(TONNES).cast("double"))
     all_sectors = Window.partitionBy()
     sectors = sites.groupBy("sector").agg(
         n_sites.alias("n"),
         n_emitting().alias(f"n_{YEAR}"),
         megatonnes(tonnes, 1).alias(_MT),
-        megatonnes(F.sum(f"tonnes_{PREVIOUS_YEAR}"), 1).alias(f"mt_{PREVIOUS_YEAR}"),
+        total_mt(f"tonnes_{PREVIOUS_YEAR}").alias(f"mt_{PREVIOUS_YEAR}"),
         rounded(percent(n_sites, F.sum(n_sites).over(all_sectors)), 1).alias("pct_n"),
         rounded(percent(tonnes, F.sum(tonnes).over(all_sectors)), 1).alias("pct_mt"),
     )
@@ -42,7 +42,7 @@ def sector_extents(sites: DataFrame) -> DataFrame:
     sectors = sites.groupBy(long_sector("sector").alias("sector")).agg(
         F.count("*").alias("n_installations"),
         F.count("last_year").alias("n_with_emissions"),
-        megatonnes(F.sum("last_tonnes"), 1).alias("mt_co2_last_year"),
+        total_mt("last_tonnes").alias("mt_co2_last_year"),
         rounded(F.min("lat"), 2).alias("lat_min"),
         rounded(F.max("lat"), 2).alias("lat_max"),
         rounded(F.min("lon"), 2).alias("lon_min"),
@@ -54,7 +54,7 @@ def sector_extents(sites: DataFrame) -> DataFrame:
 
 def leading_countries(sites: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` countries with the most megatonnes as shown, so that equal figures are in alphabetical order."""
-    countries = sites.groupBy("country").agg(F.count("*").alias("n"), megatonnes(F.sum(TONNES), 1).alias(_MT))
+    countries = sites.groupBy("country").agg(F.count("*").alias("n"), total_mt(TONNES).alias(_MT))
     return countries.orderBy(F.desc(_MT), "country").limit(k)
 
 

@@ -6,10 +6,10 @@ These totals add up the reports as they were filed, so repeated rows count each
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fluebook.functions.columns import named
-from fluebook.functions.numbers import megatonnes, percent_change, rounded
+from fluebook.functions.numbers import percent_change, rounded
+from fluebook.plans.sites.figures import total_mt
 from fluebook.plans.sites.profile import clean_reports, geocoded_sites, per_year
 from fluebook.scheme import TRAJECTORY_YEARS, YEAR
 from fluebook.sources.inputs import read_snapshot
@@ -22,7 +22,7 @@ def series(sites: DataFrame, yearly: DataFrame, years: Sequence[int] = TRAJECTOR
     """Megatonnes, emitting reports and exclusions of the sites, for each year that has reports."""
     # One wide row per installation meets the sites, instead of one row per report.
     sums = {f"{name}_{y}": f"sum({sql}) FILTER (WHERE year = {y})" for name, sql in _ROW_FIGURES.items() for y in years}
-    figures = {"mt": megatonnes(F.sum("tonnes"), 0), "n_emitting": "sum(n_emitting)", "n_excluded": "sum(n_excluded)"}
+    figures = {"mt": total_mt("tonnes", 0), "n_emitting": "sum(n_emitting)", "n_excluded": "sum(n_excluded)"}
     return (
         clean_reports(yearly, years)
         .groupBy(INSTALLATION_KEY)
@@ -48,7 +48,7 @@ def trend(sites: DataFrame, yearly: DataFrame, start: int = TRAJECTORY_YEARS[0])
         .groupBy(INSTALLATION_KEY)
         .agg(*named(ends))
         .join(sites.select(INSTALLATION_KEY), INSTALLATION_KEY)
-        .agg(*named({end: megatonnes(F.sum(end), 0) for end in ends}))
+        .agg(*named({end: total_mt(end, 0) for end in ends}))
         .withColumn(f"pct_{start}_{YEAR}", rounded(percent_change(now, then), 1))
     )
 

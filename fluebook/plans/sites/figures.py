@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import ColumnOrName
-from fluebook.functions.numbers import percent_change
+from fluebook.functions.numbers import megatonnes, percent_change
 from fluebook.plans.sites.profile import TONNES
 
 EMITS = f"{TONNES} > 0"
@@ -20,6 +20,11 @@ def total(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def total_mt(tonnes: str, places: int = 1) -> Column:
+    """A sum in rounded megatonnes, null without any amounts. Doubles keep an absurd report from overflowing it."""
+    return megatonnes(F.sum(F.col(tonnes).cast("double")), places)
+
+
 def n_emitting() -> Column:
     """The number of sites with positive tonnes in the current year."""
     return F.expr(f"count_if({EMITS})")
@@ -42,8 +47,8 @@ def largest_site() -> Column:
 
 def same_site_sums() -> tuple[Column, Column]:
     """Current tonnes and baselines, each summed over only the sites that have both."""
-    current, baseline = (F.expr(f"sum({name}) FILTER (WHERE change IS NOT NULL)") for name in (TONNES, "baseline"))
-    return current, baseline
+    has_both = "FILTER (WHERE change IS NOT NULL)"
+    return F.expr(f"sum(double({TONNES})) {has_both}"), F.expr(f"sum(baseline) {has_both}")
 
 
 def same_site_change() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import exprs
 from fluebook.functions.numbers import clamped, decimal_number, megatonnes, percent, positive, positive_change, rounded
 from fluebook.operators.lineage import materialize
-from fluebook.plans.regions.assignment import with_region
+from fluebook.plans.regions.assignment import read_assignment, with_region
 from fluebook.plans.sites.classes import with_rank
 from fluebook.plans.sites.figures import emitters
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, load_sites, trajectory
@@ -108,12 +108,19 @@ def cards(sites: DataFrame) -> DataFrame:
     )
 
 
-def build_site_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the 45-column site table as CSV. Without region shapes in the input, ``nuts2`` is null."""
+def build_site_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, assignment_path: str | None = None
+) -> DataFrame:
+    """Publish the 45-column site table as CSV.
+
+    Regions come from a written assignment if its path is given, else from the region shapes. If the
+    one that applies is not there, ``nuts2`` is null.
+    """
     sites = load_sites(spark, data_dir)
-    if has_input(spark, data_dir, "region_shapes"):
+    assignment = read_assignment(spark, assignment_path) if assignment_path else None
+    if assignment is None and has_input(spark, data_dir, "region_shapes"):
         sites = with_region(sites, read_input(spark, data_dir, "region_shapes"))
-    table = site_table(sites)
+    table = site_table(sites, assignment)
     with publishing(spark, out_dir) as folder:
         write_csv(table, f"{folder}/site_table")
     return table

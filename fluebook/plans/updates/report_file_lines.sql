@@ -1,9 +1,11 @@
 -- The typed values or the problem of every data line.
 -- Uses: delivered_files
 WITH numbered AS (
-    SELECT file_name, header, required, generate_subscripts(lines, 1)::INTEGER AS line_no, unnest(lines) AS line
+    SELECT file_name, required, generate_subscripts(lines, 1)::INTEGER AS line_no, unnest(lines) AS line,
+        list_transform(regexp_extract_all(lines[1] || ',', '("[^"]*"|[^,]*),', 1), lambda name: trim(name, '"'))
+            AS header
     FROM delivered_files
-    WHERE list_has_all(header, required)
+    WHERE list_has_all(delivered_files.header, required)
 ), split AS (
     SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS fields
     FROM numbered

@@ -22,12 +22,11 @@ _NUMBERS = ["installation_identifier", "period_year", *AMOUNT_COLUMNS]
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Each file's ``lines`` and ``header``, the columns that it lacks, and whether it is ``accepted``."""
-    header = F.transform(F.split(F.get("lines", 0), ","), unquoted)
+    """Each file's ``lines``, the columns that it lacks, and whether it is ``accepted``."""
+    names = F.transform(F.split(F.get("lines", 0), ","), unquoted)
     return (
         files.select("file_name", evaluated_once(text_lines("csv_text")).alias("lines"))
-        .withColumn("header", header)
-        .withColumn("missing_columns", F.array_except(F.lit(REQUIRED_HEADERS), "header"))
+        .withColumn("missing_columns", F.array_except(F.lit(REQUIRED_HEADERS), names))
         .selectExpr(
             "*",
             "size(missing_columns) = 0 AS accepted",
@@ -111,10 +110,13 @@ def _split_lines(files: DataFrame) -> DataFrame:
 
     Lines are dealt out to all tasks before they are split, so one huge file holds up nothing.
     """
+    first_line = F.get("lines", 0)
+    header = F.transform(F.coalesce(csv_fields(first_line), F.split(first_line, ",")), unquoted)
     places = ", ".join(f"int(array_position(header, '{name.upper()}')) - 1 AS {name}" for name in YEARLY_COLUMNS)
     cells = {name: non_blank(unquoted(F.get("fields", F.col(f"layout.{name}")))) for name in YEARLY_COLUMNS}
     return (
-        files.withColumn("layout", evaluated_once(F.expr(f"struct(size(header) AS width, {places})")))
+        files.withColumn("header", header)
+        .withColumn("layout", evaluated_once(F.expr(f"struct(size(header) AS width, {places})")))
         .selectExpr("file_name", "layout", "posexplode(lines) AS (index, raw_text)")
         .where("index > 0 AND raw_text != ''")
         .withColumn("line_no", F.col("index") + 1)

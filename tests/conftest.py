@@ -17,8 +17,9 @@ def spark():
         "spark.sql.crossJoin.enabled": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")

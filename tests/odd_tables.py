@@ -194,7 +194,7 @@ def _report_files() -> list[dict]:
         " ",
         _HEADER,
     ]
-    reordered = ",".join(['\N{BYTE ORDER MARK}"EXCLUDED"', "NOTE", *reversed(_HEADER.split(","))])
+    reordered = ",".join(['\N{BYTE ORDER MARK}"EXCLUDED"', '"NOTE, IF ANY"', *reversed(_HEADER.split(","))])
     long_note = 'a,""' * 5000
     return [
         report_file("plain.csv", "\n".join([_HEADER, *lines, lines[0], ""])),

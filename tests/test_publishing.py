@@ -172,10 +172,12 @@ def test_repeated_ids_null_ids_and_lost_rows_are_violations(spark):
         enforce(run_checks(rows, unique=surplus_rows("id")).union(row_parity("parity", rows, rows.dropna())))
 
 
-def test_the_site_table_does_without_regions(spark, tmp_path):
+def test_the_site_table_takes_a_written_assignment_or_does_without_regions(spark, tmp_path, release):
     for name in ("installations", "installation_years"):
         write_rows(tmp_path / f"{name}.parquet", name, SOUND[name])
     assert set(by_key(build_site_table(spark, str(tmp_path)), "id", "nuts2").values()) == {None}
+    located = build_site_table(spark, str(tmp_path), assignment_path=str(release["context"] / "region_assignment"))
+    assert by_key(located, "id", "nuts2") == {"AA_1": "AA11", "AA_2": None, "AA_3": "AA11"}
 
 
 def test_each_selection_with_members_gets_a_folder_that_a_rerun_replaces(spark, inputs, out_dir):
