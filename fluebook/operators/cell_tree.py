@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
-from fluebook.operators.joins import lookup_join
+from fluebook.operators.joins import lookup_join, stacked
 from fluebook.operators.lineage import Measured, materialize, measure
 
 LEAF_SIZE = 256
@@ -68,6 +68,13 @@ class Grid:
         return replace(self, size=self.size / SPLITS_PER_AXIS)
 
 
+@dataclass(frozen=True)
+class _Level:
+    grid: Grid
+    leaves: Measured
+    balls: Measured | None
+
+
 def merged(rows: DataFrame, key: Sequence[str], merges: Merges, *more: Column) -> DataFrame:
     """One row per key with its figures combined."""
     return rows.groupBy(*key).agg(*more, *[merge(name).alias(name) for name, merge in merges.items()])
@@ -84,31 +91,34 @@ class CellTree:
         self, places: DataFrame, grid: Grid, merges: Merges, by: Sequence[str] = (), leaf_size: int = LEAF_SIZE
     ):
         self._key, self._merges = [*by, *grid.key], merges
-        self._levels: list[tuple[Grid, Measured]] = []
+        self._levels: list[_Level] = []
 
-        centre = [f"{axis} AS at_{axis}" for axis in grid.axes]
-        rest = places.selectExpr(*by, *centre, "0D AS radius", *merges)
+        rest = places.selectExpr(*by, *[f"{axis} AS at_{axis}" for axis in grid.axes], *merges)
         while True:
             here = measure(rest.withColumns(grid.cell_of("at_")))
             crowded = measure(self._crowded_cells(here.frame, grid, leaf_size))
             if not crowded.n_rows or len(self._levels) == _MAX_DEPTH:
-                self._levels.append((grid, here))
+                self._levels.append(_Level(grid, here, balls=None))
                 return
             rest = lookup_join(here.frame, crowded, self._key, "left_semi")
-            leaves = lookup_join(here.frame, crowded, self._key, "left_anti")
-            self._levels.append((grid, measure(leaves.unionByName(self._balls(rest, grid.finer())))))
+            leaves = measure(lookup_join(here.frame, crowded, self._key, "left_anti"))
+            self._levels.append(_Level(grid, leaves, measure(self._balls(rest, grid.finer()))))
             grid = grid.finer()
 
     def search(self, probes: DataFrame, decide: Decision) -> DataFrame:
         """Lead probes, which have one row per top cell that they touch, down to their settled rows."""
         settled = []
-        for depth, (grid, entries) in enumerate(self._levels, start=1):
-            taken, opened = decide(lookup_join(probes, entries, self._key))
+        for level in self._levels:
+            # The radius is a constant here, so that Spark skips this join when it looks for balls to open.
+            met = lookup_join(probes, level.leaves, self._key).withColumn("radius", F.lit(0.0))
+            if level.balls:
+                met = met.unionByName(lookup_join(probes, level.balls, self._key))
+            taken, opened = decide(met)
             settled.append(taken)
-            if depth < len(self._levels):
-                inner = opened.where("radius > 0").withColumns(grid.finer().cell_of("at_"))
+            if level.balls:
+                inner = opened.where("radius > 0").withColumns(level.grid.finer().cell_of("at_"))
                 probes = materialize(inner.select(probes.columns))
-        return reduce(DataFrame.unionByName, settled)
+        return stacked(settled)
 
     def totals(self, probes: DataFrame, key: Sequence[str], with_depth: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Merge the figures of all places inside each probe's shape. Empty shapes give no row.

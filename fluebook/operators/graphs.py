@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import Measured, measure
+from fluebook.operators.lineage import Measured, materialize_as_table, measure
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     merges = []
     remaining = _simple_graph(edges)
-    while remaining.n_rows:
-        merge = measure(_merge_targets(remaining.frame, seed=len(merges)))
+    while not remaining.isEmpty():
+        merge = measure(_merge_targets(remaining, seed=len(merges)))
         merges.append(merge)
-        remaining = _simple_graph(_renamed(_renamed(remaining.frame, "a", merge), "b", merge))
+        remaining = _simple_graph(_renamed(_renamed(remaining, "a", merge), "b", merge))
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
@@ -51,8 +51,9 @@ def chain_ends(links: DataFrame) -> DataFrame:
     return reached.frame
 
 
-def _simple_graph(edges: DataFrame) -> Measured:
-    return measure(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize_as_table(ordered.distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

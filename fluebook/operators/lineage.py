@@ -47,6 +47,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops that join a table with something made from itself.
+
+    A checkpoint keeps the optimiser's size estimate, which such a join raises to a power. After a dozen
+    passes it has millions of digits, and planning stalls. A written table has its real size instead.
+    """
+    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def measure(frame: DataFrame) -> Measured:
     """Materialise a table, counting its rows and bytes in the same pass."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)

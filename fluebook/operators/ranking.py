@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import ColumnOrName
 from fluebook.operators.lineage import materialize
 
-BLOCK_ROWS = 100_000
-
 # Spark's increasing ids count the rows of a partition in this many bits, and the partitions above them.
 _ROW_BITS = 33
 
@@ -60,20 +58,15 @@ def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int, name: str
 
 
 def running_total(
-    numbered: DataFrame,
-    value: Column,
-    name: str,
-    number: str,
-    by: Sequence[str] = (),
-    total: str | None = None,
-    block_rows: int = BLOCK_ROWS,
+    numbered: DataFrame, value: Column, name: str, number: str, by: Sequence[str] = (), total: str | None = None
 ) -> DataFrame:
     """Sum ``value`` within each group up to the current row, along the table-wide row ``number``.
 
     ``total`` names an optional column for the sum over the whole group. ``numbered`` is read
     twice, which is cheap for the result of :func:`number_rows`.
     """
-    blocks = numbered.withColumn("_block", F.expr(f"`{number}` div {block_rows}"))
+    # Both the size of a block and the number of blocks grow only with the square root of the table.
+    blocks = numbered.withColumn("_block", F.floor(F.sqrt(number)))
     offsets = (
         blocks.groupBy(*by, "_block")
         .agg(F.sum(value).alias("_sum"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.operators.layout import on_all_cores
 from fluebook.operators.lineage import materialize
 from fluebook.operators.polygons import PolygonIndex
 from fluebook.plans.quality.checks import enforce, reporting_failure, run_checks
@@ -11,6 +10,7 @@ from fluebook.plans.regions.shapes import region_rings, typed_regions
 from fluebook.plans.sites.profile import geocoded_sites
 from fluebook.sources.commits import publishing
 from fluebook.sources.csv_files import read_optional_csv, write_csv
+from fluebook.sources.files import on_all_cores
 from fluebook.sources.inputs import read_inputs
 
 # Simplified coastlines leave some harbour sites offshore. This reach is about five kilometres.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.functions.rings import ring_area_sql
-from fluebook.operators.layout import on_all_cores
 from fluebook.sources.commits import publishing
+from fluebook.sources.files import on_all_cores
 from fluebook.sources.geojson import with_polygons
 from fluebook.sources.inputs import read_input
 from fluebook.sources.tables import write_parquet

@@ -1,8 +1,12 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -37,6 +41,22 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return combined.to_bytes(8, signed=True).hex()
 
 
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out the rows of a few small files, which one task would read, ahead of costly work on each row.
+
+    Larger inputs already come in enough parts, and are left as they are.
+    """
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    n_cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < len(paths) < n_cores and sum(_size(spark, path) for path in paths) < _SMALL_INPUT_BYTES
+    return rows.repartition(n_cores, *keys) if is_small else rows
+
+
+def _size(spark: SparkSession, uri: str) -> int:
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -46,7 +46,7 @@ def test_ungrouped_numbering_leaves_the_rows_in_order(lopsided):
 
 def test_running_totals_carry_over_from_block_to_block(lopsided):
     value, group = F.expr("coalesce(value, 0)"), Window.partitionBy("team")
-    found = running_total(lopsided, value, "so_far", "id", ["team"], total="whole", block_rows=37)
+    found = running_total(lopsided, value, "so_far", "id", ["team"], total="whole")
     sums = {"whole": F.sum(value).over(group), "so_far": F.sum(value).over(group.orderBy("id"))}
     assert_same_table(found, lopsided.withColumns(sums).toArrow())
 
@@ -106,6 +106,11 @@ def test_components_span_long_chains_and_large_stars(spark, request, is_huge):
     assert sorted(row[1:] for row in groups.collect()) == [(0, 100), (100, 100), (200, 1), (201, 1)]
 
 
+def test_planning_does_not_stall_on_a_chain_that_takes_many_passes(spark):
+    edges = spark.range(30_000).selectExpr("id AS a", "id + 1 AS b")
+    assert with_component(spark.range(30_001), "id", edges).select("component").distinct().count() == 1
+
+
 def test_chains_are_followed_to_their_end(spark):
     links = frame(spark, [*[(node, node + 1) for node in range(16)], (99, 15)], "node int, next int")
     wanted = {**{node: (16, 16 - node) for node in range(16)}, 99: (16, 2)}
