@@ -15,6 +15,9 @@ from fluebook.operators.lineage import materialize
 # Spark's increasing ids count the rows of a partition in this many bits, and the partitions above them.
 _ROW_BITS = 33
 
+# A top list is merged in one task. For a long list, fewer and larger tasks keep their candidates to this many.
+_MAX_FINALISTS = 10_000_000
+
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort and materialise the rows, adding a number that rises along ``order`` but may jump."""
@@ -54,7 +57,8 @@ def number_rows(
 
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int, name: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task passes on only its own first ``k``."""
-    return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    first = rows.coalesce(_MAX_FINALISTS // (k + 1) + 1).orderBy(*order).limit(k)
+    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def running_total(

@@ -87,9 +87,10 @@ def write_context(usage: DataFrame, inventory: DataFrame, stat_files: DataFrame,
 
 
 def build_context_document(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the context document and return its entries.
+    """Publish the statistics of the regions in use, the national inventories and the phase-out schedule.
 
-    An unusable statistics file is logged and blocks the document; the entries then lack its values.
+    The result has one row per region and country. An unusable statistics file is logged and blocks the
+    document; the rows then lack its values.
     """
     register, shapes, stat_files = read_inputs(spark, data_dir, *_INPUTS)
     usage = materialize(region_usage(region_assignment(geocoded_sites(register), shapes), shapes, stat_files))

@@ -1,4 +1,7 @@
-"""The register and the yearly reports as stored tables that take their feeds batch by batch."""
+"""The register and the yearly reports as stored tables that take their feeds batch by batch.
+
+The first run in an ``out_dir`` stores the snapshot. Later runs apply only their delivery of the feed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -82,6 +82,7 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
 def refresh_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the snapshot's extract if there is none yet, and upsert and delete the sites that the feeds touch.
 
+    The feeds must hold everything since the snapshot, and a new snapshot needs a new ``out_dir``.
     The refreshed rows are checked first. If a check fails, that is logged, the stored extract stays
     as it was, and the rows are only returned.
     """

@@ -5,6 +5,7 @@ renamed, overwritten or deleted, so this also holds on object stores, a stopped
 output readable, and a reader is never cut off. Each folder has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -48,6 +49,8 @@ class CommitFolder:
 
     def begin(self, label: str = "run") -> Commit:
         """Name the folder of a new commit. Readers ignore it until :meth:`finish`."""
+        if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+            raise ValueError(f"A label is part of a folder name, so it cannot be {label!r}")
         numbers = [int(name.partition("=")[2].partition(".")[0]) for name in self._names()]
         name = f"{COMMIT_COLUMN}={max(numbers, default=0) + 1:08d}.{uuid.uuid4().hex[:8]}.{label}"
         return Commit(label, f"{self.path}/{name}")

@@ -118,6 +118,11 @@ def test_only_finished_commits_are_published(spark, tmp_path):
     assert published(spark, str(tmp_path)) == second
 
 
+def test_a_batch_name_cannot_leave_its_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="folder name"):
+        BatchTable(spark, str(tmp_path), "id bigint").append(spark.range(1), "../elsewhere")
+
+
 def test_a_batch_is_added_once(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path), "id bigint")
     for batch in ("a", "a", "b"):
