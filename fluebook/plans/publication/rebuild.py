@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from fluebook.errors import CheckFailed, InputError
 from fluebook.functions.columns import named
+from fluebook.operators.concurrency import side_by_side
 from fluebook.operators.joins import stacked
 from fluebook.operators.lineage import materialize, output_folder
 from fluebook.plans.publication.summary import write_summary
@@ -93,9 +94,12 @@ class Rebuild:
     def _write_site_data(self, folder: str) -> None:
         sites = self._profiles()
         table = site_table(sites, read_assignment(self._spark, f"{self._folder_of('context')}/region_assignment"))
-        write_csv(table, f"{folder}/site_table")
-        write_points(point_features(table), f"{folder}/point_features", POINT_PROPERTIES)
-        write_summary(sites, self._yearly, f"{folder}/summary")
+        side_by_side(
+            self._spark,
+            lambda: write_csv(table, f"{folder}/site_table"),
+            lambda: write_points(point_features(table), f"{folder}/point_features", POINT_PROPERTIES),
+            lambda: write_summary(sites, self._yearly, f"{folder}/summary"),
+        )
 
     def _profiles(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder_of('extract')}/profiles")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluebook.operators.concurrency import side_by_side
 from fluebook.plans.quality.checks import enforce, reporting_failure, site_checks
 from fluebook.plans.reports.totals import sector_extents
 from fluebook.plans.sites.map_layer import map_layer, write_map_layer
@@ -93,9 +94,12 @@ def write_extract(sites: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
 def check_and_describe(register: DataFrame, sites: DataFrame, extract: DataFrame, data_dir: str, folder: str) -> None:
     """Check a written extract, and only then add its ``provenance``, ``sector_profile`` and ``map_layer``."""
     enforce(extract_checks(extract))
-    write_provenance(register, extract, data_dir, f"{folder}/provenance")
-    write_parquet(sector_extents(sites), f"{folder}/sector_profile")
-    write_map_layer(map_layer(sites), extract, f"{folder}/map_layer")
+    side_by_side(
+        sites.sparkSession,
+        lambda: write_provenance(register, extract, data_dir, f"{folder}/provenance"),
+        lambda: write_parquet(sector_extents(sites), f"{folder}/sector_profile"),
+        lambda: write_map_layer(map_layer(sites), extract, f"{folder}/map_layer"),
+    )
 
 
 def build_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

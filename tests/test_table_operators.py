@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fluebook.operators.concurrency import side_by_side
 from fluebook.operators.graphs import chain_ends, with_component
 from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import SHARED_FOLDER_SETTING, measure, output_folder
@@ -96,6 +97,12 @@ def test_on_a_cluster_output_goes_only_to_the_folder_that_the_session_names():
         output_folder(SimpleNamespace(conf={}, sparkContext=context), None)
 
 
+def test_actions_run_side_by_side_keep_their_order_and_their_errors(spark):
+    assert side_by_side(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, spark.range(3).count, lambda: 1 / 0)
+
+
 @pytest.mark.parametrize("is_huge", [False, True])
 def test_components_span_long_chains_and_large_stars(spark, request, is_huge):
     if is_huge:
