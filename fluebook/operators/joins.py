@@ -13,6 +13,8 @@ ROWS_PER_LANE_SETTING = "spark.fluebook.rowsPerLane"
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
 _ROWS_PER_LANE = 200_000
+
+# Hot keys are found by counting about this many rows out of each lane's worth. All rows are joined.
 _COUNTED_PER_LANE = 200
 
 # Bounds the broadcast list of hot keys. A key that misses the list is joined like any other, and

@@ -40,6 +40,7 @@ class PolygonIndex:
         containing = f"filter({pieces}, p -> {_depth_in('p', 'lon', 'lat', '0')} > {TOLERANCE}).code"
         gap = f"abs({_depth_in('p', 'lon', 'lat', f'{self._reach}D')})"
         closest = f"array_min(filter(near, n -> n.gap <= array_min(near.gap) + {TOLERANCE}).code)"
+        # SQL has no local variables; transforming a one-element array names a value and computes it once.
         nearest = f"""transform(
             array(transform({pieces}, p -> struct(p.code, {gap} AS gap))),
             near -> if(array_min(near.gap) < {self._reach}D, {closest}, null))[0]"""

@@ -43,6 +43,7 @@ def number_rows(
         F.min("_position").alias("_start"),
         *[F.sum(value).alias(total) for total, value in totals.items()],
     )
+    # These windows see one row per slice, so at most as many as there are shuffle partitions.
     group = Window.partitionBy(*by)
     offsets = slices.select(
         *by,
@@ -50,7 +51,6 @@ def number_rows(
         (_sum_before("_size", by, "_slice") - F.col("_start") + 1).alias("_offset"),
         *[F.sum(total).over(group).alias(total) for total in totals],
     )
-    # Without groups there is one offset per shuffle partition.
     joined = _join_with_nulls(placed, offsets if by else F.broadcast(offsets), [*by, "_slice"])
     return joined.withColumn(name, F.col("_position") + F.col("_offset")).drop("_slice", "_position", "_offset")
 

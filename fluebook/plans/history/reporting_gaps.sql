@@ -1,7 +1,7 @@
 -- Pauses between two emitting years.
 -- Uses: site_years
 WITH steps AS (
-    SELECT installation_id, year + 1 AS gap_start, lead(year) OVER site - 1 AS gap_end,
+    SELECT installation_id, try(year + 1) AS gap_start, lead(year) OVER site - 1 AS gap_end,
         tonnes AS tonnes_before, lead(tonnes) OVER site AS tonnes_after
     FROM site_years
     WHERE tonnes > 0

@@ -44,6 +44,7 @@ def neighbourhoods(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
         points.select(*AXES, *_SUMS),
         emitting.select(*AXES, "leader", by_size.alias("place")).where("place <= 2"),
     ]
+    # A position lists at most three leaders: the largest emitter around it, and its own two.
     figures = exprs(*[f"sum({name}) AS all_{name}" for name in _SUMS], "collect_list(leader) AS leaders")
     others = lookup_join(points, stacked(parts).groupBy(*AXES).agg(*figures), AXES).selectExpr(
         "installation_id",

@@ -3,7 +3,7 @@
 WITH RECURSIVE candidates AS (
     SELECT origin, target
     FROM site_distances JOIN sites AS a ON a.installation_id = origin JOIN sites AS b ON b.installation_id = target
-    WHERE km <= 0.5 AND a.closed AND a.sector = b.sector AND b.first_year = a.last_year + 1
+    WHERE km <= 0.5 AND a.closed AND a.sector = b.sector AND b.first_year = a.last_year::BIGINT + 1
     QUALIFY km <= min(km) OVER (PARTITION BY origin) + 1e-6
 ), successors AS MATERIALIZED (
     SELECT origin, min(target) AS successor_id FROM candidates GROUP BY origin

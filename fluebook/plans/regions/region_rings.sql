@@ -6,6 +6,8 @@ WITH parsed AS (
     END AS polygons
     FROM region_shapes
 ), parts AS (
-    SELECT nuts_id, generate_subscripts(polygons, 1) AS part, unnest(polygons) AS rings FROM parsed
+    SELECT nuts_id, generate_subscripts(polygons, 1) AS part, unnest(polygons) AS rings
+    FROM parsed
+    WHERE len(list_filter(flatten(flatten(polygons)), lambda p: p[1] + p[2] IS NULL)) = 0
 )
 SELECT nuts_id, part, generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS ring FROM parts
