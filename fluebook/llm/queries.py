@@ -3,10 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.llm.corpus import read_table
+from fluebook.llm.corpus import in_fold, read_table
 from fluebook.llm.credentials import STRONG_KINDS, find_secrets
+from fluebook.llm.mixing import draw_mixture, fit_mixture, with_tokens_and_topic
+from fluebook.llm.perplexity import score_documents, train_word_model
+from fluebook.llm.quality_rules import judge_quality
 from fluebook.llm.simhash import near_duplicate_groups
 from fluebook.llm.winnowing import benchmark_overlap
+from fluebook.operators.lineage import materialize_as_table
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and tell whether the base rules and its language's perplexity band keep it."""
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = judge_quality(read_table(spark, data_dir, "documents"))
+    return verdicts.select("doc_id", *measures, "base_failed", "kept", "perplexity", "lowest", "highest")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +26,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model that is learned from four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 1)
+    model = train_word_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.n_words + model.vocabulary.n_texts).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document how much of it occurs in the benchmark, with a digest of the items concerned."""
     overlap = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -28,6 +49,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its calibrated probability, and tell whether it is drawn into the mix."""
+    profiles = with_tokens_and_topic(read_table(spark, data_dir, "documents"), ("doc_id", "source", "lang"))
+    profiles = materialize_as_table(profiles)
+    return draw_mixture(profiles, fit_mixture(profiles))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets and linked credential parts of every document, with counts and a digest of the strong ones."""
 

@@ -56,7 +56,7 @@ class Words:
 
     def count_bytes(self, wanted: bytes) -> np.ndarray:
         """How many bytes of a :func:`byte_class` each text has."""
-        return np.diff(np.searchsorted(np.flatnonzero(in_class(self.data, wanted)), self.offsets))
+        return np.add.reduceat(in_class(self.data, wanted), self.offsets[:-1], dtype=np.int64)
 
 
 def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE, lower: bool = True) -> Words:

@@ -1,6 +1,7 @@
 """Small made-up corpora for the tests."""
 
 import random
+import zlib
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,3 +51,8 @@ def sample_texts(spark, data_dir):
 def lower_ascii(text):
     """The text with A-Z lower-cased and null as empty."""
     return (text or "").encode().lower().decode()
+
+
+def fold(doc_id, n_folds):
+    """The fold that an id falls in."""
+    return zlib.crc32(str(doc_id).encode()) % n_folds
