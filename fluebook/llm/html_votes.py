@@ -1,0 +1,128 @@
+"""What one page tells about its host's template: whether classes are ordered and nested, and which slots matter."""
+
+from collections import defaultdict
+from collections.abc import Container, Mapping
+from dataclasses import dataclass, field
+
+from fluebook.llm.html_outline import ARTICLE, CHROME, CONTAINER, HEADLINE, MAIN, PARAGRAPH, START, TEXT
+
+OUTERMOST = 0
+
+
+def nest_classes(
+    tokens: list[int], class_of: Mapping[int, int], constant: Container[int] = ()
+) -> dict[int, tuple[tuple[int, ...], int] | None]:
+    """For each class on the page, the order of its tokens and the class that encloses it; none if it is invalid.
+
+    A class is valid if its tokens repeat in one order, and each of its occurrences lies within a single gap
+    of any occurrence around it. Of two classes that interleave, the one that starts later is invalid.
+    Nesting is judged by markup, as a class's ``constant`` text may stand in, say, one of many paragraphs.
+    """
+    placed = [(token, class_of[token]) for token in tokens if token in class_of]
+    sequences = defaultdict(list)
+    for token, class_id in placed:
+        sequences[class_id].append(token)
+    orders = {class_id: tuple(dict.fromkeys(sequence)) for class_id, sequence in sequences.items()}
+    invalid = {c for c, order in orders.items() if tuple(sequences[c]) != order * (len(sequences[c]) // len(order))}
+
+    markup = {c: [token for token in order if token not in constant] for c, order in orders.items()}
+    parents, unfinished = {}, [OUTERMOST]
+    for token, class_id in placed:
+        if class_id in invalid or token in constant:
+            continue
+        if token == markup[class_id][0]:
+            parents.setdefault(class_id, unfinished[-1])
+            unfinished.append(class_id)
+        while unfinished[-1] != class_id:
+            invalid.add(unfinished.pop())
+        if token == markup[class_id][-1]:
+            unfinished.pop()
+    return {class_id: None if class_id in invalid else (order, parents[class_id]) for class_id, order in orders.items()}
+
+
+@dataclass(slots=True)
+class _Element:
+    """An element holds the blocks of text from ``first`` up to ``end``. ``inner`` has the bits of all inside it."""
+
+    role: int
+    bits: int
+    first: int
+    end: int = 0
+    inner: int = 0
+    n_chars: int = 0
+    n_linked: int = 0
+    children: list["_Element"] = field(default_factory=list)
+
+
+def read_blocks(page: Mapping[str, list], constant: Container[int]) -> list[tuple[int, int, int, bool]]:
+    """Each block of text as ``(token, slot, n_chars, is_nominated)``, where ``slot`` is its element's start token.
+
+    The page nominates the blocks of the element that holds most of its own text, leaving out chrome and
+    lists of links. Text that is ``constant`` across the host, or is a link, is not the page's own.
+    """
+    blocks, weights, elements, unfinished = [], [], [], [_Element(0, 0, 0)]
+    for token, bits, n_chars, n_linked in zip(page["tokens"], page["bits"], page["n_chars"], page["n_linked"], strict=True):
+        element = unfinished[-1]
+        if bits & TEXT:
+            blocks.append((token, element.role, n_chars))
+            weights.append(0 if token in constant else n_chars - n_linked)
+            element.n_chars += n_chars
+            element.n_linked += n_linked
+        elif bits & START:
+            unfinished.append(_Element(token, bits, len(blocks), inner=bits))
+        else:
+            elements.append(unfinished.pop())
+            element.end, parent = len(blocks), unfinished[-1]
+            parent.children.append(element)
+            parent.inner |= element.inner
+            parent.n_chars += element.n_chars
+            parent.n_linked += element.n_linked
+
+    root, readable = elements[-1], [True] * len(blocks)
+    for element in _chrome(root, root.n_chars - root.n_linked, False):
+        weights[element.first : element.end] = readable[element.first : element.end] = [False] * (element.end - element.first)
+    chosen = _article(root, elements, weights, readable)
+    return [(*block, readable[number] and number in chosen) for number, block in enumerate(blocks)]
+
+
+def _chrome(parent: _Element, page_chars: int, in_article: bool) -> list[_Element]:
+    """The outermost elements that are not for reading. A name such as ``has-sidebar`` on the page's wrapper is no sign."""
+    found = []
+    for element in parent.children:
+        if element.bits & CHROME or element.children:
+            is_headed = element.inner & HEADLINE and (in_article or 2 * (element.n_chars - element.n_linked) > page_chars)
+            is_menu = element.end - element.first > 1 and element.n_linked > 0.8 * element.n_chars
+            is_menu = is_menu and not element.inner & (ARTICLE | PARAGRAPH)
+            if (element.bits & CHROME or is_menu) and not (is_headed or element.inner & MAIN):
+                found.append(element)
+            else:
+                found += _chrome(element, page_chars, in_article or bool(element.bits & (ARTICLE | MAIN)))
+        elif element.bits & CONTAINER and not in_article and element.n_linked > 0.6 * element.n_chars:
+            found.append(element)
+    return found
+
+
+def _article(root: _Element, elements: list[_Element], weights: list[int], readable: list[bool]) -> set[int]:
+    """The blocks of the declared article, else of the innermost container with most of the text; and its headline."""
+
+    def weight(element: _Element) -> int:
+        return sum(weights[element.first : element.end])
+
+    def is_read(element: _Element) -> bool:
+        return any(readable[element.first : element.end])
+
+    declared = [element for element in reversed(elements) if element.bits & ARTICLE and is_read(element)]
+    region = max(declared, key=lambda element: (element.inner & HEADLINE, weight(element)), default=root)
+    if not region.inner & HEADLINE and 4 * weight(region) < weight(root):
+        region = root
+    while region.children and not region.bits & ARTICLE:
+        heaviest = max(region.children, key=lambda child: (child.inner & MAIN, weight(child)))
+        others = [child for child in region.children if child is not heaviest and weight(child)]
+        is_part = any(other.role == heaviest.role or other.bits & (PARAGRAPH | HEADLINE) for other in others)
+        is_most = heaviest.bits & CONTAINER and 5 * weight(heaviest) > 3 * weight(region)
+        if not heaviest.inner & MAIN and (is_part or not is_most):
+            break
+        region = heaviest
+
+    headlines = [element for element in elements if element.bits & HEADLINE and element.first < region.end and is_read(element)]
+    return {block for element in (region, *headlines[-1:]) for block in range(element.first, element.end)}

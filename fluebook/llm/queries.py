@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluebook.llm import quality_classifier, toxicity
 from fluebook.llm.corpus import in_fold, read_table
 from fluebook.llm.credentials import STRONG_KINDS, find_secrets
+from fluebook.llm.html_templates import extract_main_text
 from fluebook.llm.mixing import draw_mixture, fit_mixture, with_tokens_and_topic
 from fluebook.llm.perplexity import score_documents, train_word_model
 from fluebook.llm.quality_rules import judge_quality
@@ -36,6 +38,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page through its host's template."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document how much of it occurs in the benchmark, with a digest of the items concerned."""
     overlap = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -49,6 +56,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and locate its offending sentences, learning from four fifths of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    offending = F.expr("array_join(transform(offending, s -> concat_ws(':', s.start, s.`end`)), ',') AS offending")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select(*_predictions(held_out, toxicity.THRESHOLD), "n_sentences", offending)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its calibrated probability, and tell whether it is drawn into the mix."""
     profiles = with_tokens_and_topic(read_table(spark, data_dir, "documents"), ("doc_id", "source", "lang"))
@@ -71,3 +87,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written(of_kind(*STRONG_KINDS)), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality with the byte network, learning from three quarters of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    network = quality_classifier.train_quality_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality_classifier.score_quality(docs, network).select(_predictions(held_out, quality_classifier.THRESHOLD))
+
+
+def _predictions(held_out: Column, threshold: float) -> list[Column | str]:
+    return ["doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")]
