@@ -47,8 +47,8 @@ def spanning_links(distinct: Measured, max_distance: int, tile_rows: int = TILE_
     A task gives fewer links than it reads rows. A cell of more than ``tile_rows`` fingerprints is dealt
     into lanes, and each two lanes meet in a tile of their own, so that many tasks share it.
     """
-    if not 0 <= max_distance < _N_STEPS:
-        raise ValueError(f"The distance must be from 0 to {_N_STEPS - 1} bits.")
+    if not 0 <= max_distance <= _N_STEPS - 2:
+        raise ValueError(f"The distance must be from 0 to {_N_STEPS - 2} bits.")
     choices = _step_choices(distinct.n_rows, max_distance)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -67,13 +67,16 @@ def spanning_links(distinct: Measured, max_distance: int, tile_rows: int = TILE_
 
 
 def _step_choices(n_fingerprints: int, max_distance: int) -> list[np.ndarray]:
-    """The steps behind each of a fingerprint's cells. More stretches give more, but emptier, cells."""
+    """The steps behind each of a fingerprint's cells. More stretches give more, but emptier, cells.
+
+    A cell rests on two stretches at least, as the steps of a single one take only a few hundred values.
+    """
 
     def cost(n_stretches: int) -> float:
         strangers = n_fingerprints * _SAME_STEP ** (_N_STEPS * (1 - max_distance / n_stretches))
         return comb(n_stretches, max_distance) * (_ROW_COST + strangers)
 
-    stretches = np.array_split(np.arange(_N_STEPS), min(range(max_distance + 1, _N_STEPS + 1), key=cost))
+    stretches = np.array_split(np.arange(_N_STEPS), min(range(max_distance + 2, _N_STEPS + 1), key=cost))
     return [np.concatenate(chosen) for chosen in combinations(stretches, len(stretches) - max_distance)]
 
 
