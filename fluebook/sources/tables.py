@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fluebook.errors import InputError
 from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import Measured
 from fluebook.operators.ranking import latest_per_key
@@ -18,6 +19,9 @@ DELETED = "is_deleted"
 
 _SNAPSHOT, _COMPACTED = "snapshot", "compacted"
 
+_N_BUCKETS = 4096
+_BATCHES_PER_RUN = 8
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table in one go, and return it as it is stored."""
@@ -56,6 +60,18 @@ class BatchTable:
             with self._folder.writing(batch) as path:
                 rows.select(self._schema.names).write.partitionBy(*self._partition_by).parquet(path)
 
+    def start_from(self, snapshot: DataFrame) -> None:
+        """Store the first rows, which may lack columns. A table that started from other rows raises ``InputError``."""
+        rows = self.read_batches([]).unionByName(snapshot, allowMissingColumns=True).select(self._schema.names)
+        if not self.batches():
+            self.append(rows, _SNAPSHOT)
+        elif _digest(rows) != _digest(self.snapshot()):
+            raise InputError(f"{self._folder.path} was started from another snapshot; a new one needs a new folder")
+
+    def snapshot(self) -> DataFrame:
+        """The rows that the table started from."""
+        return self.read_batches([batch for batch in self.batches() if batch.label == _SNAPSHOT]).drop(COMMIT_COLUMN)
+
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, or those that were there before a batch."""
         return self.read_batches(self.batches(before)).drop(COMMIT_COLUMN)
@@ -70,6 +86,38 @@ class BatchTable:
         return read_parts(self._folder, [batch.path for batch in batches], schema)
 
 
+class SortedLog:
+    """A table that only grows, from which the rows of a few keys are read without scanning the rest.
+
+    Rows are sorted by a hash bucket of their key, so Parquet's statistics skip the pages of other buckets.
+    Every eighth batch absorbs the seven before it, every sixty-fourth those before that, and so on.
+    The runs to read, and the times that a row is rewritten, thus grow with the logarithm of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str]):
+        self._log = BatchTable(spark, path, f"{schema}, bucket bigint")
+        self._bucket, self._order = F.pmod(F.xxhash64(*key), _N_BUCKETS), ["bucket", *key, *order]
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add the rows, unless the batch is there already."""
+        earlier = self._log.batches()
+        number = len(earlier) + 1
+        absorbed = self._runs(earlier, after=number - _run_length(number))
+        self._log.append(absorbed.unionByName(rows.withColumn("bucket", self._bucket)).orderBy(self._order), batch)
+
+    def read_near(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows from before a batch that share a bucket with one of the keys."""
+        buckets = [bucket for (bucket,) in keys.select(self._bucket).distinct().collect()]
+        return self._runs(self._log.batches(before), after=0).where(F.col("bucket").isin(buckets)).drop("bucket")
+
+    def _runs(self, batches: Sequence[Commit], after: int) -> DataFrame:
+        live, number = [], len(batches)
+        while number > after:
+            live.append(batches[number - 1])
+            number -= _run_length(number)
+        return self._log.read_batches(live).drop(COMMIT_COLUMN)
+
+
 class KeyedTable:
     """A table whose rows are upserted and deleted by key.
 
@@ -97,9 +145,12 @@ class KeyedTable:
         return self._log.has(batch)
 
     def start_from(self, snapshot: DataFrame) -> None:
-        """Store the first rows, if the table is new. They may repeat a key and lack columns."""
-        if not self._log.batches():
-            self._log.append(self._log.read().unionByName(snapshot, allowMissingColumns=True), _SNAPSHOT)
+        """Store the first rows, or check that they are those stored before. They may repeat a key and lack columns."""
+        self._log.start_from(snapshot)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return not self._log.batches()
 
     def upsert(self, changes: DataFrame, batch: str, deleted: Column | bool = False) -> None:
         """Replace all rows of each key by its change, or remove them where ``deleted`` is true.
@@ -120,8 +171,7 @@ class KeyedTable:
 
     def snapshot(self) -> DataFrame:
         """The rows that the table started from."""
-        first = [batch for batch in self._log.batches() if batch.label == _SNAPSHOT]
-        return self._log.read_batches(first).select(self._schema.names)
+        return self._log.snapshot().drop(DELETED)
 
     def changes(self) -> DataFrame:
         """The winning change of every key that has one, deletions included."""
@@ -149,3 +199,14 @@ class KeyedTable:
         if whole and any(batch.label != _SNAPSHOT for batch in batches):
             original = lookup_join(original, changed.select(self._key), self._key, "left_anti")
         return original, changed
+
+
+def _digest(rows: DataFrame) -> tuple:
+    """Two numbers that follow from the rows, whatever their order and their files."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.select(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first())
+
+
+def _run_length(number: int) -> int:
+    """How many batches the commit with this number holds."""
+    return 1 if number % _BATCHES_PER_RUN else _BATCHES_PER_RUN * _run_length(number // _BATCHES_PER_RUN)

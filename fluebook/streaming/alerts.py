@@ -11,18 +11,16 @@ from fluebook.functions.columns import named
 from fluebook.functions.numbers import percent_change
 from fluebook.functions.times import micros, whole_spans
 from fluebook.operators.joins import lookup_join
+from fluebook.operators.lineage import measure
 from fluebook.operators.ranking import with_previous
 from fluebook.plans.updates.feeds import FILING_ORDER, NOT_REMOVED, NOT_WITHDRAWN, valid_filings
 from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY, as_schema
-from fluebook.sources.tables import BatchTable, KeyedTable
+from fluebook.sources.tables import KeyedTable, SortedLog
 from fluebook.streaming.jobs import FILINGS, UPDATES, StreamJob, each_batch
 
 ALERT_PERCENT = 10
 WATCH_AFTER_REVOCATION = timedelta(days=60)
 
-# The filings of one installation are spread over this many keys of the join's state.
-LANES = 16
-
 _STATES_EMISSIONS = f"verified_emissions > 0 AND {NOT_WITHDRAWN}"
 _FILING = "filing_id bigint, registry_code string, installation_identifier bigint, period_year int"
 _PAIR = "update_id bigint, filing_id bigint, installation_id string, period_year int, verified_emissions bigint"
@@ -41,8 +39,9 @@ class RevisionAlerts(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/alerts", schema, ["filing_id"])
 
     @cached_property
-    def _seen(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/filings", f"{_FILING}, filed_at timestamp, filed_t bigint")
+    def _seen(self) -> SortedLog:
+        schema = f"{_FILING}, filed_at timestamp, filed_t bigint"
+        return SortedLog(self.spark, f"{self.folder}/filings", schema, REPORT_KEY, FILING_ORDER)
 
     def writer(self) -> DataStreamWriter:
         filings = valid_filings(self.read(FILINGS)).where(_STATES_EMISSIONS).dropDuplicates(["filing_id"])
@@ -53,8 +52,7 @@ class RevisionAlerts(StreamJob):
         return self.alerts.read()
 
     def _store(self, arrived: DataFrame, batch: str) -> None:
-        touched = arrived.select(REPORT_KEY).distinct()
-        earlier = lookup_join(self._seen.read(before=batch), touched, REPORT_KEY, "left_semi")
+        earlier = _neighbours(self._seen.read_near(arrived, before=batch), arrived)
         filings = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         step = {
             "previous_filing_id": "previous.filing_id",
@@ -76,14 +74,14 @@ class FilingsAfterRevocation(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         # Time is cut into periods as long as the watch, so a revocation can match in only two of them.
-        period = whole_spans(F.col("moment"), WATCH_AFTER_REVOCATION)
+        period, n_lanes = whole_spans(F.col("moment"), WATCH_AFTER_REVOCATION), self.lanes()
         revocations = (
             self.read(UPDATES)
             .where(f"permit_revocation_date IS NOT NULL AND {NOT_REMOVED}")
             .dropDuplicates(["update_id"])
             .selectExpr(*INSTALLATION_KEY, "update_id", "installation_id", "unix_micros(changed_at) AS moment")
             .withColumn("period", F.explode(F.array(period, period + 1)))
-            .withColumn("lane", F.expr(f"explode(sequence(0L, {LANES - 1}L))"))
+            .withColumn("lane", F.expr(f"explode(sequence(0L, {n_lanes - 1}L))"))
             .withColumnRenamed("moment", "announced")
         )
         filings = (
@@ -91,7 +89,7 @@ class FilingsAfterRevocation(StreamJob):
             .where(_STATES_EMISSIONS)
             .dropDuplicates(["filing_id"])
             .selectExpr(*REPORT_KEY, "filing_id", "verified_emissions", "unix_micros(filed_at) AS moment")
-            .withColumns({"period": period, "lane": F.expr(f"pmod(xxhash64(filing_id), {LANES})")})
+            .withColumns({"period": period, "lane": F.expr(f"pmod(xxhash64(filing_id), {n_lanes})")})
         )
         pairs = (
             revocations.join(filings, [*INSTALLATION_KEY, "period", "lane"])
@@ -112,3 +110,14 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_filings_after_revocation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream both stored feeds, flagging emissions filed soon after a permit was revoked."""
     return FilingsAfterRevocation(spark, data_dir, out_dir).replay()
+
+
+def _neighbours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored filings that lie among their report's new ones, with the last before and the first after them."""
+    filing = F.struct(*FILING_ORDER, "filed_t")
+    spans = measure(arrived.groupBy(REPORT_KEY).agg(F.min(filing).alias("oldest"), F.max(filing).alias("newest")))
+    history = lookup_join(stored.select(*REPORT_KEY, filing.alias("filing")), spans, REPORT_KEY)
+    ends = "array(max(filing) FILTER (WHERE filing < oldest), min(filing) FILTER (WHERE filing > newest))"
+    outer = history.groupBy(REPORT_KEY).agg(F.expr(f"array_compact({ends}) AS ends"))
+    inner = history.where("filing BETWEEN oldest AND newest").select(*REPORT_KEY, "filing.*")
+    return inner.union(outer.select(*REPORT_KEY, F.inline("ends")))

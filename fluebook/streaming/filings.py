@@ -99,9 +99,12 @@ class DailyFilings(StreamJob):
             "n_late": f"count_if(is_filing AND delay > {micros(LATE_AFTER)})",
             "max_delay_s": F.max(whole_spans(F.col("delay"), timedelta(seconds=1))),
         }
+        # A busy sender's rows are first thinned out to one per lane, so that they never meet in one task.
+        lane, key = f"pmod(xxhash64(filing_id), {self.lanes()}) AS lane", ["registry_code", "filed_on", "is_filing", "id"]
         days = (
-            dated.selectExpr("*", roles)
-            .dropDuplicates(["registry_code", "filed_on", "is_filing", "id"])
+            dated.selectExpr("*", roles, lane)
+            .dropDuplicates([*key, "lane"])
+            .dropDuplicates(key)
             .groupBy("registry_code", "filed_on")
             .agg(*named(figures))
         )

@@ -1,15 +1,15 @@
 """What the streaming jobs share: inboxes, a checkpoint, and replaying a stored feed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fluebook.errors import InputError
 from fluebook.operators.lineage import materialize, output_folder
 from fluebook.plans.updates.feeds import in_batches
+from fluebook.sources.commits import CommitFolder
 from fluebook.sources.files import make_folder
 from fluebook.sources.inputs import read_inputs
 from fluebook.sources.schemas import SCHEMAS
@@ -19,23 +19,29 @@ FILINGS, UPDATES = "report_filings", "register_updates"
 # The column that best tells when a row of each feed arrived.
 _ARRIVAL = {FILINGS: "received_at", UPDATES: "changed_at"}
 
-_ROWS_PER_STATE_PARTITION = 20_000
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_SETTING_LOCK = Lock()
+LANES = 16
 
 
 class StreamJob(ABC):
     """A job that reads Parquet files from ``<out_dir>/inbox/<feed>`` and keeps its tables in ``out_dir``.
 
     ``data_dir`` holds the snapshot that the feeds change. Batch boundaries, arrival order and
-    restarts do not affect the result.
+    restarts do not affect the result. Where a job keeps state by installation, the filings of each are
+    spread over ``lanes`` keys, and so over up to as many tasks.
     """
 
     feeds: tuple[str, ...] = (FILINGS,)
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 10_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        files_per_batch: int = 10_000,
+        lanes: int | None = None,
+    ):
         self.spark, self.data_dir, self.folder = spark, data_dir, output_folder(spark, out_dir)
-        self._files_per_batch = files_per_batch
+        self._files_per_batch, self._wanted_lanes = files_per_batch, lanes
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -55,29 +61,36 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[feed]).option("maxFilesPerTrigger", self._files_per_batch)
         return reader.parquet(self.inbox(feed))
 
-    def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+    def lanes(self) -> int:
+        """The number of lanes. The first start stores it beside the checkpoint, as the state is keyed by lane."""
+        stored = CommitFolder(self.spark, f"{self.folder}/lanes")
+        if not stored.commits():
+            stored.finish(stored.begin(str(self._wanted_lanes or LANES)))
+        n_lanes = int(stored.commits()[0].label)
+        if self._wanted_lanes not in (None, n_lanes):
+            raise InputError(f"The job in {self.folder} was started with {n_lanes} lanes, not {self._wanted_lanes}")
+        return n_lanes
+
+    def start(self, **trigger: object) -> StreamingQuery:
         """Start, or resume from the checkpoint. ``trigger`` is as for ``DataStreamWriter.trigger``.
 
-        The first start fixes the number of ``state_partitions``; by default it is the session's number
-        of shuffle partitions.
+        The session's number of shuffle partitions at the first start divides the state for good.
         """
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _shuffle_partitions(self.spark, state_partitions):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, state_partitions: int | None = None) -> None:
+    def catch_up(self) -> None:
         """Process all files that have arrived, then stop."""
-        self.start(state_partitions, availableNow=True).awaitTermination()
+        self.start(availableNow=True).awaitTermination()
 
     def replay(self, n_deliveries: int = 2) -> DataFrame:
         """Backfill from the feeds stored in ``data_dir``: deliver them period by period, resuming for each."""
         stored = dict(zip(self.feeds, read_inputs(self.spark, self.data_dir, *self.feeds), strict=True))
         periods = {feed: in_batches(rows, _ARRIVAL[feed], n_deliveries) for feed, rows in stored.items()}
-        state_partitions = _partitions_for(self.spark, sum(rows.count() for rows in stored.values()))
         for delivery in range(n_deliveries):
             for feed in self.feeds:
                 periods[feed][delivery].write.mode("append").parquet(self.inbox(feed))
-            self.catch_up(state_partitions)
+            self.catch_up()
         return self.result()
 
 
@@ -92,20 +105,3 @@ def each_batch(stream: DataFrame, mode: str, store: Callable[[DataFrame, str], N
         store(materialize(rows), f"batch-{number}")
 
     return stream.writeStream.outputMode(mode).foreachBatch(hand_over)
-
-
-def _partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """The session's number of partitions, or fewer for a small feed: each writes files in every batch."""
-    return min(int(spark.conf.get(_PARTITIONS_SETTING)), n_rows // _ROWS_PER_STATE_PARTITION + 2)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
-    """Change the session's setting for as long as a query needs to copy it."""
-    with _SETTING_LOCK:
-        before = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, n_partitions or before)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, before)

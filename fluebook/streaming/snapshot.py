@@ -53,8 +53,8 @@ class SectorTotals(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/refiled", schema, REPORT_KEY, FILING_ORDER)
 
     def writer(self) -> DataStreamWriter:
+        self._sites.start_from(load_sites(self.spark, self.data_dir, TRAJECTORY_YEARS))
         if not self.totals.batches():
-            self._sites.append(load_sites(self.spark, self.data_dir, TRAJECTORY_YEARS), "snapshot")
             years = self._sites.read().select("sector", per_year(TRAJECTORY_YEARS, tonnes="greatest(tonnes_{year}, 0)"))
             self._publish(years.selectExpr("*", "bigint(tonnes > 0) AS n_emitting", "0L AS n_refiled"), "snapshot")
         filings = valid_filings(self.read(FILINGS)).where(F.col("period_year") >= TRAJECTORY_YEARS[0])

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fluebook.errors import InputError
 from fluebook.sources.commits import CommitFolder
 from fluebook.streaming.alerts import FilingsAfterRevocation, RevisionAlerts
 from fluebook.streaming.filings import CurrentReports, DailyFilings, FilingScreen
@@ -105,3 +106,21 @@ def test_the_stored_assignment_gains_moves_and_loses_sites(spark, tmp_path, deli
     deliver(UPDATES, [update(1, moved, day=0), update(2, register[1], day=0, removed=True), update(3, added, day=0)])
     job.catch_up()
     assert by_key(job.assignment.read(), "installation_id", "nuts2") == {"AA_1": "AA12", "AA_3": "AA11", "AA_4": None}
+
+
+def test_a_small_backfill_keeps_the_partitions_of_the_session_and_its_own_lanes(spark, data_dir, tmp_path):
+    pairs = FilingsAfterRevocation(spark, data_dir, str(tmp_path), lanes=5).replay(1)
+    assert_same_table(pairs, expected_result("stream_filings_after_revocation", data_dir))
+    assert '"spark.sql.shuffle.partitions":"3"' in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert FilingsAfterRevocation(spark, data_dir, str(tmp_path)).lanes() == 5
+    with pytest.raises(InputError, match="started with 5 lanes"):
+        FilingsAfterRevocation(spark, data_dir, str(tmp_path), lanes=6).catch_up()
+
+
+def test_the_filings_of_one_sender_and_day_reach_all_partitions(spark, data_dir, tmp_path, deliver):
+    job = DailyFilings(spark, data_dir, str(tmp_path))
+    deliver(FILINGS, [filing(number, "AA_1", 2025, 1, day=0) for number in range(300)])
+    job.catch_up()
+    assert by_key(job.result(), "n_filings", "n_installations") == {300: 1}
+    first_step = spark.read.format("statestore").option("operatorId", 2).load(str(tmp_path / "checkpoint"))
+    assert first_step.where("NOT key.is_filing").select("partition_id").distinct().count() == 3
