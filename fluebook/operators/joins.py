@@ -38,6 +38,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     return _salted_join(rows, lookup.frame, list(keys), how, rows_per_lane)
 
 
+def splittable_join(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, however skewed, to ``totals`` that were just aggregated by the same keys, storing nothing.
+
+    Adaptive execution splits a crowded partition only if both sides come straight from a shuffle. A plain
+    join would run in the tasks of the aggregation instead; one more, redundant key makes the totals shuffle.
+    """
+    key_hash = F.hash(*keys)
+    joined = rows.withColumn("_hash", key_hash).join(totals.withColumn("_hash", key_hash), [*keys, "_hash"], how)
+    return joined.drop("_hash")
+
+
 def stacked(parts: Sequence[DataFrame]) -> DataFrame:
     """Put tables below one another, matching columns by name and leaving those that one lacks null.
 

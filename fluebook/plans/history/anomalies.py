@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import evaluated_once
 from fluebook.functions.numbers import sorted_median
+from fluebook.operators.joins import splittable_join
 from fluebook.plans.sites.profile import geocoded_sites, histories
 from fluebook.sources.inputs import read_snapshot
 from fluebook.sources.schemas import INSTALLATION_KEY
@@ -61,4 +62,5 @@ def emission_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_site(findings: DataFrame, sites: DataFrame) -> DataFrame:
-    return sites.select(*INSTALLATION_KEY, "installation_id").join(findings, INSTALLATION_KEY).drop(*INSTALLATION_KEY)
+    ids = sites.select(*INSTALLATION_KEY, "installation_id")
+    return splittable_join(ids, findings, INSTALLATION_KEY).drop(*INSTALLATION_KEY)

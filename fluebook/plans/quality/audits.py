@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import exprs, named
 from fluebook.functions.labels import conventional_id, leading_year
 from fluebook.functions.numbers import megatonnes
+from fluebook.operators.joins import splittable_join
 from fluebook.plans.sites.figures import emitters
 from fluebook.plans.sites.profile import TONNES, clean_reports, histories, load_sites
 from fluebook.scheme import NOT_REPORTED, YEAR
@@ -55,7 +56,7 @@ def register_findings(register: DataFrame, yearly: DataFrame) -> DataFrame:
         )
     )
     declared = F.trim("year_of_first_emissions")
-    entries = register.join(spans, INSTALLATION_KEY, "left").withColumns(
+    entries = splittable_join(register, spans, INSTALLATION_KEY, "left").withColumns(
         {
             "expected_id": conventional_id(*INSTALLATION_KEY),
             "revoked_year": leading_year("permit_revocation_date"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.operators.joins import stacked
+from fluebook.operators.joins import splittable_join, stacked
 from fluebook.operators.lineage import materialize
 from fluebook.plans.quality.checks import enforce, row_parity, run_checks, site_checks
 from fluebook.plans.regions.assignment import overlap_check, with_region
@@ -25,7 +25,7 @@ def all_checks(register: DataFrame, yearly: DataFrame, shapes: DataFrame) -> Dat
             row_parity("map_row_parity", sites, map_layer(sites)),
             overlap_check(sites),
             _notice("has_coordinates", stationary_installations(register), "lat IS NULL OR lon IS NULL"),
-            _notice("history_non_negative", sites.join(lowest, INSTALLATION_KEY, "left"), "lowest < 0"),
+            _notice("history_non_negative", splittable_join(sites, lowest, INSTALLATION_KEY, "left"), "lowest < 0"),
             _notice("has_region", sites, "nuts2 IS NULL"),
         ]
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import exprs
 from fluebook.functions.labels import leading_year, sector, status
 from fluebook.functions.numbers import decimal_number, positive, positive_change, reported
+from fluebook.operators.joins import splittable_join
 from fluebook.scheme import BASELINE_YEARS, CHANGE_YEARS, FIRST_YEAR, SCHEME_YEARS, TRAJECTORY_YEARS, YEAR
 from fluebook.sources.inputs import read_snapshot
 from fluebook.sources.schemas import INSTALLATION_KEY
@@ -91,13 +92,16 @@ def clean_reports(yearly: DataFrame, years: Collection[int] | None = None) -> Da
     )
 
 
-def site_profiles(register: DataFrame, yearly: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+def site_profiles(
+    register: DataFrame, yearly: DataFrame, years: Collection[int] | None = None, more: Iterable[Column] = ()
+) -> DataFrame:
     """The sites with ``tonnes_<year>`` and ``allocation_<year>``, reading only the given ``years``.
 
     If those include the baseline period and the current year, there is also the ``baseline`` (the mean
     of that period's positive reports) and the ``change`` against it in percent. Without ``years``,
     all reports are read, which adds ``status``, ``first_year``, ``last_year``, ``last_tonnes``,
     ``n_positive_reports``, ``last_excluded_year`` and the current year's exclusion flag.
+    ``more`` are further aggregates over an installation's :func:`clean_reports`.
     """
     lifetime = years is None
     measures = [
@@ -115,8 +119,8 @@ def site_profiles(register: DataFrame, yearly: DataFrame, years: Collection[int]
         derived["n_positive_reports"] = F.expr("coalesce(n_positive_reports, 0)")
         derived["status"] = status("closed", TONNES, F.isnotnull("last_year"))
 
-    per_installation = clean_reports(yearly, years).groupBy(INSTALLATION_KEY).agg(*exprs(*measures))
-    return geocoded_sites(register).join(per_installation, INSTALLATION_KEY, "left").withColumns(derived)
+    per_installation = clean_reports(yearly, years).groupBy(INSTALLATION_KEY).agg(*exprs(*measures), *more)
+    return splittable_join(geocoded_sites(register), per_installation, INSTALLATION_KEY, "left").withColumns(derived)
 
 
 def histories(yearly: DataFrame, **measures: str) -> DataFrame:

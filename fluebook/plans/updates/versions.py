@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import differs, named
 from fluebook.functions.numbers import reported
 from fluebook.functions.times import utc_date
-from fluebook.operators.joins import lookup_join
+from fluebook.operators.joins import lookup_join, splittable_join
 from fluebook.operators.lineage import output_folder
 from fluebook.operators.ranking import number_rows, with_previous
 from fluebook.plans.sites.figures import total
@@ -56,7 +56,7 @@ class StoredHistory:
         self._updates = BatchTable(spark, f"{path}/updates", f"{_ENTRY}, changed_at timestamp")
 
     def start_from(self, register: DataFrame) -> None:
-        """Give every entry of the snapshot its first version, if the history is new."""
+        """Give every entry of the snapshot its first version, or check that the history started from it."""
         self._versions.start_from(register.withColumns({"version": F.lit(1), "removed": F.lit(False)}))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
@@ -93,8 +93,7 @@ def monthly_restatements(sites: DataFrame, filings: DataFrame, months: Sequence[
         "delta_t": total("value") - total("published"),
     }
     return (
-        sites.withColumnRenamed(TONNES, "published")
-        .join(known_by_month, INSTALLATION_KEY, "left")
+        splittable_join(sites.withColumnRenamed(TONNES, "published"), known_by_month, INSTALLATION_KEY, "left")
         .unpivot(["country", "published"], values, "month", "value")
         .groupBy("country", "month")
         .agg(*named(figures))

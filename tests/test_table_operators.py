@@ -11,7 +11,14 @@ from fluebook.operators.concurrency import side_by_side
 from fluebook.operators.graphs import chain_ends, with_component
 from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import SHARED_FOLDER_SETTING, measure, output_folder
-from fluebook.operators.ranking import first_rows, latest_per_key, number_rows, running_total, with_previous
+from fluebook.operators.ranking import (
+    carried_forward,
+    first_rows,
+    latest_per_key,
+    number_rows,
+    running_total,
+    with_previous,
+)
 from tests.building import frame
 from tests.comparing import assert_same_table, by_key, plan_of
 
@@ -127,3 +134,9 @@ def test_chains_are_followed_to_their_end(spark):
 def test_a_cycle_of_links_is_an_error(spark):
     with pytest.raises(ValueError, match="cycle"):
         chain_ends(frame(spark, [(1, 2), (2, 1)], "node int, next int"))
+
+
+def test_values_are_carried_across_the_slices_of_a_large_group_but_not_into_the_next(spark):
+    rows = spark.range(300).selectExpr("id", "id >= 280 AS late", "if(id IN (5, 250, 290), id, null) AS value")
+    expected = [None] * 5 + [5] * 245 + [250] * 30 + [None] * 10 + [290] * 10
+    assert by_key(carried_forward(rows, ["late"], ["id"], "value"), "id", "value") == dict(enumerate(expected))
