@@ -11,10 +11,11 @@ from fluebook.sources.documents import write_document
 log = logging.getLogger(__name__)
 
 
-def publish_model(model: MLWritable, evaluation: DataFrame, out_dir: str | None) -> None:
+def publish_model(model: MLWritable | DataFrame, evaluation: DataFrame, out_dir: str | None) -> None:
     """Commit ``model`` and the one-row ``evaluation`` as JSON, and log the latter."""
     spark = evaluation.sparkSession
     with publishing(spark, out_dir) as folder:
-        model.write().save(f"{folder}/model")
+        writer = model.write.format("parquet") if isinstance(model, DataFrame) else model.write()
+        writer.save(f"{folder}/model")
         write_document(evaluation, f"{folder}/evaluation")
     log.info("Saved %s/model: %s", folder, spark.read.text(f"{folder}/evaluation").first().value)

@@ -1,14 +1,16 @@
-"""A site's sector guessed from its name, its industry code and its size, for sites without an activity code."""
+"""A site's sector guessed from its name, its industry code and its size, for sites without an activity code.
+
+The model is naive Bayes, kept as a table so that it can hold every clue that occurs. A clue's counts per
+sector are smoothed towards the sectors' overall shares, so a town that names two sites says next to nothing.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
 from fluebook.functions.text import folded
 from fluebook.models.saving import publish_model
+from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import materialize
 from fluebook.plans.sites.profile import load_sites, trajectory
 from fluebook.scheme import SECTORS, TRAJECTORY_YEARS
@@ -16,18 +18,23 @@ from fluebook.scheme import SECTORS, TRAJECTORY_YEARS
 # One labelled site in this many is kept out of training, to measure the model on.
 HOLD_OUT_ONE_IN = 5
 
-# The most frequent words name kinds of plant. The rest are mostly towns, which only add noise.
-VOCABULARY_SIZE = 256
+# How many average sites are added to the counts of each kind of clue. Even a rare industry code is telling.
+SMOOTHING = {"word": 10.0, "industry": 0.5, "size": 10.0}
+
+# Every site has this clue, whose weights are the sectors' overall shares.
+_PRIOR = "site"
+
+# Weights are whole millionths, whose sums do not depend on the order of addition.
+_WEIGHT_UNITS = 1_000_000
 
 
 def described(sites: DataFrame) -> DataFrame:
-    """Each site's ``known_sector``, whether it is ``held_out``, and the ``words`` that the model sees."""
-    words = F.array_union(
-        F.regexp_extract_all(F.coalesce("name", F.lit("")), F.lit(r"\p{L}{2,}"), 0),
-        F.array(
-            F.concat(F.lit("industry "), F.coalesce(F.trim("nace"), F.lit("unknown"))),
-            F.concat_ws(" ", F.lit("size"), F.floor(F.ln(F.array_max(trajectory())))),
-        ),
+    """Each site's ``known_sector``, whether it is ``held_out``, and the ``clues`` that the model sees."""
+    words = F.array_distinct(F.regexp_extract_all(F.coalesce("name", F.lit("")), F.lit(r"\p{L}{2,}"), 0))
+    facts = {_PRIOR: F.lit(""), "industry": F.trim("nace"), "size": F.floor(F.ln(F.array_max(trajectory())))}
+    clues = F.concat(
+        F.array(*[F.struct(F.lit(kind).alias("kind"), F.concat_ws("", v).alias("clue")) for kind, v in facts.items()]),
+        F.transform(words, lambda word: F.struct(F.lit("word").alias("kind"), word.alias("clue"))),
     )
     return sites.withColumn("name", folded("installation_name")).select(
         *exprs(
@@ -35,31 +42,33 @@ def described(sites: DataFrame) -> DataFrame:
             "if(activity_code IS NOT NULL, sector, null) AS known_sector",
             f"activity_code IS NOT NULL AND installation_identifier % {HOLD_OUT_ONE_IN} = 0 AS held_out",
         ),
-        words.alias("words"),
+        clues.alias("clues"),
     )
 
 
-def train_sector_model(descriptions: DataFrame) -> PipelineModel:
-    """Learn word frequencies per sector from the labelled sites that are not held out."""
-    labelled = descriptions.where("known_sector IS NOT NULL AND NOT held_out")
-    sectors = F.lit(list(SECTORS))
-    examples = labelled.select("words", (F.array_position(sectors, F.col("known_sector")) - 1).alias("label"))
-    # One blank example per sector keeps the classes in place even if a sector has no site.
-    blanks = descriptions.sparkSession.range(0, len(SECTORS), 1, 1).selectExpr("array('size') AS words", "id AS label")
-    examples = examples.union(blanks)
+def train_sector_model(descriptions: DataFrame) -> DataFrame:
+    """Every ``kind`` and ``clue`` of the labelled sites that are not held out, with its ``weights`` per sector."""
+    examples = descriptions.where("known_sector IS NOT NULL AND NOT held_out")
+    per_sector = [F.count_if(F.col("known_sector") == sector) for sector in SECTORS]
+    sizes = examples.agg(*per_sector).first()
+    shares = [(size + 1) / (sum(sizes) + len(SECTORS)) for size in sizes]
 
-    # CountVectorizer's own vocabulary breaks ties by chance.
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    return Pipeline(stages=[counter, NaiveBayes(smoothing=0.3)]).fit(examples)
+    added = F.coalesce(*[F.when(F.col("kind") == kind, n_sites) for kind, n_sites in SMOOTHING.items()])
+    ratios = [
+        F.when(F.col("kind") == _PRIOR, share).otherwise((count / share + added) / (F.count("*") + added))
+        for count, share in zip(per_sector, shares, strict=True)
+    ]
+    weights = F.array(*[F.floor(F.ln(ratio) * _WEIGHT_UNITS) for ratio in ratios]).alias("weights")
+    return materialize(examples.select("known_sector", F.inline("clues")).groupBy("kind", "clue").agg(weights))
 
 
-def sector_guesses(descriptions: DataFrame, model: PipelineModel) -> DataFrame:
-    """Every site with its ``predicted_sector``."""
-    predicted = F.get(F.lit(list(SECTORS)), F.col("prediction").cast("int"))
-    scored = model.transform(descriptions)
-    return scored.select("installation_id", "known_sector", "held_out", predicted.alias("predicted_sector"))
+def sector_guesses(descriptions: DataFrame, model: DataFrame) -> DataFrame:
+    """Every site with its ``predicted_sector``: that with the most weight, the first on a tie."""
+    site = ["installation_id", "known_sector", "held_out"]
+    weighed = lookup_join(descriptions.select(*site, F.inline("clues")), model, ["kind", "clue"], "left")
+    sums = F.array(*exprs(*[f"nvl(sum(weights[{at}]), 0)" for at in range(len(SECTORS))]))
+    best = F.array_position(sums, F.array_max(sums)).cast("int")
+    return weighed.groupBy(site).agg(F.element_at(F.lit(list(SECTORS)), best).alias("predicted_sector"))
 
 
 def held_out_quality(guesses: DataFrame) -> DataFrame:
@@ -78,6 +87,6 @@ def infer_sector(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Suggest a sector for every site, learned from the sites that have an activity code."""
     descriptions = materialize(described(load_sites(spark, data_dir, TRAJECTORY_YEARS)))
     model = train_sector_model(descriptions)
-    guesses = sector_guesses(descriptions, model)
+    guesses = materialize(sector_guesses(descriptions, model))
     publish_model(model, held_out_quality(guesses), out_dir)
     return guesses

@@ -2,11 +2,11 @@
 
 import json
 import math
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
@@ -75,7 +75,7 @@ def test_sectors_are_recognised_without_seeing_the_held_out_labels(spark, medium
     assert accuracy > 0.85
     assert np.mean([np.mean([is_right for known, is_right in held_out if known == name]) for name in SECTORS]) > 0.7
 
-    model, evaluation = saved(spark, tmp_path, PipelineModel)
+    model, evaluation = saved(spark, tmp_path, spark.read)
     assert (evaluation["accuracy"], set(evaluation["recall"])) == (pytest.approx(accuracy), set(SECTORS))
     blinded = described(sites.withColumn("sector", F.expr("if(installation_identifier % 5 = 0, 'Other', sector)")))
     for scorer in (model, train_sector_model(blinded)):
@@ -121,3 +121,13 @@ def test_every_eligible_site_gets_a_usable_score(spark, tmp_path, job, tables):
     eligible = load_sites(spark, data_dir).where(is_eligible).selectExpr(ID, "true AS usable")
     scored = job(spark, data_dir).selectExpr(ID, f"{is_usable} AS usable")
     assert by_key(scored, ID, "usable") == by_key(eligible, ID, "usable")
+
+
+def test_a_rare_industry_code_is_learned_among_thousands_of_commoner_words(spark, tmp_path):
+    towns = " ".join(a + b + c for a in ascii_lowercase for b in ascii_lowercase for c in "xyz")
+    plants = [installation(f"AA_{n}", nace_actividad="35.11", installation_name=towns) for n in range(60)]
+    mills = [installation(f"BB_{n}", nace_actividad="17.12", activity_type_code="35") for n in (1, 2)]
+    unknown = installation("CC_1", nace_actividad="17.12", activity_type_code=None)
+    found = infer_sector(spark, write_inputs(tmp_path / "in", installations=[*plants, *mills, unknown]), str(tmp_path))
+    assert by_key(found, ID, "predicted_sector")["CC_1"] == "Pulp & paper"
+    assert saved(spark, tmp_path, spark.read)[0].where("kind = 'word'").count() == 26 * 26 * 3
