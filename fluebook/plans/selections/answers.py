@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs, named
 from fluebook.functions.numbers import percent
+from fluebook.operators.joins import stacked
 from fluebook.operators.lineage import materialize
 from fluebook.operators.ranking import number_rows
 from fluebook.plans.regions.intensity import INVENTORY_SHARE, INVENTORY_TONNES, PER_CAPITA, PER_GDP
 from fluebook.plans.regions.statistics import national_inventory, regional_statistics
 from fluebook.plans.reports.allocation import projected_allocation
 from fluebook.plans.selections.members import load_selections, members
-from fluebook.plans.sites.figures import emitters, largest_first, same_site_change, total
+from fluebook.plans.sites.figures import DRAWN_FROM_TONNES, emitters, largest_first, same_site_change, total
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, per_year
 from fluebook.scheme import ALLOCATION_YEARS, PHASEOUT_SECTORS, TRAJECTORY_YEARS, YEAR
 from fluebook.sources.inputs import read_input
 
-# A zoomed-out map draws only sites of at least this size. Figures always count every site.
-DRAWN_FROM_TONNES = 100_000
-
 # The site column behind each kind of bar chart.
 DIMENSIONS = {"sector": "sector", "country": "country", "operator": "account_holder", "region": "nuts2"}
 
@@ -122,8 +120,10 @@ def timelines(selections: DataFrame, member_sites: DataFrame) -> DataFrame:
     )
 
 
-def phaseout_paths(member_sites: DataFrame, covered: Sequence[str] = PHASEOUT_SECTORS) -> DataFrame:
-    """Each non-empty selection's free allocation in every year of the phase-out, against today's emissions."""
+def phaseout_paths(
+    selections: DataFrame, member_sites: DataFrame, covered: Sequence[str] = PHASEOUT_SECTORS
+) -> DataFrame:
+    """Each selection's free allocation in every year of the phase-out, against today's emissions; zero if it is empty."""
     allocated = f"allocated_{YEAR}_t"
     sums = exprs(
         f"sum({allocated}) AS {allocated}",
@@ -131,7 +131,8 @@ def phaseout_paths(member_sites: DataFrame, covered: Sequence[str] = PHASEOUT_SE
         f"sum({TONNES}) AS {TONNES}",
         "sum(projected_t) AS projected_t",
     )
-    paths = projected_allocation(member_sites, ["selection_id"], covered).groupBy("selection_id", "year").agg(*sums)
+    padded = stacked([member_sites, selections.select("selection_id")])
+    paths = projected_allocation(padded, ["selection_id"], covered).groupBy("selection_id", "year").agg(*sums)
     return paths.withColumn("coverage_pct", percent("projected_t", TONNES))
 
 
@@ -167,7 +168,8 @@ def selection_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_phaseout(spark: SparkSession, data_dir: str, covered: Sequence[str] = PHASEOUT_SECTORS) -> DataFrame:
     """Carry each selection's allocation chart on to the end of the phase-out."""
-    return phaseout_paths(members(*load_selections(spark, data_dir, [ALLOCATION])), covered)
+    selections, sites = load_selections(spark, data_dir, [ALLOCATION])
+    return phaseout_paths(selections, members(selections, sites), covered)
 
 
 def _per_selection(selections: DataFrame, member_sites: DataFrame, figures: Sequence[Column]) -> DataFrame:

@@ -74,7 +74,7 @@ def paired_bars(selections: DataFrame, member_sites: DataFrame) -> DataFrame:
 def compare_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the key figures of two selections side by side, with their differences."""
     selections, sites = load_selections(spark, data_dir, KEY_FIGURE_COLUMNS)
-    sites = materialize(sites)
+    selections, sites = _compared(selections), materialize(sites)
     member_sites = members(selections, sites)
     figures = key_figures(selections, member_sites, sites, read_input(spark, data_dir, "stat_files"))
     return paired_figures(comparisons(selections), figures, member_sites)
@@ -83,9 +83,16 @@ def compare_selections(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair up two selections' bars by sector, country, operator and region, and their trajectories."""
     selections, sites = load_selections(spark, data_dir, TIMELINE_COLUMNS)
+    selections = _compared(selections)
     return paired_bars(selections, members(selections, materialize(sites)))
 
 
+def _compared(selections: DataFrame) -> DataFrame:
+    """Only the selections that stand on a side of some pair."""
+    sides = comparisons(selections).select(F.explode(F.array(*_PAIR)).alias("selection_id"))
+    return materialize(selections.join(sides.distinct(), "selection_id", "left_semi"))
+
+
 def _by_side(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Repeat the rows of a selection for every pair and ``side`` that it stands on."""
     sides = pairs.selectExpr(*_PAIR, "stack(2, 'a', a_selection_id, 'b', b_selection_id) AS (side, selection_id)")

@@ -5,9 +5,11 @@ non-empty list, a least number of megatonnes, and a drawn outline.
 
 Sites are not tested against every selection. Each selection is filed under the values of its
 narrowest filter, each site looks up its own values, and only the matches meet the other filters.
+Every element of a list is stored once.
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,9 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import evaluated_once, exprs
 from fluebook.functions.rings import encloses, is_usable_ring, ring_bounds, ring_edges
 from fluebook.operators.cell_tree import Grid
+from fluebook.operators.concurrency import side_by_side
 from fluebook.operators.joins import lookup_join
+from fluebook.operators.lineage import measure
 from fluebook.operators.polygons import PLANE
 from fluebook.plans.regions.assignment import with_region
 from fluebook.plans.sites.profile import TONNES, load_sites
@@ -39,6 +43,9 @@ _TILES = Grid(PLANE.axes, size=10.0, extent=PLANE.extent)
 _INDEX_KEY = ("filed_by", "filed_under")
 _ANY_SITE = "any"
 
+# A list of up to this many elements is searched for each candidate. A longer one is joined.
+_LONGEST_SEARCHED = 64
+
 FILTER_COLUMNS = ("installation_id", "account_holder", "nuts2", "country", "sector", "status", "lon", "lat", TONNES)
 
 
@@ -49,7 +56,12 @@ def members(selections: DataFrame, sites: DataFrame) -> DataFrame:
     """
     own_values = F.posexplode(F.array(*_LISTS.values(), F.lit(_ANY_SITE))).alias(*_INDEX_KEY)
     lookups = sites.withColumn("tile", _tile(*_TILES.cell_of().values())).select("*", own_values)
-    candidates = lookup_join(lookups, _filed(_as_filters(selections)), _INDEX_KEY)
+    filters = _as_filters(selections)
+    tables = _index(filters), _short_filters(filters), _long_lists(filters)
+    index, short_filters, long_lists = side_by_side(sites.sparkSession, *[partial(measure, table) for table in tables])
+    candidates = lookup_join(lookup_join(lookups, index, _INDEX_KEY), short_filters, ["selection_id"])
+    if long_lists.n_rows:
+        candidates = _in_long_lists(candidates, long_lists.frame)
 
     quick_tests = [
         *[f"{name} IS NULL OR array_contains({name}, {column})" for name, column in _LISTS.items()],
@@ -86,24 +98,47 @@ def _as_filters(selections: DataFrame) -> DataFrame:
 
     tiles = F.transform(tile_indices("lon"), lambda x: F.transform(tile_indices("lat"), lambda y: _tile(x, y)))
     has_ring = F.expr("(size(ring) > 0) IS TRUE")
+    narrowest = " ".join(f"WHEN {name} IS NOT NULL THEN {position}" for position, name in enumerate(_LISTS))
     return (
         selections.where(~has_ring | is_usable_ring("ring"))
         .withColumns({**ring_bounds("ring"), "edges": ring_edges("ring")})
         .withColumn("tiles", F.when(has_ring, F.flatten(tiles)))
         .withColumns({name: F.expr(f"if(size({name}) > 0, {name}, null)") for name in (*_LISTS, "edges")})
+        .withColumn("filed_by", F.expr(f"CASE {narrowest} ELSE {len(_LISTS)} END"))
         .drop("ring", "compare_to")
     )
 
 
-def _filed(filters: DataFrame) -> DataFrame:
-    """One row per selection and value of its narrowest list. That list is then null, as the join applies it."""
-    narrowest = " ".join(f"WHEN {name} IS NOT NULL THEN {position}" for position, name in enumerate(_LISTS))
-    filed = filters.selectExpr(
-        "*",
-        f"CASE {narrowest} ELSE {len(_LISTS)} END AS filed_by",
-        f"explode(array_distinct(coalesce({', '.join(_LISTS)}, array('{_ANY_SITE}')))) AS filed_under",
-    )
-    return filed.withColumns({name: F.expr(f"if(filed_by = {at}, null, {name})") for at, name in enumerate(_LISTS)})
+def _index(filters: DataFrame) -> DataFrame:
+    """The id of each selection under every value of its narrowest list."""
+    values = f"array_distinct(coalesce({', '.join(_LISTS)}, array('{_ANY_SITE}')))"
+    return filters.selectExpr("selection_id", "filed_by", f"explode({values}) AS filed_under")
+
+
+def _short_filters(filters: DataFrame) -> DataFrame:
+    """One row per selection. Its narrowest list and its ``long_lists`` are null, as joins apply them."""
+    long_names = ", ".join(f"if({_is_long_sql(name)}, '{name}', null)" for name in _LISTS)
+    short = {name: F.expr(f"if(filed_by = {at} OR {_is_long_sql(name)}, null, {name})") for at, name in enumerate(_LISTS)}
+    return filters.withColumn("long_lists", F.expr(f"array_compact(array({long_names}))")).withColumns(short).drop("filed_by")
+
+
+def _long_lists(filters: DataFrame) -> DataFrame:
+    """One row per ``selection_id``, long ``list`` and ``value``."""
+    lists = ", ".join(f"'{name}', if({_is_long_sql(name)}, {name}, null)" for name in _LISTS)
+    listed = filters.selectExpr("selection_id", f"explode(map({lists})) AS (list, elements)")
+    return listed.selectExpr("selection_id", "list", "explode(array_distinct(elements)) AS value")
+
+
+def _in_long_lists(candidates: DataFrame, long_lists: DataFrame) -> DataFrame:
+    for (name,) in long_lists.select("list").distinct().collect():
+        listed = long_lists.where(F.col("list") == name).withColumnRenamed("value", _LISTS[name])
+        looked_up = lookup_join(candidates, listed, ["selection_id", _LISTS[name]], "left")
+        candidates = looked_up.where(f"list IS NOT NULL OR NOT array_contains(long_lists, '{name}')").drop("list")
+    return candidates
+
+
+def _is_long_sql(name: str) -> str:
+    return f"(filed_by != {list(_LISTS).index(name)} AND size({name}) > {_LONGEST_SEARCHED})"
 
 
 def _tile(column: Column, row: Column) -> Column:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import evaluated_once
 from fluebook.functions.text import folded
 from fluebook.operators.joins import lookup_join
+from fluebook.operators.lineage import materialize
 from fluebook.plans.regions.assignment import with_region
 from fluebook.plans.regions.shapes import region_names
 from fluebook.plans.sites.figures import total
@@ -42,34 +42,25 @@ def catalog(located: DataFrame, shapes: DataFrame) -> DataFrame:
 def search(entries: DataFrame, searches: DataFrame) -> DataFrame:
     """The entries whose label, or region code, contains each typed text, ignoring case and accents.
 
-    Terms are filed under their first three letters, and every position of a label looks up the letters
-    that start there. A match is kept only at the term's first position, so that none is listed twice.
+    Terms are filed under their first three letters. An entry looks up each distinct run of up to three
+    letters in its label, under its number alone, and then searches the label once for each term that it met.
     """
-    terms = (
-        searches.select("search_id", folded(F.trim("typed_text")).alias("term"))
-        .where("term != ''")
-        .withColumns({"letters": F.split("term", ""), "start": F.lit(0)})
-        .selectExpr("search_id", "term", f"{_grams_sql()}[least(length(term), {_GRAM_LENGTH}) - 1] AS gram")
-    )
+    terms = searches.select("search_id", folded(F.trim("typed_text")).alias("term")).where("term != ''")
     region_code = F.when(F.col("kind") == "region", F.col("entry_key"))
-    positions = (
-        entries.withColumn("text", F.concat_ws(_SEPARATOR, folded("label"), folded(region_code)))
-        .withColumn("letters", evaluated_once(F.split("text", "")))
-        .selectExpr("*", "posexplode(letters) AS (start, letter)")
-        .selectExpr(*entries.columns, "text", "start", f"explode({_grams_sql()}) AS gram")
-    )
-    found = lookup_join(positions, terms, ["gram"]).where("instr(text, term) = start + 1")
+    text = F.concat_ws(_SEPARATOR, folded("label"), folded(region_code))
+    numbered = materialize(entries.withColumns({"text": text, "entry": F.monotonically_increasing_id()}))
+    found = numbered.join(candidates(numbered, terms), "entry").where("contains(text, term)")
     return found.select("search_id", *entries.columns)
 
 
+def candidates(entries: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each ``entry`` once with every ``term`` whose first letters occur in its ``text``."""
+    runs = [f"regexp_extract_all(text, '(?s)(?=(.{{{length}}}))')" for length in range(1, _GRAM_LENGTH + 1)]
+    grams = entries.selectExpr("entry", f"explode(array_distinct(concat({', '.join(runs)}))) AS gram")
+    return lookup_join(grams, terms.withColumn("gram", F.substring("term", 1, _GRAM_LENGTH)), ["gram"]).drop("gram")
+
+
 def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every entry of the search box."""
     searches, shapes = read_inputs(spark, data_dir, "search_terms", "region_shapes")
     return search(catalog(with_region(load_sites(spark, data_dir, [YEAR]), shapes), shapes), searches)
-
-
-def _grams_sql() -> str:
-    """SQL for the hashes of the one, two and three ``letters`` from ``start`` on. Numbers join faster than text."""
-    letters = [f"get(letters, start + {step})" for step in range(_GRAM_LENGTH)]
-    grams = [f"xxhash64({length}, {', '.join(letters[:length])})" for length in range(1, _GRAM_LENGTH + 1)]
-    return f"array({', '.join(grams)})"

@@ -8,7 +8,6 @@ FROM (
     SELECT *, sector IN ('Cement & lime', 'Iron, steel & metals', 'Chemicals') AS covered,
         unnest(range(2026, 2035))::INTEGER AS year
     FROM member_sites
-    WHERE installation_id IS NOT NULL
 )
 JOIN phaseout_schedule USING (year)
 GROUP BY selection_id, year

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import ColumnOrName
+from fluebook.functions.columns import ColumnOrName, as_column
 from fluebook.functions.numbers import megatonnes, percent_change
 from fluebook.plans.sites.profile import TONNES
 
 EMITS = f"{TONNES} > 0"
 
+# A zoomed-out map draws only sites of at least this size. Figures always count every site.
+DRAWN_FROM_TONNES = 100_000
+
 
 def emitters(sites: DataFrame) -> DataFrame:
     """The sites with positive tonnes in the current year, closed ones included."""
@@ -20,9 +23,9 @@ def total(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def total_mt(tonnes: str, places: int = 1) -> Column:
+def total_mt(tonnes: ColumnOrName, places: int = 1) -> Column:
     """A sum in rounded megatonnes, null without any amounts. Doubles keep an absurd report from overflowing it."""
-    return megatonnes(F.sum(F.col(tonnes).cast("double")), places)
+    return megatonnes(F.sum(as_column(tonnes).cast("double")), places)
 
 
 def n_emitting() -> Column:
