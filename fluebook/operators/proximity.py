@@ -14,7 +14,7 @@ from fluebook.functions.globe import EARTH_RADIUS_KM, arc_km, chord_km
 from fluebook.operators.cell_tree import LEAF_SIZE, PROBES_PER_TASK, CellTree, Grid, Merges, merged
 from fluebook.operators.graphs import with_component
 from fluebook.operators.joins import lookup_join, spread
-from fluebook.operators.lineage import Measured, measure
+from fluebook.operators.lineage import Measured, materialize, measure
 
 AXES = ("x", "y", "z")
 
@@ -68,6 +68,31 @@ def nearest_within(
     return lookup_join(origins, contenders(found).groupBy(place).agg(F.min("id").alias("nearest")), place, "left")
 
 
+def best_within(origins: DataFrame, targets: DataFrame, km: float, k: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
+    """For each position of ``origins``, the ``k`` targets within ``km`` whose unique ``rank`` is least, and their ``km``.
+
+    Every place or ball wholly within reach has a target as good as its best. So a ball is opened only if
+    fewer than ``k`` of those come before its own best.
+    """
+    reach, grid = _search_grid(km)
+    by_rank = Window.partitionBy(*AXES).orderBy("rank")
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_number", F.row_number().over(by_rank)).where(f"_number <= {k}").drop("_number")
+
+    def decide(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+        close = met.withColumn("distance", F.expr(_DISTANCE)).where(f"distance - radius <= {reach}D")
+        is_certain = F.expr(f"distance + radius <= {reach}D")
+        n_better = F.count_if(is_certain).over(by_rank.rowsBetween(Window.unboundedPreceding, -1))
+        return first(close.where("radius = 0")), close.withColumn("n_better", n_better).where(f"n_better < {k}")
+
+    leading = materialize(first(targets.select(*AXES, "rank")).withColumn("best", F.first("rank").over(by_rank)))
+    tree = CellTree(leading.where("rank = best"), grid, {"rank": F.min}, leaf_size=leaf_size)
+    places = tree.search(_probes(measure(origins.select(*AXES).distinct()), reach, grid), decide)
+    found = lookup_join(places.selectExpr(*AXES, "rank AS best", "distance"), leading.select("best", "rank"), ["best"])
+    return first(found).select(*AXES, "rank", arc_km("distance").alias("km"))
+
+
 def with_cluster(points: DataFrame, km: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Add ``component``, which is equal for points joined by a chain of steps of at most ``km`` (0.02 or more).
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import exprs, named
 from fluebook.functions.globe import cartesian, on_globe
 from fluebook.operators.joins import lookup_join, stacked
-from fluebook.operators.proximity import AXES, pairs_within, totals_within
+from fluebook.operators.proximity import AXES, best_within, pairs_within, totals_within
 from fluebook.operators.ranking import with_position
 from fluebook.plans.sites.figures import EMITS, largest_first
 from fluebook.plans.sites.profile import TONNES, geocoded_sites, load_sites
@@ -55,6 +55,22 @@ def neighbourhoods(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     return lookup_join(others, names, ["leader"], "left").drop("leader")
 
 
+def largest_neighbours(sites: DataFrame, k: int = 5, km: float = NEIGHBOUR_KM) -> DataFrame:
+    """The ``k`` largest other emitters within ``km`` of each site, with their ``place`` and distance.
+
+    Each position finds one more than that, so that every site there can leave itself out.
+    """
+    ranked = with_position(positioned(sites, ["installation_id", "installation_name", TONNES]), largest_first(), "rank")
+    best = best_within(ranked, ranked.where(EMITS), km, k + 1)
+    lists = best.groupBy(*AXES).agg(F.expr("sort_array(collect_list(struct(rank, km))) AS best"))
+    others = f"posexplode(slice(filter(best, other -> other.rank != rank), 1, {k})) AS (before, other)"
+    listed = lookup_join(ranked, lists, AXES).selectExpr("installation_id", others).select("*", "other.*")
+    names = ranked.where(EMITS).selectExpr("rank", "installation_id AS neighbour_id", "installation_name AS name", TONNES)
+    return lookup_join(listed, names, ["rank"]).selectExpr(
+        "installation_id", "before + 1 AS place", "neighbour_id", "name", TONNES, "km"
+    )
+
+
 def close_pairs(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each pair of sites at most ``km`` apart, once, with its distance and whether it spans a border."""
     points = positioned(sites.withColumnRenamed("installation_id", "id"), ["id", "country"])
@@ -67,6 +83,11 @@ def neighbour_totals(spark: SparkSession, data_dir: str, km: float = NEIGHBOUR_K
     return neighbourhoods(load_sites(spark, data_dir, [YEAR]), km)
 
 
+def site_largest_neighbours(spark: SparkSession, data_dir: str, k: int = 5, km: float = NEIGHBOUR_KM) -> DataFrame:
+    """List the largest emitters near every site, with their distance, for the site's card."""
+    return largest_neighbours(load_sites(spark, data_dir, [YEAR]), k, km)
+
+
 def neighbour_pairs(spark: SparkSession, data_dir: str, km: float = NEIGHBOUR_KM) -> DataFrame:
     """List all pairs of neighbouring sites."""
     return close_pairs(geocoded_sites(read_input(spark, data_dir, "installations")), km)

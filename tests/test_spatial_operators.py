@@ -12,7 +12,7 @@ from fluebook.functions.globe import cartesian
 from fluebook.operators.cell_tree import Grid
 from fluebook.operators.hexagons import with_hexagon
 from fluebook.operators.polygons import PolygonIndex, totals_in_rings
-from fluebook.operators.proximity import AXES, nearest_within, pairs_within, totals_within, with_cluster
+from fluebook.operators.proximity import AXES, best_within, nearest_within, pairs_within, totals_within, with_cluster
 from tests.building import frame, ring
 from tests.comparing import by_key
 from tests.geography import haversine, scattered_towns
@@ -130,3 +130,14 @@ def test_a_point_takes_the_nearest_hexagon_and_ties_go_to_the_least(spark):
         gaps = {hexagon: math.dist(row[:2], centre) for hexagon, centre in centres.items()}
         least = min(gaps.values())
         assert (row.q, row.r) == min(hexagon for hexagon, gap in gaps.items() if gap <= least + 1e-9)
+
+
+def test_the_best_targets_in_reach_are_those_of_brute_force(points):
+    found = best_within(points, points.where("id % 5 > 0").withColumnRenamed("id", "rank"), 4.0, 3, leaf_size=4)
+    rows = points.join(found, list(AXES)).select("id", "rank", "km").collect()
+    expected = {}
+    for origin, place in enumerate(TOWNS):
+        gaps = [((origin, rank), haversine(place, other)) for rank, other in enumerate(TOWNS) if rank % 5]
+        expected.update([(pair, km) for pair, km in gaps if km <= 4.0][:3])
+    assert len(rows) == len(expected)
+    assert {(row.id, row["rank"]): row.km for row in rows} == pytest.approx(expected, abs=1e-6)
