@@ -17,7 +17,7 @@ from fluebook.functions.columns import named
 from fluebook.operators.concurrency import side_by_side
 from fluebook.operators.joins import stacked
 from fluebook.operators.lineage import materialize, output_folder
-from fluebook.plans.publication.summary import write_summary
+from fluebook.plans.publication.summary import summary_profiles, write_summary
 from fluebook.plans.quality.checks import enforce, reporting_failure, run_checks
 from fluebook.plans.regions.assignment import read_assignment, region_assignment, write_assignment
 from fluebook.plans.regions.context import region_usage, write_context
@@ -25,9 +25,10 @@ from fluebook.plans.regions.statistics import national_inventory
 from fluebook.plans.sites.extract import check_and_describe, write_extract
 from fluebook.plans.sites.figures import total
 from fluebook.plans.sites.map_layer import DISPLAY_LABELS
-from fluebook.plans.sites.profile import TONNES, site_profiles
+from fluebook.plans.sites.profile import TONNES
 from fluebook.plans.sites.site_table import MT, POINT_PROPERTIES, point_features, site_table
 from fluebook.scheme import YEAR
+from fluebook.sources.attribution import MANIFEST, read_manifest
 from fluebook.sources.commits import CommitFolder
 from fluebook.sources.csv_files import read_csv, write_csv
 from fluebook.sources.geojson import read_points, write_points
@@ -47,7 +48,7 @@ class Rebuild:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
         self._spark, self._data_dir = spark, data_dir
-        self._snapshot = input_fingerprint(spark, data_dir, *_INPUTS)
+        self._snapshot = self._fingerprint()
         self._register, self._yearly, self._shapes, self._stat_files = read_inputs(spark, data_dir, *_INPUTS)
         self._stages = CommitFolder(spark, f"{out_dir}/stages")
         self._releases = CommitFolder(spark, f"{out_dir}/releases")
@@ -77,19 +78,24 @@ class Rebuild:
                     same_tonnes=F.expr(f"count_if({TONNES} != extract_tonnes)"),
                 )
             )
-            if input_fingerprint(self._spark, self._data_dir, *_INPUTS) != self._snapshot:
+            if self._fingerprint() != self._snapshot:
                 raise CheckFailed("the inputs changed during the run")
         return counts.select("country", *_COUNTS)
 
+    def _fingerprint(self) -> str:
+        optional = [MANIFEST] if has_input(self._spark, self._data_dir, MANIFEST) else []
+        return input_fingerprint(self._spark, self._data_dir, *_INPUTS, *optional)
+
     def _write_extract(self, folder: str) -> None:
-        sites, extract = write_extract(site_profiles(self._register, self._yearly), folder)
+        sites, extract = write_extract(summary_profiles(self._register, self._yearly), folder)
         check_and_describe(self._register, sites, extract, self._data_dir, folder)
 
     def _write_context(self, folder: str) -> None:
         assignment = materialize(region_assignment(self._profiles(), self._shapes))
         write_assignment(assignment, f"{folder}/region_assignment")
         usage = materialize(region_usage(assignment, self._shapes, self._stat_files))
-        write_context(usage, national_inventory(self._stat_files), self._stat_files, f"{folder}/context")
+        manifest = read_manifest(self._spark, self._data_dir)
+        write_context(usage, national_inventory(self._stat_files), self._stat_files, manifest, f"{folder}/context")
 
     def _write_site_data(self, folder: str) -> None:
         sites = self._profiles()
@@ -98,7 +104,7 @@ class Rebuild:
             self._spark,
             lambda: write_csv(table, f"{folder}/site_table"),
             lambda: write_points(point_features(table), f"{folder}/point_features", POINT_PROPERTIES),
-            lambda: write_summary(sites, self._yearly, f"{folder}/summary"),
+            lambda: write_summary(sites, f"{folder}/summary"),
         )
 
     def _profiles(self) -> DataFrame:

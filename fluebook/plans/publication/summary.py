@@ -4,19 +4,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from fluebook.functions.columns import named
+from fluebook.operators.concurrency import side_by_side
 from fluebook.operators.lineage import materialize
+from fluebook.plans.publication.notes import method_notes
 from fluebook.plans.reports.allocation import allocation_totals, sector_allocations
+from fluebook.plans.reports.breakdown import Breakdown, computed_together
 from fluebook.plans.reports.change import overall_change, sector_changes, sector_group
 from fluebook.plans.reports.closures import exit_reasons, last_years, revocations
 from fluebook.plans.reports.concentration import cumulative_curve, leading_sites, shares_of_largest
 from fluebook.plans.reports.totals import leading_countries, sector_shares, sites_by_status, totals
-from fluebook.plans.reports.trend import series, trend
+from fluebook.plans.reports.trend import report_sums, series, trend
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, site_profiles
 from fluebook.scheme import PREVIOUS_YEAR, YEAR
 from fluebook.sources.commits import publishing
-from fluebook.sources.documents import as_list, as_object, assemble, read_long_document, write_long_document
+from fluebook.sources.documents import as_list, as_object, assemble, cells_sql, read_long_document, write_long_document
 from fluebook.sources.inputs import read_snapshot
 from fluebook.sources.schemas import INSTALLATION_KEY
 
@@ -47,60 +50,63 @@ class _Section:
             return as_object(self.rows)
         return as_list(self.rows, [self.key] if self.leading is None else [self.leading, self.key])
 
+    def cells(self, name: str, entries: str) -> str:
+        fields = [field for field in self.rows.schema if field.name != self.key]
+        return cells_sql(name, entries, fields, f"string(entry.{self.key})" if self.key else "''")
 
-def write_summary(sites: DataFrame, yearly: DataFrame, path: str) -> DataFrame:
-    """Write the document from stored site profiles, and read it back as one row per figure."""
-    sections = _sections(sites, yearly)
+
+def summary_profiles(register: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Site profiles that also hold all that the summary needs of the yearly reports."""
+    return site_profiles(register, yearly, more=named(report_sums()))
+
+
+def write_summary(sites: DataFrame, path: str) -> DataFrame:
+    """Write the document from stored :func:`summary_profiles`, and read its figures back as one row each."""
+    sections, curve = _sections(sites)
     document = assemble({name: section.nested() for name, section in sections.items()})
-    curve = cumulative_curve(sites)
-    write_long_document(document, _CURVE, curve, "rank", path)
+    write_long_document(document.withColumn("notes", method_notes()), _CURVE, curve, "rank", path)
 
     opening, points = read_long_document(sites.sparkSession, path, document.schema, curve.schema)
-    cells = [_cells_sql(name, part, name if part.key else f"array({name})") for name, part in sections.items()]
-    curve_cells = _cells_sql(_CURVE, _Section(curve, "rank"), "array(struct(*))")
+    cells = [part.cells(name, name if part.key else f"array({name})") for name, part in sections.items()]
+    curve_cells = _Section(curve, "rank").cells(_CURVE, "array(struct(*))")
     return opening.selectExpr(f"inline(concat({', '.join(cells)}))").union(points.selectExpr(f"inline({curve_cells})"))
 
 
 def build_summary_document(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the summary document. All its sections are computed from one reading of the inputs."""
-    register, yearly = read_snapshot(spark, data_dir)
-    sites = materialize(site_profiles(register, yearly).select(*_PROFILE_COLUMNS))
+    sites = materialize(summary_profiles(*read_snapshot(spark, data_dir)).select(*_PROFILE_COLUMNS, *report_sums()))
     with publishing(spark, out_dir) as folder:
-        return write_summary(sites, yearly, f"{folder}/summary")
-
-
-def _sections(sites: DataFrame, yearly: DataFrame) -> dict[str, _Section]:
-    return {
-        "source": _Section(sites.select(F.max("as_of").alias("extract_as_of"))),
-        "headline_totals": _Section(totals(sites)),
+        return write_summary(sites, f"{folder}/summary")
+
+
+def _sections(sites: DataFrame) -> tuple[dict[str, _Section], DataFrame]:
+    """The sections of bounded size, and the curve."""
+    breakdowns = {
+        "source": (Breakdown({"extract_as_of": "max(as_of)"}),),
+        "headline_totals": (totals(),),
+        "sector_breakdown": (sector_shares(), "sector", F.desc(f"mt_{YEAR}")),
+        "top_countries": (leading_countries(), "country", F.desc(f"mt_{YEAR}")),
+        "closures_by_year": (revocations(), "year"),
+        "last_year_histogram": (last_years(), "year"),
+        "exit_cohorts": (exit_reasons(range(OPT_OUT_YEAR, OPT_OUT_YEAR + 1)), "year"),
+        "status_counts": (sites_by_status(), "status", F.desc("n")),
+        "allocation_summary": (allocation_totals(),),
+        "allocation_by_sector": (sector_allocations(), "sector", F.desc("em_mt")),
+        "long_run_trend": (trend(),),
+        "hard_to_abate_core": (sector_group(),),
+        "change_by_sector": (sector_changes(), "sector", F.asc("delta_mt")),
+    }
+    aggregated, change, curve = side_by_side(
+        sites.sparkSession,
+        lambda: computed_together(sites, {name: report for name, (report, *_) in breakdowns.items()}),
+        lambda: overall_change(sites),
+        lambda: cumulative_curve(sites),
+    )
+    sections = {
+        **{name: _Section(aggregated[name], *order) for name, (_, *order) in breakdowns.items()},
+        "change_summary": _Section(change),
+        "yearly_series": _Section(series(sites.select(*INSTALLATION_KEY, *report_sums()).distinct()), "year"),
         "concentration_shares": _Section(shares_of_largest(sites), "top_n"),
         "top_emitters": _Section(leading_sites(sites), "rank"),
-        "sector_breakdown": _Section(sector_shares(sites), "sector", F.desc(f"mt_{YEAR}")),
-        "top_countries": _Section(leading_countries(sites), "country", F.desc(f"mt_{YEAR}")),
-        "yearly_series": _Section(series(sites, yearly), "year"),
-        "closures_by_year": _Section(revocations(sites), "year"),
-        "last_year_histogram": _Section(last_years(sites), "year"),
-        "exit_cohorts": _Section(exit_reasons(sites, range(OPT_OUT_YEAR, OPT_OUT_YEAR + 1)), "year"),
-        "status_counts": _Section(sites_by_status(sites), "status", F.desc("n")),
-        "allocation_summary": _Section(allocation_totals(sites)),
-        "allocation_by_sector": _Section(sector_allocations(sites), "sector", F.desc("em_mt")),
-        "long_run_trend": _Section(trend(sites, yearly)),
-        "hard_to_abate_core": _Section(sector_group(sites)),
-        "change_summary": _Section(overall_change(sites)),
-        "change_by_sector": _Section(sector_changes(sites), "sector", F.asc("delta_mt")),
     }
-
-
-def _cells_sql(name: str, section: _Section, rows: str) -> str:
-    """SQL for an array with one ``(section, item, field, number, label)`` per cell of the array ``rows``."""
-    item = f"string(entry.{section.key})" if section.key else "''"
-    cells = []
-    for field in section.rows.schema:
-        if field.name != section.key:
-            value = f"entry.{field.name}"
-            number, label = ("null", value) if isinstance(field.dataType, T.StringType) else (value, "null")
-            cells.append(
-                f"struct('{name}' AS section, {item} AS item, '{field.name}' AS field, "
-                f"double({number}) AS number, string({label}) AS label)"
-            )
-    return f"flatten(transform({rows}, entry -> array({', '.join(cells)})))"
+    return sections, curve

@@ -12,12 +12,14 @@ from fluebook.plans.regions.statistics import (
     GDP_FILE,
     INVENTORY_FILE,
     POPULATION_FILE,
+    STATISTICS_FILES,
     national_inventory,
     regional_statistics,
     require_usable,
 )
 from fluebook.plans.sites.profile import geocoded_sites
 from fluebook.scheme import GDP_YEAR, INVENTORY_YEAR, PHASEOUT_FACTORS, PHASEOUT_SECTORS, POPULATION_YEAR
+from fluebook.sources.attribution import attributed, read_manifest
 from fluebook.sources.commits import publishing
 from fluebook.sources.documents import as_mapping, as_object, assemble, write_document
 from fluebook.sources.inputs import read_inputs
@@ -61,16 +63,17 @@ def context_entries(usage: DataFrame, inventory: DataFrame) -> DataFrame:
     return regions.unionByName(countries, allowMissingColumns=True)
 
 
-def context_document(usage: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The entries keyed by code, with the coverage, the sources and the phase-out schedule, in one row.
+def context_document(usage: DataFrame, inventory: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The entries keyed by code, with the coverage, the sources, their licences and the phase-out, in one row.
 
     Its size depends on the number of regions and countries, not on the number of sites.
     """
-    entries = context_entries(usage, inventory)
+    entries, credited = context_entries(usage, inventory), attributed(manifest, ["region_shapes", *STATISTICS_FILES])
     sections = {
         "coverage": as_object(coverage(usage)),
         "regions": as_mapping(entries.where("kind = 'region'"), "code", F.struct("name", "country", _GDP, _POPULATION)),
         "countries": as_mapping(entries.where("kind = 'country'"), "code", F.struct(_INVENTORY)),
+        "attribution": as_mapping(credited, "source", F.struct(*credited.columns[1:])),
     }
     factors = F.struct(*[F.lit(factor).alias(str(year)) for year, factor in PHASEOUT_FACTORS.items()])
     notes = {
@@ -80,10 +83,12 @@ def context_document(usage: DataFrame, inventory: DataFrame) -> DataFrame:
     return assemble(sections).withColumns(notes)
 
 
-def write_context(usage: DataFrame, inventory: DataFrame, stat_files: DataFrame, path: str) -> None:
+def write_context(
+    usage: DataFrame, inventory: DataFrame, stat_files: DataFrame, manifest: DataFrame, path: str
+) -> None:
     """Write the document, unless one of its statistics files is missing or unusable."""
-    require_usable(stat_files, list(_SOURCE_FILES.values()))
-    write_document(context_document(usage, inventory), path)
+    require_usable(stat_files, STATISTICS_FILES)
+    write_document(context_document(usage, inventory, manifest), path)
 
 
 def build_context_document(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,7 +101,7 @@ def build_context_document(spark: SparkSession, data_dir: str, out_dir: str | No
     usage = materialize(region_usage(region_assignment(geocoded_sites(register), shapes), shapes, stat_files))
     inventory = materialize(national_inventory(stat_files))
     with reporting_failure(spark), publishing(spark, out_dir) as folder:
-        write_context(usage, inventory, stat_files, f"{folder}/context")
+        write_context(usage, inventory, stat_files, read_manifest(spark, data_dir), f"{folder}/context")
     return context_entries(usage, inventory)
 
 

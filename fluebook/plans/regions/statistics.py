@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 GDP_FILE = f"gdp_{GDP_YEAR}.json"
 POPULATION_FILE = f"pop_{POPULATION_YEAR}.json"
 INVENTORY_FILE = f"ghg_{INVENTORY_YEAR}.json"
+STATISTICS_FILES = (GDP_FILE, POPULATION_FILE, INVENTORY_FILE)
 
 
 def indicators(stat_files: DataFrame, **file_names: str) -> DataFrame:

@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.functions.numbers import percent
+from fluebook.plans.reports.breakdown import Breakdown
 from fluebook.plans.sites.figures import EMITS, total, total_mt
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, load_sites
 from fluebook.scheme import PHASEOUT_FACTORS, PHASEOUT_SECTORS, YEAR
 
 
-def allocation_totals(sites: DataFrame) -> DataFrame:
+def allocation_totals() -> Breakdown:
     """One row: megatonnes allocated, the sites with an allocation, and those that got more than they emitted."""
-    return sites.agg(
-        total_mt(ALLOCATION).alias("alloc_mt"),
-        F.count(ALLOCATION).alias("installations_with_allocation"),
-        F.expr(f"count_if({EMITS} AND {ALLOCATION} > {TONNES}) AS installations_surplus"),
-    )
+    figures = {
+        "alloc_mt": total_mt(ALLOCATION),
+        "installations_with_allocation": F.count(ALLOCATION),
+        "installations_surplus": f"count_if({EMITS} AND {ALLOCATION} > {TONNES})",
+    }
+    return Breakdown(figures)
 
 
-def sector_allocations(sites: DataFrame) -> DataFrame:
+def sector_allocations() -> Breakdown:
     """Each sector's allocated and emitted megatonnes, largest emitter first."""
-    figures = total_mt(ALLOCATION).alias("alloc_mt"), total_mt(TONNES).alias("em_mt")
-    return sites.groupBy("sector").agg(*figures).orderBy(F.desc("em_mt"), "sector")
+    figures = {"alloc_mt": total_mt(ALLOCATION), "em_mt": total_mt(TONNES)}
+    return Breakdown(figures, "sector", lambda rows: rows.orderBy(F.desc("em_mt"), "sector"))
 
 
 def projected_allocation(
@@ -52,12 +54,12 @@ def projected_allocation(
 
 def allocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the free allocation, and count the sites that got more than they emitted."""
-    return allocation_totals(load_sites(spark, data_dir, [YEAR]))
+    return allocation_totals().of(load_sites(spark, data_dir, [YEAR]))
 
 
 def allocation_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each sector's free allocation against its emissions."""
-    return sector_allocations(load_sites(spark, data_dir, [YEAR]))
+    return sector_allocations().of(load_sites(spark, data_dir, [YEAR]))
 
 
 def phaseout_projection(spark: SparkSession, data_dir: str, covered: Sequence[str] = PHASEOUT_SECTORS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.numbers import megatonnes, percent, percent_change, rounded
 from fluebook.operators.ranking import number_rows
+from fluebook.plans.reports.breakdown import Breakdown
 from fluebook.plans.sites.figures import same_site_change, same_site_sums, total_mt
 from fluebook.plans.sites.profile import TONNES, load_sites
 from fluebook.scheme import CHANGE_YEARS, HARD_TO_ABATE_SECTORS, YEAR
@@ -30,34 +31,31 @@ def overall_change(sites: DataFrame, threshold: int = 10) -> DataFrame:
     )
 
 
-def sector_changes(sites: DataFrame) -> DataFrame:
+def sector_changes() -> Breakdown:
     """Each sector's baseline and current megatonnes over the same sites, largest fall first."""
     current, baseline = same_site_sums()
-    sectors = (
-        sites.where("change IS NOT NULL")
-        .groupBy("sector")
-        .agg(
-            F.count("*").alias("n"),
-            megatonnes(baseline, 1).alias("base_mt"),
-            megatonnes(current, 1).alias(f"mt_{YEAR}"),
-            rounded(same_site_change(), 1).alias("chg_pct"),
-            megatonnes(current - baseline, 1).alias("delta_mt"),
-        )
-    )
-    return sectors.orderBy("delta_mt", "sector")
+    figures = {
+        "n": "count(change)",
+        "base_mt": megatonnes(baseline, 1),
+        f"mt_{YEAR}": megatonnes(current, 1),
+        "chg_pct": rounded(same_site_change(), 1),
+        "delta_mt": megatonnes(current - baseline, 1),
+    }
+    return Breakdown(figures, "sector", lambda rows: rows.where("n > 0").orderBy("delta_mt", "sector"))
 
 
-def sector_group(sites: DataFrame, sectors: Sequence[str] = HARD_TO_ABATE_SECTORS) -> DataFrame:
+def sector_group(sectors: Sequence[str] = HARD_TO_ABATE_SECTORS) -> Breakdown:
     """One row for several sectors together. The change is that between the figures as shown."""
-    current, baseline = same_site_sums()
-    shown = sites.where(F.col("sector").isin(*sectors)).agg(
-        F.count("*").alias("installations"),
-        total_mt(TONNES).alias(f"mt_{YEAR}"),
-        megatonnes(baseline, 1).alias("base_mt_same_sites"),
-        megatonnes(current, 1).alias(f"mt_{YEAR}_same_sites"),
-    )
-    change = percent_change(f"mt_{YEAR}_same_sites", "base_mt_same_sites")
-    return shown.withColumn("chg_pct_same_sites", rounded(change, 1))
+    in_group = F.col("sector").isin(*sectors)
+    compared = in_group & F.isnotnull("change")
+    figures = {
+        "installations": F.count_if(in_group),
+        f"mt_{YEAR}": total_mt(F.when(in_group, F.col(TONNES))),
+        "base_mt_same_sites": total_mt(F.when(compared, F.col("baseline"))),
+        f"mt_{YEAR}_same_sites": total_mt(F.when(compared, F.col(TONNES))),
+    }
+    change = rounded(percent_change(f"mt_{YEAR}_same_sites", "base_mt_same_sites"), 1)
+    return Breakdown(figures, finish=lambda row: row.withColumn("chg_pct_same_sites", change))
 
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +65,9 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sectors cut the most against the baseline."""
-    return sector_changes(load_sites(spark, data_dir, CHANGE_YEARS))
+    return sector_changes().of(load_sites(spark, data_dir, CHANGE_YEARS))
 
 
 def hard_to_abate_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cement, metals and refineries together, and compare them with their baseline."""
-    return sector_group(load_sites(spark, data_dir, CHANGE_YEARS))
+    return sector_group().of(load_sites(spark, data_dir, CHANGE_YEARS))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import exprs
 from fluebook.functions.labels import first_match
+from fluebook.plans.reports.breakdown import Breakdown
 from fluebook.plans.sites.figures import total_mt
 from fluebook.plans.sites.profile import load_sites
 from fluebook.scheme import FIRST_YEAR, TRAJECTORY_YEARS, YEAR
@@ -14,45 +14,48 @@ REVOCATION_YEARS = range(FIRST_YEAR, YEAR + 2)
 EXIT_YEARS = TRAJECTORY_YEARS[:-1]
 
 
-def revocations(sites: DataFrame, years: range = REVOCATION_YEARS) -> DataFrame:
+def revocations(years: range = REVOCATION_YEARS) -> Breakdown:
     """Per year with revocations: their number, and the megatonnes that those sites last reported."""
-    revoked = sites.where(F.col("revoked_year").between(years[0], years[-1]))
-    figures = F.count("*").alias("n"), total_mt("last_tonnes").alias("mt_last")
-    return revoked.groupBy(F.col("revoked_year").alias("year")).agg(*figures).orderBy("year")
+    figures = {"n": "count(*)", "mt_last": total_mt("last_tonnes")}
+    return Breakdown(figures, "revoked_year", lambda rows: _in_years(rows, years))
 
 
-def last_years(sites: DataFrame, years: range = EXIT_YEARS) -> DataFrame:
+def last_years(years: range = EXIT_YEARS) -> Breakdown:
     """The number of sites by the last year in which they emitted."""
-    return _exits(sites, years).groupBy("year").agg(F.count("*").alias("n")).orderBy("year")
+    return Breakdown({"n": "count(*)"}, "last_year", lambda rows: _in_years(rows, years))
 
 
-def exit_reasons(sites: DataFrame, years: range = EXIT_YEARS) -> DataFrame:
+def exit_reasons(years: range = EXIT_YEARS) -> Breakdown:
     """Every year's exits, split into revoked permits, later opt-outs and the unexplained rest."""
     reasons = {
         "revoked": F.col("closed"),
-        "excluded_later": F.col("last_excluded_year") > F.col("year"),
+        "excluded_later": F.col("last_excluded_year") > F.col("last_year"),
         "unexplained": F.lit(True),
     }
-    counts = exprs("count(*) AS total", *[f"count_if(reason = '{reason}') AS {reason}" for reason in reasons])
-    cohorts = _exits(sites, years).withColumn("reason", first_match(reasons)).groupBy("year").agg(*counts)
-    calendar = sites.sparkSession.range(years.start, years.stop, numPartitions=1).selectExpr("int(id) AS year")
-    return calendar.join(cohorts, "year", "left").fillna(0).orderBy("year")
+
+    def in_every_year(cohorts: DataFrame) -> DataFrame:
+        calendar = cohorts.sparkSession.range(years.start, years.stop, numPartitions=1).selectExpr("int(id) AS year")
+        return calendar.join(_in_years(cohorts, years), "year", "left").fillna(0).orderBy("year")
+
+    counts = {reason: F.count_if(first_match(reasons) == reason) for reason in reasons}
+    return Breakdown({"total": "count(*)", **counts}, "last_year", in_every_year)
 
 
 def closures_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count permit revocations per year, and the emissions that those sites last reported."""
-    return revocations(load_sites(spark, data_dir))
+    return revocations().of(load_sites(spark, data_dir))
 
 
 def last_year_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sites by the last year in which they emitted, to show waves of exits."""
-    return last_years(load_sites(spark, data_dir))
+    return last_years().of(load_sites(spark, data_dir))
 
 
 def exit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each year's exits into real closures, opt-outs and unexplained cases."""
-    return exit_reasons(load_sites(spark, data_dir))
+    return exit_reasons().of(load_sites(spark, data_dir))
 
 
-def _exits(sites: DataFrame, years: range) -> DataFrame:
-    return sites.where(F.col("last_year").between(years[0], years[-1])).withColumnRenamed("last_year", "year")
+def _in_years(rows: DataFrame, years: range) -> DataFrame:
+    by_year = rows.toDF("year", *rows.columns[1:])
+    return by_year.where(F.col("year").between(years[0], years[-1])).orderBy("year")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.labels import long_sector
-from fluebook.functions.numbers import megatonnes, percent, rounded
+from fluebook.functions.numbers import percent, rounded
+from fluebook.plans.reports.breakdown import Breakdown
 from fluebook.plans.sites.figures import n_emitting, total_mt
 from fluebook.plans.sites.profile import TONNES, load_sites
 from fluebook.scheme import PREVIOUS_YEAR, YEAR
@@ -12,29 +13,24 @@ from fluebook.scheme import PREVIOUS_YEAR, YEAR
 _MT = f"mt_{YEAR}"
 
 
-def totals(sites: DataFrame) -> DataFrame:
+def totals() -> Breakdown:
     """One row: the sites, those that ever emitted, those that emit now, and their megatonnes."""
-    return sites.agg(
-        F.count("*").alias("installations"),
-        F.count("last_year").alias("with_any_reported_emission"),
-        n_emitting().alias(f"emitting_{YEAR}"),
-        total_mt(TONNES).alias(_MT),
-    )
+    counts = {"installations": "count(*)", "with_any_reported_emission": "count(last_year)"}
+    return Breakdown({**counts, f"emitting_{YEAR}": n_emitting(), _MT: total_mt(TONNES)})
 
 
-def sector_shares(sites: DataFrame) -> DataFrame:
+def sector_shares() -> Breakdown:
     """Each sector's sites and megatonnes with their shares of the whole, largest first."""
-    n_sites, tonnes = F.count("*"), F.sum(F.col(TONNES).cast("double"))
-    all_sectors = Window.partitionBy()
-    sectors = sites.groupBy("sector").agg(
-        n_sites.alias("n"),
-        n_emitting().alias(f"n_{YEAR}"),
-        megatonnes(tonnes, 1).alias(_MT),
-        total_mt(f"tonnes_{PREVIOUS_YEAR}").alias(f"mt_{PREVIOUS_YEAR}"),
-        rounded(percent(n_sites, F.sum(n_sites).over(all_sectors)), 1).alias("pct_n"),
-        rounded(percent(tonnes, F.sum(tonnes).over(all_sectors)), 1).alias("pct_mt"),
-    )
-    return sectors.orderBy(F.desc(_MT), "sector")
+    figures = {
+        "n": "count(*)",
+        f"n_{YEAR}": n_emitting(),
+        _MT: total_mt(TONNES),
+        f"mt_{PREVIOUS_YEAR}": total_mt(f"tonnes_{PREVIOUS_YEAR}"),
+        "tonnes": f"sum(double({TONNES}))",
+    }
+    parts = {"pct_n": "n", "pct_mt": "tonnes"}
+    shares = {name: rounded(percent(part, F.sum(part).over(Window.partitionBy())), 1) for name, part in parts.items()}
+    return Breakdown(figures, "sector", lambda rows: rows.withColumns(shares).drop("tonnes").sort(F.desc(_MT), "sector"))
 
 
 def sector_extents(sites: DataFrame) -> DataFrame:
@@ -52,25 +48,25 @@ def sector_extents(sites: DataFrame) -> DataFrame:
     return sectors.orderBy(F.desc("n_installations"), "sector")
 
 
-def leading_countries(sites: DataFrame, k: int = 10) -> DataFrame:
+def leading_countries(k: int = 10) -> Breakdown:
     """The ``k`` countries with the most megatonnes as shown, so that equal figures are in alphabetical order."""
-    countries = sites.groupBy("country").agg(F.count("*").alias("n"), total_mt(TONNES).alias(_MT))
-    return countries.orderBy(F.desc(_MT), "country").limit(k)
+    figures = {"n": "count(*)", _MT: total_mt(TONNES)}
+    return Breakdown(figures, "country", lambda rows: rows.orderBy(F.desc(_MT), "country").limit(k))
 
 
-def sites_by_status(sites: DataFrame) -> DataFrame:
+def sites_by_status() -> Breakdown:
     """The number of sites in each status that occurs, most first."""
-    return sites.groupBy("status").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "status")
+    return Breakdown({"n": "count(*)"}, "status", lambda rows: rows.orderBy(F.desc("n"), "status"))
 
 
 def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sites and emitters, and total the current year's emissions."""
-    return totals(load_sites(spark, data_dir))
+    return totals().of(load_sites(spark, data_dir))
 
 
 def sector_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each sector's sites, its emissions in the last two years, and its shares."""
-    return sector_shares(load_sites(spark, data_dir, [PREVIOUS_YEAR, YEAR]))
+    return sector_shares().of(load_sites(spark, data_dir, [PREVIOUS_YEAR, YEAR]))
 
 
 def sector_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +76,9 @@ def sector_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the countries with the highest emissions."""
-    return leading_countries(load_sites(spark, data_dir, [YEAR]), k)
+    return leading_countries(k).of(load_sites(spark, data_dir, [YEAR]))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sites that are reporting, closed, stopped or never reported."""
-    return sites_by_status(load_sites(spark, data_dir))
+    return sites_by_status().of(load_sites(spark, data_dir))

@@ -9,57 +9,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fluebook.functions.columns import named
 from fluebook.functions.numbers import percent_change, rounded
+from fluebook.plans.reports.breakdown import Breakdown
 from fluebook.plans.sites.figures import total_mt
-from fluebook.plans.sites.profile import clean_reports, geocoded_sites, per_year
+from fluebook.plans.sites.profile import TONNES, clean_reports, geocoded_sites, per_year, site_profiles
 from fluebook.scheme import TRAJECTORY_YEARS, YEAR
 from fluebook.sources.inputs import read_snapshot
 from fluebook.sources.schemas import INSTALLATION_KEY
 
-_ROW_FIGURES = {"tonnes": "tonnes", "n_emitting": "if(tonnes > 0, 1, 0)", "n_excluded": "if(excluded, 1, 0)"}
+_ROW_FIGURES = {"filed_t": "tonnes", "n_emitting": "if(tonnes > 0, 1, 0)", "n_excluded": "if(excluded, 1, 0)"}
 
 
-def series(sites: DataFrame, yearly: DataFrame, years: Sequence[int] = TRAJECTORY_YEARS) -> DataFrame:
-    """Megatonnes, emitting reports and exclusions of the sites, for each year that has reports."""
-    # One wide row per installation meets the sites, instead of one row per report.
-    sums = {f"{name}_{y}": f"sum({sql}) FILTER (WHERE year = {y})" for name, sql in _ROW_FIGURES.items() for y in years}
-    figures = {"mt": total_mt("tonnes", 0), "n_emitting": "sum(n_emitting)", "n_excluded": "sum(n_excluded)"}
-    return (
-        clean_reports(yearly, years)
-        .groupBy(INSTALLATION_KEY)
-        .agg(*named(sums))
-        .join(sites, INSTALLATION_KEY, "left_semi")
-        .select(per_year(years, *_ROW_FIGURES))
-        .where("n_emitting IS NOT NULL")
-        .groupBy("year")
-        .agg(*named(figures))
-        .orderBy("year")
-    )
-
-
-def trend(sites: DataFrame, yearly: DataFrame, start: int = TRAJECTORY_YEARS[0]) -> DataFrame:
+def report_sums(years: Sequence[int] = TRAJECTORY_YEARS) -> dict[str, str]:
+    """The aggregates over an installation's reports that these totals start from, by name."""
+    return {f"{name}_{y}": f"sum({sql}) FILTER (WHERE year = {y})" for name, sql in _ROW_FIGURES.items() for y in years}
+
+
+def series(installations: DataFrame, years: Sequence[int] = TRAJECTORY_YEARS) -> DataFrame:
+    """Megatonnes, emitting reports and exclusions for each year that has reports, from the :func:`report_sums`."""
+    figures = {"mt": total_mt("filed_t", 0), "n_emitting": "sum(n_emitting)", "n_excluded": "sum(n_excluded)"}
+    reported = installations.select(per_year(years, *_ROW_FIGURES)).where("n_emitting IS NOT NULL")
+    return reported.groupBy("year").agg(*named(figures)).orderBy("year")
+
+
+def trend(start: int = TRAJECTORY_YEARS[0]) -> Breakdown:
     """Whole megatonnes in the ``start`` year and now, and the change between the figures as shown.
 
-    The current year takes one value per site, so that it agrees with the headline total.
+    The sites need that year's :func:`report_sums`. The current year takes one value per site, so that it
+    agrees with the headline total.
     """
     then, now = f"mt_{start}", f"mt_{YEAR}"
-    ends = {then: f"sum(tonnes) FILTER (WHERE year = {start})", now: f"max(tonnes) FILTER (WHERE year = {YEAR})"}
-    return (
-        clean_reports(yearly, [start, YEAR])
-        .groupBy(INSTALLATION_KEY)
-        .agg(*named(ends))
-        .join(sites.select(INSTALLATION_KEY), INSTALLATION_KEY)
-        .agg(*named({end: total_mt(end, 0) for end in ends}))
-        .withColumn(f"pct_{start}_{YEAR}", rounded(percent_change(now, then), 1))
-    )
+    ends, change = {then: total_mt(f"filed_t_{start}", 0), now: total_mt(TONNES, 0)}, percent_change(now, then)
+    return Breakdown(ends, finish=lambda row: row.withColumn(f"pct_{start}_{YEAR}", rounded(change, 1)))
 
 
 def yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total emissions, emitters and exclusions for each year."""
     register, yearly = read_snapshot(spark, data_dir)
-    return series(geocoded_sites(register), yearly)
+    # One wide row per installation meets the sites, instead of one row per report.
+    sums = clean_reports(yearly, TRAJECTORY_YEARS).groupBy(INSTALLATION_KEY).agg(*named(report_sums()))
+    return series(sums.join(geocoded_sites(register).select(INSTALLATION_KEY).distinct(), INSTALLATION_KEY))
 
 
-def long_run_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_run_trend(spark: SparkSession, data_dir: str, start: int = TRAJECTORY_YEARS[0]) -> DataFrame:
     """State how the sites' emissions changed over the whole period."""
-    register, yearly = read_snapshot(spark, data_dir)
-    return trend(geocoded_sites(register), yearly)
+    return trend(start).of(site_profiles(*read_snapshot(spark, data_dir), [start, YEAR], named(report_sums([start]))))

@@ -8,7 +8,7 @@ from fluebook.plans.quality.checks import enforce, reporting_failure, site_check
 from fluebook.plans.reports.totals import sector_extents
 from fluebook.plans.sites.map_layer import map_layer, write_map_layer
 from fluebook.plans.sites.profile import TONNES, site_profiles
-from fluebook.scheme import BASELINE_YEARS, NOT_REPORTED, PREVIOUS_YEAR, YEAR
+from fluebook.scheme import BASELINE_YEARS, NOT_REPORTED, PREVIOUS_YEAR, TRAJECTORY_YEARS, YEAR
 from fluebook.sources.commits import publishing
 from fluebook.sources.documents import write_document
 from fluebook.sources.inputs import SNAPSHOT_TABLES, read_snapshot
@@ -109,8 +109,9 @@ def build_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None
     returned either way, so that the offending rows can be looked at.
     """
     register, yearly = read_snapshot(spark, data_dir)
+    unused = [*(f"tonnes_{y}" for y in TRAJECTORY_YEARS[:-2]), *(f"allocation_{y}" for y in TRAJECTORY_YEARS)]
     with reporting_failure(spark), publishing(spark, out_dir) as folder:
-        sites, extract = write_extract(site_profiles(register, yearly), folder)
+        sites, extract = write_extract(site_profiles(register, yearly).drop(*unused), folder)
         check_and_describe(register, sites, extract, data_dir, folder)
     return extract
 

@@ -1,7 +1,7 @@
 """Nested JSON documents, assembled from tables by Spark."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,9 +9,7 @@ from pyspark.sql import types as T
 
 from fluebook.functions.columns import ColumnOrName
 from fluebook.operators.joins import stacked
-from fluebook.operators.lineage import measure
-
-LINES_PER_FILE = 2_000_000
+from fluebook.operators.lineage import materialize
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -43,23 +41,20 @@ def write_document(document: DataFrame, path: str) -> None:
     document.coalesce(1).write.json(path, ignoreNullFields=False)
 
 
-def write_long_document(
-    document: DataFrame, name: str, items: DataFrame, order: str, path: str, lines_per_file: int = LINES_PER_FILE
-) -> None:
-    """Write a document that ends in a list of any length, sorted by the numeric column ``order``.
+def write_long_document(document: DataFrame, name: str, items: DataFrame, order: str, path: str) -> None:
+    """Write one file with a document that ends in a list of any length, sorted by the numeric column ``order``.
 
-    The list is never gathered into one row: each item is a line. Beyond ``lines_per_file`` the text
-    continues in further files, which make up the document when read in the order of their names.
+    The list is never gathered into one row. Its items are turned into lines by many tasks, and only the
+    finished lines stream through the task that writes the file.
     """
     row_text = F.to_json(F.struct("*"), _KEEP_NULLS)
-    listed = measure(items.select(F.col(order).cast("double").alias("place"), row_text.alias("text")))
-    is_first = F.col("place") == listed.frame.select(F.min("place")).scalar()
+    listed = materialize(items.select(F.col(order).cast("double").alias("place"), row_text.alias("text")))
+    is_first = F.col("place") == listed.select(F.min("place")).scalar()
 
-    body = listed.frame.withColumn("text", F.concat(F.when(is_first, " ").otherwise(","), "text"))
+    body = listed.withColumn("text", F.concat(F.when(is_first, " ").otherwise(","), "text"))
     opening = document.select(F.lit(-math.inf), F.regexp_replace(row_text, r"\}\z", f',"{name}":['))
     closing = document.sparkSession.range(1, numPartitions=1).select(F.lit(math.inf), F.lit("]}"))
-    n_files = listed.n_rows // lines_per_file + 1
-    lines = body.union(opening).union(closing).repartitionByRange(n_files, "place").sortWithinPartitions("place")
+    lines = body.union(opening).union(closing).repartition(1).sortWithinPartitions("place")
     lines.select("text").write.text(path)
 
 
@@ -75,3 +70,19 @@ def read_long_document(
     opening = parsed("startswith(value, '{')", "value || ']}'", document)
     items = parsed("left(value, 1) IN (' ', ',')", "substr(value, 2)", item)
     return opening, items
+
+
+def cells_sql(section: str, entries: str, fields: Iterable[T.StructField], item: str = "''") -> str:
+    """SQL for an array with one ``(section, item, field, number, label)`` per cell of the array ``entries``.
+
+    ``item`` is SQL that names an ``entry``. Text goes into ``label`` and anything else into ``number``.
+    """
+    cells = []
+    for field in fields:
+        value = f"entry.{field.name}"
+        number, label = ("null", value) if isinstance(field.dataType, T.StringType) else (value, "null")
+        cells.append(
+            f"struct('{section}' AS section, {item} AS item, '{field.name}' AS field, "
+            f"double({number}) AS number, string({label}) AS label)"
+        )
+    return f"flatten(transform({entries}, entry -> array({', '.join(cells)})))"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fluebook.functions.columns import evaluated_once
 
 # Values are read as text, so that one cell that is not a number does not spoil its file.
-_DOCUMENT = """id array<string>, size array<bigint>, value map<string, string>, _corrupt_record string,
+_DOCUMENT = """id array<string>, size array<bigint>, value map<string, string>, label string, _corrupt_record string,
     dimension struct<geo: struct<category: struct<index: map<string, string>>>, time: string>"""
 
 _ONE_VALUE_PER_PLACE = """try_element_at(id, -1) = 'time' AND size(id) = size(size)
@@ -22,7 +22,7 @@ def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """One row per file with its ``period``, ``positions`` and ``cells``, and a ``problem`` if it is unusable.
+    """Each file's ``title``, ``period``, ``positions`` and ``cells``, and a ``problem`` if it is unusable.
 
     A file is ``unreadable`` if it is no JSON-stat document, and has the ``wrong_shape`` unless it
     holds one value per place: time is its last dimension, and only ``geo`` has several entries.
@@ -31,6 +31,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     time_codes = "get_json_object(dimension.time, '$.category.index')"
     return documents.select("file_name", "document.*").selectExpr(
         "file_name",
+        "label AS title",
         f"coalesce(get(json_object_keys({time_codes}), 0), get_json_object({time_codes}, '$[0]')) AS period",
         "dimension.geo.category.index AS positions",
         "value AS cells",

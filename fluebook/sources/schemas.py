@@ -67,6 +67,7 @@ SCHEMAS = {
         compare_to=_LONG,
     ),
     "search_terms": _struct(search_id=_LONG, typed_text=_TEXT),
+    "source_manifest": _struct(source=_TEXT, address=_TEXT, licence=_TEXT, downloaded_on=_TEXT),
 }
 
 REGISTER_COLUMNS = list(_REGISTER_ENTRY)

@@ -3,11 +3,15 @@
 import csv
 import io
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from fluebook.sources.schemas import SCHEMAS
 
@@ -56,6 +60,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[dict[str | None, list[str]]]:
+    """Collect the plan of everything that is checkpointed or written, by the local property ``job`` of its thread."""
+    plans, frame_type = defaultdict(list), type(spark.range(0))
+
+    def recording(action):
+        def record(rows, *arguments):
+            plans[spark.sparkContext.getLocalProperty("job")].append(plan_of(rows))
+            return action(rows, *arguments)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        yield plans
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):

@@ -10,9 +10,13 @@ _STATEMENTS = {
     "build_context_document": "context_entries",
     "build_extract": "site_extract",
     "build_map_layer": "map_layer",
+    "build_map_tiles": "tile_index",
     "build_point_features": "point_features",
+    "build_provisional_year": "provisional_figures",
     "build_region_assignment": "region_assignment",
+    "build_selection_reports": "selection_report_figures",
     "build_site_table": "site_table",
+    "build_source_notes": "source_list",
     "build_summary_document": "summary_figures",
     "check_report_files": "report_file_checks",
     "classify_sites": "site_classes",

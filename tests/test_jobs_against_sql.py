@@ -7,7 +7,7 @@ import pytest
 
 from fluebook.cli import find_jobs
 from tests.building import write_inputs
-from tests.comparing import assert_same_table, plan_of
+from tests.comparing import assert_same_table, plan_of, recorded_plans
 from tests.odd_tables import odd_tables
 from tests.statements import expected_result
 
@@ -18,7 +18,7 @@ JOBS = {
     if name not in ("load_sites", "publication_gate") and not re.search(r"\.(estimates|models)\.", job.__module__)
 }
 
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
 @pytest.fixture(scope="module")
@@ -35,13 +35,16 @@ def runs(request, spark, folders):
     """The selected cases, run several at a time: on tiny tables a job mostly waits for its own planning."""
 
     def run(name, tables):
+        spark.sparkContext.setLocalProperty("job", f"{name} on {tables}")
         result = JOBS[name](spark, folders[tables])
-        return result.toArrow(), plan_of(result), expected_result(name, folders[tables])
+        all_plans = "".join([*plans[f"{name} on {tables}"], plan_of(result)])
+        return result.toArrow(), all_plans, expected_result(name, folders[tables])
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans(spark) as plans:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)

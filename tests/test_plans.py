@@ -6,16 +6,20 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fluebook.cli import find_jobs
+from fluebook.operators.lineage import measure
+from fluebook.plans.publication.summary import build_summary_document
 from fluebook.plans.regions.assignment import region_assignment
 from fluebook.plans.reports.allocation import allocation_summary
 from fluebook.plans.reports.concentration import top_emitters
 from fluebook.plans.reports.totals import top_countries
+from fluebook.plans.selections import members
 from fluebook.plans.selections.answers import selection_largest_sites
-from fluebook.plans.sites.profile import geocoded_sites, load_sites
+from fluebook.plans.selections.search import candidates, search
+from fluebook.plans.sites.profile import geocoded_sites, load_sites, site_profiles
 from fluebook.sources.inputs import read_inputs
-from fluebook.sources.tables import write_parquet
-from tests.building import write_inputs
-from tests.comparing import assert_same_table, plan_of
+from fluebook.sources.tables import SortedLog, write_parquet
+from tests.building import frame, installation, report, table, write_inputs
+from tests.comparing import assert_same_table, by_key, plan_of, recorded_plans
 from tests.odd_tables import odd_tables
 from tests.statements import expected_result
 
@@ -32,12 +36,61 @@ def test_a_report_on_one_year_reads_only_that_year_and_its_own_columns(spark, sm
     assert not re.search("allocation|excluded|installation_name|activity_type_code", columns)
 
 
-def test_the_profile_shuffles_each_input_once_and_never_sorts_the_reports(spark, small_data, as_if_huge):
+def test_the_profile_shuffles_the_reports_only_once_folded_and_never_sorts_them(spark, small_data, as_if_huge):
     plan = plan_of(load_sites(spark, small_data))
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 3
+    assert len(re.findall(r"Exchange.*\n.*HashAggregate", plan)) == 2
     assert "SortAggregate" not in plan
 
 
+def test_a_key_with_a_third_of_the_register_is_joined_by_several_tasks(spark, as_if_huge, configure):
+    limits = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure({"spark.sql.shuffle.partitions": "40", **{f"spark.sql.adaptive.{limit}": "2k" for limit in limits}})
+    register = [installation(f"AA_{n}", installation_identifier=n if n % 3 else 0) for n in range(30_000)]
+    tables = table(spark, "installations", register), table(spark, "installation_years", [report("AA_0", 2025, 7)])
+    sites = site_profiles(*tables, [2025]).select("installation_id", "tonnes_2025")
+    assert sum(row.tonnes_2025 == 7 for row in sites.collect()) == 10_000
+    assert "skew=true" in plan_of(sites)
+
+
+def test_the_summary_reads_the_yearly_reports_once(spark, small_data):
+    with recorded_plans(spark) as plans:
+        summary = build_summary_document(spark, small_data)
+    assert "".join([*plans[None], plan_of(summary)]).count("installation_years.parquet") == 1
+
+
+def test_a_long_label_is_one_candidate_per_term_and_matches_at_its_end(spark):
+    label = "ab" * 60_000 + "🙂c"
+    terms = frame(spark, enumerate(["abab🙂c", "abax", "🙂", "x"]), "search_id long, typed_text string")
+    entries = frame(spark, [("plant", "AA_1", label)], "kind string, entry_key string, label string")
+    assert by_key(search(entries, terms), "search_id", "entry_key") == {0: "AA_1", 2: "AA_1"}
+    met = candidates(entries.selectExpr("7 AS entry", "label AS text"), terms.toDF("search_id", "term"))
+    assert by_key(met, "search_id", "entry") == {0: 7, 1: 7, 2: 7}
+
+
+def test_what_a_selection_stores_is_linear_in_its_lists(spark, monkeypatch):
+    lists = {"installation_ids": [f"AA_{n}" for n in range(20_000)], "holders": [f"H{2 * n}" for n in range(20_000)]}
+    selections = table(spark, "saved_selections", [{"selection_id": 1, **lists}, {"selection_id": 2, "holders": ["H3"]}])
+    register = [installation(f"AA_{n}", account_holder_name=f"H{n}") for n in (2, 3, 19_998, 20_000)]
+    sites = site_profiles(table(spark, "installations", register), table(spark, "installation_years", []))
+    stored = []
+    monkeypatch.setattr(members, "measure", lambda rows: stored.append(found := measure(rows)) or found)
+    found = members.members(selections, sites.selectExpr("*", "'AA11' AS nuts2"))
+    assert by_key(found, "installation_id", "selection_id") == {"AA_2": 1, "AA_3": 2, "AA_19998": 1}
+    assert sum(part.n_bytes for part in stored) < 40_000 * 60
+
+
+def test_a_few_keys_read_little_of_a_long_sorted_log(spark, tmp_path):
+    log = SortedLog(spark, str(tmp_path), "key bigint, turn int", ["key"], ["turn"])
+    for turn in range(10):
+        log.append(spark.range(100_000).selectExpr("id AS key", f"{turn} AS turn"), f"batch-{turn}")
+    near = log.read_near(frame(spark, [(77,)], "key bigint"), before="batch-9")
+    assert sorted(row.turn for row in near.collect() if row.key == 77) == list(range(9))
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+    assert len({path.rpartition("/")[0] for path in near.inputFiles()}) == 2
+
+
 def test_sites_from_many_files_find_their_regions_without_being_shuffled(spark, small_data, tmp_path):
     register, shapes = read_inputs(spark, small_data, "installations", "region_shapes")
     register = write_parquet(register.repartition(spark.sparkContext.defaultParallelism), str(tmp_path / "register"))
@@ -59,6 +112,7 @@ def test_jobs_give_the_same_rows_when_nothing_may_be_broadcast(spark, tmp_path,
         "neighbour_totals",
         "operator_identities",
         "search_catalog",
+        "site_largest_neighbours",
         "site_lineages",
         "snapshot_diff",
         "stream_sector_totals",

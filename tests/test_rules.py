@@ -111,14 +111,14 @@ def test_change_thresholds_include_their_ends(profiles):
 def test_each_exit_has_one_reason(profiles):
     yearly = [report(f"AA_{number}", 2020, 5, excluded=True) for number in (1, 2, 3)]
     yearly += [report("AA_1", 2021, -1, excluded=True), report("AA_2", 2023, -1, excluded=True)]
-    cohorts = exit_reasons(profiles(yearly, installation("AA_1", permit_revocation_date="")), range(2019, 2021))
+    cohorts = exit_reasons(range(2019, 2021)).of(profiles(yearly, installation("AA_1", permit_revocation_date="")))
     assert [tuple(row) for row in cohorts.collect()] == [(2019, 0, 0, 0, 0), (2020, 3, 1, 1, 1)]
 
 
 def test_a_surplus_needs_emissions_and_a_strictly_larger_allocation(profiles):
     cases = [(11, 10), (10, 10), (5, 0), (0, 10)]
     yearly = [report(f"AA_{n}", 2025, tonnes, allocation=allowances) for n, (allowances, tonnes) in enumerate(cases)]
-    assert tuple(allocation_totals(profiles(yearly)).first()) == (0.0, 3, 1)
+    assert tuple(allocation_totals().of(profiles(yearly)).first()) == (0.0, 3, 1)
 
 
 def test_the_phaseout_touches_only_covered_sectors(profiles):
