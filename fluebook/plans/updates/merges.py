@@ -1,6 +1,7 @@
 """The register and the yearly reports as stored tables that take their feeds batch by batch.
 
-The first run in an ``out_dir`` stores the snapshot. Later runs apply only their delivery of the feed.
+The first run in an ``out_dir`` stores the snapshot. Later runs apply only their delivery of the feed,
+and raise ``InputError`` if the snapshot has other rows than it had then.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from fluebook.plans.updates.feeds import (
 )
 from fluebook.sources.inputs import input_fingerprint, read_inputs
 from fluebook.sources.schemas import REGISTER_COLUMNS, REPORT_KEY, SCHEMAS, YEARLY_COLUMNS, extended
-from fluebook.sources.tables import BatchTable, KeyedTable
+from fluebook.sources.tables import KeyedTable
 
 
 class StoredRegister:
@@ -37,17 +38,17 @@ class StoredRegister:
 
 
 class StoredReports:
-    """The yearly reports, partitioned by year, with a quarantine for invalid filings."""
+    """The yearly reports, partitioned by year, with a quarantine that lists each invalid filing once."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = SCHEMAS["report_filings"]
         self.table = KeyedTable(spark, f"{path}/reports", schema, REPORT_KEY, FILING_ORDER, ["period_year"])
-        self.quarantine = BatchTable(spark, f"{path}/quarantine", extended(schema, "verdict string"))
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", extended(schema, "verdict string"), ["filing_id"])
 
     def apply(self, filings: DataFrame, batch: str) -> None:
         """Apply a batch of filings. Each replaces all rows of its report, or deletes them if withdrawn."""
         invalid = filings.withColumn("verdict", filing_verdict()).where(F.col("verdict") != ACCEPTED)
-        self.quarantine.append(invalid.distinct(), batch)
+        self.quarantine.upsert(invalid.distinct(), batch)
         self.table.upsert(current_filings(filings).hint("rebalance", "period_year"), batch, deleted=F.col("withdrawn"))
 
     def read(self) -> DataFrame:

@@ -1,20 +1,22 @@
 """Carrying the feeds into a published extract. Only the sites that a feed touches are worked out again."""
 
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.operators.joins import lookup_join
+from fluebook.operators.joins import lookup_join, stacked
 from fluebook.operators.lineage import Measured, materialize, measure, output_folder
 from fluebook.plans.quality.checks import enforce, reporting_failure
 from fluebook.plans.sites.extract import extract_checks, extract_table
 from fluebook.plans.sites.profile import TONNES, site_profiles
-from fluebook.plans.updates.feeds import NOT_REMOVED, NOT_WITHDRAWN, current_filings, latest_updates
+from fluebook.plans.updates.feeds import NOT_REMOVED, NOT_WITHDRAWN, current_filings, latest_updates, valid_filings
+from fluebook.plans.updates.merges import StoredRegister, StoredReports
 from fluebook.scheme import PREVIOUS_YEAR, YEAR
 from fluebook.sources.inputs import SNAPSHOT_TABLES, input_fingerprint, read_inputs
 from fluebook.sources.schemas import INSTALLATION_KEY, REGISTER_COLUMNS, REPORT_KEY, YEARLY_COLUMNS
-from fluebook.sources.tables import KeyedTable
+from fluebook.sources.tables import BatchTable, KeyedTable
 
 _FEEDS = ("register_updates", "report_filings")
 
@@ -79,29 +81,58 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.where("change_kind != 'changed' OR size(changed_fields) > 0")
 
 
+class StoredExtract:
+    """The extract, with the merged register and reports from which its sites are worked out again."""
+
+    def __init__(self, path: str, register: DataFrame, yearly: DataFrame):
+        """Store the snapshot and its extract, or check that the stored tables started from this snapshot."""
+        spark, first = register.sparkSession, extract_table(site_profiles(register, yearly))
+        self.table = KeyedTable(spark, f"{path}/extract", first.schema, ["installation_id"])
+        self._register, self._reports = StoredRegister(spark, f"{path}/register"), StoredReports(spark, path)
+        self._touched = BatchTable(spark, f"{path}/touched", register.select("installation_id", *INSTALLATION_KEY).schema)
+        self._register.table.start_from(register)
+        self._reports.table.start_from(yearly)
+        if self.table.is_new():
+            self.table.start_from(first)
+
+    def merge(self, updates: DataFrame, filings: DataFrame, delivery: str) -> DataFrame:
+        """Merge both feeds, and give the extract row of every entry that is out of date, blank if it is no site.
+
+        That includes the entries of earlier deliveries which a stop or a failed check kept out of the extract.
+        """
+        touched = stacked([updates.select("installation_id"), valid_filings(filings).select(INSTALLATION_KEY)])
+        self._touched.append(touched.distinct(), delivery)
+        self._register.apply(updates, delivery)
+        self._reports.apply(filings, delivery)
+
+        waiting = takewhile(lambda batch: not self.table.has(batch.label), reversed(self._touched.batches()))
+        stale = stacked([touched, self._touched.read_batches(list(waiting))])
+        refiled = lookup_join(self._register.read(), stale.select(INSTALLATION_KEY).distinct(), INSTALLATION_KEY)
+        ids = measure(stacked([stale, refiled]).select("installation_id").dropna().distinct())
+        entries = materialize(self._register.table.read(ids))
+        reports = self._reports.table.read(measure(entries.select(INSTALLATION_KEY).distinct()))
+        return materialize(ids.frame.join(extract_table(site_profiles(entries, reports)), "installation_id", "left"))
+
+
 def refresh_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the snapshot's extract if there is none yet, and upsert and delete the sites that the feeds touch.
 
-    The feeds must hold everything since the snapshot, and a new snapshot needs a new ``out_dir``.
-    The refreshed rows are checked first. If a check fails, that is logged, the stored extract stays
-    as it was, and the rows are only returned.
+    Deliveries into one ``out_dir`` add up, and may repeat or leave out earlier rows. A changed snapshot
+    raises ``InputError``. The refreshed rows are checked first. If a check fails, that is logged, the
+    stored extract stays as it was, and the rows are only returned.
     """
     register, yearly, updates, filings = read_inputs(spark, data_dir, *SNAPSHOT_TABLES, *_FEEDS)
-    first = extract_table(site_profiles(register, yearly))
-    stored = KeyedTable(spark, f"{output_folder(spark, out_dir)}/extract", first.schema, ["installation_id"])
-    stored.start_from(first)
+    stored = StoredExtract(output_folder(spark, out_dir), register, yearly)
     delivery = input_fingerprint(spark, data_dir, *_FEEDS)
-    if stored.has(delivery):
-        return stored.read()
+    if stored.table.has(delivery):
+        return stored.table.read()
 
-    affected = affected_sites(register, yearly, updates, filings)
-    changes = materialize(affected.ids.frame.join(extract_table(affected.after), "installation_id", "left"))
-    no_site = F.isnull("lat")
-    untouched = lookup_join(stored.read(), affected.ids, ["installation_id"], "left_anti")
+    changes, no_site = stored.merge(updates, filings, delivery), F.isnull("lat")
+    untouched = lookup_join(stored.table.read(), changes.select("installation_id"), ["installation_id"], "left_anti")
     refreshed = untouched.unionByName(changes.where(~no_site))
     with reporting_failure(spark):
         enforce(extract_checks(refreshed))
-        stored.upsert(changes, delivery, deleted=no_site)
+        stored.table.upsert(changes, delivery, deleted=no_site)
     return refreshed
 
 

@@ -7,8 +7,9 @@ from fluebook.functions.columns import evaluated_once, named
 from fluebook.functions.labels import first_match
 from fluebook.functions.numbers import reported, whole_number
 from fluebook.functions.text import non_blank
+from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import materialize, measure, output_folder
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import COMMIT_COLUMN, CommitFolder
 from fluebook.sources.csv_files import csv_fields, text_lines, unquoted
 from fluebook.sources.inputs import read_input
 from fluebook.sources.schemas import AMOUNT_COLUMNS, REPORT_KEY, SCHEMAS, YEARLY_COLUMNS, as_schema
@@ -17,6 +18,7 @@ from fluebook.sources.tables import read_parts
 REQUIRED_HEADERS = [column.upper() for column in YEARLY_COLUMNS]
 
 _FILE = "file_name string, accepted boolean, missing_columns array<string>, data_lines bigint"
+_VERSION = f"{_FILE}, received_at timestamp, digest string"
 _LINE = ["file_name", "line_no"]
 _NUMBERS = ["installation_identifier", "period_year", *AMOUNT_COLUMNS]
 
@@ -25,7 +27,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     """Each file's ``lines``, the columns that it lacks, and whether it is ``accepted``."""
     names = F.transform(F.split(F.get("lines", 0), ","), unquoted)
     return (
-        files.select("file_name", evaluated_once(text_lines("csv_text")).alias("lines"))
+        files.withColumn("lines", evaluated_once(text_lines("csv_text")))
+        .drop("csv_text")
         .withColumn("missing_columns", F.array_except(F.lit(REQUIRED_HEADERS), names))
         .selectExpr(
             "*",
@@ -59,14 +62,20 @@ def parse_lines(inspected: DataFrame) -> DataFrame:
 
 
 class ReportStore:
-    """What has been loaded. Each load commits its good rows, its bad lines and its list of files together."""
+    """What has been loaded. Each load commits its good rows, its bad lines and its list of files together.
+
+    Of the versions of a file name, the one received last counts, and of those the one loaded last.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._loads = CommitFolder(spark, path)
 
     def load(self, files: DataFrame) -> None:
-        """Load the files whose names have not been seen before."""
-        unseen = measure(inspect_files(files.join(self.files(), "file_name", "left_anti")))
+        """Load the files that are new, or that supersede the stored version of their name."""
+        stored = self.files().selectExpr("file_name", "received_at AS stored_at", "digest AS stored_digest")
+        versions = files.withColumn("digest", F.sha2("csv_text", 256)).join(stored, "file_name", "left")
+        is_newer = "nvl(received_at > stored_at, true) OR received_at = stored_at AND NOT digest <=> stored_digest"
+        unseen = measure(inspect_files(versions.where(is_newer)))
         if not unseen.n_rows:
             return
         lines = materialize(parse_lines(unseen.frame))
@@ -75,7 +84,7 @@ class ReportStore:
         with self._loads.writing() as folder:
             good.write.partitionBy("period_year").parquet(f"{folder}/table=reports")
             bad.write.parquet(f"{folder}/table=quarantine")
-            unseen.frame.select(as_schema(_FILE).names).write.parquet(f"{folder}/table=files")
+            unseen.frame.select(as_schema(_VERSION).names).write.parquet(f"{folder}/table=files")
 
     def reports(self) -> DataFrame:
         """The good rows, each with the file and line that it came from."""
@@ -87,10 +96,21 @@ class ReportStore:
 
     def files(self) -> DataFrame:
         """Every file seen. The rejected ones have ``accepted`` false and name their missing columns."""
-        return self._read("files", _FILE)
+        return self._read("files", _VERSION)
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return read_parts(self._loads, [f"{load.path}/table={table}" for load in self._loads.commits()], schema)
+        """The rows that came with the current version of their file."""
+        loads = self._loads.commits()
+
+        def stored(name: str, columns: str) -> DataFrame:
+            paths = [f"{load.path}/table={name}" for load in loads]
+            return read_parts(self._loads, paths, f"{columns}, {COMMIT_COLUMN} string")
+
+        rows = stored(table, schema)
+        if len(loads) > 1:
+            current = stored("files", _VERSION).groupBy("file_name").agg(F.max(COMMIT_COLUMN).alias(COMMIT_COLUMN))
+            rows = lookup_join(rows, current, current.columns, "left_semi")
+        return rows.drop(COMMIT_COLUMN)
 
 
 def check_report_files(spark: SparkSession, data_dir: str) -> DataFrame:

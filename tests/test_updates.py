@@ -1,17 +1,21 @@
 """Stored tables under late, repeated and faulty deliveries."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from fluebook.cli import find_jobs
+from fluebook.errors import InputError
 from fluebook.plans.updates.feeds import in_batches
 from fluebook.plans.updates.merges import StoredRegister, StoredReports
+from fluebook.plans.updates.provisional import build_provisional_year
 from fluebook.plans.updates.refresh import refresh_extract
-from fluebook.plans.updates.report_files import REQUIRED_HEADERS, ReportStore
+from fluebook.plans.updates.report_files import REQUIRED_HEADERS, ReportStore, ingest_report_files
 from fluebook.plans.updates.versions import StoredHistory
-from fluebook.sources.commits import CommitFolder
+from fluebook.sources.commits import CommitFolder, published
 from fluebook.sources.inputs import read_input
-from tests.building import filing, installation, report, report_file, table, update, write_inputs
+from tests.building import FEED_START, filing, installation, report, report_file, table, update, write_inputs
 from tests.comparing import assert_same_table, by_key
 from tests.odd_tables import odd_tables
 from tests.statements import expected_result
@@ -55,7 +59,7 @@ def test_the_reports_do_not_depend_on_arrival_order(spark, data_dir, tmp_path):
     assert_same_table(stored.read(), expected_result("merge_report_filings", data_dir))
 
     verdicts = expected_result("stream_screen_filings", data_dir).to_pylist()
-    quarantined = by_key(stored.quarantine.read().distinct(), "filing_id", "verdict")
+    quarantined = by_key(stored.quarantine.read(), "filing_id", "verdict")
     assert quarantined == {row["filing_id"]: row["verdict"] for row in verdicts if row["verdict"] != "accepted"}
     assert all(part.parent.name.startswith("period_year=") for part in (tmp_path / "reports").rglob("*.parquet"))
 
@@ -99,3 +103,71 @@ def test_loading_the_same_files_again_adds_nothing(spark, tmp_path):
     assert [tuple(row) for row in store.quarantine().collect()] == [("a.csv", 3, "AA,2,2026,five,,", "bad_value")]
     assert by_key(store.files(), "file_name", "accepted") == {"a.csv": True, "b.csv": False, "c.csv": True}
     assert len(list(Path(tmp_path).glob("*/table=reports/period_year=*"))) == 2
+
+
+def test_a_mended_file_supersedes_its_earlier_versions_and_a_stale_one_does_not(spark, tmp_path):
+    def ingest(name, text, day):
+        file = {**report_file("a.csv", text), "received_at": FEED_START + timedelta(days=day)}
+        rows = ingest_report_files(spark, write_inputs(tmp_path / name, report_files=[file]), str(tmp_path / "out"))
+        return by_key(rows, "line_no", "verified_emissions")
+
+    header = ",".join(REQUIRED_HEADERS)
+    assert ingest("rejected", f"{header.lower()}\nAA,1,2026,5,,", 1) == {}
+    assert ingest("mended", f"{header}\nAA,1,2026,5,,\nAA,2,2026,6,,", 1) == {2: 5, 3: 6}
+    assert ingest("corrected", f"{header}\nAA,1,2026,7,,", 2) == {2: 7}
+    assert ingest("stale", f"{header}\nAA,1,2026,5,,", 1) == {2: 7}
+
+
+def test_successive_deliveries_refresh_the_extract_like_a_combined_one(spark, tmp_path):
+    deliveries = [
+        ([update(2, installation("AA_1", city="New"), 5)], [filing(1, "AA_2", 2025, 99, 0)]),
+        ([update(1, installation("AA_1", city="Late"), 4)], [filing(2, "AA_2", 2024, 7, 1), filing(3, "AA_1", 2025, 1, 1)]),
+    ]
+    for number, (updates, filings) in enumerate(deliveries):
+        data_dir = write_inputs(tmp_path / str(number), **SNAPSHOT, register_updates=updates, report_filings=filings)
+        refreshed = refresh_extract(spark, data_dir, str(tmp_path))
+    updates, filings = (first + second for first, second in zip(*deliveries, strict=True))
+    combined = write_inputs(tmp_path / "all", **SNAPSHOT, register_updates=updates, report_filings=filings)
+    assert_same_table(refreshed, expected_result("refresh_extract", combined))
+    assert by_key(refreshed, "installation_id", "em_2024_t", "em_2025_t")["AA_2"] == (7, 99)
+
+
+def test_a_delivery_held_back_by_a_check_arrives_with_the_one_that_mends_it(spark, tmp_path):
+    snapshot = {**SNAPSHOT, "installation_years": [report("AA_4", 2025, -9)]}
+    faulty = {"register_updates": [update(1, installation("AA_4"), 0)], "report_filings": [filing(1, "AA_0", 2025, 3, 0)]}
+    for name, feeds in (("faulty", faulty), ("mending", {"report_filings": [filing(2, "AA_4", 2025, 9, 1)]})):
+        refreshed = refresh_extract(spark, write_inputs(tmp_path / name, **snapshot, **feeds), str(tmp_path))
+    assert by_key(refreshed.where("em_2025_t > 0"), "installation_id", "em_2025_t") == {"AA_0": 3, "AA_4": 9}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "merge_register_updates",
+        "merge_report_filings",
+        "refresh_extract",
+        "register_history",
+        "stream_region_assignment",
+        "stream_sector_totals",
+    ],
+)
+def test_a_changed_snapshot_is_refused(spark, tmp_path, name):
+    job = find_jobs()[name]
+    job(spark, write_inputs(tmp_path / "old", **SNAPSHOT), str(tmp_path))
+    changed = {"installations": SNAPSHOT["installations"][1:], "installation_years": [report("AA_1", 2025, 777)]}
+    with pytest.raises(InputError, match="another snapshot"):
+        job(spark, write_inputs(tmp_path / "new", **changed), str(tmp_path))
+
+
+def test_provisional_figures_follow_deliveries_and_list_what_is_amiss(spark, tmp_path):
+    def build(name, lines):
+        file = report_file(f"{name}.csv", "\n".join([",".join(REQUIRED_HEADERS), *lines]))
+        figures = build_provisional_year(spark, write_inputs(tmp_path / name, **SNAPSHOT, report_files=[file]), str(tmp_path))
+        return tuple(figures.select("n_reported", "tonnes_2026", "n_missing").first())
+
+    assert build("b", ["AA,0,2026,8,,", "AA,4,2026,8,,"]) == (1, 8, 3)
+    for _ in range(2):
+        assert build("a", ["AA,0,2026,1,,", "AA,1,2026,20,,"]) == (2, 28, 2)
+    folder = published(spark, str(tmp_path))
+    assert by_key(spark.read.parquet(f"{folder}/unmatched_reports"), "file_name", "line_no") == {"b.csv": 3}
+    assert set(by_key(spark.read.parquet(f"{folder}/missing_sites"), "installation_id", "sector")) == {"AA_2", "AA_3"}
