@@ -10,14 +10,17 @@ from fluebook.cli import main
 from fluebook.errors import CheckFailed, InputError
 from fluebook.plans.history.site_years import site_year_table
 from fluebook.plans.publication import rebuild
+from fluebook.plans.publication.notes import build_source_notes
 from fluebook.plans.publication.rebuild import STAGES, Rebuild, current_release, rebuild_all
 from fluebook.plans.quality.checks import STRICT_SETTING, enforce, row_parity, run_checks, surplus_rows
 from fluebook.plans.quality.gate import publication_gate
 from fluebook.plans.regions.assignment import build_region_assignment
 from fluebook.plans.regions.context import build_context_document
 from fluebook.plans.selections.export import export_selections
+from fluebook.plans.selections.one_page import build_selection_reports
 from fluebook.plans.sites.extract import build_extract
 from fluebook.plans.sites.site_table import build_site_table
+from fluebook.plans.sites.tiles import build_map_tiles
 from fluebook.sources.commits import CommitFolder, published
 from tests.building import frame, installation, region, report, square, statistics, write_inputs, write_rows
 from tests.comparing import by_key, csv_rows, text_of
@@ -111,7 +114,8 @@ def test_point_features_are_geojson(release):
 def test_the_summary_is_one_document_with_ordered_lists(release):
     text = text_of(release["site_data"] / "summary")
     summary = json.loads(text)
-    assert (len(summary), summary["source"]) == (18, {"extract_as_of": "2026-05-15"})
+    assert (len(summary), summary["source"]) == (19, {"extract_as_of": "2026-05-15"})
+    assert (summary["notes"]["years_covered"], len(summary["notes"]["hard_to_abate_sectors"])) == ("2005-2025", 3)
     assert [(site["rank"], site["name"]) for site in summary["top_emitters"]] == [(1, None), (2, NAME)]
     assert summary["status_counts"] == [{"status": "reporting", "n": 2}, {"status": "stopped", "n": 1}]
     assert "Rafinérie" in text
@@ -207,3 +211,36 @@ def test_the_command_line_saves_results_and_fails_on_bad_input(spark, inputs, ou
     assert main(["build_extract", inputs(NEGATIVE), "--out-dir", out_dir]) == 1
     assert "build_extract stopped: non_negative" in capsys.readouterr().err
     assert CommitFolder(spark, out_dir).commits() == []
+
+
+def test_the_manifest_reaches_the_source_notes_and_the_context(spark, inputs, out_dir):
+    credit = {"address": "https://example.org/gdp", "licence": "CC BY 4.0", "downloaded_on": "2026-07-01"}
+    data_dir = inputs({**SOUND, "source_manifest": [{"source": "gdp_2023.json", **credit}]})
+    build_source_notes(spark, data_dir, out_dir)
+    notes = json.loads(text_of(f"{published(spark, out_dir)}/source_notes"))
+    assert [source["licence"] for source in notes["sources"]] == ["CC BY 4.0", *[None] * 5]
+    assert "2021-2023" in notes["notes"]["baseline"] and "-1" in notes["notes"]["not_reported"]
+    build_context_document(spark, data_dir, out_dir)
+    attribution = json.loads(text_of(f"{published(spark, out_dir)}/context"))["attribution"]
+    assert (attribution["gdp_2023.json"], attribution["region_shapes"]) == (credit, dict.fromkeys(credit))
+
+
+def test_each_selection_has_its_own_report_until_it_is_deleted(spark, inputs, out_dir):
+    def build(selections):
+        build_selection_reports(spark, inputs({**SOUND, "saved_selections": selections}), out_dir, n_bars=1)
+        return {f.name: json.loads(text_of(f)) for f in Path(published(spark, out_dir), "reports").glob("selection=*")}
+
+    reports = build(SOUND["saved_selections"])
+    bars = [bar for bar in reports["selection=1"]["selection_breakdowns"] if bar["dimension"] == "region"]
+    assert [(bar["place"], bar["label"], bar["n_sites"]) for bar in bars] == [(1, "", 1), (None, None, 2)]
+    empty = reports["selection=3"]
+    assert (empty["filters"]["min_mt"], empty["as_of"], empty["selection_largest_sites"]) == (9.0, "2026-05-15", [])
+    assert list(build(SOUND["saved_selections"][:1])) == ["selection=1"]
+
+
+def test_tiles_hold_the_sites_that_they_draw(spark, inputs, out_dir):
+    build_map_tiles(spark, inputs({**SOUND, "installations": [*SOUND["installations"], installation("AA_4", 0, 86)]}), out_dir, 1)
+    folder = published(spark, out_dir)
+    drawn = spark.read.parquet(f"{folder}/tiles").select("zoom", "x", "y", "installation_id").collect()
+    assert sorted(map(tuple, drawn)) == [(0, 0, 0, "AA_2"), (1, 1, 0, "AA_1"), (1, 1, 0, "AA_2"), (1, 1, 0, "AA_3")]
+    assert json.loads(text_of(f"{folder}/coverage")) == {"n_sites": 4, "n_off_map": 1}
