@@ -54,7 +54,7 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     passes it has millions of digits, and planning stalls. A written table has its real size instead.
     """
     path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
