@@ -69,7 +69,7 @@ def nearest_within(
 
 
 def best_within(origins: DataFrame, targets: DataFrame, km: float, k: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """For each position of ``origins``, the ``k`` targets within ``km`` whose unique ``rank`` is least, and their ``km``.
+    """For each position of ``origins``, the ``k`` least (unique) ``rank`` of targets within ``km``, and how far.
 
     Every place or ball wholly within reach has a target as good as its best. So a ball is opened only if
     fewer than ``k`` of those come before its own best.

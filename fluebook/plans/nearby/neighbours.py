@@ -61,11 +61,12 @@ def largest_neighbours(sites: DataFrame, k: int = 5, km: float = NEIGHBOUR_KM) -
     Each position finds one more than that, so that every site there can leave itself out.
     """
     ranked = with_position(positioned(sites, ["installation_id", "installation_name", TONNES]), largest_first(), "rank")
-    best = best_within(ranked, ranked.where(EMITS), km, k + 1)
+    emitting = ranked.where(EMITS)
+    best = best_within(ranked, emitting, km, k + 1)
     lists = best.groupBy(*AXES).agg(F.expr("sort_array(collect_list(struct(rank, km))) AS best"))
     others = f"posexplode(slice(filter(best, other -> other.rank != rank), 1, {k})) AS (before, other)"
     listed = lookup_join(ranked, lists, AXES).selectExpr("installation_id", others).select("*", "other.*")
-    names = ranked.where(EMITS).selectExpr("rank", "installation_id AS neighbour_id", "installation_name AS name", TONNES)
+    names = emitting.selectExpr("rank", "installation_id AS neighbour_id", "installation_name AS name", TONNES)
     return lookup_join(listed, names, ["rank"]).selectExpr(
         "installation_id", "before + 1 AS place", "neighbour_id", "name", TONNES, "km"
     )

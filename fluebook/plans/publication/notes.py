@@ -42,8 +42,8 @@ def source_versions(register: DataFrame, yearly: DataFrame, shapes: DataFrame, s
         documents.selectExpr("file_name AS source", "0L AS n_records", "problem", *usable),
         document_values(documents).selectExpr("file_name AS source", "1L AS n_records"),
     ]
-    merged = {"title": "max(title)", "version": "max(version)", "n_records": "sum(n_records)", "problem": "max(problem)"}
-    return stacked(facts).groupBy("source").agg(*named(merged))
+    merges = {"title": F.max, "version": F.max, "n_records": F.sum, "problem": F.max}
+    return stacked(facts).groupBy("source").agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
 
 def build_source_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,8 @@ def sector_shares() -> Breakdown:
     }
     parts = {"pct_n": "n", "pct_mt": "tonnes"}
     shares = {name: rounded(percent(part, F.sum(part).over(Window.partitionBy())), 1) for name, part in parts.items()}
-    return Breakdown(figures, "sector", lambda rows: rows.withColumns(shares).drop("tonnes").sort(F.desc(_MT), "sector"))
+    order = [F.desc(_MT), "sector"]
+    return Breakdown(figures, "sector", lambda rows: rows.withColumns(shares).drop("tonnes").orderBy(order))
 
 
 def sector_extents(sites: DataFrame) -> DataFrame:

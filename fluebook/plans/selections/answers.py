@@ -123,7 +123,7 @@ def timelines(selections: DataFrame, member_sites: DataFrame) -> DataFrame:
 def phaseout_paths(
     selections: DataFrame, member_sites: DataFrame, covered: Sequence[str] = PHASEOUT_SECTORS
 ) -> DataFrame:
-    """Each selection's free allocation in every year of the phase-out, against today's emissions; zero if it is empty."""
+    """Each selection's free allocation, zero if it is empty, through the phase-out and against today's emissions."""
     allocated = f"allocated_{YEAR}_t"
     sums = exprs(
         f"sum({allocated}) AS {allocated}",

@@ -118,8 +118,12 @@ def _index(filters: DataFrame) -> DataFrame:
 def _short_filters(filters: DataFrame) -> DataFrame:
     """One row per selection. Its narrowest list and its ``long_lists`` are null, as joins apply them."""
     long_names = ", ".join(f"if({_is_long_sql(name)}, '{name}', null)" for name in _LISTS)
-    short = {name: F.expr(f"if(filed_by = {at} OR {_is_long_sql(name)}, null, {name})") for at, name in enumerate(_LISTS)}
-    return filters.withColumn("long_lists", F.expr(f"array_compact(array({long_names}))")).withColumns(short).drop("filed_by")
+    is_joined = {name: f"filed_by = {position} OR {_is_long_sql(name)}" for position, name in enumerate(_LISTS)}
+    return (
+        filters.withColumn("long_lists", F.expr(f"array_compact(array({long_names}))"))
+        .withColumns({name: F.expr(f"if({is_joined[name]}, null, {name})") for name in _LISTS})
+        .drop("filed_by")
+    )
 
 
 def _long_lists(filters: DataFrame) -> DataFrame:

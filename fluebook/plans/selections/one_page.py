@@ -62,9 +62,9 @@ def build_selection_reports(
     """
     columns = (*answers.KEY_FIGURE_COLUMNS, *answers.TIMELINE_COLUMNS, "installation_name", "as_of")
     selections, sites = load_selections(spark, data_dir, columns)
-    sites = materialize(sites)
+    sites, stat_files = materialize(sites), read_input(spark, data_dir, "stat_files")
     member_sites = materialize_as_table(members(selections, sites))
-    figures = materialize(answers.key_figures(selections, member_sites, sites, read_input(spark, data_dir, "stat_files")))
+    figures = materialize(answers.key_figures(selections, member_sites, sites, stat_files))
     compared = paired_figures(comparisons(selections), figures, member_sites).withColumnRenamed("b_selection_id", _ID)
     sections = {
         "selection_kpis": _Section(figures),

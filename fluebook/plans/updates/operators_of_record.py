@@ -29,7 +29,8 @@ def attributed_filings(filings: DataFrame, updates: DataFrame, register: DataFra
     )
     # Nulls sort first: the snapshot before all moments, and an update before the filings of its own moment.
     known = carried_forward(timeline, INSTALLATION_KEY, ["moment", "filing_id", "update_id"], "entry")
-    return known.where("filing_id IS NOT NULL").select("filing_id", *REPORT_KEY, "entry.*").fillna({"standing": "unknown"})
+    attributed = known.where("filing_id IS NOT NULL").select("filing_id", *REPORT_KEY, "entry.*")
+    return attributed.fillna({"standing": "unknown"})
 
 
 def filings_by_operator_of_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,9 @@ def build_provisional_year(spark: SparkSession, data_dir: str, out_dir: str | No
     store = ReportStore(spark, f"{out_dir}/loads")
     store.load(read_input(spark, data_dir, "report_files"))
     reports = measure(counting_reports(store))
-    matched = lookup_join(profiles, reports, INSTALLATION_KEY, "left").withColumnRenamed("verified_emissions", _NEW_TONNES)
-    sites = materialize(
-        matched.select(*INSTALLATION_KEY, "installation_id", "country", "sector", "closed", TONNES, _NEW_TONNES)
-    )
+    columns = ("installation_id", "country", "sector", "closed", TONNES, f"verified_emissions AS {_NEW_TONNES}")
+    matched = lookup_join(profiles, reports, INSTALLATION_KEY, "left")
+    sites = materialize(matched.selectExpr(*INSTALLATION_KEY, *columns))
     known = sites.select(INSTALLATION_KEY).distinct()
     tables = {
         "figures": provisional_figures(sites),

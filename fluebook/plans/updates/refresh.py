@@ -89,7 +89,8 @@ class StoredExtract:
         spark, first = register.sparkSession, extract_table(site_profiles(register, yearly))
         self.table = KeyedTable(spark, f"{path}/extract", first.schema, ["installation_id"])
         self._register, self._reports = StoredRegister(spark, f"{path}/register"), StoredReports(spark, path)
-        self._touched = BatchTable(spark, f"{path}/touched", register.select("installation_id", *INSTALLATION_KEY).schema)
+        names = register.select("installation_id", *INSTALLATION_KEY).schema
+        self._touched = BatchTable(spark, f"{path}/touched", names)
         self._register.table.start_from(register)
         self._reports.table.start_from(yearly)
         if self.table.is_new():

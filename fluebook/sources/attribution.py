@@ -22,4 +22,5 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def attributed(manifest: DataFrame, sources: Sequence[str]) -> DataFrame:
     """One row for each of the sources: its latest download in the manifest, or nulls. Nothing is invented."""
     listed = manifest.sparkSession.tvf.explode(F.lit(list(sources))).toDF("source")
-    return listed.join(latest_per_key(manifest, ["source"], ["downloaded_on"]), "source", "left").select(manifest.columns)
+    latest = latest_per_key(manifest, ["source"], ["downloaded_on"])
+    return listed.join(latest, "source", "left").select(manifest.columns)

@@ -100,7 +100,8 @@ class DailyFilings(StreamJob):
             "max_delay_s": F.max(whole_spans(F.col("delay"), timedelta(seconds=1))),
         }
         # A busy sender's rows are first thinned out to one per lane, so that they never meet in one task.
-        lane, key = f"pmod(xxhash64(filing_id), {self.lanes()}) AS lane", ["registry_code", "filed_on", "is_filing", "id"]
+        lane = f"pmod(xxhash64(filing_id), {self.lanes()}) AS lane"
+        key = ["registry_code", "filed_on", "is_filing", "id"]
         days = (
             dated.selectExpr("*", roles, lane)
             .dropDuplicates([*key, "lane"])

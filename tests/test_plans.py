@@ -70,7 +70,8 @@ def test_a_long_label_is_one_candidate_per_term_and_matches_at_its_end(spark):
 
 def test_what_a_selection_stores_is_linear_in_its_lists(spark, monkeypatch):
     lists = {"installation_ids": [f"AA_{n}" for n in range(20_000)], "holders": [f"H{2 * n}" for n in range(20_000)]}
-    selections = table(spark, "saved_selections", [{"selection_id": 1, **lists}, {"selection_id": 2, "holders": ["H3"]}])
+    saved = [{"selection_id": 1, **lists}, {"selection_id": 2, "holders": ["H3"]}]
+    selections = table(spark, "saved_selections", saved)
     register = [installation(f"AA_{n}", account_holder_name=f"H{n}") for n in (2, 3, 19_998, 20_000)]
     sites = site_profiles(table(spark, "installations", register), table(spark, "installation_years", []))
     stored = []

@@ -239,7 +239,8 @@ def test_each_selection_has_its_own_report_until_it_is_deleted(spark, inputs, ou
 
 
 def test_tiles_hold_the_sites_that_they_draw(spark, inputs, out_dir):
-    build_map_tiles(spark, inputs({**SOUND, "installations": [*SOUND["installations"], installation("AA_4", 0, 86)]}), out_dir, 1)
+    data_dir = inputs({**SOUND, "installations": [*SOUND["installations"], installation("AA_4", 0, 86)]})
+    build_map_tiles(spark, data_dir, out_dir, deepest=1)
     folder = published(spark, out_dir)
     drawn = spark.read.parquet(f"{folder}/tiles").select("zoom", "x", "y", "installation_id").collect()
     assert sorted(map(tuple, drawn)) == [(0, 0, 0, "AA_2"), (1, 1, 0, "AA_1"), (1, 1, 0, "AA_2"), (1, 1, 0, "AA_3")]

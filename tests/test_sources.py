@@ -92,13 +92,13 @@ def test_an_optional_file_that_is_missing_is_an_empty_table(spark, tmp_path):
     assert (rows.columns, rows.count()) == (["id", "n"], 0)
 
 
-@pytest.mark.parametrize(("n_items", "n_files"), [(0, 1), (9, 1), (25, 3)])
-def test_a_long_document_is_valid_json_however_it_is_split(spark, tmp_path, n_items, n_files):
+@pytest.mark.parametrize("n_items", [0, 9, 2_000_001])
+def test_a_long_document_is_one_valid_json_file_whatever_its_length(spark, tmp_path, n_items):
     head, items = frame(spark, [("É\n}", None)], "title string, blank int"), spark.range(n_items).repartition(3)
-    write_long_document(head, "items", items, "id", str(tmp_path / "out"), lines_per_file=10)
+    write_long_document(head, "items", items, "id", str(tmp_path / "out"))
     listed = [{"id": number} for number in range(n_items)]
-    assert json.loads(text_of(tmp_path / "out")) == {"title": "É\n}", "blank": None, "items": listed}
-    assert len(list((tmp_path / "out").glob("part-*"))) == n_files
+    (file,) = (tmp_path / "out").glob("part-*")
+    assert json.loads(file.read_bytes()) == {"title": "É\n}", "blank": None, "items": listed}
     head_again, items_again = read_long_document(spark, str(tmp_path / "out"), head.schema, items.schema)
     assert (head_again.collect(), items_again.count()) == (head.collect(), n_items)
 

@@ -121,7 +121,7 @@ def test_a_mended_file_supersedes_its_earlier_versions_and_a_stale_one_does_not(
 def test_successive_deliveries_refresh_the_extract_like_a_combined_one(spark, tmp_path):
     deliveries = [
         ([update(2, installation("AA_1", city="New"), 5)], [filing(1, "AA_2", 2025, 99, 0)]),
-        ([update(1, installation("AA_1", city="Late"), 4)], [filing(2, "AA_2", 2024, 7, 1), filing(3, "AA_1", 2025, 1, 1)]),
+        ([update(1, installation("AA_1"), 4)], [filing(2, "AA_2", 2024, 7, 1), filing(3, "AA_1", 2025, 1, 1)]),
     ]
     for number, (updates, filings) in enumerate(deliveries):
         data_dir = write_inputs(tmp_path / str(number), **SNAPSHOT, register_updates=updates, report_filings=filings)
@@ -134,7 +134,10 @@ def test_successive_deliveries_refresh_the_extract_like_a_combined_one(spark, tm
 
 def test_a_delivery_held_back_by_a_check_arrives_with_the_one_that_mends_it(spark, tmp_path):
     snapshot = {**SNAPSHOT, "installation_years": [report("AA_4", 2025, -9)]}
-    faulty = {"register_updates": [update(1, installation("AA_4"), 0)], "report_filings": [filing(1, "AA_0", 2025, 3, 0)]}
+    faulty = {
+        "register_updates": [update(1, installation("AA_4"), 0)],
+        "report_filings": [filing(1, "AA_0", 2025, 3, 0)],
+    }
     for name, feeds in (("faulty", faulty), ("mending", {"report_filings": [filing(2, "AA_4", 2025, 9, 1)]})):
         refreshed = refresh_extract(spark, write_inputs(tmp_path / name, **snapshot, **feeds), str(tmp_path))
     assert by_key(refreshed.where("em_2025_t > 0"), "installation_id", "em_2025_t") == {"AA_0": 3, "AA_4": 9}
@@ -162,7 +165,8 @@ def test_a_changed_snapshot_is_refused(spark, tmp_path, name):
 def test_provisional_figures_follow_deliveries_and_list_what_is_amiss(spark, tmp_path):
     def build(name, lines):
         file = report_file(f"{name}.csv", "\n".join([",".join(REQUIRED_HEADERS), *lines]))
-        figures = build_provisional_year(spark, write_inputs(tmp_path / name, **SNAPSHOT, report_files=[file]), str(tmp_path))
+        data_dir = write_inputs(tmp_path / name, **SNAPSHOT, report_files=[file])
+        figures = build_provisional_year(spark, data_dir, str(tmp_path))
         return tuple(figures.select("n_reported", "tonnes_2026", "n_missing").first())
 
     assert build("b", ["AA,0,2026,8,,", "AA,4,2026,8,,"]) == (1, 8, 3)
