@@ -38,6 +38,12 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
             yield int(values[start]), start, end
 
 
+def records(batch: pa.RecordBatch) -> list[dict]:
+    """The rows as dictionaries. Lists and maps of non-null values are converted in bulk; null ones are empty."""
+    names = batch.schema.names
+    return [dict(zip(names, row, strict=True)) for row in zip(*map(_values, batch.columns), strict=True)]
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | T.StructType
 ) -> DataFrame:
@@ -73,3 +79,15 @@ def map_texts(
 def extended(rows: DataFrame, more: str) -> T.StructType:
     """The schema of a table, followed by more columns."""
     return T.StructType([*rows.schema, *T.StructType.fromDDL(more)])
+
+
+def _values(column: pa.Array) -> list:
+    if not pa.types.is_list(column.type) and not pa.types.is_map(column.type):
+        return column.to_pylist()
+    offsets = column.offsets.to_numpy()
+    items, ranges = column.values[offsets[0] : offsets[-1]], pairwise((offsets - offsets[0]).tolist())
+    if pa.types.is_map(column.type):
+        entries = list(zip(*[part.to_numpy(zero_copy_only=False).tolist() for part in items.flatten()], strict=True))
+        return [dict(entries[start:end]) for start, end in ranges]
+    elements = items.to_numpy(zero_copy_only=False).tolist()
+    return [elements[start:end] for start, end in ranges]

@@ -25,7 +25,8 @@ _UNREAD = {"button", "select", "svg", "template", "object", "video", "audio", "c
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _TRAITS = {"article": ARTICLE, "main": MAIN, "h1": HEADLINE, "p": PARAGRAPH}
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
 # Words by which classes, ids and roles name the parts of a page that are not its article.
 _ADVERT_WORDS = set("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
@@ -36,8 +37,12 @@ _CHROME_WORDS = _ADVERT_WORDS | set(
 )
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|!--.*?(?:(?<=--)>|\Z)|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""<(?:
+        (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+ )*+) >?  # a tag with its attributes
+        | !-- .*? (?:(?<=--)>|\Z)                                                     # a comment
+        | [!?/] [^>]*+ >?                                                             # a declaration
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}

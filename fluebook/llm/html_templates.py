@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fluebook.llm.batches import extended, map_batches, map_texts
+from fluebook.llm.batches import extended, map_batches, map_texts, records
 from fluebook.llm.html_outline import TEXT, PageParser
 from fluebook.llm.html_votes import nest_classes, read_blocks
 from fluebook.llm.words import scramble
@@ -59,8 +59,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_RULES) ->
     templates = deduce_templates(outlines, rules).select("host", "constant", "boilerplate", "slots")
 
     def extract(page: dict) -> Iterator[tuple]:
-        boilerplate, slots = set(page["boilerplate"] or ()), dict(page["slots"] or ())
-        blocks = zip(read_blocks(page, set(page["constant"] or ())), page["texts"], strict=True)
+        boilerplate, slots = set(page["boilerplate"]), page["slots"]
+        blocks = zip(read_blocks(page, set(page["constant"])), page["texts"], strict=True)
         kept = [text for (token, slot, _, vote), text in blocks if token not in boilerplate and slots.get(slot, vote)]
         yield page["page_id"], page["url"], "\n\n".join(kept)
 
@@ -69,14 +69,16 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_RULES) ->
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Parse every page once, and store its ``page_id``, ``url``, ``host`` and tokens."""
+    """Parse each page once, storing its ``page_id``, ``url``, ``host`` and tokens, their ``digest`` and a ``number``."""
 
     def outline(htmls: pa.Array) -> Iterable:
         return zip(*map(PageParser().outline, htmls.to_pylist()), strict=True)
 
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     hosted = pages.select("page_id", "url", host.alias("host"), "html")
-    return materialize_as_table(map_texts(hosted, outline, _OUTLINE, ("page_id", "url", "host"), "html"))
+    outlines = map_texts(hosted, outline, _OUTLINE, ("page_id", "url", "host"), "html")
+    identity = {"digest": F.xxhash64("host", *_TOKEN_COLUMNS), "number": F.monotonically_increasing_id()}
+    return materialize_as_table(outlines.withColumns(identity))
 
 
 def deduce_templates(outlines: DataFrame, rules: TemplateRules = DEFAULT_RULES) -> DataFrame:
@@ -86,18 +88,20 @@ def deduce_templates(outlines: DataFrame, rules: TemplateRules = DEFAULT_RULES)
     tokens, ``boilerplate`` those that are dropped wherever they stand, and ``slots`` tells for the slots on which
     two thirds of the pages agree whether they hold the article.
     """
-    evidence = outlines.where("host IS NOT NULL").select("host", *_TOKEN_COLUMNS)
-    evidence = materialize_as_table(evidence.distinct())
+    copied = outlines.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n")).where("n > 1")
+    evidence = lookup_join(outlines.where("host IS NOT NULL"), copied, ["digest"], "left")
+    evidence = evidence.where("nvl(number = first, true)").select("host", "digest", *_TOKEN_COLUMNS)
     classes = _valid_classes(evidence, _equivalence_classes(evidence, rules))
     votes = _slot_votes(evidence, classes)
 
     is_sure = F.col("n_pages") >= rules.min_pages_in_article
     is_decided = F.expr(f"n_votes >= {rules.min_pages} AND 3 * least(n_for, n_votes - n_for) <= n_votes")
+    decisions = _listed(is_decided & F.isnotnull("slot"), F.expr("struct(slot, 2 * n_for > n_votes)"))
     hosts = stacked([classes, votes]).groupBy("host").agg(
         _listed(F.isnotnull("class_id"), F.struct("class_id", "parent", "n_pages", "members")).alias("classes"),
         F.flatten(F.collect_list("texts")).alias("constant"),
         F.flatten(_listed(is_sure, F.col("texts"))).alias("boilerplate"),
-        F.map_from_entries(_listed(is_decided & F.isnotnull("slot"), F.expr("struct(slot, 2 * n_for > n_votes)"))).alias("slots"),
+        F.map_from_entries(decisions).alias("slots"),
         F.expr("sum(own_chars) > sum(constant_chars)").alias("is_varied"),
     )
     return hosts.where("is_varied").drop("is_varied")
@@ -112,12 +116,14 @@ def _equivalence_classes(evidence: DataFrame, rules: TemplateRules) -> DataFrame
             tokens = pa.table({"row": pages, "token": batch["tokens"].flatten(), "is_text": is_text})
             counted = tokens.group_by(tokens.column_names, use_threads=False).aggregate([([], "count_all")])
             rows, token, is_text, counts = (column.to_numpy() for column in counted.columns)
-            terms = scramble((batch["page"].to_numpy()[rows] + counts).view(np.uint64)).view(np.int64)
+            terms = scramble((batch["digest"].to_numpy()[rows] + counts).view(np.uint64)).view(np.int64)
             yield [batch["host"].take(rows), token, is_text, terms]
 
-    pages = evidence.select("host", F.xxhash64(*_TOKEN_COLUMNS).alias("page"), "tokens", "bits")
+    pages = evidence.select("host", "digest", "tokens", "bits")
     terms = map_batches(pages, sketch, "host string, token long, is_text boolean, term long")
-    vectors = terms.groupBy("host", "token", "is_text").agg(F.bit_xor("term").alias("class_id"), F.count("*").alias("n_pages"))
+    vectors = terms.groupBy("host", "token", "is_text").agg(
+        F.bit_xor("term").alias("class_id"), F.count("*").alias("n_pages")
+    )
     sized = lookup_join(vectors.where(F.col("n_pages") >= rules.min_pages), evidence.groupBy("host").count(), ["host"])
     frequent = sized.where(F.col("n_pages") >= rules.min_share * F.col("count"))
     classes = frequent.groupBy("host", "class_id", "n_pages").agg(
@@ -130,7 +136,7 @@ def _valid_classes(evidence: DataFrame, classes: DataFrame) -> DataFrame:
     """The classes that every page finds nested and in one order, with the ``parent`` that most often encloses them."""
 
     def check(page: dict) -> Iterator[tuple]:
-        for class_id, found in nest_classes(page["tokens"], dict(page["class_of"]), set(page["constant"])).items():
+        for class_id, found in nest_classes(page["tokens"], page["class_of"], set(page["constant"])).items():
             yield page["host"], class_id, found and hash(found[0]), found and found[1]
 
     pages = lookup_join(evidence.select("host", "tokens"), _per_host(classes), ["host"])
@@ -146,7 +152,7 @@ def _slot_votes(evidence: DataFrame, classes: DataFrame) -> DataFrame:
     """For each slot, the pages that fill it and those that nominate it, with the characters that they nominate."""
 
     def vote(page: dict) -> Iterator[tuple]:
-        members, constant, slots = dict(page["class_of"]), set(page["constant"]), {}
+        members, constant, slots = page["class_of"], set(page["constant"]), {}
         for token, slot, n_chars, is_nominated in read_blocks(page, constant):
             slots.setdefault(slot if slot in members else None, [0, 0])[token in constant] += n_chars * is_nominated
         yield from ((page["host"], slot, *chars) for slot, chars in slots.items())
@@ -176,7 +182,7 @@ def _map_pages(pages: DataFrame, function: Callable[[dict], Iterable[tuple]], sc
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
         for batch in batches:
             for start in range(0, len(batch), _PAGES_PER_STEP):
-                if rows := [row for page in batch.slice(start, _PAGES_PER_STEP).to_pylist() for row in function(page)]:
+                if rows := [row for page in records(batch.slice(start, _PAGES_PER_STEP)) for row in function(page)]:
                     yield zip(*rows, strict=True)
 
     return map_batches(pages, apply, schema)

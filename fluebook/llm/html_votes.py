@@ -61,7 +61,8 @@ def read_blocks(page: Mapping[str, list], constant: Container[int]) -> list[tupl
     lists of links. Text that is ``constant`` across the host, or is a link, is not the page's own.
     """
     blocks, weights, elements, unfinished = [], [], [], [_Element(0, 0, 0)]
-    for token, bits, n_chars, n_linked in zip(page["tokens"], page["bits"], page["n_chars"], page["n_linked"], strict=True):
+    tokens = zip(page["tokens"], page["bits"], page["n_chars"], page["n_linked"], strict=True)
+    for token, bits, n_chars, n_linked in tokens:
         element = unfinished[-1]
         if bits & TEXT:
             blocks.append((token, element.role, n_chars))
@@ -80,17 +81,19 @@ def read_blocks(page: Mapping[str, list], constant: Container[int]) -> list[tupl
 
     root, readable = elements[-1], [True] * len(blocks)
     for element in _chrome(root, root.n_chars - root.n_linked, False):
-        weights[element.first : element.end] = readable[element.first : element.end] = [False] * (element.end - element.first)
+        for block in range(element.first, element.end):
+            weights[block], readable[block] = 0, False
     chosen = _article(root, elements, weights, readable)
     return [(*block, readable[number] and number in chosen) for number, block in enumerate(blocks)]
 
 
 def _chrome(parent: _Element, page_chars: int, in_article: bool) -> list[_Element]:
-    """The outermost elements that are not for reading. A name such as ``has-sidebar`` on the page's wrapper is no sign."""
+    """The outermost elements that are not for reading. A wrapper of the article is none, whatever its name."""
     found = []
     for element in parent.children:
         if element.bits & CHROME or element.children:
-            is_headed = element.inner & HEADLINE and (in_article or 2 * (element.n_chars - element.n_linked) > page_chars)
+            is_most = 2 * (element.n_chars - element.n_linked) > page_chars
+            is_headed = element.inner & HEADLINE and (in_article or is_most)
             is_menu = element.end - element.first > 1 and element.n_linked > 0.8 * element.n_chars
             is_menu = is_menu and not element.inner & (ARTICLE | PARAGRAPH)
             if (element.bits & CHROME or is_menu) and not (is_headed or element.inner & MAIN):
@@ -124,5 +127,5 @@ def _article(root: _Element, elements: list[_Element], weights: list[int], reada
             break
         region = heaviest
 
-    headlines = [element for element in elements if element.bits & HEADLINE and element.first < region.end and is_read(element)]
+    headlines = [found for found in elements if found.bits & HEADLINE and found.first < region.end and is_read(found)]
     return {block for element in (region, *headlines[-1:]) for block in range(element.first, element.end)}

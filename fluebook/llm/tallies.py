@@ -45,7 +45,7 @@ def count_texts(docs: DataFrame, count: Callable[[pa.Array], Tally], n_shards: i
 
 
 def finish_shards(rows: DataFrame, n_shards: int, finish: Callable[[int, Tally], Iterable[list]]) -> DataFrame:
-    """Add up each shard's blocks in a task, for ``finish`` to turn into a :func:`receipt` and further :func:`blocks`."""
+    """Add up each shard in a task, for ``finish`` to turn into a :func:`receipt` and further :func:`blocks`."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         received: dict[int, list[bytes]] = {}

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.llm.batches import SLICE_BYTES, extended, map_batches, slices, whole_text
+from fluebook.llm.batches import SLICE_BYTES, extended, map_batches, records, slices, whole_text
 from fluebook.llm.token_tree import SEGMENT_CHARS, Segmenter, Tokenizer, TokenTree
 from fluebook.operators.joins import lookup_join, stacked
 
@@ -38,14 +38,18 @@ def build_trees(docs: DataFrame, tokenizer: Tokenizer, segment_chars: int = SEGM
     return map_batches(texts, build, extended(docs.select("doc_id"), _TREES))
 
 
-def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: Tokenizer, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
+def apply_edits(
+    trees: DataFrame, edits: DataFrame, tokenizer: Tokenizer, segment_chars: int = SEGMENT_CHARS
+) -> DataFrame:
     """All rows of stored ``trees`` after the edits: those of :func:`edited_trees`, and the others as they were."""
     untouched = lookup_join(_tree_columns(trees), edits.select("doc_id").distinct(), ["doc_id"], "left_anti")
     unchanged = untouched.selectExpr("*", "n_tokens AS n_tokens_before", "0L AS n_edits", "0L AS n_chars_encoded")
     return edited_trees(trees, edits, tokenizer, segment_chars).unionByName(unchanged)
 
 
-def edited_trees(trees: DataFrame, edits: DataFrame, tokenizer: Tokenizer, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
+def edited_trees(
+    trees: DataFrame, edits: DataFrame, tokenizer: Tokenizer, segment_chars: int = SEGMENT_CHARS
+) -> DataFrame:
     """The trees that have edits, updated, with ``n_tokens_before``, ``n_edits`` and ``n_chars_encoded``.
 
     An edit ``(doc_id, turn, start, n_deleted, inserted)`` counts code points in the text as the earlier
@@ -62,8 +66,8 @@ def edited_trees(trees: DataFrame, edits: DataFrame, tokenizer: Tokenizer, segme
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
         segmenter = Segmenter(tokenizer, segment_chars)
-        records, done, size = (record for piece in slices(batches) for record in piece.to_pylist()), [], 0
-        for doc_id, history in groupby(records, itemgetter("doc_id")):
+        stream, done, size = (record for piece in slices(batches) for record in records(piece)), [], 0
+        for doc_id, history in groupby(stream, itemgetter("doc_id")):
             for result in _replayed(history, segmenter):
                 done.append((doc_id, *result))
                 size += len(result[0]) + len(result)

@@ -70,7 +70,8 @@ class Segmenter:
             # A short rest stays with its segment, so that a small insertion needs no new leaf.
             end = cut.start() if cut and 2 * (len(text) - cut.start()) > self._segment_chars else len(text)
             chars.append(end - start)
-            tokens.append(sum(map(self._counts.__getitem__, self._pre_token.findall(text[start:end], concurrent=False))))
+            pre_tokens = self._pre_token.findall(text[start:end], concurrent=False)
+            tokens.append(sum(map(self._counts.__getitem__, pre_tokens)))
             start = end
         return chars, tokens
 
@@ -126,7 +127,7 @@ def _summed(leaves: list[int]) -> list[int]:
 
 
 def _spliced(sums: list[int], first: int, last: int, leaves: list[int]) -> list[int]:
-    """Replace the leaves ``first`` to ``last`` and update their ancestors. If they do not fit, add all leaves up anew."""
+    """Replace the leaves ``first`` to ``last`` and update their ancestors. Too many make a larger tree."""
     n_spare = last + 1 - first - len(leaves)
     if n_spare < 0:
         # Characters and tokens are zero in the same leaves, so both trees lose the same ones.

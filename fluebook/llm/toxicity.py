@@ -116,7 +116,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
         chances, worst = sigmoid(logits), np.zeros(len(texts))
         np.maximum.at(worst, owners, chances)
         chosen = np.flatnonzero((scores[owners] >= threshold) & (chances >= np.minimum(worst[owners], threshold)))
-        found = pa.StructArray.from_arrays([*sentences.character_spans(chosen), chances[chosen]], ["start", "end", "score"])
+        starts, ends = sentences.character_spans(chosen)
+        found = pa.StructArray.from_arrays([starts, ends, chances[chosen]], ["start", "end", "score"])
         offending = pa.ListArray.from_arrays(np.searchsorted(owners[chosen], np.arange(len(texts) + 1)), found)
         return [scores, np.bincount(owners, minlength=len(texts)), offending]
 

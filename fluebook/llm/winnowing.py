@@ -45,7 +45,8 @@ def benchmark_overlap(
     items = measure(_item_fingerprints(benchmark, span_words, gram_words))
     scanned = materialize_as_table(_scan(docs, items, gram_words))
     hits = lookup_join(scanned.where("fingerprint IS NOT NULL"), items, ["fingerprint"])
-    grown = hits.withColumns({"start": F.col("position") - _agreed("before"), "end": F.col("position") + _agreed("onward")})
+    position = F.col("position")
+    grown = hits.withColumns({"start": position - _agreed("before"), "end": position + _agreed("onward")})
     found = (
         grown.where("`end` - start >= span")
         .groupBy("doc")

@@ -36,7 +36,8 @@ def test_held_out_labels_are_predicted_and_never_read(
     assert np.mean([found[doc_id][2] == truth[doc_id] for doc_id in truth if found[doc_id][0]]) >= accuracy
 
     flipped = f"if(crc32(string(doc_id)) % {n_folds} = {held_fold}, 1 - {label}, {label})"
-    labels.selectExpr("doc_id", f"{flipped} AS toxic", f"{flipped} AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    falsified = labels.selectExpr("doc_id", f"{flipped} AS toxic", f"{flipped} AS quality")
+    falsified.write.parquet(f"{tmp_path}/labels.parquet")
     spark.read.parquet(f"{medium_data}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
     again = by_key(job(spark, str(tmp_path)), "doc_id", "score")
     assert again == pytest.approx({doc_id: row[1] for doc_id, row in found.items()}, abs=1e-5)
@@ -44,9 +45,11 @@ def test_held_out_labels_are_predicted_and_never_read(
 
 def test_document_labels_suffice_to_locate_the_offending_sentence(spark):
     texts = [f"{prose(n, 60)}. {'You blockhead! ' * (n % 4 == 0)}{prose(n + 500, 60)}" for n in range(120)]
-    model = train_toxicity(documents(spark, texts), labelled(spark, "toxic", ((n, int(n % 4 == 0)) for n in range(120))))
+    labels = labelled(spark, "toxic", ((n, int(n % 4 == 0)) for n in range(120)))
+    model = train_toxicity(documents(spark, texts), labels)
     long_text = f"é 🙂 {prose(1000, 20_000)}\nAh, you BLOCKHEAD! Fine."
-    found = by_key(score_toxicity(documents(spark, ["é", long_text, prose(1000, 20_000), None]), model), "doc_id", "score", "offending")
+    unseen = documents(spark, ["é", long_text, prose(1000, 20_000), None])
+    found = by_key(score_toxicity(unseen, model), "doc_id", "score", "offending")
     assert [long_text[start:end] for start, end, _ in found[1][1]] == ["Ah, you BLOCKHEAD"]
     assert found[1][0] > 0.9 and found[2][0] < 0.5
     assert found[2][1] == [] and found[3] == (0.0, [])
@@ -54,7 +57,8 @@ def test_document_labels_suffice_to_locate_the_offending_sentence(spark):
 
 def test_sentences_combine_by_a_noisy_or(spark):
     texts = ["dolt", "fine"] * 30
-    model = train_toxicity(documents(spark, texts), labelled(spark, "toxic", ((n, int(n % 2 == 0 and n % 3 > 0)) for n in range(60))))
+    labels = labelled(spark, "toxic", ((n, int(n % 2 == 0 and n % 3 > 0)) for n in range(60)))
+    model = train_toxicity(documents(spark, texts), labels)
     scores = by_key(score_toxicity(documents(spark, ["dolt", "fine", "dolt. fine?\ndolt"]), model), "doc_id", "score")
     assert scores[0] == pytest.approx(2 / 3, abs=0.05)
     assert 1 - scores[2] == pytest.approx((1 - scores[0]) ** 2 * (1 - scores[1]))
@@ -84,7 +88,8 @@ def test_gradients_equal_finite_differences():
 
 
 def test_the_sample_keeps_to_its_bounds_with_whole_texts(spark):
-    docs, labels = documents(spark, ["x" * 10] * 50 + ["y" * 999]), labelled(spark, "toxic", ((n, 1) for n in range(900)))
+    docs = documents(spark, ["x" * 10] * 50 + ["y" * 999])
+    labels = labelled(spark, "toxic", ((n, 1) for n in range(900)))
     assert len(labelled_sample(docs, labels, "toxic", SampleBound(max_rows=7))) == 7
     assert labelled_sample(docs, labels, "toxic", SampleBound(max_bytes=45))["text"].to_pylist() == ["x" * 10] * 4
 

@@ -70,7 +70,7 @@ def test_weak_parts_count_only_with_a_complement_in_their_scope(spark):
         f"{ACCESS}\n \n{RANDOM}": [],
         "[one]\nuser=ann\n[two]\npwd=abc\n": [],
         f"10.0.0.1:22 {HEX}": [("endpoint", "10.0.0.1:22")],
-        "sql://ann:x!y@db.example.com:5432/a": [("identifier", "ann"), ("secret", "x!y"), ("endpoint", "db.example.com:5432")],
+        "sql://ann:x!y@db.test:5432/a": [("identifier", "ann"), ("secret", "x!y"), ("endpoint", "db.test:5432")],
     }
     assert linked_values(spark, list(cases)) == list(cases.values())
 

@@ -79,11 +79,15 @@ def test_markup_on_pages_without_a_host(spark):
         None: "",
         "": "",
         "just  text &amp;amp; 1 < 2 &#x1F642;&#" + "9" * 5000 + ";": "just text &amp; 1 < 2 🙂�",
-        "<title>T</title><P TITLE='a>b'>un<b>bro</b>ken<br>line<!-- <p>no --><script>'</p>'</script><p>\n two ": "unbroken line\n\ntwo",
-        "<header><h1>Site</h1></header><div class='cookie-bar'>Accept</div><main><article><header><h1>Head</h1></header>"
+        "<title>T</title><P TITLE='a>b'>un<b>bro</b>ken<br>line"
+        "<!-- <p>no --><script>'</p>'</script><p>\n two ": "unbroken line\n\ntwo",
+        "<header><h1>Site</h1></header><div class='cookie-bar'>Accept</div>"
+        "<main><article><header><h1>Head</h1></header>"
         "<p>One <span hidden>x</span><a href=/a>link</a></p><div class=ad>Buy</div><ul><li>a<li>b</ul><form>Mail</form>"
-        "<div id=comments><article><p>First! And more besides.</p></article></div></article></main><aside>See</aside>": "Head\n\nOne link\n\na\n\nb",
-        "<div class='page has-sidebar'><h1>Head</h1><p>The text.</p><div class=sidebar>More</div></div>": "Head\n\nThe text.",
+        "<div id=comments><article><p>First! And more besides.</p></article></div>"
+        "</article></main><aside>See</aside>": "Head\n\nOne link\n\na\n\nb",
+        "<div class='page has-sidebar'><h1>Head</h1><p>The text.</p>"
+        "<div class=sidebar>More</div></div>": "Head\n\nThe text.",
         "<div><a href=/>Home</a> <a href=/b>News</a></div><p>Body <button>Like</p><p>cut <a href='": "Body\n\ncut",
         "<div>" * 20_000 + "deep" + "</span></li>" * 2_000: "deep",
         "<p>x" * 30_000 + "<a b='" * 30_000: "\n\n".join("x" * 30_000),

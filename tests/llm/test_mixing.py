@@ -51,7 +51,10 @@ def test_contradictory_targets_are_reported(spark, caplog):
 
 def test_the_draw_reaches_the_targets_and_does_not_depend_on_partitions(spark):
     docs = spark.range(60_000).selectExpr(
-        "id AS doc_id", "if(id % 3 = 0, 'hot', string(id % 7)) AS source", "if(id % 5 = 0, 'x', 'y') AS lang", "id % 90 AS n_tokens"
+        "id AS doc_id",
+        "if(id % 3 = 0, 'hot', string(id % 7)) AS source",
+        "if(id % 5 = 0, 'x', 'y') AS lang",
+        "id % 90 AS n_tokens",
     )
     mixture = fit_mixture(docs, [Margin("source", exponent=0), Margin("lang", {"x": 2, "y": 3})], 0.4)
     drawn = draw_mixture(docs, mixture).where("drawn")
@@ -62,7 +65,8 @@ def test_the_draw_reaches_the_targets_and_does_not_depend_on_partitions(spark):
 
 def test_the_job_calibrates_the_sample_to_tempered_margins(spark, medium_data):
     result = source_mixture(spark, medium_data)
-    assert result.selectExpr("count(*)", "sum(probability * n_tokens) / sum(n_tokens)").first() == pytest.approx((1000, 0.5))
+    totals = result.selectExpr("count(*)", "sum(probability * n_tokens) / sum(n_tokens)").first()
+    assert totals == pytest.approx((1000, 0.5))
     for margin in MARGINS[:2]:
         wanted = shares(result, margin.column, f"pow(sum(n_tokens), {margin.exponent})")
         assert shares(result, margin.column, "sum(probability * n_tokens)") == pytest.approx(wanted, abs=1e-5)

@@ -32,7 +32,7 @@ def test_the_job_measures_exactly_and_agrees_with_the_labels(spark, medium_data)
     texts = sample_texts(spark, medium_data)
     assert by_key(verdicts, "doc_id", *MEASURED) == {doc_id: plain_measures(text) for doc_id, text in texts.items()}
     labelled = verdicts.where("NOT base_failed").join(spark.read.parquet(f"{medium_data}/labels.parquet"), "doc_id")
-    kept = by_key(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept"), "quality", "avg(kept)")
+    kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99
     assert kept[0] < 0.1
 
@@ -53,7 +53,8 @@ def test_perplexity_is_that_of_the_textbook_model_of_the_prose(spark):
     texts = [*clean, clean[0].upper(), clean[1].replace(" ", " | "), "é 🙂", ""]
     model = PlainModel([text.encode() for text in clean], 5, 257)
     expected = [10 ** (-model.score(text.encode()) / (len(text.encode()) + 1)) for text in texts]
-    assert by_key(judge_quality(documents(spark, texts)), "doc_id", "perplexity") == pytest.approx(dict(enumerate(expected)))
+    found = by_key(judge_quality(documents(spark, texts)), "doc_id", "perplexity")
+    assert found == pytest.approx(dict(enumerate(expected)))
 
 
 def test_each_language_has_its_own_upper_and_lower_limit(spark):

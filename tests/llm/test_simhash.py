@@ -49,7 +49,8 @@ def test_odd_texts_and_near_copies_equal_brute_force(spark, as_if_huge):
     texts = [*ODD_TEXTS, original, original.upper(), f"{original} more", original.replace(" ", "\t "), prose(2, 900)]
     docs = with_clashing_columns(documents(spark, texts), "fingerprint", "component", "component_id")
     found = by_key(near_duplicate_groups(docs), "doc_id", "fingerprint", "component_id")
-    assert {key: (value % 2**64, least) for key, (value, least) in found.items()} == plain_groups(dict(enumerate(texts)))
+    unsigned = {doc_id: (value % 2**64, least) for doc_id, (value, least) in found.items()}
+    assert unsigned == plain_groups(dict(enumerate(texts)))
     assert [found[doc_id][1] for doc_id in (1, 2, 12, 13, 14, 15)] == [0, 0, 11, 11, 11, 15]
 
 

@@ -21,7 +21,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def count(tokenizer):
-    encoding = tiktoken.Encoding("plain", pat_str=tokenizer.pre_token, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("", pat_str=tokenizer.pre_token, mergeable_ranks=tokenizer.ranks, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 
@@ -63,7 +63,8 @@ def test_odd_edits_repeated_rows_and_empty_tables(spark, tokenizer, count, as_if
     rows = [(1, 5, 99, 9, "b"), (1, 5, 99, 9, "a"), (1, None, -4, 1, None), *[(2, 1, None, None, "é")] * 2]
     edits = with_clashing_columns(spark.createDataFrame([*rows, (None, 1, 0, 1, ""), (9, 1, 0, 1, "")], EDITS), "text")
     found = apply_edits(with_clashing_columns(trees, "turn"), edits, tokenizer).collect()
-    assert sorted((row.text, row.n_edits) for row in found) == [("bcab", 3), ("bcab", 3), ("no id", 0), ("yzab", 3), ("éé", 2)]
+    expected = [("bcab", 3), ("bcab", 3), ("no id", 0), ("yzab", 3), ("éé", 2)]
+    assert sorted((row.text, row.n_edits) for row in found) == expected
     assert all(row.n_tokens == count(row.text) for row in found)
     assert apply_edits(trees, edits.limit(0), tokenizer).count() == 5
     assert apply_edits(build_trees(documents(spark, []), tokenizer), edits, tokenizer).count() == 0

@@ -41,10 +41,10 @@ def benchmark(spark, items):
 
 def test_the_job_equals_brute_force_on_the_sample(spark, medium_data):
     items = spark.read.parquet(f"{medium_data}/benchmark.parquet").collect()
-    expected = {
-        doc_id: (n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), n_hit > 0)
-        for doc_id, (n_words, n_hit, ids) in plain_overlap(sample_texts(spark, medium_data), items).items()
-    }
+    expected = {}
+    for doc_id, (n_words, n_hit, ids) in plain_overlap(sample_texts(spark, medium_data), items).items():
+        digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+        expected[doc_id] = (n_words, n_hit, len(ids), digest, n_hit > 0)
     found = benchmark_contamination(spark, medium_data)
     assert by_key(found, *found.columns) == expected
     assert any(row[-1] for row in expected.values())
