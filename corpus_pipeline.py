@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes Parquet to a new folder under ``out_dir``, which the next reads."""
+    """Apply the stages to ``documents``. Each writes a new Parquet folder under ``out_dir``, which the next reads."""
     folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
