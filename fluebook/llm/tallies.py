@@ -71,7 +71,7 @@ def blocks(tally: Tally, n_shards: int) -> list:
 
 
 def receipt(shard: int, file: str, totals: Iterable[int]) -> list:
-    """The row that reports a stored shard. It passes through later rounds unchanged."""
+    """The row that reports a stored shard. It passes through later shuffles unchanged."""
     return [[shard], [None], [file], [[int(total) for total in totals]]]
 
 

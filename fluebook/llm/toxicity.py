@@ -25,8 +25,11 @@ _STOPS = byte_class(rb"[.!?]")
 _CONTINUATIONS = byte_class(rb"[\x80-\xBF]")
 
 # A feature is fitted if the log likelihood ratio for its being more common in toxic texts reaches this.
-_MIN_EVIDENCE = 4.0
-_L1_PENALTY = 0.2
+_MIN_EVIDENCE = 2.0
+# A feature's L1 penalty is this, divided by the square of its evidence.
+_L1_PENALTY = 8.0
+# From zero, a weight has too little gradient to compete with the bias, which would then blame mere length.
+_FIRST_WEIGHT, _FIRST_BIAS = 3.0, -8.0
 _N_STEPS = 300
 _LEARNING_RATE = 0.3
 
@@ -86,7 +89,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFA
     """
     sample = labelled_sample(docs, labels, "toxic", bound)
     pieces, toxic = list(slices(sample.to_batches())), sample["label"].to_numpy() > 0
-    features = _telling_features(pieces, toxic)
+    evidence = _telling_features(pieces, toxic)
+    features, penalties = evidence.index.to_numpy(np.uint64), _L1_PENALTY / evidence.to_numpy() ** 2
 
     none = np.empty(0, np.int64)
     parts, n_sentences, n_texts = [(none, none, none)], 0, 0
@@ -96,7 +100,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = DEFA
         parts.append((columns, places + n_sentences, sentences.owners + n_texts))
         n_sentences, n_texts = n_sentences + len(sentences.owners), n_texts + len(piece)
     columns, places, owners = map(np.concatenate, zip(*parts, strict=True))
-    return ToxicityModel(features, *_fit(columns, places, owners, toxic, len(features)))
+    return ToxicityModel(features, *_fit(columns, places, owners, toxic, penalties))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -133,10 +137,10 @@ def _occurrences(sentences: Sentences, features: np.ndarray) -> tuple[np.ndarray
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _telling_features(pieces: list[pa.RecordBatch], toxic: np.ndarray) -> np.ndarray:
-    """The features that lean most to toxic texts, allowing for long texts holding more features of any kind."""
+def _telling_features(pieces: list[pa.RecordBatch], toxic: np.ndarray) -> pd.Series:
+    """The evidence for the features that lean most to toxic texts, allowing for long texts holding more of any kind."""
     if not toxic.any():
-        return np.empty(0, np.uint64)
+        return pd.Series(dtype=float)
     counted = []
     for piece in pieces:
         sentences = split_sentences(piece["text"])
@@ -149,16 +153,16 @@ def _telling_features(pieces: list[pa.RecordBatch], toxic: np.ndarray) -> np.nda
     usual = (hits.sum() + 0.5) / (n_texts.sum() + 1)
     share = (hits / n_texts).clip(1e-9, 1 - 1e-9)
     evidence = hits * np.log(share / usual) + (n_texts - hits) * np.log((1 - share) / (1 - usual))
-    return evidence[(share > usual) & (evidence >= _MIN_EVIDENCE)].nlargest(MAX_FEATURES).index.to_numpy()
+    return evidence[(share > usual) & (evidence >= _MIN_EVIDENCE)].nlargest(MAX_FEATURES)
 
 
 def _fit(
-    columns: np.ndarray, places: np.ndarray, owners: np.ndarray, toxic: np.ndarray, n_features: int
+    columns: np.ndarray, places: np.ndarray, owners: np.ndarray, toxic: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Minimise the documents' cross-entropy plus an L1 penalty. Sentences without features are only counted."""
     marked, places = np.unique(places, return_inverse=True)
     n_plain, owners = np.bincount(np.delete(owners, marked), minlength=len(toxic)), owners[marked]
-    weights, bias = np.zeros(n_features), np.array([-8.0])
+    weights, bias = np.full(len(penalties), _FIRST_WEIGHT), np.array([_FIRST_BIAS])
     optimiser = Adam({"weights": weights, "bias": bias})
     for step in range(_N_STEPS):
         logits = bias + np.bincount(places, weights[columns], len(owners))
@@ -167,7 +171,7 @@ def _fit(
         by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1.0)
         by_logit = by_hazard[owners] * sigmoid(logits)
         gradients = {
-            "weights": np.bincount(columns, by_logit[places], n_features) + _L1_PENALTY,
+            "weights": np.bincount(columns, by_logit[places], len(weights)) + penalties,
             "bias": by_logit.sum() + (by_hazard @ n_plain) * sigmoid(bias),
         }
         optimiser.step(gradients, _LEARNING_RATE * (1 - step / _N_STEPS))

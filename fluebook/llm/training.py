@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fluebook.llm.batches import whole_text
 from fluebook.operators.lineage import materialize_as_table
+from fluebook.operators.ranking import first_rows
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.withColumn("turn", F.xxhash64("doc_id")).orderBy("turn").limit(bound.max_rows)
+    chosen = first_rows(present, [F.xxhash64("doc_id"), "doc_id"], bound.max_rows, "turn")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = materialize_as_table(texts.groupBy("turn", "label").agg(F.min("text").alias("text")))
 
