@@ -13,7 +13,7 @@ from fluebook.llm.corpus import COLUMNS, read_table
 from fluebook.llm.credentials import redact_secrets
 from fluebook.llm.filters import without_benchmark_passages, without_low_quality, without_near_duplicates
 from fluebook.llm.mixing import draw_mixture, fit_mixture, with_tokens_and_topic
-from fluebook.operators.lineage import output_folder
+from fluebook.sources.commits import publishing
 
 DOCUMENT_COLUMNS = COLUMNS["documents"]
 
@@ -61,10 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes a new Parquet folder under ``out_dir``, which the next reads."""
-    folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-        _log.info("Wrote %s/%s", folder, name)
+    """Apply the stages to ``documents``. Each writes Parquet under its name, which the next reads.
+
+    The folders are published in ``out_dir`` together, once the last is written, and supersede those of earlier runs.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    with publishing(spark, out_dir) as folder:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+            _log.info("Wrote %s/%s", folder, name)
     return docs
