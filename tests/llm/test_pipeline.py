@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from fluebook.sources.commits import published
 from tests.comparing import by_key
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -23,7 +24,8 @@ def corpus(spark, tmp_path_factory):
 
 def test_each_stage_removes_what_was_planted_for_it(spark, corpus, tmp_path):
     mixed = by_key(corpus_pipeline.run(spark, corpus, str(tmp_path)), "doc_id", "text", "n_chars")
-    kept = {name: by_key(spark.read.parquet(f"{tmp_path}/{name}"), "doc_id", "text", "n_chars") for name in STAGES}
+    folder = published(spark, str(tmp_path))
+    kept = {name: by_key(spark.read.parquet(f"{folder}/{name}"), "doc_id", "text", "n_chars") for name in STAGES}
     assert set(kept["quality_rules"]) == {*range(42), 45, 46}
     assert set(kept["near_duplicates"]) == {*range(40), 45, 46}
     assert set(kept["decontamination"]) == {*range(40), 46}
