@@ -10,7 +10,7 @@ from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import materialize
 from fluebook.operators.proximity import with_cluster
 from fluebook.plans.nearby.neighbours import positioned
-from fluebook.plans.sites.figures import emitters, largest_site
+from fluebook.plans.sites.figures import emitters, largest_site, leader_named, with_leader
 from fluebook.plans.sites.profile import TONNES, load_sites
 from fluebook.scheme import YEAR
 
@@ -40,19 +40,20 @@ def clusters(sites: DataFrame, km: float = LINK_KM) -> DataFrame:
 def hotspots(sites: DataFrame, width: float = HEXAGON_WIDTH) -> DataFrame:
     """The emitters and tonnes of each occupied hexagon, and the tonnes of the six around it."""
     on_map = emitters(sites).where(f"abs(lat) <= {MAP_LATITUDE_LIMIT} AND abs(lon) <= 180")
-    points = on_map.select("installation_id", TONNES, *named(mercator()))
-    figures = {"n_sites": F.count("*"), TONNES: F.sum(TONNES), "largest_site": largest_site()}
+    points = with_leader(on_map.select("installation_id", TONNES, *named(mercator())))
+    figures = {"n_sites": F.count("*"), TONNES: F.sum(TONNES), "leader": F.min("leader")}
     hexagons = with_hexagon(points, width).groupBy("q", "r").agg(*named(figures))
 
     # Every hexagon tells itself and its six neighbours what it holds, which saves a self-join.
     addressees = ", ".join(f"q + {dq}, r + {dr}, {(dq, dr) == (0, 0)}" for dq, dr in ((0, 0), *ADJACENT))
     own_figures = named({name: f"max({name}) FILTER (WHERE is_own)" for name in figures})
-    return (
+    occupied = (
         hexagons.selectExpr(*figures, f"stack({len(ADJACENT) + 1}, {addressees}) AS (q, r, is_own)")
         .groupBy("q", "r")
         .agg(*own_figures, F.expr(f"sum(if(is_own, 0, {TONNES})) AS surrounding_tonnes"))
         .where("n_sites > 0")
     )
+    return leader_named(occupied, points, "largest_site")
 
 
 def industrial_clusters(spark: SparkSession, data_dir: str, km: float = LINK_KM) -> DataFrame:

@@ -10,7 +10,7 @@ from fluebook.functions.globe import cartesian, on_globe
 from fluebook.operators.joins import lookup_join, stacked
 from fluebook.operators.proximity import AXES, best_within, pairs_within, totals_within
 from fluebook.operators.ranking import with_position
-from fluebook.plans.sites.figures import EMITS, largest_first
+from fluebook.plans.sites.figures import EMITS, largest_first, leader_named
 from fluebook.plans.sites.profile import TONNES, geocoded_sites, load_sites
 from fluebook.scheme import YEAR
 from fluebook.sources.inputs import read_input
@@ -51,8 +51,7 @@ def neighbourhoods(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
         *[f"all_{name} - {name} AS {name}" for name in _SUMS],
         "array_min(array_remove(leaders, position)) AS leader",
     )
-    names = emitting.selectExpr("leader", "installation_id AS largest_neighbour")
-    return lookup_join(others, names, ["leader"], "left").drop("leader")
+    return leader_named(others, points, "largest_neighbour")
 
 
 def largest_neighbours(sites: DataFrame, k: int = 5, km: float = NEIGHBOUR_KM) -> DataFrame:

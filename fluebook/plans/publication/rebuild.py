@@ -32,7 +32,7 @@ from fluebook.sources.attribution import MANIFEST, read_manifest
 from fluebook.sources.commits import CommitFolder
 from fluebook.sources.csv_files import read_csv, write_csv
 from fluebook.sources.geojson import read_points, write_points
-from fluebook.sources.inputs import input_fingerprint, read_inputs
+from fluebook.sources.inputs import has_input, input_fingerprint, read_inputs
 from fluebook.sources.tables import write_parquet
 
 log = logging.getLogger(__name__)

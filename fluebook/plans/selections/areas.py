@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import named
 from fluebook.operators.polygons import totals_in_rings
-from fluebook.plans.sites.figures import EMITS, standing
+from fluebook.plans.sites.figures import EMITS, leader_named, with_leader
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, load_sites
 from fluebook.scheme import YEAR
 from fluebook.sources.inputs import read_input
@@ -21,10 +21,10 @@ _SUMS = {
 
 def area_figures(areas: DataFrame, sites: DataFrame) -> DataFrame:
     """Sites, emitters, closures, tonnes, allocation and the largest site inside each area. Areas may overlap."""
-    points = sites.select("lon", "lat", *named(_SUMS), standing().alias("leader"))
+    points = with_leader(sites.select("installation_id", "lon", "lat", *named(_SUMS)))
     inside = totals_in_rings(areas, "area_id", points, {**dict.fromkeys(_SUMS, F.sum), "leader": F.min})
     every_area = areas.select("area_id").join(inside, "area_id", "left").fillna(0, list(_SUMS))
-    return every_area.selectExpr("area_id", *_SUMS, "leader.installation_id AS largest_site")
+    return leader_named(every_area, points, "largest_site")
 
 
 def drawn_area_figures(spark: SparkSession, data_dir: str) -> DataFrame:

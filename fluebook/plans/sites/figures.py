@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import ColumnOrName, as_column
 from fluebook.functions.numbers import megatonnes, percent_change
+from fluebook.operators.joins import lookup_join
+from fluebook.operators.ranking import with_position
 from fluebook.plans.sites.profile import TONNES
 
 EMITS = f"{TONNES} > 0"
@@ -38,14 +40,23 @@ def largest_first(tonnes: str = TONNES) -> list[Column]:
     return [F.desc_nulls_last(tonnes), F.asc("installation_id")]
 
 
-def standing() -> Column:
-    """A value that sorts emitters like :func:`largest_first`, and is null for other sites."""
-    return F.expr(f"if({EMITS}, struct(-{TONNES} AS negated_tonnes, installation_id), null)")
-
-
 def largest_site() -> Column:
     """The id of the largest emitter; null if no site emits."""
-    return F.min(standing())["installation_id"]
+    return F.expr(f"min(struct(-{TONNES}, installation_id)) FILTER (WHERE {EMITS})")["installation_id"]
+
+
+def with_leader(sites: DataFrame) -> DataFrame:
+    """Store the sites with ``leader``, a number that is least for the largest emitter and null for non-emitters.
+
+    Unlike :func:`largest_site`, its minimum is found without sorting the rows that are aggregated.
+    """
+    return with_position(sites, largest_first(), "leader").withColumn("leader", F.expr(f"if({EMITS}, leader, null)"))
+
+
+def leader_named(rows: DataFrame, sites: DataFrame, name: str) -> DataFrame:
+    """Replace the ``leader`` of some rows by the column ``name`` with that site's id."""
+    ids = sites.where("leader IS NOT NULL").selectExpr("leader", f"installation_id AS {name}")
+    return lookup_join(rows, ids, ["leader"], "left").select(rows.withColumnRenamed("leader", name).columns)
 
 
 def same_site_sums() -> tuple[Column, Column]:

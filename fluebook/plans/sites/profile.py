@@ -94,6 +94,13 @@ def clean_reports(yearly: DataFrame, years: Collection[int] | None = None) -> Da
 
 def site_profiles(
     register: DataFrame, yearly: DataFrame, years: Collection[int] | None = None, more: Iterable[Column] = ()
+) -> DataFrame:
+    """The register's sites :func:`with_reports`."""
+    return with_reports(geocoded_sites(register), yearly, years, more)
+
+
+def with_reports(
+    sites: DataFrame, yearly: DataFrame, years: Collection[int] | None = None, more: Iterable[Column] = ()
 ) -> DataFrame:
     """The sites with ``tonnes_<year>`` and ``allocation_<year>``, reading only the given ``years``.
 
@@ -120,7 +127,7 @@ def site_profiles(
         derived["status"] = status("closed", TONNES, F.isnotnull("last_year"))
 
     per_installation = clean_reports(yearly, years).groupBy(INSTALLATION_KEY).agg(*exprs(*measures), *more)
-    return splittable_join(geocoded_sites(register), per_installation, INSTALLATION_KEY, "left").withColumns(derived)
+    return splittable_join(sites, per_installation, INSTALLATION_KEY, "left").withColumns(derived)
 
 
 def histories(yearly: DataFrame, **measures: str) -> DataFrame:

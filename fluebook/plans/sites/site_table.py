@@ -9,12 +9,12 @@ from fluebook.operators.lineage import materialize
 from fluebook.plans.regions.assignment import read_assignment, with_region
 from fluebook.plans.sites.classes import with_rank
 from fluebook.plans.sites.figures import emitters
-from fluebook.plans.sites.profile import ALLOCATION, TONNES, load_sites, trajectory
+from fluebook.plans.sites.profile import ALLOCATION, TONNES, geocoded_sites, load_sites, trajectory, with_reports
 from fluebook.scheme import ALLOCATION_YEARS, PREVIOUS_YEAR, TRAJECTORY_YEARS, YEAR
 from fluebook.sources.commits import publishing
 from fluebook.sources.csv_files import write_csv
 from fluebook.sources.geojson import read_points, write_points
-from fluebook.sources.inputs import has_input, read_input
+from fluebook.sources.inputs import has_input, read_input, read_snapshot
 
 MT = f"mt_{YEAR}"
 
@@ -116,11 +116,13 @@ def build_site_table(
     Regions come from a written assignment if its path is given, else from the region shapes. If the
     one that applies is not there, ``nuts2`` is null.
     """
-    sites = load_sites(spark, data_dir)
+    register, yearly = read_snapshot(spark, data_dir)
+    sites = geocoded_sites(register)
     assignment = read_assignment(spark, assignment_path) if assignment_path else None
     if assignment is None and has_input(spark, data_dir, "region_shapes"):
+        # Sites are located before the join's shuffle, as the ranking's sampling pass repeats all that follows it.
         sites = with_region(sites, read_input(spark, data_dir, "region_shapes"))
-    table = site_table(sites, assignment)
+    table = site_table(with_reports(sites, yearly), assignment)
     with publishing(spark, out_dir) as folder:
         write_csv(table, f"{folder}/site_table")
     return table

@@ -15,7 +15,7 @@ from fluebook.sources.documents import read_long_document, write_long_document
 from fluebook.sources.inputs import input_fingerprint, read_input, read_inputs
 from fluebook.sources.tables import BatchTable, KeyedTable
 from tests.building import frame, installation, region, square, statistics, write_inputs
-from tests.comparing import by_key, csv_rows, text_of
+from tests.comparing import by_key, csv_rows
 
 ROW = "key string, time int, note string"
 

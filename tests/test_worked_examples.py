@@ -264,7 +264,11 @@ EXPECTED = {
     "stream_daily_filings": (
         "n_filings > 1",
         "*",
-        [("AA", date(2026, 5, 20), 2, 2, 0, 1, 86_400), ("GR", date(2026, 6, 9), 2, 1, 1, 0, 0)],
+        [
+            ("AA", date(2026, 5, 20), 2, 2, 0, 1, 86_400),
+            ("AA", date(2026, 7, 20), 2, 1, 0, 0, 86_399),
+            ("GR", date(2026, 6, 9), 2, 1, 1, 0, 0),
+        ],
     ),
     "stream_revision_alerts": ("true", "filing_id previous_filing_id change_pct", [(3, 1, 10)]),
     "stream_filings_after_revocation": ("true", "update_id filing_id", [(1, 3), (1, 4)]),
