@@ -1,14 +1,13 @@
 """Sampling a corpus to target shares of tokens by source, language and topic, all at once.
 
-Spark sums the tokens of every combination of categories. Iterative proportional fitting (Deming and
-Stephan, 1940) rakes that table to one margin after another until all hold. The result is a factor for each
-category, and a document is drawn with the product of its factors, or for certain if that exceeds one.
+Spark sums the tokens of every *cell*, a combination of categories. Iterative proportional fitting (Deming
+and Stephan, 1940) scales the cells' sampling rates to one margin after another until all margins hold.
+A document is then drawn at its cell's rate, or for certain if that exceeds one.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +17,18 @@ from pyspark.sql import functions as F
 from fluebook.llm.batches import map_texts
 from fluebook.llm.hash_arrays import distinct
 from fluebook.llm.words import ALPHANUMERIC, split_words
-from fluebook.operators.lineage import materialize_as_table
+from fluebook.operators.joins import lookup_join
+from fluebook.operators.lineage import materialize_as_table, measure
 
 TOKEN_SHARE = 0.5
 N_TOPICS = 8
-MAX_CELLS = 2_000_000
+TOLERANCE = 1e-9
+
+# A table of cells that measures more than this is raked by Spark jobs instead of in memory, to the same result.
+IN_MEMORY_BYTES = 64 << 20
 
 _KEY_TERM_BYTES = 6
 _MAX_SWEEPS = 500
-_TOLERANCE = 1e-9
-_LOG_ZERO = -1e9
 
 _log = logging.getLogger(__name__)
 
@@ -37,41 +38,40 @@ class Margin:
     """The target for one column, whose values are read as text; null is the category ``""``.
 
     With ``weights``, categories get tokens in that proportion, and unnamed ones get none. Without, a category's
-    weight is its tokens to the power ``exponent``: 1 keeps the mix as it is, and 0 makes it even. The largest
-    ``n_separate`` are then fitted one by one, and all others together, to the sum of their weights.
+    weight is its tokens to the power ``exponent``: 1 keeps the mix as it is, and 0 makes it even.
     """
 
     column: str
     weights: Mapping[str, float] | None = None
     exponent: float = 0.5
-    n_separate: int = 100
 
-    def category(self) -> Column:
-        """The category of a row."""
-        return F.coalesce(F.col(self.column).cast("string"), F.lit(""))
+    def weight(self, category: Column, n_tokens: Column) -> Column:
+        """The weight of a category that has so many tokens."""
+        if self.weights is None:
+            return n_tokens**self.exponent
+        names, weights = F.lit(list(map(str, self.weights))), F.lit(list(map(float, self.weights.values())))
+        return F.coalesce(F.map_from_arrays(names, weights).cast("map<string, double>")[category], F.lit(0.0))
 
 
-MARGINS = (
-    Margin("source", exponent=0.3, n_separate=1000),
-    Margin("lang", exponent=0.7, n_separate=200),
-    Margin("topic", exponent=0.5, n_separate=N_TOPICS),
-)
+MARGINS = (Margin("source", exponent=0.3), Margin("lang", exponent=0.7), Margin("topic", exponent=0.5))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """For each margin, the separate categories and the logarithms of their factors, with the others' last.
-
-    ``miss`` is the largest gap between a category's expected tokens and its target, as a share of the budget.
-    """
+    """The ``probability`` of every cell, and the largest gap to any target as a share of the budget."""
 
     margins: Sequence[Margin]
-    categories: list[list[str]]
-    log_factors: list[np.ndarray]
+    cells: DataFrame
     miss: float
 
 
-def fit_mixture(docs: DataFrame, margins: Sequence[Margin] = MARGINS, token_share: float = TOKEN_SHARE) -> Mixture:
+def fit_mixture(
+    docs: DataFrame,
+    margins: Sequence[Margin] = MARGINS,
+    token_share: float = TOKEN_SHARE,
+    tolerance: float = TOLERANCE,
+    in_memory_bytes: int = IN_MEMORY_BYTES,
+) -> Mixture:
     """Calibrate to a budget of ``token_share`` of all ``n_tokens``. Null and negative token counts are zero.
 
     No document is drawn twice, so a category that is short of its target is taken whole and the others share
@@ -79,34 +79,37 @@ def fit_mixture(docs: DataFrame, margins: Sequence[Margin] = MARGINS, token_shar
     """
     if not 0 <= token_share <= 1 or any(w < 0 for margin in margins for w in (margin.weights or {}).values()):
         raise ValueError("The share of tokens must be from 0 to 1, and no weight may be negative.")
-    if prod(1 + (m.n_separate if m.weights is None else len(m.weights)) for m in margins) > MAX_CELLS:
-        raise ValueError(f"The margins allow more than {MAX_CELLS} combinations of categories.")
-    tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("n_tokens")
-    cells = docs.groupBy(*[margin.category().alias(margin.column) for margin in margins]).agg(tokens)
-    cells = materialize_as_table(cells.where("n_tokens > 0"))
-
-    categories, weights = map(list, zip(*[_weights(cells, margin) for margin in margins], strict=True))
-    numbered = _numbered(cells, margins, categories)
-    table = numbered.groupBy(*numbered.columns[1:]).agg(F.sum("row.n_tokens")).toArrow()
-    *codes, supply = [column.to_numpy() for column in table.sort_by([(n, "ascending") for n in table.column_names])]
-    log_factors, miss = _rake(codes, supply, weights, token_share * supply.sum())
-    if miss > 0.001:
+    categories = _categories(margins)
+    axes = dict(zip(categories, margins, strict=True))
+    tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double")
+    is_wanted = F.least(F.lit(1.0), *[margin.weight(F.col(axis), F.lit(1.0)) for axis, margin in axes.items()]) > 0
+    counted = docs.withColumns(categories).groupBy(*axes).agg(tokens.alias("n_tokens"))
+    counted = materialize_as_table(counted.withColumn("supply", F.when(is_wanted, F.col("n_tokens")).otherwise(0.0)))
+    budget = counted.select(F.least(token_share * F.sum("n_tokens"), F.sum("supply"))).first()[0] or 0.0
+
+    cells = counted
+    for axis, margin in axes.items():
+        cells = lookup_join(cells, _targets(counted, axis, margin, budget), [axis])
+    cells = measure(cells.where(" AND ".join(f"{axis}_target > 0" for axis in axes)))
+    rake = _rake_in_memory if cells.n_bytes <= in_memory_bytes else _rake_by_joins
+    raked, gap = rake(cells.frame, list(axes), tolerance * budget)
+    if (miss := gap / (budget or 1)) > max(tolerance, 0.001):
         _log.warning("The targets cannot all be met: one is missed by %.1f%% of the budget.", 100 * miss)
-    return Mixture(margins, categories, log_factors, miss)
+    return Mixture(margins, raked.selectExpr(*axes, "exp(least(log_rate, 0)) AS probability"), miss)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The same rows with their ``probability`` and whether they are ``drawn``, replacing columns of those names.
 
     The draw depends only on ``doc_id`` and ``seed``, so a task that runs again draws the same, and rows with
-    one id, or with none, share their luck.
+    one id, or with none, share their luck. A cell that the mixture does not know is never drawn.
     """
-    numbered = _numbered(docs, mixture.margins, mixture.categories)
-    numbers = zip(mixture.log_factors, numbered.columns[1:], strict=True)
-    probability = F.exp(F.least(F.lit(0.0), sum(F.lit(factors)[F.col(number)] for factors, number in numbers)))
+    categories = _categories(mixture.margins)
+    rows = docs.select(F.struct("*").alias("row"), *[category.alias(axis) for axis, category in categories.items()])
+    probability = F.coalesce("probability", F.lit(0.0))
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / 2.0**53
     row = F.col("row").withField("probability", probability).withField("drawn", luck < probability)
-    return numbered.select(row.alias("row")).select("row.*")
+    return lookup_join(rows, mixture.cells, list(categories), "left").select(row.alias("row")).select("row.*")
 
 
 def with_tokens_and_topic(docs: DataFrame, carry: Sequence[str], n_topics: int = N_TOPICS) -> DataFrame:
@@ -129,60 +132,54 @@ def with_tokens_and_topic(docs: DataFrame, carry: Sequence[str], n_topics: int =
     return map_texts(docs, profile, "n_tokens long, topic long", carry)
 
 
-def _weights(cells: DataFrame, margin: Margin) -> tuple[list[str], np.ndarray]:
-    """The separate categories, and their weights followed by that of all others."""
-    if margin.weights is not None:
-        return [str(name) for name in margin.weights], np.array([*margin.weights.values(), 0.0])
-    sizes = cells.groupBy(F.col(margin.column).alias("name")).agg(F.sum("n_tokens").alias("n_tokens"))
-    weighted = sizes.withColumn("weight", F.col("n_tokens") ** margin.exponent)
-    largest = weighted.orderBy(F.desc("n_tokens"), "name").limit(margin.n_separate).collect()
-    names = [row.name for row in largest]
-    others = weighted.where(~F.col("name").isin(names))
-    rest = others.agg(F.sum("weight")).first()[0] if len(names) == margin.n_separate else None
-    return names, np.array([*(row.weight for row in largest), rest or 0.0])
-
-
-def _numbered(rows: DataFrame, margins: Sequence[Margin], categories: list[list[str]]) -> DataFrame:
-    """Each whole ``row``, then the number of its category in each margin. The broadcast lists are the margins' own."""
-    names = [margin.category().alias(f"name{axis}") for axis, margin in enumerate(margins)]
-    joined = rows.select(F.struct("*").alias("row"), *names)
-    for axis, separate in enumerate(categories):
-        listing = rows.sparkSession.tvf.posexplode(F.lit(separate).cast("array<string>"))
-        joined = joined.join(F.broadcast(listing.toDF(f"number{axis}", f"name{axis}")), f"name{axis}", "left")
-    numbers = [f"nvl(number{axis}, {len(separate)}) AS number{axis}" for axis, separate in enumerate(categories)]
-    return joined.selectExpr("row", *numbers)
-
-
-def _rake(
-    codes: list[np.ndarray], supply: np.ndarray, weights: list[np.ndarray], budget: float
-) -> tuple[list[np.ndarray], float]:
-    axes = list(zip(codes, weights, strict=True))
-    supply = supply * np.all([wanted[code] > 0 for code, wanted in axes], axis=0)
-    budget = min(budget, supply.sum())
-    targets = [_targets(wanted, np.bincount(code, supply, len(wanted)), budget) for code, wanted in axes]
-    log_factors = [np.where(target > 0, 0.0, _LOG_ZERO) for target in targets]
-    log_rates = sum(factors[code] for factors, code in zip(log_factors, codes, strict=True))
+def _categories(margins: Sequence[Margin]) -> dict[str, Column]:
+    texts = [F.col(margin.column).cast("string") for margin in margins]
+    return {f"axis{number}": F.coalesce(text, F.lit("")) for number, text in enumerate(texts)}
+
+
+def _targets(cells: DataFrame, axis: str, margin: Margin, budget: float) -> DataFrame:
+    """Share the budget out by weight, passing on to the others what a category cannot supply."""
+    supply = F.col("supply")
+    sizes = materialize_as_table(cells.groupBy(axis).agg(F.sum(supply).alias("supply")))
+    weight, tokens_per_weight, n_known_short = margin.weight(F.col(axis), supply), 0.0, -1
+    while True:
+        is_short = weight * tokens_per_weight >= supply
+        sums = F.count_if(is_short), F.sum(F.when(is_short, supply).otherwise(0.0)), F.sum(F.when(~is_short, weight))
+        n_short, taken, open_weight = sizes.agg(*sums).first()
+        if n_short <= n_known_short or not open_weight:
+            return sizes.select(axis, F.least(supply, weight * tokens_per_weight).alias(f"{axis}_target"))
+        tokens_per_weight, n_known_short = (budget - taken) / open_weight, n_short
+
+
+def _rake_in_memory(cells: DataFrame, axes: list[str], allowed_gap: float) -> tuple[DataFrame, float]:
+    """The cells with their ``log_rate``, and the largest gap in tokens that the last sweep closed."""
+    table = cells.toArrow().sort_by([(axis, "ascending") for axis in axes])
+    supply, log_rates = table["supply"].to_numpy(), np.zeros(len(table))
+    codes = {axis: distinct(table[axis].to_numpy())[1] for axis in axes}
     for _ in range(_MAX_SWEEPS):
-        miss = 0.0
-        for code, target, factors in zip(codes, targets, log_factors, strict=True):
-            reached = np.bincount(code, supply * np.exp(np.minimum(log_rates, 0)), len(target))
-            step = np.log(np.divide(target, reached, out=np.ones(len(target)), where=reached > 0))
-            factors += step
-            log_rates += step[code]
-            miss = max(miss, np.abs(reached - target).max() / (budget or 1))
-        if miss < _TOLERANCE:
+        gap = 0.0
+        for axis, code in codes.items():
+            reached = np.bincount(code, supply * np.exp(np.minimum(log_rates, 0)))[code]
+            target = table[f"{axis}_target"].to_numpy()
+            log_rates += np.log(target / reached)
+            gap = max(gap, np.abs(target - reached).max(initial=0))
+        if gap <= allowed_gap:
             break
-    return log_factors, float(miss)
+    return cells.sparkSession.createDataFrame(table.append_column("log_rate", [log_rates])), float(gap)
 
 
-def _targets(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
-    """Share the budget out by weight, passing on to the others what a category cannot supply."""
-    targets, is_open = supply.astype(float), supply > 0
-    while is_open.any():
-        shares = (budget - supply[~is_open].sum()) * weights / weights[is_open].sum()
-        is_short = is_open & (shares >= supply)
-        if not is_short.any():
-            targets[is_open] = shares[is_open]
+def _rake_by_joins(cells: DataFrame, axes: list[str], allowed_gap: float) -> tuple[DataFrame, float]:
+    """The same sweeps, with one aggregation and one join for each margin."""
+    cells = cells.withColumn("log_rate", F.lit(0.0))
+    for _ in range(_MAX_SWEEPS):
+        gap = 0.0
+        for axis in axes:
+            reached, target = F.expr("sum(supply * exp(least(log_rate, 0)))"), F.max(f"{axis}_target")
+            figures = F.ln(target / reached).alias("step"), F.abs(target - reached).alias("gap")
+            steps = measure(cells.groupBy(axis).agg(*figures))
+            stepped = lookup_join(cells, steps, [axis]).withColumn("log_rate", F.col("log_rate") + F.col("step"))
+            cells = materialize_as_table(stepped.drop("step", "gap"))
+            gap = max(gap, steps.frame.agg(F.max("gap")).first()[0])
+        if gap <= allowed_gap:
             break
-        is_open &= ~is_short
-    return targets
+    return cells, gap

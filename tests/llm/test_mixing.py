@@ -37,9 +37,13 @@ def test_a_short_category_is_taken_whole_and_an_unnamed_one_not_at_all(spark):
     assert probabilities(docs, margins, 0.45) == pytest.approx([0.5, 1, 0, 0.5, 0.5])
 
 
-def test_small_categories_are_fitted_together_to_the_sum_of_their_weights(spark):
-    docs = table(spark, [("a", "x", 900), ("b", "x", 100), ("c", "x", 100), ("d", "x", 100)])
-    assert probabilities(docs, [Margin("source", n_separate=2)], 0.25) == pytest.approx([1 / 6, 0.5, 0.5, 0.5])
+def test_a_table_too_large_for_memory_is_raked_to_the_same_rates(spark, as_if_huge):
+    docs = table(spark, [("a", "x", 800), ("a", "y", 200), ("b", "x", 100), ("b", "y", 100), ("c", "x", 0)])
+    margins = [Margin("source"), Margin("lang", exponent=0)]
+    mixtures = [fit_mixture(docs, margins, 0.2, 0.02, in_memory_bytes=limit) for limit in (10**6, 0)]
+    in_memory, by_joins = (by_key(draw_mixture(docs, mixture), "doc_id", "probability") for mixture in mixtures)
+    assert by_joins == pytest.approx(in_memory)
+    assert mixtures[1].miss == pytest.approx(mixtures[0].miss)
 
 
 def test_contradictory_targets_are_reported(spark, caplog):
