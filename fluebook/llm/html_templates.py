@@ -69,7 +69,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_RULES) ->
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Parse each page once, storing its ``page_id``, ``url``, ``host`` and tokens, their ``digest`` and a ``number``."""
+    """Parse each page once into its ``page_id``, ``url``, ``host``, tokens, their ``digest`` and a ``number``."""
 
     def outline(htmls: pa.Array) -> Iterable:
         return zip(*map(PageParser().outline, htmls.to_pylist()), strict=True)

@@ -18,7 +18,6 @@ from fluebook.llm.training import DEFAULT_BOUND, Adam, SampleBound, labelled_sam
 from fluebook.llm.words import ALPHANUMERIC, NOT_SPACE, Words, byte_class, in_class, span_hashes, split_words
 
 THRESHOLD = 0.5
-MAX_FEATURES = 20_000
 
 _STEM_BYTES = (4, 5, 6, 7)
 _STOPS = byte_class(rb"[.!?]")
@@ -138,7 +137,7 @@ def _occurrences(sentences: Sentences, features: np.ndarray) -> tuple[np.ndarray
 
 
 def _telling_features(pieces: list[pa.RecordBatch], toxic: np.ndarray) -> pd.Series:
-    """The evidence for the features that lean most to toxic texts, allowing for long texts holding more of any kind."""
+    """The evidence for the features that lean to toxic texts, allowing for long texts holding more of any kind."""
     if not toxic.any():
         return pd.Series(dtype=float)
     counted = []
@@ -153,7 +152,7 @@ def _telling_features(pieces: list[pa.RecordBatch], toxic: np.ndarray) -> pd.Ser
     usual = (hits.sum() + 0.5) / (n_texts.sum() + 1)
     share = (hits / n_texts).clip(1e-9, 1 - 1e-9)
     evidence = hits * np.log(share / usual) + (n_texts - hits) * np.log((1 - share) / (1 - usual))
-    return evidence[(share > usual) & (evidence >= _MIN_EVIDENCE)].nlargest(MAX_FEATURES)
+    return evidence[(share > usual) & (evidence >= _MIN_EVIDENCE)]
 
 
 def _fit(
