@@ -91,8 +91,8 @@ class ByteNetwork:
         """Every filter's response, by window, chunk and filter."""
         embedded = self.embeddings.take(chunks, axis=0).reshape(len(chunks), -1)
         windows = sliding_window_view(embedded, len(self.filters), axis=1)[:, ::EMBEDDING_SIZE]
-        responses = windows.swapaxes(0, 1).reshape(-1, len(self.filters)) @ self.filters
-        return responses.reshape(CHUNK_WINDOWS, len(chunks), N_FILTERS)
+        # One small product per window position needs no copy, and no threads that would compete with other tasks.
+        return windows.swapaxes(0, 1) @ self.filters
 
     def _combine(self, pooled: np.ndarray, n_chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The description of each chunk, and the summary and the probability of each text."""
