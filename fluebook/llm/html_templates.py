@@ -9,6 +9,7 @@
    are extracted. Where the template has nothing to say, as on a host with one page, a page's own vote stands.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -61,7 +62,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_RULES) ->
     def extract(page: dict) -> Iterator[tuple]:
         boilerplate, slots = set(page["boilerplate"]), page["slots"]
         blocks = zip(read_blocks(page, set(page["constant"])), page["texts"], strict=True)
-        kept = [text for (token, slot, _, vote), text in blocks if token not in boilerplate and slots.get(slot, vote)]
+        kept = [text for b, text in blocks if b.token not in boilerplate and slots.get(b.slot, b.is_nominated)]
         yield page["page_id"], page["url"], "\n\n".join(kept)
 
     schema = extended(outlines.select("page_id", "url"), "text string")
@@ -86,7 +87,8 @@ def deduce_templates(outlines: DataFrame, rules: TemplateRules = DEFAULT_RULES)
 
     ``classes`` lists its valid classes, each with the ``parent`` that it nests in. ``constant`` has their text
     tokens, ``boilerplate`` those that are dropped wherever they stand, and ``slots`` tells for the slots on which
-    two thirds of the pages agree whether they hold the article.
+    two thirds of the pages agree whether they hold the article. A small box that shows the same few texts
+    in turn, as adverts and notices do, never does.
     """
     copied = outlines.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n")).where("n > 1")
     evidence = lookup_join(outlines.where("host IS NOT NULL"), copied, ["digest"], "left")
@@ -96,7 +98,9 @@ def deduce_templates(outlines: DataFrame, rules: TemplateRules = DEFAULT_RULES)
 
     is_sure = F.col("n_pages") >= rules.min_pages_in_article
     is_decided = F.expr(f"n_votes >= {rules.min_pages} AND 3 * least(n_for, n_votes - n_for) <= n_votes")
-    decisions = _listed(is_decided & F.isnotnull("slot"), F.expr("struct(slot, 2 * n_for > n_votes)"))
+    rotates = F.expr(f"n_votes >= {rules.min_pages_in_article} AND 2 * n_repeats > n_votes")
+    holds_article = F.expr("2 * n_for > n_votes") & ~rotates
+    decisions = _listed((is_decided | rotates) & F.isnotnull("slot"), F.struct("slot", holds_article))
     hosts = stacked([classes, votes]).groupBy("host").agg(
         _listed(F.isnotnull("class_id"), F.struct("class_id", "parent", "n_pages", "members")).alias("classes"),
         F.flatten(F.collect_list("texts")).alias("constant"),
@@ -149,19 +153,24 @@ def _valid_classes(evidence: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _slot_votes(evidence: DataFrame, classes: DataFrame) -> DataFrame:
-    """For each slot, the pages that fill it and those that nominate it, with the characters that they nominate."""
+    """For each slot: the pages that fill it, those that nominate it, their characters and their different contents."""
 
     def vote(page: dict) -> Iterator[tuple]:
-        members, constant, slots = page["class_of"], set(page["constant"]), {}
-        for token, slot, n_chars, is_nominated in read_blocks(page, constant):
-            slots.setdefault(slot if slot in members else None, [0, 0])[token in constant] += n_chars * is_nominated
-        yield from ((page["host"], slot, *chars) for slot, chars in slots.items())
+        constant, slots = set(page["constant"]), defaultdict(list)
+        for block in read_blocks(page, constant):
+            slots[block.slot if block.slot in page["class_of"] else None].append(block)
+        for slot, blocks in slots.items():
+            nominated = sum(block.n_chars for block in blocks if block.is_nominated)
+            repeated = sum(block.n_chars for block in blocks if block.is_nominated and block.token in constant)
+            content = blocks[0].token if all(block.is_boxed for block in blocks) else None
+            yield page["host"], slot, nominated - repeated, repeated, content
 
     pages = lookup_join(evidence, _per_host(classes), ["host"])
-    votes = _map_pages(pages, vote, "host string, slot long, own long, constant long")
+    votes = _map_pages(pages, vote, "host string, slot long, own long, constant long, boxed_text long")
     return votes.groupBy("host", "slot").agg(
         F.count("*").alias("n_votes"),
         F.expr("count_if(own + constant > 0) AS n_for"),
+        F.expr("count(boxed_text) - count(DISTINCT boxed_text) AS n_repeats"),
         F.sum("own").alias("own_chars"),
         F.sum("constant").alias("constant_chars"),
     )

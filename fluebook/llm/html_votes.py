@@ -3,11 +3,17 @@
 from collections import defaultdict
 from collections.abc import Container, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from fluebook.llm.html_outline import ARTICLE, CHROME, CONTAINER, HEADLINE, MAIN, PARAGRAPH, START, TEXT
 
 OUTERMOST = 0
 
+# The share of its parent's text that makes a container the article. A *story* needs less: it has a headline
+# and more blocks than a mere heading with its byline.
+_CONTAINER_SHARE, _STORY_SHARE = 0.6, 0.25
+_HEADING_BLOCKS = 2
+
 
 def nest_classes(
     tokens: list[int], class_of: Mapping[int, int], constant: Container[int] = ()
@@ -54,8 +60,18 @@ class _Element:
     children: list["_Element"] = field(default_factory=list)
 
 
-def read_blocks(page: Mapping[str, list], constant: Container[int]) -> list[tuple[int, int, int, bool]]:
-    """Each block of text as ``(token, slot, n_chars, is_nominated)``, where ``slot`` is its element's start token.
+class Block(NamedTuple):
+    """A block of text. Its ``slot`` is its element's start token; an ``is_boxed`` one is in a container of its own."""
+
+    token: int
+    slot: int
+    n_chars: int
+    is_nominated: bool
+    is_boxed: bool
+
+
+def read_blocks(page: Mapping[str, list], constant: Container[int]) -> list[Block]:
+    """The blocks of a page in order.
 
     The page nominates the blocks of the element that holds most of its own text, leaving out chrome and
     lists of links. Text that is ``constant`` across the host, or is a link, is not the page's own.
@@ -84,7 +100,9 @@ def read_blocks(page: Mapping[str, list], constant: Container[int]) -> list[tupl
         for block in range(element.first, element.end):
             weights[block], readable[block] = 0, False
     chosen = _article(root, elements, weights, readable)
-    return [(*block, readable[number] and number in chosen) for number, block in enumerate(blocks)]
+    boxes = [found for found in elements if found.bits & CONTAINER and not found.inner & (HEADLINE | ARTICLE)]
+    boxed = {at for box in boxes if box.end - box.first <= _HEADING_BLOCKS for at in range(box.first, box.end)}
+    return [Block(*block, readable[at] and at in chosen, at in boxed) for at, block in enumerate(blocks)]
 
 
 def _chrome(parent: _Element, page_chars: int, in_article: bool) -> list[_Element]:
@@ -114,18 +132,26 @@ def _article(root: _Element, elements: list[_Element], weights: list[int], reada
     def is_read(element: _Element) -> bool:
         return any(readable[element.first : element.end])
 
+    def is_story(element: _Element) -> bool:
+        n_own_blocks = sum(map(bool, weights[element.first : element.end]))
+        return bool(element.bits & CONTAINER and element.inner & HEADLINE) and n_own_blocks > _HEADING_BLOCKS
+
+    def narrowed(region: _Element) -> _Element | None:
+        """The child that holds the whole article, unless that is spread over several."""
+        best = max(region.children, key=lambda c: (c.inner & MAIN, is_story(c), weight(c)), default=None)
+        if best is None or best.inner & MAIN:
+            return best
+        others = [child for child in region.children if child is not best and weight(child)]
+        is_part = any(other.role == best.role or other.bits & (PARAGRAPH | HEADLINE) for other in others)
+        needed = _STORY_SHARE if is_story(best) else _CONTAINER_SHARE
+        return best if best.bits & CONTAINER and not is_part and weight(best) > needed * weight(region) else None
+
     declared = [element for element in reversed(elements) if element.bits & ARTICLE and is_read(element)]
     region = max(declared, key=lambda element: (element.inner & HEADLINE, weight(element)), default=root)
     if not region.inner & HEADLINE and 4 * weight(region) < weight(root):
         region = root
-    while region.children and not region.bits & ARTICLE:
-        heaviest = max(region.children, key=lambda child: (child.inner & MAIN, weight(child)))
-        others = [child for child in region.children if child is not heaviest and weight(child)]
-        is_part = any(other.role == heaviest.role or other.bits & (PARAGRAPH | HEADLINE) for other in others)
-        is_most = heaviest.bits & CONTAINER and 5 * weight(heaviest) > 3 * weight(region)
-        if not heaviest.inner & MAIN and (is_part or not is_most):
-            break
-        region = heaviest
+    while not region.bits & ARTICLE and (inner := narrowed(region)):
+        region = inner
 
     headlines = [found for found in elements if found.bits & HEADLINE and found.first < region.end and is_read(found)]
     return {block for element in (region, *headlines[-1:]) for block in range(element.first, element.end)}

@@ -1,6 +1,7 @@
 """Extraction from made-up sites, some of which only a template can read."""
 
 import html
+import random
 import re
 
 from fluebook.llm.html_templates import deduce_templates, extract_main_text, outline_pages
@@ -99,3 +100,34 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     pages = spark.createDataFrame([(None, "//example.org", "<p>same</p>")] * 10, PAGES)
     assert list(map(tuple, extract_main_text(pages).collect())) == [(None, "//example.org", "same")] * 10
     assert extract_main_text(site(spark, [])).count() == 0
+
+
+def disguised_page(layout, number):
+    """A page whose class names mean nothing, with teasers, replies and a rotating advert; and its article."""
+    chance = random.Random(f"{layout} {number}")
+
+    def text(fewest, most):
+        return words(chance.getrandbits(40), chance.randint(fewest, most))
+
+    def links(count):
+        return "<ul>" + "".join(f"<li><a href=/x>{text(1, 4)}</a></li>" for _ in range(count)) + "</ul>"
+
+    blocks = [("h1", text(4, 9))]
+    blocks += [(chance.choice(["p"] * 6 + ["h2", "blockquote"]), text(10, 90)) for _ in range(chance.randint(1, 9))]
+    parts = [f"<{tag}>{content}</{tag}>" for tag, content in blocks]
+    parts.insert(2, f"<div class=k7><p>{words(chance.randrange(4), 12)}</p></div>")
+    story, teasers = "".join(parts), f"<h3>More</h3><p>{text(15, 40)}</p>{links(4)}"
+    replies = "".join(f"<div class=z><b>{text(1, 1)}</b><p>{text(5, 50)}</p></div>" for _ in range(number % 5))
+    top, bottom = f"<div class=t>The Daily {layout}{links(6)}</div>", f"<div class=u>{words(9, 25)}</div>"
+    middle = {
+        "columns": f"<div><div class=a>{story}</div><div class=b>{replies}</div></div><div class=c>{teasers}</div>",
+        "table": f"<table><tr><td>{teasers}<td>{story}</table><div>{replies}</div>",
+        "flat": f"<div>{teasers}</div><div>{story}</div>{replies}",
+    }[layout]
+    return top + middle + bottom, "\n\n".join(content for _, content in blocks)
+
+
+def test_sites_with_meaningless_class_names(spark):
+    cases = [(layout, *disguised_page(layout, n)) for layout in ("columns", "table", "flat") for n in range(40)]
+    rows = [(number, f"https://{layout}.example.org/", page) for number, (layout, page, _) in enumerate(cases)]
+    assert texts_of(spark.createDataFrame(rows, PAGES)) == [article for _, _, article in cases]
