@@ -7,6 +7,8 @@ endpoint, and those need a secret, close by and in the same scope. Blank lines,
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,19 +20,33 @@ from fluebook.operators.lineage import materialize_as_table
 
 MAX_GAP = 200
 MASK = "[REDACTED]"
+STRONG_KINDS = ("assign", "access", "hex")
 
 
 @dataclass(frozen=True)
 class Part:
-    """A piece of a credential. Its span is the one group of ``pattern``, which must end the match."""
+    """A piece of a credential. Its span is the one group of ``pattern``, which must end the match.
+
+    Every match contains one of the ``signs``, which are far quicker to look for than the pattern.
+    """
 
     kind: str
     pattern: str
-    is_secret: bool = False
-    is_strong: bool = False
+    signs: tuple[str, ...] = ("",)
     min_length: int = 1
 
+    @property
+    def is_secret(self) -> bool:
+        """Whether this is what grants access, as opposed to an identifier or an endpoint."""
+        return self.kind in ("assign", "hex", "linked_secret")
+
+    @property
+    def is_strong(self) -> bool:
+        """Whether it is reported without a complement."""
+        return self.kind in STRONG_KINDS
+
 
+_ASSIGNMENT, _URL, _DIGITS = (":", "="), ("://",), tuple("0123456789")
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"([A-Za-z0-9+/_.=-]+)"
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
@@ -41,18 +57,18 @@ _URL_PASSWORD = r"[^\s/@\[\]]"
 
 # Spans that start together are listed in this order.
 PARTS = (
-    Part("assign", rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}", True, True, min_length=6),
-    Part("access", r"(AKIA[A-Z0-9]{16,})", is_strong=True),
-    Part("hex", r"([0-9a-f]{24,})", is_secret=True, is_strong=True),
-    Part("linked_secret", rf"(?i:p(?:ass(?:word|wd|phrase)?|wd)|secret|token|[_-]key|auth){_IS}{_VALUE}", True),
-    Part("linked_secret", rf"(?<!{_KEY_CHAR})(?<![.:]){_RANDOM}({_KEY_CHAR}++={{0,2}})", is_secret=True),
-    Part("linked_secret", rf"://{_URL_USER}*+:({_URL_PASSWORD}++)(?=@)", is_secret=True),
-    Part("linked_identifier", rf"(?i:user(?:_?name)?|login|uid|(?:client|key|app|account)_?id){_IS}([\w.@-]+)"),
-    Part("linked_identifier", rf"://({_URL_USER}++)(?=:{_URL_PASSWORD}++@)"),
-    Part("linked_endpoint", rf"(?:://(?:[^\s/@]*+@)?|(?i:host(?:name)?|server|endpoint){_IS}(?!\w++://)){_HOST}"),
-    Part("linked_endpoint", r"(?<![\w.])((?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]+)?)(?!\w|\.[0-9])"),
+    Part("assign", rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}", _ASSIGNMENT, min_length=6),
+    Part("access", r"(AKIA[A-Z0-9]{16,})", ("AKIA",)),
+    Part("hex", r"([0-9a-f]{24,})"),
+    Part("linked_secret", rf"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|[_-]key|auth){_IS}{_VALUE}", _ASSIGNMENT),
+    Part("linked_secret", rf"(?<!{_KEY_CHAR})(?<![.:]){_RANDOM}({_KEY_CHAR}++={{0,2}})", _DIGITS),
+    Part("linked_secret", rf"://{_URL_USER}*+:({_URL_PASSWORD}++)(?=@)", _URL),
+    Part("linked_identifier", rf"(?i:user(?:_?name)?|login|(?:client|key|account)_?id){_IS}([\w.@-]+)", _ASSIGNMENT),
+    Part("linked_identifier", rf"://({_URL_USER}++)(?=:{_URL_PASSWORD}++@)", _URL),
+    Part("linked_endpoint", rf"://(?:[^\s/@]*+@)?{_HOST}", _URL),
+    Part("linked_endpoint", rf"(?i:host(?:name)?|server|endpoint){_IS}(?!\w++://){_HOST}", _ASSIGNMENT),
+    Part("linked_endpoint", r"(?<![\w.])((?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]+)?)(?!\w|\.[0-9])", _DIGITS),
 )
-STRONG_KINDS = tuple(part.kind for part in PARTS if part.is_strong)
 
 _SCOPE_BREAK = Part("scope", r"(\n)(?=[\x20\t\r]*+(?:\n|---|\[[\w .-]++\][\x20\t\r]*+\n))")
 _SEARCHED = (*PARTS, _SCOPE_BREAK)
@@ -78,7 +94,7 @@ def redact_secrets(docs: DataFrame, max_gap: int = MAX_GAP, mask: str = MASK) ->
     spans = _spans(_scan(docs), max_gap).select("doc", F.inline("spans"))
     earlier = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     reached = spans.withColumn("reached", F.max("end").over(earlier))
-    gap = F.expr("CASE WHEN reached IS NULL OR start > reached THEN struct(nvl(reached, 0) AS after, start AS until) END")
+    gap = F.expr("if(start <= reached, null, struct(nvl(reached, 0) AS after, start AS until))")
     gaps = reached.groupBy("doc").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail"))
 
     rows = docs.select(row_key("text").alias("doc"), F.struct("*").alias("row"))
@@ -110,15 +126,16 @@ def _matches(part: Part) -> Column:
         return F.struct(F.lit(_SEARCHED.index(part)).alias("part"), ordinal.alias("ordinal"), *lengths)
 
     matches = F.transform(F.arrays_zip(steps.alias("step"), values.alias("value")), measured)
-    return F.when(F.col("text").rlike(part.pattern), matches).otherwise(F.array())
+    has_sign = reduce(or_, map(F.col("text").contains, part.signs))
+    return F.when(has_sign & F.col("text").rlike(part.pattern), matches).otherwise(F.array())
 
 
 def _spans(scanned: DataFrame, max_gap: int) -> DataFrame:
     parts = _located(scanned)
     reported = parts.where("is_strong").unionByName(_completed(parts, max_gap))
     rank = F.array_position(F.lit(_KINDS), F.col("kind")).alias("rank")
-    listed = reported.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", rank, "end", "kind"))).alias("all"))
-    return listed.selectExpr("doc", "transform(`all`, s -> struct(s.kind, s.start, s.`end`)) AS spans")
+    listed = reported.groupBy("doc").agg(F.collect_set(F.struct("start", rank, "end", "kind")).alias("found"))
+    return listed.selectExpr("doc", "transform(sort_array(found), s -> struct(s.kind, s.start, s.`end`)) AS spans")
 
 
 def _located(scanned: DataFrame) -> DataFrame:
