@@ -1,13 +1,13 @@
 """Read-only tables from 64-bit hashes to a few integers, kept as sorted arrays that tasks memory-map.
 
-A table is cut into shards by ranges of the hash. A shard is an Arrow file with the sorted keys and,
-for each, the number of its tuple of values, as few tuples are distinct. Tasks read only the pages that
-their binary searches touch, and all tasks on a machine share them.
+The top bits of a hash choose its shard. A shard is an Arrow file of three arrays: the sorted low 32 bits,
+some further bits as a check, and the number of each key's tuple of values, as few tuples are distinct.
+Tasks read only the pages that their binary searches touch, and all tasks on a machine share them.
 """
 
 import uuid
 from dataclasses import dataclass, field, replace
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from fluebook.llm.batches import runs
 from fluebook.llm.words import tuple_hashes
+from fluebook.operators.lineage import shared_folder
 
 
 @dataclass(frozen=True)
@@ -41,27 +42,32 @@ class HashArrays:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """A row of values for each key; zeros for a key that is absent."""
-        wanted, positions = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(wanted), self.width), np.int64)
-        for shard, start, end in runs(shard_of(wanted, self.n_shards)):
+        places = shard_of(keys, self.n_shards) << 32 | keys.astype(np.uint32)
+        order, found = np.argsort(places), np.zeros((len(keys), self.width), np.int64)
+        for shard, start, end in runs(places[order] >> 32):
             if shard in self.files:
-                stored, codes, values = self._shard(shard)
-                at = np.minimum(np.searchsorted(stored, wanted[start:end]), len(stored) - 1)
-                present = np.flatnonzero(stored[at] == wanted[start:end])
-                found[start + present] = values.take(codes[at[present]], axis=0)
-        return found.take(positions, axis=0)
+                heads, checks, codes, values = self._shard(shard)
+                present, at = _search(heads, checks, keys[order[start:end]])
+                found[order[start + present]] = values.take(codes[at], axis=0)
+        return found
 
-    def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _shard(self, shard: int) -> tuple[np.ndarray, ...]:
         if shard not in self._mapped:
             name = self.files[shard]
             path = SparkFiles.get(name) if self.is_fetched else f"{unquote(urlsplit(self.folder).path)}/{name}"
             with pa.memory_map(path) as source:
-                keys, coded = pa.ipc.open_file(source).get_batch(0).columns
+                heads, checks, coded = pa.ipc.open_file(source).get_batch(0).columns
             values = coded.dictionary.flatten().to_numpy().reshape(-1, self.width)
-            self._mapped[shard] = keys.to_numpy(), coded.indices.to_numpy(), values
+            self._mapped[shard] = heads.to_numpy(), checks.to_numpy(), coded.indices.to_numpy(), values
         return self._mapped[shard]
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A full URI inside the shared folder, which means the same to PyArrow as it does to Spark."""
+    shared_folder(spark)
+    return quote(f"{spark.sparkContext.getCheckpointDir()}/{name}-{uuid.uuid4().hex}", safe="/:@")
+
+
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each key. Larger keys never have smaller shards."""
     return ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
@@ -75,13 +81,18 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions, codes
 
 
-def write_shard(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
-    """Store keys with one array per value, under a new name so that attempts at one task cannot collide."""
-    order = np.argsort(keys)
+def write_shard(folder: str, keys: np.ndarray, values: np.ndarray, check_type: type = np.uint32) -> str:
+    """Store keys with one array per value, under a new name so that attempts at one task cannot collide.
+
+    The default check keeps all 64 bits. With one of 16 bits, a shard of a million keys takes an absent key
+    for one of its own about once in 300 million lookups.
+    """
+    heads, checks = _split(keys, check_type)
+    order = np.argsort(heads)
     positions, codes = distinct(tuple_hashes(values))
     tuples = pa.FixedSizeListArray.from_arrays(values[:, positions].T.ravel(), len(values))
     coded = pa.DictionaryArray.from_arrays(codes[order].astype(np.min_scalar_type(len(positions))), tuples)
-    batch = pa.record_batch({"key": keys[order], "values": coded})
+    batch = pa.record_batch({"head": heads[order], "check": checks[order], "values": coded})
 
     name = f"{uuid.uuid4().hex}.arrow"
     file_system, path = FileSystem.from_uri(folder)
@@ -89,3 +100,19 @@ def write_shard(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
     with file_system.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_file(sink, batch.schema) as writer:
         writer.write_batch(batch)
     return name
+
+
+def _split(keys: np.ndarray, check_type: type) -> tuple[np.ndarray, np.ndarray]:
+    return keys.astype(np.uint32), (keys >> np.uint64(32)).astype(check_type)
+
+
+def _search(heads: np.ndarray, checks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the keys are stored, and where. The few keys with equal heads are stepped through."""
+    wanted_heads, wanted_checks = _split(keys, checks.dtype)
+    at, pending, is_found = np.searchsorted(heads, wanted_heads), np.arange(len(keys)), np.zeros(len(keys), bool)
+    while len(pending := pending[at[pending] < len(heads)]):
+        pending = pending[heads[at[pending]] == wanted_heads[pending]]
+        is_found[pending] = agrees = checks[at[pending]] == wanted_checks[pending]
+        pending = pending[~agrees]
+        at[pending] += 1
+    return np.flatnonzero(is_found), at[is_found]

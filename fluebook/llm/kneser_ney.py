@@ -7,7 +7,6 @@ count of its followers, and how many of those have a count of one, two, or more.
 counts of counts of all shards, and are applied when a text is scored.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fluebook.llm.hash_arrays import HashArrays, distinct, write_shard
+from fluebook.llm.hash_arrays import HashArrays, distinct, new_folder, write_shard
 from fluebook.llm.tallies import Tally, blocks, combined, count_texts, finish_shards, receipt, receipts
 from fluebook.llm.words import tuple_hashes, utf8, windows
-from fluebook.operators.lineage import shared_folder
 
 UNKNOWN, START, END, FIRST_SYMBOL = range(4)
 
@@ -93,7 +91,7 @@ def train_model(
     if order < 1:
         raise ValueError("The order must be at least one.")
     spark = docs.sparkSession
-    folder = f"{shared_folder(spark)}/ngrams-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "ngrams")
     most = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = [min(most, 1 + alphabet.size**length // _FEWEST_PER_SHARD) for length in range(order + 1)]
 
@@ -105,8 +103,8 @@ def train_model(
     entries, totals = [], np.zeros((order, 6), np.int64)
     for length in range(1, order + 1):
         own = [row for row in stored if row.totals[0] == length]
-        files = {row.shard: row.file for row in own}
-        entries.append(HashArrays(folder, files, shards[length], _ENTRY_WIDTH).on_executors(spark))
+        files, width = {row.shard: row.file for row in own}, _ENTRY_WIDTH if length < order else 1
+        entries.append(HashArrays(folder, files, shards[length], width).on_executors(spark))
         totals[length - 1] = sum(np.array(row.totals[1:]) for row in own)
     total, n_unigrams, once, twice = totals[0, :4]
     root = np.array([0, total, once, twice, n_unigrams - once - twice])
@@ -129,9 +127,7 @@ def _count(alphabet: Alphabet, order: int, is_wanted: Callable | None, texts: pa
 
 
 def _store(folder: str, n_lower_shards: int, shard: int, tally: Tally) -> Iterator[list]:
-    entries = np.zeros((_ENTRY_WIDTH, len(tally)), np.int64)
-    entries[: len(tally.sums)] = tally.sums
-    file = write_shard(folder, tuple_hashes(tally.grams), entries)
+    file = write_shard(folder, tuple_hashes(tally.grams), tally.sums, check_type=np.uint16)
 
     # Padding alone is a context, but is never predicted.
     predicted = tally.sums[0] > 0

@@ -1,6 +1,5 @@
 """Scoring documents with a Kneser-Ney model of words, beside a unigram baseline."""
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -9,11 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fluebook.llm.batches import SLICE_BYTES, map_texts
-from fluebook.llm.hash_arrays import HashArrays, distinct, write_shard
+from fluebook.llm.hash_arrays import HashArrays, distinct, new_folder, write_shard
 from fluebook.llm.kneser_ney import FIRST_SYMBOL, Alphabet, NgramModel, train_model
 from fluebook.llm.tallies import Tally, count_texts, finish_shards, receipt, receipts
 from fluebook.llm.words import Words, split_words, tuple_hashes
-from fluebook.operators.lineage import shared_folder
 
 ORDER = 3
 TOKENS_PER_SHARD = 1_000_000
@@ -87,7 +85,7 @@ def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
 
 def _count_words(docs: DataFrame) -> Vocabulary:
     spark = docs.sparkSession
-    folder = f"{shared_folder(spark)}/words-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "words")
     n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(texts: pa.Array) -> Tally:

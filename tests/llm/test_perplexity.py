@@ -76,9 +76,9 @@ def test_empty_tables(spark):
 
 
 def test_a_table_is_mapped_in_place_or_from_a_fetched_copy(spark, tmp_path):
-    keys = np.array([9, 2**64 - 1, 4], np.uint64)
+    keys = np.array([4 + 2**32, 2**64 - 1, 4], np.uint64)
     name = write_shard(tmp_path.as_uri(), keys, np.array([[1, 2, 1], [2**40, 6, 2**40]]))
     table = HashArrays(tmp_path.as_uri(), {0: name}, 1, 2)
     spark.sparkContext.addFile(str(tmp_path / name))
     for opened in (table, replace(table, folder="hdfs://elsewhere", is_fetched=True)):
-        assert opened.lookup(np.array([4, 5, 2**64 - 1], np.uint64)).tolist() == [[1, 2**40], [0, 0], [2, 6]]
+        assert opened.lookup(np.array([4, 4 + 2**33, 2**64 - 1], np.uint64)).tolist() == [[1, 2**40], [0, 0], [2, 6]]
