@@ -26,6 +26,8 @@ GRAM_WORDS = 6
 _BITMAP_WORDS_PER_FINGERPRINT = 32
 _MAX_BITMAP_WORDS = 1 << 21
 
+_HITS_PER_BATCH = 10_000
+
 
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, span_words: int = SPAN_WORDS, gram_words: int = GRAM_WORDS
@@ -112,11 +114,12 @@ def _scan(docs: DataFrame, items: Measured, gram_words: int) -> DataFrame:
             hashes = words.hashes()
             for span in spans:
                 positions, fingerprints = winnow(words, hashes, span, gram_words)
-                listed = bitmap[(fingerprints >> 6) % len(bitmap)] >> (fingerprints & 63) & 1 == 1
-                at = positions[listed]
-                owners = words.owners[at]
-                place = [piece["doc"].take(owners), [None] * len(at), at - words.bounds[owners]]
-                yield [*place, fingerprints[listed], *_surroundings(words, at, span, gram_words)]
+                listed = np.flatnonzero(bitmap[(fingerprints >> 6) % len(bitmap)] >> (fingerprints & 63) & 1)
+                for some in np.array_split(listed, 1 + len(listed) // _HITS_PER_BATCH):
+                    at = positions[some]
+                    owners = words.owners[at]
+                    place = [piece["doc"].take(owners), [None] * len(at), at - words.bounds[owners]]
+                    yield [*place, fingerprints[some], *_surroundings(words, at, span, gram_words)]
 
     columns = "n_words long, position long, fingerprint long, before array<binary>, onward array<binary>"
     texts = docs.select(row_key("text").alias("doc"), whole_text().alias("text"))
