@@ -76,8 +76,11 @@ def receipt(shard: int, file: str, totals: Iterable[int]) -> list:
 
 
 def receipts(rows: DataFrame) -> list[Row]:
-    """Run the counting, and give its receipts: one per task that stored a shard."""
-    return rows.select("shard", "file", "totals").collect()
+    """Run the counting, free the disk that its shuffles took, and give one receipt per task that stored a shard."""
+    job = rows.select("shard", "file", "totals").rdd
+    stored = job.collect()
+    job.cleanShuffleDependencies(blocking=False)
+    return stored
 
 
 def combined(tallies: Sequence[Tally]) -> Tally:
