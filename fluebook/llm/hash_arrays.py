@@ -1,8 +1,9 @@
 """Read-only tables from 64-bit hashes to a few integers, kept as sorted arrays that tasks memory-map.
 
-The top bits of a hash choose its shard. A shard is an Arrow file of three arrays: the sorted low 32 bits,
-some further bits as a check, and the number of each key's tuple of values, as few tuples are distinct.
-Tasks read only the pages that their binary searches touch, and all tasks on a machine share them.
+The top bits of a hash choose its shard, an Arrow file in which the keys are sorted by their other bits. About a
+dozen neighbours share a prefix, so a directory says where each prefix starts and a key stores only the bits
+after it. Beside those stands the number of the key's tuple of values, as few tuples are distinct. Tasks read
+only the pages that their binary searches touch, and all tasks on a machine share them.
 """
 
 import uuid
@@ -20,6 +21,9 @@ from fluebook.llm.batches import runs
 from fluebook.llm.words import tuple_hashes
 from fluebook.operators.lineage import shared_folder
 
+# On average; the directory doubles when a shard outgrows this.
+_MOST_KEYS_PER_PREFIX = 16
+
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -42,12 +46,12 @@ class HashArrays:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """A row of values for each key; zeros for a key that is absent."""
-        places = shard_of(keys, self.n_shards) << 32 | keys.astype(np.uint32)
-        order, found = np.argsort(places), np.zeros((len(keys), self.width), np.int64)
-        for shard, start, end in runs(places[order] >> 32):
+        shards = shard_of(keys, self.n_shards).astype(np.min_scalar_type(self.n_shards))
+        order, found = np.argsort(shards, kind="stable"), np.zeros((len(keys), self.width), np.int64)
+        for shard, start, end in runs(shards[order]):
             if shard in self.files:
-                heads, checks, codes, values = self._shard(shard)
-                present, at = _search(heads, checks, keys[order[start:end]])
+                directory, suffixes, codes, values = self._shard(shard)
+                present, at = _search(directory, suffixes, keys[order[start:end]])
                 found[order[start + present]] = values.take(codes[at], axis=0)
         return found
 
@@ -56,9 +60,8 @@ class HashArrays:
             name = self.files[shard]
             path = SparkFiles.get(name) if self.is_fetched else f"{unquote(urlsplit(self.folder).path)}/{name}"
             with pa.memory_map(path) as source:
-                heads, checks, coded = pa.ipc.open_file(source).get_batch(0).columns
-            values = coded.dictionary.flatten().to_numpy().reshape(-1, self.width)
-            self._mapped[shard] = heads.to_numpy(), checks.to_numpy(), coded.indices.to_numpy(), values
+                *arrays, values = [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
+            self._mapped[shard] = *arrays, values.reshape(-1, self.width)
         return self._mapped[shard]
 
 
@@ -81,18 +84,24 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions, codes
 
 
-def write_shard(folder: str, keys: np.ndarray, values: np.ndarray, check_type: type = np.uint32) -> str:
+def write_shard(folder: str, keys: np.ndarray, values: np.ndarray, suffix_type: type = np.uint64) -> str:
     """Store keys with one array per value, under a new name so that attempts at one task cannot collide.
 
-    The default check keeps all 64 bits. With one of 16 bits, a shard of a million keys takes an absent key
-    for one of its own about once in 300 million lookups.
+    The default suffix keeps all 64 bits. With one of 32 bits, a shard of any size takes an absent key for
+    one of its own less than once in 250 million lookups.
     """
-    heads, checks = _split(keys, check_type)
-    order = np.argsort(heads)
+    prefix_bits = (len(keys) // _MOST_KEYS_PER_PREFIX).bit_length()
+    order = np.argsort(_turned(keys))
+    prefixes, suffixes = _split(keys[order], prefix_bits, np.dtype(suffix_type))
+    directory = np.searchsorted(prefixes, np.arange(2**prefix_bits + 1))
     positions, codes = distinct(tuple_hashes(values))
-    tuples = pa.FixedSizeListArray.from_arrays(values[:, positions].T.ravel(), len(values))
-    coded = pa.DictionaryArray.from_arrays(codes[order].astype(np.min_scalar_type(len(positions))), tuples)
-    batch = pa.record_batch({"head": heads[order], "check": checks[order], "values": coded})
+    arrays = {
+        "directory": directory.astype(np.min_scalar_type(len(keys))),
+        "suffixes": suffixes,
+        "codes": codes[order].astype(np.min_scalar_type(len(positions))),
+        "values": values[:, positions].T.ravel(),
+    }
+    batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
 
     name = f"{uuid.uuid4().hex}.arrow"
     file_system, path = FileSystem.from_uri(folder)
@@ -102,17 +111,24 @@ def write_shard(folder: str, keys: np.ndarray, values: np.ndarray, check_type: t
     return name
 
 
-def _split(keys: np.ndarray, check_type: type) -> tuple[np.ndarray, np.ndarray]:
-    return keys.astype(np.uint32), (keys >> np.uint64(32)).astype(check_type)
+def _turned(keys: np.ndarray) -> np.ndarray:
+    """The keys with their halves swapped, so that the bits that a whole shard shares do not lead."""
+    return keys << np.uint64(32) | keys >> np.uint64(32)
+
+
+def _split(keys: np.ndarray, prefix_bits: int, suffix_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    turned = _turned(keys)
+    prefixes = (turned >> np.uint64(32)).view(np.int64) >> 32 - prefix_bits
+    suffixes = turned << np.uint64(prefix_bits) >> np.uint64(64 - 8 * suffix_type.itemsize)
+    return prefixes, suffixes.astype(suffix_type)
 
 
-def _search(heads: np.ndarray, checks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the keys are stored, and where. The few keys with equal heads are stepped through."""
-    wanted_heads, wanted_checks = _split(keys, checks.dtype)
-    at, pending, is_found = np.searchsorted(heads, wanted_heads), np.arange(len(keys)), np.zeros(len(keys), bool)
-    while len(pending := pending[at[pending] < len(heads)]):
-        pending = pending[heads[at[pending]] == wanted_heads[pending]]
-        is_found[pending] = agrees = checks[at[pending]] == wanted_checks[pending]
-        pending = pending[~agrees]
-        at[pending] += 1
-    return np.flatnonzero(is_found), at[is_found]
+def _search(directory: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the keys are stored, and where: a binary search of all keys at once, each within its prefix."""
+    prefixes, wanted = _split(keys, (len(directory) - 2).bit_length(), suffixes.dtype)
+    at, last = directory[prefixes].astype(np.int64), directory[prefixes + 1].astype(np.int64) - 1
+    for power in reversed(range(int((last - at).max() + 1).bit_length())):
+        at += (suffixes[np.minimum(at + (2**power - 1), last)] < wanted) * 2**power
+    inside = np.flatnonzero(at <= last)
+    present = inside[suffixes[at[inside]] == wanted[inside]]
+    return present, at[present]

@@ -127,7 +127,7 @@ def _count(alphabet: Alphabet, order: int, is_wanted: Callable | None, texts: pa
 
 
 def _store(folder: str, n_lower_shards: int, shard: int, tally: Tally) -> Iterator[list]:
-    file = write_shard(folder, tuple_hashes(tally.grams), tally.sums, check_type=np.uint16)
+    file = write_shard(folder, tuple_hashes(tally.grams), tally.sums, suffix_type=np.uint32)
 
     # Padding alone is a context, but is never predicted.
     predicted = tally.sums[0] > 0

@@ -82,3 +82,15 @@ def test_a_table_is_mapped_in_place_or_from_a_fetched_copy(spark, tmp_path):
     spark.sparkContext.addFile(str(tmp_path / name))
     for opened in (table, replace(table, folder="hdfs://elsewhere", is_fetched=True)):
         assert opened.lookup(np.array([4, 4 + 2**33, 2**64 - 1], np.uint64)).tolist() == [[1, 2**40], [0, 0], [2, 6]]
+
+
+@pytest.mark.parametrize("suffix_type", [np.uint32, np.uint64])
+@pytest.mark.parametrize("n_keys", [1, 15, 16, 255, 256, 70_000])
+def test_a_shard_of_any_size_finds_its_keys_and_no_others(tmp_path, n_keys, suffix_type):
+    keys = np.random.default_rng(n_keys).integers(0, 2**64, 2 * n_keys, np.uint64)
+    # A third of the keys crowd under the first prefix.
+    keys[::3] &= ~np.uint64(0xFFF00000)
+    numbers = np.arange(1, n_keys + 1)
+    name = write_shard(tmp_path.as_uri(), keys[:n_keys], numbers[None], suffix_type)
+    found = HashArrays(tmp_path.as_uri(), {0: name}, 1, 1).lookup(keys)
+    assert found[:, 0].tolist() == [*numbers, *[0] * n_keys]
