@@ -48,11 +48,13 @@ class HashArrays:
         """A row of values for each key; zeros for a key that is absent."""
         shards = shard_of(keys, self.n_shards).astype(np.min_scalar_type(self.n_shards))
         order, found = np.argsort(shards, kind="stable"), np.zeros((len(keys), self.width), np.int64)
+        # Seen as one item each, rows are placed several times faster than number by number.
+        row = np.dtype((np.void, found.itemsize * self.width))
         for shard, start, end in runs(shards[order]):
             if shard in self.files:
                 directory, suffixes, codes, values = self._shard(shard)
                 present, at = _search(directory, suffixes, keys[order[start:end]])
-                found[order[start + present]] = values.take(codes[at], axis=0)
+                found.view(row).put(order[start + present], values.view(row).take(codes[at]))
         return found
 
     def _shard(self, shard: int) -> tuple[np.ndarray, ...]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fluebook.llm.hash_arrays import HashArrays, distinct, new_folder, write_shard
-from fluebook.llm.tallies import Tally, blocks, combined, count_texts, finish_shards, receipt, receipts
+from fluebook.llm.tallies import Tally, blocks, count_texts, finish_shards, receipt, receipts
 from fluebook.llm.words import tuple_hashes, utf8, windows
 
 UNKNOWN, START, END, FIRST_SYMBOL = range(4)
@@ -65,14 +65,20 @@ class NgramModel:
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For n-grams of the model's order, the probability of the last symbol after the others."""
         n_grams = grams.shape[1]
-        probability, context = np.full(n_grams, 1 / self.alphabet.size), self.root[None]
+        probability = np.full(n_grams, 1 / self.alphabet.size)
+        contexts, context_of = self.root[None], np.zeros(n_grams, np.int64)
         for length, (entries, discounts) in enumerate(zip(self.entries, self.discounts, strict=True), 1):
-            wanted = [grams[-length:]] + ([grams[-length - 1 : -1]] if length < len(grams) else [])
-            found = entries.lookup(np.concatenate([tuple_hashes(part) for part in wanted]))
-            count, total = found[:n_grams, 0], context[:, 1]
-            mass = count - discounts[np.minimum(count, 3)] + (context[:, 2:] @ discounts[1:]) * probability
-            probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
-            context = found[n_grams:]
+            keys, codes = tuple_hashes(grams[-length:]), np.arange(n_grams)
+            if length < len(grams):
+                # Shorter n-grams recur, and each is also the next symbol's context, so they are looked up once.
+                keys = np.concatenate([keys, tuple_hashes(grams[-length - 1 : -1])])
+                positions, codes = distinct(keys)
+                keys = keys[positions]
+            found = entries.lookup(keys)
+            kept, freed = found[:, 0] - discounts[np.minimum(found[:, 0], 3)], contexts[:, 2:] @ discounts[1:]
+            mass, total = kept[codes[:n_grams]] + freed[context_of] * probability, contexts[:, 1].take(context_of)
+            np.divide(mass, total, out=probability, where=total > 0)
+            contexts, context_of = found, codes[n_grams:]
         return probability
 
 
@@ -136,10 +142,19 @@ def _store(folder: str, n_lower_shards: int, shard: int, tally: Tally) -> Iterat
     yield receipt(shard, file, [len(grams), counts.sum(), len(counts), *counts_of_counts])
 
     if len(grams) > 1:
-        continuations, followers = np.zeros((2, _ENTRY_WIDTH, len(counts)), np.int64)
-        continuations[0] = 1
-        followers[1:] = counts, counts == 1, counts == 2, counts > 2
-        yield blocks(combined([Tally(grams[1:], continuations), Tally(grams[:-1], followers)]), n_lower_shards)
+        yield blocks(_shorter_entries(grams, counts), n_lower_shards)
+
+
+def _shorter_entries(grams: np.ndarray, counts: np.ndarray) -> Tally:
+    """What these n-grams add to the entries of their endings, as continuations, and of their contexts, as followers."""
+    shorter = np.hstack([grams[1:], grams[:-1]])
+    positions, codes = distinct(tuple_hashes(shorter))
+    endings, contexts = codes.reshape(2, -1)
+    sums = np.zeros((_ENTRY_WIDTH, len(positions)), np.int64)
+    np.add.at(sums[0], endings, 1)
+    np.add.at(sums[1], contexts, counts)
+    np.add.at(sums.ravel(), (np.minimum(counts, 3) + 1) * len(positions) + contexts, 1)
+    return Tally(shorter.take(positions, axis=1), sums)
 
 
 def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
