@@ -65,7 +65,7 @@ class BatchTable:
         rows = self.read_batches([]).unionByName(snapshot, allowMissingColumns=True).select(self._schema.names)
         if not self.batches():
             self.append(rows, _SNAPSHOT)
-        elif _digest(rows) != _digest(self.snapshot()):
+        elif digest(rows) != digest(self.snapshot()):
             raise InputError(f"{self._folder.path} was started from another snapshot; a new one needs a new folder")
 
     def snapshot(self) -> DataFrame:
@@ -94,7 +94,7 @@ class SortedLog:
     The runs to read, and the times that a row is rewritten, thus grow with the logarithm of the batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str] = ()):
         self._log = BatchTable(spark, path, f"{schema}, bucket bigint")
         self._bucket, self._order = F.pmod(F.xxhash64(*key), _N_BUCKETS), ["bucket", *key, *order]
 
@@ -105,10 +105,18 @@ class SortedLog:
         absorbed = self._runs(earlier, after=number - _run_length(number))
         self._log.append(absorbed.unionByName(rows.withColumn("bucket", self._bucket)).orderBy(self._order), batch)
 
+    def start_from(self, snapshot: DataFrame) -> None:
+        """Store the first rows. A log that started from other rows raises ``InputError``."""
+        self._log.start_from(snapshot.withColumn("bucket", self._bucket).orderBy(self._order))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._runs(self._log.batches(), after=0).drop("bucket")
+
     def read_near(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The rows from before a batch that share a bucket with one of the keys."""
-        buckets = [bucket for (bucket,) in keys.select(self._bucket).distinct().collect()]
-        return self._runs(self._log.batches(before), after=0).where(F.col("bucket").isin(buckets)).drop("bucket")
+        buckets = ", ".join(f"{bucket}L" for (bucket,) in keys.select(self._bucket).distinct().collect())
+        return self._runs(self._log.batches(before), after=0).where(f"bucket IN ({buckets or 'null'})").drop("bucket")
 
     def _runs(self, batches: Sequence[Commit], after: int) -> DataFrame:
         live, number = [], len(batches)
@@ -201,10 +209,10 @@ class KeyedTable:
         return original, changed
 
 
-def _digest(rows: DataFrame) -> tuple:
-    """Two numbers that follow from the rows, whatever their order and their files."""
+def digest(rows: DataFrame) -> str:
+    """A short text that follows from the rows, whatever their order and their files."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return tuple(rows.select(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first())
+    return rows.select(F.md5(F.concat_ws(",", F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))))).first()[0]
 
 
 def _run_length(number: int) -> int:

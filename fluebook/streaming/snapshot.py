@@ -23,7 +23,7 @@ from fluebook.plans.updates.feeds import (
 from fluebook.scheme import TRAJECTORY_YEARS
 from fluebook.sources.inputs import read_input
 from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY
-from fluebook.sources.tables import DELETED, BatchTable, KeyedTable
+from fluebook.sources.tables import DELETED, BatchTable, KeyedTable, SortedLog
 from fluebook.streaming.jobs import FILINGS, UPDATES, StreamJob, each_batch
 
 _INSTALLATION = "registry_code string, installation_identifier bigint"
@@ -34,6 +34,7 @@ class SectorTotals(StreamJob):
     """Publishes yearly sector totals after each batch, as corrections replace earlier reports.
 
     The totals are moved by the difference that each batch makes, not summed again over all sites.
+    A batch reads only the sites and the earlier corrections that are stored near its own.
     """
 
     @cached_property
@@ -43,14 +44,15 @@ class SectorTotals(StreamJob):
         return BatchTable(self.spark, f"{self.folder}/totals", schema)
 
     @cached_property
-    def _sites(self) -> BatchTable:
+    def _sites(self) -> SortedLog:
         amounts = ", ".join(f"tonnes_{year} bigint" for year in TRAJECTORY_YEARS)
-        return BatchTable(self.spark, f"{self.folder}/sites", f"{_INSTALLATION}, sector string, {amounts}")
+        schema = f"{_INSTALLATION}, sector string, {amounts}"
+        return SortedLog(self.spark, f"{self.folder}/sites", schema, INSTALLATION_KEY)
 
     @cached_property
-    def _refiled(self) -> KeyedTable:
+    def _refiled(self) -> SortedLog:
         schema = f"{_INSTALLATION}, period_year int, filed_at timestamp, filing_id bigint, tonnes bigint"
-        return KeyedTable(self.spark, f"{self.folder}/refiled", schema, REPORT_KEY, FILING_ORDER)
+        return SortedLog(self.spark, f"{self.folder}/refiled", schema, REPORT_KEY, FILING_ORDER)
 
     def writer(self) -> DataStreamWriter:
         self._sites.start_from(load_sites(self.spark, self.data_dir, TRAJECTORY_YEARS))
@@ -67,7 +69,7 @@ class SectorTotals(StreamJob):
     def _store(self, arrived: DataFrame, batch: str) -> None:
         if self.totals.has(batch):
             return
-        self._refiled.upsert(latest_per_key(arrived, REPORT_KEY, FILING_ORDER), batch)
+        self._refiled.append(latest_per_key(arrived, REPORT_KEY, FILING_ORDER), batch)
         in_snapshot = F.get(trajectory(), F.col("period_year") - TRAJECTORY_YEARS[0])
         effects = {
             "year": "period_year",
@@ -76,7 +78,7 @@ class SectorTotals(StreamJob):
             "n_refiled": "bigint(refiled IS NULL)",
         }
         changes = (
-            lookup_join(self._sites.read(), self._moves(arrived, batch), INSTALLATION_KEY)
+            lookup_join(self._sites.read_near(arrived), self._moves(arrived, batch), INSTALLATION_KEY)
             .withColumn("before", F.coalesce("refiled", F.greatest(in_snapshot, F.lit(0))))
             .select("sector", *named(effects))
         )
@@ -84,7 +86,8 @@ class SectorTotals(StreamJob):
 
     def _moves(self, arrived: DataFrame, batch: str) -> DataFrame:
         """Each report of a batch with the tonnes ``refiled`` before it, if any, and those ``after`` it."""
-        stored = self._refiled.read(measure(arrived.select(REPORT_KEY).distinct()), before=batch)
+        reports = measure(arrived.select(REPORT_KEY).distinct())
+        stored = lookup_join(self._refiled.read_near(reports.frame, before=batch), reports, REPORT_KEY, "left_semi")
         filing = f"struct({', '.join(FILING_ORDER)}, tonnes)"
         amounts = {"refiled": f"max(if(is_stored, {filing}, null)).tonnes", "after": f"max({filing}).tonnes"}
         return stacked([stored.withColumn("is_stored", F.lit(True)), arrived]).groupBy(REPORT_KEY).agg(*named(amounts))

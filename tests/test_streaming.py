@@ -97,6 +97,16 @@ def test_totals_start_from_the_snapshot_and_are_published_after_each_batch(spark
         assert by_key(job.result(), "year", "tonnes", "n_emitting", "n_refiled")[2025] == figures
 
 
+def test_a_restarted_screen_knows_the_senders_of_a_newer_register(spark, tmp_path, deliver):
+    for edition, registered in enumerate(["AA_1", "AA_2"]):
+        data_dir = write_inputs(tmp_path / f"in-{edition}", installations=[installation(registered)] * 2)
+        job = FilingScreen(spark, data_dir, str(tmp_path))
+        deliver(FILINGS, [filing(10 * edition + number, f"AA_{number}", 2025, 1, day=0) for number in (1, 2)])
+        job.catch_up()
+    known = sorted(job.result().select("filing_id", "known").collect())
+    assert known == [(1, True), (2, False), (11, False), (12, True)]
+
+
 def test_the_stored_assignment_gains_moves_and_loses_sites(spark, tmp_path, deliver):
     shapes = [region("AA11", [square(0, 0, 4, 4)]), region("AA12", [square(4, 0, 8, 4)])]
     register = [installation(f"AA_{number}") for number in (1, 2, 3)]
