@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.text import folded
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import materialize
+from fluebook.operators.lineage import materialize, measure
 from fluebook.plans.regions.assignment import with_region
 from fluebook.plans.regions.shapes import region_names
 from fluebook.plans.sites.figures import total
@@ -15,6 +15,10 @@ from fluebook.sources.inputs import read_inputs
 
 _GRAM_LENGTH = 3
 
+# Within these bounds, trying every term on a label costs less than listing the label's runs of letters.
+_MAX_SCANNED_TERMS = 128
+_MAX_SCANNED_BYTES = 64 * 1024
+
 # Stands between a region's name and its code. Folding removes this accent, so no term can span it.
 _SEPARATOR = "\N{COMBINING ACUTE ACCENT}"
 
@@ -42,15 +46,20 @@ def catalog(located: DataFrame, shapes: DataFrame) -> DataFrame:
 def search(entries: DataFrame, searches: DataFrame) -> DataFrame:
     """The entries whose label, or region code, contains each typed text, ignoring case and accents.
 
-    Terms are filed under their first three letters. An entry looks up each distinct run of up to three
-    letters in its label, under its number alone, and then searches the label once for each term that it met.
+    A few terms are all tried on each label in place. More are filed under their first three letters: an entry
+    looks up each distinct run of up to three letters in its label, under its number alone, and then searches
+    the label once for each term that it met. Both ways give the same rows.
     """
-    terms = searches.select("search_id", folded(F.trim("typed_text")).alias("term")).where("term != ''")
+    terms = measure(searches.select("search_id", folded(F.trim("typed_text")).alias("term")).where("term != ''"))
     region_code = F.when(F.col("kind") == "region", F.col("entry_key"))
     text = F.concat_ws(_SEPARATOR, folded("label"), folded(region_code))
-    numbered = materialize(entries.withColumns({"text": text, "entry": F.monotonically_increasing_id()}))
-    found = numbered.join(candidates(numbered, terms), "entry").where("contains(text, term)")
-    return found.select("search_id", *entries.columns)
+    if terms.n_rows <= _MAX_SCANNED_TERMS and terms.n_bytes <= _MAX_SCANNED_BYTES:
+        every_term = terms.frame.select(F.collect_list(F.struct("*"))).scalar()
+        tried = entries.withColumn("text", text).select("*", F.inline(every_term))
+    else:
+        numbered = materialize(entries.withColumns({"text": text, "entry": F.monotonically_increasing_id()}))
+        tried = numbered.join(candidates(numbered, terms.frame), "entry")
+    return tried.where("contains(text, term)").select("search_id", *entries.columns)
 
 
 def candidates(entries: DataFrame, terms: DataFrame) -> DataFrame:

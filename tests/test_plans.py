@@ -1,6 +1,7 @@
 """The properties of the plans that decide how they scale."""
 
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -14,7 +15,7 @@ from fluebook.plans.reports.concentration import top_emitters
 from fluebook.plans.reports.totals import top_countries
 from fluebook.plans.selections import members
 from fluebook.plans.selections.answers import selection_largest_sites
-from fluebook.plans.selections.search import candidates, search
+from fluebook.plans.selections.search import candidates, search, search_catalog
 from fluebook.plans.sites.profile import geocoded_sites, load_sites, site_profiles
 from fluebook.sources.inputs import read_inputs
 from fluebook.sources.tables import SortedLog, write_parquet
@@ -59,7 +60,9 @@ def test_the_summary_reads_the_yearly_reports_once(spark, small_data):
     assert "".join([*plans[None], plan_of(summary)]).count("installation_years.parquet") == 1
 
 
-def test_a_long_label_is_one_candidate_per_term_and_matches_at_its_end(spark):
+@pytest.mark.parametrize("max_scanned", [0, 100])
+def test_a_long_label_is_one_candidate_per_term_and_matches_at_its_end(spark, monkeypatch, max_scanned):
+    monkeypatch.setattr("fluebook.plans.selections.search._MAX_SCANNED_TERMS", max_scanned)
     label = "ab" * 60_000 + "🙂c"
     terms = frame(spark, enumerate(["abab🙂c", "abax", "🙂", "x"]), "search_id long, typed_text string")
     entries = frame(spark, [("plant", "AA_1", label)], "kind string, entry_key string, label string")
@@ -68,6 +71,12 @@ def test_a_long_label_is_one_candidate_per_term_and_matches_at_its_end(spark):
     assert by_key(met, "search_id", "entry") == {0: 7, 1: 7, 2: 7}
 
 
+def test_filed_terms_find_what_scanned_terms_find(spark, small_data, monkeypatch):
+    scanned = Counter(search_catalog(spark, small_data).collect())
+    monkeypatch.setattr("fluebook.plans.selections.search._MAX_SCANNED_TERMS", 0)
+    assert scanned and Counter(search_catalog(spark, small_data).collect()) == scanned
+
+
 def test_what_a_selection_stores_is_linear_in_its_lists(spark, monkeypatch):
     lists = {"installation_ids": [f"AA_{n}" for n in range(20_000)], "holders": [f"H{2 * n}" for n in range(20_000)]}
     saved = [{"selection_id": 1, **lists}, {"selection_id": 2, "holders": ["H3"]}]
@@ -92,6 +101,16 @@ def test_a_few_keys_read_little_of_a_long_sorted_log(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in near.inputFiles()}) == 2
 
 
+def test_a_few_keys_read_little_of_a_sorted_snapshot(spark, tmp_path):
+    log, keys = SortedLog(spark, str(tmp_path), "key bigint", ["key"]), frame(spark, [(77,)], "key bigint")
+    log.start_from(spark.range(600_000).toDF("key"))
+    near = log.read_near(keys)
+    assert 77 in [row.key for row in near.collect()]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 60_000
+    assert (log.read().count(), log.read_near(keys.limit(0)).count()) == (600_000, 0)
+
+
 def test_sites_from_many_files_find_their_regions_without_being_shuffled(spark, small_data, tmp_path):
     register, shapes = read_inputs(spark, small_data, "installations", "region_shapes")
     register = write_parquet(register.repartition(spark.sparkContext.defaultParallelism), str(tmp_path / "register"))
