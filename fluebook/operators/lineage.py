@@ -4,13 +4,18 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fluebook.sources.files import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -55,7 +60,19 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     """
     path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path, compression="zstd")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _FOLDER_OF[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free the disk of a table from :func:`materialize_as_table`, once all that was made from it is stored itself.
+
+    Any other DataFrame is left alone, so nothing goes but a folder that this run has made.
+    """
+    if path := _FOLDER_OF.pop(table, None):
+        file_system, location = resolve(table.sparkSession, path)
+        file_system.delete(location, True)
 
 
 def measure(frame: DataFrame) -> Measured:
