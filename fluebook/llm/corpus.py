@@ -12,6 +12,7 @@ COLUMNS = {
     "labels": ("doc_id", "quality", "toxic"),
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url", "html"),
+    "embeddings": ("vec_id", "embedding"),
 }
 
 
