@@ -1,15 +1,18 @@
 """Each operator as a job over a folder of corpus tables, with its production settings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fluebook.llm import quality_classifier, toxicity
+from fluebook.llm.clustering import cluster_embeddings
+from fluebook.llm.collocations import mine_collocations
 from fluebook.llm.corpus import in_fold, read_table
 from fluebook.llm.credentials import STRONG_KINDS, find_secrets
 from fluebook.llm.html_templates import extract_main_text
 from fluebook.llm.mixing import draw_mixture, fit_mixture, with_tokens_and_topic
 from fluebook.llm.perplexity import score_documents, train_word_model
 from fluebook.llm.quality_rules import judge_quality
+from fluebook.llm.repeats import remove_repeats
 from fluebook.llm.simhash import near_duplicate_groups
 from fluebook.llm.winnowing import benchmark_overlap
 from fluebook.operators.lineage import materialize_as_table
@@ -96,5 +99,37 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.score_quality(docs, network).select(_predictions(held_out, quality_classifier.THRESHOLD))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the strings of 100 bytes that occurred before, and tell what went and what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str, per_language: int = 2000) -> DataFrame:
+    """List each language's most cohesive phrases, with the counts of the phrase, its two parts and all words."""
+    ranked = mine_collocations(read_table(spark, data_dir, "documents")).where(F.col("rank") <= per_language)
+    return ranked.withColumnsRenamed({"n_phrase": "a", "n_left": "l", "n_right": "r", "n_words": "n"})
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every embedding into one of 16 clusters, with their inertia and a digest of their centroids.
+
+    An inertia that does not fit 64 bits is null.
+    """
+    found = cluster_embeddings(read_table(spark, data_dir, "embeddings"), n_components=64, n_clusters=16, n_rounds=3)
+    clusters = found.clusters().select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy(F.lit(0))).try_cast("long").alias("inertia"),
+        F.expr("sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    return found.assignment.join(F.broadcast(clusters), "cluster").select(found.assignment.columns + clusters.columns[1:])
+
+
 def _predictions(held_out: Column, threshold: float) -> list[Column | str]:
     return ["doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")]
