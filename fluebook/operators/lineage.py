@@ -65,14 +65,15 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     return table
 
 
-def release(table: DataFrame) -> None:
-    """Free the disk of a table from :func:`materialize_as_table`, once all that was made from it is stored itself.
+def release(*tables: DataFrame) -> None:
+    """Free the disk of tables from :func:`materialize_as_table`, once all that was made from them is stored itself.
 
     Any other DataFrame is left alone, so nothing goes but a folder that this run has made.
     """
-    if path := _FOLDER_OF.pop(table, None):
-        file_system, location = resolve(table.sparkSession, path)
-        file_system.delete(location, True)
+    for table in tables:
+        if path := _FOLDER_OF.pop(table, None):
+            file_system, location = resolve(table.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def measure(frame: DataFrame) -> Measured:

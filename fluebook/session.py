@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Spark's own limit is 64 MB, and a Python task holds several copies of a batch outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3500000"}
+
 SETTINGS = {
+    **_SMALL_BATCHES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -28,3 +32,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("fluebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session small Arrow batches unless it has chosen a size. This lasts, and never affects a result."""
+    for name, value in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
