@@ -8,6 +8,7 @@ only the pages that their binary searches touch, and all tasks on a machine shar
 
 import uuid
 from dataclasses import dataclass, field, replace
+from pathlib import Path
 from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
@@ -27,21 +28,20 @@ _MOST_KEYS_PER_PREFIX = 16
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A stored table with ``width`` values per key. ``files`` names each shard that is not empty."""
+    """A table with ``width`` values per key in a folder of its own. Only ``n_stored`` shards have any key."""
 
     folder: str
-    files: dict[int, str]
     n_shards: int
+    n_stored: int
     width: int
     is_fetched: bool = False
     _mapped: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def on_executors(self, spark: SparkSession) -> "HashArrays":
         """Make the table mappable by tasks. Unless it is on a mounted disk, Spark fetches it to each executor."""
-        if urlsplit(self.folder).scheme in ("", "file"):
+        if not self.n_stored or urlsplit(self.folder).scheme in ("", "file"):
             return self
-        for name in self.files.values():
-            spark.sparkContext.addFile(f"{self.folder}/{name}")
+        spark.sparkContext.addFile(self.folder, recursive=True)
         return replace(self, is_fetched=True)
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
@@ -51,20 +51,24 @@ class HashArrays:
         # Seen as one item each, rows are placed several times faster than number by number.
         row = np.dtype((np.void, found.itemsize * self.width))
         for shard, start, end in runs(shards[order]):
-            if shard in self.files:
-                directory, suffixes, codes, values = self._shard(shard)
+            if shard not in self._mapped:
+                self._mapped[shard] = self._opened(shard)
+            if self._mapped[shard]:
+                directory, suffixes, codes, values = self._mapped[shard]
                 present, at = _search(directory, suffixes, keys[order[start:end]])
                 found.view(row).put(order[start + present], values.view(row).take(codes[at]))
         return found
 
-    def _shard(self, shard: int) -> tuple[np.ndarray, ...]:
-        if shard not in self._mapped:
-            name = self.files[shard]
-            path = SparkFiles.get(name) if self.is_fetched else f"{unquote(urlsplit(self.folder).path)}/{name}"
-            with pa.memory_map(path) as source:
-                *arrays, values = [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
-            self._mapped[shard] = *arrays, values.reshape(-1, self.width)
-        return self._mapped[shard]
+    def _opened(self, shard: int) -> tuple[np.ndarray, ...]:
+        folder = Path(unquote(urlsplit(self.folder).path))
+        path = Path(SparkFiles.get(folder.name) if self.is_fetched else folder, f"{shard}.arrow")
+        if self.n_stored < self.n_shards and not path.exists():
+            if self.n_stored and not path.parent.exists():
+                raise FileNotFoundError(f"This executor cannot reach {path.parent}")
+            return ()
+        with pa.memory_map(str(path)) as source:
+            *arrays, values = [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
+        return *arrays, values.reshape(-1, self.width)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -86,8 +90,8 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions, codes
 
 
-def write_shard(folder: str, keys: np.ndarray, values: np.ndarray, suffix_type: type = np.uint64) -> str:
-    """Store keys with one array per value, under a new name so that attempts at one task cannot collide.
+def write_shard(folder: str, shard: int, keys: np.ndarray, values: np.ndarray, suffix_type: type = np.uint64) -> None:
+    """Store keys with one array per value. The file gets its name once it is whole, so a task can run twice.
 
     The default suffix keeps all 64 bits. With one of 32 bits, a shard of any size takes an absent key for
     one of its own less than once in 250 million lookups.
@@ -105,12 +109,12 @@ def write_shard(folder: str, keys: np.ndarray, values: np.ndarray, suffix_type:
     }
     batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
 
-    name = f"{uuid.uuid4().hex}.arrow"
     file_system, path = FileSystem.from_uri(folder)
     file_system.create_dir(path)
-    with file_system.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_file(sink, batch.schema) as writer:
+    attempt = f"{path}/{shard}.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(attempt) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
         writer.write_batch(batch)
-    return name
+    file_system.move(attempt, f"{path}/{shard}.arrow")
 
 
 def _turned(keys: np.ndarray) -> np.ndarray:

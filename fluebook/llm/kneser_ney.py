@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fluebook.llm.exchange import Exchange
 from fluebook.llm.hash_arrays import HashArrays, distinct, new_folder, write_shard
 from fluebook.llm.tallies import Tally, blocks, count_texts, finish_shards, receipt, receipts
 from fluebook.llm.words import tuple_hashes, utf8, windows
@@ -97,24 +98,23 @@ def train_model(
     if order < 1:
         raise ValueError("The order must be at least one.")
     spark = docs.sparkSession
-    folder = new_folder(spark, "ngrams")
     most = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = [min(most, 1 + alphabet.size**length // _FEWEST_PER_SHARD) for length in range(order + 1)]
-
-    rows = count_texts(docs, partial(_count, alphabet, order, is_wanted), shards[order])
-    for length in range(order, 0, -1):
-        rows = finish_shards(rows, shards[length], partial(_store, folder, shards[length - 1]))
-    stored = receipts(rows)
-
-    entries, totals = [], np.zeros((order, 6), np.int64)
-    for length in range(1, order + 1):
-        own = [row for row in stored if row.totals[0] == length]
-        files, width = {row.shard: row.file for row in own}, _ENTRY_WIDTH if length < order else 1
-        entries.append(HashArrays(folder, files, shards[length], width).on_executors(spark))
-        totals[length - 1] = sum(np.array(row.totals[1:]) for row in own)
-    total, n_unigrams, once, twice = totals[0, :4]
+    ways = [Exchange.to(spark, min(most, 1 + alphabet.size**n // _FEWEST_PER_SHARD)) for n in range(order + 1)]
+    folders = {length: new_folder(spark, f"{length}-grams") for length in range(1, order + 1)}
+
+    rows = count_texts(docs, partial(_count, alphabet, order, is_wanted), ways[order])
+    for length in reversed(folders):
+        rows = finish_shards(rows, ways[length], partial(_store, folders[length], ways[length - 1]))
+    totals = receipts(rows, order + 1, 6)
+
+    entries = [
+        HashArrays(folder, ways[length].n_shards, int(totals[length, 0]), _ENTRY_WIDTH if length < order else 1)
+        for length, folder in folders.items()
+    ]
+    total, n_unigrams, once, twice = totals[1, 1:5]
     root = np.array([0, total, once, twice, n_unigrams - once - twice])
-    return NgramModel(alphabet, entries, [_discounts(counts) for counts in totals[:, 2:]], root)
+    discounts = [_discounts(counts) for counts in totals[1:, 3:]]
+    return NgramModel(alphabet, [table.on_executors(spark) for table in entries], discounts, root)
 
 
 def _distinct_grams(symbols: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,17 +132,17 @@ def _count(alphabet: Alphabet, order: int, is_wanted: Callable | None, texts: pa
     return Tally(grams.compress(real, axis=1), np.bincount(codes)[None, real])
 
 
-def _store(folder: str, n_lower_shards: int, shard: int, tally: Tally) -> Iterator[list]:
-    file = write_shard(folder, tuple_hashes(tally.grams), tally.sums, suffix_type=np.uint32)
+def _store(folder: str, onward: Exchange, shard: int, tally: Tally) -> Iterator[list]:
+    write_shard(folder, shard, tuple_hashes(tally.grams), tally.sums, suffix_type=np.uint32)
 
     # Padding alone is a context, but is never predicted.
     predicted = tally.sums[0] > 0
     grams, counts = tally.grams.compress(predicted, axis=1), tally.sums[0, predicted]
     counts_of_counts = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-    yield receipt(shard, file, [len(grams), counts.sum(), len(counts), *counts_of_counts])
+    yield receipt(shard, len(grams), [counts.sum(), len(counts), *counts_of_counts])
 
     if len(grams) > 1:
-        yield blocks(_shorter_entries(grams, counts), n_lower_shards)
+        yield blocks(_shorter_entries(grams, counts), onward)
 
 
 def _shorter_entries(grams: np.ndarray, counts: np.ndarray) -> Tally:

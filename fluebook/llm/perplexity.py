@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fluebook.llm.batches import SLICE_BYTES, map_texts
+from fluebook.llm.exchange import Exchange
 from fluebook.llm.hash_arrays import HashArrays, distinct, new_folder, write_shard
 from fluebook.llm.kneser_ney import FIRST_SYMBOL, Alphabet, NgramModel, train_model
 from fluebook.llm.tallies import Tally, count_texts, finish_shards, receipt, receipts
@@ -67,6 +68,7 @@ def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
     The result has ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` and ``score``
     (the text's log10 probability by the unigram baseline and by the model) and ``perplexity`` per token.
     Repeated rows and null ids each get their own row.
+    A text is read whole, however long, with working memory of up to fifty times its size.
     """
     vocabulary = model.vocabulary
 
@@ -98,9 +100,10 @@ def _count_words(docs: DataFrame) -> Vocabulary:
         keys, counts = tuple_hashes(tally.grams), tally.sums[0]
         ranked = np.lexsort((keys, -counts))
         symbols = FIRST_SYMBOL + shard + n_shards * np.arange(len(tally))
-        file = write_shard(folder, keys[ranked], np.stack([symbols, counts[ranked]]))
-        yield receipt(shard, file, [counts.sum(), len(tally)])
+        write_shard(folder, shard, keys[ranked], np.stack([symbols, counts[ranked]]))
+        yield receipt(shard, 0, [counts.sum(), len(tally)])
 
-    stored = receipts(finish_shards(count_texts(docs, count, n_shards), n_shards, store))
-    table = HashArrays(folder, {row.shard: row.file for row in stored}, n_shards, 2).on_executors(spark)
-    return Vocabulary(table, docs.count(), sum(row.totals[0] for row in stored), sum(row.totals[1] for row in stored))
+    exchange = Exchange.to(spark, n_shards)
+    stored = finish_shards(count_texts(docs, count, exchange), exchange, store)
+    n_stored, n_words, n_distinct = receipts(stored, 1, 2)[0].tolist()
+    return Vocabulary(HashArrays(folder, n_shards, n_stored, 2).on_executors(spark), docs.count(), n_words, n_distinct)

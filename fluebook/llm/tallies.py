@@ -1,8 +1,9 @@
 """Adding up counts by n-gram across a cluster.
 
 There are nearly as many distinct n-grams as tokens, and a Spark row for each would be several times
-the size of the text. So a task first merges what it has counted, then sends each shard one compressed
-block. An n-gram's shard follows from its own hash, so no frequent word or context crowds a task.
+the size of the text. So a task first merges what it has counted, then sends it through an exchange of compressed
+blocks, which their receiver merges as they arrive. An n-gram's shard follows from its own hash, so no frequent
+word or context crowds a task.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,14 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fluebook.llm.batches import map_batches, runs, slices, whole_text
+from fluebook.llm.exchange import BLOCKS, Exchange, Rows
 from fluebook.llm.hash_arrays import distinct, shard_of
 from fluebook.llm.words import tuple_hashes
 
-# A row is a block on its way to a shard, or the receipt for a stored shard: its file and some totals.
-_SCHEMA = "shard int, block binary, file string, totals array<long>"
+# A block starts with the length of its n-grams, or with this if it is the receipt for a stored shard.
+_RECEIPT = b"\0"
 
 _ROWS_PER_MERGE = 600_000
 
@@ -34,53 +37,57 @@ class Tally:
         return self.grams.shape[1]
 
 
-def count_texts(docs: DataFrame, count: Callable[[pa.Array], Tally], n_shards: int) -> DataFrame:
+def count_texts(docs: DataFrame, count: Callable[[pa.Array], Tally], exchange: Exchange) -> DataFrame:
     """Count in every slice of the texts, giving blocks for :func:`finish_shards`."""
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for tally in _merged((count(piece[0]) for piece in slices(batches)), _ROWS_PER_MERGE * 2 // 3):
-            yield blocks(tally, n_shards)
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Rows:
+        return _sent((count(piece[0]) for piece in slices(batches)), exchange, hop=0)
 
-    return map_batches(docs.select(whole_text().alias("text")), scatter, _SCHEMA)
+    return map_batches(docs.select(whole_text().alias("text")), scatter, BLOCKS)
 
 
-def finish_shards(rows: DataFrame, n_shards: int, finish: Callable[[int, Tally], Iterable[list]]) -> DataFrame:
+def finish_shards(rows: DataFrame, exchange: Exchange, finish: Callable[[int, Tally], Rows]) -> DataFrame:
     """Add up each shard in a task, for ``finish`` to turn into a :func:`receipt` and further :func:`blocks`."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        received: dict[int, list[bytes]] = {}
-        for batch in batches:
-            yield batch.filter(batch["block"].is_null()).columns
-            for row in batch.filter(batch["block"].is_valid()).to_pylist():
-                received.setdefault(row["shard"], []).append(row["block"])
-        for shard, packed in received.items():
-            (tally,) = _merged(map(_unpack, packed), np.inf)
+    def relay(hop: int, address: int, received: Iterator[bytes]) -> Rows:
+        passing = []
+        yield from _sent(_tallies(received, passing), exchange, hop)
+        yield [[address] * len(passing), passing]
+
+    def gather(shard: int, received: Iterator[bytes]) -> Rows:
+        passing = []
+        for tally in merged(_tallies(received, passing), np.inf):
             yield from finish(shard, tally)
+        yield [[shard] * len(passing), passing]
 
-    return map_batches(rows.repartitionById(n_shards, "shard"), gather, _SCHEMA)
+    return exchange.deliver(rows, relay, gather, BLOCKS)
 
 
-def blocks(tally: Tally, n_shards: int) -> list:
-    """The rows that take a tally to its shards."""
-    shards = shard_of(tuple_hashes(tally.grams), n_shards)
-    order = np.argsort(shards << 32 | tally.grams[0] & 0xFFFFFFFF)
-    parts = {shard: order[start:end] for shard, start, end in runs(shards[order])}
+def blocks(tally: Tally, exchange: Exchange, hop: int = 0) -> list:
+    """The rows that take a tally towards its shards."""
+    addresses = exchange.addresses(shard_of(tuple_hashes(tally.grams), exchange.n_shards), hop)
+    order = np.argsort(addresses << 32 | tally.grams[0] & 0xFFFFFFFF)
+    parts = {address: order[start:end] for address, start, end in runs(addresses[order])}
     compressor = zstandard.ZstdCompressor(level=1)
     packed = [_pack(tally.grams.take(at, axis=1), tally.sums.take(at, axis=1), compressor) for at in parts.values()]
-    return [list(parts), packed, [None] * len(parts), [None] * len(parts)]
+    return [list(parts), packed]
 
 
-def receipt(shard: int, file: str, totals: Iterable[int]) -> list:
-    """The row that reports a stored shard. It passes through later shuffles unchanged."""
-    return [[shard], [None], [file], [[int(total) for total in totals]]]
+def receipt(shard: int, table: int, figures: Iterable[int]) -> list:
+    """The row that reports a stored shard of a numbered table. It passes through later shuffles unchanged."""
+    return [[shard], [_RECEIPT + " ".join(map(str, [table, 1, *figures])).encode()]]
 
 
-def receipts(rows: DataFrame) -> list[Row]:
-    """Run the counting, free the disk that its shuffles took, and give one receipt per task that stored a shard."""
-    job = rows.select("shard", "file", "totals").rdd
-    stored = job.collect()
+def receipts(rows: DataFrame, n_tables: int, n_figures: int) -> np.ndarray:
+    """Run the counting and free the disk of its shuffles. Each table gets a row: its shards, then their sums."""
+    numbers = rows.selectExpr("CAST(split(string(substr(block, 2)), ' ') AS array<long>) AS numbers")
+    figures = numbers.selectExpr("numbers[0] AS number", f"posexplode(slice(numbers, 2, {n_figures + 1}))")
+    job = figures.groupBy("number", "pos").agg(F.sum("col")).rdd
+    totals = np.zeros((n_tables, n_figures + 1), np.int64)
+    for table, place, total in job.collect():
+        totals[table, place] = total
     job.cleanShuffleDependencies(blocking=False)
-    return stored
+    return totals
 
 
 def combined(tallies: Sequence[Tally]) -> Tally:
@@ -93,7 +100,7 @@ def combined(tallies: Sequence[Tally]) -> Tally:
     return Tally(grams.take(positions, axis=1), sums)
 
 
-def _merged(tallies: Iterable[Tally], most_held: float) -> Iterator[Tally]:
+def merged(tallies: Iterable[Tally], most_held: float) -> Iterator[Tally]:
     """Merge tallies as they come, giving out the result whenever it has more than ``most_held`` n-grams."""
     held, n_fresh = [], 0
     for tally in tallies:
@@ -108,6 +115,19 @@ def _merged(tallies: Iterable[Tally], most_held: float) -> Iterator[Tally]:
         yield held.pop()
 
 
+def _sent(tallies: Iterable[Tally], exchange: Exchange, hop: int) -> Rows:
+    return (blocks(tally, exchange, hop) for tally in merged(tallies, _ROWS_PER_MERGE * 2 // 3))
+
+
+def _tallies(received: Iterator[bytes], passing: list[bytes]) -> Iterator[Tally]:
+    """Unpack blocks one at a time, setting receipts aside."""
+    for block in received:
+        if block.startswith(_RECEIPT):
+            passing.append(block)
+        else:
+            yield _unpack(block)
+
+
 def _pack(grams: np.ndarray, sums: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress each byte of each array on its own, the first array as differences, leaving out leading zeros."""
     columns = np.vstack([np.diff(grams[0], prepend=0), grams[1:], sums]).view(np.uint64)

@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -9,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fluebook.llm.exchange import FAN_OUT_SETTING, Exchange
 from fluebook.llm.hash_arrays import HashArrays, write_shard
 from fluebook.llm.kneser_ney import END, START, UNKNOWN
 from fluebook.llm.perplexity import score_documents, train_word_model
 from fluebook.llm.queries import language_model_scores
+from fluebook.llm.tallies import Tally, blocks, merged
 from tests.comparing import by_key
 from tests.llm.plain_kneser_ney import PlainModel
 from tests.llm.samples import ODD_TEXTS, documents, fold, lower_ascii, prose, sample_texts, with_clashing_columns
@@ -49,8 +52,9 @@ def test_the_job_equals_the_textbook_model_and_beats_unigrams_on_held_out_texts(
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_odd_and_repeated_texts_at_any_order(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (2, 4), (4, 100)])
+def test_odd_and_repeated_texts_at_any_order_and_over_any_number_of_hops(spark, configure, monkeypatch, order, fan_out):
+    configure({FAN_OUT_SETTING: fan_out})
     monkeypatch.setattr("fluebook.llm.tallies._ROWS_PER_MERGE", 30)
     training = [*ODD_TEXTS, *ODD_TEXTS[:5], *(prose(seed, 300) for seed in range(20))]
     texts = [*ODD_TEXTS, prose(0, 300), prose(99, 300), "never seen before"]
@@ -69,6 +73,28 @@ def test_probabilities_after_any_context_add_up_to_one(spark):
         assert model.ngrams.probabilities(grams).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("n_shards", [107, 10_700, 107_000, 20_000_000])
+def test_a_load_of_counts_makes_a_bounded_number_of_blocks_however_many_shards_there_are(spark, n_shards):
+    tally = Tally(np.random.default_rng(0).integers(0, 10**6, (3, 50_000)), np.ones((1, 50_000), np.int64))
+    exchange = Exchange.to(spark, n_shards)
+    assert len(blocks(tally, exchange)[0]) < 400 and len(exchange.strides) <= 3
+
+
+def test_a_shard_needs_no_more_memory_for_ten_times_the_blocks(monkeypatch):
+    monkeypatch.setattr("fluebook.llm.tallies._ROWS_PER_MERGE", 20_000)
+
+    def peak_bytes(n_blocks):
+        tracemalloc.start()
+        arriving = (Tally(np.arange(2000)[None], np.ones((1, 2000), np.int64)) for _ in range(n_blocks))
+        (whole,) = merged(arriving, np.inf)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert whole.sums.tolist() == [[n_blocks] * 2000]
+        return peak
+
+    assert peak_bytes(1000) < 1.2 * peak_bytes(100)
+
+
 def test_empty_tables(spark):
     model = train_word_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).count() == 0
@@ -77,10 +103,13 @@ def test_empty_tables(spark):
 
 def test_a_table_is_mapped_in_place_or_from_a_fetched_copy(spark, tmp_path):
     keys = np.array([4 + 2**32, 2**64 - 1, 4], np.uint64)
-    name = write_shard(tmp_path.as_uri(), keys, np.array([[1, 2, 1], [2**40, 6, 2**40]]))
-    table = HashArrays(tmp_path.as_uri(), {0: name}, 1, 2)
-    spark.sparkContext.addFile(str(tmp_path / name))
-    for opened in (table, replace(table, folder="hdfs://elsewhere", is_fetched=True)):
+    for _ in ("first attempt", "second attempt"):
+        write_shard(tmp_path.as_uri(), 0, keys, np.array([[1, 2, 1], [2**40, 6, 2**40]]))
+    table = HashArrays(tmp_path.as_uri(), 1, 1, 2)
+    spark.sparkContext.addFile(str(tmp_path), recursive=True)
+    with pytest.raises(FileNotFoundError):
+        replace(table, folder=f"{table.folder}/unreachable", n_shards=2).lookup(keys)
+    for opened in (table, replace(table, folder=f"hdfs://elsewhere/{tmp_path.name}", is_fetched=True)):
         assert opened.lookup(np.array([4, 4 + 2**33, 2**64 - 1], np.uint64)).tolist() == [[1, 2**40], [0, 0], [2, 6]]
 
 
@@ -91,6 +120,6 @@ def test_a_shard_of_any_size_finds_its_keys_and_no_others(tmp_path, n_keys, suff
     # A third of the keys crowd under the first prefix.
     keys[::3] &= ~np.uint64(0xFFF00000)
     numbers = np.arange(1, n_keys + 1)
-    name = write_shard(tmp_path.as_uri(), keys[:n_keys], numbers[None], suffix_type)
-    found = HashArrays(tmp_path.as_uri(), {0: name}, 1, 1).lookup(keys)
+    write_shard(tmp_path.as_uri(), 0, keys[:n_keys], numbers[None], suffix_type)
+    found = HashArrays(tmp_path.as_uri(), 1, 1, 1).lookup(keys)
     assert found[:, 0].tolist() == [*numbers, *[0] * n_keys]
