@@ -10,9 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fluebook.functions.columns import named
 from fluebook.llm.batches import SLICE_BYTES, map_texts
 from fluebook.llm.kneser_ney import BYTES, train_model
 from fluebook.llm.text_measures import MEASURES, measure_texts
@@ -27,8 +28,10 @@ _BINS_PER_DECADE = 1000
 class QualityRules:
     """The limits that a document must keep to.
 
-    A language's band runs from the ``tail`` quantile of its prose, divided by ``tolerance``, to the opposite
-    quantile times ``tolerance``. A language with under ``min_band_docs`` of prose takes the band of all languages.
+    A language's band runs from the ``low_quantile`` of its prose, divided by ``tolerance``, to all but the highest
+    ``tail``, times ``tolerance``. The low end lies well inside, because boilerplate passes for prose and would
+    otherwise set its own limit. Each band is blended with that of all languages, which weighs as much as
+    ``pooled_docs`` documents of its own, so a rare language leans on the others and grows out of them smoothly.
     """
 
     min_words: int = 10
@@ -36,9 +39,10 @@ class QualityRules:
     prose_symbols_per_word: float = 0.1
     prose_capital_share: float = 0.3
     order: int = 5
+    low_quantile: float = 0.25
     tail: float = 0.01
     tolerance: float = 2.0
-    min_band_docs: int = 20
+    pooled_docs: float = 10
 
     def fail_base(self, measures: dict[str, np.ndarray]) -> np.ndarray:
         """Which texts are too short or too repetitive, whatever their perplexity."""
@@ -62,6 +66,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
     the band from ``lowest`` to ``highest``, both included. If no document is prose, there is no band and only
     the base rules apply. A null text is empty and fails them. A null language is a language of its own.
     Repeated rows and null ids each count and get their own row.
+    A text is read whole, however long, with working memory of up to fifty times its size.
     """
     model = train_model(docs, BYTES, rules.order, is_wanted=lambda texts: rules.look_like_prose(measure_texts(texts)))
 
@@ -89,16 +94,18 @@ def _with_bands(assessed: DataFrame, rules: QualityRules) -> DataFrame:
     histogram = histogram.withColumns(
         {"through": F.sum("count").over(language.orderBy("bin")), "n_docs": F.sum("count").over(language)}
     )
-    n_tail = rules.tail * F.col("n_docs")
-    is_inner = (F.col("through") > n_tail) & (F.expr("n_docs - through + count") > n_tail)
-    bands = materialize(
-        histogram.where(is_inner & (F.isnull("language") | (F.col("n_docs") >= rules.min_band_docs)))
-        .groupBy("language")
-        .agg(
-            (10 ** (F.min("bin") / _BINS_PER_DECADE) / rules.tolerance).alias("lowest"),
-            (10 ** ((F.max("bin") + 1) / _BINS_PER_DECADE) * rules.tolerance).alias("highest"),
-        )
-    )
-    banded = lookup_join(assessed, bands, ["language"], "left")
-    overall = bands.where("language IS NULL").drop("language").collect()
-    return banded.fillna(overall[0].asDict()) if overall else banded
+    figures = {
+        "n_docs": "max(n_docs)",
+        "low_bin": f"min(bin) FILTER (WHERE through > {rules.low_quantile} * n_docs)",
+        "high_bin": f"max(bin) FILTER (WHERE n_docs - through + `count` > {rules.tail} * n_docs) + 1",
+    }
+    bands = materialize(histogram.groupBy("language").agg(*named(figures)))
+    pooled = bands.where("language IS NULL").first()
+    own_weight = F.col("n_docs") / (F.col("n_docs") + rules.pooled_docs)
+
+    def limit(name: str) -> Column:
+        common = F.lit(pooled[name] if pooled else None).cast("double")
+        return 10 ** (F.coalesce(common + own_weight * (F.col(name) - common), common) / _BINS_PER_DECADE)
+
+    limits = {"lowest": limit("low_bin") / rules.tolerance, "highest": limit("high_bin") * rules.tolerance}
+    return lookup_join(assessed, bands, ["language"], "left").withColumns(limits)
