@@ -8,11 +8,15 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# Bits that describe a token. CHROME is what the markup itself declares to be a menu, advert, comment or the like.
-START, END, TEXT, CHROME, CONTAINER, ARTICLE, MAIN, HEADLINE, PARAGRAPH = (1 << bit for bit in range(9))
+START, END, TEXT = 1, 2, 4
+# What an element is by its tag or role. CHROME is a menu, footer, form or the like, and a CELL any part of a table.
+CHROME, CONTAINER, ARTICLE, MAIN, HEADLINE, HEADING, PARAGRAPH, FORM, CELL = (8 << bit for bit in range(9))
+# A word in its class or id is usually that of chrome. Such words often mislead, as in ``no-sidebar``.
+SUSPECT = 8 << 9
 
 _CONTAINERS = {"div", "section", "article", "main", "form", "center", "table", "tbody", "tr", "td"}
 _CHROME_TAGS = {"nav", "aside", "header", "footer", "form", "menu", "dialog"}
@@ -23,12 +27,31 @@ _BLOCKS = _CONTAINERS | _CHROME_TAGS | set(
 _RAW_TEXT = {"script", "style", "title", "textarea", "noscript", "iframe"}
 _UNREAD = {"button", "select", "svg", "template", "object", "video", "audio", "canvas"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_TRAITS = {"article": ARTICLE, "main": MAIN, "h1": HEADLINE, "p": PARAGRAPH}
+_CHROME_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "navigation", "search", "toolbar"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_TERMS, _CELLS, _ROW_GROUPS = {"dt", "dd"}, {"td", "th"}, {"thead", "tbody", "tfoot"}
+_TRAITS = {
+    CHROME: _CHROME_TAGS,
+    CONTAINER: _CONTAINERS,
+    ARTICLE: {"article"},
+    MAIN: {"main"},
+    HEADLINE: {"h1"},
+    HEADING: _HEADINGS,
+    PARAGRAPH: {"p"},
+    FORM: {"form"},
+    CELL: {"tr", *_CELLS, *_ROW_GROUPS},
+}
 # The open elements that a start tag ends, besides a paragraph.
-_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
-_ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
-
-# Words by which classes, ids and roles name the parts of a page that are not its article.
+_ENDS = {
+    "li": {"li"},
+    "tr": {"caption", "tr", *_CELLS},
+    **dict.fromkeys(_TERMS, _TERMS),
+    **dict.fromkeys(_CELLS, _CELLS),
+    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(_ROW_GROUPS, {"caption", "tr", *_CELLS, *_ROW_GROUPS}),
+}
+
+# Words by which classes and ids name the parts of a page that are not its article.
 _ADVERT_WORDS = set("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
 _CHROME_WORDS = _ADVERT_WORDS | set(
     "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
@@ -47,7 +70,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_MAX_DEPTH = 256
 
 
 class PageParser:
@@ -58,82 +80,109 @@ class PageParser:
 
     def outline(self, html: str) -> tuple[list[int], list[int], list[int], list[int], list[str]]:
         """Each token's hash, bits, characters and characters inside links; and the text of each ``TEXT`` token."""
-        page, position, muted, depth, in_link = _Page(), 0, None, 0, False
+        page, position, in_link = _Page(), 0, False
         while markup := _MARKUP.search(html, position):
-            if markup.start() > position and not muted:
+            if markup.start() > position:
                 page.write(html[position : markup.start()], in_link)
             position, (closing, name, attributes) = markup.end(), markup.groups()
             if not name:
                 continue
             name, label, bits, is_unread = self._describe(name, attributes)
-            if name in _RAW_TEXT and not closing and not attributes.endswith("/"):
+            if closing:
+                page.close(name)
+                in_link = in_link and name != "a" and name not in _BLOCKS
+            elif name in _RAW_TEXT and not attributes.endswith("/"):
                 position = _RAW_ENDS[name].search(html, position).end()
-            elif name == muted:
-                depth += -1 if closing else 1
-                muted = name if depth else None
-            elif muted and (muted in _BLOCKS or not (closing and name == page.innermost())):
-                continue
-            elif is_unread and not closing:
-                muted, depth = name, 1
             elif name in _BLOCKS:
-                muted, in_link = None, in_link and not closing
-                if not closing:
-                    page.open(name, label, bits)
-                if closing or name in _VOID:
+                page.open_block(name, label, bits, is_unread)
+                if name in _VOID:
                     page.close(name)
+            elif is_unread or (page.is_open(name) and not attributes.endswith("/")):
+                page.open_unread(name)
             elif name == "a":
-                in_link = not closing and "href" in attributes.lower()
-            elif name == "br":
+                in_link = "href" in attributes.lower()
+            if name == "br":
                 page.write(" ", False)
-        if not muted:
-            page.write(html[position:], in_link)
+        page.write(html[position:], in_link)
         page.close("")
         return *map(list, zip(*page.tokens, strict=True)), page.texts
 
 
+class _Open(NamedTuple):
+    """An open element. One that is not read has no ``role``. ``scope`` is what a start tag might end from here."""
+
+    name: str
+    role: int | None
+    scope: str
+    in_paragraph: bool
+
+
 class _Page:
-    """The tokens so far, the open elements as ``(name, role)``, and the pieces of the current block of text."""
+    """The tokens so far, the open elements, and the pieces of the current block of text.
+
+    Unread elements are kept open like any other, so their silence ends wherever they do, also by implication.
+    """
 
     def __init__(self):
         self.tokens, self.texts = [(0, START | CONTAINER, 0, 0)], []
-        self._open, self._pieces, self._n_linked, self._n_siblings = [("", 0)], [], 0, Counter()
+        self._open, self._n_open = [_Open("", 0, "", False)], Counter([""])
+        self._pieces, self._n_linked, self._n_siblings = [], 0, Counter()
 
-    def innermost(self) -> str:
-        return self._open[-1][0]
+    def is_open(self, name: str) -> bool:
+        return self._n_open.get(name, 0) > 0
 
     def write(self, text: str, in_link: bool) -> None:
-        text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-        self._pieces.append(text)
-        if in_link:
-            self._n_linked += len(text)
-
-    def open(self, name: str, label: str, bits: int) -> None:
-        self._end_text()
-        while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(name, ()) or len(self._open) > _MAX_DEPTH:
-            self._end_element()
-        role = xxh3_64_intdigest(label, self._open[-1][1]) >> 1
-        if label in ("div", "table", "tr", "td"):
-            # Only their position tells the roles of nameless layout elements apart.
-            self._n_siblings[role] += 1
-            role ^= self._n_siblings[role]
-        self._open.append((name, role))
-        self.tokens.append((role, START | bits, 0, 0))
+        if self._open[-1].role is not None:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+            self._pieces.append(text)
+            self._n_linked += in_link * len(text)
+
+    def open_block(self, name: str, label: str, bits: int, is_unread: bool) -> None:
+        if self._open[-1].in_paragraph:
+            self.close("p")
+        while self._open[-1].scope in _ENDS.get(name, ()):
+            self.close(self._open[-1].scope)
+        parent, role = self._open[-1], None
+        if parent.role is not None and not is_unread:
+            self._end_text(parent.role)
+            role = xxh3_64_intdigest(label, parent.role) >> 1
+            if name == "article" or label in ("div", "table", "tr", "td"):
+                # Only their position tells the roles of articles and of nameless layout elements apart.
+                self._n_siblings[role] += 1
+                role ^= self._n_siblings[role]
+            self.tokens.append((role, START | bits, 0, 0))
+        self._push(_Open(name, role, parent.scope if name in ("div", "p", "address") else name, name == "p"))
+
+    def open_unread(self, name: str) -> None:
+        """Open an unread element that is no block. One like a button or a template shields what is around it."""
+        around = _Open(name, None, name, False) if name in _UNREAD else self._open[-1]
+        self._push(_Open(name, None, around.scope, around.in_paragraph))
 
     def close(self, name: str) -> None:
-        self._end_text()
-        if self._open[-1][0] == name or any(element[0] == name for element in self._open):
-            while self._end_element() != name:
+        if name in _HEADINGS and self._open[-1].scope in _HEADINGS:
+            name = self._open[-1].scope
+        if self.is_open(name):
+            while self._pop() != name:
                 pass
-
-    def _end_element(self) -> str:
-        name, role = self._open.pop()
-        self.tokens.append((~role, END, 0, 0))
+        elif name in _BLOCKS and self._open[-1].role is not None:
+            self._end_text(self._open[-1].role)
+
+    def _push(self, element: _Open) -> None:
+        self._open.append(element)
+        self._n_open[element.name] += 1
+
+    def _pop(self) -> str:
+        name, role, _, _ = self._open.pop()
+        self._n_open[name] -= 1
+        if role is not None:
+            self._end_text(role)
+            self.tokens.append((~role, END, 0, 0))
         return name
 
-    def _end_text(self) -> None:
+    def _end_text(self, role: int) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                token = xxh3_64_intdigest(text, self._open[-1][1]) >> 1
+                token = xxh3_64_intdigest(text, role) >> 1
                 self.tokens.append((token, TEXT, len(text), min(self._n_linked, len(text))))
                 self.texts.append(text)
             self._pieces, self._n_linked = [], 0
@@ -149,8 +198,8 @@ def _describe(name: str, attributes: str) -> tuple[str, str, int, bool]:
     telling = names if is_wrapper else [values.get("class", ""), values.get("role", "")]
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", " ".join(telling))}
 
-    bits = _TRAITS.get(name, 0) | CONTAINER * (name in _CONTAINERS) | MAIN * (values.get("role") == "main")
-    bits |= CHROME * (name in _CHROME_TAGS or not words.isdisjoint(_CHROME_WORDS))
+    bits = sum(bit for bit, tags in _TRAITS.items() if name in tags) | SUSPECT * (not words.isdisjoint(_CHROME_WORDS))
+    bits |= MAIN * (values.get("role") == "main") | CHROME * (values.get("role") in _CHROME_ROLES)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     is_unread = is_hidden or name in _UNREAD or (name not in _BLOCKS and not words.isdisjoint(_ADVERT_WORDS))
     has_content = name not in _VOID and name not in ("html", "body") and not attributes.endswith("/")

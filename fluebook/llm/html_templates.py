@@ -4,12 +4,11 @@
    equal vectors form an *equivalence class*: one piece of the template writes them all. Vectors are
    compared by a sum of hashes, which adds up in parts, so no task ever holds a host's pages.
 2. Every page checks that the classes are ordered and nest in one another. The valid ones are the template,
-   and their text is boilerplate.
-3. The remaining text fills the template's *slots*. Pages vote on which slots hold the article, and those
-   are extracted. Where the template has nothing to say, as on a host with one page, a page's own vote stands.
+   and their text is constant.
+3. The remaining text fills the template's *slots*. Each is weighed by how much varying text it holds across the
+   host, and those that carry the article are extracted. A page without a template is weighed by itself.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 
 from fluebook.llm.batches import extended, map_batches, map_texts, records
 from fluebook.llm.html_outline import TEXT, PageParser
-from fluebook.llm.html_votes import nest_classes, read_blocks
+from fluebook.llm.html_slots import Template, article_blocks, measure_slots, nest_classes
 from fluebook.llm.words import scramble
 from fluebook.operators.joins import lookup_join, stacked
 from fluebook.operators.lineage import materialize_as_table
@@ -37,13 +36,11 @@ class TemplateRules:
     """How much evidence a template needs.
 
     A class must occur on ``min_pages`` and on ``min_share`` of its host's pages, which bounds a template to
-    ``1 / min_share`` times the tokens of an average page. Constant text amid an article is dropped only if it
-    is on ``min_pages_in_article``, and never on a host whose articles are mostly the same text.
+    ``1 / min_share`` times the tokens of an average page.
     """
 
     min_pages: int = 3
     min_share: float = 0.2
-    min_pages_in_article: int = 8
 
 
 DEFAULT_RULES = TemplateRules()
@@ -54,15 +51,15 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_RULES) ->
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined
     by an empty line. Null html gives an empty text. Pages without a host are each read on their own.
-    Repeated rows and null ids each get their own row; copies of a page count once as evidence.
+    Repeated rows and null ids each get their own row; copies of a page count once as evidence. A page is read
+    whole, however long or deep, in linear time and with working memory of up to a hundred times its size.
     """
     outlines = outline_pages(pages)
-    templates = deduce_templates(outlines, rules).select("host", "constant", "boilerplate", "slots")
+    templates = deduce_templates(outlines, rules).drop("classes")
 
     def extract(page: dict) -> Iterator[tuple]:
-        boilerplate, slots = set(page["boilerplate"]), page["slots"]
-        blocks = zip(read_blocks(page, set(page["constant"])), page["texts"], strict=True)
-        kept = [text for b, text in blocks if b.token not in boilerplate and slots.get(b.slot, b.is_nominated)]
+        template = Template(set(page["constant"]), page["shares"], page["lengths"], set(page["stock"]))
+        kept = [page["texts"][number] for number in article_blocks(page, template)]
         yield page["page_id"], page["url"], "\n\n".join(kept)
 
     schema = extended(outlines.select("page_id", "url"), "text string")
@@ -86,32 +83,26 @@ def deduce_templates(outlines: DataFrame, rules: TemplateRules = DEFAULT_RULES)
     """One row for each ``host`` that has a template.
 
     ``classes`` lists its valid classes, each with the ``parent`` that it nests in. ``constant`` has their text
-    tokens, ``boilerplate`` those that are dropped wherever they stand, and ``slots`` tells for the slots on which
-    two thirds of the pages agree whether they hold the article. A small box that shows the same few texts
-    in turn, as adverts and notices do, never does.
+    tokens. Their elements are the slots, with the ``shares``, ``lengths`` and ``stock`` of a :class:`Template`.
     """
     copied = outlines.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n")).where("n > 1")
     evidence = lookup_join(outlines.where("host IS NOT NULL"), copied, ["digest"], "left")
     evidence = evidence.where("nvl(number = first, true)").select("host", "digest", *_TOKEN_COLUMNS)
-    classes = _valid_classes(evidence, _equivalence_classes(evidence, rules))
-    votes = _slot_votes(evidence, classes)
-
-    is_sure = F.col("n_pages") >= rules.min_pages_in_article
-    is_decided = F.expr(f"n_votes >= {rules.min_pages} AND 3 * least(n_for, n_votes - n_for) <= n_votes")
-    rotates = F.expr(f"n_votes >= {rules.min_pages_in_article} AND 2 * n_repeats > n_votes")
-    holds_article = F.expr("2 * n_for > n_votes") & ~rotates
-    decisions = _listed((is_decided | rotates) & F.isnotnull("slot"), F.struct("slot", holds_article))
-    hosts = stacked([classes, votes]).groupBy("host").agg(
+    classes = _valid_classes(evidence, equivalence_classes(evidence, rules))
+
+    def per_slot(value: str) -> Column:
+        return F.map_from_entries(_listed(F.isnotnull("slot"), F.struct("slot", value))).alias(f"{value}s")
+
+    return stacked([classes, _slot_figures(evidence, classes)]).groupBy("host").agg(
         _listed(F.isnotnull("class_id"), F.struct("class_id", "parent", "n_pages", "members")).alias("classes"),
         F.flatten(F.collect_list("texts")).alias("constant"),
-        F.flatten(_listed(is_sure, F.col("texts"))).alias("boilerplate"),
-        F.map_from_entries(decisions).alias("slots"),
-        F.expr("sum(own_chars) > sum(constant_chars)").alias("is_varied"),
+        per_slot("share"),
+        per_slot("length"),
+        _listed(F.col("is_stock"), F.col("slot")).alias("stock"),
     )
-    return hosts.where("is_varied").drop("is_varied")
 
 
-def _equivalence_classes(evidence: DataFrame, rules: TemplateRules) -> DataFrame:
+def equivalence_classes(evidence: DataFrame, rules: TemplateRules = DEFAULT_RULES) -> DataFrame:
     """Frequent classes that hold some markup; text that recurs on its own is quoted, not written by a template."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -152,27 +143,20 @@ def _valid_classes(evidence: DataFrame, classes: DataFrame) -> DataFrame:
     return materialize_as_table(classes.join(verdicts.where("is_valid").drop("is_valid"), ["host", "class_id"]))
 
 
-def _slot_votes(evidence: DataFrame, classes: DataFrame) -> DataFrame:
-    """For each slot: the pages that fill it, those that nominate it, their characters and their different contents."""
+def _slot_figures(evidence: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each slot, over the pages that fill it: its mean ``share`` and ``length``, and whether it ``is_stock``."""
 
-    def vote(page: dict) -> Iterator[tuple]:
-        constant, slots = set(page["constant"]), defaultdict(list)
-        for block in read_blocks(page, constant):
-            slots[block.slot if block.slot in page["class_of"] else None].append(block)
-        for slot, blocks in slots.items():
-            nominated = sum(block.n_chars for block in blocks if block.is_nominated)
-            repeated = sum(block.n_chars for block in blocks if block.is_nominated and block.token in constant)
-            content = blocks[0].token if all(block.is_boxed for block in blocks) else None
-            yield page["host"], slot, nominated - repeated, repeated, content
+    def measured(page: dict) -> Iterator[tuple]:
+        slots = measure_slots(page, set(page["constant"]))
+        return ((page["host"], *figures) for figures in slots if figures[0] in page["class_of"])
 
     pages = lookup_join(evidence, _per_host(classes), ["host"])
-    votes = _map_pages(pages, vote, "host string, slot long, own long, constant long, boxed_text long")
-    return votes.groupBy("host", "slot").agg(
-        F.count("*").alias("n_votes"),
-        F.expr("count_if(own + constant > 0) AS n_for"),
-        F.expr("count(boxed_text) - count(DISTINCT boxed_text) AS n_repeats"),
-        F.sum("own").alias("own_chars"),
-        F.sum("constant").alias("constant_chars"),
+    filled = _map_pages(pages, measured, "host string, slot long, share double, length long, content long")
+    # Shares are added as whole millionths, so that their mean does not depend on the order of pages.
+    return filled.groupBy("host", "slot").agg(
+        F.expr("avg(bigint(share * 1e6)) / 1e6 AS share"),
+        F.avg("length").alias("length"),
+        F.expr("2 * (count(content) - count(DISTINCT content)) > count(*) AS is_stock"),
     )
 
 

@@ -3,9 +3,11 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
-from fluebook.llm.html_templates import deduce_templates, extract_main_text, outline_pages
-from fluebook.llm.html_votes import OUTERMOST, nest_classes
+from fluebook.llm.html_outline import TEXT
+from fluebook.llm.html_slots import OUTERMOST, nest_classes
+from fluebook.llm.html_templates import deduce_templates, equivalence_classes, extract_main_text, outline_pages
 from fluebook.llm.queries import page_texts
 from tests.comparing import by_key
 from tests.llm.samples import prose, with_clashing_columns
@@ -27,6 +29,17 @@ def texts_of(pages):
     return [found[page_id] for page_id in sorted(found)]
 
 
+def texts_by_host(spark, sites):
+    """The texts of several sites' pages, from one extraction. The pages under the name ``None`` have no host."""
+    pages = [(name, page) for name, htmls in sites.items() for page in htmls]
+    urls = {name: name and f"https://site{number}.example.org/" for number, name in enumerate(sites)}
+    table = spark.createDataFrame([(number, urls[name], page) for number, (name, page) in enumerate(pages)], PAGES)
+    found = defaultdict(list)
+    for (name, _), text in zip(pages, texts_of(table), strict=True):
+        found[name].append(text)
+    return found
+
+
 def nameless_page(number, n_reply_words=5):
     """A page on which no tag or class says what anything is, and its article."""
     paragraphs = [words(100 * number + place, 40) for place in range(2 + number % 3)]
@@ -57,7 +70,7 @@ def test_the_class_of_paragraphs_nests_in_that_of_the_whole_page(spark):
     (template,) = deduce_templates(outline_pages(site(spark, [nameless_page(n)[0] for n in range(9)] * 2))).collect()
     paragraph, whole = sorted(template.classes, key=lambda found: len(found.members))
     assert (len(paragraph.members), paragraph.parent, paragraph.n_pages) == (2, whole.class_id, 9)
-    assert (len(whole.members), whole.parent, len(template.boilerplate)) == (12, OUTERMOST, 2)
+    assert (len(whole.members), whole.parent, len(template.constant)) == (12, OUTERMOST, 2)
 
 
 def test_classes_out_of_order_or_interleaved_are_invalid():
@@ -127,7 +140,57 @@ def disguised_page(layout, number):
     return top + middle + bottom, "\n\n".join(content for _, content in blocks)
 
 
-def test_sites_with_meaningless_class_names(spark):
-    cases = [(layout, *disguised_page(layout, n)) for layout in ("columns", "table", "flat") for n in range(40)]
-    rows = [(number, f"https://{layout}.example.org/", page) for number, (layout, page, _) in enumerate(cases)]
-    assert texts_of(spark.createDataFrame(rows, PAGES)) == [article for _, _, article in cases]
+def test_sites_with_meaningless_or_misleading_class_names(spark):
+    namings = {
+        "meaningless": {},
+        "swapped": {"a": "sidebar", "b": "content", "c": "post", "z": "entry", "k7": "text", "t": "body", "u": "main"},
+        "all suspect": {"a": "comments", "b": "ad", "c": "footer", "z": "menu", "k7": "nav", "t": "share", "u": "side"},
+    }
+    sites, expected = {}, {}
+    for layout in ("columns", "table", "flat"):
+        pages, articles = zip(*[disguised_page(layout, number) for number in range(40)], strict=True)
+        for naming, names in namings.items():
+            pieces = [re.split(r"(?<=class=)(\w+)", page) for page in pages]
+            sites[layout, naming] = ["".join(names.get(piece, piece) for piece in page) for page in pieces]
+            expected[layout, naming] = list(articles)
+    assert texts_by_host(spark, sites) == expected
+
+
+def test_an_article_survives_whatever_wraps_or_precedes_it_alone_and_on_a_host(spark):
+    layouts = [
+        '<div class="content no-sidebar"><article><h2>{}</h2><p>{}</p><p>{}</p></article></div>',
+        '<h1>{}</h1><article class="post category-social"><p>{}</p><p>{}</p></article>',
+        "<form><div><h2>{}</h2><p>{}</p><p>{}</p></div></form>",
+        "<p hidden>x<b>y<article><h1>{}</h1><p>{}<p>{}</article>",
+        "<ul><li hidden><div>x<li><a href=/>Back</a></ul><article><h1>{}</h1><p>{}<p>{}</article>",
+        "<article><h1>{}</h1><table><tr><td hidden>x<td>{}</table><dl><dt hidden>x<dd>{}</dl></article>",
+        '<article><h1>{}</h1><div class="body share"><p>{}</p><p>{}</p></div><div class=ad>Buy</div></article>',
+        "<div>" * 20_000 + "<nav>Up</nav><article><h1>{}</h1><p>{}</p><p>{}</p></article><footer>Down</footer>",
+    ]
+    stories = [(words(n, 6), words(n + 100, 50), words(n + 200, 30)) for n in range(4)]
+    framed = [f"<nav><a href=/>Home</a></nav>{layout}<footer>Legal</footer>" for layout in layouts]
+    sites = {number: [layout.format(*story) for story in stories] for number, layout in enumerate(framed, 1)}
+    articles = ["\n\n".join(story) for story in stories]
+    found = texts_by_host(spark, {**sites, None: [pages[0] for pages in sites.values()]})
+    assert found == {**dict.fromkeys(sites, articles), None: articles[:1] * len(layouts)}
+
+
+def test_the_constant_headings_of_recipes_stay_at_every_size_of_host(spark):
+    recipes = [(words(n, 4), "Ingredients", words(n + 100, 20), "Method", words(n + 200, 60)) for n in range(50)]
+    body = "<h1>{}</h1><h2>{}</h2><p>{}</p><section><h2>{}</h2><p>{}</p></section>"
+    sizes = [(tag, size) for tag in ("article", "div") for size in (1, 3, 7, 8, 50)]
+    pages = "<nav>Home</nav><{0}>{1}</{0}><footer>Legal</footer>".format
+    found = texts_by_host(spark, {(tag, n): [pages(tag, body.format(*r)) for r in recipes[:n]] for tag, n in sizes})
+    assert found == {(tag, size): ["\n\n".join(recipe) for recipe in recipes[:size]] for tag, size in sizes}
+
+
+def test_the_classes_are_those_of_explicit_occurrence_vectors(spark):
+    outlines = outline_pages(site(spark, [disguised_page("columns", number)[0] for number in range(30)]))
+    pages = outlines.collect()
+    counts, by_vector = [Counter(page.tokens) for page in pages], defaultdict(set)
+    for token in set().union(*counts):
+        by_vector[tuple(count[token] for count in counts)].add(token)
+    texts = {token for page in pages for token, bits in zip(page.tokens, page.bits, strict=True) if bits & TEXT}
+    expected = {frozenset(tokens) for vector, tokens in by_vector.items() if vector.count(0) <= 24 and tokens - texts}
+    assert {frozenset(row.members) for row in equivalence_classes(outlines).collect()} == expected
+    assert len(expected) > 4
