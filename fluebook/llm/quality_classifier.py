@@ -1,5 +1,7 @@
 """Learning from labels which documents are worth keeping, with a convolutional network over their bytes."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ def train_quality_classifier(
 ) -> ByteNetwork:
     """Fit on a sample, within ``bound``, of the ``(doc_id, text)`` that have a ``(doc_id, quality)`` label.
 
+    Training goes in whole passes over the sample, as many as it takes to make ``n_steps`` steps.
     Null labels are ignored and a repeated id counts once. Without any label, every text scores one half.
     """
     sample, random = labelled_sample(docs, labels, "quality", bound), np.random.default_rng(seed)
@@ -27,11 +30,12 @@ def train_quality_classifier(
     if not len(sample):
         return network
     texts, good = sample["text"].cast(pa.large_binary()).to_pylist(), sample["label"].to_numpy() > 0
-    batches = random.permutation(np.resize(np.arange(len(texts)), n_steps * _BATCH_TEXTS)).reshape(-1, _BATCH_TEXTS)
-    optimiser = Adam(vars(network))
+    n_passes = math.ceil(n_steps * _BATCH_TEXTS / len(texts))
+    turns = np.concatenate([random.permutation(len(texts)) for _ in range(max(n_passes, 1))])
+    batches, optimiser = np.array_split(turns, math.ceil(len(turns) / _BATCH_TEXTS)), Adam(vars(network))
     for step, batch in enumerate(batches):
         gradients = network.gradients([texts[row] for row in batch], good[batch])
-        optimiser.step(gradients, _LEARNING_RATE * (1 - step / n_steps))
+        optimiser.step(gradients, _LEARNING_RATE * (1 - step / len(batches)))
     return network
 
 
@@ -39,6 +43,7 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """For each row of ``(doc_id, text)``: ``doc_id`` and ``score``, the probability that the whole text is good.
 
     A null text scores like an empty one. Repeated rows and null ids each get their own row.
+    Every byte of a text counts, however long it is, with working memory of a few times its size.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

@@ -108,6 +108,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     Those are the sentences that reach ``threshold``, and the worst of a document that reaches it only by
     several together, as ``(start, end, score)`` in code points from first to last word. Null and wordless
     texts have no sentences and score zero. Repeated rows and null ids each get their own row.
+
+    A text is read whole, however long, with working memory of up to fifty times its size. A noisy-or gives
+    every sentence some chance, so a clean text of tens of thousands of sentences can reach the threshold by length
+    alone. Its one offending sentence then scores far below the threshold; for books, filter on that score instead.
     """
 
     def score(texts: pa.Array) -> list:

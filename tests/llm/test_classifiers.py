@@ -1,15 +1,20 @@
 """Both classifiers on held-out labels and odd rows. The insulting texts here are made up."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from fluebook.llm.byte_network import CHUNK_WINDOWS, FILTER_WIDTH, ByteNetwork, chunks_of
 from fluebook.llm.quality_classifier import score_quality, train_quality_classifier
 from fluebook.llm.queries import quality_scores, toxicity_scores
-from fluebook.llm.toxicity import score_toxicity, train_toxicity
+from fluebook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from fluebook.llm.training import SampleBound, labelled_sample
+from fluebook.llm.words import span_hashes
 from tests.comparing import by_key
-from tests.llm.samples import ODD_TEXTS, documents, fold, prose, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, documents, fold, lower_ascii, prose, with_clashing_columns
 
 CLASSIFIERS = {
     "toxic": (train_toxicity, score_toxicity),
@@ -55,6 +60,25 @@ def test_document_labels_suffice_to_locate_the_offending_sentence(spark):
     assert found[2][1] == [] and found[3] == (0.0, [])
 
 
+def test_toxicity_equals_scoring_one_sentence_after_another(spark):
+    texts = [*(prose(seed, 80).replace("e ", "e? ") for seed in range(20)), "a.b! É\n\nx", *ODD_TEXTS]
+    weights = {word.encode(): n % 7 / 3 for n, word in enumerate(sorted(set(re.findall("[a-z]+", texts[0]))))}
+    stem = max(weights, key=len)[:5]
+    hashes = [span_hashes(word, np.array([0]), np.array([len(word)]))[0] for word in (*weights, stem)]
+    model = ToxicityModel(np.array([*hashes[:-1], ~hashes[-1]]), np.array([*weights.values(), 3.0]), -9.0)
+
+    def plain_score(text):
+        clean = 1.0
+        for sentence in re.split(rb"\n|(?<=[.!?])\s", lower_ascii(text).encode()):
+            if found := set(re.findall(rb"[a-z0-9\x80-\xff]+", sentence)):
+                has_stem = any(word.startswith(stem) for word in found - {stem})
+                clean /= 1 + math.exp(-9 + sum(weights.get(word, 0) for word in found) + 3 * has_stem)
+        return 1 - clean
+
+    found = by_key(score_toxicity(documents(spark, texts), model), "doc_id", "score")
+    assert found == pytest.approx(dict(enumerate(map(plain_score, texts))))
+
+
 def test_sentences_combine_by_a_noisy_or(spark):
     texts = ["dolt", "fine"] * 30
     labels = labelled(spark, "toxic", ((n, int(n % 2 == 0 and n % 3 > 0)) for n in range(60)))
@@ -72,6 +96,31 @@ def test_chunks_hold_every_window_of_a_text_once(length):
     assert [window for window in found if 255 not in window] == expected
 
 
+def test_the_network_equals_a_plain_forward_pass(spark):
+    random = np.random.default_rng(2)
+    net = ByteNetwork(*[random.normal(0, 0.3, value.shape) for value in vars(ByteNetwork.untrained(random)).values()])
+
+    def plain_score(text):
+        data, described = text.encode(), []
+        for first in range(0, max(len(data) - FILTER_WIDTH + 1, 1), CHUNK_WINDOWS):
+            windows = [data[first + at :][:FILTER_WIDTH].ljust(FILTER_WIDTH, b"\xff") for at in range(CHUNK_WINDOWS)]
+            pooled = np.max([net.embeddings[list(window)].ravel() @ net.filters for window in windows], axis=0)
+            described.append(np.tanh(pooled @ net.hidden + net.hidden_bias))
+        summary = np.append(np.mean(described, axis=0), np.max(described, axis=0))
+        return 1 / (1 + math.exp(-summary @ net.output - net.output_bias[0]))
+
+    texts = ["", "é", "x" * (CHUNK_WINDOWS + FILTER_WIDTH), prose(1, 1500)]
+    found = by_key(score_quality(documents(spark, texts), net), "doc_id", "score")
+    assert found == pytest.approx(dict(enumerate(map(plain_score, texts))))
+
+
+def test_every_sampled_text_is_fitted_equally_often_however_few_steps_are_asked_for(spark, monkeypatch):
+    texts, seen = [f"text {number}" for number in range(100)], Counter()
+    monkeypatch.setattr(ByteNetwork, "gradients", lambda network, batch, labels: seen.update(batch) or {})
+    train_quality_classifier(documents(spark, texts), labelled(spark, "quality", enumerate([1] * 100)), n_steps=2)
+    assert seen == Counter(text.encode() for text in texts)
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
     shapes = {name: value.shape for name, value in vars(ByteNetwork.untrained(random)).items()}
