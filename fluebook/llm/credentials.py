@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fluebook.functions.columns import evaluated_once
 from fluebook.llm.batches import whole_text
 from fluebook.llm.corpus import row_key
 from fluebook.operators.joins import lookup_join
@@ -74,12 +75,16 @@ _SCOPE_BREAK = Part("scope", r"(\n)(?=[\x20\t\r]*+(?:\n|---|\[[\w .-]++\][\x20\t
 _SEARCHED = (*PARTS, _SCOPE_BREAK)
 _KINDS = list(dict.fromkeys(part.kind for part in PARTS))
 
+_PIECE_CHARS = 256
+_PIECE = f"(?s).{{1,{_PIECE_CHARS}}}"
+
 
 def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """For each row of ``(doc_id, text)``: ``doc_id`` and ``spans``, a list of ``(kind, start, end)`` by start.
 
     Positions count code points from zero, end exclusive. Parts link across at most ``max_gap`` of them.
     Null and empty texts have no spans. Repeated rows and null ids each get their own row.
+    A text is scanned whole, however long, and has to fit into one task with its matches.
     """
     scanned = _scan(docs)
     joined = lookup_join(scanned.select("doc"), _spans(scanned, max_gap), ["doc"], "left")
@@ -90,6 +95,7 @@ def redact_secrets(docs: DataFrame, max_gap: int = MAX_GAP, mask: str = MASK) ->
     """The same rows and columns, with every span of :func:`find_secrets` in ``text`` replaced by ``mask``.
 
     Spans that overlap or touch share one mask. Texts without spans, null ones included, stay as they are.
+    Repeated rows are masked alike, and the time for a text is linear in its length and its spans.
     """
     spans = _spans(_scan(docs), max_gap).select("doc", F.inline("spans"))
     earlier = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -98,11 +104,17 @@ def redact_secrets(docs: DataFrame, max_gap: int = MAX_GAP, mask: str = MASK) ->
     gaps = reached.groupBy("doc").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail"))
 
     rows = docs.select(row_key("text").alias("doc"), F.struct("*").alias("row"))
-    text = whole_text("row.text")
-    kept = F.transform("gaps", lambda gap: F.substr(text, gap.after + 1, gap.until - gap.after))
-    masked = F.array_join(F.array_append(kept, F.substr(text, F.col("tail") + 1)), mask)
-    cleaned = F.when(F.isnull("gaps"), F.col("row.text")).otherwise(masked)
-    joined = lookup_join(rows, gaps, ["doc"], "left")
+    # Finding a position means walking a string from its start, so a text is cut into short pieces once.
+    pieces = F.when(F.isnotnull("gaps"), F.regexp_extract_all(whole_text("row.text"), F.lit(_PIECE), 0))
+    numbers = f"sequence(gap.after DIV {_PIECE_CHARS}, gap.until DIV {_PIECE_CHARS})"
+    masked = F.expr(f"""transform(
+        array_append(gaps, struct(tail AS after, size(pieces) * {_PIECE_CHARS} AS until)),
+        gap -> substr(
+            array_join(transform({numbers}, number -> get(pieces, int(number))), ''),
+            gap.after % {_PIECE_CHARS} + 1,
+            gap.until - gap.after))""")
+    cleaned = F.when(F.isnull("gaps"), F.col("row.text")).otherwise(F.array_join(masked, mask))
+    joined = lookup_join(rows, gaps, ["doc"], "left").withColumn("pieces", evaluated_once(pieces))
     return joined.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
 
 

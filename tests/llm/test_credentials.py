@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+import time
 
-from fluebook.llm.credentials import STRONG_KINDS, find_secrets, redact_secrets
+from fluebook.llm.credentials import PARTS, STRONG_KINDS, find_secrets, redact_secrets
 from fluebook.llm.queries import secret_findings
-from tests.comparing import by_key
+from tests.comparing import by_key, plan_of
 from tests.llm.samples import ODD_TEXTS, documents, sample_texts, with_clashing_columns
 
 ACCESS = "AKIA" + "TEST" * 4
@@ -30,6 +31,25 @@ def plain_spans(text):
     return [(("assign", "access", "hex")[rank], start, end) for start, rank, end in sorted(found)]
 
 
+def plain_links(text, max_gap):
+    """The weak spans that have a complement, from comparing every pair of parts."""
+    breaks = [match.start() for match in re.finditer(r"(?a)\n(?=[ \t\r]*(\n|---|\[[\w .-]+\][ \t\r]*\n))", text)]
+    matches = [(part, *match.span(1)) for part in PARTS for match in re.finditer(part.pattern, text, re.ASCII)]
+    strong = [(start, end) for _, start, end in plain_spans(text)]
+    parts = [
+        (part, start, end, sum(place <= start for place in breaks))
+        for part, start, end in matches
+        if end - start >= part.min_length and (part.is_strong or not any(a <= start and end <= b for a, b in strong))
+    ]
+    return {
+        (part.kind, start, end)
+        for part, start, end, scope in parts
+        for other, other_start, other_end, other_scope in parts
+        if not part.is_strong and scope == other_scope and part.is_secret != other.is_secret
+        if 0 <= max(other_start - end, start - other_end) <= max_gap
+    }
+
+
 def linked_values(spark, texts):
     found = by_key(find_secrets(documents(spark, texts)), "doc_id", "spans")
     return [
@@ -82,6 +102,25 @@ def test_parts_link_across_exactly_the_largest_gap(spark):
         assert linked_values(spark, texts) == [expected] * len(texts)
 
 
+def test_linking_equals_comparing_all_pairs_of_parts(spark):
+    chance = random.Random(3)
+    pieces = [ACCESS, RANDOM, HEX, "user=ann", "pwd=abc", "host=db.test", "10.0.0.1", "\n\n", "\n[a]\n", "🙂" * 25, "é"]
+    texts = [" ".join(chance.choices(pieces, k=12)) for _ in range(300)]
+    found = by_key(find_secrets(documents(spark, texts), max_gap=30), "doc_id", "spans")
+    for doc_id, text in enumerate(texts):
+        assert {tuple(span) for span in found[doc_id] if span.kind not in STRONG_KINDS} == plain_links(text, 30)
+
+
+def test_masking_a_long_log_takes_about_as_long_as_scanning_it(spark):
+    text = "".join(f"🙂 é {'·' * (number % 9)} {number:032x}\n" for number in range(100_000))
+    docs, began = documents(spark, [text]), time.monotonic()
+    assert find_secrets(docs).selectExpr("size(spans)").first()[0] == 100_000
+    scanned, cleaned = time.monotonic(), redact_secrets(docs)
+    assert cleaned.first().text == re.sub("[0-9a-f]{32}", "[REDACTED]", text)
+    assert time.monotonic() - scanned < 5 * (scanned - began)
+    assert not re.search("Python|InArrow", plan_of(cleaned))
+
+
 def test_redaction_masks_every_span_and_nothing_else(spark):
     cases = {
         None: None,
