@@ -2,8 +2,9 @@
 
 Of the k-grams in each run of ``span_words`` words, the one with the least hash is a fingerprint, the
 rightmost on a tie. The choice depends on that run alone, so two texts that share such a run share a
-fingerprint at the same place in it. Fingerprints carry the words around them. After the join, a hit is
-extended over those words in both directions, and counts only if it grows to a full span.
+fingerprint at the same place in it. Fingerprints carry the words around them. A hit is extended over those
+words, in each of the few ways that give a full span, and counts where the benchmark has the same extension.
+The benchmark lists an extension once, however many items share it, so no join multiplies the hits.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.llm.batches import extended, map_batches, slices, whole_text
+from fluebook.llm.byte_strings import ranges, substrings
 from fluebook.llm.corpus import row_key
 from fluebook.llm.words import ALPHANUMERIC, Words, scramble, split_words, tuple_hashes, windows
 from fluebook.operators.joins import lookup_join
@@ -28,6 +30,10 @@ _MAX_BITMAP_WORDS = 1 << 21
 
 _HITS_PER_BATCH = 10_000
 
+# A fingerprint for runs of ``span`` words, with the words ``near`` it, of which the first has the position ``first``.
+_FINGERPRINTS = "span long, fingerprint long, first long, near array<string>"
+_EXTENSION = ["fingerprint", "span", "run"]
+
 
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, span_words: int = SPAN_WORDS, gram_words: int = GRAM_WORDS
@@ -41,19 +47,17 @@ def benchmark_overlap(
 
     Null and wordless texts, on either side, match nothing. Repeated documents and null ids each get
     their own row. A repeated item is listed once; one with a null id marks words but is not listed.
+    A text is read whole, however long, with working memory of up to fifty times its size.
     """
     if min(span_words, gram_words) < 1:
         raise ValueError("Spans and k-grams need at least one word.")
-    items = measure(_item_fingerprints(benchmark, span_words, gram_words))
-    scanned = materialize_as_table(_scan(docs, items, gram_words))
-    hits = lookup_join(scanned.where("fingerprint IS NOT NULL"), items, ["fingerprint"])
-    position = F.col("position")
-    grown = hits.withColumns({"start": position - _agreed("before"), "end": position + _agreed("onward")})
-    found = (
-        grown.where("`end` - start >= span")
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("start", "end")).alias("ranges"), F.collect_set("item_id").alias("item_ids"))
-    )
+    extensions, sharers = _indexed(_extensions(_item_fingerprints(benchmark, span_words, gram_words)))
+    scanned = materialize_as_table(_scan(docs, extensions, gram_words))
+    hits = lookup_join(_extensions(scanned.where("fingerprint IS NOT NULL")), extensions, _EXTENSION)
+    places = F.expr("collect_set(struct(start, start + span AS `end`)) AS ranges")
+    by_sharers = hits.groupBy("doc", "sharers").agg(places)
+    merged = "flatten(collect_list(ranges)) AS ranges", "array_distinct(flatten(collect_list(item_ids))) AS item_ids"
+    found = lookup_join(by_sharers, sharers, ["sharers"]).groupBy("doc").agg(*map(F.expr, merged))
     covered = F.expr("sort_array(array_distinct(flatten(transform(ranges, r -> sequence(r.start, r.`end` - 1)))))")
     documents = scanned.where("fingerprint IS NULL").select("doc", "n_words")
     marked = lookup_join(documents, found.select("doc", "item_ids", covered.alias("hit")), ["doc"], "left")
@@ -96,9 +100,22 @@ def _item_fingerprints(benchmark: DataFrame, span_words: int, gram_words: int) -
                 ids = piece["item_id"].take(words.owners[at])
                 yield [ids, spans[at], fingerprints[own], *_surroundings(words, at, span, gram_words)]
 
-    columns = "span long, fingerprint long, item_before array<binary>, item_onward array<binary>"
     texts = benchmark.select("item_id", whole_text().alias("text"))
-    return map_batches(texts, select, extended(texts.select("item_id"), columns)).distinct()
+    return map_batches(texts, select, extended(texts.select("item_id"), _FINGERPRINTS))
+
+
+def _extensions(fingerprints: DataFrame) -> DataFrame:
+    """Each ``run`` of ``span`` words that holds a fingerprint's k-gram, with the position of its ``start``."""
+    shifted = fingerprints.selectExpr("*", "explode(sequence(0, int(size(near) - span))) AS shift")
+    return shifted.selectExpr("*", "first + shift AS start", "array_join(slice(near, shift + 1, span), ' ') AS run")
+
+
+def _indexed(extensions: DataFrame) -> tuple[Measured, DataFrame]:
+    """Each extension once, with a digest of the items that are its ``sharers``; and the ``item_ids`` of each digest."""
+    owned = extensions.select(*_EXTENSION, "item_id").distinct().groupBy(_EXTENSION)
+    listed = owned.agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+    listed = materialize_as_table(listed.withColumn("sharers", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+    return measure(listed.drop("item_ids")), listed.select("sharers", "item_ids").dropDuplicates(["sharers"])
 
 
 def _scan(docs: DataFrame, items: Measured, gram_words: int) -> DataFrame:
@@ -117,13 +134,11 @@ def _scan(docs: DataFrame, items: Measured, gram_words: int) -> DataFrame:
                 listed = np.flatnonzero(bitmap[(fingerprints >> 6) % len(bitmap)] >> (fingerprints & 63) & 1)
                 for some in np.array_split(listed, 1 + len(listed) // _HITS_PER_BATCH):
                     at = positions[some]
-                    owners = words.owners[at]
-                    place = [piece["doc"].take(owners), [None] * len(at), at - words.bounds[owners]]
+                    place = [piece["doc"].take(words.owners[at]), [None] * len(at), [span] * len(at)]
                     yield [*place, fingerprints[some], *_surroundings(words, at, span, gram_words)]
 
-    columns = "n_words long, position long, fingerprint long, before array<binary>, onward array<binary>"
     texts = docs.select(row_key("text").alias("doc"), whole_text().alias("text"))
-    return map_batches(texts, select, extended(texts.select("doc"), columns))
+    return map_batches(texts, select, extended(texts.select("doc"), f"n_words long, {_FINGERPRINTS}"))
 
 
 def _bitmap(items: Measured) -> np.ndarray:
@@ -134,20 +149,11 @@ def _bitmap(items: Measured) -> np.ndarray:
     return bitmap
 
 
-def _surroundings(words: Words, positions: np.ndarray, span: int, gram_words: int) -> tuple[list, list]:
-    """The words that a span holding each k-gram can reach: those before it, nearest first, and those from it on."""
+def _surroundings(words: Words, positions: np.ndarray, span: int, gram_words: int) -> tuple[np.ndarray, pa.Array]:
+    """The words that a span holding each k-gram can reach: where in their text they begin, and the words."""
     owners = words.owners[positions]
     firsts = np.maximum(positions - max(span - gram_words, 0), words.bounds[owners])
     ends = np.minimum(positions + span, words.bounds[owners + 1])
-    before, onward = [], []
-    for first, position, end in zip(firsts.tolist(), positions.tolist(), ends.tolist(), strict=True):
-        ranges = map(slice, words.starts[first:end].tolist(), words.ends[first:end].tolist())
-        near = [words.data[word] for word in ranges]
-        before.append(near[: position - first][::-1])
-        onward.append(near[position - first :])
-    return before, onward
-
-
-def _agreed(side: str) -> Column:
-    """For how many words the document and the item agree on one side of a hit."""
-    return F.expr(f"array_position(zip_with({side}, item_{side}, (a, b) -> a <=> b) || array(false), false) - 1")
+    near = ranges(firsts, ends)
+    spelled = substrings(np.frombuffer(words.data, np.uint8), words.starts[near], words.ends[near]).cast(pa.string())
+    return firsts - words.bounds[owners], pa.ListArray.from_arrays(np.append(0, np.cumsum(ends - firsts)), spelled)

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from fluebook.llm import winnowing
 from fluebook.llm.queries import benchmark_contamination
 from fluebook.llm.winnowing import benchmark_overlap
 from tests.comparing import by_key
@@ -28,10 +29,10 @@ def plain_overlap(texts, items):
         words, hit, found = words_of(text), set(), set()
         for length in {len(window) for window in holders}:
             for start in range(len(words) - length + 1):
-                if ids := holders.get(words[start : start + length]):
+                if (window := words[start : start + length]) in holders:
                     hit.update(range(start, start + length))
-                    found |= ids
-        results[doc_id] = (len(words), len(hit), sorted(found))
+                    found.add(window)
+        results[doc_id] = (len(words), len(hit), sorted(set().union(*map(holders.get, found))))
     return results
 
 
@@ -70,6 +71,18 @@ def test_ten_shared_words_are_a_span_and_nine_are_not(spark):
     assert found == [(1, spans, []), (1, spans, []), (1, [], []), (None, spans, [])]
 
 
+@pytest.mark.parametrize("n_items", [2_000, 20_000])
+def test_items_that_share_an_opening_multiply_no_hit(spark, monkeypatch, n_items):
+    opening = "answer the following question with a single word and do not explain"
+    items = [(number, f"{opening} what is q{number} then") for number in range(n_items)]
+    texts = {0: " ".join(text for _, text in items), 1: opening, 2: "word and do not explain what is q7 then"}
+    joins, join = [], winnowing.lookup_join
+    monkeypatch.setattr(winnowing, "lookup_join", lambda *arguments: joins.append(rows := join(*arguments)) or rows)
+    found = benchmark_overlap(documents(spark, list(texts.values())), benchmark(spark, items))
+    assert by_key(found, "doc_id", "n_words", "n_hit", "item_ids") == plain_overlap(texts, items)
+    assert max(rows.count() for rows in joins) < 30 * n_items
+
+
 def test_empty_tables(spark):
     assert benchmark_overlap(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     assert by_key(benchmark_overlap(documents(spark, ["a b"]), benchmark(spark, [])), "n_words", "n_hit") == {2: 0}
