@@ -25,14 +25,14 @@ def build_trees(docs: DataFrame, tokenizer: Tokenizer, segment_chars: int = SEGM
     """For each row of ``(doc_id, text)``: those two, its tree as ``char_sums`` and ``token_sums``, and ``n_tokens``.
 
     A null text becomes empty and has no tokens. The spellings of special tokens are ordinary text.
-    Repeated rows and null ids each get their own row.
+    Repeated rows and null ids each get their own row. A text is encoded whole, however long, a segment at a time.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         segmenter = Segmenter(tokenizer, segment_chars)
         for piece in slices(batches):
             trees = [TokenTree.of(text, segmenter) for text in piece["text"].to_pylist()]
-            yield [*piece.columns, *zip(*[(tree.chars, tree.tokens, tree.n_tokens) for tree in trees], strict=True)]
+            yield [*piece.columns, *zip(*[(*tree.stored()[1:], tree.n_tokens) for tree in trees], strict=True)]
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     return map_batches(texts, build, extended(docs.select("doc_id"), _TREES))
@@ -89,7 +89,7 @@ def _replayed(history: Iterable[dict], segmenter: Segmenter) -> Iterator[tuple]:
     trees, copies, n_encoded, n_edits = {}, Counter(), Counter(), 0
     for record in history:
         if record["turn"] is None:
-            trees[record["text"]] = TokenTree(record["text"], record["char_sums"], record["token_sums"])
+            trees[record["text"]] = TokenTree.restored(record["text"], record["char_sums"], record["token_sums"])
             copies[record["text"], trees[record["text"]].n_tokens] += 1
             continue
         n_edits += 1
@@ -97,4 +97,4 @@ def _replayed(history: Iterable[dict], segmenter: Segmenter) -> Iterator[tuple]:
             n_encoded[original] += tree.replace(record["start"], record["n_deleted"], record["text"], segmenter)
     for original, n_before in copies.elements():
         tree = trees[original]
-        yield tree.text, tree.chars, tree.tokens, tree.n_tokens, n_before, n_edits, n_encoded[original]
+        yield *tree.stored(), tree.n_tokens, n_before, n_edits, n_encoded[original]

@@ -7,11 +7,13 @@ to end, its count is the sum of the counts of its segments, and an edit changes
 import base64
 import os
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from operator import add
 from pathlib import Path
 
-import regex
-import tiktoken
+from fluebook.errors import InputError
 
 SEGMENT_CHARS = 256
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -21,6 +23,7 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # Pairs of characters that no such pre-token spans, whatever stands around them.
 CERTAIN_BOUNDARY = r"(?<=\S)(?=[ \t\r\n])|(?<=[0-9A-Za-z一-龥])(?=[,.;:，。、])"
 
+_MOST_CHILDREN = 8
 _MAX_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
 
@@ -36,7 +39,12 @@ class Tokenizer:
     @classmethod
     def from_file(cls, path: str | None = None) -> "Tokenizer":
         """Read a tiktoken rank file, by default one in the folder that ``TOKENIZER_DIR`` names."""
-        lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes().splitlines()
+        if not path and not os.environ.get("TOKENIZER_DIR"):
+            raise InputError(f"Pass the path of a rank file, or set TOKENIZER_DIR to a folder with {DEFAULT_RANKS}")
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
+        if not file.is_file():
+            raise InputError(f"Missing rank file: {file}")
+        lines = file.read_bytes().splitlines()
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
@@ -44,6 +52,9 @@ class _TokenCounts(dict):
     """The number of tokens in a pre-token, encoded on first use."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        # Imported on use, here and below, so that the other operators need no tokenizer packages.
+        import tiktoken
+
         self._encoding = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, pre_token: str) -> int:
@@ -59,6 +70,8 @@ class Segmenter:
     """Cuts text at the first certain boundary after every ``segment_chars`` characters, and counts its tokens."""
 
     def __init__(self, tokenizer: Tokenizer, segment_chars: int = SEGMENT_CHARS):
+        import regex
+
         self._counts, self._segment_chars = _TokenCounts(tokenizer.ranks), max(segment_chars, 1)
         self._pre_token, self._boundary = regex.compile(tokenizer.pre_token), re.compile(tokenizer.boundary)
 
@@ -76,65 +89,106 @@ class Segmenter:
         return chars, tokens
 
 
-@dataclass
+@dataclass(slots=True)
+class _Node:
+    """A leaf with the text of one segment, or the sums over some children."""
+
+    n_chars: int
+    n_tokens: int
+    text: str = ""
+    children: Sequence["_Node"] = ()
+
+
 class TokenTree:
-    """A text with sums of characters and tokens over its segments.
+    """A text as a balanced tree of segments with sums of characters and tokens.
 
-    Node 1 is the root, node ``n`` has the children ``2n`` and ``2n + 1``, and the second half of each
-    list holds the leaves, of which some may be empty.
+    An edit rebuilds only the nodes above the leaves that it touches, and a node that grows too wide is split.
+    So its cost follows its own size and the logarithm of the text's.
+
+    For storing, the sums are laid out as lists in which node 1 is the root, node ``n`` has the children ``2n``
+    and ``2n + 1``, and the second half holds the leaves, of which some may be empty.
     """
 
-    text: str
-    chars: list[int]
-    tokens: list[int]
+    def __init__(self, text: str, chars: Sequence[int], tokens: Sequence[int]):
+        self._root = _rooted(_leaves_of(text, chars, tokens))
 
     @classmethod
     def of(cls, text: str, segmenter: Segmenter) -> "TokenTree":
         """Encode a whole text."""
-        return cls(text, *map(_summed, segmenter.measure(text)))
+        return cls(text, *segmenter.measure(text))
+
+    @classmethod
+    def restored(cls, text: str, char_sums: list[int], token_sums: list[int]) -> "TokenTree":
+        """The tree that :meth:`stored` describes. Nothing is encoded."""
+        return cls(text, char_sums[len(char_sums) // 2 :], token_sums[len(token_sums) // 2 :])
+
+    def stored(self) -> tuple[str, list[int], list[int]]:
+        """The text, the sums of characters and the sums of tokens."""
+        leaves = [leaf for _, leaf in _leaves_in(self._root, 0, self._root.n_chars)]
+        text = "".join(leaf.text for leaf in leaves)
+        return text, _summed([leaf.n_chars for leaf in leaves]), _summed([leaf.n_tokens for leaf in leaves])
 
     @property
     def n_tokens(self) -> int:
         """The tokens of the whole text."""
-        return self.tokens[1]
+        return self._root.n_tokens
 
     def replace(self, start: int, n_deleted: int, inserted: str, segmenter: Segmenter) -> int:
         """Make one edit, clamped to the text, and tell how many characters had to be encoded again."""
-        start = min(max(start, 0), len(self.text))
-        end = min(start + max(n_deleted, 0), len(self.text))
+        start = min(max(start, 0), self._root.n_chars)
+        end = min(start + max(n_deleted, 0), self._root.n_chars)
         # The region takes in one untouched character on each side, so its own ends remain certain boundaries.
-        first, region_start = self._leaf_at(start - 1)
-        last, last_start = self._leaf_at(end)
-        region = self.text[region_start:start] + inserted + self.text[end : last_start + self.chars[last]]
-        self.text = self.text[:start] + inserted + self.text[end:]
-        chars, tokens = segmenter.measure(region)
-        self.chars, self.tokens = _spliced(self.chars, first, last, chars), _spliced(self.tokens, first, last, tokens)
+        touched = list(_leaves_in(self._root, start - 1, end + 1))
+        first, old = touched[0][0], "".join(leaf.text for _, leaf in touched)
+        region = old[: start - first] + inserted + old[end - first :]
+        leaves = _leaves_of(region, *segmenter.measure(region))
+        self._root = _rooted(_spliced(self._root, first, first + len(old), leaves))
         return len(region)
 
-    def _leaf_at(self, position: int) -> tuple[int, int]:
-        """The leaf that holds the character nearest to a position, and where that leaf starts."""
-        position, node, start = min(max(position, 0), len(self.text) - 1), 1, 0
-        while 2 * node < len(self.chars):
-            node *= 2
-            if position >= start + self.chars[node]:
-                node, start = node + 1, start + self.chars[node]
-        return node, start
+
+def _leaves_of(text: str, chars: Sequence[int], tokens: Sequence[int]) -> list[_Node]:
+    segments = zip(chars, tokens, accumulate(chars), strict=True)
+    return [_Node(n_chars, n_tokens, text[end - n_chars : end]) for n_chars, n_tokens, end in segments if n_chars]
+
+
+def _leaves_in(node: _Node, start: int, end: int, offset: int = 0) -> Iterator[tuple[int, _Node]]:
+    """The leaves that hold any of these characters, each with the position at which it starts."""
+    if not node.children:
+        yield offset, node
+    for child in node.children:
+        if offset < end and start < offset + child.n_chars:
+            yield from _leaves_in(child, start, end, offset)
+        offset += child.n_chars
+
+
+def _spliced(node: _Node, start: int, end: int, leaves: list[_Node]) -> list[_Node]:
+    """What takes a node's place, at its own height, once the leaves from ``start`` to ``end`` are replaced."""
+    if not node.children:
+        return leaves if start == 0 else []
+    children = []
+    for child in node.children:
+        children += _spliced(child, start, end, leaves) if start < child.n_chars and end > 0 else [child]
+        start, end = start - child.n_chars, end - child.n_chars
+    return _parents(children)
+
+
+def _parents(nodes: list[_Node]) -> list[_Node]:
+    """As few parents as can hold these nodes, about equally full."""
+    n_parents = -(-len(nodes) // _MOST_CHILDREN)
+    limits = [len(nodes) * number // n_parents for number in range(1, n_parents + 1)]
+    families = [nodes[first:last] for first, last in pairwise([0, *limits])]
+    return [_Node(sum(n.n_chars for n in family), sum(n.n_tokens for n in family), "", family) for family in families]
+
+
+def _rooted(nodes: list[_Node]) -> _Node:
+    while len(nodes) > 1:
+        nodes = _parents(nodes)
+    return nodes[0] if nodes else _Node(0, 0)
 
 
 def _summed(leaves: list[int]) -> list[int]:
-    n_leaves = 1 << max(len(leaves) - 1, 0).bit_length()
-    return _spliced([0] * (2 * n_leaves), n_leaves, 2 * n_leaves - 1, leaves)
-
-
-def _spliced(sums: list[int], first: int, last: int, leaves: list[int]) -> list[int]:
-    """Replace the leaves ``first`` to ``last`` and update their ancestors. Too many make a larger tree."""
-    n_spare = last + 1 - first - len(leaves)
-    if n_spare < 0:
-        # Characters and tokens are zero in the same leaves, so both trees lose the same ones.
-        return _summed([size for size in (*sums[len(sums) // 2 : first], *leaves, *sums[last + 1 :]) if size])
-    sums[first : last + 1] = leaves + [0] * n_spare
-    while first > 1:
-        first, last = first // 2, last // 2
-        for node in range(first, last + 1):
-            sums[node] = sums[2 * node] + sums[2 * node + 1]
-    return sums
+    level = sums = leaves + [0] * ((1 << max(len(leaves) - 1, 0).bit_length()) - len(leaves))
+    while len(level) > 1:
+        level = list(map(add, level[::2], level[1::2]))
+        sums = level + sums
+    return [0, *sums]

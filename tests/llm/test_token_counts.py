@@ -5,6 +5,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fluebook.errors import InputError
+from fluebook.llm import token_tree
+from fluebook.llm.queries import edited_token_counts
 from fluebook.llm.token_counts import apply_edits, build_trees
 from fluebook.llm.token_tree import Segmenter, Tokenizer, TokenTree
 from tests.comparing import by_key
@@ -35,11 +38,38 @@ def test_any_edits_leave_the_count_of_the_whole_text(tokenizer, count):
         for start, n_deleted, inserted in edits:
             tree.replace(start, n_deleted, inserted, segmenter)
             text = text[:start] + inserted + text[start + n_deleted :]
-            assert (tree.text, tree.chars[1], tree.n_tokens) == (text, len(text), count(text))
+            found, chars, tokens = TokenTree.restored(*tree.stored()).stored()
+            assert (found, chars[1], tokens[1], tree.n_tokens) == (text, len(text), count(text), count(text))
 
     check()
 
 
+def test_an_edit_that_splits_leaves_rebuilds_only_the_nodes_above_them(tokenizer, monkeypatch):
+    segmenter, passage, node_type = Segmenter(tokenizer), prose(2, 110), token_tree._Node
+    tree, made = TokenTree.of(f"{passage} " * 2000, segmenter), []
+    monkeypatch.setattr(token_tree, "_Node", lambda *fields: made.append(fields) or node_type(*fields))
+    for _ in range(200):
+        tree.replace(50_000, 0, passage, segmenter)
+    assert len(made) < 200 * 15 and max(len(fields[2]) for fields in made) < 600
+
+
+def test_the_job_counts_through_a_table_of_edits(spark, count, tmp_path):
+    texts = [prose(seed, 300) for seed in range(5)]
+    documents(spark, [*texts, "never edited"]).write.parquet(f"{tmp_path}/documents.parquet")
+    edits = [(doc_id, *edit) for doc_id in range(5) for edit in ((2, 0, 3, "It's"), (1, 700, 40, " é 42%\n"))]
+    spark.createDataFrame(edits, EDITS).write.parquet(f"{tmp_path}/document_edits.parquet")
+    found = by_key(edited_token_counts(spark, str(tmp_path)), "doc_id", "n_tokens_before", "n_tokens_after")
+    assert found == {n: (count(text), count(f"It's{text[3:700]} é 42%\n{text[740:]}")) for n, text in enumerate(texts)}
+
+
+def test_a_missing_rank_file_is_explained(monkeypatch, tmp_path):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(InputError, match="set TOKENIZER_DIR"):
+        Tokenizer.from_file()
+    with pytest.raises(InputError, match="Missing rank file"):
+        Tokenizer.from_file(f"{tmp_path}/ranks")
+
+
 def test_stored_trees_follow_two_deliveries_and_little_is_encoded_again(spark, tokenizer, count, tmp_path):
     text = prose(1, 50_000)
     trees = build_trees(documents(spark, [text, "left alone"]), tokenizer)
