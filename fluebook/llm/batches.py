@@ -16,10 +16,6 @@ SLICE_BYTES = 1 << 20
 # Charged to every row, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 128
 
-# Spark's own limit is 64 MB, and each task holds several copies of a batch outside the heap.
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 3_500_000
-
 
 def whole_text(column: str = "text") -> Column:
     """A text column in which null is empty and invalid bytes are replacement characters."""
@@ -51,12 +47,7 @@ def records(batch: pa.RecordBatch) -> list[dict]:
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | T.StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain sequences of columns.
-
-    If the session has not chosen a size for Arrow batches, it gets a small one. That never affects a result.
-    """
-    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    """``mapInArrow`` for a function that yields plain sequences of columns."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema.toNullable())
 
@@ -85,6 +76,11 @@ def map_texts(
     return map_batches(texts, apply, extended(docs.select(*carry), schema))
 
 
+def as_lists(vectors: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1], vectors.ravel())
+
+
 def extended(rows: DataFrame, more: str) -> T.StructType:
     """The schema of a table, followed by more columns."""
     return T.StructType([*rows.schema, *T.StructType.fromDDL(more)])

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.llm.batches import extended, map_batches
+from fluebook.llm.batches import as_lists, extended, map_batches
 from fluebook.llm.shallot import Bounds, Shallot, squared_distances
 from fluebook.operators.lineage import materialize_as_table, release
 
@@ -38,25 +38,32 @@ class Clustering:
         """``(cluster, centroid, size, inertia)`` of the clusters that have vectors. The inertia is a decimal."""
         spark = self.assignment.sparkSession
         numbers = pa.array(range(len(self.centroids)), pa.int32())
-        centroids = spark.createDataFrame(pa.table({"cluster": numbers, "centroid": _lists(self.centroids)}))
+        centroids = spark.createDataFrame(pa.table({"cluster": numbers, "centroid": as_lists(self.centroids)}))
         inertia = F.sum(F.col("distance").cast("decimal(28)")).alias("inertia")
         return centroids.join(self.assignment.groupBy("cluster").agg(F.count("*").alias("size"), inertia), "cluster")
 
 
 def cluster_embeddings(
-    embeddings: DataFrame, n_components: int, n_clusters: int, n_rounds: int, scale: int = 64, seed: int = 1
+    embeddings: DataFrame,
+    n_components: int,
+    n_clusters: int,
+    n_rounds: int,
+    scale: int = 64,
+    seed: int = 1,
+    oversampling: int = 1,
 ) -> Clustering:
     """Cluster the rows of ``(vec_id, embedding)`` that have exactly ``n_components``, none null or non-finite.
 
     A component ``x`` becomes ``floor(scale * x)``. Centroids start as the vectors with the least SHA-256 of
     ``<seed>:<vec_id>``. A round gives each vector to the nearest centroid, the first among equals, and moves every
     centroid that got any to the floor of their mean. After the last round, the vectors are assigned once more.
+    With ``oversampling``, so many times more vectors are drawn, and those start that lie closest to all the others.
 
     Repeated rows count again, and each gets its own row. Among seeds, equal ids go by their vectors and null ids
     come last. Fewer vectors than clusters give fewer centroids, and an empty table gives none. A quantised vector
     longer than 1.5e9 stops the job with an error, because its distances would not fit 64 bits.
     """
-    if min(n_components, n_clusters) < 1 or n_rounds < 0:
+    if min(n_components, n_clusters, oversampling) < 1 or n_rounds < 0:
         raise ValueError("There is at least one component and one cluster, and no negative number of rounds.")
     ids = embeddings.select("vec_id")
     complete = embeddings.where(F.size("embedding") == n_components).select("vec_id", "embedding")
@@ -64,8 +71,9 @@ def cluster_embeddings(
     vectors = stored = materialize_as_table(quantised)
 
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    seeds = vectors.select(lot.alias("lot"), "vector").orderBy(F.asc_nulls_last("lot"), "vector").limit(n_clusters)
-    centroids = before = np.array([row.vector for row in seeds.collect()], np.int64).reshape(-1, n_components)
+    drawn = vectors.select(lot.alias("lot"), "vector").orderBy(F.asc_nulls_last("lot"), "vector")
+    candidates = np.array([row.vector for row in drawn.take(n_clusters * oversampling)], np.int64)
+    centroids = before = _representatives(candidates.reshape(-1, n_components), n_clusters)
 
     for _ in range(n_rounds if len(centroids) else 0):
         searched = materialize_as_table(map_batches(vectors, partial(_round, centroids, before), extended(ids, _STATE)))
@@ -88,7 +96,19 @@ def _quantised(n_components: int, scale: int, batches: Iterator[pa.RecordBatch])
         vectors = np.floor(values[is_finite] * scale)
         if (np.linalg.norm(vectors, axis=1) > _LONGEST).any():
             raise OverflowError(f"An embedding is too long for exact distances at scale {scale}; use a smaller one.")
-        yield [batch["vec_id"].filter(is_finite), _lists(vectors.astype(np.int64))]
+        yield [batch["vec_id"].filter(is_finite), as_lists(vectors.astype(np.int64))]
+
+
+def _representatives(candidates: np.ndarray, n_wanted: int) -> np.ndarray:
+    """So many candidates, each chosen to lower most the summed distance of all to their nearest chosen one."""
+    if len(candidates) <= n_wanted:
+        return candidates
+    distances = np.array([squared_distances(candidates, candidate) for candidate in candidates], float)
+    chosen, to_nearest = [], np.inf
+    for _ in range(n_wanted):
+        chosen.append(np.minimum(distances, to_nearest).sum(axis=1).argmin())
+        to_nearest = np.minimum(distances[chosen[-1]], to_nearest)
+    return candidates[chosen]
 
 
 def _searched(
@@ -115,7 +135,7 @@ def _round(centroids: np.ndarray, before: np.ndarray, batches: Iterator[pa.Recor
         yield [batch["vec_id"], batch["vector"], *astuple(bounds), pa.nulls(len(batch), pa.int64())]
     used = np.flatnonzero(sizes).astype(np.int32)
     nothing = [None] * len(used)
-    yield [nothing, _lists(sums[used]), used, nothing, nothing, nothing, sizes[used]]
+    yield [nothing, as_lists(sums[used]), used, nothing, nothing, nothing, sizes[used]]
 
 
 def _assigned(centroids: np.ndarray, before: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -133,7 +153,3 @@ def _means(partial_sums: DataFrame, centroids: np.ndarray) -> np.ndarray:
     moved = centroids.copy()
     moved[numbers, axes] = values
     return moved
-
-
-def _lists(vectors: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1], vectors.ravel())

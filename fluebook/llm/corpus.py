@@ -1,5 +1,7 @@
 """The tables of a corpus, and how a decision about a document finds its row again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +14,20 @@ COLUMNS = {
     "labels": ("doc_id", "quality", "toxic"),
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url", "html"),
+    "document_edits": ("doc_id", "turn", "start", "n_deleted", "inserted"),
     "embeddings": ("vec_id", "embedding"),
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open ``<name>.parquet`` with exactly its declared columns."""
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: Sequence[str] = ()) -> DataFrame:
+    """Open ``<name>.parquet`` with exactly its declared columns, and those ``optional`` ones that it has."""
     path, columns = f"{data_dir}/{name}.parquet", COLUMNS[name]
     if not exists(spark, path):
         raise InputError(f"Missing input in {data_dir}: {name}")
     table = spark.read.parquet(path)
     if lacking := missing_columns(table, columns):
         raise InputError(f"In {data_dir}: {name} lacks the columns {', '.join(lacking)}")
-    return on_all_cores(table.select(*columns), columns[0])
+    return on_all_cores(table.select(*columns, *[more for more in optional if more in table.columns]), columns[0])
 
 
 def row_key(*contents: str) -> Column:

@@ -10,24 +10,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.llm.batches import map_texts
 from fluebook.llm.hash_arrays import distinct
-from fluebook.llm.words import ALPHANUMERIC, split_words
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import materialize_as_table, measure
+from fluebook.operators.lineage import materialize_as_table, measure, release
 
 TOKEN_SHARE = 0.5
-N_TOPICS = 8
 TOLERANCE = 1e-9
 
 # A table of cells that measures more than this is raked by Spark jobs instead of in memory, to the same result.
 IN_MEMORY_BYTES = 64 << 20
 
-_KEY_TERM_BYTES = 6
 _MAX_SWEEPS = 500
 
 _log = logging.getLogger(__name__)
@@ -103,6 +98,7 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     The draw depends only on ``doc_id`` and ``seed``, so a task that runs again draws the same, and rows with
     one id, or with none, share their luck. A cell that the mixture does not know is never drawn.
+    A document is drawn whole or not at all, however long it is.
     """
     categories = _categories(mixture.margins)
     rows = docs.select(F.struct("*").alias("row"), *[category.alias(axis) for axis, category in categories.items()])
@@ -112,26 +108,6 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return lookup_join(rows, mixture.cells, list(categories), "left").select(row.alias("row")).select("row.*")
 
 
-def with_tokens_and_topic(docs: DataFrame, carry: Sequence[str], n_topics: int = N_TOPICS) -> DataFrame:
-    """The ``carry`` columns with ``n_tokens`` and ``topic``, for a corpus that comes with neither.
-
-    Tokens are words. A text's key term is its most frequent long word, the least by hash on a tie, and key
-    terms are hashed into ``n_topics`` topics. A text without a long word, or a null one, has a null topic.
-    """
-
-    def profile(texts: pa.Array) -> list:
-        words = split_words(texts, ALPHANUMERIC)
-        is_long = words.ends - words.starts >= _KEY_TERM_BYTES
-        terms, owners = words.hashes()[is_long], words.owners[is_long]
-        positions, codes = distinct(terms + owners.view(np.uint64))
-        ranks = -np.bincount(codes) << 32 | (terms[positions] >> np.uint64(32)).view(np.int64)
-        best = np.zeros(len(texts), np.int64)
-        np.minimum.at(best, owners[positions], ranks)
-        return [words.counts(), pa.array((best & 0xFFFFFFFF) % n_topics, mask=best == 0)]
-
-    return map_texts(docs, profile, "n_tokens long, topic long", carry)
-
-
 def _categories(margins: Sequence[Margin]) -> dict[str, Column]:
     texts = [F.col(margin.column).cast("string") for margin in margins]
     return {f"axis{number}": F.coalesce(text, F.lit("")) for number, text in enumerate(texts)}
@@ -178,7 +154,8 @@ def _rake_by_joins(cells: DataFrame, axes: list[str], allowed_gap: float) -> tup
             figures = F.ln(target / reached).alias("step"), F.abs(target - reached).alias("gap")
             steps = measure(cells.groupBy(axis).agg(*figures))
             stepped = lookup_join(cells, steps, [axis]).withColumn("log_rate", F.col("log_rate") + F.col("step"))
-            cells = materialize_as_table(stepped.drop("step", "gap"))
+            outdated, cells = cells, materialize_as_table(stepped.drop("step", "gap"))
+            release(outdated)
             gap = max(gap, steps.frame.agg(F.max("gap")).first()[0])
         if gap <= allowed_gap:
             break

@@ -1,4 +1,9 @@
-"""Each operator as a job over a folder of corpus tables, with its production settings."""
+"""Each operator as a job over a folder of corpus tables, with its production settings.
+
+A job gives its session small Arrow batches, unless the session has chosen a size. The operators change no setting.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,31 +14,35 @@ from fluebook.llm.collocations import mine_collocations
 from fluebook.llm.corpus import in_fold, read_table
 from fluebook.llm.credentials import STRONG_KINDS, find_secrets
 from fluebook.llm.html_templates import extract_main_text
-from fluebook.llm.mixing import draw_mixture, fit_mixture, with_tokens_and_topic
+from fluebook.llm.mixing import draw_mixture, fit_mixture
 from fluebook.llm.perplexity import score_documents, train_word_model
 from fluebook.llm.quality_rules import judge_quality
 from fluebook.llm.repeats import remove_repeats
 from fluebook.llm.simhash import near_duplicate_groups
+from fluebook.llm.token_counts import build_trees, edited_trees
+from fluebook.llm.token_tree import Tokenizer
+from fluebook.llm.topics import learn_topics, with_tokens_and_topic
 from fluebook.llm.winnowing import benchmark_overlap
 from fluebook.operators.lineage import materialize_as_table
+from fluebook.session import prefer_small_batches
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and tell whether the base rules and its language's perplexity band keep it."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    verdicts = judge_quality(read_table(spark, data_dir, "documents"))
+    verdicts = judge_quality(_input(spark, data_dir, "documents"))
     return verdicts.select("doc_id", *measures, "base_failed", "kept", "perplexity", "lowest", "highest")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(_input(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that is learned from four fifths of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 1)
+    docs, held_out = _input(spark, data_dir, "documents"), in_fold(5, 1)
     model = train_word_model(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.n_words + model.vocabulary.n_texts).cast("long").alias("train_tokens")
     return score_documents(docs, model).select(
@@ -43,12 +52,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page through its host's template."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_main_text(_input(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document how much of it occurs in the benchmark, with a digest of the items concerned."""
-    overlap = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    overlap = benchmark_overlap(_input(spark, data_dir, "documents"), _input(spark, data_dir, "benchmark"))
     return overlap.selectExpr(
         "doc_id",
         "n_words",
@@ -61,8 +70,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and locate its offending sentences, learning from four fifths of the labels."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
-    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    docs, held_out = _input(spark, data_dir, "documents"), in_fold(5, 0)
+    model = toxicity.train_toxicity(docs, _input(spark, data_dir, "labels").where(~held_out))
     offending = F.expr("array_join(transform(offending, s -> concat_ws(':', s.start, s.`end`)), ',') AS offending")
     scores = toxicity.score_toxicity(docs, model)
     return scores.select(*_predictions(held_out, toxicity.THRESHOLD), "n_sentences", offending)
@@ -70,8 +79,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its calibrated probability, and tell whether it is drawn into the mix."""
-    profiles = with_tokens_and_topic(read_table(spark, data_dir, "documents"), ("doc_id", "source", "lang"))
-    profiles = materialize_as_table(profiles)
+    docs = _input(spark, data_dir, "documents", optional=["topic"])
+    profiles = materialize_as_table(with_tokens_and_topic(docs, ("doc_id", "source", "lang"), learn_topics(docs)))
     return draw_mixture(profiles, fit_mixture(profiles))
 
 
@@ -84,7 +93,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(_input(spark, data_dir, "documents")).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS],
         F.sha2(written(of_kind(*STRONG_KINDS)), 256).alias("base_sha256"),
@@ -92,16 +101,33 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edited_token_counts(
+    spark: SparkSession, data_dir: str, edits: DataFrame | None = None, rank_file: str | None = None
+) -> DataFrame:
+    """Count every edited document's tokens before and after its edits, by default those of ``document_edits``."""
+    docs, tokenizer = _input(spark, data_dir, "documents"), Tokenizer.from_file(rank_file)
+    edits = _input(spark, data_dir, "document_edits") if edits is None else edits
+    return edited_trees(build_trees(docs, tokenizer), edits, tokenizer).selectExpr(
+        "doc_id",
+        "n_tokens_before",
+        "n_tokens AS n_tokens_after",
+        "n_edits",
+        "bigint(char_sums[1]) AS n_chars_after",
+        "n_chars_encoded",
+        "sha2(text, 256) AS text_sha256",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality with the byte network, learning from three quarters of the labels."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
-    network = quality_classifier.train_quality_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    docs, held_out = _input(spark, data_dir, "documents"), in_fold(4, 2)
+    network = quality_classifier.train_quality_classifier(docs, _input(spark, data_dir, "labels").where(~held_out))
     return quality_classifier.score_quality(docs, network).select(_predictions(held_out, quality_classifier.THRESHOLD))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the strings of 100 bytes that occurred before, and tell what went and what is left."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeats(_input(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -112,7 +138,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_collocations(spark: SparkSession, data_dir: str, per_language: int = 2000) -> DataFrame:
     """List each language's most cohesive phrases, with the counts of the phrase, its two parts and all words."""
-    ranked = mine_collocations(read_table(spark, data_dir, "documents")).where(F.col("rank") <= per_language)
+    ranked = mine_collocations(_input(spark, data_dir, "documents")).where(F.col("rank") <= per_language)
     return ranked.withColumnsRenamed({"n_phrase": "a", "n_left": "l", "n_right": "r", "n_words": "n"})
 
 
@@ -121,14 +147,20 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An inertia that does not fit 64 bits is null.
     """
-    found = cluster_embeddings(read_table(spark, data_dir, "embeddings"), n_components=64, n_clusters=16, n_rounds=3)
+    found = cluster_embeddings(_input(spark, data_dir, "embeddings"), n_components=64, n_clusters=16, n_rounds=3)
     clusters = found.clusters().select(
         "cluster",
         F.col("inertia").try_cast("long").alias("cluster_inertia"),
         F.sum("inertia").over(Window.partitionBy(F.lit(0))).try_cast("long").alias("inertia"),
         F.expr("sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"),
     )
-    return found.assignment.join(F.broadcast(clusters), "cluster").select(found.assignment.columns + clusters.columns[1:])
+    columns = [*found.assignment.columns, *clusters.columns[1:]]
+    return found.assignment.join(F.broadcast(clusters), "cluster").select(columns)
+
+
+def _input(spark: SparkSession, data_dir: str, name: str, optional: Sequence[str] = ()) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_table(spark, data_dir, name, optional)
 
 
 def _predictions(held_out: Column, threshold: float) -> list[Column | str]:

@@ -1,12 +1,16 @@
 """Raking against hand-worked tables, and the draw against its targets."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fluebook.llm.mixing import MARGINS, Margin, draw_mixture, fit_mixture, with_tokens_and_topic
+from fluebook.llm.mixing import MARGINS, Margin, draw_mixture, fit_mixture
 from fluebook.llm.queries import source_mixture
+from fluebook.llm.topics import learn_topics, with_tokens_and_topic
 from tests.comparing import by_key
-from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
 def table(spark, rows):
@@ -76,10 +80,38 @@ def test_the_job_calibrates_the_sample_to_tempered_margins(spark, medium_data):
         assert shares(result, margin.column, "sum(probability * n_tokens)") == pytest.approx(wanted, abs=1e-5)
 
 
+def test_three_margins_equal_a_plain_raking(spark):
+    tokens = np.random.default_rng(0).integers(50, 1000, (4, 3, 5))
+    weights = tokens.astype(float)
+    for axis, margin in [*enumerate(MARGINS)] * 100:
+        others = tuple({0, 1, 2} - {axis})
+        wanted = tokens.sum(others, keepdims=True) ** margin.exponent
+        weights *= 0.2 * tokens.sum() * wanted / wanted.sum() / weights.sum(others, keepdims=True)
+    rows = [(number, *cell, int(tokens[cell])) for number, cell in enumerate(np.ndindex(tokens.shape))]
+    docs = spark.createDataFrame(rows, "doc_id long, source int, lang int, topic int, n_tokens long")
+    assert probabilities(docs, MARGINS, 0.2) == pytest.approx((weights / tokens).ravel().tolist())
+
+
+def test_topics_recover_planted_subjects_across_two_languages(spark):
+    chance, alphabets = random.Random(0), {"en": "aeinorst", "de": "bcdfghuz"}
+    subjects, langs = chance.choices(range(5), [5, 3, 2, 1, 1], k=600), chance.choices(list(alphabets), k=600)
+    terms = [" ".join(f"subject{subject}term{chance.randrange(30)}" for _ in range(40)) for subject in subjects]
+    docs = documents(spark, [f"{prose(n, 150, alphabets[langs[n]])} {terms[n]}" for n in range(600)], langs=langs)
+    topics = by_key(with_tokens_and_topic(docs, ["doc_id"], learn_topics(docs, n_topics=5)), "doc_id", "topic")
+    assert len({(subjects[doc_id], topic) for doc_id, topic in topics.items()}) == len(set(topics.values())) == 5
+
+
+def test_a_given_topic_is_used_as_it_is(spark):
+    docs = documents(spark, ["two words", None]).selectExpr("*", "if(doc_id = 0, 'law', null) AS topic")
+    found = with_tokens_and_topic(docs, ["doc_id"], learn_topics(docs))
+    assert by_key(found, "doc_id", "n_tokens", "topic") == {0: (2, "law"), 1: (0, None)}
+
+
 def test_odd_texts_repeated_rows_and_empty_tables(spark):
-    texts = ["Turbine a turbine kettles", "turbine", "tiedup evenly", "evenly tiedup", *ODD_TEXTS]
+    texts = ["Turbine a turbine too", "turbine", "tiedup evenly", "evenly tiedup", *ODD_TEXTS]
     docs = documents(spark, texts, langs=[None] * len(texts), sources=[None] * len(texts))
-    profiles = with_tokens_and_topic(with_clashing_columns(docs.union(docs), "topic"), ("doc_id", "source", "lang"))
+    docs = with_clashing_columns(docs.union(docs), "sketch", "background", "vec_id")
+    profiles = with_tokens_and_topic(docs, ("doc_id", "source", "lang"), learn_topics(docs))
     drawn = draw_mixture(profiles, fit_mixture(profiles))
     found = by_key(drawn.distinct(), "doc_id", "n_tokens", "topic")
     assert drawn.count() == 2 * len(texts)

@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, on planted cases and on odd rows. The credential here is made up."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -59,6 +61,14 @@ def test_mixing_takes_odd_rows(spark, corpus):
     assert 0 < mixed.count() < 44
 
 
+def test_mixing_draws_half_of_the_tokens_at_tempered_shares_and_repeated_rows_together(spark, corpus):
+    sources = ["big"] * 2400 + ["small"] * 600
+    docs = documents(spark, ["a b c"] * 3000, sources=sources)
+    drawn = Counter(STAGES["source_mixing"](spark, docs.union(docs), corpus).select("doc_id", "source").collect())
+    wanted = {source: 1500 * n**0.3 / (2400**0.3 + 600**0.3) for source, n in Counter(sources).items()}
+    assert Counter(source for _, source in drawn) == pytest.approx(wanted, rel=0.08) and set(drawn.values()) == {2}
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table_stays_empty(spark, corpus, name):
     assert STAGES[name](spark, documents(spark, []), corpus).count() == 0

@@ -13,6 +13,8 @@ BLANK_TABLES = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "document_edits": "doc_id long, turn int, start long, n_deleted long, inserted string",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 
 EXPECTED = {
@@ -25,6 +27,10 @@ EXPECTED = {
     queries.source_mixture: {"n_tokens": 0, "drawn": False},
     queries.secret_findings: {"n_hex": 0, "spans": ""},
     queries.quality_scores: {"score": 0.5, "predicted": 0},
+    queries.edited_token_counts: {"n_tokens_after": 0, "n_edits": 1},
+    queries.repeated_passages: {"n_bytes": 0, "n_removed": 0, "n_spans": 0},
+    queries.top_collocations: {},
+    queries.embedding_clusters: {},
 }
 
 
@@ -37,7 +43,7 @@ def test_a_row_of_nulls_has_a_defined_result_in_every_job(spark, tmp_path):
         return [row.asDict() for row in job(spark, str(tmp_path)).select(*EXPECTED[job]).collect()]
 
     with ThreadPoolExecutor(max_workers=3) as pool:
-        assert list(pool.map(run, EXPECTED)) == [[row] for row in EXPECTED.values()]
+        assert list(pool.map(run, EXPECTED)) == [[row] if row else [] for row in EXPECTED.values()]
 
 
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
