@@ -1,7 +1,9 @@
 """From raw documents to a training mix: quality rules, near duplicates, benchmark passages, secrets, sampling.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. It reads the columns of
-``documents`` and ignores any others. Any of them may be null, and an empty table gives an empty one.
+``documents``; the last also uses a ``topic`` if there is one, and others are ignored. Any of them may be null, and an
+empty table gives an empty one. Every stage reads texts whole, however long: a text has to fit into one task, with
+working memory of up to fifty times its size. A session that has not chosen a size for Arrow batches gets a small one.
 """
 
 import logging
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from fluebook.llm.corpus import COLUMNS, read_table
 from fluebook.llm.credentials import redact_secrets
 from fluebook.llm.filters import without_benchmark_passages, without_low_quality, without_near_duplicates
-from fluebook.llm.mixing import draw_mixture, fit_mixture, with_tokens_and_topic
+from fluebook.llm.mixing import draw_mixture, fit_mixture
+from fluebook.llm.topics import learn_topics, with_tokens_and_topic
+from fluebook.session import prefer_small_batches
 from fluebook.sources.commits import publishing
 
 DOCUMENT_COLUMNS = COLUMNS["documents"]
@@ -21,22 +25,37 @@ _log = logging.getLogger("fluebook.llm.pipeline")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or outside their language's band of perplexity."""
+    """Drop documents that are null, short, repetitive or outside their language's band of perplexity.
+
+    Repeated rows stay or go together. A long text is judged by its perplexity per byte, like any other.
+    """
+    prefer_small_batches(spark)
     return without_low_quality(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the smallest id, even if the row is repeated."""
+    """Keep one row of each SimHash group, that with the smallest id, even if the row is repeated.
+
+    A long text is fingerprinted by all its shingles.
+    """
+    prefer_small_batches(spark)
     return without_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Repeated rows stay or go together. A long text goes whole for a single passage anywhere in it.
+    """
+    prefer_small_batches(spark)
     return without_benchmark_passages(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its credentials masked. ``n_chars`` is counted anew where the text changed."""
+    """Keep every row, with its credentials masked. ``n_chars`` is counted anew where the text changed.
+
+    Repeated rows are masked alike. The time for a long text is linear in its length, however many secrets it holds.
+    """
     masked = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.xxhash64("text").alias("digest")))
     n_chars = F.when(F.xxhash64("text") == F.col("digest"), F.col("n_chars")).otherwise(F.length("text"))
     return masked.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
@@ -45,10 +64,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, evened out by source, language and topic; null is a category of its own.
 
-    The rows that are drawn also get their ``n_tokens``, ``topic`` and ``probability``.
+    The rows that are drawn also get their ``n_tokens``, ``topic`` and ``probability``. Repeated rows each count
+    and are drawn together. A long text counts with all its tokens, and is drawn whole or not at all.
     """
-    mixture = fit_mixture(with_tokens_and_topic(docs, ("source", "lang")))
-    return draw_mixture(with_tokens_and_topic(docs, DOCUMENT_COLUMNS), mixture).where("drawn").drop("drawn")
+    prefer_small_batches(spark)
+    topics = learn_topics(docs)
+    mixture = fit_mixture(with_tokens_and_topic(docs, ("source", "lang"), topics))
+    return draw_mixture(with_tokens_and_topic(docs, DOCUMENT_COLUMNS, topics), mixture).where("drawn").drop("drawn")
 
 
 STAGES = [
