@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Closer than this many degrees, a point is on an edge and two distances are a tie.
 TOLERANCE = 1e-9
 
+# The type of a surface: parts, each of its outer ring and then its holes.
+POLYGONS = "array<array<array<struct<lon: double, lat: double>>>>"
+
 
 def is_usable_ring(ring: str) -> Column:
     """Whether a ring can contain anything: it needs three vertices, all of them finite."""
@@ -27,10 +30,27 @@ def ring_edges(ring: str) -> Column:
     return F.expr(_along(ring, f"if(a.lat <= b.lat, {edge('a', 'b')}, {edge('b', 'a')})"))
 
 
+def wound_edges(ring: str, counterclockwise: str) -> Column:
+    """The edges of a ring as ``struct<x1, y1, x2, y2>``, all running the one way round or all the other."""
+    edge = "struct({0}.lon AS x1, {0}.lat AS y1, {1}.lon AS x2, {1}.lat AS y2)".format
+    as_given, turned = _along(ring, edge("a", "b")), _along(ring, edge("b", "a"))
+    return F.expr(f"if(({_signed_area_sql(ring)} > 0) = ({counterclockwise}), {as_given}, {turned})")
+
+
 def ring_area_sql(ring: str) -> str:
     """SQL for the area of a ring in square degrees, whichever way it winds."""
-    trapezoids = _along(ring, "(a.lon - b.lon) * (a.lat + b.lat) / 2")
-    return f"abs(aggregate({trapezoids}, 0D, (so_far, trapezoid) -> so_far + trapezoid))"
+    return f"abs({_signed_area_sql(ring)})"
+
+
+def ring_length_sql(ring: str) -> str:
+    """SQL for the length of a ring in degrees."""
+    return f"aggregate({_along(ring, 'hypot(a.lon - b.lon, a.lat - b.lat)')}, 0D, (so_far, side) -> so_far + side)"
+
+
+def latitude_sql(edge: str, lon: str) -> str:
+    """SQL for the latitude at which an edge that is not vertical passes a longitude. It is exact at both ends."""
+    rise = f"({lon} - {edge}.x1) / ({edge}.x2 - {edge}.x1) * ({edge}.y2 - {edge}.y1)"
+    return f"if({lon} = {edge}.x2, {edge}.y2, {edge}.y1 + {rise})"
 
 
 def encloses(edges: str, lon: str = "lon", lat: str = "lat") -> Column:
@@ -64,6 +84,11 @@ def is_level_sql(lat: str, reach: str) -> str:
     return f"e.y1 <= {lat} + {margin} AND e.y2 >= {lat} - {margin}"
 
 
+def _signed_area_sql(ring: str) -> str:
+    trapezoids = _along(ring, "(a.lon - b.lon) * (a.lat + b.lat) / 2")
+    return f"aggregate({trapezoids}, 0D, (so_far, trapezoid) -> so_far + trapezoid)"
+
+
 def _along(ring: str, value: str) -> str:
     """SQL for an array with one ``value`` for each vertex ``a`` and the vertex ``b`` after it."""
     following = f"concat(slice({ring}, 2, array_size({ring})), slice({ring}, 1, 1))"

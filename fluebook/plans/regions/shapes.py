@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.functions.rings import ring_area_sql
+from fluebook.functions.rings import ring_area_sql, wound_edges
 from fluebook.sources.commits import publishing
 from fluebook.sources.files import on_all_cores
 from fluebook.sources.geojson import with_polygons
@@ -28,14 +28,24 @@ def region_rings(regions: DataFrame) -> DataFrame:
     return parts.select("code", "part", F.explode("rings").alias("ring"))
 
 
+def region_edges(regions: DataFrame, key: str) -> DataFrame:
+    """``(key, part, x1, y1, x2, y2)`` for every edge of typed regions, directed so that the region is on its left."""
+    parts = regions.select(key, F.posexplode("polygons").alias("part", "rings"))
+    rings = parts.select(key, "part", F.posexplode("rings").alias("number", "ring"))
+    return rings.select(key, "part", F.inline(wound_edges("ring", counterclockwise="number = 0")))
+
+
 def region_measures(regions: DataFrame) -> DataFrame:
     """The counts, bounding box and planar area of typed regions; all null for an unreadable geometry."""
+    return polygon_measures(regions, "code", "name", "country")
+
+
+def polygon_measures(surfaces: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, and then the counts, bounding box and planar area of the ``polygons``."""
     signed_area = f"if(i = 0, 1, -1) * {ring_area_sql('ring')}"
     areas = f"flatten(transform(polygons, part -> transform(part, (ring, i) -> {signed_area})))"
-    return regions.selectExpr("*", "flatten(flatten(polygons)) AS positions").selectExpr(
-        "code",
-        "name",
-        "country",
+    return surfaces.selectExpr("*", "flatten(flatten(polygons)) AS positions").selectExpr(
+        *kept,
         "array_size(polygons) AS n_polygons",
         "aggregate(polygons, 0, (holes, part) -> holes + greatest(size(part) - 1, 0)) AS n_holes",
         "array_size(positions) AS n_positions",
