@@ -1,5 +1,7 @@
 """Comparing names regardless of case, accents and Unicode form."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,15 +11,14 @@ from fluebook.functions.columns import ColumnOrName, as_column
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
-def folded(text: ColumnOrName) -> Column:
-    """The text decomposed (NFD), without combining marks, in lower case.
+def unaccented_lower(text: ColumnOrName) -> Column:
+    """The text decomposed (NFD), without combining marks, in lower case."""
+    return _folded(as_column(text), lambda lowered: lowered)
 
-    Final sigma becomes plain sigma, so that a letter folds the same wherever a word is cut.
-    """
-    text = as_column(text)
-    decomposed = F.reflect(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(False))
-    plain = F.translate(F.lower(F.regexp_replace(decomposed, r"\p{M}", "")), "ς", "σ")
-    return F.when(F.octet_length(text) > F.length(text), plain).otherwise(F.lower(text))
+
+def folded(text: ColumnOrName) -> Column:
+    """Like :func:`unaccented_lower`, but final sigma becomes sigma, so that it does not matter where a word is cut."""
+    return _folded(as_column(text), lambda lowered: F.translate(lowered, "ς", "σ"))
 
 
 def non_blank(text: ColumnOrName) -> Column:
@@ -28,3 +29,9 @@ def non_blank(text: ColumnOrName) -> Column:
 def single_spaced(text: ColumnOrName) -> Column:
     """The text without outer spaces and with inner runs of spaces collapsed."""
     return F.trim(F.regexp_replace(text, " {2,}", " "))
+
+
+def _folded(text: Column, finish: Callable[[Column], Column]) -> Column:
+    decomposed = F.reflect(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(False))
+    plain = finish(F.lower(F.regexp_replace(decomposed, r"\p{M}", "")))
+    return F.when(F.octet_length(text) > F.length(text), plain).otherwise(F.lower(text))
