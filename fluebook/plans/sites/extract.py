@@ -47,9 +47,9 @@ _COLUMNS = (
 )
 
 
-def extract_table(sites: DataFrame) -> DataFrame:
-    """The 26 published columns of the site profiles."""
-    return sites.selectExpr(*_COLUMNS)
+def extract_table(sites: DataFrame, *more: str) -> DataFrame:
+    """The 26 published columns of the site profiles, and any ``more``."""
+    return sites.selectExpr(*_COLUMNS, *more)
 
 
 def extract_checks(extract: DataFrame) -> DataFrame:

@@ -100,7 +100,11 @@ def site_profiles(
 
 
 def with_reports(
-    sites: DataFrame, yearly: DataFrame, years: Collection[int] | None = None, more: Iterable[Column] = ()
+    sites: DataFrame,
+    yearly: DataFrame,
+    years: Collection[int] | None = None,
+    more: Iterable[Column] = (),
+    co_located: bool = False,
 ) -> DataFrame:
     """The sites with ``tonnes_<year>`` and ``allocation_<year>``, reading only the given ``years``.
 
@@ -108,7 +112,8 @@ def with_reports(
     of that period's positive reports) and the ``change`` against it in percent. Without ``years``,
     all reports are read, which adds ``status``, ``first_year``, ``last_year``, ``last_tonnes``,
     ``n_positive_reports``, ``last_excluded_year`` and the current year's exclusion flag.
-    ``more`` are further aggregates over an installation's :func:`clean_reports`.
+    ``more`` are further aggregates over an installation's :func:`clean_reports`. Tables that are
+    ``co_located`` in even buckets by installation are joined where they lie.
     """
     lifetime = years is None
     measures = [
@@ -127,7 +132,8 @@ def with_reports(
         derived["status"] = status("closed", TONNES, F.isnotnull("last_year"))
 
     per_installation = clean_reports(yearly, years).groupBy(INSTALLATION_KEY).agg(*exprs(*measures), *more)
-    return splittable_join(sites, per_installation, INSTALLATION_KEY, "left").withColumns(derived)
+    join = type(sites).join if co_located else splittable_join
+    return join(sites, per_installation, INSTALLATION_KEY, "left").withColumns(derived)
 
 
 def histories(yearly: DataFrame, **measures: str) -> DataFrame:

@@ -16,6 +16,7 @@ _STATEMENTS = {
     "build_region_assignment": "region_assignment",
     "build_selection_reports": "selection_report_figures",
     "build_site_table": "site_table",
+    "build_snapshot_tables": "snapshot_contents",
     "build_source_notes": "source_list",
     "build_summary_document": "summary_figures",
     "check_report_files": "report_file_checks",
