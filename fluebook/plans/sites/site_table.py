@@ -50,7 +50,7 @@ def site_columns(ranked: DataFrame, *leading: str) -> DataFrame:
     """
     return ranked.select(
         *exprs(*leading, *_IDENTITY, "rank"),
-        _declared_first_year(),
+        declared_first_year(),
         *exprs("last_year", "revoked_year", "int(n_positive_reports) AS n_years", "last_tonnes / 1e6 AS mt_last"),
         *exprs(*[f"tonnes_{year} / 1e6 AS mt_{year}" for year in (YEAR, PREVIOUS_YEAR)]),
         megatonnes("baseline", 6).alias("mt_base"),
@@ -96,7 +96,7 @@ def cards(sites: DataFrame) -> DataFrame:
         F.col("installation_name").alias("name"),
         F.col("account_holder").alias("holder"),
         *("city", "postal_code", "activity", "activity_code", "nace", "permit_id"),
-        _declared_first_year(),
+        declared_first_year(),
         F.col("n_positive_reports").cast("int").alias("n_years"),
         *("revoked_year", f"excluded_{YEAR}", TONNES, year_before),
         positive_change(TONNES, year_before).alias(f"vs_{PREVIOUS_YEAR}_pct"),
@@ -148,5 +148,6 @@ def _with_blanks(sites: DataFrame) -> DataFrame:
     return sites.withColumns({name: blank for name, blank in blanks.items() if name not in sites.columns})
 
 
-def _declared_first_year() -> Column:
+def declared_first_year() -> Column:
+    """The ``first_year`` of emissions as the register states it, rounded; null if it is no number."""
     return F.round(decimal_number("year_first_emissions")).try_cast("int").alias("first_year")
