@@ -90,20 +90,22 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], colu
     return _join_with_nulls(numbered, shifted, [*by, "_number"]).drop("_number")
 
 
-def carried_forward(rows: DataFrame, by: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
-    """Fill each null in ``column`` with the last value before it in its group."""
+def carried_forward(rows: DataFrame, by: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
+    """Fill each null in ``columns`` with the last value before it in its group."""
     placed = with_position(rows, [*by, *order], "_position").withColumn("_slice", F.shiftright("_position", _ROW_BITS))
+    handed = {column: f"_handed_{column}" for column in columns}
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a group that is cut between slices has anything to hand on, so this has at most one row per slice.
     handed_on = (
         placed.groupBy(*by, "_slice")
-        .agg(F.max_by(column, F.when(F.isnotnull(column), F.col("_position"))).alias("_last"))
-        .select(*by, "_slice", F.last("_last", ignorenulls=True).over(earlier_slices).alias("_handed"))
-        .where("_handed IS NOT NULL")
+        .agg(*[F.max_by(c, F.when(F.isnotnull(c), F.col("_position"))).alias(c) for c in columns])
+        .select(*by, "_slice", *[F.last(c, ignorenulls=True).over(earlier_slices).alias(handed[c]) for c in columns])
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in handed.values()))
     )
-    in_slice = F.last(column, ignorenulls=True).over(Window.partitionBy(*by, "_slice").orderBy("_position"))
+    in_slice = Window.partitionBy(*by, "_slice").orderBy("_position")
+    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(in_slice), handed[c]) for c in columns}
     joined = _join_with_nulls(placed, F.broadcast(handed_on), [*by, "_slice"])
-    return joined.withColumn(column, F.coalesce(in_slice, "_handed")).drop("_slice", "_position", "_handed")
+    return joined.withColumns(filled).drop("_slice", "_position", *handed.values())
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
