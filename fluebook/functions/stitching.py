@@ -1,0 +1,66 @@
+"""Putting the edges of one outline in order."""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+
+Point = tuple[float, float]
+Edge = tuple[Point, Point]
+Ring = list[Point]
+
+
+def polygons(edges: Iterable[Edge]) -> list[list[Ring]]:
+    """The pieces that lie to the left of edges which meet only at their ends: each its outer ring, then its holes."""
+    rings = sorted(_rings(edges))
+    pieces = sorted(([ring] for ring in rings if _area(ring) > 0), key=lambda piece: _area(piece[0]))
+    outers = [np.array(piece[0]) for piece in pieces]
+    boxes = np.array([[outer.min(axis=0), outer.max(axis=0)] for outer in outers])
+    for hole in (ring for ring in rings if _area(ring) < 0):
+        # The middle of an edge lies on no other ring. The smallest piece around it is the hole's own.
+        probe = np.mean(hole[:2], axis=0)
+        near = np.flatnonzero(((boxes[:, 0] < probe) & (probe < boxes[:, 1])).all(axis=1))
+        pieces[min(number for number in near if _encloses(outers[number], probe))].append(hole)
+    return sorted(pieces)
+
+
+def _rings(edges: Iterable[Edge]) -> Iterator[Ring]:
+    """Closed rings that do not touch themselves, each starting at its least vertex.
+
+    The sharpest left turn keeps a walk on its own piece. Whenever it comes back to a vertex, a ring is complete.
+    """
+    unwalked, onward = set(edges), defaultdict(list)
+    for start, end in unwalked:
+        onward[start].append(end)
+    for start, end in sorted(unwalked):
+        trail: dict[Point, None] = {}
+        while (start, end) in unwalked:
+            unwalked.remove((start, end))
+            trail[start] = None
+            backwards = []
+            while end in trail:
+                backwards.append(trail.popitem()[0])
+            if backwards:
+                least = backwards.index(min(backwards))
+                yield (backwards[least:] + backwards[: least + 1])[::-1]
+            start, end = end, max(onward[end], key=lambda after: _turn(start, end, after), default=None)
+        if trail:
+            raise ValueError(f"An outline does not close at {start}.")
+
+
+def _turn(before: Point, at: Point, after: Point) -> float:
+    (ax, ay), (bx, by) = (at[0] - before[0], at[1] - before[1]), (after[0] - at[0], after[1] - at[1])
+    return math.atan2(ax * by - ay * bx, ax * bx + ay * by)
+
+
+def _area(ring: Ring) -> float:
+    """Positive for a ring that runs counterclockwise."""
+    return math.fsum((a[0] - b[0]) * (a[1] + b[1] - 2 * ring[0][1]) for a, b in pairwise(ring)) / 2
+
+
+def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
+    (x1, y1), (x2, y2) = (ring[:-1] - point).T, (ring[1:] - point).T
+    crossed = ((y1 > 0) != (y2 > 0)) & ((x1 * y2 > x2 * y1) == (y2 > y1))
+    return crossed.sum() % 2 == 1

@@ -1,4 +1,4 @@
-"""GeoJSON: region features in, point features out."""
+"""GeoJSON: region features in, points and outlines out."""
 
 from collections.abc import Sequence
 
@@ -65,3 +65,20 @@ def read_points(spark: SparkSession, path: str, properties: T.StructType) -> Dat
     schema = f"id string, geometry struct<coordinates: array<double>>, properties {properties.simpleString()}"
     features = spark.read.json(path, schema, mode="FAILFAST")
     return features.selectExpr("id", "geometry.coordinates[0] AS lon", "geometry.coordinates[1] AS lat", "properties.*")
+
+
+def write_multi_polygons(surfaces: DataFrame, path: str) -> None:
+    """Write rows with ``polygons`` as MultiPolygon features, one per line. All other columns are properties."""
+    coordinates = "transform(polygons, part -> transform(part, ring -> transform(ring, p -> array(p.lon, p.lat))))"
+    features = surfaces.selectExpr(
+        "'Feature' AS type",
+        f"struct({', '.join(surfaces.drop('polygons').columns)}) AS properties",
+        f"struct('MultiPolygon' AS type, {coordinates} AS coordinates) AS geometry",
+    )
+    features.write.json(path, ignoreNullFields=False)
+
+
+def read_multi_polygons(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
+    """Read back what :func:`write_multi_polygons` wrote."""
+    features = spark.read.json(path, f"properties {properties.simpleString()}, geometry string", mode="FAILFAST")
+    return with_polygons(features.select("properties.*", "geometry"), "geometry")
