@@ -20,9 +20,8 @@ from fluebook.plans.sites.profile import TONNES, geocoded_sites, with_reports
 from fluebook.sources.buckets import BucketedTable, require_replaceable
 from fluebook.sources.commits import published, publishing
 from fluebook.sources.documents import write_document
-from fluebook.sources.files import qualified
 from fluebook.sources.inputs import read_snapshot
-from fluebook.sources.schemas import INSTALLATION_KEY
+from fluebook.sources.schemas import AMOUNT_COLUMNS, INSTALLATION_KEY
 
 NAME = "snapshot"
 
@@ -71,16 +70,23 @@ def store_snapshot(register: DataFrame, yearly: DataFrame, folder: str, n_bucket
     if n_buckets is None:
         wanted = max(spark.sparkContext.defaultParallelism, yearly.count() // _ROWS_PER_BUCKET)
         n_buckets = min(wanted, int(spark.conf.get(_MOST_BUCKETS_SETTING)))
-    site_table, yearly_table = _tables(spark, folder, n_buckets).values()
 
-    yearly_table.write(yearly.withColumns({amount: reported(amount) for amount in ("verified_emissions", "allocation")}))
+    def stored(part: str, rows: DataFrame) -> BucketedTable:
+        return BucketedTable.written(rows, f"{folder}/{part}", _KEYS[part], n_buckets)
+
+    yearly_table = stored("yearly", yearly.withColumns({amount: reported(amount) for amount in AMOUNT_COLUMNS}))
     is_even = _is_even(yearly_table)
-    profiles = with_reports(geocoded_sites(register), _opened(yearly_table, is_even))
+    profiles = with_reports(geocoded_sites(register), yearly_table.read() if is_even else yearly_table.read_files())
     sites = extract_table(profiles, "installation_identifier", "sector", "status", "revoked_year", TONNES)
-    site_table.write(with_rank(sites).drop(TONNES))
+    site_table = stored("sites", with_rank(sites).drop(TONNES))
 
-    layout = {"n_buckets": F.lit(n_buckets), "is_even": F.lit(is_even and _is_even(site_table))}
-    write_document(spark.range(1).select(named(layout)), f"{folder}/layout")
+    layout = {
+        "n_buckets": n_buckets,
+        "is_even": is_even and _is_even(site_table),
+        "sites": site_table.columns,
+        "yearly": yearly_table.columns,
+    }
+    write_document(spark.range(1).select([F.lit(v).alias(name) for name, v in layout.items()]), f"{folder}/layout")
 
 
 def open_snapshot(spark: SparkSession, out_dir: str, name: str = NAME) -> StoredSnapshot:
@@ -104,23 +110,15 @@ def build_snapshot_tables(
 
 
 def _attached(spark: SparkSession, folder: str, name: str) -> StoredSnapshot:
-    n_buckets, is_even = spark.read.json(f"{folder}/layout", "n_buckets int, is_even boolean").first()
-    tables = _tables(spark, folder, n_buckets)
-    for part, table in tables.items():
+    layout = spark.read.json(f"{folder}/layout", "n_buckets int, is_even boolean, sites string, yearly string").first()
+    opened = []
+    for part, key in _KEYS.items():
+        table = BucketedTable(spark, f"{folder}/{part}", layout[part], key, layout.n_buckets)
         table.register(f"{name}_{part}")
-    return StoredSnapshot(*[_opened(table, is_even) for table in tables.values()], co_located=is_even)
-
-
-def _tables(spark: SparkSession, folder: str, n_buckets: int) -> dict[str, BucketedTable]:
-    # The catalog would take a relative path to lie in its warehouse.
-    folder = qualified(spark, folder)
-    return {part: BucketedTable(spark, f"{folder}/{part}", key, n_buckets) for part, key in _KEYS.items()}
+        opened.append(table.read() if layout.is_even else table.read_files())
+    return StoredSnapshot(*opened, co_located=layout.is_even)
 
 
 def _is_even(table: BucketedTable) -> bool:
     largest, average = table.bucket_sizes()
     return largest <= max(_CROWDED_ROWS, _CROWDED_FACTOR * average)
-
-
-def _opened(table: BucketedTable, by_bucket: bool) -> DataFrame:
-    return table.read() if by_bucket else table.spark.read.parquet(table.path)

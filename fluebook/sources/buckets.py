@@ -10,27 +10,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.errors import InputError
+from fluebook.sources.files import qualified
 
 _CATALOG_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A folder of files, each with rows of one of ``n_buckets``, sorted by ``key``.
+    """A folder of files, each with rows of one of ``n_buckets``, sorted by ``key``. ``columns`` are given as DDL.
 
     The catalog only ever points to the folder, so forgetting or replacing a name deletes no file.
     """
 
     spark: SparkSession
     path: str
+    columns: str
     key: Sequence[str]
     n_buckets: int
 
-    def write(self, rows: DataFrame) -> None:
-        """Write the rows. A bucket is one file, unless it is so large that several tasks share it."""
-        dealt = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket").drop("_bucket")
-        with self._passing_name() as name:
-            dealt.write.bucketBy(self.n_buckets, *self.key).sortBy(*self.key).saveAsTable(name, "parquet", path=self.path)
+    @classmethod
+    def written(cls, rows: DataFrame, path: str, key: Sequence[str], n_buckets: int) -> "BucketedTable":
+        """Write a new table. A bucket is one file, unless it is so large that several tasks share it."""
+        table = cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), key, n_buckets)
+        dealt = rows.withColumn("_bucket", table._bucket()).hint("rebalance", "_bucket").drop("_bucket")
+        with table._passing_name() as name:
+            dealt.write.bucketBy(n_buckets, *key).sortBy(*key).saveAsTable(name, "parquet", path=table._location())
+        return table
+
+    def read_files(self) -> DataFrame:
+        """The rows, split among tasks by size instead of by bucket."""
+        return self.spark.read.schema(self.columns).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The rows, laid out by bucket. The result does not depend on any name in the catalog."""
@@ -40,20 +49,23 @@ class BucketedTable:
 
     def register(self, name: str) -> None:
         """Make the table known to the session under a name, in place of any earlier one."""
-        columns, key = self.spark.read.parquet(self.path).schema.toDDL(), ", ".join(self.key)
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        key, location = ", ".join(self.key), self._location().replace("\\", "\\\\").replace("'", "\\'")
         layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
         with _CATALOG_LOCK:
             require_replaceable(self.spark, name)
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}")
+            self.spark.sql(f"CREATE TABLE {name} ({self.columns}) USING parquet {layout}")
 
     def bucket_sizes(self) -> tuple[int, float]:
         """The rows in the largest bucket, and in the average one."""
-        sizes = self.spark.read.parquet(self.path).groupBy(self._bucket()).count()
+        sizes = self.read_files().groupBy(self._bucket()).count()
         largest, n_rows = sizes.select(F.max("count"), F.sum("count")).first()
         return largest or 0, (n_rows or 0) / self.n_buckets
 
+    def _location(self) -> str:
+        # The catalog would take a relative path to lie in its warehouse.
+        return qualified(self.spark, self.path)
+
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.key), F.lit(self.n_buckets))
 
