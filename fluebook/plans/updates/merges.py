@@ -62,7 +62,7 @@ def merge_register_updates(
     """Store the register snapshot, bring it up to date from the update feed, and return it."""
     register, updates = read_inputs(spark, data_dir, "installations", "register_updates")
     stored = StoredRegister(spark, f"{output_folder(spark, out_dir)}/register")
-    stored.table.start_from(register)
+    stored.table.start_from(register, input_fingerprint(spark, data_dir, "installations"))
     delivery = input_fingerprint(spark, data_dir, "register_updates")
     for index, batch in enumerate(in_batches(updates, "changed_at", n_batches), start=1):
         stored.apply(batch, f"{delivery}-{index}-of-{n_batches}")
@@ -75,7 +75,7 @@ def merge_report_filings(
     """Store the yearly reports, merge late and corrected filings into them, and return them."""
     yearly, filings = read_inputs(spark, data_dir, "installation_years", "report_filings")
     stored = StoredReports(spark, output_folder(spark, out_dir))
-    stored.table.start_from(yearly)
+    stored.table.start_from(yearly, input_fingerprint(spark, data_dir, "installation_years"))
     delivery = input_fingerprint(spark, data_dir, "report_filings")
     for index, batch in enumerate(in_batches(filings, "received_at", n_batches), start=1):
         stored.apply(batch, f"{delivery}-{index}-of-{n_batches}")

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # Spark's own limit is 64 MB, and a Python task holds several copies of a batch outside the heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3500000"}
 
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 SETTINGS = {
     **_SMALL_BATCHES,
     "spark.ui.enabled": "false",
@@ -15,6 +17,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of a stream grows with its history, so it is kept off the heap and checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # These tables pack a million rows into a few megabytes, so small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

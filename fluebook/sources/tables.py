@@ -12,6 +12,7 @@ from fluebook.operators.joins import lookup_join
 from fluebook.operators.lineage import Measured
 from fluebook.operators.ranking import latest_per_key
 from fluebook.sources.commits import COMMIT_COLUMN, Commit, CommitFolder
+from fluebook.sources.files import exists, touch
 from fluebook.sources.schemas import as_schema, extended
 
 # In a keyed table: true for a deletion, false for an upsert, null for a row of the first snapshot.
@@ -60,13 +61,21 @@ class BatchTable:
             with self._folder.writing(batch) as path:
                 rows.select(self._schema.names).write.partitionBy(*self._partition_by).parquet(path)
 
-    def start_from(self, snapshot: DataFrame) -> None:
-        """Store the first rows, which may lack columns. A table that started from other rows raises ``InputError``."""
+    def start_from(self, snapshot: DataFrame, origin: str | None = None) -> None:
+        """Store the first rows, which may lack columns. A table that started from other rows raises ``InputError``.
+
+        ``origin`` is a fingerprint of the snapshot's files. One that has been accepted before is not read again.
+        """
+        spark, mark = self._folder.spark, f"{self._folder.path}/_origin-{origin}"
+        if origin and exists(spark, mark):
+            return
         rows = self.read_batches([]).unionByName(snapshot, allowMissingColumns=True).select(self._schema.names)
         if not self.batches():
             self.append(rows, _SNAPSHOT)
         elif digest(rows) != digest(self.snapshot()):
             raise InputError(f"{self._folder.path} was started from another snapshot; a new one needs a new folder")
+        if origin:
+            touch(spark, mark)
 
     def snapshot(self) -> DataFrame:
         """The rows that the table started from."""
@@ -105,14 +114,6 @@ class SortedLog:
         absorbed = self._runs(earlier, after=number - _run_length(number))
         self._log.append(absorbed.unionByName(rows.withColumn("bucket", self._bucket)).orderBy(self._order), batch)
 
-    def start_from(self, snapshot: DataFrame) -> None:
-        """Store the first rows. A log that started from other rows raises ``InputError``."""
-        self._log.start_from(snapshot.withColumn("bucket", self._bucket).orderBy(self._order))
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._runs(self._log.batches(), after=0).drop("bucket")
-
     def read_near(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The rows from before a batch that share a bucket with one of the keys."""
         buckets = ", ".join(f"{bucket}L" for (bucket,) in keys.select(self._bucket).distinct().collect())
@@ -152,9 +153,9 @@ class KeyedTable:
         """Whether a batch of this name was applied."""
         return self._log.has(batch)
 
-    def start_from(self, snapshot: DataFrame) -> None:
+    def start_from(self, snapshot: DataFrame, origin: str | None = None) -> None:
         """Store the first rows, or check that they are those stored before. They may repeat a key and lack columns."""
-        self._log.start_from(snapshot)
+        self._log.start_from(snapshot, origin)
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,18 +11,21 @@ from fluebook.functions.columns import named
 from fluebook.functions.numbers import percent_change
 from fluebook.functions.times import micros, whole_spans
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import measure
+from fluebook.operators.lineage import Measured, materialize, measure
 from fluebook.operators.ranking import with_previous
 from fluebook.plans.updates.feeds import FILING_ORDER, NOT_REMOVED, NOT_WITHDRAWN, valid_filings
 from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY, as_schema
 from fluebook.sources.tables import KeyedTable, SortedLog
-from fluebook.streaming.jobs import FILINGS, UPDATES, StreamJob, each_batch
+from fluebook.streaming.jobs import FILINGS, UPDATES, StreamJob
+from fluebook.streaming.lookups import StateLookup
 
 ALERT_PERCENT = 10
 WATCH_AFTER_REVOCATION = timedelta(days=60)
 
+_RECENT_FILINGS = 32
 _STATES_EMISSIONS = f"verified_emissions > 0 AND {NOT_WITHDRAWN}"
-_FILING = "filing_id bigint, registry_code string, installation_identifier bigint, period_year int"
+_REPORT = "registry_code string, installation_identifier bigint, period_year int"
+_FILING = f"filing_id bigint, {_REPORT}"
 _PAIR = "update_id bigint, filing_id bigint, installation_id string, period_year int, verified_emissions bigint"
 
 
@@ -30,6 +33,8 @@ class RevisionAlerts(StreamJob):
     """Keeps an alert for each filing that moves its report's previously filed tonnes by a tenth or more.
 
     A late filing that falls between two others raises, rewrites or retracts the alert of the one after it.
+    Each report's latest filings are looked up in Spark's keyed state. The log of all filings is read only for
+    the few reports that get a filing older than all of those.
     """
 
     @cached_property
@@ -43,16 +48,26 @@ class RevisionAlerts(StreamJob):
         schema = f"{_FILING}, filed_at timestamp, filed_t bigint"
         return SortedLog(self.spark, f"{self.folder}/filings", schema, REPORT_KEY, FILING_ORDER)
 
+    @cached_property
+    def _recent(self) -> StateLookup:
+        schema = f"{_REPORT}, recent array<struct<filed_at: timestamp, filing_id: bigint, filed_t: bigint>>"
+        return StateLookup(self.spark, f"{self.folder}/recent", schema, REPORT_KEY)
+
     def writer(self) -> DataStreamWriter:
-        filings = valid_filings(self.read(FILINGS)).where(_STATES_EMISSIONS).dropDuplicates(["filing_id"])
+        filings = valid_filings(self.read(FILINGS)).where(_STATES_EMISSIONS)
         amounts = filings.selectExpr(*REPORT_KEY, *FILING_ORDER, "verified_emissions AS filed_t")
-        return each_batch(amounts, "append", self._store)
+        return self._recent.each_batch(amounts.dropDuplicates(["filing_id"]), amounts, self._store)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _store(self, arrived: DataFrame, batch: str) -> None:
-        earlier = _neighbours(self._seen.read_near(arrived, before=batch), arrived)
+    def _store(self, arrived: DataFrame, entries: DataFrame, batch: str) -> None:
+        span = F.min(_filing()).alias("oldest"), F.max(_filing()).alias("newest")
+        reports = materialize(arrived.groupBy(REPORT_KEY).agg(*span).join(entries, REPORT_KEY))
+        recent = earlier = reports.select(*REPORT_KEY, F.inline("recent"))
+        deep = measure(reports.where(f"size(recent) >= {_RECENT_FILINGS} AND oldest < recent[0]").drop("recent"))
+        if deep.n_rows:
+            earlier = recent.union(_neighbours(self._seen.read_near(deep.frame, before=batch), deep)).distinct()
         filings = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         step = {
             "previous_filing_id": "previous.filing_id",
@@ -65,6 +80,7 @@ class RevisionAlerts(StreamJob):
         changes = steps.select("*", *named(step)).where("if(is_new, is_large, previous.is_new)")
         self.alerts.upsert(changes, batch, deleted=~F.col("is_large"))
         self._seen.append(arrived, batch)
+        self._recent.table.append(_latest_filings(recent.unionByName(arrived)), batch)
 
 
 class FilingsAfterRevocation(StreamJob):
@@ -112,11 +128,20 @@ def stream_filings_after_revocation(spark: SparkSession, data_dir: str, out_dir:
     return FilingsAfterRevocation(spark, data_dir, out_dir).replay()
 
 
-def _neighbours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _filing() -> Column:
+    return F.struct(*FILING_ORDER, "filed_t")
+
+
+def _latest_filings(filings: DataFrame) -> DataFrame:
+    """Each report's ``recent`` filings in order. Every task passes on only its own latest ones."""
+    age = F.row_number().over(Window.partitionBy(REPORT_KEY).orderBy(*map(F.desc, FILING_ORDER)))
+    latest = filings.withColumn("age", age).where(F.col("age") <= _RECENT_FILINGS)
+    return latest.groupBy(REPORT_KEY).agg(F.sort_array(F.collect_list(_filing())).alias("recent"))
+
+
+def _neighbours(stored: DataFrame, spans: Measured) -> DataFrame:
     """The stored filings that lie among their report's new ones, with the last before and the first after them."""
-    filing = F.struct(*FILING_ORDER, "filed_t")
-    spans = measure(arrived.groupBy(REPORT_KEY).agg(F.min(filing).alias("oldest"), F.max(filing).alias("newest")))
-    history = lookup_join(stored.select(*REPORT_KEY, filing.alias("filing")), spans, REPORT_KEY)
+    history = lookup_join(stored.select(*REPORT_KEY, _filing().alias("filing")), spans, REPORT_KEY)
     ends = "array(max(filing) FILTER (WHERE filing < oldest), min(filing) FILTER (WHERE filing > newest))"
     outer = history.groupBy(REPORT_KEY).agg(F.expr(f"array_compact({ends}) AS ends"))
     inner = history.where("filing BETWEEN oldest AND newest").select(*REPORT_KEY, "filing.*")

@@ -11,13 +11,13 @@ from fluebook.functions.columns import named
 from fluebook.functions.numbers import reported
 from fluebook.functions.times import micros, utc_date, whole_spans
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import measure
 from fluebook.operators.ranking import latest_per_key
 from fluebook.plans.updates.feeds import ACCEPTED, FILING_ORDER, filing_verdict, valid_filings
 from fluebook.sources.inputs import read_input
 from fluebook.sources.schemas import AMOUNT_COLUMNS, INSTALLATION_KEY, REPORT_KEY, SCHEMAS, extended
-from fluebook.sources.tables import BatchTable, KeyedTable, SortedLog, digest
+from fluebook.sources.tables import BatchTable, KeyedTable, digest
 from fluebook.streaming.jobs import FILINGS, StreamJob, each_batch
+from fluebook.streaming.lookups import StateLookup
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -36,30 +36,25 @@ class FilingScreen(StreamJob):
         return self._table("quarantine")
 
     def writer(self) -> DataStreamWriter:
-        register = self._register()
-
-        def store(filings: DataFrame, batch: str) -> None:
-            # A batch is far smaller than the register, so the register is first narrowed to its senders.
-            senders = measure(filings.select(INSTALLATION_KEY).distinct())
-            registered = lookup_join(register.read_near(senders.frame), senders, INSTALLATION_KEY, "left_semi")
-            known = registered.withColumn("known", F.lit(True))
-            screened = lookup_join(filings, known, INSTALLATION_KEY, "left").fillna({"known": False})
+        keys = read_input(self.spark, self.data_dir, "installations").select(INSTALLATION_KEY)
+        # Each edition of the register is loaded into the state once, under keys of its own.
+        edition = digest(keys)
+        keys, filings = (rows.withColumn("edition", F.lit(edition)) for rows in (keys, self.read(FILINGS)))
+        register = StateLookup(self.spark, f"{self.folder}/register", keys.schema.toDDL(), keys.columns)
+        register.table.append(keys.distinct(), edition)
+
+        def store(arrived: DataFrame, registered: DataFrame, batch: str) -> None:
+            known = registered.select(*INSTALLATION_KEY, F.lit(True).alias("known")).where(F.col("edition") == edition)
+            screened = lookup_join(arrived, known, INSTALLATION_KEY, "left").fillna({"known": False})
             self.accepted.append(screened.where(F.col("verdict") == ACCEPTED), batch)
             self.quarantine.append(screened.where(F.col("verdict") != ACCEPTED), batch)
 
-        judged = self.read(FILINGS).dropDuplicates(["filing_id"]).withColumn("verdict", filing_verdict())
-        return each_batch(judged, "append", store)
+        judged = filings.dropDuplicates(["filing_id"]).withColumn("verdict", filing_verdict())
+        return register.each_batch(judged, filings, store)
 
     def result(self) -> DataFrame:
         return self.accepted.read().union(self.quarantine.read()).select("filing_id", *REPORT_KEY, "verdict", "known")
 
-    def _register(self) -> SortedLog:
-        """The installations' keys, sorted once for each edition of the register."""
-        keys = read_input(self.spark, self.data_dir, "installations").select(INSTALLATION_KEY)
-        register = SortedLog(self.spark, f"{self.folder}/register/{digest(keys)}", keys.schema.toDDL(), keys.columns)
-        register.append(keys.distinct(), "keys")
-        return register
-
     def _table(self, name: str) -> BatchTable:
         schema = extended(SCHEMAS[FILINGS], "verdict string, known boolean")
         return BatchTable(self.spark, f"{self.folder}/{name}", schema)

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fluebook.functions.columns import differs, named
-from fluebook.operators.joins import lookup_join, stacked
-from fluebook.operators.lineage import measure
-from fluebook.operators.ranking import latest_per_key
+from fluebook.functions.columns import differs
+from fluebook.operators.lineage import materialize
 from fluebook.plans.regions.assignment import RegionLocator
-from fluebook.plans.sites.profile import geocoded_sites, load_sites, per_year, trajectory
+from fluebook.plans.sites.profile import geocoded_sites, load_sites, trajectory
 from fluebook.plans.updates.feeds import (
     FILING_ORDER,
     NOT_REMOVED,
@@ -21,12 +19,12 @@ from fluebook.plans.updates.feeds import (
     valid_filings,
 )
 from fluebook.scheme import TRAJECTORY_YEARS
-from fluebook.sources.inputs import read_input
+from fluebook.sources.inputs import SNAPSHOT_TABLES, input_fingerprint, read_input
 from fluebook.sources.schemas import INSTALLATION_KEY, REPORT_KEY
-from fluebook.sources.tables import DELETED, BatchTable, KeyedTable, SortedLog
+from fluebook.sources.tables import DELETED, BatchTable, KeyedTable
 from fluebook.streaming.jobs import FILINGS, UPDATES, StreamJob, each_batch
+from fluebook.streaming.lookups import StateLookup
 
-_INSTALLATION = "registry_code string, installation_identifier bigint"
 _TOTALS = ("tonnes", "n_emitting", "n_refiled")
 
 
@@ -34,7 +32,7 @@ class SectorTotals(StreamJob):
     """Publishes yearly sector totals after each batch, as corrections replace earlier reports.
 
     The totals are moved by the difference that each batch makes, not summed again over all sites.
-    A batch reads only the sites and the earlier corrections that are stored near its own.
+    A batch looks up only its own installations, in Spark's keyed state.
     """
 
     @cached_property
@@ -44,53 +42,44 @@ class SectorTotals(StreamJob):
         return BatchTable(self.spark, f"{self.folder}/totals", schema)
 
     @cached_property
-    def _sites(self) -> SortedLog:
-        amounts = ", ".join(f"tonnes_{year} bigint" for year in TRAJECTORY_YEARS)
-        schema = f"{_INSTALLATION}, sector string, {amounts}"
-        return SortedLog(self.spark, f"{self.folder}/sites", schema, INSTALLATION_KEY)
-
-    @cached_property
-    def _refiled(self) -> SortedLog:
-        schema = f"{_INSTALLATION}, period_year int, filed_at timestamp, filing_id bigint, tonnes bigint"
-        return SortedLog(self.spark, f"{self.folder}/refiled", schema, REPORT_KEY, FILING_ORDER)
+    def _installations(self) -> StateLookup:
+        """Each installation's sites by sector, and its current report of every year. The snapshot's have no filing."""
+        schema = """registry_code string, installation_identifier bigint,
+            sectors array<struct<sector: string, n_sites: bigint>>,
+            reports array<struct<filed_at: timestamp, filing_id: bigint, tonnes: bigint>>"""
+        return StateLookup(self.spark, f"{self.folder}/installations", schema, INSTALLATION_KEY)
 
     def writer(self) -> DataStreamWriter:
-        self._sites.start_from(load_sites(self.spark, self.data_dir, TRAJECTORY_YEARS))
+        stored = self._installations.table
+        stored.start_from(self._first_entries(), input_fingerprint(self.spark, self.data_dir, *SNAPSHOT_TABLES))
         if not self.totals.batches():
-            years = self._sites.read().select("sector", per_year(TRAJECTORY_YEARS, tonnes="greatest(tonnes_{year}, 0)"))
-            self._publish(years.selectExpr("*", "bigint(tonnes > 0) AS n_emitting", "0L AS n_refiled"), "snapshot")
+            self._publish(_effects(stored.snapshot().withColumn("earlier", F.slice("reports", 1, 0))), "snapshot")
         filings = valid_filings(self.read(FILINGS)).where(F.col("period_year") >= TRAJECTORY_YEARS[0])
         counted = f"if({NOT_WITHDRAWN}, greatest(verified_emissions, 0), 0) AS tonnes"
-        return each_batch(filings.selectExpr(*REPORT_KEY, *FILING_ORDER, counted), "append", self._store)
+        filings = filings.selectExpr(*REPORT_KEY, f"struct({', '.join(FILING_ORDER)}, {counted}) AS filing")
+        return self._installations.each_batch(filings, filings, self._store)
 
     def result(self) -> DataFrame:
         return self.totals.read_last()
 
-    def _store(self, arrived: DataFrame, batch: str) -> None:
-        if self.totals.has(batch):
-            return
-        self._refiled.append(latest_per_key(arrived, REPORT_KEY, FILING_ORDER), batch)
-        in_snapshot = F.get(trajectory(), F.col("period_year") - TRAJECTORY_YEARS[0])
-        effects = {
-            "year": "period_year",
-            "tonnes": "after - before",
-            "n_emitting": "bigint(after > 0) - bigint(before > 0)",
-            "n_refiled": "bigint(refiled IS NULL)",
-        }
-        changes = (
-            lookup_join(self._sites.read_near(arrived), self._moves(arrived, batch), INSTALLATION_KEY)
-            .withColumn("before", F.coalesce("refiled", F.greatest(in_snapshot, F.lit(0))))
-            .select("sector", *named(effects))
+    def _first_entries(self) -> DataFrame:
+        unfiled = "struct(timestamp(null) AS filed_at, bigint(null) AS filing_id, greatest(tonnes, 0) AS tonnes)"
+        return (
+            load_sites(self.spark, self.data_dir, TRAJECTORY_YEARS)
+            .groupBy(*INSTALLATION_KEY, trajectory().alias("yearly"), "sector")
+            .agg(F.count("*").alias("n_sites"))
+            .groupBy(*INSTALLATION_KEY, "yearly")
+            .agg(F.expr("sort_array(collect_list(struct(sector, n_sites))) AS sectors"))
+            .withColumn("reports", F.expr(f"transform(yearly, tonnes -> {unfiled})"))
         )
-        self._publish(self.totals.read_last().unionByName(changes), batch)
 
-    def _moves(self, arrived: DataFrame, batch: str) -> DataFrame:
-        """Each report of a batch with the tonnes ``refiled`` before it, if any, and those ``after`` it."""
-        reports = measure(arrived.select(REPORT_KEY).distinct())
-        stored = lookup_join(self._refiled.read_near(reports.frame, before=batch), reports, REPORT_KEY, "left_semi")
-        filing = f"struct({', '.join(FILING_ORDER)}, tonnes)"
-        amounts = {"refiled": f"max(if(is_stored, {filing}, null)).tonnes", "after": f"max({filing}).tonnes"}
-        return stacked([stored.withColumn("is_stored", F.lit(True)), arrived]).groupBy(REPORT_KEY).agg(*named(amounts))
+    def _store(self, arrived: DataFrame, entries: DataFrame, batch: str) -> None:
+        latest = ", ".join(f"max(filing) FILTER (WHERE period_year = {year})" for year in TRAJECTORY_YEARS)
+        filed = arrived.groupBy(INSTALLATION_KEY).agg(F.expr(f"array({latest}) AS filed"))
+        moved = entries.withColumnRenamed("reports", "earlier").join(filed, INSTALLATION_KEY)
+        moved = materialize(moved.withColumn("reports", F.zip_with("earlier", "filed", lambda a, b: F.greatest(a, b))))
+        self._installations.table.append(moved, batch)
+        self._publish(self.totals.read_last().unionByName(_effects(moved)), batch)
 
     def _publish(self, parts: DataFrame, batch: str) -> None:
         self.totals.append(parts.groupBy("sector", "year").agg(*[F.sum(name).alias(name) for name in _TOTALS]), batch)
@@ -138,3 +127,19 @@ def stream_sector_totals(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_region_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored updates into the region assignment, and list what they did to each installation."""
     return LiveAssignment(spark, data_dir, out_dir).replay()
+
+
+def _effects(installations: DataFrame) -> DataFrame:
+    """What going from their ``earlier`` reports to their ``reports`` does to the totals of each sector and year."""
+    before, after = "coalesce(before.tonnes, 0)", "after.tonnes"
+    return (
+        installations.selectExpr("*", "posexplode(reports) AS (place, after)")
+        .selectExpr("*", "get(earlier, place) AS before", "inline(sectors)")
+        .selectExpr(
+            "sector",
+            f"place + {TRAJECTORY_YEARS[0]} AS year",
+            f"n_sites * ({after} - {before}) AS tonnes",
+            f"n_sites * (int({after} > 0) - int({before} > 0)) AS n_emitting",
+            "n_sites * int(before.filing_id IS NULL AND after.filing_id IS NOT NULL) AS n_refiled",
+        )
+    )

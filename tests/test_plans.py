@@ -17,9 +17,10 @@ from fluebook.plans.selections import members
 from fluebook.plans.selections.answers import selection_largest_sites
 from fluebook.plans.selections.search import candidates, search, search_catalog
 from fluebook.plans.sites.profile import geocoded_sites, load_sites, site_profiles
+from fluebook.plans.updates.merges import merge_report_filings
 from fluebook.sources.inputs import read_inputs
 from fluebook.sources.tables import SortedLog, write_parquet
-from tests.building import frame, installation, report, table, write_inputs
+from tests.building import filing, frame, installation, report, table, write_inputs, write_rows
 from tests.comparing import assert_same_table, by_key, plan_of, recorded_plans
 from tests.odd_tables import odd_tables
 from tests.statements import expected_result
@@ -101,14 +102,13 @@ def test_a_few_keys_read_little_of_a_long_sorted_log(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in near.inputFiles()}) == 2
 
 
-def test_a_few_keys_read_little_of_a_sorted_snapshot(spark, tmp_path):
-    log, keys = SortedLog(spark, str(tmp_path), "key bigint", ["key"]), frame(spark, [(77,)], "key bigint")
-    log.start_from(spark.range(600_000).toDF("key"))
-    near = log.read_near(keys)
-    assert 77 in [row.key for row in near.collect()]
-    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 60_000
-    assert (log.read().count(), log.read_near(keys.limit(0)).count()) == (600_000, 0)
+def test_a_later_delivery_does_not_read_an_unchanged_snapshot_again(spark, tmp_path, monkeypatch):
+    data_dir = write_inputs(tmp_path / "in", installation_years=[report("AA_1", 2025, 7)])
+    monkeypatch.setattr("fluebook.sources.tables.digest", lambda rows: pytest.fail("The snapshot was hashed."))
+    for number in (1, 2):
+        write_rows(tmp_path / "in/report_filings.parquet", "report_filings", [filing(number, "AA_1", 2025, number, 0)])
+        merged = merge_report_filings(spark, data_dir, str(tmp_path / "out"), n_batches=1)
+    assert by_key(merged, "filing_id", "verified_emissions") == {2: 2}
 
 
 def test_sites_from_many_files_find_their_regions_without_being_shuffled(spark, small_data, tmp_path):

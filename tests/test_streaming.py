@@ -8,6 +8,7 @@ from fluebook.sources.commits import CommitFolder
 from fluebook.streaming.alerts import FilingsAfterRevocation, RevisionAlerts
 from fluebook.streaming.filings import CurrentReports, DailyFilings, FilingScreen
 from fluebook.streaming.jobs import FILINGS, UPDATES
+from fluebook.streaming.lookups import StateLookup
 from fluebook.streaming.snapshot import LiveAssignment, SectorTotals
 from tests.building import filing, installation, region, report, square, update, write_inputs, write_rows
 from tests.comparing import assert_same_table, by_key
@@ -82,6 +83,35 @@ def test_a_late_filing_between_two_others_retracts_their_alert(spark, data_dir,
     assert job.result().isEmpty()
 
 
+def test_filings_older_than_all_recent_ones_are_placed_by_the_log(spark, data_dir, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr("fluebook.streaming.alerts._RECENT_FILINGS", 2)
+    for start in range(3):
+        deliver(FILINGS, TABLES[FILINGS][start::3])
+    job = RevisionAlerts(spark, data_dir, str(tmp_path), files_per_batch=1)
+    job.catch_up()
+    assert_same_table(job.result(), expected_result("stream_revision_alerts", data_dir))
+
+
+def test_a_batch_of_many_keys_touches_only_those_of_a_far_larger_table(spark, tmp_path):
+    lookup, sums = StateLookup(spark, f"{tmp_path}/table", "id bigint, twice bigint", ["id"]), []
+    lookup.table.append(spark.range(1_000_000).selectExpr("id", "2 * id AS twice"), "history")
+
+    def store(arrived, entries, batch):
+        sums.append((entries.groupBy().sum("twice").first()[0], entries.inputFiles()))
+
+    for step in (1_000_000, 20):
+        spark.range(1, 1_000_000, step).write.mode("append").parquet(f"{tmp_path}/inbox")
+        keys = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/inbox")
+        writer = lookup.each_batch(keys, keys, store).option("checkpointLocation", f"{tmp_path}/checkpoint")
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    assert sums == [(2, []), (2 * sum(range(1, 1_000_000, 20)), [])]
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (50_001, 1_000_001)
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert [source.numInputRows for source in query.lastProgress.sources if "/table" in source.description] == [0]
+
+
 def test_totals_start_from_the_snapshot_and_are_published_after_each_batch(spark, tmp_path, deliver):
     snapshot = {"installations": [installation("AA_1")], "installation_years": [report("AA_1", 2025, 100)]}
     job = SectorTotals(spark, write_inputs(tmp_path / "in", **snapshot), str(tmp_path))
