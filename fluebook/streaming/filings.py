@@ -44,7 +44,7 @@ class FilingScreen(StreamJob):
         register.table.append(keys.distinct(), edition)
 
         def store(arrived: DataFrame, registered: DataFrame, batch: str) -> None:
-            known = registered.select(*INSTALLATION_KEY, F.lit(True).alias("known")).where(F.col("edition") == edition)
+            known = registered.select(*INSTALLATION_KEY, F.lit(True).alias("known"))
             screened = lookup_join(arrived, known, INSTALLATION_KEY, "left").fillna({"known": False})
             self.accepted.append(screened.where(F.col("verdict") == ACCEPTED), batch)
             self.quarantine.append(screened.where(F.col("verdict") != ACCEPTED), batch)

@@ -30,8 +30,9 @@ class StateLookup:
     def each_batch(
         self, rows: DataFrame, keys: DataFrame, store: Callable[[DataFrame, DataFrame, str], None]
     ) -> DataStreamWriter:
-        """Hand ``store`` each batch of ``rows`` that is not empty, the entries of that batch's ``keys``, and its name.
+        """Hand ``store`` each batch of ``rows`` that is not empty, the entries of their keys, and the batch's name.
 
+        ``keys`` is the stream of those rows ahead of any step that keeps state, which would otherwise run twice.
         ``store`` may append to the table under that name. The entries are those from before, also in a retry.
         """
 
@@ -39,7 +40,8 @@ class StateLookup:
             n_rows, newest = mixed.select(F.count("row"), F.max(f"entry.{COMMIT_COLUMN}")).first()
             if n_rows:
                 arrived = mixed.where("row IS NOT NULL").select("row.*")
-                store(arrived, self._entries(mixed.where("key IS NOT NULL"), newest or "", batch), batch)
+                asked = arrived.select(F.struct(*self._key).alias("key")).distinct()
+                store(arrived, self._entries(mixed.join(asked, "key"), newest or "", batch), batch)
 
         return each_batch(stacked([rows.select(F.struct("*").alias("row")), self._answers(keys)]), "update", hand_over)
 
