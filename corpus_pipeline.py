@@ -16,6 +16,7 @@ from fluebook.llm.credentials import redact_secrets
 from fluebook.llm.filters import without_benchmark_passages, without_low_quality, without_near_duplicates
 from fluebook.llm.mixing import draw_mixture, fit_mixture
 from fluebook.llm.topics import learn_topics, with_tokens_and_topic
+from fluebook.operators.lineage import scratch_space
 from fluebook.session import prefer_small_batches
 from fluebook.sources.commits import publishing
 
@@ -86,11 +87,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to ``documents``. Each writes Parquet under its name, which the next reads.
 
     The folders are published in ``out_dir`` together, once the last is written, and supersede those of earlier runs.
+    A stage's intermediate tables and models are freed as soon as its result is written.
     """
     docs = read_table(spark, sf_dir, "documents")
     with publishing(spark, out_dir) as folder:
         for name, stage in STAGES:
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            with scratch_space(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
             docs = spark.read.parquet(f"{folder}/{name}")
             _log.info("Wrote %s/%s", folder, name)
     return docs

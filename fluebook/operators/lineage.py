@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 from weakref import WeakKeyDictionary
@@ -15,6 +18,7 @@ from fluebook.sources.files import resolve
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,25 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, kind: str) -> str:
+    """A new name in the shared folder, for something that may go when the current :func:`scratch_space` ends."""
+    path = f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex}"
+    _SCRATCH.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables and models that this thread makes in the block. Write the results inside it."""
+    token = _SCRATCH.set(made := [])
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        for path in made:
+            _remove(spark, path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table now and keep it in the shared folder. Select the needed columns first."""
     shared_folder(frame.sparkSession)
@@ -58,7 +81,7 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     A checkpoint keeps the optimiser's size estimate, which such a join raises to a power. After a dozen
     passes it has millions of digits, and planning stalls. A written table has its real size instead.
     """
-    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    path = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(path, compression="zstd")
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _FOLDER_OF[table] = path
@@ -72,8 +95,7 @@ def release(*tables: DataFrame) -> None:
     """
     for table in tables:
         if path := _FOLDER_OF.pop(table, None):
-            file_system, location = resolve(table.sparkSession, path)
-            file_system.delete(location, True)
+            _remove(table.sparkSession, path)
 
 
 def measure(frame: DataFrame) -> Measured:
@@ -88,6 +110,11 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(stored, size.getLong(0), size.getLong(1))
 
 
+def _remove(spark: SparkSession, scratch: str) -> None:
+    file_system, location = resolve(spark, scratch)
+    file_system.delete(location, True)
+
+
 def _bytes_sql(value: str, data_type: T.DataType) -> str:
     """SQL for the space a value takes in a row: one word, plus whatever it points to."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):

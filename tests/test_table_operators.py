@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from fluebook.operators.concurrency import side_by_side
 from fluebook.operators.graphs import chain_ends, with_component
 from fluebook.operators.joins import lookup_join
-from fluebook.operators.lineage import SHARED_FOLDER_SETTING, measure, output_folder
+from fluebook.operators.lineage import (
+    SHARED_FOLDER_SETTING,
+    materialize_as_table,
+    measure,
+    output_folder,
+    release,
+    scratch_space,
+)
 from fluebook.operators.ranking import (
     carried_forward,
     first_rows,
@@ -19,6 +26,8 @@ from fluebook.operators.ranking import (
     running_total,
     with_previous,
 )
+from fluebook.sources.files import exists
+from fluebook.sources.tables import write_parquet
 from tests.building import frame
 from tests.comparing import assert_same_table, by_key, plan_of
 
@@ -140,3 +149,15 @@ def test_values_are_carried_across_the_slices_of_a_large_group_but_not_into_the_
     rows = spark.range(300).selectExpr("id", "id >= 280 AS late", "if(id IN (5, 250, 290), id, null) AS value")
     expected = [None] * 5 + [5] * 245 + [250] * 30 + [None] * 10 + [290] * 10
     assert by_key(carried_forward(rows, ["late"], ["id"], "value"), "id", "value") == dict(enumerate(expected))
+
+
+def test_only_tables_that_were_made_on_the_way_are_freed(spark, tmp_path):
+    def is_stored(table):
+        return exists(spark, table.inputFiles()[0])
+
+    outside, given = materialize_as_table(spark.range(3)), write_parquet(spark.range(3), str(tmp_path / "given"))
+    with scratch_space(spark):
+        early, late = materialize_as_table(given), materialize_as_table(outside)
+        release(early, given)
+        assert (is_stored(early), is_stored(late)) == (False, True)
+    assert list(map(is_stored, (outside, given, late))) == [True, True, False]
