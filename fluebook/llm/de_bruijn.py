@@ -197,8 +197,8 @@ class _Counting:
             spaced = np.frombuffer(words.data, np.uint8)[ranges(words.starts, words.ends + 1)]
             offsets = np.append(0, np.cumsum(words.ends - words.starts + 1))
             spaced[offsets[1:] - 1] = _SPACE
-            codes, code_offsets = flat(batch["lang"])
-            language_hashes, word_hashes = span_hashes(bytes(codes), code_offsets[:-1], code_offsets[1:]), words.hashes()
+            codes, limits = flat(batch["lang"])
+            language_hashes, word_hashes = span_hashes(bytes(codes), limits[:-1], limits[1:]), words.hashes()
 
             for first in range(0, len(piece_ends), _WORDS_AT_ONCE):
                 at = np.arange(first, min(first + _WORDS_AT_ONCE, len(piece_ends)))

@@ -20,7 +20,8 @@ from pyspark.sql import SparkSession
 
 from fluebook.llm.batches import runs
 from fluebook.llm.words import tuple_hashes
-from fluebook.operators.lineage import shared_folder
+from fluebook.operators.lineage import scratch_folder
+from fluebook.sources.files import qualified
 
 # On average; the directory doubles when a shard outgrows this.
 _MOST_KEYS_PER_PREFIX = 16
@@ -73,8 +74,7 @@ class HashArrays:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A full URI inside the shared folder, which means the same to PyArrow as it does to Spark."""
-    shared_folder(spark)
-    return quote(f"{spark.sparkContext.getCheckpointDir()}/{name}-{uuid.uuid4().hex}", safe="/:@")
+    return quote(qualified(spark, scratch_folder(spark, name)), safe="/:@")
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:

@@ -11,7 +11,7 @@ import corpus_pipeline
 from fluebook.llm import queries
 from fluebook.sources.commits import published
 from tests.comparing import by_key
-from tests.llm.samples import documents, prose
+from tests.llm.samples import EDITS, documents, prose
 
 N_WORDS = 900_000
 BODY, ITEM = prose(1, N_WORDS), prose(2, 30, "bcdfghjk")
@@ -27,7 +27,7 @@ def corpus(spark, tmp_path_factory):
         "benchmark": ([(0, ITEM)], "item_id long, text string"),
         "labels": ([(n, n % 2, 1 - n % 2) for n in range(3, 63)], "doc_id long, quality int, toxic int"),
         "pages": ([(0, None, f"<nav>Home</nav><p>{BODY}<p>The end")], "page_id long, url string, html string"),
-        "document_edits": ([(0, 1, 10**9, 0, " one")], "doc_id long, turn int, start int, n_deleted int, inserted string"),
+        "document_edits": ([(0, 1, 10**9, 0, " one")], EDITS),
     }
     folder = tmp_path_factory.mktemp("long")
     documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
@@ -56,7 +56,8 @@ def test_every_job_reads_to_the_end(spark, corpus):
 
 def test_every_stage_reads_to_the_end(spark, corpus, tmp_path):
     mixed = by_key(corpus_pipeline.run(spark, corpus, str(tmp_path)), "doc_id", "text")
-    stages = [spark.read.parquet(f"{published(spark, str(tmp_path))}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    folder = published(spark, str(tmp_path))
+    stages = [spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     kept = [by_key(stage.where("doc_id < 3"), "doc_id", "text") for stage in stages]
     assert list(map(set, kept)) == [{0, 1, 2}, {0, 2}, {0}, {0}]
     masked = BODY + ENDING.replace("made-up-for-the-test", "[REDACTED]")

@@ -6,14 +6,14 @@ import pytest
 
 from fluebook.errors import InputError
 from fluebook.llm import queries
-from tests.llm.samples import DOCUMENTS
+from tests.llm.samples import DOCUMENTS, EDITS
 
 BLANK_TABLES = {
     "documents": DOCUMENTS,
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
-    "document_edits": "doc_id long, turn int, start long, n_deleted long, inserted string",
+    "document_edits": EDITS,
     "embeddings": "vec_id long, embedding array<float>",
 }
 

@@ -11,9 +11,8 @@ from fluebook.llm.queries import edited_token_counts
 from fluebook.llm.token_counts import apply_edits, build_trees
 from fluebook.llm.token_tree import Segmenter, Tokenizer, TokenTree
 from tests.comparing import by_key
-from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.samples import EDITS, ODD_TEXTS, documents, prose, with_clashing_columns
 
-EDITS = "doc_id long, turn int, start long, n_deleted long, inserted string"
 TEXTS = st.text(" \n\t\r\x1c\x85 'lstre1.,é漢。🙂", max_size=40)
 
 
