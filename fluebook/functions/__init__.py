@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM; the library has no Python UDF."""
+"""Column expressions. All of them run inside the JVM."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fluebook.functions import stitching
 from fluebook.functions.rings import POLYGONS, TOLERANCE, latitude_sql
+from fluebook.operators import stitching
 from fluebook.operators.cell_tree import Grid
 from fluebook.operators.lineage import materialize
 

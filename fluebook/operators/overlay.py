@@ -95,8 +95,8 @@ def shared_areas(rims: DataFrame, key: str, others: DataFrame, other_key: str) -
         AND band = {_BANDS.index_sql("greatest(body.south, other.south)")}"""
     )
     pairs = met.withColumn("a", F.explode("body.rims")).withColumn("b", F.explode("other.rims"))
-    both_gaps = "(abs(west_gap) + abs(east_gap))"
-    mean_gap = f"if(west_gap * east_gap < 0, (west_gap * west_gap + east_gap * east_gap) / {both_gaps}, {both_gaps}) / 2"
+    gaps, squares = "(abs(west_gap) + abs(east_gap))", "(west_gap * west_gap + east_gap * east_gap)"
+    mean_gap = f"if(west_gap * east_gap < 0, {squares} / {gaps}, {gaps}) / 2"
     area = F.expr(f"-sum(a.sign * b.sign * (east - west) * {mean_gap}) / 2 AS area")
     return _with_gaps(pairs).groupBy(key, other_key).agg(area)
 

@@ -39,7 +39,7 @@ def with_segments(rows: DataFrame, series: str, min_length: int, penalty: float)
             walk.slack - ({with_cut(last, "_costs[k - 1]")} - _costs[k][{last}]) AS slack)),
         option -> option.slack >= 0)[0]"""
     steps = {
-        "_sums": f"aggregate({series}, array(0D), (sums, v) -> array_append(sums, element_at(sums, -1) + (v - {first})))",
+        "_sums": f"aggregate({series}, array(0D), (sums, v) -> sums || array(element_at(sums, -1) + (v - {first})))",
         "_costs": f"aggregate(array_repeat(0, {most_cuts}), array({uncut}), (known, _) -> known || array({one_more}))",
         "_dearest": f"array_min(transform(_costs, costs -> costs[0])) + {COST_TOLERANCE}",
         "_n_cuts": "int(array_position(transform(_costs, costs -> costs[0] <= _dearest), true)) - 1",

@@ -33,9 +33,9 @@ def candidate_pairs(texts: DataFrame, max_edits: int, length_per_edit: int, buck
     """``(a, b, edits)`` for each meeting of a text with a longer or later one, and the edits that they are allowed."""
 
     def entries(size: str) -> DataFrame:
-        sized = texts.selectExpr("text", "text AS rest", f"{size} AS size")
+        sized = texts.selectExpr("text", "text AS rest", f"{size} AS size").selectExpr("*", "bigint(size) AS bucket")
         allowed = f"int(least({max_edits}, size div {length_per_edit})) AS edits"
-        return sized.selectExpr("*", allowed, "bigint(size) AS bucket").where("edits >= greatest(1, size - length(rest))")
+        return sized.selectExpr("*", allowed).where("edits >= greatest(1, size - length(rest))")
 
     # A text is filed under its own length, and looks for others of that length or a little more.
     filed = entries("length(text)")

@@ -1 +1 @@
-"""Estimates with a known error, for questions whose exact answer needs a full sort or all pairs."""
+"""Estimates, for questions whose exact answer is too costly or is not in the data."""

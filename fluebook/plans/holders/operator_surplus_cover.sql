@@ -7,7 +7,8 @@ WITH balances AS (
     WHERE tonnes > 0 AND holder IS NOT NULL
 ), covered AS MATERIALIZED (
     SELECT holder, 'covered' AS kind, giver.id AS from_id, taker.id AS to_id,
-        (least(giver.reach, taker.reach) - greatest(giver.reach - giver.size, taker.reach - taker.size))::BIGINT AS tonnes
+        (least(giver.reach, taker.reach)
+            - greatest(giver.reach - giver.size, taker.reach - taker.size))::BIGINT AS tonnes
     FROM balances AS giver JOIN balances AS taker USING (holder)
     WHERE giver.balance > 0 AND taker.balance < 0 AND tonnes > 0
 ), rests AS (

@@ -8,7 +8,8 @@ WITH RECURSIVE names AS MATERIALIZED (
     GROUP BY ALL
 ), pairs AS (
     SELECT a.name, b.name AS other, list_distinct(string_split(a.name || b.name, '')) AS letters,
-        array_to_string(letters, '') AS old, array_to_string([chr(n::INTEGER + 1) FOR n IN range(len(letters))], '') AS new
+        array_to_string(letters, '') AS old,
+        array_to_string([chr(n::INTEGER + 1) FOR n IN range(len(letters))], '') AS new
     FROM names AS a JOIN names AS b ON a.name != b.name AND abs(length(a.name) - length(b.name)) <= 2
 ), links AS MATERIALIZED (
     SELECT name, other, levenshtein(translate(name, old, new), translate(other, old, new)) AS distance

@@ -30,8 +30,9 @@ def name_groups(sites: DataFrame, max_edits: int = MAX_EDITS, length_per_edit: i
     texts = spread(names, _NAMES_PER_TASK, "name").selectExpr("name AS text")
     links = materialize(similar_pairs(texts, max_edits, length_per_edit))
 
-    both_ways = links.selectExpr("distance", "inline(array(struct(a AS name, b AS other), struct(b AS name, a AS other)))")
-    linked = both_ways.groupBy("name").agg(*exprs("count(*) AS n_links", "min(struct(distance, other)).other AS nearest"))
+    both_ways = "inline(array(struct(a AS name, b AS other), struct(b AS name, a AS other)))"
+    figures = exprs("count(*) AS n_links", "min(struct(distance, other)).other AS nearest")
+    linked = links.selectExpr("distance", both_ways).groupBy("name").agg(*figures)
     linked = materialize(with_component(linked, "name", links.select("a", "b")))
     groups = linked.groupBy("component").agg(*exprs("min(name) AS group_name", "count(*) AS group_size"))
     return names.frame.join(lookup_join(linked, groups, ["component"]), "name", "left").selectExpr(

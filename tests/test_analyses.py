@@ -92,7 +92,8 @@ def test_resampled_sums_equal_plain_weighting_to_the_last_bit_however_the_rows_a
 
 def test_intervals_lie_at_the_tails_of_a_far_larger_resampling(spark, tmp_path):
     data_dir = write_inputs(tmp_path, **odd_tables())
-    sites = load_sites(spark, data_dir).where("change IS NOT NULL").select("sector", "tonnes_2025", "baseline").collect()
+    compared = load_sites(spark, data_dir).where("change IS NOT NULL")
+    sites = compared.select("sector", "tonnes_2025", "baseline").collect()
     found = change_intervals(spark, data_dir).collect()
     assert {row.sector for row in found} == {site.sector for site in sites} | {"*"}
     for row in found:
@@ -127,14 +128,16 @@ def test_segments_are_the_best_of_all_divisions_ties_included(spark, min_length,
     random = Random(min_length)
     series = [[float(random.randrange(3)) for _ in range(n % 11)] for n in range(120)]
     series += [[random.gauss(20, 1) for _ in range(11)] for _ in range(20)] + [[0.1] * 9, [0, 0, 0, 0.5, 1, 1, 1]]
-    found = with_segments(frame(spark, enumerate(series), "key int, series array<double>"), "series", min_length, penalty)
+    table = frame(spark, enumerate(series), "key int, series array<double>")
+    found = with_segments(table, "series", min_length, penalty)
     assert by_key(found, "key", "limits") == {key: plain_limits(s, min_length, penalty) for key, s in enumerate(series)}
 
 
 def test_a_lasting_step_is_dated_past_a_pause_and_a_single_odd_year_is_none(spark, tmp_path):
     halved = dict(zip(range(2013, 2022), [800, 1000, 1250, 0, -1, 100, 100, 100, 100], strict=True))
-    yearly = reports("AA_1", halved) + reports("AA_2", {year: 200 if year == 2019 else 100 for year in range(2013, 2026)})
-    data_dir = write_inputs(tmp_path, installations=list(map(installation, ["AA_1", "AA_2"])), installation_years=yearly)
+    yearly = reports("AA_1", halved) + reports("AA_2", dict.fromkeys(range(2013, 2026), 100) | {2019: 200})
+    register = [installation("AA_1"), installation("AA_2")]
+    data_dir = write_inputs(tmp_path, installations=register, installation_years=yearly)
     (step,) = site_level_shifts(spark, data_dir).collect()
     assert tuple(step) == pytest.approx(("AA_1", 2018, 3, 4, 1000, 100, -90))
 

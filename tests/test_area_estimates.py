@@ -55,7 +55,8 @@ def test_tangled_outlines_over_regions_with_holes_and_either_winding(spark, as_i
 
 
 def test_estimates_worked_by_hand(spark, tmp_path):
-    outlines = [square(-1, -1, 9, 5), square(0, 0, 2, 4)[::-1], square(2, 0, 4, 4), square(3, 3, 5, 6), square(8, 0, 9, 1)]
+    halves = square(0, 0, 2, 4)[::-1], square(2, 0, 4, 4)
+    outlines = [square(-1, -1, 9, 5), *halves, square(3, 3, 5, 6), square(8, 0, 9, 1)]
     data_dir = write_inputs(
         tmp_path / "in",
         drawn_areas=[{"area_id": number, "ring": ring(outline)} for number, outline in enumerate([*outlines, []])],

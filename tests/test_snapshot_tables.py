@@ -38,7 +38,7 @@ def test_another_session_gets_the_extract_and_the_summary_from_the_tables_alone(
     assert_same_table(summary, expected_result("build_summary_document", stored[0]))
 
 
-def test_a_rerun_replaces_both_tables_and_a_crowded_bucket_is_not_left_to_one_task(spark, stored, tmp_path, monkeypatch):
+def test_a_rerun_replaces_both_tables_and_tasks_share_a_crowded_bucket(spark, stored, tmp_path, monkeypatch):
     monkeypatch.setattr(snapshot_tables, "_CROWDED_ROWS", 100)
     yearly = [report("AA_1", 2025, 7)] * 300 + [report("AA_2", 2025, -1, allocation=-1)]
     data_dir = write_inputs(tmp_path, installations=[installation("AA_1")], installation_years=yearly)
