@@ -14,9 +14,9 @@ from xxhash import xxh3_64_intdigest
 
 START, END, TEXT = 1, 2, 4
 # What an element is by its tag or role. CHROME is a menu, footer, form or the like, and a CELL any part of a table.
-CHROME, CONTAINER, ARTICLE, MAIN, HEADLINE, HEADING, PARAGRAPH, FORM, CELL = (8 << bit for bit in range(9))
+CHROME, CONTAINER, ARTICLE, MAIN, HEADLINE, HEADING, PARAGRAPH, FORM, HEADER, CELL = (8 << bit for bit in range(10))
 # A word in its class or id is usually that of chrome. Such words often mislead, as in ``no-sidebar``.
-SUSPECT = 8 << 9
+SUSPECT = 8 << 10
 
 _CONTAINERS = {"div", "section", "article", "main", "form", "center", "table", "tbody", "tr", "td"}
 _CHROME_TAGS = {"nav", "aside", "header", "footer", "form", "menu", "dialog"}
@@ -39,6 +39,7 @@ _TRAITS = {
     HEADING: _HEADINGS,
     PARAGRAPH: {"p"},
     FORM: {"form"},
+    HEADER: {"header"},
     CELL: {"tr", *_CELLS, *_ROW_GROUPS},
 }
 # The open elements that a start tag ends, besides a paragraph.

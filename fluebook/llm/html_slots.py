@@ -17,6 +17,7 @@ from fluebook.llm.html_outline import (
     CONTAINER,
     END,
     FORM,
+    HEADER,
     HEADING,
     HEADLINE,
     MAIN,
@@ -27,6 +28,9 @@ from fluebook.llm.html_outline import (
 
 OUTERMOST = 0
 
+# One more bit of a node: chrome was cut out of it.
+_PRUNED = 2 * SUSPECT
+
 # The share of its parent's text that makes a container the article. A *story* needs less: it has a headline
 # and more blocks than a mere heading with its byline.
 _CONTAINER_SHARE, _STORY_SHARE = 0.6, 0.25
@@ -96,6 +100,7 @@ def article_blocks(page: Mapping[str, list], template: Template) -> list[int]:
     """The numbers of the page's blocks of text that are its article."""
     nodes = _readable_nodes(page, template.constant)
     _weigh(nodes, template)
+    _clear_wrappers(nodes)
     region = _region(nodes)
     blocks = sorted(_flow(region, template), key=lambda block: block.first)
     is_varied = sum(block.n_chars if block.n_varying else -block.n_chars for block in blocks) > 0
@@ -103,6 +108,8 @@ def article_blocks(page: Mapping[str, list], template: Template) -> list[int]:
         # Constant text amid the flow belongs to it, like a recipe's headings. After its end, it is the template's.
         while not blocks[-1].n_varying:
             blocks.pop()
+    while blocks and _heads_side_box(blocks[-1]):
+        blocks.pop()
     before = [node for node in nodes if node.bits & TEXT and node.first < region.first]
     headlines = [block for block in before if block.parent.bits & HEADLINE and _is_own_headline(block.parent)]
     return [block.first for block in (*(() if region.inner & HEADLINE else headlines[-1:]), *blocks)]
@@ -161,7 +168,9 @@ def _readable_nodes(page: Mapping[str, list], constant: Container[int]) -> list[
     while waiting:
         readable.append(node := waiting.pop())
         if node.children:
-            node.children = [child for child in node.children if child.n_blocks and not _is_chrome(child, nodes[0])]
+            filled = [child for child in node.children if child.n_blocks]
+            node.children = [child for child in filled if not _is_chrome(child, nodes[0])]
+            node.bits |= _PRUNED * (len(node.children) < len(filled))
             waiting += reversed(node.children)
     _add_up(readable)
     return [node for node in readable if node.n_blocks or not node.parent]
@@ -189,6 +198,8 @@ def _is_chrome(node: _Node, root: _Node) -> bool:
     in_article, is_most = node.outer & (ARTICLE | MAIN), 2 * node.weight > root.weight
     if node.inner & HEADLINE and (in_article or is_most):
         return False
+    if node.bits & HEADER and node.inner & HEADING and (node.outer & ARTICLE or (is_most and node.inner & ARTICLE)):
+        return False
     if node.bits & CHROME:
         return not (node.bits & FORM and is_most and not in_article and node.inner & (ARTICLE | HEADING | PARAGRAPH))
     if node.n_blocks > 1:
@@ -211,15 +222,28 @@ def _weigh(nodes: list[_Node], template: Template) -> None:
             node.weight *= scales[node]
 
 
+def _clear_wrappers(nodes: list[_Node]) -> None:
+    """What holds the headline and most of the weight is no chrome, whatever it is called."""
+    for node in nodes[1:]:
+        node.outer = node.parent.outer | node.parent.bits
+        if node.inner & HEADLINE and 2 * node.weight > nodes[0].weight:
+            node.bits &= ~SUSPECT
+
+
 def _region(nodes: list[_Node]) -> _Node:
-    """The declared article, else the innermost container with most of the weight."""
+    """The declared article, else the innermost container with most of the weight.
 
-    def standing(article: _Node) -> tuple:
-        return _is_story(article), article.trusted_weight * (article.trust if article.outer & SUSPECT else 1)
+    Comments and teasers are declared as articles too, so one without a headline must not be small or have a rival.
+    """
+
+    def weight(article: _Node) -> float:
+        return article.trusted_weight * (article.trust if article.outer & SUSPECT else 1)
 
-    root = nodes[0]
-    region = max((node for node in nodes if node.bits & ARTICLE), key=standing, default=root)
-    if not region.inner & HEADLINE and 4 * region.weight < root.weight:
+    root, needed = nodes[0], _STORY_SHARE * nodes[0].weight
+    declared = [node for node in nodes if node.bits & ARTICLE]
+    region = max(declared, key=lambda article: (_is_story(article), weight(article)), default=root)
+    rivals = (node for node in nodes if _is_story(node) and not node.inner & ARTICLE and node.weight > needed)
+    if not region.inner & HEADLINE and (weight(region) < needed or any(rivals)):
         region = root
     while not region.bits & ARTICLE and (inner := _narrowed(region)):
         region = inner
@@ -234,8 +258,10 @@ def _narrowed(region: _Node) -> _Node | None:
     others = [child for child in region.children if child is not best and child.n_varying]
     if not best.bits & CONTAINER or any(o.token == best.token or o.bits & (PARAGRAPH | HEADING) for o in others):
         return None
-    needed = _STORY_SHARE if _is_story(best) else _CONTAINER_SHARE
-    return best if best.weight > needed * region.weight else None
+    if _is_story(best):
+        return best if best.weight > _STORY_SHARE * region.weight else None
+    has_rival = best.bits & SUSPECT and any(o.inner & HEADING and o.n_varying > _HEADING_BLOCKS for o in others)
+    return best if best.weight > _CONTAINER_SHARE * region.weight and not has_rival else None
 
 
 def _flow(region: _Node, template: Template) -> list[_Node]:
@@ -259,14 +285,19 @@ def _flow(region: _Node, template: Template) -> list[_Node]:
 
 def _is_side_box(node: _Node, template: Template) -> bool:
     """Whether an element stands beside the flow: a box of stock text, or a suspect one that is not the flow itself."""
-    is_stock, is_box = node.token in template.stock, node.bits & CONTAINER and not node.bits & CELL
-    if node.inner & HEADLINE and _is_own_headline(node):
+    is_stock, is_one_block = node.token in template.stock, node.n_blocks == 1
+    if node.inner & HEADLINE:
+        return bool(node.bits & SUSPECT) and not _is_own_headline(node)
+    if node.inner & HEADING and (node.bits & HEADER or (is_one_block and not node.inner & _PRUNED)):
         return False
     if node.bits & SUSPECT:
-        is_one_block = node.n_blocks == 1 and not node.bits & CONTAINER
-        return is_stock or not (is_one_block and node.token in template.shares)
-    is_heading = node.n_blocks == 1 and node.inner & HEADING
-    return bool(is_stock and is_box and not is_heading)
+        return is_stock or not (is_one_block and not node.bits & CONTAINER and node.token in template.shares)
+    return bool(is_stock and node.bits & CONTAINER and not node.bits & CELL)
+
+
+def _heads_side_box(last: _Node) -> bool:
+    """Whether the flow's last block is a suspect subheading, whose own text has been left out."""
+    return last.parent.bits & (HEADING | HEADLINE | SUSPECT) == HEADING | SUSPECT
 
 
 def _is_own_headline(node: _Node) -> bool:

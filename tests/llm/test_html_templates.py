@@ -165,6 +165,10 @@ def test_an_article_survives_whatever_wraps_or_precedes_it_alone_and_on_a_host(s
         "<ul><li hidden><div>x<li><a href=/>Back</a></ul><article><h1>{}</h1><p>{}<p>{}</article>",
         "<article><h1>{}</h1><table><tr><td hidden>x<td>{}</table><dl><dt hidden>x<dd>{}</dl></article>",
         '<article><h1>{}</h1><div class="body share"><p>{}</p><p>{}</p></div><div class=ad>Buy</div></article>',
+        "<article><header class=entry-header><h2>{}</h2></header><h3 class=section-header>{}</h3><p>{}</article>",
+        "<div class=no-sidebar><div class=title><h1>{}</h1></div><article><p>{}</p><p>{}</p></article></div>",
+        "<div><h1>{0}</h1><p>{1}<p>{2}</div><div id=comments><article><p>Re: {1} {1}</article></div>",
+        "<div><h2>{0}</h2><p>{1}<p>{2}<h3 class=comments>Said</h3><div id=comments>" + "<div class=c>{1}</div>" * 6,
         "<div>" * 20_000 + "<nav>Up</nav><article><h1>{}</h1><p>{}</p><p>{}</p></article><footer>Down</footer>",
     ]
     stories = [(words(n, 6), words(n + 100, 50), words(n + 200, 30)) for n in range(4)]
