@@ -29,9 +29,10 @@ class QualityRules:
     """The limits that a document must keep to.
 
     A language's band runs from the ``low_quantile`` of its prose, divided by ``tolerance``, to all but the highest
-    ``tail``, times ``tolerance``. The low end lies well inside, because boilerplate passes for prose and would
-    otherwise set its own limit. Each band is blended with that of all languages, which weighs as much as
-    ``pooled_docs`` documents of its own, so a rare language leans on the others and grows out of them smoothly.
+    ``tail``, times ``tolerance``. The low end lies further in, because boilerplate passes for prose and would
+    otherwise set its own limit; but not so far that a text could fall below it just by being copied very often.
+    Each band is blended with that of all languages, which weighs as much as ``pooled_docs`` documents of its own,
+    so a rare language leans on the others and grows out of them smoothly.
     """
 
     min_words: int = 10
@@ -39,7 +40,7 @@ class QualityRules:
     prose_symbols_per_word: float = 0.1
     prose_capital_share: float = 0.3
     order: int = 5
-    low_quantile: float = 0.25
+    low_quantile: float = 0.05
     tail: float = 0.01
     tolerance: float = 2.0
     pooled_docs: float = 10

@@ -78,7 +78,8 @@ def test_a_band_has_no_step_at_any_count_of_documents(spark):
     counts = range(1, 31)
     texts = [prose(seed, 150) for seed in range(1500)] + [prose(0, 150, "bcdfghjk")] * sum(counts)
     langs = ["common"] * 1500 + [f"rare {count:02}" for count in counts for _ in range(count)]
-    lowest = by_key(judge_quality(documents(spark, texts, langs=langs)), "doc_id", "lowest")
+    verdicts = judge_quality(documents(spark, texts, langs=langs), QualityRules(low_quantile=0.25))
+    lowest = by_key(verdicts, "doc_id", "lowest")
     steps = np.diff(np.log([lowest[langs.index(lang)] for lang in sorted(set(langs))[1:]]))
     assert (steps < 0).all() and (np.diff(steps) > 0).all() and steps[0] > steps.sum() / 8
 
@@ -88,12 +89,17 @@ def test_the_default_lower_limit_rejects_a_form_letter_and_no_prose(spark):
         "We use cookies to improve your experience, analyse traffic and show personalised advertising. By clicking "
         "accept, you agree that our partners may store information on this device. Read the privacy policy for details."
     )
-    texts = [prose(seed, 200, "abcdefghijklmnop"[seed % 9 :]) for seed in range(180)]
+    texts = [prose(seed, 200, "abcdefghijklmnop"[seed % 9 :]) for seed in range(480)]
     verdicts = judge_quality(documents(spark, texts + [f"{letter} {number}" for number in range(20)])).collect()
-    assert {row.doc_id for row in verdicts if not row.kept} == set(range(180, 200))
+    assert {row.doc_id for row in verdicts if not row.kept} == set(range(480, 500))
     assert all(row.perplexity < row.lowest and not row.base_failed for row in verdicts if not row.kept)
 
 
+def test_a_clean_text_is_not_rejected_for_making_up_a_fifth_of_the_corpus(spark):
+    texts = [prose(seed, 200, "abcdefghijklmnop"[seed % 9 :]) for seed in range(400)]
+    assert judge_quality(documents(spark, texts + texts[:1] * 100)).where("NOT kept").isEmpty()
+
+
 def test_without_prose_only_the_base_rules_apply(spark):
     docs = documents(spark, [prose(1, 40).upper()] * 2 + [None], ids=[1, 1, None])
     rows = judge_quality(docs).select("doc_id", "kept", "lowest").collect()
