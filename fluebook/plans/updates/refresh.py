@@ -84,15 +84,15 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
 class StoredExtract:
     """The extract, with the merged register and reports from which its sites are worked out again."""
 
-    def __init__(self, path: str, register: DataFrame, yearly: DataFrame):
+    def __init__(self, path: str, register: DataFrame, yearly: DataFrame, origin: str | None = None):
         """Store the snapshot and its extract, or check that the stored tables started from this snapshot."""
         spark, first = register.sparkSession, extract_table(site_profiles(register, yearly))
         self.table = KeyedTable(spark, f"{path}/extract", first.schema, ["installation_id"])
         self._register, self._reports = StoredRegister(spark, f"{path}/register"), StoredReports(spark, path)
         names = register.select("installation_id", *INSTALLATION_KEY).schema
         self._touched = BatchTable(spark, f"{path}/touched", names)
-        self._register.table.start_from(register)
-        self._reports.table.start_from(yearly)
+        self._register.table.start_from(register, origin)
+        self._reports.table.start_from(yearly, origin)
         if self.table.is_new():
             self.table.start_from(first)
 
@@ -123,7 +123,8 @@ def refresh_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     stored extract stays as it was, and the rows are only returned.
     """
     register, yearly, updates, filings = read_inputs(spark, data_dir, *SNAPSHOT_TABLES, *_FEEDS)
-    stored = StoredExtract(output_folder(spark, out_dir), register, yearly)
+    origin = input_fingerprint(spark, data_dir, *SNAPSHOT_TABLES)
+    stored = StoredExtract(output_folder(spark, out_dir), register, yearly, origin)
     delivery = input_fingerprint(spark, data_dir, *_FEEDS)
     if stored.table.has(delivery):
         return stored.table.read()

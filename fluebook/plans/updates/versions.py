@@ -55,9 +55,9 @@ class StoredHistory:
         self._versions = KeyedTable(spark, f"{path}/versions", version, ["installation_id", "version"])
         self._updates = BatchTable(spark, f"{path}/updates", f"{_ENTRY}, changed_at timestamp")
 
-    def start_from(self, register: DataFrame) -> None:
+    def start_from(self, register: DataFrame, origin: str | None = None) -> None:
         """Give every entry of the snapshot its first version, or check that the history started from it."""
-        self._versions.start_from(register.withColumns({"version": F.lit(1), "removed": F.lit(False)}))
+        self._versions.start_from(register.withColumns({"version": F.lit(1), "removed": F.lit(False)}), origin)
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         """Redo the versions of the installations in a batch. A further state never makes them fewer."""
@@ -107,7 +107,7 @@ def register_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     register, updates = read_inputs(spark, data_dir, "installations", "register_updates")
     history = StoredHistory(spark, output_folder(spark, out_dir))
-    history.start_from(register)
+    history.start_from(register, input_fingerprint(spark, data_dir, "installations"))
     history.apply(updates, input_fingerprint(spark, data_dir, "register_updates"))
     return history.read()
 

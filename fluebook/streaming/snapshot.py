@@ -108,7 +108,8 @@ class LiveAssignment(StreamJob):
             changes = latest.join(regions_of(latest.where(NOT_REMOVED)), "installation_id", "left")
             self.assignment.upsert(changes, batch, deleted=F.isnull("nuts2_method"))
 
-        self.assignment.start_from(regions_of(read_input(self.spark, self.data_dir, "installations")))
+        origin = input_fingerprint(self.spark, self.data_dir, "installations", "region_shapes")
+        self.assignment.start_from(regions_of(read_input(self.spark, self.data_dir, "installations")), origin)
         return each_batch(self.read(UPDATES), "append", store)
 
     def result(self) -> DataFrame:
