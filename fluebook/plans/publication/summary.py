@@ -13,7 +13,7 @@ from fluebook.plans.reports.allocation import allocation_totals, sector_allocati
 from fluebook.plans.reports.breakdown import Breakdown, computed_together
 from fluebook.plans.reports.change import overall_change, sector_changes, sector_group
 from fluebook.plans.reports.closures import exit_reasons, last_years, revocations
-from fluebook.plans.reports.concentration import cumulative_curve, leading_sites, shares_of_largest
+from fluebook.plans.reports.concentration import CUTS, N_LISTED, cumulative_curve, leading_sites, shares_of_leaders
 from fluebook.plans.reports.totals import leading_countries, sector_shares, sites_by_status, totals
 from fluebook.plans.reports.trend import report_sums, series, trend
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, site_profiles
@@ -96,17 +96,18 @@ def _sections(sites: DataFrame) -> tuple[dict[str, _Section], DataFrame]:
         "hard_to_abate_core": (sector_group(),),
         "change_by_sector": (sector_changes(), "sector", F.asc("delta_mt")),
     }
-    aggregated, change, curve = side_by_side(
+    aggregated, change, curve, leaders = side_by_side(
         sites.sparkSession,
         lambda: computed_together(sites, {name: report for name, (report, *_) in breakdowns.items()}),
         lambda: overall_change(sites),
         lambda: cumulative_curve(sites),
+        lambda: materialize(leading_sites(sites, max(N_LISTED, *CUTS), more=[TONNES])),
     )
     sections = {
         **{name: _Section(aggregated[name], *order) for name, (_, *order) in breakdowns.items()},
         "change_summary": _Section(change),
         "yearly_series": _Section(series(sites.select(*INSTALLATION_KEY, *report_sums()).distinct()), "year"),
-        "concentration_shares": _Section(shares_of_largest(sites), "top_n"),
-        "top_emitters": _Section(leading_sites(sites), "rank"),
+        "concentration_shares": _Section(shares_of_leaders(leaders, sites), "top_n"),
+        "top_emitters": _Section(leaders.where(F.col("rank") <= N_LISTED).drop(TONNES), "rank"),
     }
     return sections, curve

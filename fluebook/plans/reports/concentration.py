@@ -14,15 +14,21 @@ from fluebook.plans.sites.profile import TONNES, load_sites
 from fluebook.scheme import CHANGE_YEARS, YEAR
 
 CUTS = (20, 100, 500, 1000, 2000, 4000)
+N_LISTED = 20
 
 
 def shares_of_largest(sites: DataFrame, cuts: Sequence[int] = CUTS) -> DataFrame:
     """The share of all positive tonnes that the ``top_n`` largest sites hold. ``sites`` is read twice."""
-    amounts = emitters(sites).select(F.col(TONNES).cast("double"))
-    leaders = first_rows(amounts, [F.desc(TONNES)], max(cuts), "rank")
+    leaders = first_rows(emitters(sites).select(TONNES), [F.desc(TONNES)], max(cuts), "rank")
+    return shares_of_leaders(leaders, sites, cuts)
+
+
+def shares_of_leaders(leaders: DataFrame, sites: DataFrame, cuts: Sequence[int] = CUTS) -> DataFrame:
+    """Like :func:`shares_of_largest`, given the ``rank`` and tonnes of the largest sites up to the last cut."""
+    tonnes = F.sum(F.col(TONNES).cast("double"))
     in_cuts = leaders.withColumn("top_n", F.explode(F.lit(list(cuts)))).where("rank <= top_n")
-    held = in_cuts.groupBy("top_n").agg(F.sum(TONNES).alias("held"))
-    share = percent("held", amounts.select(F.sum(TONNES)).scalar())
+    held = in_cuts.groupBy("top_n").agg(tonnes.alias("held"))
+    share = percent("held", emitters(sites).select(tonnes).scalar())
     return held.select("top_n", rounded(share, 1).alias("share_pct")).orderBy("top_n")
 
 
@@ -42,14 +48,15 @@ def cumulative_curve(sites: DataFrame, head: int = 20, step: int = 50) -> DataFr
     )
 
 
-def leading_sites(sites: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` largest emitters in order, with operator, place and change against the baseline."""
+def leading_sites(sites: DataFrame, k: int = N_LISTED, more: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` largest emitters in order, with operator, place, change against the baseline and ``more`` columns."""
     return first_rows(emitters(sites), largest_first(), k, "rank").select(
         *exprs("rank", "installation_name AS name", "account_holder AS holder", "country", "city", "sector"),
         megatonnes(TONNES, 2).alias(f"mt_{YEAR}"),
         rounded("change", 1).alias("chg"),
         "lat",
         "lon",
+        *more,
     )
 
 
@@ -63,6 +70,6 @@ def lorenz_curve(spark: SparkSession, data_dir: str, head: int = 20, step: int =
     return cumulative_curve(load_sites(spark, data_dir, [YEAR]), head, step).orderBy("rank")
 
 
-def top_emitters(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_emitters(spark: SparkSession, data_dir: str, k: int = N_LISTED) -> DataFrame:
     """List the largest emitters."""
     return leading_sites(load_sites(spark, data_dir, CHANGE_YEARS), k)
