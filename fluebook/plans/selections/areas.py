@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import named
+from fluebook.operators.joins import stacked
+from fluebook.operators.lineage import materialize
 from fluebook.operators.polygons import totals_in_rings
 from fluebook.plans.sites.figures import EMITS, leader_named, with_leader
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, load_sites
@@ -21,10 +23,12 @@ _SUMS = {
 
 def area_figures(areas: DataFrame, sites: DataFrame) -> DataFrame:
     """Sites, emitters, closures, tonnes, allocation and the largest site inside each area. Areas may overlap."""
-    points = with_leader(sites.select("installation_id", "lon", "lat", *named(_SUMS)))
+    stored = materialize(sites.select("installation_id", "lon", "lat", *named(_SUMS)))
+    emitting = with_leader(stored)
+    points = stacked([emitting, stored.where(f"({EMITS}) IS NOT TRUE")])
     inside = totals_in_rings(areas, "area_id", points, {**dict.fromkeys(_SUMS, F.sum), "leader": F.min})
     every_area = areas.select("area_id").join(inside, "area_id", "left").fillna(0, list(_SUMS))
-    return leader_named(every_area, points, "largest_site")
+    return leader_named(every_area, emitting, "largest_site")
 
 
 def drawn_area_figures(spark: SparkSession, data_dir: str) -> DataFrame:

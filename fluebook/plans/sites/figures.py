@@ -46,11 +46,11 @@ def largest_site() -> Column:
 
 
 def with_leader(sites: DataFrame) -> DataFrame:
-    """Store the sites with ``leader``, a number that is least for the largest emitter and null for non-emitters.
+    """Store the emitters with ``leader``, a number that is least for the largest.
 
     Unlike :func:`largest_site`, its minimum is found without sorting the rows that are aggregated.
     """
-    return with_position(sites, largest_first(), "leader").withColumn("leader", F.expr(f"if({EMITS}, leader, null)"))
+    return with_position(emitters(sites), largest_first(), "leader")
 
 
 def leader_named(rows: DataFrame, sites: DataFrame, name: str) -> DataFrame:
