@@ -7,6 +7,7 @@ and raise ``InputError`` if the snapshot has other rows than it had then.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluebook.operators.concurrency import side_by_side
 from fluebook.operators.lineage import output_folder
 from fluebook.plans.updates.feeds import (
     ACCEPTED,
@@ -46,9 +47,17 @@ class StoredReports:
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", extended(schema, "verdict string"), ["filing_id"])
 
     def apply(self, filings: DataFrame, batch: str) -> None:
-        """Apply a batch of filings. Each replaces all rows of its report, or deletes them if withdrawn."""
+        """Take a batch of filings: set the invalid ones aside and merge the others."""
+        self.set_aside(filings, batch)
+        self.merge(filings, batch)
+
+    def set_aside(self, filings: DataFrame, batch: str) -> None:
+        """Put the invalid ones among some filings into quarantine."""
         invalid = filings.withColumn("verdict", filing_verdict()).where(F.col("verdict") != ACCEPTED)
         self.quarantine.upsert(invalid.distinct(), batch)
+
+    def merge(self, filings: DataFrame, batch: str) -> None:
+        """Let each valid filing replace all rows of its report, or delete them if it is withdrawn."""
         self.table.upsert(current_filings(filings).hint("rebalance", "period_year"), batch, deleted=F.col("withdrawn"))
 
     def read(self) -> DataFrame:
@@ -77,6 +86,11 @@ def merge_report_filings(
     stored = StoredReports(spark, output_folder(spark, out_dir))
     stored.table.start_from(yearly, input_fingerprint(spark, data_dir, "installation_years"))
     delivery = input_fingerprint(spark, data_dir, "report_filings")
-    for index, batch in enumerate(in_batches(filings, "received_at", n_batches), start=1):
-        stored.apply(batch, f"{delivery}-{index}-of-{n_batches}")
+
+    def merge_in_batches() -> None:
+        for index, batch in enumerate(in_batches(filings, "received_at", n_batches), start=1):
+            stored.merge(batch, f"{delivery}-{index}-of-{n_batches}")
+
+    # The quarantine has no order, so one scan serves the whole delivery.
+    side_by_side(spark, merge_in_batches, lambda: stored.set_aside(filings, delivery))
     return stored.read()
