@@ -11,8 +11,8 @@ from tests.comparing import assert_same_table, plan_of, recorded_plans
 from tests.odd_tables import odd_tables
 from tests.statements import expected_result
 
-# Estimates and models are tested for their accuracy instead, and outlines against a plain union.
-WITHOUT_SQL = re.compile(r"\.(estimates|models)\.|\.(load_sites|publication_gate|build_country_outlines)$")
+# Approximations and models are tested for their accuracy instead, and outlines against a plain union.
+WITHOUT_SQL = re.compile(r"\.(estimates(?!\.areas)|models)\.|\.(load_sites|publication_gate|build_country_outlines)$")
 JOBS = {name: job for name, job in find_jobs().items() if not WITHOUT_SQL.search(f"{job.__module__}.{name}")}
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
