@@ -1,21 +1,25 @@
 """All pairs of texts within a few edits of each other, without comparing all pairs and without missing one.
 
 If a text is cut into one segment more than there may be edits, a similar text holds one of them untouched, at
-nearly the same place (Li, Deng, Wang and Feng, 2011). So texts meet in *buckets* of equal segments. A common
-segment, such as a legal form, would make a crowded bucket. But two texts that are similar around a shared segment
-stay so without it, so such a bucket is searched in the same way again, on what is left of its texts. A text thus
-meets only a bounded number of others that it is not linked to in any bucket.
+nearly the same place (Li, Deng, Wang and Feng, 2011). So the texts of one length are parted into *buckets* of equal
+segments. They are cut where they differ, so that each segment tells about as many apart, however long the wording
+that they share. A common segment, such as a legal form, still makes a crowded bucket. But two texts that are similar
+around a shared segment stay so without it, so that bucket is parted in the same way, on what is left of its texts.
+A text thus meets only a bounded number of others that it is not linked to in any bucket.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluebook.functions.columns import evaluated_once
+from fluebook.functions.columns import evaluated_once, exprs
 from fluebook.operators.joins import lookup_join, stacked
-from fluebook.operators.lineage import materialize, measure
+from fluebook.operators.lineage import Measured, materialize, measure
 
 BUCKET_SIZE = 32
 
+# Up to this length, comparing two texts whole is quicker than finding their shared ends first.
+_SHORT = 100
+
 
 def similar_pairs(texts: DataFrame, max_edits: int, length_per_edit: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """``(a, b, distance)`` once for each pair of similar values of ``text``, which are distinct and not null.
@@ -24,8 +28,7 @@ def similar_pairs(texts: DataFrame, max_edits: int, length_per_edit: int, bucket
     """
     if max_edits < 0 or min(length_per_edit, bucket_size) < 1:
         raise ValueError("The edits cannot be negative, and the length per edit and the bucket size are positive.")
-    distance = evaluated_once(F.levenshtein("a", "b", max_edits))
-    checked = candidate_pairs(texts, max_edits, length_per_edit, bucket_size).withColumn("distance", distance)
+    checked = _with_distance(candidate_pairs(texts, max_edits, length_per_edit, bucket_size), max_edits)
     return checked.where("distance BETWEEN 1 AND edits").select("a", "b", "distance").distinct()
 
 
@@ -42,19 +45,65 @@ def candidate_pairs(texts: DataFrame, max_edits: int, length_per_edit: int, buck
     seeking = entries(f"explode(sequence(length(text), length(text) + {max_edits}))")
     all_filed, all_seeking = [], []
     while True:
-        filed, seeking = materialize(_by_segment(filed, may_shift=False)), _by_segment(seeking, may_shift=True)
-        sizes = filed.where("size > edits").groupBy("bucket").count()
-        crowded = measure(sizes.where(F.col("count") > bucket_size).select("bucket"))
+        crowded = _crowded_buckets(filed, bucket_size)
         all_filed.append(lookup_join(filed, crowded, ["bucket"], "left_anti").selectExpr("bucket", "text AS b"))
         all_seeking.append(seeking.selectExpr("bucket", "text AS a", "edits"))
         if not crowded.n_rows:
             break
-        filed = lookup_join(filed, crowded, ["bucket"], "left_semi")
-        seeking = materialize(lookup_join(seeking, crowded, ["bucket"], "left_semi").distinct())
+        filed = materialize(_by_segment(lookup_join(filed, crowded, ["bucket"]), may_shift=False))
+        seeking = _by_segment(materialize(lookup_join(seeking, crowded, ["bucket"]).distinct()), may_shift=True)
     met = lookup_join(stacked(all_seeking), stacked(all_filed), ["bucket"])
     return met.where("a < b OR length(a) < length(b)").select("a", "b", "edits")
 
 
+def _with_distance(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """Add the edit ``distance``, or -1 beyond ``max_edits``.
+
+    Spark takes quadratic time over what two texts share. Their shared ends change no distance, so they are left out.
+    """
+    steps = "transform(sequence(int(log2(length(a))), 0), power -> shiftleft(1, power))"
+    bisected = f"aggregate({steps}, 0, (n, step) -> if({{0}}(a, n + step) = {{0}}(b, n + step), n + step, n))"
+    shared = f"if(length(a) > {_SHORT}, {bisected}, 0)".format
+    middles = [F.expr(f"substr({text}, head + 1, length({text}) - head - tail)") for text in "ab"]
+    return (
+        pairs.withColumn("head", F.expr(shared("left")))
+        .withColumn("tail", F.expr(f"least({shared('right')}, length(a) - head)"))
+        .withColumn("distance", evaluated_once(F.levenshtein(*middles, max_edits)))
+    )
+
+
+def _crowded_buckets(filed: DataFrame, bucket_size: int) -> Measured:
+    """Each ``bucket`` that is to be cut again, with the ``limits`` of segments that share out its texts' variety.
+
+    A place's variety is minus the log of the chance that two texts have the same letter there. Every segment gets a
+    place that varies. Texts that vary in no more places than they may have edits are all similar, and stay together.
+    """
+    large = measure(filed.groupBy("bucket").count().where(F.col("count") > bucket_size).select("bucket"))
+    if not large.n_rows:
+        return large
+    key, bucket = ("bucket", "size", "edits"), Window.partitionBy("bucket")
+    before = F.sum("variety").over(bucket.orderBy("place")) - F.col("variety") / 2
+    varying = (
+        lookup_join(filed, large, ["bucket"], "left_semi")
+        .select(*key, F.posexplode(F.split("rest", "")).alias("place", "letter"))
+        .groupBy(*key, "place", "letter")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*key, "place")
+        .agg(*exprs("count(*) AS n_letters", "ln(pow(sum(n), 2) / sum(pow(n, 2))) AS variety"))
+        .where("n_letters > 1")
+        .withColumn("part", F.floor(before / F.sum("variety").over(bucket) * (F.col("edits") + 1)))
+        .groupBy(*key)
+        .agg(F.expr("sort_array(collect_list(struct(place, part))) AS places"))
+    )
+    first_place = "greatest(size(filter(places, p -> p.part < part)), element_at(firsts, -1) + 1)"
+    limits = f"""aggregate(
+        sequence(1, edits), array(0),
+        (firsts, part) -> firsts || array(least({first_place}, size(places) - (edits + 1 - part))),
+        firsts -> transform(firsts, (first, part) -> if(part = 0, 0, places[first].place)) || array(size)
+    ) AS limits"""
+    return measure(varying.where("size(places) > edits").selectExpr("bucket", limits))
+
+
 def _by_segment(entries: DataFrame, may_shift: bool) -> DataFrame:
     """Move each entry into a finer ``bucket`` for every segment of its ``rest``, and take that segment out.
 
@@ -63,11 +112,10 @@ def _by_segment(entries: DataFrame, may_shift: bool) -> DataFrame:
     """
     excess = "length(rest) - size"
     shifts = f"greatest(-part, {excess} - (edits - part)), least(part, {excess} + (edits - part))"
-    start, end = "int(part * size div (edits + 1))", "int((part + 1) * size div (edits + 1))"
     return (
         entries.selectExpr("*", "explode(sequence(0, edits)) AS part")
         .selectExpr("*", f"explode(sequence({shifts})) AS shift" if may_shift else "0 AS shift")
-        .selectExpr("*", f"{start} + shift AS skipped", f"{end} - {start} AS taken")
+        .selectExpr("*", "limits[part] + shift AS skipped", "limits[part + 1] - limits[part] AS taken")
         .where("skipped >= 0 AND skipped + taken <= length(rest)")
         .selectExpr(
             "text",

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from fluebook.operators import similarity
 from fluebook.operators.similarity import BUCKET_SIZE, candidate_pairs, similar_pairs
 from fluebook.plans.holders.spellings import name_groups
 from tests.building import frame
@@ -43,6 +44,26 @@ def test_a_common_legal_form_does_not_bring_all_names_together(spark):
     assert candidate_pairs(frame(spark, zip(texts), "text string"), 2, 10, BUCKET_SIZE).count() < BUCKET_SIZE * 3000
 
 
+@pytest.mark.parametrize("layout", ["{0}{1}", "{1}{0}", "{0}{1[0]}{0}{1}{0}"])
+def test_thousands_of_shared_letters_cost_no_more_entries_and_hide_no_pair(spark, monkeypatch, layout):
+    random = Random(1)
+    shared = "".join(random.choices("klmnopq é", k=1500))
+    own = sorted({"".join(random.choices("abcdef🙂", k=6)) for _ in range(200)})
+    texts = {layout.format(shared, letters): layout.format("-----", letters) for letters in own}
+    stored, store = [], similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda rows: stored.append(kept := store(rows)) or kept)
+    found = similar_pairs(frame(spark, zip(texts), "text string"), 2, 10).collect()
+    close = [(a, b, edit_distance(texts[a], texts[b])) for a, b in combinations(sorted(texts), 2)]
+    assert sorted(map(tuple, found)) == [pair for pair in close if pair[2] <= 2] != []
+    assert sum(rows.count() for rows in stored) < 20 * len(texts)
+
+
+def test_texts_that_differ_in_one_place_stay_in_one_bucket(spark):
+    texts = [f"{'a' * 500}{chr(0x4E00 + number)}{'b' * 2000}" for number in range(2 * BUCKET_SIZE)]
+    found = similar_pairs(frame(spark, zip(texts), "text string"), 2, 10)
+    assert found.where("distance = 1").count() == len(texts) * (len(texts) - 1) // 2
+
+
 def test_groups_are_chains_of_links_between_folded_names(spark, as_if_huge):
     long_name = "x" * 3000
     names = ["Kiln Works AB", " KÍLN  works ab", "Kiln Work AB", "Kiln Worm AB", "Kiln Word AB", "Kilns", "Kilnz", " "]
