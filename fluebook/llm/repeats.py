@@ -42,9 +42,12 @@ _FINDINGS = "doc long, variant long, start long, end long, data binary"
 
 # Text is labelled and sorted in portions of this size, which stay in the processor's cache.
 _PORTION_BYTES = 1 << 17
-_MOST_WINDOWS_PER_STRETCH = 4096
 _SAMPLED_PER_LANE = 50
 
+# A text's windows form sections of this many. No stretch leaves its section, and a section has one lane in a
+# crowded bucket. So a task that is run again sends every window the same way, whatever the order of its rows.
+_SECTION_WINDOWS = 4096
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut from each row of ``(doc_id, text)`` every UTF-8 byte in a string of ``min_bytes`` that also starts earlier.
@@ -123,7 +126,7 @@ class _Pass:
             data, offsets = flat(portion["data"])
             labels = window_labels(data, self.depth, self.anchor, self.seed)
             is_first = starts_run(labels)
-            is_first[offsets[:-1]] = is_first[::_MOST_WINDOWS_PER_STRETCH] = True
+            is_first[offsets[:-1]] = is_first[_section_starts(portion, offsets, self.depth)] = True
             starts = np.flatnonzero(is_first)
             text_ends = offsets[np.searchsorted(offsets, starts, "right")]
             ends = np.minimum(np.append(starts[1:], len(labels)) + self.depth - 1, text_ends)
@@ -134,7 +137,8 @@ class _Pass:
     def _routed(self, labels: np.ndarray, stretches: dict) -> pa.RecordBatch:
         expected = self.crowded.value.weights_of(labels) if self.crowded else np.zeros(len(labels), np.int64)
         n_lanes = 1 + expected // self.lane_bytes
-        lanes = tuple_hashes(np.stack([stretches[name] for name in _PLACE])) % n_lanes.view(np.uint64)
+        sections = np.stack([stretches["doc"], stretches["variant"], stretches["start"] // _SECTION_WINDOWS])
+        lanes = tuple_hashes(sections) % n_lanes.view(np.uint64)
         keys = scramble(labels + lanes)
         route = {"shard": shard_of(keys, self.n_shards), "bucket": keys.view(np.int64) & 0xFFFF}
         return pa.record_batch({**route, "is_split": np.minimum(n_lanes - 1, 1), **stretches})
@@ -234,6 +238,13 @@ def _places(stretches: pa.RecordBatch, offsets: np.ndarray, positions: np.ndarra
     return places
 
 
+def _section_starts(stretches: pa.RecordBatch, offsets: np.ndarray, depth: int) -> np.ndarray:
+    """The positions in the stretches' joined bytes of the windows that open a section."""
+    starts = stretches["start"].to_numpy()
+    first, stop = (-(-limit // _SECTION_WINDOWS) for limit in (starts, starts + np.diff(offsets) - (depth - 1)))
+    return ranges(first, stop) * _SECTION_WINDOWS + np.repeat(offsets[:-1] - starts, stop - first)
+
+
 def _covered(windows: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The first byte and the end of every run of consecutive windows in one stretch."""
     is_first = starts_run(windows - np.arange(len(windows)) + np.searchsorted(offsets, windows, "right"))

@@ -2,14 +2,18 @@
 
 import hashlib
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fluebook.llm import repeats
 from fluebook.llm.exchange import FAN_OUT_SETTING
+from fluebook.llm.heavy_keys import HeavyKeys
 from fluebook.llm.queries import repeated_passages
 from fluebook.llm.repeats import remove_repeats
 from fluebook.llm.suffix_sort import sort_suffixes, window_labels
@@ -105,6 +109,20 @@ def test_crowded_buckets_are_split_and_lose_no_repeat(spark, configure, monkeypa
     assert 1 < len(passes) < 8
 
 
+def test_a_task_that_is_run_again_on_reordered_rows_sends_every_window_the_same_way():
+    all_crowded = SimpleNamespace(value=HeavyKeys(pd.Index([], np.int64), np.array([10**9])))
+    sorting = repeats._Pass(100, 25, 0, 30_000, n_shards=50, crowded=all_crowded)
+    texts = [*crowded_corpus()[:40], "ab" * 9_000, prose(4, 70_000)]
+    rows = [{"doc": n, "variant": 0, "start": 7 * n, "data": text.encode()} for n, text in enumerate(texts)]
+
+    def routes(rows):
+        sent = [row for load in sorting.deal([pa.RecordBatch.from_pylist(rows)]) for row in load.to_pylist()]
+        return {(row["doc"], row["start"] + n, row["shard"]) for row in sent for n in range(len(row["data"]) - 99)}
+
+    first, again = routes(rows), routes(rows[::-1])
+    assert (len(first), len(first ^ again)) == (sum(len(row["data"]) - 99 for row in rows), 0)
+
+
 def test_repeated_rows_and_shared_or_null_ids(spark):
     first, second = prose(5, 40), prose(6, 40)
     texts, ids = [first, first, first, second, second, second + "!"], [1, 1, None, 2, 3, 3]
