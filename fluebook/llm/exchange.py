@@ -3,8 +3,10 @@
 A task gathers a load of records and packs those with one address into a block. It never uses more than
 ``fan_out`` addresses. Where there are more shards, an address stands for a range of them, and the task that
 receives the range deals it out again. So blocks keep their size, and their number follows that of the records.
+A short range is dealt out *in place*, by a sort within the task, so that no second shuffle doubles the disk.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +30,10 @@ _FAN_OUT = 2048
 # Spark tracks every pair of sending and receiving task. Beyond this many, a task takes several shards in turn.
 _MOST_TASKS = 65_536
 
+# A range that is dealt in place is short enough for one task, and a small part of what its core handles in all.
+_MOST_SHARDS_IN_PLACE = 32
+_RANGES_PER_CORE = 16
+
 Rows = Iterable[Sequence]
 
 
@@ -37,11 +43,16 @@ class Exchange:
 
     n_shards: int
     strides: tuple[int, ...]
+    ends_in_place: bool = False
 
     @classmethod
     def to(cls, spark: SparkSession, n_shards: int) -> "Exchange":
-        """The way with the fewest hops, all of about the same fan-out."""
+        """The way with the fewest shuffles, all of about the same fan-out."""
         fan_out = max(2, int(spark.conf.get(FAN_OUT_SETTING, str(_FAN_OUT))))
+        longest = min(fan_out, _MOST_SHARDS_IN_PLACE)
+        if fan_out < n_shards <= fan_out * longest:
+            n_ranges = min(fan_out, _RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
+            return cls(n_shards, (min(math.ceil(n_shards / n_ranges), longest), 1), ends_in_place=True)
         n_hops = next(n for n in count(1) if fan_out**n >= n_shards)
         base = next(n for n in count(1) if n**n_hops >= n_shards)
         return cls(n_shards, tuple(base**power for power in reversed(range(n_hops))))
@@ -49,6 +60,8 @@ class Exchange:
     def addresses(self, shards: np.ndarray, hop: int) -> np.ndarray:
         """Where this task sends records of these shards. The senders of a range are spread over its receivers."""
         stride, task = self.strides[hop], TaskContext.get()
+        if self.ends_in_place:
+            return shards // stride
         return shards - shards % stride + (task.partitionId() if task else 0) % stride
 
     def deliver(
@@ -63,17 +76,13 @@ class Exchange:
         ``relay(hop, address, blocks)`` addresses them anew on the way, and ``finish(shard, blocks)`` gives the result.
         """
         for hop in range(1, len(self.strides)):
-            blocks = self._received(blocks, partial(relay, hop), BLOCKS)
-        return self._received(blocks, finish, schema)
-
-    def _received(self, blocks: DataFrame, function: Callable[[int, Iterator[bytes]], Rows], schema: str) -> DataFrame:
-        def in_turn(batches: Iterator[pa.RecordBatch]) -> Rows:
-            rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-            for address, own in groupby(rows, itemgetter(0)):
-                yield from function(address, map(itemgetter(1), own))
+            blocks = _by_address(self._dealt(blocks, hop - 1), partial(relay, hop), BLOCKS)
+        return _by_address(self._dealt(blocks, len(self.strides) - 1), finish, schema)
 
-        dealt = blocks.repartitionById(min(self.n_shards, _MOST_TASKS), "address")
-        return map_batches(dealt.sortWithinPartitions("address"), in_turn, schema)
+    def _dealt(self, blocks: DataFrame, hop: int) -> DataFrame:
+        if not self.ends_in_place:
+            return blocks.repartitionById(min(self.n_shards, _MOST_TASKS), "address")
+        return blocks if hop else blocks.repartitionById(math.ceil(self.n_shards / self.strides[0]), "address")
 
 
 def shuffle_records(
@@ -117,6 +126,15 @@ def in_loads(parts: Iterable[pa.RecordBatch], load_bytes: int = 24 << 20) -> Ite
         yield held.pop()
 
 
+def _by_address(blocks: DataFrame, function: Callable[[int, Iterator[bytes]], Rows], schema: str) -> DataFrame:
+    def in_turn(batches: Iterator[pa.RecordBatch]) -> Rows:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for address, own in groupby(rows, itemgetter(0)):
+            yield from function(address, map(itemgetter(1), own))
+
+    return map_batches(blocks.sortWithinPartitions("address"), in_turn, schema)
+
+
 def _pack(records: pa.RecordBatch, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress the numbers byte plane by byte plane, so that what they share costs nothing, and then the strings."""
     data, offsets = flat(records.columns[-1])
