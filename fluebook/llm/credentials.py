@@ -26,8 +26,9 @@ STRONG_KINDS = ("assign", "access", "hex")
 
 @dataclass(frozen=True)
 class Part:
-    """A piece of a credential. Its span is the one group of ``pattern``, which must end the match.
+    """A piece of a credential. Its value is the one group of ``pattern``, which must end the match.
 
+    Values are what is linked and masked. The reported span is the value too, or with ``spans_match`` the whole match.
     Every match contains one of the ``signs``, which are far quicker to look for than the pattern.
     """
 
@@ -35,6 +36,7 @@ class Part:
     pattern: str
     signs: tuple[str, ...] = ("",)
     min_length: int = 1
+    spans_match: bool = False
 
     @property
     def is_secret(self) -> bool:
@@ -50,6 +52,7 @@ class Part:
 _ASSIGNMENT, _URL, _DIGITS = (":", "="), ("://",), tuple("0123456789")
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"([A-Za-z0-9+/_.=-]+)"
+_SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)"
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
 _RANDOM = rf"(?={_KEY_CHAR}{{20}})(?={_KEY_CHAR}*[0-9])(?={_KEY_CHAR}*[a-z])(?={_KEY_CHAR}*[A-Z])"
 _HOST = r"([A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::[0-9]+)?)"
@@ -58,7 +61,7 @@ _URL_PASSWORD = r"[^\s/@\[\]]"
 
 # Spans that start together are listed in this order.
 PARTS = (
-    Part("assign", rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}", _ASSIGNMENT, min_length=6),
+    Part("assign", rf"{_SECRET_NAME}{_IS}{_VALUE}", _ASSIGNMENT, min_length=6, spans_match=True),
     Part("access", r"(AKIA[A-Z0-9]{16,})", ("AKIA",)),
     Part("hex", r"([0-9a-f]{24,})"),
     Part("linked_secret", rf"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|[_-]key|auth){_IS}{_VALUE}", _ASSIGNMENT),
@@ -83,6 +86,7 @@ def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """For each row of ``(doc_id, text)``: ``doc_id`` and ``spans``, a list of ``(kind, start, end)`` by start.
 
     Positions count code points from zero, end exclusive. Parts link across at most ``max_gap`` of them.
+    An ``assign`` span runs from the secret's name to the end of its value.
     Null and empty texts have no spans. Repeated rows and null ids each get their own row.
     A text is scanned whole, however long, and has to fit into one task with its matches.
     """
@@ -94,10 +98,11 @@ def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
 def redact_secrets(docs: DataFrame, max_gap: int = MAX_GAP, mask: str = MASK) -> DataFrame:
     """The same rows and columns, with every span of :func:`find_secrets` in ``text`` replaced by ``mask``.
 
+    An assignment keeps its name and loses only its value.
     Spans that overlap or touch share one mask. Texts without spans, null ones included, stay as they are.
     Repeated rows are masked alike, and the time for a text is linear in its length and its spans.
     """
-    spans = _spans(_scan(docs), max_gap).select("doc", F.inline("spans"))
+    spans = _reported(_scan(docs), max_gap).select("doc", "start", "end")
     earlier = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     reached = spans.withColumn("reached", F.max("end").over(earlier))
     gap = F.expr("if(start <= reached, null, struct(nvl(reached, 0) AS after, start AS until))")
@@ -129,29 +134,35 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def _matches(part: Part) -> Column:
-    """For each match, the ``length`` of its span and the ``step`` from the end of the match before to its own."""
+    """For each match, the ``length`` of its value and of its ``span``, and the ``step`` from the end before to its."""
     steps = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{part.pattern})"), 0)
     values = F.regexp_extract_all("text", F.lit(part.pattern), 1)
+    wholes = [F.regexp_extract_all("text", F.lit(part.pattern), 0).alias("whole")] if part.spans_match else []
+    sources = {"step": "step", "length": "value", "span": "whole" if part.spans_match else "value"}
 
     def measured(match: Column, ordinal: Column) -> Column:
-        lengths = F.length(match["step"]).alias("step"), F.length(match["value"]).alias("length")
+        lengths = [F.length(match[source]).alias(name) for name, source in sources.items()]
         return F.struct(F.lit(_SEARCHED.index(part)).alias("part"), ordinal.alias("ordinal"), *lengths)
 
-    matches = F.transform(F.arrays_zip(steps.alias("step"), values.alias("value")), measured)
+    matches = F.transform(F.arrays_zip(steps.alias("step"), values.alias("value"), *wholes), measured)
     has_sign = reduce(or_, map(F.col("text").contains, part.signs))
     return F.when(has_sign & F.col("text").rlike(part.pattern), matches).otherwise(F.array())
 
 
-def _spans(scanned: DataFrame, max_gap: int) -> DataFrame:
+def _reported(scanned: DataFrame, max_gap: int) -> DataFrame:
     parts = _located(scanned)
-    reported = parts.where("is_strong").unionByName(_completed(parts, max_gap))
+    return parts.where("is_strong").unionByName(_completed(parts, max_gap))
+
+
+def _spans(scanned: DataFrame, max_gap: int) -> DataFrame:
+    reported = _reported(scanned, max_gap).withColumn("start", F.col("end") - F.col("span"))
     rank = F.array_position(F.lit(_KINDS), F.col("kind")).alias("rank")
     listed = reported.groupBy("doc").agg(F.collect_set(F.struct("start", rank, "end", "kind")).alias("found"))
     return listed.selectExpr("doc", "transform(sort_array(found), s -> struct(s.kind, s.start, s.`end`)) AS spans")
 
 
 def _located(scanned: DataFrame) -> DataFrame:
-    """One row per part, with its span and scope. A weak part inside a strong one adds nothing and is left out."""
+    """One row per part, with its place and scope. A weak part inside a strong one adds nothing and is left out."""
 
     def described(name: str) -> Column:
         return F.lit([getattr(part, name) for part in _SEARCHED])[F.col("part")]
@@ -160,7 +171,7 @@ def _located(scanned: DataFrame) -> DataFrame:
     end = F.sum("step").over(Window.partitionBy("doc", "part").orderBy("ordinal")).cast("int")
     placed = matches.withColumn("end", end).where(F.col("length") >= described("min_length"))
     traits = [described(name).alias(name) for name in ("kind", "is_secret", "is_strong")]
-    parts = placed.select("doc", (F.col("end") - F.col("length")).alias("start"), "end", *traits)
+    parts = placed.select("doc", (F.col("end") - F.col("length")).alias("start"), "end", "span", *traits)
 
     so_far = Window.partitionBy("doc").orderBy("start")
     scope = F.count_if(F.col("kind") == _SCOPE_BREAK.kind).over(so_far)

@@ -23,7 +23,7 @@ STRONG_RULES = [
 
 def plain_spans(text):
     found = [
-        (match.start(group), rank, match.end(group))
+        (match.start(), rank, match.end())
         for rank, (pattern, group, shortest) in enumerate(STRONG_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -79,6 +79,15 @@ def test_strong_spans_of_odd_and_jumbled_texts(spark, as_if_huge):
         assert [tuple(span) for span in found[doc_id] if span.kind in STRONG_KINDS] == plain_spans(text)
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_masked(spark):
+    docs = documents(spark, ['🙂 my_Token": "abcdef" secret=short', f"passwd={HEX}"])
+    found = by_key(find_secrets(docs), "doc_id", "spans")
+    assert [tuple(span) for span in found[0]] == [("assign", 5, 20)]
+    assert [tuple(span) for span in found[1]] == [("assign", 0, 39), ("hex", 7, 39)]
+    masked = {0: '🙂 my_Token": "[REDACTED]" secret=short', 1: "passwd=[REDACTED]"}
+    assert by_key(redact_secrets(docs), "doc_id", "text") == masked
+
+
 def test_weak_parts_count_only_with_a_complement_in_their_scope(spark):
     cases = {
         RANDOM: [],

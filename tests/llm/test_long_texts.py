@@ -45,7 +45,7 @@ def test_every_job_reads_to_the_end(spark, corpus):
         queries.benchmark_contamination: f"doc_id = 1 AND n_words = {N_WORDS + 30} AND n_hit = 30",
         queries.toxicity_scores: f"doc_id = 0 AND endswith(offending, '{len(BODY) + 2}:{len(BODY) + 15}')",
         queries.source_mixture: f"doc_id = 1 AND n_tokens = {N_WORDS + 30} AND probability > 0",
-        queries.secret_findings: f"doc_id = 0 AND spans = 'assign:{len(BODY) + 24}:{len(BODY) + 44}'",
+        queries.secret_findings: f"doc_id = 0 AND spans = 'assign:{len(BODY) + 17}:{len(BODY) + 44}'",
         queries.edited_token_counts: "n_tokens_after = n_tokens_before + 1 AND n_tokens_before > 1e6",
         queries.quality_scores: "doc_id = 0 AND score BETWEEN 0 AND 1",
     }
