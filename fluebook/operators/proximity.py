@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from fluebook.functions.globe import EARTH_RADIUS_KM, arc_km, chord_km
 from fluebook.operators.cell_tree import LEAF_SIZE, PROBES_PER_TASK, CellTree, Grid, Merges, merged
 from fluebook.operators.graphs import with_component
-from fluebook.operators.joins import lookup_join, spread
-from fluebook.operators.lineage import Measured, materialize, measure
+from fluebook.operators.joins import lookup_join, splittable_join, spread
+from fluebook.operators.lineage import Measured, materialize, materialize_as_table, measure
 
 AXES = ("x", "y", "z")
 
@@ -24,6 +24,12 @@ TIE_KM = 1e-6
 # Keeps a pair that is exactly at the limit from being lost to floating-point error.
 _SLACK_KM = 1e-9
 
+# The width of a cell, in reaches, where a point is shuffled to each cell near it. It then has under five, not eight.
+_WIDE_CELL = 3
+
+# A shortlist is read in runs of this many targets, until enough of them were within reach.
+_RUN_LENGTH = 32
+
 _DISTANCE = "sqrt((x - at_x) * (x - at_x) + (y - at_y) * (y - at_y) + (z - at_z) * (z - at_z))"
 
 
@@ -68,29 +74,31 @@ def nearest_within(
     return lookup_join(origins, contenders(found).groupBy(place).agg(F.min("id").alias("nearest")), place, "left")
 
 
-def best_within(origins: DataFrame, targets: DataFrame, km: float, k: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def best_within(
+    origins: DataFrame, targets: DataFrame, km: float, k: int, leaf_size: int = LEAF_SIZE, carry: Sequence[str] = ()
+) -> DataFrame:
     """For each position of ``origins``, the ``k`` least (unique) ``rank`` of targets within ``km``, and how far.
 
-    Every place or ball wholly within reach has a target as good as its best. So a ball is opened only if
-    fewer than ``k`` of those come before its own best.
-    """
-    reach, grid = _search_grid(km)
-    by_rank = Window.partitionBy(*AXES).orderBy("rank")
-
-    def first(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_number", F.row_number().over(by_rank)).where(f"_number <= {k}").drop("_number")
-
-    def decide(met: DataFrame) -> tuple[DataFrame, DataFrame]:
-        close = met.withColumn("distance", F.expr(_DISTANCE)).where(f"distance - radius <= {reach}D")
-        is_certain = F.expr(f"distance + radius <= {reach}D")
-        n_better = F.count_if(is_certain).over(by_rank.rowsBetween(Window.unboundedPreceding, -1))
-        return first(close.where("radius = 0")), close.withColumn("n_better", n_better).where(f"n_better < {k}")
+    ``place`` numbers them from 1. With ``carry``, every row of ``origins`` is answered and keeps those columns.
 
-    leading = materialize(first(targets.select(*AXES, "rank")).withColumn("best", F.first("rank").over(by_rank)))
-    tree = CellTree(leading.where("rank = best"), grid, {"rank": F.min}, leaf_size=leaf_size)
-    places = tree.search(_probes(measure(origins.select(*AXES).distinct()), reach, grid), decide)
-    found = lookup_join(places.selectExpr(*AXES, "rank AS best", "distance"), leading.select("best", "rank"), ["best"])
-    return first(found).select(*AXES, "rank", arc_km("distance").alias("km"))
+    An origin reads the shortlist of the best targets around its cell, so no pair is shuffled or sorted. If the
+    list was cut before ``k`` were within reach, as happens beside a dense town, all targets near it are searched.
+    """
+    reach, grid = _search_grid(km, _WIDE_CELL)
+    asking = origins.select(*AXES, *carry) if carry else origins.select(*AXES).distinct()
+    targets = targets.select(*AXES, "rank")
+    tried = materialize_as_table(_best_of_shortlists(asking, targets, reach, grid, k, n_listed=2 * leaf_size))
+    is_settled = F.expr(f"is_whole OR size(best) = {k}")
+    found, rest = tried.where(is_settled), tried.where(~is_settled).drop("best")
+
+    positions = measure(rest.select(*AXES).distinct())
+    if positions.n_rows:
+        cells = _in_cells_near(positions.frame, reach, grid).select(grid.key).distinct()
+        near = lookup_join(targets.withColumns(grid.cell_of()), cells, grid.key, "left_semi")
+        found = found.unionByName(lookup_join(rest, _best_by_search(positions, near, km, k, leaf_size), AXES))
+    return found.select(*asking.columns, F.posexplode("best").alias("before", "target")).select(
+        *asking.columns, F.expr("before + 1 AS place"), "target.rank", arc_km("target.distance").alias("km")
+    )
 
 
 def with_cluster(points: DataFrame, km: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
@@ -141,16 +149,64 @@ def snapped(points: DataFrame, error_km: float) -> DataFrame:
     return points.withColumns({axis: F.floor(F.col(axis) / step + 0.5) * step for axis in AXES})
 
 
-def _search_grid(km: float) -> tuple[float, Grid]:
-    """The straight-line reach, and a grid in which a ball of that radius touches two cells per axis."""
+def _best_of_shortlists(
+    origins: DataFrame, targets: DataFrame, reach: float, grid: Grid, k: int, n_listed: int
+) -> DataFrame:
+    """Add the ``best`` within reach among the first ``n_listed`` targets near the cell, and if that ``is_whole``."""
+    number = F.row_number().over(Window.partitionBy(grid.key).orderBy("rank"))
+    offered = _in_cells_near(targets, reach, grid).withColumn("_number", number).where(f"_number <= {n_listed}")
+    entry = F.struct("rank", *[F.col(axis).alias(f"at_{axis}") for axis in AXES])
+    lists = offered.groupBy(grid.key).agg(F.sort_array(F.collect_list(entry)).alias("listed"))
+    runs = f"transform(sequence(1, size(listed), {_RUN_LENGTH}), start -> slice(listed, start, {_RUN_LENGTH}))"
+    shortlists = lists.selectExpr(*grid.key, f"size(listed) < {n_listed} AS is_whole", f"{runs} AS runs")
+
+    distance = _DISTANCE.replace("at_", "target.at_")
+    in_reach = f"""aggregate(runs, slice(runs[0], 1, 0), (found, run) ->
+        if(size(found) >= {k}, found, concat(found, filter(run, target -> {distance} <= {reach}D))))"""
+    best = f"transform(slice({in_reach}, 1, {k}), target -> struct(target.rank AS rank, {distance} AS distance))"
+    met = splittable_join(origins.withColumns(grid.cell_of()), shortlists.hint("merge"), grid.key, "left")
+    return met.selectExpr(*origins.columns, "nvl(is_whole, true) AS is_whole", f"{best} AS best")
+
+
+def _best_by_search(positions: Measured, targets: DataFrame, km: float, k: int, leaf_size: int) -> DataFrame:
+    """The list of the ``best`` targets of each position that has any.
+
+    Every place or ball wholly within reach has a target as good as its best. So a ball is opened only if
+    fewer than ``k`` of those come before its own best.
+    """
+    reach, grid = _search_grid(km)
+    by_rank = Window.partitionBy(*AXES).orderBy("rank")
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_number", F.row_number().over(by_rank)).where(f"_number <= {k}").drop("_number")
+
+    def decide(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+        close = met.withColumn("distance", F.expr(_DISTANCE)).where(f"distance - radius <= {reach}D")
+        is_certain = F.expr(f"distance + radius <= {reach}D")
+        n_better = F.count_if(is_certain).over(by_rank.rowsBetween(Window.unboundedPreceding, -1))
+        return first(close.where("radius = 0")), close.withColumn("n_better", n_better).where(f"n_better < {k}")
+
+    leading = materialize(first(targets.select(*AXES, "rank")).withColumn("best", F.first("rank").over(by_rank)))
+    tree = CellTree(leading.where("rank = best"), grid, {"rank": F.min}, leaf_size=leaf_size)
+    places = tree.search(_probes(positions, reach, grid), decide)
+    found = lookup_join(places.selectExpr(*AXES, "rank AS best", "distance"), leading.select("best", "rank"), ["best"])
+    return first(found).groupBy(*AXES).agg(F.expr("sort_array(collect_list(struct(rank, distance))) AS best"))
+
+
+def _search_grid(km: float, width: int = 2) -> tuple[float, Grid]:
+    """The straight-line reach, and a grid with cells of ``width`` reaches. A ball of that radius spans two per axis."""
     reach = chord_km(km) + _SLACK_KM
-    return reach, Grid(AXES, size=2 * reach, extent=2 * EARTH_RADIUS_KM)
+    return reach, Grid(AXES, size=width * reach, extent=2 * EARTH_RADIUS_KM)
 
 
 def _probes(points: Measured, reach: float, grid: Grid, key: Sequence[str] = AXES) -> DataFrame:
+    """Like :func:`_in_cells_near`, in tasks of bounded size."""
+    return _in_cells_near(spread(points, PROBES_PER_TASK, *key), reach, grid)
+
+
+def _in_cells_near(points: DataFrame, reach: float, grid: Grid) -> DataFrame:
     """One row per point and cell within its reach."""
-    probes = spread(points, PROBES_PER_TASK, *key)
     for axis in AXES:
         first, last = grid.index_sql(f"{axis} - {reach}D"), grid.index_sql(f"{axis} + {reach}D")
-        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-    return probes
+        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+    return points

@@ -61,14 +61,13 @@ def largest_neighbours(sites: DataFrame, k: int = 5, km: float = NEIGHBOUR_KM) -
     """
     ranked = with_position(positioned(sites, ["installation_id", "installation_name", TONNES]), largest_first(), "rank")
     emitting = ranked.where(EMITS)
-    best = best_within(ranked, emitting, km, k + 1)
-    lists = best.groupBy(*AXES).agg(F.expr("sort_array(collect_list(struct(rank, km))) AS best"))
-    others = f"posexplode(slice(filter(best, other -> other.rank != rank), 1, {k})) AS (before, other)"
-    listed = lookup_join(ranked, lists, AXES).selectExpr("installation_id", others).select("*", "other.*")
+    origins = ranked.withColumnRenamed("rank", "own_rank")
+    best = best_within(origins, emitting, km, k + 1, carry=["installation_id", "own_rank"])
+    # A site that ranks before a neighbour emits too, so it has taken one of the earlier places itself.
+    others = best.where("rank != own_rank").withColumn("place", F.expr("place - int(own_rank < rank)"))
     names = emitting.selectExpr("rank", "installation_id AS neighbour_id", "installation_name AS name", TONNES)
-    return lookup_join(listed, names, ["rank"]).selectExpr(
-        "installation_id", "before + 1 AS place", "neighbour_id", "name", TONNES, "km"
-    )
+    listed = others.where(f"place <= {k}").join(names.hint("merge"), "rank")
+    return listed.select("installation_id", "place", "neighbour_id", "name", TONNES, "km")
 
 
 def close_pairs(sites: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
