@@ -10,9 +10,11 @@ from fluebook.operators.lineage import Measured, measure
 
 BROADCAST_BYTES_SETTING = "spark.fluebook.broadcastBytes"
 ROWS_PER_LANE_SETTING = "spark.fluebook.rowsPerLane"
+ROWS_PER_TASK_SETTING = "spark.fluebook.rowsPerTask"
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
 _ROWS_PER_LANE = 200_000
+_ROWS_PER_TASK = 400_000
 
 # Hot keys are found by counting about this many rows out of each lane's worth. All rows are joined.
 _COUNTED_PER_LANE = 200
@@ -26,16 +28,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     """Join ``rows``, however skewed, to a ``lookup`` table that has few rows per key.
 
     The lookup table is measured, and broadcast if it is small enough. Otherwise both sides are
-    shuffled, with the rows of each hot key spread over several lanes. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
+    shuffled, with the rows of each hot key spread over several lanes, to enough tasks that each
+    sorts a bounded number of rows. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
-    settings = rows.sparkSession.conf
-    if lookup.n_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES))):
+    if lookup.n_bytes <= _setting(rows, BROADCAST_BYTES_SETTING, _BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-    rows_per_lane = int(settings.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
-    return _salted_join(rows, lookup.frame, list(keys), how, rows_per_lane)
+    return _salted_join(rows, lookup, list(keys), how)
 
 
 def splittable_join(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -66,12 +66,23 @@ def spread(rows: Measured, rows_per_task: int, *keys: str) -> DataFrame:
     return rows.frame.repartition(max(n_cores, rows.n_rows // rows_per_task), *keys)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_lane: int) -> DataFrame:
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys, taken as the types that they have in ``rows``."""
+    return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+
+
+def _salted_join(rows: DataFrame, lookup: Measured, keys: list[str], how: str) -> DataFrame:
     # Hot keys are listed by hash, so that the list is small however long they are.
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    key_hash, rows_per_lane = _key_hash(rows, keys), _setting(rows, ROWS_PER_LANE_SETTING, _ROWS_PER_LANE)
     hot = _hot_keys(rows.select(key_hash.alias("_key")), rows_per_lane)
-    if not hot.n_rows:
-        return rows.join(lookup.hint("merge"), keys, how)
+    all_lanes = hot.frame.where("_key IS NULL").first()["_lanes"] if hot.n_rows else 1
+    n_rows = all_lanes * rows_per_lane + lookup.n_rows
+    if hot.n_rows <= 1:
+        return _merge_join(rows, lookup.frame, keys, how, n_rows)
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
         listed = side.join(F.broadcast(hot.frame), key_hash == F.col("_key"), "left")
@@ -80,13 +91,25 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     n_lanes = F.coalesce("_lanes", F.lit(1))
     # The partition number parts exact copies, and is the same when a task is run again.
     dealt = with_lane(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_lanes))
-    copied = with_lane(lookup, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    copied = with_lane(lookup.frame, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return _merge_join(dealt, copied, [*keys, "_lane"], how, n_rows).drop("_lane")
+
+
+def _merge_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, n_rows: int) -> DataFrame:
+    """Spark sizes tasks by compressed bytes, which for narrow rows are a fraction of what a sort holds in memory."""
+    spark, n_tasks = rows.sparkSession, n_rows // _setting(rows, ROWS_PER_TASK_SETTING, _ROWS_PER_TASK)
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_tasks > min(n_partitions, spark.sparkContext.defaultParallelism):
+        rows, lookup = (side.repartition(max(n_tasks, n_partitions), *keys) for side in (rows, lookup))
+    return rows.join(lookup.hint("merge"), keys, how)
 
 
 def _hot_keys(keys: DataFrame, rows_per_lane: int) -> Measured:
-    """The keys that need several ``_lanes``. An estimate will do, as lanes affect only the balance of the join."""
+    """The keys that need several ``_lanes``, and as the null key all rows together if they do.
+
+    An estimate will do, as lanes affect only the balance of the join.
+    """
     fraction = min(1.0, _COUNTED_PER_LANE / rows_per_lane)
     n_lanes = F.ceil(F.count("*") / (fraction * rows_per_lane))
-    lanes = keys.sample(fraction, seed=0).groupBy("_key").agg(n_lanes.alias("_lanes"))
+    lanes = keys.sample(fraction, seed=0).rollup("_key").agg(n_lanes.alias("_lanes"))
     return measure(lanes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(_MAX_HOT_KEYS))

@@ -3,6 +3,9 @@
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from fluebook.operators.joins import ROWS_PER_LANE_SETTING, ROWS_PER_TASK_SETTING, lookup_join
 from fluebook.plans.nearby.neighbours import largest_neighbours
 from tests.building import frame
 
@@ -37,3 +40,14 @@ def test_small_neighbours_are_found_beside_a_town_of_larger_emitters(spark):
     hamlet = frame(spark, [(f"BB_{n}", "Mill", "BB", 1, 0.3, n / 100) for n in (1, 2, 3)], town.schema.toDDL())
     found = largest_neighbours(town.union(hamlet)).where("installation_id = 'BB_2'").collect()
     assert sorted((row.place, row.neighbour_id) for row in found) == [(1, "BB_1"), (2, "BB_3")]
+
+
+def test_a_shuffled_lookup_gives_no_task_more_rows_as_the_table_grows(spark, as_if_huge, configure):
+    configure({ROWS_PER_LANE_SETTING: "500", ROWS_PER_TASK_SETTING: "1000"})
+    weights = spark.range(5000).selectExpr("id AS clue", "1 AS weight")
+    for n_rows in (10_000, 40_000):
+        clues = spark.range(n_rows).selectExpr("if(id % 4 = 0, 0, id % 5000) AS clue")
+        tasks = lookup_join(clues, weights, ["clue"]).withColumn("task", F.spark_partition_id())
+        sizes = [size for _, size in tasks.groupBy("task").sum("weight").collect()]
+        assert sum(sizes) == n_rows
+        assert max(sizes) < 3000
