@@ -62,8 +62,12 @@ def spread(rows: Measured, rows_per_task: int, *keys: str) -> DataFrame:
 
     Spark sizes tasks by their input, so it would give a small table with a huge result to one task.
     """
-    n_cores = rows.frame.sparkSession.sparkContext.defaultParallelism
-    return rows.frame.repartition(max(n_cores, rows.n_rows // rows_per_task), *keys)
+    return rows.frame.repartition(task_count(rows, rows_per_task), *keys)
+
+
+def task_count(rows: Measured, rows_per_task: int) -> int:
+    """How many tasks keep every core busy and give none much more than ``rows_per_task``."""
+    return max(rows.frame.sparkSession.sparkContext.defaultParallelism, rows.n_rows // rows_per_task)
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fluebook.functions.globe import EARTH_RADIUS_KM, arc_km, chord_km
 from fluebook.operators.cell_tree import LEAF_SIZE, PROBES_PER_TASK, CellTree, Grid, Merges, merged
 from fluebook.operators.graphs import with_component
-from fluebook.operators.joins import lookup_join, splittable_join, spread
+from fluebook.operators.joins import lookup_join, splittable_join, spread, task_count
 from fluebook.operators.lineage import Measured, materialize, materialize_as_table, measure
 
 AXES = ("x", "y", "z")
@@ -126,21 +126,29 @@ def pairs_within(points: DataFrame, km: float, chunk_size: int = 1000) -> DataFr
     """Every pair of points at most ``km`` apart, once, with the distance ``km``.
 
     The columns of the point with the greater ``id`` start with ``at_``. A crowded cell is cut into
-    chunks, so its pairs are produced by many tasks.
+    chunks, so its pairs are produced by many tasks. Two points meet in the later of their cells, so
+    a point is shuffled about four times, however many pairs it is in.
     """
-    reach, grid = _search_grid(km)
+    reach, grid = _search_grid(km, _WIDE_CELL)
     stored = measure(points)
     targets = stored.frame.toDF(*[f"at_{name}" for name in points.columns]).withColumns(grid.cell_of("at_"))
     cells = targets.groupBy(grid.key).agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
     crowded = measure(cells.where("chunks > 1"))
+    key, n_tasks = [*grid.key, "chunk"], task_count(stored, PROBES_PER_TASK)
 
     def in_chunks(side: DataFrame, chunk: str) -> DataFrame:
-        return lookup_join(side, crowded, grid.key, "left").withColumn("chunk", F.expr(chunk)).drop("chunks")
+        chunked = lookup_join(side, crowded, grid.key, "left").withColumn("chunk", F.expr(chunk))
+        return chunked.drop("chunks").repartition(n_tasks, *key)
 
-    probes = in_chunks(_probes(stored, reach, grid, ["id"]), "explode(sequence(0, coalesce(chunks, 1) - 1))")
+    cell, own_cell = F.array(*grid.key), F.array(*grid.cell_of().values())
+    probes = _in_cells_near(stored.frame, reach, grid).where(cell >= own_cell).withColumn("_visits", cell > own_cell)
+    probes = in_chunks(probes, "explode(sequence(0, coalesce(chunks, 1) - 1))")
     targets = in_chunks(targets, "pmod(xxhash64(at_id), coalesce(chunks, 1))")
-    met = lookup_join(probes, targets, [*grid.key, "chunk"]).where(f"{_DISTANCE} <= {reach}D AND id < at_id")
-    return met.withColumn("km", arc_km(F.expr(_DISTANCE))).drop("chunk", *grid.key)
+    is_pair = f"{_DISTANCE} <= {reach}D AND if(_visits, id != at_id, id < at_id)"
+    lesser = [f"if(id < at_id, `{name}`, `at_{name}`) AS `{name}`" for name in points.columns]
+    greater = [f"if(id < at_id, `at_{name}`, `{name}`) AS `at_{name}`" for name in points.columns]
+    met = probes.join(targets.hint("merge"), key).where(is_pair)
+    return met.withColumn("km", arc_km(F.expr(_DISTANCE))).selectExpr(*lesser, *greater, "km")
 
 
 def snapped(points: DataFrame, error_km: float) -> DataFrame:
@@ -199,9 +207,9 @@ def _search_grid(km: float, width: int = 2) -> tuple[float, Grid]:
     return reach, Grid(AXES, size=width * reach, extent=2 * EARTH_RADIUS_KM)
 
 
-def _probes(points: Measured, reach: float, grid: Grid, key: Sequence[str] = AXES) -> DataFrame:
+def _probes(points: Measured, reach: float, grid: Grid) -> DataFrame:
     """Like :func:`_in_cells_near`, in tasks of bounded size."""
-    return _in_cells_near(spread(points, PROBES_PER_TASK, *key), reach, grid)
+    return _in_cells_near(spread(points, PROBES_PER_TASK, *AXES), reach, grid)
 
 
 def _in_cells_near(points: DataFrame, reach: float, grid: Grid) -> DataFrame:

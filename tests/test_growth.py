@@ -5,8 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from fluebook.operators.joins import ROWS_PER_LANE_SETTING, ROWS_PER_TASK_SETTING, lookup_join
-from fluebook.plans.nearby.neighbours import largest_neighbours
+from fluebook.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_LANE_SETTING, ROWS_PER_TASK_SETTING, lookup_join
+from fluebook.plans.nearby.neighbours import close_pairs, largest_neighbours
 from tests.building import frame
 
 
@@ -51,3 +51,12 @@ def test_a_shuffled_lookup_gives_no_task_more_rows_as_the_table_grows(spark, as_
         sizes = [size for _, size in tasks.groupBy("task").sum("weight").collect()]
         assert sum(sizes) == n_rows
         assert max(sizes) < 3000
+
+
+def test_pairs_cost_a_few_shuffled_copies_of_each_site(spark, configure):
+    configure({BROADCAST_BYTES_SETTING: "1000"})
+    sites = one_town(spark, 20_000, degrees=20)
+    pairs, n_bytes = with_shuffled_bytes(spark, lambda: close_pairs(sites).select("id_a", "id_b").collect())
+    assert len(set(pairs)) == len(pairs) > 20_000
+    assert all(a < b for a, b in pairs)
+    assert n_bytes < 20_000 * 250
