@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.operators.lineage import Measured, measure
+from fluebook.operators.lineage import Measured, materialize, measure
 
 BROADCAST_BYTES_SETTING = "spark.fluebook.broadcastBytes"
 ROWS_PER_LANE_SETTING = "spark.fluebook.rowsPerLane"
@@ -23,6 +24,12 @@ _COUNTED_PER_LANE = 200
 # holds less than one part in this many of all rows.
 _MAX_HOT_KEYS = 100_000
 
+# A key sets one bit in each word of one block of a Bloom filter. At the usual load, under 1% of other keys
+# pass for listed ones; beyond the greatest, most do.
+_WORDS_PER_BLOCK = 8
+_BLOCK_BYTES = 8 * (_WORDS_PER_BLOCK + 2)
+_KEYS_PER_BLOCK, _MAX_KEYS_PER_BLOCK = 48, 160
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` table that has few rows per key.
@@ -38,6 +45,30 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[st
     return _salted_join(rows, lookup, list(keys), how)
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``rows`` that match no row of ``unwanted`` in its columns. ``rows`` may be read several times.
+
+    Keys that are too many to broadcast are broadcast as a Bloom filter, in under two bytes each. Rows that
+    it rules out stay where they are, and only the others are shuffled to be compared with the keys.
+    """
+    keys, listed = unwanted.columns, measure(unwanted)
+    most_bytes = _setting(rows, BROADCAST_BYTES_SETTING, _BROADCAST_BYTES)
+    n_blocks = min(math.ceil(listed.n_rows / _KEYS_PER_BLOCK), most_bytes // _BLOCK_BYTES)
+    if listed.n_bytes <= most_bytes or listed.n_rows > n_blocks * _MAX_KEYS_PER_BLOCK:
+        return lookup_join(rows, listed, keys, "left_anti")
+
+    key_hash, block = _key_hash(rows, keys).alias("_hash"), F.pmod(F.xxhash64("_hash"), n_blocks)
+    bits = {f"_word_{n}": f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_WORDS_PER_BLOCK)}
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    # The hashes are dealt out first, or every task would shuffle a copy of nearly the whole filter.
+    bloom = materialize(listed.frame.select(key_hash).repartition(block).groupBy(block.alias("_block")).agg(*words))
+
+    sifted = rows.select("*", key_hash).join(F.broadcast(bloom), block == F.col("_block"), "left")
+    may_match = F.expr(" AND ".join(f"(nvl({word}, 0) & {bit}) != 0" for word, bit in bits.items()))
+    doubtful, cleared = (sifted.where(side).select(rows.columns) for side in (may_match, ~may_match))
+    return lookup_join(doubtful, listed, keys, "left_anti").unionByName(cleared)
+
+
 def splittable_join(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, however skewed, to ``totals`` that were just aggregated by the same keys, storing nothing.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluebook.errors import InputError
-from fluebook.operators.joins import lookup_join
+from fluebook.operators.joins import lookup_join, without_keys
 from fluebook.operators.lineage import Measured
 from fluebook.operators.ranking import latest_per_key
 from fluebook.sources.commits import COMMIT_COLUMN, Commit, CommitFolder
@@ -23,6 +23,10 @@ _SNAPSHOT, _COMPACTED = "snapshot", "compacted"
 _N_BUCKETS = 4096
 _BATCHES_PER_RUN = 8
 
+_OPEN_FILES_SETTING, _MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
+# Each open file holds a row group and a dictionary per column on the heap.
+_SMALL_BUFFERS = {"parquet.block.size": 16 << 20, "parquet.dictionary.page.size": 64 << 10}
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table in one go, and return it as it is stored."""
@@ -59,7 +63,7 @@ class BatchTable:
         """Add the rows, unless the batch is there already."""
         if not self.has(batch):
             with self._folder.writing(batch) as path:
-                rows.select(self._schema.names).write.partitionBy(*self._partition_by).parquet(path)
+                _write_unsorted(rows.select(self._schema.names), path, self._partition_by)
 
     def start_from(self, snapshot: DataFrame, origin: str | None = None) -> None:
         """Store the first rows, which may lack columns. A table that started from other rows raises ``InputError``.
@@ -206,7 +210,7 @@ class KeyedTable:
         original = self._scan(whole, keys).where(F.col(DELETED).isNull())
         changed = self._changes(batches, keys)
         if whole and any(batch.label != _SNAPSHOT for batch in batches):
-            original = lookup_join(original, changed.select(self._key), self._key, "left_anti")
+            original = without_keys(original, changed.select(self._key))
         return original, changed
 
 
@@ -216,6 +220,22 @@ def digest(rows: DataFrame) -> str:
     return rows.select(F.md5(F.concat_ws(",", F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))))).first()[0]
 
 
+def _write_unsorted(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write with a file open for each partition. Otherwise every task sorts, and spills, all its rows first."""
+    if not partition_by:
+        rows.write.parquet(path)
+        return
+    settings = rows.sparkSession.conf
+    is_unset = settings.get(_OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        settings.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    try:
+        rows.write.options(**_SMALL_BUFFERS).partitionBy(*partition_by).parquet(path, compression="zstd")
+    finally:
+        if is_unset:
+            settings.unset(_OPEN_FILES_SETTING)
+
+
 def _run_length(number: int) -> int:
     """How many batches the commit with this number holds."""
     return 1 if number % _BATCHES_PER_RUN else _BATCHES_PER_RUN * _run_length(number // _BATCHES_PER_RUN)

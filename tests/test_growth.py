@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fluebook.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_LANE_SETTING, ROWS_PER_TASK_SETTING, lookup_join
 from fluebook.plans.nearby.neighbours import close_pairs, largest_neighbours
+from fluebook.sources.tables import KeyedTable
 from tests.building import frame
 
 
@@ -60,3 +61,15 @@ def test_pairs_cost_a_few_shuffled_copies_of_each_site(spark, configure):
     assert len(set(pairs)) == len(pairs) > 20_000
     assert all(a < b for a, b in pairs)
     assert n_bytes < 20_000 * 250
+
+
+def test_a_snapshot_is_not_shuffled_to_meet_more_changes_than_can_be_broadcast(spark, tmp_path, configure):
+    configure({BROADCAST_BYTES_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = KeyedTable(spark, str(tmp_path), "key long, year int, value long", ["key"], partition_by=["year"])
+    snapshot = spark.range(200_000).selectExpr("nullif(id, 7) AS key", "int(id % 21) AS year", "xxhash64(id) AS value")
+    stored.start_from(snapshot)
+    stored.upsert(snapshot.where("key % 100 = 0").withColumn("value", F.lit(0).cast("long")), "a", F.col("key") < 1000)
+    figures = "count(*)", "count_if(value = 0)", "count_if(key IS NULL)"
+    counts, n_bytes = with_shuffled_bytes(spark, lambda: stored.read().selectExpr(*figures).first())
+    assert tuple(counts) == (199_990, 1990, 1)
+    assert n_bytes < 200_000 * 2
