@@ -80,6 +80,12 @@ def splittable_join(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how
     return joined.drop("_hash")
 
 
+def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has, by an estimate, more rows than one task of a join should take."""
+    rows_per_lane = _setting(rows, ROWS_PER_LANE_SETTING, _ROWS_PER_LANE)
+    return _hot_keys(rows.select(_key_hash(rows, keys).alias("_key")), rows_per_lane).n_rows > 1
+
+
 def stacked(parts: Sequence[DataFrame]) -> DataFrame:
     """Put tables below one another, matching columns by name and leaving those that one lacks null.
 

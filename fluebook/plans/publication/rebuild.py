@@ -27,7 +27,7 @@ from fluebook.plans.sites.figures import total
 from fluebook.plans.sites.map_layer import DISPLAY_LABELS
 from fluebook.plans.sites.profile import TONNES
 from fluebook.plans.sites.site_table import MT, POINT_PROPERTIES, point_features, site_table
-from fluebook.scheme import YEAR
+from fluebook.scheme import ALLOCATION_YEARS, TRAJECTORY_YEARS, YEAR
 from fluebook.sources.attribution import MANIFEST, read_manifest
 from fluebook.sources.commits import CommitFolder
 from fluebook.sources.csv_files import read_csv, write_csv
@@ -87,7 +87,8 @@ class Rebuild:
         return input_fingerprint(self._spark, self._data_dir, *_INPUTS, *optional)
 
     def _write_extract(self, folder: str) -> None:
-        sites, extract = write_extract(summary_profiles(self._register, self._yearly), folder)
+        unused = [f"allocation_{year}" for year in TRAJECTORY_YEARS if year not in ALLOCATION_YEARS]
+        sites, extract = write_extract(summary_profiles(self._register, self._yearly).drop(*unused), folder)
         check_and_describe(self._register, sites, extract, self._data_dir, folder)
 
     def _write_context(self, folder: str) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fluebook.functions.columns import named
 from fluebook.operators.concurrency import side_by_side
-from fluebook.operators.lineage import materialize
+from fluebook.operators.joins import has_hot_keys, lookup_join
+from fluebook.operators.lineage import materialize, measure
 from fluebook.plans.publication.notes import method_notes
 from fluebook.plans.reports.allocation import allocation_totals, sector_allocations
 from fluebook.plans.reports.breakdown import Breakdown, computed_together
@@ -16,7 +17,7 @@ from fluebook.plans.reports.closures import exit_reasons, last_years, revocation
 from fluebook.plans.reports.concentration import CUTS, N_LISTED, cumulative_curve, leading_sites, shares_of_leaders
 from fluebook.plans.reports.totals import leading_countries, sector_shares, sites_by_status, totals
 from fluebook.plans.reports.trend import report_sums, series, trend
-from fluebook.plans.sites.profile import ALLOCATION, TONNES, site_profiles
+from fluebook.plans.sites.profile import ALLOCATION, TONNES, geocoded_sites, with_reports
 from fluebook.scheme import PREVIOUS_YEAR, YEAR
 from fluebook.sources.commits import publishing
 from fluebook.sources.documents import as_list, as_object, assemble, cells_sql, read_long_document, write_long_document
@@ -57,7 +58,8 @@ class _Section:
 
 def summary_profiles(register: DataFrame, yearly: DataFrame) -> DataFrame:
     """Site profiles that also hold all that the summary needs of the yearly reports."""
-    return site_profiles(register, yearly, more=named(report_sums()))
+    is_skewed = has_hot_keys(register, INSTALLATION_KEY)
+    return with_reports(geocoded_sites(register), yearly, more=named(report_sums()), may_be_skewed=is_skewed)
 
 
 def write_summary(sites: DataFrame, path: str) -> DataFrame:
@@ -96,18 +98,29 @@ def _sections(sites: DataFrame) -> tuple[dict[str, _Section], DataFrame]:
         "hard_to_abate_core": (sector_group(),),
         "change_by_sector": (sector_changes(), "sector", F.asc("delta_mt")),
     }
-    aggregated, change, curve, leaders = side_by_side(
+    aggregated, change, curve, leaders, installations = side_by_side(
         sites.sparkSession,
         lambda: computed_together(sites, {name: report for name, (report, *_) in breakdowns.items()}),
         lambda: overall_change(sites),
         lambda: cumulative_curve(sites),
         lambda: materialize(leading_sites(sites, max(N_LISTED, *CUTS), more=[TONNES])),
+        lambda: _installation_sums(sites),
     )
     sections = {
         **{name: _Section(aggregated[name], *order) for name, (_, *order) in breakdowns.items()},
         "change_summary": _Section(change),
-        "yearly_series": _Section(series(sites.select(*INSTALLATION_KEY, *report_sums()).distinct()), "year"),
+        "yearly_series": _Section(series(installations), "year"),
         "concentration_shares": _Section(shares_of_leaders(leaders, sites), "top_n"),
         "top_emitters": _Section(leaders.where(F.col("rank") <= N_LISTED).drop(TONNES), "rank"),
     }
     return sections, curve
+
+
+def _installation_sums(sites: DataFrame) -> DataFrame:
+    """The report sums once per installation. Only the rows of sites that share their reports are shuffled."""
+    sums = sites.select(*INSTALLATION_KEY, *report_sums())
+    shared = measure(sites.groupBy(INSTALLATION_KEY).count().where("count > 1").drop("count"))
+    if not shared.n_rows:
+        return sums
+    repeated = lookup_join(sums, shared, INSTALLATION_KEY, "left_semi")
+    return lookup_join(sums, shared, INSTALLATION_KEY, "left_anti").unionByName(repeated.distinct())

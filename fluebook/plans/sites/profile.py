@@ -105,6 +105,7 @@ def with_reports(
     years: Collection[int] | None = None,
     more: Iterable[Column] = (),
     co_located: bool = False,
+    may_be_skewed: bool = True,
 ) -> DataFrame:
     """The sites with ``tonnes_<year>`` and ``allocation_<year>``, reading only the given ``years``.
 
@@ -113,7 +114,8 @@ def with_reports(
     all reports are read, which adds ``status``, ``first_year``, ``last_year``, ``last_tonnes``,
     ``n_positive_reports``, ``last_excluded_year`` and the current year's exclusion flag.
     ``more`` are further aggregates over an installation's :func:`clean_reports`. Tables that are
-    ``co_located`` in even buckets by installation are joined where they lie.
+    ``co_located`` in even buckets by installation are joined where they lie. Sites whose keys are known
+    not to be skewed are joined where the reports are folded, which saves shuffling those again.
     """
     lifetime = years is None
     measures = [
@@ -132,7 +134,7 @@ def with_reports(
         derived["status"] = status("closed", TONNES, F.isnotnull("last_year"))
 
     per_installation = clean_reports(yearly, years).groupBy(INSTALLATION_KEY).agg(*exprs(*measures), *more)
-    join = type(sites).join if co_located else splittable_join
+    join = splittable_join if may_be_skewed and not co_located else type(sites).join
     return join(sites, per_installation, INSTALLATION_KEY, "left").withColumns(derived)
 
 

@@ -1,14 +1,15 @@
 """The site table that users download, and the cards and map points made from the same columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.columns import exprs
 from fluebook.functions.numbers import clamped, decimal_number, megatonnes, percent, positive, positive_change, rounded
+from fluebook.operators.joins import stacked
 from fluebook.operators.lineage import materialize
 from fluebook.plans.regions.assignment import read_assignment, with_region
 from fluebook.plans.sites.classes import with_rank
-from fluebook.plans.sites.figures import emitters
+from fluebook.plans.sites.figures import emitters, largest_first
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, geocoded_sites, load_sites, trajectory, with_reports
 from fluebook.scheme import ALLOCATION_YEARS, PREVIOUS_YEAR, TRAJECTORY_YEARS, YEAR
 from fluebook.sources.commits import publishing
@@ -68,11 +69,9 @@ def site_table(sites: DataFrame, assignment: DataFrame | None = None) -> DataFra
 
     The region comes from ``assignment``, else from the sites' own ``nuts2``, else it is null.
     """
-    if assignment is not None:
-        regions = assignment.selectExpr("id AS installation_id", "nuts2")
-        sites = sites.drop("nuts2").join(regions, "installation_id", "left")
     unranked = site_columns(_with_blanks(sites), "installation_id", TONNES)
-    return with_rank(unranked.drop("rank")).select(unranked.columns).drop("installation_id", TONNES)
+    rows = unranked.drop("rank") if assignment is None else _with_assigned_regions(unranked.drop("rank"), assignment)
+    return with_rank(rows).select(unranked.columns).drop("installation_id", TONNES)
 
 
 def point_features(table: DataFrame) -> DataFrame:
@@ -142,6 +141,17 @@ def site_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards(load_sites(spark, data_dir))
 
 
+def _with_assigned_regions(sites: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Take ``nuts2`` from an assignment, in the shuffle that ranking needs anyway, so that the wide rows move once."""
+    key = [TONNES, "installation_id"]
+    sizes = sites.select(key).repartition("installation_id").distinct()
+    regions = sizes.join(assignment.selectExpr("id AS installation_id", "struct(nuts2) AS _region"), "installation_id")
+    together = stacked([sites.drop("nuts2"), regions]).repartitionByRange(*largest_first())
+    met = together.withColumn("_regions", F.collect_list("_region").over(Window.partitionBy(key)))
+    located = met.where("_region IS NULL").withColumn("nuts2", F.explode_outer("_regions.nuts2"))
+    return located.drop("_region", "_regions")
+
+
 def _with_blanks(sites: DataFrame) -> DataFrame:
     """Stand in nulls for a region and a rank that have not been worked out."""
     blanks = {"nuts2": F.expr("string(null)"), "rank": F.expr("bigint(null)")}

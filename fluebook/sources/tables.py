@@ -30,7 +30,7 @@ _SMALL_BUFFERS = {"parquet.block.size": 16 << 20, "parquet.dictionary.page.size"
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table in one go, and return it as it is stored."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

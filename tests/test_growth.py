@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from fluebook.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_LANE_SETTING, ROWS_PER_TASK_SETTING, lookup_join
 from fluebook.plans.nearby.neighbours import close_pairs, largest_neighbours
-from fluebook.sources.tables import KeyedTable
+from fluebook.plans.publication.summary import summary_profiles
+from fluebook.plans.sites.site_table import site_table
+from fluebook.sources.inputs import read_snapshot
+from fluebook.sources.tables import KeyedTable, write_parquet
 from tests.building import frame
+from tests.comparing import plan_of
 
 
 def with_shuffled_bytes(spark, action: Callable[[], object]) -> tuple[object, int]:
@@ -73,3 +77,15 @@ def test_a_snapshot_is_not_shuffled_to_meet_more_changes_than_can_be_broadcast(s
     counts, n_bytes = with_shuffled_bytes(spark, lambda: stored.read().selectExpr(*figures).first())
     assert tuple(counts) == (199_990, 1990, 1)
     assert n_bytes < 200_000 * 2
+
+
+def test_publishing_shuffles_the_folded_reports_and_the_site_table_once(spark, small_data, tmp_path, as_if_huge):
+    profiles = summary_profiles(*read_snapshot(spark, small_data))
+    assert plan_of(profiles).count("Exchange") == 2
+
+    sites = write_parquet(profiles.selectExpr("*", "if(lat > 0, country, null) AS nuts2"), str(tmp_path / "sites"))
+    assignment = sites.where("lat > 0").selectExpr("installation_id AS id", "nuts2")
+    expected, ranking_bytes = with_shuffled_bytes(spark, lambda: site_table(sites).collect())
+    found, n_bytes = with_shuffled_bytes(spark, lambda: site_table(sites.drop("nuts2"), assignment).collect())
+    assert found == expected
+    assert n_bytes < 1.6 * ranking_bytes
