@@ -1,5 +1,7 @@
 """Running array code over texts, a slice of bounded size at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -54,6 +56,7 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _return_freed_memory()
 
     return rows.mapInArrow(typed, schema.toNullable())
 
@@ -86,6 +89,13 @@ def extended(rows: DataFrame, more: str) -> T.StructType:
     return T.StructType([*rows.schema, *T.StructType.fromDDL(more)])
 
 
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the task's working memory through all later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _values(column: pa.Array) -> list:
     if not pa.types.is_list(column.type) and not pa.types.is_map(column.type):
         return column.to_pylist()
