@@ -10,7 +10,7 @@ from fluebook.operators.joins import lookup_join, stacked
 from fluebook.operators.lineage import Measured, materialize, measure, output_folder
 from fluebook.plans.quality.checks import enforce, reporting_failure
 from fluebook.plans.sites.extract import extract_checks, extract_table
-from fluebook.plans.sites.profile import TONNES, site_profiles
+from fluebook.plans.sites.profile import TONNES, geocoded_sites, site_profiles
 from fluebook.plans.updates.feeds import NOT_REMOVED, NOT_WITHDRAWN, current_filings, latest_updates, valid_filings
 from fluebook.plans.updates.merges import StoredRegister, StoredReports
 from fluebook.scheme import PREVIOUS_YEAR, YEAR
@@ -96,8 +96,8 @@ class StoredExtract:
         if self.table.is_new():
             self.table.start_from(first)
 
-    def merge(self, updates: DataFrame, filings: DataFrame, delivery: str) -> DataFrame:
-        """Merge both feeds, and give the extract row of every entry that is out of date, blank if it is no site.
+    def merge(self, updates: DataFrame, filings: DataFrame, delivery: str) -> tuple[Measured, DataFrame]:
+        """Merge both feeds, and give the ids of the entries that are out of date and the new rows of their sites.
 
         That includes the entries of earlier deliveries which a stop or a failed check kept out of the extract.
         """
@@ -106,13 +106,18 @@ class StoredExtract:
         self._register.apply(updates, delivery)
         self._reports.apply(filings, delivery)
 
-        waiting = takewhile(lambda batch: not self.table.has(batch.label), reversed(self._touched.batches()))
-        stale = stacked([touched, self._touched.read_batches(list(waiting))])
+        stale = self._stale(delivery)
         refiled = lookup_join(self._register.read(), stale.select(INSTALLATION_KEY).distinct(), INSTALLATION_KEY)
         ids = measure(stacked([stale, refiled]).select("installation_id").dropna().distinct())
         entries = materialize(self._register.table.read(ids))
-        reports = self._reports.table.read(measure(entries.select(INSTALLATION_KEY).distinct()))
-        return materialize(ids.frame.join(extract_table(site_profiles(entries, reports)), "installation_id", "left"))
+        reports = self._reports.table.read(measure(geocoded_sites(entries).select(INSTALLATION_KEY).distinct()))
+        return ids, materialize(extract_table(site_profiles(entries, reports)))
+
+    def _stale(self, delivery: str) -> DataFrame:
+        """The stored ids and keys of this delivery, and of all since the last one that reached the extract."""
+        batches = self._touched.batches()
+        waiting = list(takewhile(lambda batch: not self.table.has(batch.label), reversed(batches)))
+        return self._touched.read_batches([batch for batch in batches if batch in waiting or batch.label == delivery])
 
 
 def refresh_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,12 +134,12 @@ def refresh_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if stored.table.has(delivery):
         return stored.table.read()
 
-    changes, no_site = stored.merge(updates, filings, delivery), F.isnull("lat")
-    untouched = lookup_join(stored.table.read(), changes.select("installation_id"), ["installation_id"], "left_anti")
-    refreshed = untouched.unionByName(changes.where(~no_site))
+    ids, sites = stored.merge(updates, filings, delivery)
+    refreshed = lookup_join(stored.table.read(), ids, ["installation_id"], "left_anti").unionByName(sites)
+    no_sites = ids.frame.join(sites, "installation_id", "left_anti")
     with reporting_failure(spark):
         enforce(extract_checks(refreshed))
-        stored.table.upsert(changes, delivery, deleted=no_site)
+        stored.table.upsert(stacked([sites, no_sites]), delivery, deleted=F.isnull("lat"))
     return refreshed
 
 

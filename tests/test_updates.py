@@ -1,5 +1,6 @@
 """Stored tables under late, repeated and faulty deliveries."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from fluebook.plans.updates.versions import StoredHistory
 from fluebook.sources.commits import CommitFolder, published
 from fluebook.sources.inputs import read_input
 from tests.building import FEED_START, filing, installation, report, report_file, table, update, write_inputs
-from tests.comparing import assert_same_table, by_key
+from tests.comparing import assert_same_table, by_key, recorded_plans
 from tests.odd_tables import odd_tables
 from tests.statements import expected_result
 
@@ -91,6 +92,31 @@ def test_a_refresh_that_fails_its_checks_leaves_the_stored_extract(spark, tmp_pa
     assert len(CommitFolder(spark, str(tmp_path / "extract")).commits()) == 1
 
 
+def test_a_refresh_reads_its_feeds_only_to_store_them(spark, data_dir, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    with recorded_plans(spark) as plans:
+        refresh_extract(spark, data_dir, str(tmp_path))
+    scans = "".join(plans[None])
+    assert (scans.count("register_updates.parquet"), scans.count("report_filings.parquet")) == (2, 3)
+
+
+def test_a_refresh_keeps_repeated_ids_and_null_keys(spark, tmp_path):
+    register = [
+        installation("AA_1"),
+        installation("AA_1", installation_identifier=2),
+        installation("AA_3", registry_code=None),
+        {**installation("AA_4"), "installation_id": None},
+    ]
+    feeds = {
+        "register_updates": [update(1, installation("AA_3", registry_code=None, city="New"), 0)],
+        "report_filings": [filing(1, "AA_2", 2025, 99, 0), filing(2, "AA_4", 2025, 99, 0)],
+    }
+    data_dir = write_inputs(tmp_path / "in", **{**SNAPSHOT, "installations": register}, **feeds)
+    rows = refresh_extract(spark, data_dir, str(tmp_path)).select("installation_id", "city", "em_2025_t").collect()
+    expected = [("AA_1", None, 10), ("AA_1", None, 99), ("AA_3", "New", None), (None, None, 10)]
+    assert Counter(map(tuple, rows)) == Counter(expected)
+
+
 def test_loading_the_same_files_again_adds_nothing(spark, tmp_path):
     # The faulty line and the faulty file are made up for this test.
     header = ",".join(REQUIRED_HEADERS)
