@@ -17,6 +17,7 @@ from fluebook.plans.reports.closures import exit_reasons, last_years, revocation
 from fluebook.plans.reports.concentration import CUTS, N_LISTED, cumulative_curve, leading_sites, shares_of_leaders
 from fluebook.plans.reports.totals import leading_countries, sector_shares, sites_by_status, totals
 from fluebook.plans.reports.trend import report_sums, series, trend
+from fluebook.plans.sites.figures import emitters
 from fluebook.plans.sites.profile import ALLOCATION, TONNES, geocoded_sites, with_reports
 from fluebook.scheme import PREVIOUS_YEAR, YEAR
 from fluebook.sources.commits import publishing
@@ -37,6 +38,12 @@ _PROFILE_COLUMNS = (
     *(TONNES, f"tonnes_{PREVIOUS_YEAR}", ALLOCATION, "baseline", "change"),
 )
 
+# All that the rankings, the curve and the median change need. Only emitters have a change.
+_EMITTER_COLUMNS = (
+    *("installation_id", "installation_name", "account_holder", "country", "city", "sector", "lat", "lon"),
+    *(TONNES, "baseline", "change"),
+)
+
 
 @dataclass(frozen=True)
 class _Section:
@@ -98,19 +105,20 @@ def _sections(sites: DataFrame) -> tuple[dict[str, _Section], DataFrame]:
         "hard_to_abate_core": (sector_group(),),
         "change_by_sector": (sector_changes(), "sector", F.asc("delta_mt")),
     }
+    emitting = materialize(emitters(sites).select(*_EMITTER_COLUMNS))
     aggregated, change, curve, leaders, installations = side_by_side(
         sites.sparkSession,
         lambda: computed_together(sites, {name: report for name, (report, *_) in breakdowns.items()}),
-        lambda: overall_change(sites),
-        lambda: cumulative_curve(sites),
-        lambda: materialize(leading_sites(sites, max(N_LISTED, *CUTS), more=[TONNES])),
+        lambda: overall_change(emitting),
+        lambda: cumulative_curve(emitting),
+        lambda: materialize(leading_sites(emitting, max(N_LISTED, *CUTS), more=[TONNES])),
         lambda: _installation_sums(sites),
     )
     sections = {
         **{name: _Section(aggregated[name], *order) for name, (_, *order) in breakdowns.items()},
         "change_summary": _Section(change),
         "yearly_series": _Section(series(installations), "year"),
-        "concentration_shares": _Section(shares_of_leaders(leaders, sites), "top_n"),
+        "concentration_shares": _Section(shares_of_leaders(leaders, emitting), "top_n"),
         "top_emitters": _Section(leaders.where(F.col("rank") <= N_LISTED).drop(TONNES), "rank"),
     }
     return sections, curve

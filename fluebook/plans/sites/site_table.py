@@ -69,9 +69,10 @@ def site_table(sites: DataFrame, assignment: DataFrame | None = None) -> DataFra
 
     The region comes from ``assignment``, else from the sites' own ``nuts2``, else it is null.
     """
-    unranked = site_columns(_with_blanks(sites), "installation_id", TONNES)
-    rows = unranked.drop("rank") if assignment is None else _with_assigned_regions(unranked.drop("rank"), assignment)
-    return with_rank(rows).select(unranked.columns).drop("installation_id", TONNES)
+    # Regions come first: their shuffle samples its input, which would work out the published columns twice.
+    located = sites if assignment is None else _with_assigned_regions(sites, assignment)
+    unranked = site_columns(_with_blanks(located), "installation_id", TONNES)
+    return with_rank(unranked.drop("rank")).select(unranked.columns).drop("installation_id", TONNES)
 
 
 def point_features(table: DataFrame) -> DataFrame:

@@ -12,18 +12,19 @@ from fluebook.plans.history.site_years import site_year_table
 from fluebook.plans.publication import rebuild
 from fluebook.plans.publication.notes import build_source_notes
 from fluebook.plans.publication.rebuild import STAGES, Rebuild, current_release, rebuild_all
+from fluebook.plans.publication.summary import write_summary
 from fluebook.plans.quality.checks import STRICT_SETTING, enforce, row_parity, run_checks, surplus_rows
 from fluebook.plans.quality.gate import publication_gate
-from fluebook.plans.regions.assignment import build_region_assignment
+from fluebook.plans.regions.assignment import build_region_assignment, read_assignment
 from fluebook.plans.regions.context import build_context_document
 from fluebook.plans.selections.export import export_selections
 from fluebook.plans.selections.one_page import build_selection_reports
 from fluebook.plans.sites.extract import build_extract
-from fluebook.plans.sites.site_table import build_site_table
+from fluebook.plans.sites.site_table import build_site_table, site_table
 from fluebook.plans.sites.tiles import build_map_tiles
 from fluebook.sources.commits import CommitFolder, published
 from tests.building import frame, installation, region, report, square, statistics, write_inputs, write_rows
-from tests.comparing import by_key, csv_rows, text_of
+from tests.comparing import by_key, csv_rows, recorded_plans, text_of
 
 NAME = ' Rafinérie "Süd", unit\\1\nyard '
 
@@ -121,6 +122,20 @@ def test_the_summary_is_one_document_with_ordered_lists(release):
     assert "Rafinérie" in text
 
 
+def test_the_rankings_of_the_summary_share_one_reading_of_the_profiles(spark, release, tmp_path):
+    with recorded_plans(spark) as plans:
+        write_summary(spark.read.parquet(str(release["extract"] / "profiles")), str(tmp_path / "summary"))
+    assert "".join(plans[None]).count("FileScan parquet") == 5
+
+
+def test_the_site_table_is_rounded_only_after_its_one_sampled_shuffle(spark, release):
+    sites = spark.read.parquet(str(release["extract"] / "profiles"))
+    with recorded_plans(spark) as plans:
+        site_table(sites, read_assignment(spark, str(release["context"] / "region_assignment")))
+    _, sampled = plans[None][0].split("rangepartitioning")
+    assert "round(" not in sampled
+
+
 def test_a_restart_skips_finished_stages_and_redoes_a_half_written_one(spark, inputs, out_dir, monkeypatch):
     def interrupt(*arguments):
         raise KeyboardInterrupt
@@ -184,6 +199,13 @@ def test_the_site_table_takes_a_written_assignment_or_does_without_regions(spark
     assert by_key(located, "id", "nuts2") == {"AA_1": "AA11", "AA_2": None, "AA_3": "AA11"}
 
 
+def test_sites_with_repeated_or_null_ids_keep_their_rows_beside_an_assignment(spark, inputs, release):
+    nameless = {**installation("AA_2"), "installation_id": None}
+    data_dir = inputs({**SOUND, "installations": [installation("AA_3"), installation("AA_3"), nameless]})
+    located = build_site_table(spark, data_dir, assignment_path=str(release["context"] / "region_assignment"))
+    assert by_key(located, "rank", "id", "nuts2") == {1: (None, None), 2: ("AA_3", "AA11"), 3: ("AA_3", "AA11")}
+
+
 def test_each_selection_with_members_gets_a_folder_that_a_rerun_replaces(spark, inputs, out_dir):
     def exported():
         folders = Path(published(spark, out_dir), "selections").glob("selection_id=*")
