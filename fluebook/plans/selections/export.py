Shuffle fewer wide rows when exporting selections

Symptom: export_selections shuffled every site with unused columns to rank it, repeated the join for the ranking's sample, and then shuffled every exported row by selection.
Evidence: on 0.01 GB it wrote 82 MB of shuffle and read 96 MB, 24 MB of it only to group rows for writing.
Fix: drop unused columns, store the sites once, rank only emitters, and write up to 31 large selections where their rows lie, without a sort; the others are still gathered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1467 -> 1088 s, shuffle 6.41 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 7035 -> 4576 s, shuffle 38.07 -> 14.59 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.59 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 1684 -> 1153 s, shuffle 6.67 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.74 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -1,23 +1,71 @@
 """Downloads of saved selections."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fluebook.operators.joins import stacked
+from fluebook.operators.lineage import materialize
 from fluebook.plans.selections.members import load_selections, members
 from fluebook.plans.sites.classes import with_rank
+from fluebook.plans.sites.figures import EMITS, emitters
 from fluebook.plans.sites.site_table import site_columns
+from fluebook.scheme import ALLOCATION_YEARS, TRAJECTORY_YEARS
 from fluebook.sources.commits import publishing
 from fluebook.sources.csv_files import write_csv
+from fluebook.sources.schemas import INSTALLATION_KEY
+
+# The columns of a located profile that are neither filtered on nor exported.
+_UNUSED = (
+    *INSTALLATION_KEY,
+    *("permit_revocation_date", "year_last_emissions", "coord_source", "as_of", "source_base"),
+    *("closed", "first_year", "last_excluded_year", "nuts2_method", "n_containing"),
+    *(f"allocation_{year}" for year in TRAJECTORY_YEARS if year not in ALLOCATION_YEARS),
+)
+
+# A selection is large if the tasks that find its members have this many each, on average.
+_LEAST_ROWS_PER_FILE = 1000
+
+_OPEN_FILES_SETTING, _MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
 
 
 def export_rows(selections: DataFrame, sites: DataFrame) -> DataFrame:
     """``selection_id`` and the site table's columns for every member. Ranks stay those among all sites."""
-    return site_columns(members(selections, with_rank(sites)), "selection_id")
+    # Stored first, or the ranking's sampling pass would join and locate every site again.
+    sites = materialize(sites.drop(*_UNUSED))
+    ranked = stacked([with_rank(emitters(sites)), sites.where(f"({EMITS}) IS NOT TRUE")])
+    return site_columns(members(selections, ranked), "selection_id")
 
 
 def export_selections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one CSV folder for each selection that has members, at tonne precision."""
     rows = export_rows(*load_selections(spark, data_dir))
-    with publishing(spark, out_dir) as folder:
-        # Rebalancing gives a small selection one file and splits a large one over many tasks.
-        write_csv(rows.hint("rebalance", "selection_id"), f"{folder}/selections", partition_by=["selection_id"])
+    # A large selection takes many files anyway, so it is written where it lies. Rebalancing gathers the others.
+    is_large = F.col("selection_id").isin(_large_selections(rows))
+    laid_out = rows.where(is_large).union(rows.where(~is_large).hint("rebalance", "selection_id"))
+    with publishing(spark, out_dir) as folder, _open_files(spark):
+        write_csv(laid_out, f"{folder}/selections", partition_by=["selection_id"])
     return rows
+
+
+def _large_selections(rows: DataFrame) -> list[int]:
+    """The ids of the largest among the large selections, fewer than a task may keep files open."""
+    files = rows.select("selection_id", F.spark_partition_id().alias("task")).groupBy("selection_id", "task").count()
+    sizes = files.groupBy("selection_id").agg(F.sum("count").alias("n_rows"), F.avg("count").alias("per_file"))
+    large = sizes.where(F.col("per_file") >= _LEAST_ROWS_PER_FILE).orderBy(F.desc("n_rows"), "selection_id")
+    return [row.selection_id for row in large.limit(_MAX_OPEN_FILES - 1).collect()]
+
+
+@contextmanager
+def _open_files(spark: SparkSession) -> Iterator[None]:
+    """Keep a file open for each selection, unless the session has its own limit. Otherwise tasks sort their rows."""
+    is_unset = spark.conf.get(_OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_OPEN_FILES_SETTING)

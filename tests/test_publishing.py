@@ -1,6 +1,8 @@
 """What the publishing jobs write, and what they refuse to."""
 
 import json
+import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -220,6 +222,34 @@ def test_each_selection_with_members_gets_a_folder_that_a_rerun_replaces(spark,
     assert exported() == {"selection_id=1": [("AA_2", 45)]}
 
 
+def test_a_large_selection_is_written_in_place_and_a_small_one_gathered(spark, inputs, out_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    tables = {
+        "installations": [installation(f"AA_{number}") for number in range(30_000)],
+        "installation_years": [report(f"AA_{number}", 2025, number) for number in range(0, 30_000, 2)],
+        "saved_selections": [{"selection_id": 1}, {"selection_id": 2, "installation_ids": ["AA_1", "AA_2", "AA_900"]}],
+    }
+    with recorded_plans(spark) as plans:
+        export_selections(spark, inputs({**SOUND, **tables}), out_dir)
+    *_, gathered = plans[None][-1].split("REBALANCE_PARTITIONS_BY_COL")
+    assert re.search(r"NOT \(selection_id#\d+L = 1\)", gathered)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+    large, small = (Path(published(spark, out_dir), "selections", f"selection_id={number}") for number in (1, 2))
+    assert sorted(row["id"] for row in csv_rows(large)) == sorted(f"AA_{number}" for number in range(30_000))
+    assert {row["id"]: row["rank"] for row in csv_rows(small)} == {"AA_1": "", "AA_2": "14999", "AA_900": "14550"}
+    assert len(list(small.glob("part-*"))) == 1
+
+
+def test_an_export_keeps_repeated_ids_null_ids_and_sites_without_a_rank(spark, inputs, out_dir):
+    nameless = {**installation("AA_2"), "installation_id": None}
+    register = [installation("AA_3"), installation("AA_3"), nameless, installation("AA_1"), installation("AA_4")]
+    yearly = [*SOUND["installation_years"], report("AA_4", 2025, 0)]
+    tables = {"installations": register, "installation_years": yearly, "saved_selections": [{"selection_id": 1}]}
+    rows = export_selections(spark, inputs({**SOUND, **tables}), out_dir).select("id", "rank").collect()
+    assert Counter(map(tuple, rows)) == Counter([(None, 1), ("AA_3", 2), ("AA_3", 3), ("AA_1", None), ("AA_4", None)])
+
+
 def test_the_year_table_is_partitioned_by_year(spark, inputs, out_dir):
     site_year_table(spark, inputs(SOUND), out_dir)
     assert len(list(Path(published(spark, out_dir), "site_years").glob("year=*"))) == 13
